@@ -1,0 +1,37 @@
+"""Tables of run counts, one row per run."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forgelake.runs import Run
+from forgelake.storage.table import Layout, Table
+
+
+class RunLog:
+    """The counts of one job's runs. A run's row is written last, so it also says that the run ended."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, path, Layout(key=("processing_run_id",)))
+
+    def record(self, run: Run, counts: Mapping[str, int], **labels: str) -> None:
+        """Store the counts of a run, in place of any earlier ones under its id."""
+        row = self.table.spark.range(1, numPartitions=1).select(
+            *(F.lit(value).alias(name) for name, value in labels.items()),
+            *(F.expr(f"{value:d}L AS {name}") for name, value in counts.items()),
+        )
+        row = run.stamp(row, "started_at")
+        self.table.replace_keys(row, row.select("processing_run_id"))
+
+    def has_finished(self, run: Run) -> bool:
+        """Whether an earlier attempt of this run got as far as recording its counts."""
+        if not run.is_retry or self.table.is_empty():
+            return False
+        return not self.read().where(F.col("processing_run_id") == run.id).isEmpty()
+
+    def read(self) -> DataFrame:
+        """All recorded runs."""
+        return self.table.read()
