@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -47,3 +47,13 @@ class DayRange:
     def holds(self, column: str) -> str:
         """A predicate on a date or timestamp, in a form that prunes folders and row groups."""
         return f"({column} >= DATE '{self.start}' AND {column} < date_add(DATE '{self.end}', 1))"
+
+
+def on_days(column: str, days: Iterable[Day]) -> str:
+    """A predicate for scattered days. Their overall range comes first, because only it can skip row groups."""
+    days = sorted(map(str, days))
+    if not days:
+        return "false"
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    within = f"{column} >= array_min(array({listed})) AND {column} < date_add(array_max(array({listed})), 1)"
+    return f"({within} AND to_date({column}) IN ({listed}))"

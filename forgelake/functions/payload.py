@@ -6,7 +6,7 @@ trimmed and blank text is null; numbers may come as strings; zero, false and ``[
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -60,6 +60,7 @@ def _true_or_false(value: str) -> str:
 
 
 text = Kind("string", "string", trimmed)
+lower_text = Kind("string", "string", lambda value: f"lower({trimmed(value)})")
 verbatim = Kind("string", "string")
 bigint = _whole_number("bigint")
 integer = _whole_number("int")
@@ -95,15 +96,20 @@ def extract(
     shape alike; only these few documents are parsed again to tell which it is. The parse sits in a
     one-row generator because Catalyst would copy a projection into every filter on its results.
     """
-    parsed = f"from_json({source}, '{_parse_schema(fields)}', {_STRICT_JSON})"
+    kept_whole = {path for field in fields if field.kind is json_text for path in field.paths}
+    parsed = f"from_json({source}, '{_parse_schema(fields, kept_whole)}', {_STRICT_JSON})"
     checked = f"doc -> if(doc._misfit IS NULL OR try_parse_json({source}) IS NOT NULL, doc, NULL)"
     documents = rows.selectExpr("*", f"explode(transform(array({parsed}), {checked})) AS _doc").selectExpr(
         "*", f"""contains({source}, '"[') OR contains({source}, '"{{') AS _has_bracketed_text"""
     )
 
     def read(field: Field, path: str) -> str:
-        value = ".".join(["_doc", *(f"`{key}`" for key in path.split("."))])
-        return _sub_document(value, source, path) if field.kind is json_text else field.kind.convert(value)
+        parent, _, key = path.rpartition(".")
+        if field.kind is json_text:
+            return _sub_document(source, path)
+        if parent in kept_whole:
+            return field.kind.convert(f"get_json_object({_sub_document(source, parent)}, '$.{key}')")
+        return field.kind.convert(_parsed_value(path))
 
     columns = _columns(fields, read)
     if valid_as:
@@ -121,9 +127,9 @@ def explode_list(rows: DataFrame, elements: str, fields: Sequence[Field], positi
     return _with_columns(exploded, rows.columns, {position: "_index + 1", **_columns(fields, read)})
 
 
-def parse_list(column: str) -> str:
-    """The :data:`any_list` that a column of JSON text holds."""
-    return f"try_cast(try_parse_json({column}) AS array<variant>)"
+def parse_list(column: str, path: str = "$", kind: Kind = any_list) -> str:
+    """The list that a column of JSON text holds at ``path``; null if there is none."""
+    return f"try_variant_get(try_parse_json({column}), '{path}', '{kind.type}')"
 
 
 def is_one_object(column: str) -> str:
@@ -137,19 +143,26 @@ def string_value(value: str) -> str:
     return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN cast({value} AS string) END"
 
 
-def _sub_document(value: str, source: str, path: str) -> str:
+def _parsed_value(path: str) -> str:
+    return ".".join(["_doc", *(f"`{key}`" for key in path.split("."))])
+
+
+def _sub_document(source: str, path: str) -> str:
     """Objects and lists are parsed to their JSON text, but a string needs its quotes back."""
+    value = _parsed_value(path)
     return (
         f"CASE WHEN {value} IS NULL OR (left({value}, 1) IN ('[', '{{') AND NOT _has_bracketed_text) THEN {value} "
         f"ELSE to_json(try_variant_get(try_parse_json({source}), '$.{path}')) END"
     )
 
 
-def _parse_schema(fields: Iterable[Field]) -> str:
+def _parse_schema(fields: Iterable[Field], kept_whole: Collection[str]) -> str:
     tree: dict = {"_misfit": "string"}
     for field in fields:
         for path in field.paths:
             *parents, leaf = path.split(".")
+            if ".".join(parents) in kept_whole:
+                continue
             node = tree
             for parent in parents:
                 node = node.setdefault(parent, {})

@@ -18,12 +18,17 @@ def from_epoch_millis(column: str) -> str:
     return f"CASE WHEN {column} {_CALENDAR_MILLIS} THEN timestamp_millis({column}) END"
 
 
+def from_iso(text: str) -> str:
+    """Read ISO 8601 text, UTC without an offset. A bare cast would read a time of day as today's."""
+    return f"CASE WHEN {_starts_with_date(text)} THEN try_cast({text} AS timestamp) END"
+
+
 def from_iso_or_epoch(text: str) -> str:
     """Read ISO 8601 text (UTC without an offset), or epoch seconds or milliseconds by magnitude."""
     number = f"try_cast({text} AS decimal(25,9))"
     millis = f"{number} * if(abs({number}) < {MILLISECONDS_FROM}, 1000, 1)"
     return (
-        f"CASE WHEN substr(ltrim({text}), 5, 1) = '-' THEN try_cast({text} AS timestamp) "
+        f"CASE WHEN {_starts_with_date(text)} THEN try_cast({text} AS timestamp) "
         f"WHEN {millis} {_CALENDAR_MILLIS} THEN timestamp_micros(cast({millis} * 1000 AS bigint)) END"
     )
 
@@ -47,3 +52,7 @@ def seconds_unless_negative(start: str, end: str) -> str:
 def folder_columns(time: str, *levels: str) -> list[str]:
     """The zero-padded folder names of a date or timestamp, such as year, month and day."""
     return [f"date_format({time}, '{_FOLDER_FORMATS[level]}') AS {level}" for level in levels]
+
+
+def _starts_with_date(text: str) -> str:
+    return f"substr(ltrim({text}), 5, 1) = '-'"

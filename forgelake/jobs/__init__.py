@@ -1 +1 @@
-"""Batch jobs: they take locations, run plans and write tables."""
+"""Batch jobs: they read folders, apply the plans and write tables. Running one again is always safe."""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from forgelake.operators.grouping import summarize
 
-MAX_BROADCAST_KEYS = 1_000_000
 # A key bitmap has at most this many 64-bit words, however many keys go into it.
 BITMAP_WORDS = 1 << 20
 
@@ -28,18 +27,25 @@ def join_null_safe(
     return joined.selectExpr("l.*", *(f"r.{column}" for column in right.columns if column not in key))
 
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Broadcast a list of keys that was counted and is short; a longer one is joined by shuffle."""
-    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+def with_greatest(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
+    """Keep all rows that have their group's greatest ``column``. Unlike a window, a join can split a hot group."""
+    greatest = summarize(rows, key, **{column: f"max({column})"})
+    return join_null_safe(rows, greatest, [*key, column], "left_semi")
 
 
-def possibly_among(rows: DataFrame, key: str, keys: DataFrame, or_else: str = "false") -> DataFrame:
-    """Keep the rows whose ``key`` is in the one column of ``keys``, and perhaps a few more.
+def among(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose ``key`` is in ``keys``. Only likely matches are shuffled."""
+    candidates = possibly_among(rows, ", ".join(key), keys.select(*key))
+    return join_null_safe(candidates, keys, key, "left_semi")
+
+
+def possibly_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Keep the rows whose ``key`` expressions equal the columns of a row of ``keys``, and perhaps a few more.
 
     The keys travel as a bitmap of bounded size, so ``rows`` is never shuffled. More keys only let
-    more other rows through; an exact step must follow. Rows that meet ``or_else`` always stay.
+    more other rows through; an exact step must follow.
     """
-    return _pass_bitmap(rows, key, keys.selectExpr(f"xxhash64({keys.columns[0]}) AS _hash"), or_else)
+    return _pass_bitmap(rows, key, keys.selectExpr("xxhash64(*) AS _hash"), or_else="false")
 
 
 def with_rivals(rows: DataFrame, key: str, wanted: str) -> DataFrame:
@@ -50,7 +56,7 @@ def with_rivals(rows: DataFrame, key: str, wanted: str) -> DataFrame:
     """
     marked = rows.selectExpr(f"xxhash64({key}) AS _hash", f"({wanted}) IS TRUE AS _wanted")
     shared = summarize(marked, ["_hash"], mixed="min(_wanted) != max(_wanted)").where("mixed")
-    return _pass_bitmap(rows, key, shared, wanted)
+    return _pass_bitmap(rows, key, shared, or_else=wanted)
 
 
 def _pass_bitmap(rows: DataFrame, key: str, hashes: DataFrame, or_else: str) -> DataFrame:

@@ -30,7 +30,7 @@ _FINAL_LINE = "event: message_stop"
 _SIDES = ("request", "response")
 
 
-def record_metadata(records: DataFrame) -> DataFrame:
+def assistant_record_metadata(records: DataFrame) -> DataFrame:
     """The model, sizes and token counters of every request and response row."""
     return _measured(records).selectExpr(
         *("document_id", "event_id", "platform_request_id", "event_timestamp", "assistant_record_type"),
@@ -39,7 +39,7 @@ def record_metadata(records: DataFrame) -> DataFrame:
     )
 
 
-def token_usage_hourly(records: DataFrame) -> DataFrame:
+def assistant_token_usage_hourly(records: DataFrame) -> DataFrame:
     """Tokens of complete responses per hour, endpoint and model. A response counts once, by its latest copy."""
     copies = _measured(records.where("assistant_record_type = 'response' AND event_id IS NOT NULL"))
     columns = ["event_timestamp", "endpoint", "model", "user_id", "usage_complete", *TOKEN_COUNTERS]

@@ -15,7 +15,7 @@ _EVENT_HOUR = "date_trunc('hour', event_timestamp) AS event_hour"
 _INGEST_DAY = "to_date(normalized_at) AS ingest_day"
 
 
-def most_recent(records: DataFrame, count: int = 100) -> DataFrame:
+def recent_audit_records(records: DataFrame, count: int = 100) -> DataFrame:
     """The newest records with their source file, without addresses or payloads."""
     newest = records.orderBy("event_timestamp", *COPY_ORDER, ascending=False).limit(count)
     return newest.selectExpr(
@@ -24,7 +24,7 @@ def most_recent(records: DataFrame, count: int = 100) -> DataFrame:
     )
 
 
-def category_hourly(records: DataFrame) -> DataFrame:
+def audit_category_hourly(records: DataFrame) -> DataFrame:
     """Rows, actors and repositories per hour of the event and category. Repeats count."""
     return summarize(
         records,
@@ -35,7 +35,7 @@ def category_hourly(records: DataFrame) -> DataFrame:
     )
 
 
-def latency_by_category(records: DataFrame) -> DataFrame:
+def audit_latency_by_category(records: DataFrame) -> DataFrame:
     """Seconds from an event to its normalization. Negative ones stay, as they reveal clock trouble."""
     return summarize(
         records.selectExpr("action_category", f"{_LATENCY} AS latency"),
@@ -57,7 +57,7 @@ def api_request_outcomes(records: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_documents(records: DataFrame) -> DataFrame:
+def audit_duplicate_documents(records: DataFrame) -> DataFrame:
     """Documents with more than one row, and whether their payloads disagree."""
     return summarize(
         records,
@@ -71,7 +71,7 @@ def duplicate_documents(records: DataFrame) -> DataFrame:
     ).where("occurrence_count > 1")
 
 
-def source_objects(records: DataFrame) -> DataFrame:
+def audit_source_objects(records: DataFrame) -> DataFrame:
     """Rows per source file, with the gaps that quarantined records left and the passes over it."""
     return summarize(
         records,
@@ -86,7 +86,7 @@ def source_objects(records: DataFrame) -> DataFrame:
     )
 
 
-def volume_daily(records: DataFrame) -> DataFrame:
+def audit_volume_daily(records: DataFrame) -> DataFrame:
     """Events per day of their last normalization and operation type, with the day's totals."""
     events = latest_copies(records).selectExpr(_INGEST_DAY, "nvl(operation_type, 'Unspecified') AS operation", "actor")
     totals = events.groupingSets([["ingest_day", "operation"], ["ingest_day"]], "ingest_day", "operation").agg(
@@ -99,7 +99,7 @@ def volume_daily(records: DataFrame) -> DataFrame:
     ).where("operation IS NOT NULL")
 
 
-def top_categories_daily(records: DataFrame, count: int = 10) -> DataFrame:
+def audit_top_categories_daily(records: DataFrame, count: int = 10) -> DataFrame:
     """Daily events of the categories that are most frequent overall; ties go to the smaller name."""
     daily = summarize(
         latest_copies(records), [_INGEST_DAY, "nvl(action_category, 'Uncategorized') AS category"], events="count(*)"
@@ -109,7 +109,7 @@ def top_categories_daily(records: DataFrame, count: int = 10) -> DataFrame:
     return daily.join(F.broadcast(top), "category", "left_semi").select(daily.columns)
 
 
-def delay_daily(records: DataFrame) -> DataFrame:
+def audit_delay_daily(records: DataFrame) -> DataFrame:
     """The daily median and p95 of the minutes from an event to its last normalization."""
     return summarize(
         latest_copies(records).where("normalized_at >= event_timestamp"),
@@ -119,7 +119,7 @@ def delay_daily(records: DataFrame) -> DataFrame:
     )
 
 
-def activity_hourly(records: DataFrame) -> DataFrame:
+def audit_activity_hourly(records: DataFrame) -> DataFrame:
     """Events per hour, enterprise, organization and action, with repeats, conflicts and ingestion lag.
 
     A document whose copies disagree counts as a conflict and in nothing else.

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from forgelake.functions.payload import Field, extract, names
 from forgelake.functions.text import hash_key, one_of
-from forgelake.operators.grouping import latest_by, summarize
-from forgelake.operators.joins import with_rivals
+from forgelake.operators.grouping import earliest_by, latest_by, summarize
+from forgelake.operators.joins import join_null_safe, with_rivals
 
 IS_AUDIT = "record_family = 'audit'"
 HAS_ACTION = "action != ''"
@@ -38,6 +39,7 @@ EVENT_COLUMNS = (
     *("request_method", "route", "status_code", "source_record_index", "source_object_version"),
 )
 
+_CONFLICTING = "min(payload_sha256) != max(payload_sha256)"
 _FIRST_COPY = ("event_at", "action", "actor_id", "repository_id", "payload_sha256")
 
 
@@ -52,7 +54,7 @@ def collapse_copies(records: DataFrame, key: str, columns: Sequence[str]) -> Dat
         [key],
         latest=f"max(struct({', '.join(dict.fromkeys([*COPY_ORDER, *columns]))}))",
         copies="count(*)",
-        conflicting="min(payload_sha256) != max(payload_sha256)",
+        conflicting=_CONFLICTING,
     )
     return groups.selectExpr(key, *(f"latest.{column}" for column in columns), "copies", "conflicting")
 
@@ -88,9 +90,37 @@ def observed_copies(records: DataFrame) -> DataFrame:
     return summarize(records.where(IS_AUDIT), [*described, *COPY_ORDER], bronze_rows="count(*)")
 
 
-def quarantine_entries(copies: DataFrame, disputed: DataFrame) -> DataFrame:
-    """The :func:`observed_copies` that have no action, and those of the ``disputed`` event keys."""
-    conflicts = copies.where("has_action").join(disputed, "event_key", "left_semi")
+def tally_copies(copies: DataFrame) -> DataFrame:
+    """Per event, the bronze rows of its :func:`observed_copies` with an action, and whether they disagree."""
+    return summarize(copies.where("has_action"), ["event_key"], copies="sum(bronze_rows)", conflicting=_CONFLICTING)
+
+
+def event_versions(records: DataFrame) -> DataFrame:
+    """Each copy that could become its event's canonical row, in the columns of the events table."""
+    return with_event_names(records.where(f"{IS_AUDIT} AND {HAS_ACTION}")).select(*EVENT_COLUMNS)
+
+
+def settle(versions: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The latest of each event's versions with the number of its copies, unless these disagree."""
+    sound = tallies.where("NOT conflicting").drop("conflicting")
+    return latest_by(versions, ["event_key"], COPY_ORDER).join(sound, "event_key")
+
+
+def merge_counts(copies: DataFrame, tallies: DataFrame) -> DataFrame:
+    """One row that says what became of a batch's :func:`observed_copies` and of their events."""
+    return summarize(
+        copies.select("bronze_rows", "has_action").unionByName(tallies.select("conflicting"), allowMissingColumns=True),
+        [],
+        source_rows="nvl(sum(bronze_rows), 0)",
+        rows_without_action="nvl(sum(bronze_rows) FILTER (WHERE NOT has_action), 0)",
+        canonical_events="count_if(NOT conflicting)",
+        conflicting_events="count_if(conflicting)",
+    )
+
+
+def quarantine_entries(copies: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The :func:`observed_copies` that have no action, and all those of events whose copies disagree."""
+    conflicts = copies.where("has_action").join(tallies.where("conflicting"), "event_key", "left_semi")
     refused = conflicts.unionByName(copies.where("NOT has_action"))
     return refused.selectExpr(
         f"{hash_key(*COPY_ORDER)} AS quarantine_id",
@@ -117,6 +147,18 @@ def keep_first_copies(rows: DataFrame) -> DataFrame:
         rows,
         ["event_key"],
         kept=f"min(struct({', '.join([*order, *_FIRST_COPY])}))",
-        integrity_conflict="bool_or(integrity_conflict) OR min(payload_sha256) != max(payload_sha256)",
+        integrity_conflict=f"bool_or(integrity_conflict) OR {_CONFLICTING}",
     )
     return folded.selectExpr("event_key", *(f"kept.{name}" for name in _FIRST_COPY + COPY_ORDER), "integrity_conflict")
+
+
+def first_in_batch(records: DataFrame) -> DataFrame:
+    """The earliest copy of every document, of either family."""
+    return earliest_by(records, ["document_id"], COPY_ORDER)
+
+
+def not_seen_within(records: DataFrame, seen: DataFrame, horizon: timedelta) -> DataFrame:
+    """The records whose document has no ``seen`` copy normalized within ``horizon`` of them, either way."""
+    apart = "abs(unix_micros(l.normalized_at) - unix_micros(r.normalized_at))"
+    is_near = f"{apart} <= {horizon // timedelta(microseconds=1)}"
+    return join_null_safe(records, seen, ["document_id"], "left_anti", is_near)

@@ -148,12 +148,12 @@ def quarantine_entries(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def outcome_counts(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """How many objects and records went where. Every source record is normalized or quarantined."""
+def outcome_counts(outcomes: DataFrame) -> DataFrame:
+    """Per hour of ``arrived_at``, where objects and records went. Every record is normalized or quarantined."""
     is_object, is_record = "source_record_index IS NULL", "source_record_index IS NOT NULL"
     return summarize(
         outcomes,
-        by,
+        ["date_trunc('hour', arrived_at) AS arrival_hour"],
         objects_processed=f"count_if({is_object})",
         objects_quarantined=f"count_if({is_object} AND reason IS NOT NULL)",
         source_records=f"count_if({is_record})",

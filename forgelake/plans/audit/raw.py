@@ -59,19 +59,19 @@ def raw_events(notices: DataFrame) -> DataFrame:
     return extract(lines, _FIELDS, source="line").select(*names(_FIELDS), "object_key", "line_number")
 
 
-def action_counts(events: DataFrame) -> DataFrame:
+def raw_audit_action_counts(notices: DataFrame) -> DataFrame:
     """Events and distinct actors per action, counting each document id once."""
     return summarize(
-        latest_by(events.where("document_id != ''"), ["document_id"], _RECENCY),
+        latest_by(raw_events(notices).where("document_id != ''"), ["document_id"], _RECENCY),
         ["action"],
         event_count="count(*)",
         distinct_actors="count(DISTINCT actor)",
     )
 
 
-def most_recent(events: DataFrame, count: int = 100) -> DataFrame:
+def recent_raw_audit_events(notices: DataFrame, count: int = 100) -> DataFrame:
     """The newest raw events with their source file: a first look at whether the stream is alive."""
-    newest = events.orderBy(*_RECENCY, ascending=False).limit(count)
+    newest = raw_events(notices).orderBy(*_RECENCY, ascending=False).limit(count)
     return newest.selectExpr(
         f"{from_epoch_millis('event_timestamp')} AS event_time",
         "action",

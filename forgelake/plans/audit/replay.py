@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -66,11 +66,11 @@ def listed_objects(notices: DataFrame, objects: Iterable[tuple[str, str | None]]
     return distinct_objects(exact.unionByName(current))
 
 
-def replay_report(outcomes: DataFrame) -> DataFrame:
+def replay_report(outcomes: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """What became of each replayed object. A refused object counts as one quarantined item."""
     return summarize(
         outcomes,
-        ["source_object_key AS object_key", "source_object_version AS version_id", "call_number", "resume_key"],
+        ["source_object_key AS object_key", "source_object_version AS version_id", *carried],
         records_normalized="count_if(source_record_index IS NOT NULL AND reason IS NULL)",
         records_quarantined="count(reason)",
     )

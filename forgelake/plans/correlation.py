@@ -22,7 +22,7 @@ _REPOSITORY_DAY = ["event_day", "repository_id"]
 _ONE_DAY = "INTERVAL 24 HOURS"
 
 
-def repository_activity(audit_records: DataFrame, webhook_bronze: DataFrame) -> DataFrame:
+def audit_webhook_repository_activity(audit_records: DataFrame, webhook_bronze: DataFrame) -> DataFrame:
     """Bronze volume of both sources for every repository that either has seen."""
     audited = summarize(
         audit_records.where("repository_id IS NOT NULL"),

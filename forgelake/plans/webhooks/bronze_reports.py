@@ -30,7 +30,7 @@ def deliveries_by_action(bronze: DataFrame) -> DataFrame:
     return summarize(bronze, ["event_type", _ACTION_LABEL], delivery_count="count(*)")
 
 
-def bronze_profile(bronze: DataFrame) -> DataFrame:
+def webhook_bronze_profile(bronze: DataFrame) -> DataFrame:
     """Volume, estimated distinct ids and payload sizes per event type and action."""
     sizes = bronze.selectExpr(
         "event_type",

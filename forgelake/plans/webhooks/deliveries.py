@@ -1,4 +1,4 @@
-"""From bronze delivery attempts to canonical deliveries, family rows and quarantine entries.
+"""From bronze delivery attempts to canonical deliveries and the rows of the family tables.
 
 The platform delivers at least once, so an id may occur many times. Copies with one payload are one
 delivery. An id with several payloads is an integrity conflict, and none of its copies is trusted.
@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from forgelake.functions.payload import Field, bigint, extract, names, text, verbatim
-from forgelake.functions.text import first_label, hash_key, one_of, trimmed
+from forgelake.functions.text import first_label, one_of, trimmed
 from forgelake.functions.times import FOLDER_DAY, from_epoch_millis, from_iso_or_epoch
-from forgelake.operators.grouping import latest_by, summarize
-from forgelake.operators.joins import possibly_among, with_rivals
+from forgelake.operators.grouping import summarize
+from forgelake.operators.joins import with_rivals
 from forgelake.plans.webhooks.families import (
     EVENT_FAMILIES,
     FAMILIES,
@@ -25,8 +25,7 @@ from forgelake.plans.webhooks.families import (
 )
 
 PAYLOAD_VERSION = 1
-BATCH_CONFLICT = "conflicting_payload_hash"
-STORED_CONFLICT = "conflicting_canonical_payload"
+DELIVERY_ID = trimmed("id")
 
 _COMMON_FIELDS = (
     bigint("organization_id", "organization.id"),
@@ -52,14 +51,12 @@ _ONLY_IN_EVENTS = (
     "signature_valid",
     "raw_payload",
 )
-QUARANTINE_COLUMNS = ("delivery_id", "event_type", "reason", "payload_sha256", "bronze_object_path", "received_at")
 
 # What may differ between copies with one payload. The first three rank the copies.
 _ENVELOPE = (
     *("received_at", "bronze_object_path", "row_index", "event_type", "action", "event_at"),
     *("received_at_precision", "trust_state", "signature_valid", "arrival_day"),
 )
-_DELIVERY_ID = trimmed("id")
 _EVENT_TYPE = f"lower({trimmed('event_type')})"
 _EVENT_FAMILY = first_label({name: one_of("event_type", types) for name, types in EVENT_FAMILIES.items()}, OTHER_FAMILY)
 _TIME_FIELDS = {
@@ -76,7 +73,7 @@ def validate(bronze: DataFrame, fields: Sequence[Field] = (), carry: Sequence[st
     precision = {"millisecond": f"{receipt_time} IS NOT NULL", "object_modified": "object_modified_at IS NOT NULL"}
     envelopes = bronze.selectExpr(
         *carry,
-        f"{_DELIVERY_ID} AS delivery_id",
+        f"{DELIVERY_ID} AS delivery_id",
         f"{_EVENT_TYPE} AS event_type",
         f"{trimmed('action')} AS _action",
         f"coalesce({receipt_time}, object_modified_at, timestamp({FOLDER_DAY})) AS received_at",
@@ -142,57 +139,15 @@ def canonical(bronze: DataFrame, event_types: Sequence[str] = (), fields: Sequen
     """
     wanted = "true"
     if event_types:
-        bronze = with_rivals(bronze, _DELIVERY_ID, one_of(_EVENT_TYPE, event_types))
+        bronze = with_possible_rivals(bronze, event_types)
         wanted = one_of("event_type", event_types)
     deliveries = collapse(validate(bronze, fields).where("fault IS NULL"), ["delivery_id"])
     return deliveries.where(f"NOT conflicting AND {wanted}").selectExpr(*EVENT_COLUMNS, *names(fields))
 
 
-def triage(bronze: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Account for every bronze row in one pass, separately for each value of the columns ``per``.
-
-    The result has a row for each id with faultless copies and one for each distinct faulty row.
-    ``reason`` is null for canonical deliveries, else the fault or :data:`BATCH_CONFLICT`.
-    """
-    checked = validate(bronze, carry=per).selectExpr(
-        "*", "if(fault IS NULL, NULL, struct(bronze_object_path, row_index)) AS _faulty_row"
-    )
-    return collapse(checked, [*per, "delivery_id", "_faulty_row"]).selectExpr(
-        *per,
-        *EVENT_COLUMNS,
-        "row_index",
-        "copies",
-        f"coalesce(fault, if(conflicting, '{BATCH_CONFLICT}', NULL)) AS reason",
-    )
-
-
-def rejected_rows(bronze: DataFrame, triaged: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The faulty rows of a :func:`triage`, and every faultless copy of its conflicting ids.
-
-    Those copies were collapsed, so they are fetched from bronze again; other rows are not parsed.
-    """
-    columns = [*per, *QUARANTINE_COLUMNS, "row_index"]
-    disputed = triaged.where(f"reason = '{BATCH_CONFLICT}'").select(*per, "delivery_id", "reason")
-    copies = validate(possibly_among(bronze, _DELIVERY_ID, disputed.select("delivery_id")), carry=per)
-    conflicts = copies.where("fault IS NULL").join(disputed, [*per, "delivery_id"])
-    return triaged.where(f"reason != '{BATCH_CONFLICT}'").selectExpr(*columns).union(conflicts.selectExpr(*columns))
-
-
-def quarantine_entries(rejected: DataFrame) -> DataFrame:
-    """One entry per id, payload hash, file and reason. The payload itself is never copied."""
-    identity = hash_key("delivery_id", "payload_sha256", "bronze_object_path", "reason")
-    entries = rejected.selectExpr(f"{identity} AS quarantine_id", *QUARANTINE_COLUMNS, "row_index")
-    return latest_by(entries, ["quarantine_id"], ["row_index"]).drop("row_index")
-
-
-def compare_with_stored(deliveries: DataFrame, events: DataFrame) -> DataFrame:
-    """For each delivery whose id is already in ``events``, what storing it means: its ``outcome``."""
-    outcomes = {
-        "canonical_conflict": "new.payload_sha256 != old.payload_sha256",
-        "unchanged": "new.received_at = old.received_at AND new.bronze_object_path = old.bronze_object_path",
-    }
-    matches = deliveries.alias("new").join(events.alias("old"), "delivery_id")
-    return matches.selectExpr("delivery_id", f"{first_label(outcomes, 'updated')} AS outcome")
+def with_possible_rivals(bronze: DataFrame, event_types: Sequence[str]) -> DataFrame:
+    """The bronze rows of some event types, and the few of other types that may share an id with one."""
+    return with_rivals(bronze, DELIVERY_ID, one_of(_EVENT_TYPE, event_types))
 
 
 def family_rows(events: DataFrame, family: Family) -> DataFrame:

@@ -10,7 +10,8 @@ from forgelake.functions.payload import extract
 from forgelake.functions.text import none_of
 from forgelake.operators.grouping import summarize
 from forgelake.operators.rules import MAX_AHEAD, MAX_BEHIND, check_parents, check_rows, check_unique, out_of_range
-from forgelake.plans.webhooks.deliveries import BATCH_CONFLICT, validate
+from forgelake.plans.webhooks.batch import BATCH_CONFLICT
+from forgelake.plans.webhooks.deliveries import validate
 from forgelake.plans.webhooks.families import EVENT_FAMILIES, OTHER_FAMILY
 
 # The share of failures that each rule tolerates by default. Other rules only report.
@@ -49,7 +50,7 @@ def quality_results(
     )
 
 
-def count_reconciliation(bronze: DataFrame) -> DataFrame:
+def webhook_count_reconciliation(bronze: DataFrame) -> DataFrame:
     """What each arrival day's bronze rows became: canonical, duplicate, a conflict or a fault.
 
     Rows are counted per id and day before an id's days are compared, so the comparison never sees

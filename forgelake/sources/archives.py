@@ -30,6 +30,7 @@ _BATCH_BYTES = 8 * 1024 * 1024
 _BATCH_ROWS = 10_000
 _UNREADABLE = (OSError, EOFError, zlib.error, ValueError, RecursionError)
 _VALUE_START = re.compile(r"\S")
+_REPORT_COLUMNS = "raw_payload string, index_in_file bigint, record_count bigint, bad_line_number bigint"
 
 
 class _TooLarge(ValueError):
@@ -72,10 +73,9 @@ def gzip_lines(objects: DataFrame, max_bytes: int = MAX_UNZIPPED_BYTES) -> DataF
 
 
 def billing_items(downloads: DataFrame) -> DataFrame:
-    """Split billing responses into their usage items, numbered from 1, as canonical JSON.
+    """Split billing responses into their usage items, in the shape of :func:`report_records`.
 
-    Each item comes with the rest of its ``response``. Every download also gives one row without
-    ``line_number``, whose ``item_count`` is null if the content is no billing response.
+    Each item also comes with the rest of its ``response``.
     """
 
     def split(content: bytes | None) -> Iterator[tuple]:
@@ -87,12 +87,12 @@ def billing_items(downloads: DataFrame) -> DataFrame:
                 raise ValueError("usageItems is no list")
             items, rest = [canonical(item) for item in listed], canonical(response)
         except _UNREADABLE:
-            yield None, None, None, None
+            yield None, None, None, None, None
         else:
-            yield None, None, None, len(items)
-            yield from ((item, number, rest, None) for number, item in enumerate(items, 1))
+            yield from ((item, index, None, None, rest) for index, item in enumerate(items))
+            yield None, None, len(items), None, None
 
-    return _expand(downloads, split, "raw_payload string, line_number bigint, response string, item_count bigint")
+    return _expand(downloads, split, f"{_REPORT_COLUMNS}, response string")
 
 
 def report_records(downloads: DataFrame) -> DataFrame:
@@ -124,8 +124,7 @@ def report_records(downloads: DataFrame) -> DataFrame:
         else:
             yield None, None, None if bad_line else count, bad_line
 
-    columns = "raw_payload string, index_in_file bigint, record_count bigint, bad_line_number bigint"
-    return _expand(downloads, split, columns)
+    return _expand(downloads, split, _REPORT_COLUMNS)
 
 
 def _expand(files: DataFrame, split: Callable[[bytes | None], Iterator[tuple]], columns: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Bronze folders in the ``year=/month=/day=`` layout, read whole, by day range or as a stream.
 
-Every reader returns the same columns as the table's flat export.
+Every reader returns all the columns of the table's flat export.
 """
 
 from __future__ import annotations
@@ -10,11 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.days import DayRange
+from forgelake.functions.times import FOLDER_DAY
 from forgelake.session import configure
 from forgelake.sources import schemas
 from forgelake.storage.files import Folder
 
 _SOURCE_FILE = ("_metadata.file_path AS object_path", "_metadata.file_modification_time AS object_modified_at")
+# Where a stream lists the files that it has committed. Others in its folder may be half written.
+_STREAM_LOG = "_spark_metadata"
 
 
 @dataclass(frozen=True)
@@ -28,9 +31,12 @@ class BronzeSource:
     def read(self, spark: SparkSession, path: str, days: DayRange | None = None) -> DataFrame:
         """Read the folder, or list and read only the folders of ``days``. Missing ones have no rows."""
         root = Folder(configure(spark), path)
-        wanted = [""] if days is None else [f"year={day:%Y}/month={day:%m}/day={day:%d}" for day in days]
-        found = [f"{root.path}/{name}" for name in wanted if root.exists(name)]
         reader = spark.read.format(self.file_format).schema(self.schema)
+        if root.exists(_STREAM_LOG):
+            rows = reader.load(root.path).selectExpr("*", *self.lineage)
+            return rows.where(days.holds(FOLDER_DAY)) if days else rows
+        wanted = [f"year={day:%Y}/month={day:%m}/day={day:%d}" for day in days] if days else [""]
+        found = [f"{root.path}/{name}" for name in wanted if root.exists(name)]
         if found:
             reader = reader.option("basePath", root.path)
         return reader.load(found).selectExpr("*", *self.lineage)
@@ -47,7 +53,13 @@ class BronzeSource:
 
 
 WEBHOOK_REQUESTS = BronzeSource("parquet", schemas.WEBHOOK_REQUESTS)
-WEBHOOKS = BronzeSource("parquet", schemas.WEBHOOK_BRONZE, (*_SOURCE_FILE, "_metadata.row_index AS row_index"))
+WEBHOOKS = BronzeSource(
+    "parquet", f"request_id bigint, {schemas.WEBHOOK_BRONZE}", (*_SOURCE_FILE, "_metadata.row_index AS row_index")
+)
 AUDIT = BronzeSource("parquet", schemas.AUDIT_RECORDS)
-BILLING = BronzeSource("json", schemas.BILLING_BRONZE, _SOURCE_FILE)
-USAGE = BronzeSource("json", schemas.USAGE_BRONZE, _SOURCE_FILE)
+AUDIT_QUARANTINE = BronzeSource("json", schemas.AUDIT_QUARANTINE)
+# The folder ``output`` names the attempt that wrote a line; it is null in folders from other writers.
+ENVELOPES = {
+    "billing": BronzeSource("json", f"{schemas.BILLING_BRONZE}, output string", _SOURCE_FILE),
+    "usage": BronzeSource("json", f"{schemas.USAGE_BRONZE}, output string", _SOURCE_FILE),
+}

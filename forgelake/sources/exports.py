@@ -6,6 +6,7 @@ In an export, the folder names and the file that each bronze row came from are o
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from forgelake.session import configure
 from forgelake.sources.schemas import BY_TABLE
@@ -22,6 +23,6 @@ def stream_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return configure(spark).readStream.schema(BY_TABLE[table]).parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty input. Running a plan on it gives the columns that the plan declares."""
     return spark.read.schema(schema).parquet().limit(0)

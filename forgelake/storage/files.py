@@ -35,8 +35,7 @@ class Folder:
         if not self.exists(name):
             return []
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._at(name)))
-        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
-        found = (line.rpartition("/")[2] for line in listing.splitlines())
+        found = (paths[index].getName() for index in range(len(paths)))
         return sorted(child for child in found if not child.startswith((".", "_")))
 
     def read_json(self, name: str) -> Any:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +9,8 @@ from forgelake.runs import Run
 from forgelake.storage.files import Folder
 
 
-def append_once(
-    rows: DataFrame, path: str, file_format: str, levels: Sequence[str], run: Run, stamped_in: str
-) -> None:
-    """Append the rows of a run below its processing day, without repeating those of an earlier attempt.
+def append_once(rows: DataFrame, path: str, file_format: str, subfolder: str, run: Run, stamped_in: str) -> None:
+    """Append a run's rows to the ``subfolder``s of its processing day, but not those of an earlier attempt.
 
     The rows carry the run's time in the column ``stamped_in``. A retry finds what is already there
     by that time and adds only the rest, so no file is ever replaced under a reader of the folder.
@@ -24,4 +20,4 @@ def append_once(
     if run.is_retry and Folder(spark, path).exists(day):
         stored = spark.read.schema(rows.schema).option("basePath", path).load(f"{path}/{day}", file_format)
         rows = rows.exceptAll(stored.where(F.col(stamped_in) == run.at).select(rows.columns))
-    rows.write.partitionBy(*levels).save(path, file_format, mode="append")
+    rows.write.partitionBy("year", "month", "day", subfolder).save(path, file_format, mode="append")

@@ -2,33 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.session import work_folder
 from forgelake.storage.files import Folder
 
-Stage = Callable[[DataFrame], DataFrame]
 
+class Stage(Protocol):
+    """A :func:`materialize` whose tables last as long as a :func:`staging` block."""
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write rows to the shared folder and read them back. This cuts lineage and outlives executors."""
+    def __call__(self, rows: DataFrame, *folders: str) -> DataFrame: ...
+
+
+def materialize(rows: DataFrame, *folders: str, path: str | None = None) -> DataFrame:
+    """Write rows to the shared folder and read them back. This cuts lineage and outlives executors.
+
+    Splitting by the columns ``folders`` lets each later reader open only its own part.
+    """
     spark = rows.sparkSession
     path = path or work_folder(spark, "result")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(folders))
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
-    """Give a :func:`materialize` whose tables live in a new folder that goes when the block ends."""
+    """Give a :class:`Stage` whose tables live in a new folder that goes when the block ends."""
     shared, _, own = work_folder(spark, "staging").rpartition("/")
     numbers = count()
     try:
-        yield lambda rows: materialize(rows, f"{shared}/{own}/{next(numbers)}")
+        yield lambda rows, *folders: materialize(rows, *folders, path=f"{shared}/{own}/{next(numbers)}")
     finally:
         Folder(spark, shared).discard(own)
 

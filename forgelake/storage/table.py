@@ -8,19 +8,23 @@ stops before publishing that file has changed nothing.
 
 from __future__ import annotations
 
-import threading
 import time
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from forgelake.operators.joins import join_null_safe
+from forgelake.operators.grouping import summarize
+from forgelake.operators.joins import among, join_null_safe
 from forgelake.operators.merge import Guard, merge
+from forgelake.session import concurrently
+from forgelake.sources.exports import no_rows
 from forgelake.storage.files import Folder
 from forgelake.storage.staging import cached
 
@@ -41,7 +45,7 @@ class SchemaMismatchError(ValueError):
 class Layout:
     """How a table is keyed and split into folders.
 
-    ``day`` names the date column of the folders; it is derived from the timestamp ``day_of`` if that
+    ``day`` names the date column of the folders; it is derived from the expression ``day_of`` if that
     is given. ``key_fixes_day`` promises that a key never moves to another day, which spares upserts
     the search of the other days.
     """
@@ -54,14 +58,23 @@ class Layout:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``marks`` are numbers that a job publishes together with the data."""
+    """One state of a table. ``marks`` are values that a job publishes together with the data."""
 
     number: int = 0
     schema: StructType = field(default_factory=StructType)
     segments: tuple[str, ...] = ()
-    marks: Mapping[str, int] = field(default_factory=dict)
+    marks: Mapping[str, int | str] = field(default_factory=dict)
     published_at: float = 0.0
 
+    def retains(self, number: int) -> bool:
+        """Whether the version ``number`` can still be read."""
+        return self.marks.get(OLDEST_VERSION, 1) <= number <= self.number
+
+    def segments_of(self, days: Iterable[date | str | None]) -> list[str]:
+        """The segments that hold some days."""
+        wanted = {None if day is None else str(day) for day in days}
+        return [segment for segment in self.segments if segment_day(segment) in wanted]
+
 
 class Table:
     """The table at ``path``. The first write creates it; later ones may add columns but drop none."""
@@ -73,7 +86,17 @@ class Table:
         self.data = Folder(spark, f"{self.path}/data")
         self.own_segments: set[str] = set()
         self._versions = Folder(spark, f"{self.path}/_versions")
-        self._writing = threading.RLock()
+        self._held: list[Callable[[], None]] | None = None
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """An existing table, with the layout that it was written in."""
+        versions = Folder(spark, f"{path}/_versions")
+        published = versions.children()
+        if not published:
+            raise FileNotFoundError(f"there is no table at {path}")
+        layout = versions.read_json(published[-1])["layout"]
+        return cls(spark, path, Layout(**{**layout, "key": tuple(layout["key"])}))
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one. Version 0 is the table before its first write."""
@@ -86,27 +109,44 @@ class Table:
         return Version(number, schema, tuple(entry["segments"]), entry["marks"], entry["published_at"])
 
     def is_empty(self) -> bool:
-        """Whether the table has no rows. No data is read."""
+        """Whether the table has no data files. None is opened."""
         return not self.version().segments
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the current version, or of a retained earlier one. Later writes don't show."""
-        version = self.version()
-        if version.number == 0:
-            raise FileNotFoundError(f"there is no table at {self.path}")
+        version = self._existing_version()
         if number is not None:
-            if not version.marks.get(OLDEST_VERSION, 1) <= number <= version.number:
+            if not version.retains(number):
                 raise ValueError(f"version {number} of {self.path} has expired or never existed")
             version = self.version(number)
-        return self.scan(version.schema, version.segments).drop(WRITE_ID)
+        return self.scan(version.schema, version.segments)
+
+    def read_days(self, days: Iterable[date | str | None]) -> DataFrame:
+        """The current rows of some days. The folders of other days are not even listed."""
+        version = self._existing_version()
+        return self.scan(version.schema, version.segments_of(days))
+
+    def changes_since(self, earlier: Version, columns: Sequence[str]) -> DataFrame:
+        """The values of ``columns`` that came or went since a retained version.
+
+        Only segments that differ are read, and rows that were merely rewritten cancel out.
+        """
+        current = self._existing_version()
+        added = self.scan(current.schema, set(current.segments) - set(earlier.segments))
+        dropped = set(earlier.segments) - set(current.segments)
+        if not dropped:
+            return added.selectExpr(*columns)
+        moves = added.selectExpr(*columns, "1 AS _move").union(
+            self.scan(current.schema, dropped).selectExpr(*columns, "-1")
+        )
+        return summarize(moves, columns, _net="sum(_move)").where("_net != 0").drop("_net")
 
     def ensure(self, declared: DataFrame) -> None:
         """Create the table with the columns of ``declared``, or add those it lacks. No row is written."""
-        with self._writing:
-            base = self.version()
-            schema = _widened(base.schema, self._with_day(declared).schema)
-            if schema != base.schema:
-                self.publish(base, schema=schema)
+        base = self.version()
+        schema = _widened(base.schema, self._with_day(declared).schema)
+        if schema != base.schema:
+            self.publish(base, schema=schema)
 
     def check_schema(self, declared: StructType) -> None:
         """Raise :class:`SchemaMismatchError` unless every declared column is there with its type."""
@@ -115,33 +155,33 @@ class Table:
         if missing:
             raise SchemaMismatchError(f"{self.path} lacks the columns {', '.join(missing)}")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, marks: Mapping[str, int | str] | None = None) -> None:
         """Add rows without looking at the stored ones."""
-        with self._writing:
-            base = self.version()
-            self._swap(base, (), self._conform(rows, base))
+        base = self.version()
+        rows = self._conform(rows, base)
+        self.publish(base, rows.schema, self.write_segments(self._clustered(rows)), marks=marks)
 
     def replace_days(
-        self, rows: DataFrame, days: Iterable[date | None] = (), marks: Mapping[str, int] | None = None
+        self,
+        rows: DataFrame,
+        days: Iterable[date | str | None] | None = None,
+        marks: Mapping[str, int | str] | None = None,
     ) -> None:
-        """Replace the days that ``rows`` has, and empty those of ``days`` that it hasn't."""
-        with self._writing:
-            base = self.version()
-            rows = self._conform(rows, base)
-            written = self.write_segments(self._clustered(rows))
-            replaced = self._segments_of(base, {*days, *map(segment_day, written)})
-            self.publish(base, rows.schema, written, replaced, marks)
+        """Make ``rows`` the content of ``days`` and of its own days; without ``days``, of the table."""
+        base = self.version()
+        rows = self._conform(rows, base)
+        written = self.write_segments(self._clustered(rows))
+        replaced = base.segments if days is None else base.segments_of([*days, *map(segment_day, written)])
+        self.publish(base, rows.schema, written, replaced, marks)
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
         """Drop the stored rows that match a row of ``keys`` in all its columns, and add ``rows``."""
-        with self._writing:
-            base = self.version()
-            rows = self._conform(rows, base)
-            touched = self._segments_holding(base, keys, keys.columns)
-            if touched:
-                stored = self.scan(rows.schema, touched).drop(WRITE_ID)
-                rows = rows.unionByName(join_null_safe(stored, keys, keys.columns, "left_anti"))
-            self._swap(base, touched, rows)
+        base = self.version()
+        rows = self._conform(rows, base)
+        touched = self._segments_holding(base, keys, keys.columns)
+        if touched:
+            rows = rows.unionByName(join_null_safe(self.scan(rows.schema, touched), keys, keys.columns, "left_anti"))
+        self._swap(base, touched, rows)
 
     def upsert(self, rows: DataFrame, guard: Guard | None = None) -> None:
         """Insert or replace by key, where ``guard`` allows it. ``rows`` has one row per key."""
@@ -152,29 +192,28 @@ class Table:
 
         Other segments stay as they are, and a batch of new keys is simply appended.
         """
-        with self._writing:
-            base = self.version()
-            rows = self._conform(rows, base)
-            if not base.segments:
-                self._swap(base, (), rows)
-                return
-            with cached(rows):
-                touched = self._segments_holding(base, rows, self.layout.key)
-                stored = self.scan(rows.schema, touched).drop(WRITE_ID)
-                self._swap(base, touched, self._conform(resolve(stored, rows), base) if touched else rows)
+        base = self.version()
+        rows = self._conform(rows, base)
+        if not base.segments:
+            self._swap(base, (), rows)
+            return
+        with cached(rows):
+            touched = self._segments_holding(base, rows, self.layout.key)
+            merged = self._conform(resolve(self.scan(rows.schema, touched), rows), base) if touched else rows
+            self._swap(base, touched, merged)
 
     def scan(self, schema: StructType, segments: Collection[str]) -> DataFrame:
-        """Read some segments, with their ``write_id``. Columns that a file lacks are null."""
-        schema = StructType([*schema.fields, StructField(WRITE_ID, StringType())])
-        reader = self.spark.read.schema(schema)
+        """Read some segments. Columns that a file lacks are null."""
         if not segments:
-            return reader.parquet().limit(0)
-        rows = reader.option("basePath", self.data.path).parquet(*(f"{self.data.path}/{name}" for name in segments))
+            return no_rows(self.spark, schema)
+        stored = StructType([column for column in schema if column.name != WRITE_ID]).add(WRITE_ID, StringType())
+        reader = self.spark.read.schema(stored).option("basePath", self.data.path)
+        rows = reader.parquet(*(f"{self.data.path}/{segment}" for segment in sorted(segments)))
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def write_segments(self, rows: DataFrame) -> list[str]:
+    def write_segments(self, rows: DataFrame, label: str = "") -> list[str]:
         """Write rows, partitioned as they come, to new segments that no reader sees yet."""
-        folder = f"{WRITE_ID}={uuid.uuid4().hex}"
+        folder = f"{WRITE_ID}={label}{uuid.uuid4().hex}"
         writer = rows.write.option("compression", "zstd")
         if self.layout.day:
             writer.partitionBy(self.layout.day).parquet(f"{self.data.path}/{folder}")
@@ -191,37 +230,48 @@ class Table:
         schema: StructType | None = None,
         added: Iterable[str] = (),
         dropped: Iterable[str] = (),
-        marks: Mapping[str, int] | None = None,
+        marks: Mapping[str, int | str] | None = None,
     ) -> None:
         """Publish the version that follows ``base``, unless another writer already has."""
         entry = {
             "schema": (schema or base.schema).jsonValue(),
             "segments": sorted(set(base.segments).difference(dropped).union(added)),
             "marks": {**base.marks, **(marks or {})},
-            "published_at": time.time(),
             "layout": vars(self.layout),
         }
+
+        def announce() -> None:
+            try:
+                self._versions.publish_json(f"{base.number + 1:010d}.json", {**entry, "published_at": time.time()})
+            except FileExistsError as error:
+                raise ConcurrentWriteError(f"{self.path} changed while this write was prepared") from error
+
+        if self._held is None:
+            announce()
+        else:
+            self._held.append(announce)
+
+    @contextmanager
+    def unpublished(self) -> Iterator[list[Callable[[], None]]]:
+        """Hold back the version of one write. The block gets the calls that publish it."""
+        self._held = []
         try:
-            self._versions.publish_json(f"{base.number + 1:010d}.json", entry)
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.path} changed while this write was prepared") from error
+            yield self._held
+        finally:
+            self._held = None
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Table:
-        """An existing table, with the layout that it was written in."""
-        versions = Folder(spark, f"{path}/_versions")
-        published = versions.children()
-        if not published:
-            raise FileNotFoundError(f"there is no table at {path}")
-        layout = versions.read_json(published[-1])["layout"]
-        return cls(spark, path, Layout(**{**layout, "key": tuple(layout["key"])}))
+    def _existing_version(self) -> Version:
+        version = self.version()
+        if version.number == 0:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return version
 
     def _swap(self, base: Version, dropped: Iterable[str], rows: DataFrame) -> None:
         self.publish(base, rows.schema, self.write_segments(self._clustered(rows)), dropped)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per day: adaptive execution joins small days and splits large ones over tasks."""
-        return rows.hint("rebalance", self.layout.day) if self.layout.day else rows.hint("rebalance")
+        return rows.hint("rebalance", self.layout.day) if self.layout.day else rows
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         if not self.layout.day_of:
@@ -244,20 +294,35 @@ class Table:
             )
         )
 
-    def _segments_holding(self, base: Version, keys: DataFrame, key: Collection[str]) -> list[str]:
+    def _segments_holding(self, base: Version, keys: DataFrame, key: Sequence[str]) -> list[str]:
         """The segments in which any of ``keys`` may be stored. Only folder names are collected."""
         day = self.layout.day
         if not base.segments:
             return []
         if self.layout.key_fixes_day and day in keys.columns:
-            return self._segments_of(base, {row[0] for row in keys.select(day).distinct().collect()})
-        matches = join_null_safe(self.scan(base.schema, base.segments), keys, list(key), "left_semi")
-        found = {tuple(row) for row in matches.selectExpr(WRITE_ID, day or "NULL").distinct().collect()}
-        return [name for name in base.segments if (segment_write_id(name), segment_day(name)) in found]
+            return base.segments_of(days_in(keys, day))
+        stored = self.scan(StructType([*base.schema, StructField(WRITE_ID, StringType())]), base.segments)
+        places = among(stored, keys, key).selectExpr(WRITE_ID, f"string({day or 'NULL'})").distinct()
+        found = {tuple(row) for row in places.collect()}
+        return [segment for segment in base.segments if (segment_write_id(segment), segment_day(segment)) in found]
+
+
+def write_in_order(writes: Mapping[Table, Callable[[], None]]) -> None:
+    """Run one write per table side by side, then publish the tables in the order given.
+
+    If a write fails, no table changes. Listing parents first means that no reader, and no crash, ever
+    finds a row without its parent.
+    """
+    with ExitStack() as stack:
+        held = [stack.enter_context(table.unpublished()) for table in writes]
+        concurrently(next(iter(writes)).spark, *writes.values())
+    for announce in chain.from_iterable(held):
+        announce()
+
 
-    @staticmethod
-    def _segments_of(version: Version, days: Collection[date | None]) -> list[str]:
-        return [name for name in version.segments if segment_day(name) in days]
+def days_in(rows: DataFrame, day: str) -> list[str | None]:
+    """The distinct values of a date expression, as folder names. The calendar bounds their number."""
+    return [row[0] for row in rows.selectExpr(f"string({day})").distinct().collect()]
 
 
 def segment_write_id(segment: str) -> str:
@@ -265,10 +330,10 @@ def segment_write_id(segment: str) -> str:
     return segment.partition("/")[0].partition("=")[2]
 
 
-def segment_day(segment: str) -> date | None:
+def segment_day(segment: str) -> str | None:
     """The day of a segment; None for rows without one and for tables without day folders."""
     day = segment.partition("/")[2].partition("=")[2]
-    return None if day in ("", _NULL_DAY) else date.fromisoformat(day)
+    return None if day in ("", _NULL_DAY) else day
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

@@ -1 +1,5 @@
-"""Incremental jobs on Structured Streaming; each resumes from its checkpoint."""
+"""Structured Streaming jobs. Each works off the files that its checkpoint has not seen, then stops.
+
+Events arrive weeks late and none may be lost, so no job here uses a watermark. State lives in tables
+that each micro-batch merges into, in a way that gives the same rows if the batch is repeated.
+"""
