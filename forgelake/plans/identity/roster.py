@@ -31,10 +31,13 @@ SIGN_IN_ACTIONS = (
 )
 
 _list_or_empty = Kind("array<string>", "array<string>", lambda value: f"coalesce({value}, array())")
-_ACCOUNT = (verbatim("login", "cloud_login"), boolean("has_cloud_user", "cloud_user"), boolean("has_server_user", "server_user"))
+_LOGIN = verbatim("login", "cloud_login")
+_ACCOUNTS = (boolean("has_cloud_user", "cloud_user"), boolean("has_server_user", "server_user"))
 _PROFILE = (
+    _LOGIN,
     verbatim("name", "cloud_name"),
     verbatim("profile", "cloud_profile"),
+    *_ACCOUNTS,
     _list_or_empty("server_user_ids"),
     _list_or_empty("member_roles", "cloud_member_roles"),
     _list_or_empty("enterprise_roles", "cloud_enterprise_roles"),
@@ -48,8 +51,8 @@ _LICENSE = (
     verbatim("studio_license_status"),
 )
 _TOTALS = ("total_seats_purchased", "total_seats_consumed")
-USER_COLUMNS = (*ENTRY, "collected_at", *names(_ACCOUNT + _PROFILE))
-LICENSE_COLUMNS = (*ENTRY, "collected_at", *names(_ACCOUNT + _LICENSE))
+USER_COLUMNS = (*ENTRY, "collected_at", *names(_PROFILE))
+LICENSE_COLUMNS = (*ENTRY, "collected_at", *names([_LOGIN, *_ACCOUNTS, *_LICENSE]))
 
 
 def snapshot_status(pages: DataFrame) -> DataFrame:
@@ -105,7 +108,7 @@ def roster_entries(pages: DataFrame, published: DataFrame) -> DataFrame:
     """One row per user listed in some snapshots of a :func:`license_summary`. Repeated and null logins stay."""
     own_pages = pages.join(published.select(*SNAPSHOT, "page_count"), list(SNAPSHOT))
     listings = extract(own_pages.where("page_number BETWEEN 1 AND page_count"), [any_list("users")], source="body")
-    fields = _ACCOUNT + _PROFILE + _LICENSE
+    fields = _PROFILE + _LICENSE
     return explode_list(listings, "users", fields).select(*ENTRY, "collected_at", *names(fields))
 
 

@@ -174,8 +174,6 @@ def _table_columns(records: DataFrame, table: UsageTable) -> DataFrame:
     return records.selectExpr(
         f"record_key AS {table.key}",
         "report_day",
-        *table.columns,
-        *names(table.fields),
-        *(f"{sql} AS {name}" for name, sql in table.derived.items()),
+        *(column.name if isinstance(column, Field) else column for column in table.columns),
         *LINEAGE,
     )

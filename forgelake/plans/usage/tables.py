@@ -6,8 +6,7 @@ write, and a backfill fills it for earlier days.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from forgelake.functions.measures import money
 from forgelake.functions.payload import (
@@ -29,8 +28,8 @@ from forgelake.functions.payload import (
 class UsageTable:
     """A typed table of the current records of some report types.
 
-    Its ``key`` column hashes ``key_parts``. ``columns`` are SQL over a validated envelope, ``fields``
-    come from the payload, and ``derived`` columns are SQL over both.
+    Its ``key`` column hashes ``key_parts``. Each of its ``columns`` is a payload field, or SQL over a
+    validated envelope and those fields.
     """
 
     name: str
@@ -38,9 +37,12 @@ class UsageTable:
     report_types: tuple[str, ...]
     key: str
     key_parts: tuple[str, ...]
-    columns: tuple[str, ...]
-    fields: tuple[Field, ...] = ()
-    derived: Mapping[str, str] = field(default_factory=dict)
+    columns: tuple[Field | str, ...]
+
+    @property
+    def fields(self) -> tuple[Field, ...]:
+        """The columns that come from the payload."""
+        return tuple(column for column in self.columns if isinstance(column, Field))
 
 
 # The kinds of customization that reports break interactions down by, with their display names.
@@ -133,8 +135,8 @@ ENTERPRISES = UsageTable(
     report_types=("enterprise",),
     key="enterprise_usage_key",
     key_parts=("enterprise_id", "report_day"),
-    columns=("enterprise_slug", "enterprise_id"),
-    fields=(
+    columns=(
+        *("enterprise_slug", "enterprise_id"),
         bigint("missing_client_telemetry_user_count"),
         bigint("below_usage_metrics_minimum_user_count"),
         *(bigint(f"{period}_{audience}_users") for audience in _AUDIENCES for period in PERIODS),
@@ -154,8 +156,8 @@ USERS = UsageTable(
     report_types=("users",),
     key="user_usage_key",
     key_parts=("enterprise_id", "report_day", "user_id"),
-    columns=("enterprise_slug", "enterprise_id", "user_id", "user_login"),
-    fields=(
+    columns=(
+        *("enterprise_slug", "enterprise_id", "user_id", "user_login"),
         decimal("ai_credits_used"),
         boolean("client_telemetry_present"),
         json_text("usage_metrics_requirements_json", "usage_metrics_requirements"),
@@ -188,11 +190,11 @@ REPOSITORIES = UsageTable(
     report_types=("repositories",),
     key="repository_usage_key",
     key_parts=("enterprise_id", "report_day", "repository_id"),
-    columns=("enterprise_slug", "enterprise_id", "repository_id"),
-    fields=(
-        text("organization_id"),
+    columns=(
+        *("enterprise_slug", "enterprise_id", text("organization_id"), "repository_id"),
         text("repository_owner", "repo_owner_name"),
         text("repository_name", "repo_name"),
+        "concat_ws('/', repository_owner, repository_name) AS repository_full_name",
         lower_text("repository_visibility", "repo_visibility"),
         *_PULL_REQUESTS,
         json_text("pull_request_review_times_json", "pull_request_review_times"),
@@ -206,7 +208,6 @@ REPOSITORIES = UsageTable(
             ),
         ),
     ),
-    derived={"repository_full_name": "concat_ws('/', repository_owner, repository_name)"},
 )
 
 MEMBERSHIPS = UsageTable(
@@ -215,8 +216,10 @@ MEMBERSHIPS = UsageTable(
     report_types=("user_teams",),
     key="user_team_membership_key",
     key_parts=("enterprise_id", "report_day", "user_id", "team_id"),
-    columns=("enterprise_slug", "enterprise_id", "user_id", "user_login", "team_id", "team_slug"),
-    fields=(text("organization_id"),),
+    columns=(
+        *("enterprise_slug", "enterprise_id", text("organization_id")),
+        *("user_id", "user_login", "team_id", "team_slug"),
+    ),
 )
 
 USAGE_TABLES = (BILLING, ENTERPRISES, USERS, REPOSITORIES, MEMBERSHIPS)
