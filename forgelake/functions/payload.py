@@ -6,13 +6,13 @@ trimmed and blank text is null; numbers may come as strings; zero, false and ``[
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from forgelake.functions.measures import MONEY
-from forgelake.functions.text import trimmed
+from forgelake.functions.text import given, trimmed
 from forgelake.functions.times import from_iso_or_epoch
 
 _STRICT_JSON = (
@@ -32,6 +32,14 @@ class Kind:
         """A column that takes the first non-null of the dotted ``paths``; by default its own name."""
         return Field(name, self, paths or (name,))
 
+    def first_present(self, name: str, *paths: str) -> Field:
+        """A column that takes the first of ``paths`` that exists, even as null. For kinds parsed as variants."""
+        return Field(name, self, paths, stops_at_null=True)
+
+    def by_case(self, name: str, cases: Mapping[str, Sequence[str]]) -> Field:
+        """A column whose paths depend on the row: those of the first SQL condition that holds."""
+        return Field(name, self, tuple(path for paths in cases.values() for path in paths), cases)
+
 
 @dataclass(frozen=True)
 class Field:
@@ -40,6 +48,8 @@ class Field:
     name: str
     kind: Kind
     paths: tuple[str, ...]
+    cases: Mapping[str, Sequence[str]] | None = None
+    stops_at_null: bool = False
 
 
 def _whole_number(type_name: str) -> Kind:
@@ -62,6 +72,8 @@ def _true_or_false(value: str) -> str:
 text = Kind("string", "string", trimmed)
 lower_text = Kind("string", "string", lambda value: f"lower({trimmed(value)})")
 verbatim = Kind("string", "string")
+# Like ``verbatim``, but null for numbers, booleans, lists and objects.
+string_only = Kind("string", "variant", lambda value: f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)")
 bigint = _whole_number("bigint")
 integer = _whole_number("int")
 double = Kind("double", "string", _finite)
@@ -71,6 +83,7 @@ timestamp = Kind("timestamp", "string", from_iso_or_epoch)
 text_list = Kind("array<string>", "array<string>")
 # A list for ``explode_list``; null where the value is no list.
 any_list = Kind("array<variant>", "array<variant>")
+list_length = Kind("int", "array<string>", lambda value: f"array_size({value})")
 # The value with its JSON type. The column is null only where the key is absent.
 variant = Kind("variant", "variant")
 # A sub-document, kept as JSON text.
@@ -82,9 +95,16 @@ def nested(parent: str, *fields: Field) -> tuple[Field, ...]:
     return tuple(replace(field, paths=tuple(f"{parent}.{path}" for path in field.paths)) for field in fields)
 
 
-def names(fields: Iterable[Field]) -> list[str]:
-    """The column names of some fields."""
-    return [field.name for field in fields]
+def names(columns: Iterable[Field | str]) -> list[str]:
+    """The column names of some fields. Plain columns among them stay as they are."""
+    return [column.name if isinstance(column, Field) else column for column in columns]
+
+
+def fields_in(columns: Iterable[Field | str], known: Iterable[Field] = ()) -> list[Field]:
+    """The fields among some columns, counting the names of ``known`` fields."""
+    by_name = {field.name: field for field in known}
+    resolved = (by_name.get(column) if isinstance(column, str) else column for column in columns)
+    return [field for field in resolved if field]
 
 
 def extract(
@@ -93,38 +113,43 @@ def extract(
     """Add ``fields`` from the JSON column ``source``, and under ``valid_as`` whether it is JSON.
 
     The parser skips all that no field asks for. It flags broken JSON and values of an unexpected
-    shape alike; only these few documents are parsed again to tell which it is. The parse sits in a
-    one-row generator because Catalyst would copy a projection into every filter on its results.
+    shape alike; only these few documents are parsed again to tell which it is. Everything sits in a
+    one-row generator, because Catalyst would copy a projection into every filter on its results.
     """
+    if not fields and not valid_as:
+        return rows
     kept_whole = {path for field in fields if field.kind is json_text for path in field.paths}
-    parsed = f"from_json({source}, '{_parse_schema(fields, kept_whole)}', {_STRICT_JSON})"
-    checked = f"doc -> if(doc._misfit IS NULL OR try_parse_json({source}) IS NOT NULL, doc, NULL)"
-    documents = rows.selectExpr("*", f"explode(transform(array({parsed}), {checked})) AS _doc").selectExpr(
-        "*", f"""contains({source}, '"[') OR contains({source}, '"{{') AS _has_bracketed_text"""
-    )
 
-    def read(field: Field, path: str) -> str:
+    def value_at(path: str) -> str:
         parent, _, key = path.rpartition(".")
-        if field.kind is json_text:
+        if path in kept_whole:
             return _sub_document(source, path)
         if parent in kept_whole:
-            return field.kind.convert(f"get_json_object({_sub_document(source, parent)}, '$.{key}')")
-        return field.kind.convert(_parsed_value(path))
+            return f"get_json_object({_sub_document(source, parent)}, '$.{key}')"
+        return _parsed_value(path)
 
-    columns = _columns(fields, read)
-    if valid_as:
-        columns[valid_as] = "_doc IS NOT NULL"
-    return _with_columns(documents, rows.columns, columns)
+    columns = _columns(fields, value_at) | ({valid_as: "_doc IS NOT NULL"} if valid_as else {})
+    record = "struct(" + ", ".join(f"{sql} AS `{name}`" for name, sql in columns.items()) + ")"
+    if kept_whole:
+        record = given("_has_bracketed_text", f"""{source} RLIKE r'"[\\[{{]'""", record)
+    parsed = f"from_json({source}, '{_parse_schema(fields, kept_whole)}', {_STRICT_JSON})"
+    is_json = f"_parsed._misfit IS NULL OR try_parse_json({source}) IS NOT NULL"
+    document = given("_parsed", parsed, f"if({is_json}, _parsed, NULL)")
+    kept = (f"`{name}`" for name in rows.columns if name not in columns)
+    return rows.selectExpr(*kept, f"inline(array({given('_doc', document, record)}))")
 
 
 def explode_list(rows: DataFrame, elements: str, fields: Sequence[Field], position: str = "position") -> DataFrame:
     """One row per element of an :data:`any_list`, with its ``fields`` and its place, counted from 1."""
-    exploded = rows.selectExpr("*", f"posexplode({elements}) AS (_index, _element)")
-
-    def read(field: Field, path: str) -> str:
-        return field.kind.convert(f"try_variant_get(_element, '$.{path}', '{field.kind.parsed_as}')")
-
-    return _with_columns(exploded, rows.columns, {position: "_index + 1", **_columns(fields, read)})
+    parsed_as = {path: field.kind.parsed_as for field in fields for path in field.paths}
+    columns = {
+        position: "_index + 1",
+        **_columns(fields, lambda path: f"try_variant_get(_element, '$.{path}', '{parsed_as[path]}')"),
+    }
+    return rows.selectExpr("*", f"posexplode({elements}) AS (_index, _element)").selectExpr(
+        *(f"`{name}`" for name in rows.columns if name not in columns),
+        *(f"{sql} AS `{name}`" for name, sql in columns.items()),
+    )
 
 
 def parse_list(column: str, path: str = "$", kind: Kind = any_list) -> str:
@@ -138,9 +163,18 @@ def is_one_object(column: str) -> str:
     return f"({starts_as_object} AND json_array_length(concat('[', {column}, ', 0]')) = 2) IS TRUE"
 
 
-def string_value(value: str) -> str:
-    """The content of a :data:`variant` that is a JSON string, else null."""
-    return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN cast({value} AS string) END"
+def _columns(fields: Iterable[Field], value_at: Callable[[str], str]) -> dict[str, str]:
+    def column(field: Field) -> str:
+        kind = field.kind
+        if field.stops_at_null:
+            return kind.convert(f"coalesce({', '.join(map(value_at, field.paths))})")
+        if not field.cases:
+            return f"coalesce({', '.join(kind.convert(value_at(path)) for path in field.paths)})"
+        lists = (f"WHEN {case} THEN array({', '.join(map(value_at, paths))})" for case, paths in field.cases.items())
+        first_readable = f"(_found, _value) -> coalesce(_found, {kind.convert('_value')})"
+        return f"aggregate(CASE {' '.join(lists)} END, cast(NULL AS {kind.type}), {first_readable})"
+
+    return {field.name: column(field) for field in fields}
 
 
 def _parsed_value(path: str) -> str:
@@ -175,14 +209,3 @@ def _type_name(node: dict | str) -> str:
     if isinstance(node, str):
         return node
     return "struct<" + ", ".join(f"`{key}`: {_type_name(child)}" for key, child in node.items()) + ">"
-
-
-def _columns(fields: Iterable[Field], read: Callable[[Field, str], str]) -> dict[str, str]:
-    return {field.name: f"coalesce({', '.join(read(field, path) for path in field.paths)})" for field in fields}
-
-
-def _with_columns(rows: DataFrame, kept: Iterable[str], added: dict[str, str]) -> DataFrame:
-    return rows.selectExpr(
-        *(f"`{name}`" for name in kept if name not in added),
-        *(f"{expression} AS `{name}`" for name, expression in added.items()),
-    )

@@ -31,6 +31,11 @@ def first_label(conditions: Mapping[str, str], otherwise: str | None = None) ->
     return f"CASE {branches} ELSE {'NULL' if otherwise is None else quoted(otherwise)} END"
 
 
+def given(name: str, value: str, expression: str) -> str:
+    """``expression`` with ``name`` standing for ``value``, which is computed only once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
+
+
 def hash_key(*columns: str) -> str:
     """The hex SHA-256 of the values joined by ``|``, with null as the empty text."""
     parts = ", ".join(f"coalesce(cast({column} AS string), '')" for column in columns)

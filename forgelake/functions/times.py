@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+from forgelake.functions.text import given
+
 # Epoch numbers of this magnitude or more are milliseconds; smaller ones are seconds.
 MILLISECONDS_FROM = 100_000_000_000
-# The epoch milliseconds of the years 1 to 9999.
-_CALENDAR_MILLIS = "BETWEEN -62135596800000 AND 253402300799999"
 
 # The date that a bronze row's year, month and day folders name.
 FOLDER_DAY = "try_cast(concat(year, '-', month, '-', day) AS date)"
@@ -15,7 +15,7 @@ _FOLDER_FORMATS = {"year": "yyyy", "month": "MM", "day": "dd", "hour": "HH"}
 
 def from_epoch_millis(column: str) -> str:
     """The timestamp of an integer of epoch milliseconds."""
-    return f"CASE WHEN {column} {_CALENDAR_MILLIS} THEN timestamp_millis({column}) END"
+    return f"CASE WHEN {_in_calendar(column)} THEN timestamp_millis({column}) END"
 
 
 def from_iso(text: str) -> str:
@@ -27,10 +27,8 @@ def from_iso_or_epoch(text: str) -> str:
     """Read ISO 8601 text (UTC without an offset), or epoch seconds or milliseconds by magnitude."""
     number = f"try_cast({text} AS decimal(25,9))"
     millis = f"{number} * if(abs({number}) < {MILLISECONDS_FROM}, 1000, 1)"
-    return (
-        f"CASE WHEN {_starts_with_date(text)} THEN try_cast({text} AS timestamp) "
-        f"WHEN {millis} {_CALENDAR_MILLIS} THEN timestamp_micros(cast({millis} * 1000 AS bigint)) END"
-    )
+    epoch = given("_millis", millis, f"if({_in_calendar('_millis')}, timestamp_micros(bigint(_millis * 1000)), NULL)")
+    return f"if({_starts_with_date(text)}, try_cast({text} AS timestamp), {epoch})"
 
 
 def seconds_between(start: str, end: str) -> str:
@@ -56,3 +54,8 @@ def folder_columns(time: str, *levels: str) -> list[str]:
 
 def _starts_with_date(text: str) -> str:
     return f"substr(ltrim({text}), 5, 1) = '-'"
+
+
+def _in_calendar(epoch_millis: str) -> str:
+    """Whether a time lies in the years 1 to 9999."""
+    return f"{epoch_millis} >= -62135596800000 AND {epoch_millis} <= 253402300799999"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from forgelake.days import DayRange, on_days
@@ -11,25 +13,36 @@ from forgelake.operators.rules import check_unique, enforce
 from forgelake.plans.webhooks.actions import RUN_STATE_ORDER
 from forgelake.plans.webhooks.activity import family_activity_daily
 from forgelake.plans.webhooks.pull_requests import STATE_ORDER
+from forgelake.reports import Inputs
 from forgelake.runs import Run
 from forgelake.storage.table import days_in
 from forgelake.warehouse import DAILY_GOLD, Warehouse
 
 GATE = "gold_gate"
 AGGREGATES = (*DAILY_GOLD, "audit_activity_hourly")
-# The tables that are kept up by key, each with the guard, if any, that protects its newer rows.
-KEYED_TABLES = {
-    "pull_requests_current": not_older(STATE_ORDER),
-    "workflow_runs_current": not_older(RUN_STATE_ORDER),
-    **dict.fromkeys(("dim_repository", "dim_actor")),
-    **dict.fromkeys(("push_commits", "workflow_job_labels", "issue_labels", "pull_request_reviewers")),
-}
+DIMENSIONS = ("dim_repository", "dim_actor")
+CHILD_TABLES = ("push_commits", "workflow_job_labels", "issue_labels", "pull_request_reviewers")
+# The tables of current state, each with the guard that keeps an older state from replacing a newer one.
+STATE_TABLES = {"pull_requests_current": not_older(STATE_ORDER), "workflow_runs_current": not_older(RUN_STATE_ORDER)}
+DERIVED_TABLES = (*AGGREGATES, *DIMENSIONS, *CHILD_TABLES, *STATE_TABLES)
 
 # The version of the events table that the family activity table was last brought up to.
 _EVENTS_VERSION = "events_version"
 _COUNTED = ("delivery_id", "event_at", "event_family", "repository_id", "sender_id")
 
 
+def refresh(warehouse: Warehouse, name: str, paths: Mapping[str, str], days: DayRange | None = None) -> None:
+    """Rebuild a derived table from stored silver and the folders in ``paths``: all of it, or for some days.
+
+    Child and state tables need only the deliveries received on those days. Aggregates and dimensions
+    see all of silver, because an event may have been received on any later day.
+    """
+    if name not in DERIVED_TABLES:
+        raise ValueError(f"{name} is none of the derived tables: {', '.join(DERIVED_TABLES)}")
+    inputs = Inputs(warehouse.spark, paths, warehouse, None if name in (*AGGREGATES, *DIMENSIONS) else days)
+    store(warehouse, name, inputs.report(name), days)
+
+
 def store(warehouse: Warehouse, name: str, rows: DataFrame, days: DayRange | None = None) -> None:
     """Write the result of the report ``name`` to its table.
 
@@ -37,10 +50,10 @@ def store(warehouse: Warehouse, name: str, rows: DataFrame, days: DayRange | Non
     reaches the silver scan wherever the report's logic allows it.
     """
     table = warehouse.table(name)
-    if name in KEYED_TABLES:
-        table.upsert(rows, KEYED_TABLES[name])
-    else:
+    if name in AGGREGATES:
         table.replace_days(rows.where(days.holds(table.layout.day_of or table.layout.day)) if days else rows, days)
+    else:
+        table.upsert(rows, STATE_TABLES.get(name))
 
 
 def refresh_family_activity(warehouse: Warehouse, run: Run) -> None:

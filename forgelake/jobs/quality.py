@@ -15,7 +15,7 @@ from forgelake.operators.rules import MAX_AHEAD, MAX_BEHIND, enforce
 from forgelake.plans.audit import quality as audit_rules
 from forgelake.plans.silver import Silver
 from forgelake.plans.webhooks import quality as webhook_rules
-from forgelake.plans.webhooks.families import FAMILIES
+from forgelake.plans.webhooks.families import FAMILIES, HAS_FAMILY_TABLE
 from forgelake.runs import Run
 from forgelake.storage.staging import staging
 from forgelake.warehouse import StoredSilver, Warehouse
@@ -35,12 +35,12 @@ def gate_webhooks(
 ) -> DataFrame:
     """Check webhook bronze and silver. ``thresholds`` gives rules the share of failures that they tolerate."""
     with staging(warehouse.spark) as stage:
-        events = silver.events().select(*webhook_rules.CHECKED_COLUMNS)
+        events = silver.events(*webhook_rules.CHECKED_COLUMNS)
         if isinstance(silver, StoredSilver):
-            children = reduce(DataFrame.union, (silver.family(family).select("delivery_id") for family in FAMILIES))
+            children = reduce(DataFrame.union, map(silver.family, FAMILIES))
         else:
             events = stage(events)
-            children = events.where(" OR ".join(family.selector for family in FAMILIES))
+            children = events.where(HAS_FAMILY_TABLE)
         results = webhook_rules.quality_results(bronze, events, children, max_ahead, max_behind)
         return _gate(results, warehouse, WEBHOOK_GATE, run, {**webhook_rules.THRESHOLDS, **(thresholds or {})})
 
@@ -55,7 +55,7 @@ def gate_audit(
     max_behind: timedelta = MAX_BEHIND,
 ) -> DataFrame:
     """Check audit bronze and the canonical events, like :func:`gate_webhooks`."""
-    events = silver.audit_events(audit_rules.CHECKED_COLUMNS)
+    events = silver.audit_events(*audit_rules.CHECKED_COLUMNS)
     results = audit_rules.quality_results(records, events, max_ahead, max_behind)
     return _gate(results, warehouse, AUDIT_GATE, run, {**audit_rules.THRESHOLDS, **(thresholds or {})})
 

@@ -1,0 +1,17 @@
+"""Parallelism for inputs that are small on disk but costly to unpack."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Spark cuts files into splits of at least 4 MiB, so with less than this half the cores would idle.
+_BYTES_PER_CORE = 2 * 1024 * 1024
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores. A larger one has enough splits, and is never shuffled for this."""
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if estimated_bytes < cores * _BYTES_PER_CORE else rows

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from forgelake.functions.payload import any_list, bigint, extract, string_value, text, variant
+from forgelake.functions.payload import bigint, extract, list_length, string_only, text
 from forgelake.functions.text import first_label
 from forgelake.operators.grouping import summarize
+from forgelake.operators.spreading import on_all_cores
 from forgelake.plans.audit.events import collapse_copies
 
 IS_ASSISTANT = "record_family = 'assistant_usage'"
@@ -71,7 +72,7 @@ def pair_sides(exchanges: DataFrame) -> DataFrame:
     return summarize(exchanges, ["platform_request_id"], **folds)
 
 
-def describe_exchanges(exchanges: DataFrame) -> DataFrame:
+def exchange_latencies(exchanges: DataFrame) -> DataFrame:
     """Whether each exchange has both sides, whose it is, and how long the answer took."""
     status = first_label({"request_only": "response IS NULL", "response_only": "request IS NULL"}, "paired")
     return exchanges.selectExpr(
@@ -88,10 +89,15 @@ def describe_exchanges(exchanges: DataFrame) -> DataFrame:
 
 
 def _measured(records: DataFrame) -> DataFrame:
-    bodies = extract(records.where(IS_ASSISTANT), [variant("body")]).selectExpr(
-        "*", *(f"if(assistant_record_type = '{side}', {string_value('body')}, NULL) AS {side}" for side in _SIDES)
+    bodies = extract(on_all_cores(records.where(IS_ASSISTANT)), [string_only("body")]).selectExpr(
+        "*", *(f"if(assistant_record_type = '{side}', body, NULL) AS {side}" for side in _SIDES)
+    )
+    asked = (
+        text("asked", "model"),
+        bigint("requested_max_tokens", "max_tokens"),
+        list_length("request_message_count", "messages"),
+        list_length("request_tool_count", "tools"),
     )
-    asked = (text("asked", "model"), bigint("requested_max_tokens", "max_tokens"), *map(any_list, ("messages", "tools")))
     lines = r"concat('\n', response, '\n')"
     has_ended = rf"contains({lines}, '\n{_FINAL_LINE}\n') OR contains({lines}, '\n{_FINAL_LINE}\r\n')"
 
@@ -103,8 +109,6 @@ def _measured(records: DataFrame) -> DataFrame:
     return extract(bodies, asked, source="request").selectExpr(
         "*",
         f"coalesce(asked, nullif(regexp_extract(response, r'{_MODEL}'), '')) AS model",
-        "array_size(messages) AS request_message_count",
-        "array_size(tools) AS request_tool_count",
         *map(last_reported, TOKEN_COUNTERS),
         f"(NOT truncated AND ({has_ended})) IS TRUE AS usage_complete",
     )

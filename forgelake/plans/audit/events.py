@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from forgelake.functions.payload import Field, extract, names
+from forgelake.functions.payload import Field, extract, fields_in, names
 from forgelake.functions.text import hash_key, one_of
 from forgelake.operators.grouping import earliest_by, latest_by, summarize
 from forgelake.operators.joins import join_null_safe, with_rivals
@@ -64,19 +64,15 @@ def with_event_names(records: DataFrame) -> DataFrame:
     return records.selectExpr("*", *(f"{bronze} AS {name}" for name, bronze in _RENAMED.items()))
 
 
-def canonical(
-    records: DataFrame, columns: Sequence[str], actions: Sequence[str] = (), fields: Sequence[Field] = ()
-) -> DataFrame:
-    """Some ``columns`` and payload ``fields`` of each event that has an action and only one payload."""
-    copies = records.where(f"{IS_AUDIT} AND {HAS_ACTION}")
-    wanted = one_of("action", actions) if actions else "true"
+def canonical(records: DataFrame, columns: Sequence[Field | str], actions: Sequence[str] = ()) -> DataFrame:
+    """Some columns and payload fields of each event that has an action and only one payload."""
+    copies, wanted = records.where(f"{IS_AUDIT} AND {HAS_ACTION}"), "true"
     if actions:
+        wanted = one_of("action", actions)
         copies = with_rivals(copies, "document_id", wanted)
-    if fields:
-        copies = extract(copies, fields)
-    columns = [*columns, *names(fields)]
-    events = collapse_copies(with_event_names(copies), "event_key", list(dict.fromkeys([*columns, "action"])))
-    return events.where(f"NOT conflicting AND {wanted}").selectExpr(*columns)
+    described = with_event_names(extract(copies, fields_in(columns)))
+    events = collapse_copies(described, "event_key", list(dict.fromkeys([*names(columns), "action"])))
+    return events.where(f"NOT conflicting AND {wanted}").selectExpr(*names(columns))
 
 
 def latest_copies(records: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def current_classes(action_classes: DataFrame) -> DataFrame:
 def privileged_changes_daily(silver: Silver, action_classes: DataFrame) -> DataFrame:
     """Classified events per day, repository and risk category. Organization-wide ones stay."""
     return summarize(
-        silver.audit_events(_COLUMNS).join(current_classes(action_classes), "action"),
+        silver.audit_events(*_COLUMNS).join(current_classes(action_classes), "action"),
         [*_REPOSITORY_DAY, "risk_category", "classification_version"],
         events="count(*)",
         distinct_actions="count(DISTINCT action)",
@@ -45,7 +45,7 @@ def repository_governance_daily(silver: Silver, action_classes: DataFrame) -> Da
     """Each repository's daily changes per governance class, and how many people made them."""
     governed = current_classes(action_classes).where("governance_class IS NOT NULL")
     return summarize(
-        silver.audit_events(_COLUMNS).where("repository_id IS NOT NULL").join(governed, "action"),
+        silver.audit_events(*_COLUMNS).where("repository_id IS NOT NULL").join(governed, "action"),
         _REPOSITORY_DAY,
         **{column: f"count_if(governance_class = '{name}')" for name, column in _GOVERNANCE_COLUMNS.items()},
         administrative_actors="count(DISTINCT actor_id)",
@@ -57,7 +57,8 @@ def git_activity_daily(silver: Silver, baseline_days: int = BASELINE_DAYS) -> Da
 
     Days without events count as zero in that mean, and the day itself is not part of it.
     """
-    events = silver.audit_events([*_COLUMNS, "source_ip"], GIT_ACTIONS, [text("protocol", "transport_protocol_name")])
+    protocol = text("protocol", "transport_protocol_name")
+    events = silver.audit_events(*_COLUMNS, "source_ip", protocol, actions=GIT_ACTIONS)
     daily = summarize(
         events,
         [*_REPOSITORY_DAY, "substring_index(action, '.', -1) AS operation"],

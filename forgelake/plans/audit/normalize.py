@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forgelake.functions.payload import extract, variant
+from forgelake.functions.payload import Kind, extract
 from forgelake.functions.text import first_label
 from forgelake.functions.times import folder_columns, from_iso_or_epoch
 from forgelake.operators.grouping import latest_by, summarize
@@ -27,62 +27,61 @@ LINEAGE = ("source_bucket", "source_object_key", "source_object_version", "sourc
 IS_AUDIT_OBJECT = f"endswith(object_key, '{AUDIT_SUFFIX}')"
 
 
-def _text(value: str) -> str:
-    return (
-        f"CASE left(schema_of_variant({value}), 3) WHEN 'STR' THEN string({value}) "
-        f"WHEN 'BOO' THEN initcap(string({value})) WHEN 'OBJ' THEN NULL WHEN 'ARR' THEN NULL ELSE string({value}) END"
-    )
+def _as_text(value: str) -> str:
+    spellings = f"WHEN 'BOO' THEN initcap(string({value})) WHEN 'OBJ' THEN NULL WHEN 'ARR' THEN NULL"
+    return f"CASE left(schema_of_variant({value}), 3) WHEN 'STR' THEN string({value}) {spellings} ELSE string({value}) END"
 
 
-def _bigint(value: str) -> str:
-    return f"CASE WHEN schema_of_variant({value}) != 'BOOLEAN' THEN try_cast({value} AS bigint) END"
+def _as_bigint(value: str) -> str:
+    return _unless_boolean(value, f"try_cast({value} AS bigint)")
 
 
-def _int(value: str) -> str:
-    return f"try_cast({_bigint(value)} AS int)"
+def _as_boolean(value: str) -> str:
+    return f"CASE lower({_stripped(value)}) WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
-def _boolean(value: str) -> str:
-    return f"CASE lower({_stripped(value)}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+def _as_repository_name(value: str) -> str:
+    inner = (f"try_variant_get({value}, '$.{key}')" for key in ("full_name", "name"))
+    candidates = f"transform(array({', '.join(inner)}, {value}), _name -> {_as_text('_name')})"
+    return f"get(array_remove(array_compact({candidates}), ''), 0)"
 
 
 def _stripped(value: str) -> str:
     return rf"btrim(string({value}), ' \t\r\n')"
 
 
-# Each column's conversion and its keys in the event. A second key counts only where the first is absent.
-_COLUMNS = {
-    "action": (_text, "action"),
-    "operation_type": (_text, "operation_type"),
-    "actor": (_text, "actor"),
-    "actor_id": (_bigint, "actor_id"),
-    "actor_is_bot": (_boolean, "actor_is_bot"),
-    "business": (_text, "business"),
-    "business_id": (_bigint, "business_id"),
-    "organization": (_text, "org", "organization"),
-    "organization_id": (_bigint, "org_id", "organization_id"),
-    "repository_id": (_bigint, "repository_id", "repo_id"),
-    "user_login": (_text, "user"),
-    "user_id": (_bigint, "user_id"),
-    "request_id": (_text, "request_id"),
-    "source_ip": (_text, "actor_ip"),
-    "user_agent": (_text, "user_agent"),
-    "programmatic_access_type": (_text, "programmatic_access_type"),
-    "request_method": (_text, "request_method"),
-    "route": (_text, "route"),
-    "status_code": (_int, "status_code"),
-    "url_path": (_text, "url_path"),
-    "pull_request_id": (_bigint, "pull_request_id"),
-    "workflow_run_id": (_bigint, "workflow_run_id"),
-    "event_id": (_text, "event_id"),
-    "platform_request_id": (_text, "platform_request_id"),
-    "enterprise_id": (_bigint, "enterprise_id"),
-    "endpoint": (_text, "endpoint"),
-    "given_time": (_stripped, "@timestamp", "created_at"),
-    "given_id": (_text, "_document_id"),
-    "given_type": (_text, "type"),
-    "given_truncated": (_boolean, "truncated"),
-}
+def _unless_boolean(value: str, converted: str) -> str:
+    return f"CASE WHEN schema_of_variant({value}) != 'BOOLEAN' THEN {converted} END"
+
+
+_text = Kind("string", "variant", _as_text)
+_bigint = Kind("bigint", "variant", _as_bigint)
+_int = Kind("int", "variant", lambda value: f"try_cast({_as_bigint(value)} AS int)")
+_boolean = Kind("boolean", "variant", _as_boolean)
+_repository_name = Kind("string", "variant", _as_repository_name)
+_time_text = Kind("string", "variant", lambda value: _unless_boolean(value, _stripped(value)))
+_presence = Kind("boolean", "variant", lambda value: f"{value} IS NOT NULL")
+
+# The columns that come straight from an event, with their keys where these have another name.
+_FIELDS = (
+    *map(_text, ("action", "operation_type", "actor", "business", "request_id", "user_agent")),
+    *map(_text, ("programmatic_access_type", "request_method", "route", "url_path")),
+    *map(_text, ("event_id", "platform_request_id", "endpoint")),
+    *map(_bigint, ("actor_id", "business_id", "user_id", "pull_request_id", "workflow_run_id", "enterprise_id")),
+    _boolean("actor_is_bot"),
+    _int("status_code"),
+    _text("user_login", "user"),
+    _text("source_ip", "actor_ip"),
+    _text.first_present("organization", "org", "organization"),
+    _bigint.first_present("organization_id", "org_id", "organization_id"),
+    _repository_name("repository", "repository", "repo"),
+    _bigint.first_present("repository_id", "repository_id", "repo_id"),
+    _time_text.first_present("given_time", "@timestamp", "created_at"),
+    _text("given_id", "_document_id"),
+    _text("given_type", "type"),
+    _boolean("given_truncated", "truncated"),
+    _presence("has_body", "body"),
+)
 
 
 def distinct_objects(notices: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def normalize(
     record_bytes = f"octet_length(to_json(struct({', '.join(columns)}), map('ignoreNullFields', 'false')))"
     record_faults = {
         "record_is_not_an_object": "NOT startswith(raw_payload, '{')",
-        "missing_event_timestamp": "given_time IS NULL OR time_is_boolean",
+        "missing_event_timestamp": "given_time IS NULL",
         "invalid_event_timestamp": "event_timestamp IS NULL",
         "normalized_record_too_large": (
             f"octet_length(raw_payload) > {MAX_RECORD_BYTES // 8} AND {record_bytes} > {MAX_RECORD_BYTES}"
@@ -164,33 +163,14 @@ def outcome_counts(outcomes: DataFrame) -> DataFrame:
 
 
 def _typed(values: DataFrame) -> DataFrame:
-    def value(*keys: str) -> str:
-        return f"coalesce({', '.join(f'`key:{key}`' for key in keys)})"
-
-    keys = [key for _, *aliases in _COLUMNS.values() for key in aliases] + ["repository", "repo", "body"]
-    repository_names = (
-        f"try_variant_get({value('repository')}, '$.full_name')",
-        f"try_variant_get({value('repository')}, '$.name')",
-        value("repository"),
-        value("repo"),
-    )
-    candidates = {f"name_{rank}": _text(name) for rank, name in enumerate(repository_names)}
-    given = extract(values, [variant(f"key:{key}", key) for key in keys]).selectExpr(
-        *values.columns,
-        *(f"{convert(value(*aliases))} AS {name}" for name, (convert, *aliases) in _COLUMNS.items()),
-        *(f"{sql} AS {name}" for name, sql in candidates.items()),
-        f"schema_of_variant({value('@timestamp', 'created_at')}) = 'BOOLEAN' AS time_is_boolean",
-        f"{value('body')} IS NOT NULL AS has_body",
-        "sha2(raw_payload, 256) AS payload_sha256",
-    )
     is_assistant = "given_type IN ('request', 'response') AND event_id != '' AND endpoint != '' AND has_body"
-    return given.selectExpr(
+    return extract(values, _FIELDS).selectExpr(
         "*",
-        f"{_first_filled('given_id', 'event_id', 'payload_sha256')} AS document_id",
+        "sha2(raw_payload, 256) AS payload_sha256",
+        "coalesce(nullif(given_id, ''), nullif(event_id, ''), payload_sha256) AS document_id",
         f"timestamp_millis(unix_millis({from_iso_or_epoch('given_time')})) AS event_timestamp",
         "if(action != '', substring_index(action, '.', 1), NULL) AS action_category",
         "if(contains(action, '.'), substr(action, instr(action, '.') + 1), NULL) AS action_name",
-        f"{_first_filled(*candidates)} AS repository",
         f"if({is_assistant}, 'assistant_usage', 'audit') AS record_family",
         f"if({is_assistant}, given_type, NULL) AS assistant_record_type",
         f"if({is_assistant}, coalesce(given_truncated, false), NULL) AS truncated",
@@ -198,7 +178,3 @@ def _typed(values: DataFrame) -> DataFrame:
         f"{SCHEMA_VERSION} AS schema_version",
         *folder_columns("normalized_at", "year", "month", "day", "hour"),
     )
-
-
-def _first_filled(*columns: str) -> str:
-    return "coalesce(" + ", ".join(f"nullif({column}, '')" for column in columns) + ")"

@@ -9,10 +9,11 @@ from forgelake.functions.payload import (
     bigint,
     boolean,
     extract,
+    fields_in,
     integer,
     is_one_object,
     names,
-    string_value,
+    string_only,
     verbatim,
 )
 from forgelake.functions.times import from_epoch_millis
@@ -20,15 +21,16 @@ from forgelake.operators.grouping import latest_by, summarize
 from forgelake.plans.audit.normalize import current_objects
 from forgelake.sources.archives import gzip_lines
 
-_string = Kind("string", "variant", string_value)
-_integer_number = Kind("bigint", "variant", lambda value: f"if(schema_of_variant({value}) = 'BIGINT', {value}::bigint, NULL)")
+_integer_number = Kind(
+    "bigint", "variant", lambda value: f"if(schema_of_variant({value}) = 'BIGINT', bigint({value}), NULL)"
+)
 
 # The declared columns of a raw audit line.
 _FIELDS = (
     _integer_number("event_timestamp", "@timestamp"),
-    _string("document_id", "_document_id"),
+    string_only("document_id", "_document_id"),
     verbatim("action"),
-    _string("actor"),
+    string_only("actor"),
     bigint("actor_id"),
     verbatim("actor_ip"),
     boolean("actor_is_bot"),
@@ -38,11 +40,11 @@ _FIELDS = (
     verbatim("operation_type"),
     verbatim("org"),
     bigint("org_id"),
-    _string("repo"),
+    string_only("repo"),
     bigint("repo_id"),
-    _string("repository"),
+    string_only("repository"),
     bigint("repository_id"),
-    _string("user"),
+    string_only("user"),
     bigint("user_id"),
     *map(verbatim, ("request_id", "user_agent", "programmatic_access_type", "request_method", "route")),
     integer("status_code"),
@@ -53,16 +55,18 @@ _FIELDS = (
 _RECENCY = ("event_timestamp", "object_key", "line_number")
 
 
-def raw_events(notices: DataFrame) -> DataFrame:
-    """The lines of each object's current version that are one JSON object; all others are skipped."""
+def raw_events(notices: DataFrame, *columns: str) -> DataFrame:
+    """The lines of each object's current version that are one JSON object, in all or some declared columns."""
+    fields = fields_in(columns, _FIELDS) or _FIELDS
     lines = gzip_lines(current_objects(notices).select("object_key", "content")).where(is_one_object("line"))
-    return extract(lines, _FIELDS, source="line").select(*names(_FIELDS), "object_key", "line_number")
+    return extract(lines, fields, source="line").select(*names(fields), "object_key", "line_number")
 
 
 def raw_audit_action_counts(notices: DataFrame) -> DataFrame:
     """Events and distinct actors per action, counting each document id once."""
+    events = raw_events(notices, "document_id", "event_timestamp", "action", "actor")
     return summarize(
-        latest_by(raw_events(notices).where("document_id != ''"), ["document_id"], _RECENCY),
+        latest_by(events.where("document_id != ''"), ["document_id"], _RECENCY),
         ["action"],
         event_count="count(*)",
         distinct_actors="count(DISTINCT actor)",
@@ -71,7 +75,8 @@ def raw_audit_action_counts(notices: DataFrame) -> DataFrame:
 
 def recent_raw_audit_events(notices: DataFrame, count: int = 100) -> DataFrame:
     """The newest raw events with their source file: a first look at whether the stream is alive."""
-    newest = raw_events(notices).orderBy(*_RECENCY, ascending=False).limit(count)
+    events = raw_events(notices, "event_timestamp", "action", "actor", "org", "repository", "repo", "operation_type")
+    newest = events.orderBy(*_RECENCY, ascending=False).limit(count)
     return newest.selectExpr(
         f"{from_epoch_millis('event_timestamp')} AS event_time",
         "action",

@@ -30,7 +30,7 @@ def redacted_events(silver: Silver, secret: str) -> DataFrame:
     """
     if not secret:
         raise ValueError("tokens need a secret")
-    events = silver.audit_events([*PUBLIC_COLUMNS, *(source for source, _ in _TOKENS.values())])
+    events = silver.audit_events(*PUBLIC_COLUMNS, *(source for source, _ in _TOKENS.values()))
     key = hashlib.sha256(secret.encode()).digest().ljust(64, b"\0")
     pads = events.sparkSession.createDataFrame(
         [tuple(bytes(byte ^ mask for byte in key) for mask in (0x36, 0x5C))], "inner_pad binary, outer_pad binary"

@@ -13,7 +13,7 @@ from forgelake.functions.measures import percent
 from forgelake.operators.grouping import summarize
 from forgelake.plans.audit.governance import current_classes
 from forgelake.plans.silver import Silver
-from forgelake.plans.webhooks.pull_requests import pull_requests_current
+from forgelake.plans.webhooks.pull_requests import current_states
 
 # The audit actions that weaken branch protection or change who may write.
 PRIVILEGED_ACTIONS = ("protected_branch.destroy", "repository_ruleset.destroy", "repo.update_member")
@@ -44,9 +44,9 @@ def audit_webhook_repository_activity(audit_records: DataFrame, webhook_bronze:
 
 def privileged_changes_near_merges(silver: Silver) -> DataFrame:
     """Privileged changes per repository and day, and the pull requests merged within a day of one."""
-    changes = silver.audit_events(["event_at", "repository_id"], PRIVILEGED_ACTIONS).where("repository_id IS NOT NULL")
+    changes = silver.audit_events("event_at", "repository_id", actions=PRIVILEGED_ACTIONS)
     days = summarize(
-        changes,
+        changes.where("repository_id IS NOT NULL"),
         ["to_date(event_at) AS event_day", "repository_id"],
         privileged_events="count(*)",
         span_start=f"min(event_at) - {_ONE_DAY}",
@@ -76,7 +76,7 @@ def pr_audit_correlation_daily(silver: Silver, action_classes: DataFrame) -> Dat
         near_from=f"min(if(shift = -1, merged_at, NULL)) - {_ONE_DAY}",
     )
     changes = (
-        silver.audit_events(["event_at", "action", "repository_id", "pull_request_id"])
+        silver.audit_events("event_at", "action", "repository_id", "pull_request_id")
         .where("repository_id IS NOT NULL")
         .join(classes, "action")
         .selectExpr("*", "to_date(event_at) AS event_day")
@@ -105,8 +105,8 @@ def pr_audit_correlation_daily(silver: Silver, action_classes: DataFrame) -> Dat
 
 
 def _merges(silver: Silver) -> DataFrame:
-    merged = pull_requests_current(silver).where("repository_id IS NOT NULL AND merged_at IS NOT NULL")
-    return merged.select("pull_request_id", "repository_id", "merged_at")
+    states = current_states(silver, "repository_id", "merged_at")
+    return states.select("pull_request_id", "repository_id", "merged_at").dropna()
 
 
 def _on_nearby_days(merges: DataFrame) -> DataFrame:

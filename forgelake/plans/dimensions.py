@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from forgelake.functions.measures import latest_known
-from forgelake.functions.payload import boolean, text
+from forgelake.functions.payload import boolean, nested, text
 from forgelake.operators.grouping import summarize
 from forgelake.plans.silver import Silver
 
@@ -14,11 +14,9 @@ _OBSERVED = {"first_observed_at": "min(event_at)", "last_observed_at": "max(even
 
 def dim_repository(silver: Silver) -> DataFrame:
     """Each repository's last known name, owner, visibility and archive flag, and how many names it had."""
-    shared = ["repository_id", "event_at", "repository_full_name", "organization_id"]
-    deliveries = silver.events(fields=[boolean("archived", "repository.archived")])
-    observations = deliveries.selectExpr(*shared, "repository_visibility AS visibility", "archived").unionByName(
-        silver.audit_events(shared), allowMissingColumns=True
-    )
+    shared = ["repository_id", "repository_full_name", "organization_id"]
+    deliveries = silver.events(*shared, *nested("repository", text("visibility"), boolean("archived")))
+    observations = deliveries.unionByName(silver.audit_events("event_at", *shared), allowMissingColumns=True)
     attributes = ("repository_full_name", "organization_id", "visibility", "archived")
     return summarize(
         observations.where("repository_id IS NOT NULL"),
@@ -31,10 +29,10 @@ def dim_repository(silver: Silver) -> DataFrame:
 
 def dim_actor(silver: Silver) -> DataFrame:
     """Each sender's or actor's last known login and type, and whether either source ever saw a bot."""
-    senders = silver.events(fields=[text("actor_type", "sender.type")]).selectExpr(
+    senders = silver.events("sender_id", "sender_login", text("actor_type", "sender.type")).selectExpr(
         "sender_id AS actor_id", "event_at", "sender_login AS login", "actor_type", "actor_type = 'Bot' AS is_bot"
     )
-    actors = silver.audit_events(["actor_id", "event_at", "actor_login", "actor_is_bot"]).selectExpr(
+    actors = silver.audit_events("actor_id", "event_at", "actor_login", "actor_is_bot").selectExpr(
         "actor_id", "event_at", "actor_login AS login", "actor_is_bot AS is_bot"
     )
     return summarize(

@@ -1,7 +1,7 @@
 """The canonical rows that reports and gold tables start from, wherever they come from.
 
-A report asks a :class:`Silver` for what it needs. :class:`DerivedSilver` computes it from bronze on
-the fly; ``forgelake.warehouse.StoredSilver`` reads the tables that the jobs maintain.
+A report asks a :class:`Silver` for the columns that it needs. :class:`DerivedSilver` parses just those
+out of bronze; ``forgelake.warehouse.StoredSilver`` reads them from the tables that the jobs maintain.
 """
 
 from __future__ import annotations
@@ -11,30 +11,29 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from forgelake.functions.payload import Field
+from forgelake.functions.payload import Field, fields_in, names
 from forgelake.plans.audit import events as audit
 from forgelake.plans.usage import records
 from forgelake.plans.usage.tables import UsageTable
 from forgelake.plans.webhooks import deliveries
+from forgelake.plans.webhooks.deliveries import CORE_COLUMNS
 from forgelake.plans.webhooks.families import Family
 
 
 class Silver(Protocol):
-    """Validated, de-duplicated and typed rows."""
+    """Validated, de-duplicated and typed rows. A column given as a ``Field`` is read from the payload."""
 
-    def events(self, event_types: Sequence[str] = (), fields: Sequence[Field] = ()) -> DataFrame:
-        """Canonical webhook deliveries, all or of some types, with further payload ``fields``."""
+    def events(self, *columns: Field | str, types: Sequence[str] = ()) -> DataFrame:
+        """Canonical deliveries, all or of some event types, with their ``CORE_COLUMNS`` and ``columns``."""
 
-    def family(self, family: Family, event_types: Sequence[str] = ()) -> DataFrame:
-        """A family's typed table, all of it or the rows of some of its event types."""
+    def family(self, family: Family, *columns: str, types: Sequence[str] = ()) -> DataFrame:
+        """Like :meth:`events`, from a family's typed table."""
 
-    def audit_events(
-        self, columns: Sequence[str], actions: Sequence[str] = (), fields: Sequence[Field] = ()
-    ) -> DataFrame:
-        """Some ``columns`` of the canonical audit events, all or of some actions, and payload ``fields``."""
+    def audit_events(self, *columns: Field | str, actions: Sequence[str] = ()) -> DataFrame:
+        """Some columns of the canonical audit events, all or of some actions."""
 
-    def usage(self, table: UsageTable) -> DataFrame:
-        """The current records of a daily billing or usage table."""
+    def usage(self, table: UsageTable, *columns: str) -> DataFrame:
+        """The ``report_day`` and some columns of the current records of a billing or usage table."""
 
 
 class DerivedSilver:
@@ -43,19 +42,21 @@ class DerivedSilver:
     def __init__(self, read: Callable[[str], DataFrame]):
         self._read = read
 
-    def events(self, event_types: Sequence[str] = (), fields: Sequence[Field] = ()) -> DataFrame:
-        return deliveries.canonical(self._read("webhook_deliveries"), event_types, fields)
+    def events(self, *columns: Field | str, types: Sequence[str] = ()) -> DataFrame:
+        return deliveries.canonical(self._read("webhook_deliveries"), (*CORE_COLUMNS, *columns), types)
 
-    def family(self, family: Family, event_types: Sequence[str] = ()) -> DataFrame:
-        return deliveries.family_columns(self.events(event_types or family.event_types, family.fields), family)
+    def family(self, family: Family, *columns: str, types: Sequence[str] = ()) -> DataFrame:
+        fields = fields_in(columns, family.fields)
+        shared = [column for column in columns if column not in (*names(fields), *family.derived)]
+        return self.events(*shared, *fields, types=types or family.event_types).selectExpr(
+            *CORE_COLUMNS, *(f"{family.derived.get(column, column)} AS {column}" for column in columns)
+        )
 
-    def audit_events(
-        self, columns: Sequence[str], actions: Sequence[str] = (), fields: Sequence[Field] = ()
-    ) -> DataFrame:
-        return audit.canonical(self._read("audit_records"), columns, actions, fields)
+    def audit_events(self, *columns: Field | str, actions: Sequence[str] = ()) -> DataFrame:
+        return audit.canonical(self._read("audit_records"), columns, actions)
 
-    def usage(self, table: UsageTable) -> DataFrame:
-        return records.current(self._read(f"{table.source}_envelopes"), table)
+    def usage(self, table: UsageTable, *columns: str) -> DataFrame:
+        return records.current(self._read(f"{table.source}_envelopes"), table, ("report_day", *columns))
 
 
 def newest_by(*columns: str) -> tuple[str, ...]:

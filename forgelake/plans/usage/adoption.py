@@ -11,11 +11,12 @@ from forgelake.plans.silver import Silver
 from forgelake.plans.usage.tables import CUSTOMIZATIONS, ENTERPRISES, MEMBERSHIPS, PERIODS, USERS
 
 USER_DAY = ("user_usage_key", "report_day", "user_id", "user_login")
-_USER_TOTALS = {
-    "ai_credits_used": "sum(ai_credits_used)",
-    "interactions": "sum(user_initiated_interaction_count)",
-    "acceptances": "sum(code_acceptance_activity_count)",
+_USER_ACTIVITY = {
+    "ai_credits_used": "ai_credits_used",
+    "user_initiated_interaction_count": "interactions",
+    "code_acceptance_activity_count": "acceptances",
 }
+_USER_TOTALS = {total: f"sum({column})" for column, total in _USER_ACTIVITY.items()}
 
 
 def enterprise_adoption_daily(silver: Silver) -> DataFrame:
@@ -45,16 +46,17 @@ def agent_window_usage_daily(silver: Silver) -> DataFrame:
 
 def adoption_phase_daily(silver: Silver) -> DataFrame:
     """Users, credits and activity per day and adoption phase. Users without a phase are a group too."""
-    phase = ["report_day", "ai_adoption_phase_number", "ai_adoption_phase"]
-    return summarize(silver.usage(USERS), phase, users="count(*)", **_USER_TOTALS)
+    phase = ["ai_adoption_phase_number", "ai_adoption_phase"]
+    users = silver.usage(USERS, *phase, *_USER_ACTIVITY)
+    return summarize(users, ["report_day", *phase], users="count(*)", **_USER_TOTALS)
 
 
 def team_usage_daily(silver: Silver) -> DataFrame:
     """Active users, credits and activity per team. A user in several teams counts fully in each."""
-    user_day = ["report_day", "enterprise_id", "user_id"]
-    members = silver.usage(MEMBERSHIPS).select(*user_day, "organization_id", "team_slug")
+    user = ["enterprise_id", "user_id"]
+    members = silver.usage(MEMBERSHIPS, *user, "organization_id", "team_slug")
     return summarize(
-        members.join(silver.usage(USERS), user_day),
+        members.join(silver.usage(USERS, *user, *_USER_ACTIVITY), ["report_day", *user]),
         ["report_day", "organization_id", "team_slug"],
         active_users="count(DISTINCT user_id)",
         **_USER_TOTALS,
@@ -63,7 +65,7 @@ def team_usage_daily(silver: Silver) -> DataFrame:
 
 def users_below_minimum_version(silver: Silver) -> DataFrame:
     """User days without client telemetry or with outdated components. No assessment is no finding."""
-    assessed = silver.usage(USERS).selectExpr(
+    assessed = user_days(silver, "client_telemetry_present", "usage_metrics_requirements_json").selectExpr(
         *USER_DAY,
         "client_telemetry_present",
         f"{parse_list('usage_metrics_requirements_json', '$.unmet', text_list)} AS below_minimum_components",
@@ -74,8 +76,14 @@ def users_below_minimum_version(silver: Silver) -> DataFrame:
 
 def user_customization_breadth(silver: Silver) -> DataFrame:
     """How many different customizations of each kind a user used on a day; null where it isn't reported."""
-    return silver.usage(USERS).select(*USER_DAY, *(f"distinct_{kind}_use_count" for kind in CUSTOMIZATIONS))
+    return user_days(silver, *(f"distinct_{kind}_use_count" for kind in CUSTOMIZATIONS))
+
+
+def user_days(silver: Silver, *columns: str) -> DataFrame:
+    """Some columns of the user records, after those that say whose day each is."""
+    return silver.usage(USERS, USERS.key, "user_id", "user_login", *columns).select(*USER_DAY, *columns)
 
 
 def _daily_totals(silver: Silver, *columns: str) -> DataFrame:
-    return summarize(silver.usage(ENTERPRISES), ["report_day"], **{column: f"sum({column})" for column in columns})
+    totals = {column: f"sum({column})" for column in columns}
+    return summarize(silver.usage(ENTERPRISES, *columns), ["report_day"], **totals)

@@ -18,7 +18,8 @@ _NET_SUMS = {column: f"sum({column})" for column in _NET}
 
 def billing_consumption_daily(silver: Silver) -> DataFrame:
     """Net quantity and amount of the current records per day, organization, product and model."""
-    return summarize(silver.usage(BILLING), ["report_day", *_ITEM], **_NET_SUMS, records="count(*)")
+    records = silver.usage(BILLING, *_ITEM, *_NET)
+    return summarize(records, ["report_day", *_ITEM], **_NET_SUMS, records="count(*)")
 
 
 def billing_latest_collection(envelopes: DataFrame) -> DataFrame:

@@ -14,24 +14,24 @@ from forgelake.functions.text import quoted
 from forgelake.operators.grouping import summarize
 from forgelake.operators.joins import join_null_safe
 from forgelake.plans.silver import Silver
-from forgelake.plans.usage.adoption import USER_DAY
-from forgelake.plans.usage.tables import CUSTOMIZATIONS, ENTERPRISES, USERS
+from forgelake.plans.usage.adoption import USER_DAY, user_days
+from forgelake.plans.usage.tables import CUSTOMIZATIONS, ENTERPRISES
 
+_CLIENT_LIST = "totals_by_client_json"
 _TRAFFIC = (bigint("request_count"), bigint("session_count"))
 _TOKENS = tuple(bigint(f"{side}_tokens", f"token_usage.{side}_tokens_sum") for side in ("prompt", "output"))
 
 
 def client_traffic_daily(silver: Silver) -> DataFrame:
     """Requests, sessions and tokens per day and client, from the enterprise reports alone."""
-    daily = summarize(
-        _clients(silver.usage(ENTERPRISES), *_TRAFFIC, *_TOKENS), ["report_day", "client"], **_sums(*_TRAFFIC, *_TOKENS)
-    )
-    return daily.selectExpr("*", *(f"sum({name}) OVER (PARTITION BY report_day) AS day_{name}" for name in names(_TOKENS)))
+    clients = _clients(silver.usage(ENTERPRISES, _CLIENT_LIST), *_TRAFFIC, *_TOKENS)
+    day_totals = (f"sum({name}) OVER (PARTITION BY report_day) AS day_{name}" for name in names(_TOKENS))
+    return summarize(clients, ["report_day", "client"], **_sums(*_TRAFFIC, *_TOKENS)).selectExpr("*", *day_totals)
 
 
 def client_model_traffic(silver: Silver) -> DataFrame:
     """Each enterprise's daily traffic by client, model and selection mode, entry by entry."""
-    clients = _clients(silver.usage(ENTERPRISES), any_list("models", "totals_by_model"))
+    clients = _clients(silver.usage(ENTERPRISES, "enterprise_id", _CLIENT_LIST), any_list("models", "totals_by_model"))
     fields = (
         *(text("model"), text("model_selection_mode"), bigint("request_count"), *_TOKENS),
         double("avg_tokens_per_request", "token_usage.avg_tokens_per_request"),
@@ -43,7 +43,7 @@ def client_model_traffic(silver: Silver) -> DataFrame:
 
 def user_client_usage(silver: Silver, client: str) -> DataFrame:
     """The daily requests and sessions of everyone who used one client."""
-    entries = _clients(silver.usage(USERS), *_TRAFFIC).where(F.col("client") == client)
+    entries = _clients(user_days(silver, _CLIENT_LIST), *_TRAFFIC).where(F.col("client") == client)
     return summarize(entries, USER_DAY, **_sums(*_TRAFFIC))
 
 
@@ -51,25 +51,24 @@ def with_client_availability(records: DataFrame) -> DataFrame:
     """Add whether a record has the client breakdown at all, and its length. An empty list is not a missing one."""
     return records.selectExpr(
         "*",
-        "totals_by_client_json IS NOT NULL AS client_field_available",
-        "json_array_length(totals_by_client_json) AS client_count",
+        f"{_CLIENT_LIST} IS NOT NULL AS client_field_available",
+        f"json_array_length({_CLIENT_LIST}) AS client_count",
     )
 
 
 def client_field_availability(silver: Silver) -> DataFrame:
     """On which days each enterprise's report has the client breakdown: the check after a backfill."""
-    return with_client_availability(silver.usage(ENTERPRISES)).select(
+    return with_client_availability(silver.usage(ENTERPRISES, "enterprise_id", _CLIENT_LIST)).select(
         "enterprise_id", "report_day", "client_field_available", "client_count"
     )
 
 
 def customization_interactions(silver: Silver) -> DataFrame:
     """Daily interactions with each named customization, beside the total of its category."""
-    lists = ", ".join(
-        f"{quoted(category)}, {parse_list(f'totals_by_{kind}_json')}" for kind, category in CUSTOMIZATIONS.items()
-    )
+    columns = {category: f"totals_by_{kind}_json" for kind, category in CUSTOMIZATIONS.items()}
+    lists = ", ".join(f"{quoted(category)}, {parse_list(column)}" for category, column in columns.items())
     name = " ".join(f"WHEN {quoted(category)} THEN {kind}" for kind, category in CUSTOMIZATIONS.items())
-    categories = silver.usage(ENTERPRISES).selectExpr(
+    categories = silver.usage(ENTERPRISES, *columns.values()).selectExpr(
         "report_day", f"stack({len(CUSTOMIZATIONS)}, {lists}) AS (category, entries)"
     )
     named = summarize(
@@ -82,7 +81,7 @@ def customization_interactions(silver: Silver) -> DataFrame:
 
 
 def _clients(records: DataFrame, *fields: Field) -> DataFrame:
-    return explode_list(records, parse_list("totals_by_client_json"), [text("client"), *fields], "client_position")
+    return explode_list(records, parse_list(_CLIENT_LIST), [text("client"), *fields], "client_position")
 
 
 def _sums(*fields: Field) -> dict[str, str]:

@@ -48,7 +48,7 @@ def usage_window_reconciliation(silver: Silver, windows: DataFrame) -> DataFrame
         *_WINDOW, "explode(sequence(report_start_day, report_end_day)) AS report_day"
     )
     daily = (
-        silver.usage(USERS)
+        silver.usage(USERS, "enterprise_id", "user_id", *_COUNTERS.values())
         .join(days, ["enterprise_id", "report_day"])
         .select(*_WINDOW, "user_id", "report_day", *_COUNTERS.values())
     )

@@ -15,6 +15,7 @@ from forgelake.functions.payload import Field, bigint, extract, names, text
 from forgelake.functions.text import first_label, hash_key, none_of, one_of, quoted
 from forgelake.functions.times import from_iso
 from forgelake.operators.grouping import latest_by, summarize
+from forgelake.operators.spreading import on_all_cores
 from forgelake.plans.usage.tables import SOURCES, USAGE_TABLES, UsageTable, report_types, tables_of
 
 RECENCY = ("collection_date", "collected_at", "bronze_object_path", "position")
@@ -51,7 +52,7 @@ def dated(envelopes: DataFrame, source: str) -> DataFrame:
 
 def validate(envelopes: DataFrame, source: str, fields: Sequence[Field] = ()) -> DataFrame:
     """Give every envelope its ``table_name``, ``record_key``, extra ``fields`` and first ``fault``, if any."""
-    typed = _with_dates(envelopes).selectExpr(
+    typed = _with_dates(on_all_cores(envelopes)).selectExpr(
         "* EXCEPT (collected_at, object_path, collection_id, year, month, day)",
         f"{from_iso('collected_at')} AS collected_at",
         "object_path AS bronze_object_path",
@@ -82,10 +83,12 @@ def validate(envelopes: DataFrame, source: str, fields: Sequence[Field] = ()) ->
     )
 
 
-def current(envelopes: DataFrame, table: UsageTable) -> DataFrame:
-    """A table's typed rows. Payloads are parsed first, so that only the columns a report uses are shuffled."""
+def current(envelopes: DataFrame, table: UsageTable, columns: Sequence[str] = ()) -> DataFrame:
+    """A table's typed rows, or some of their columns. Payloads are parsed first, so only these are shuffled."""
+    table = table.narrowed_to(columns) if columns else table
     checked = validate(envelopes.where(one_of("report_type", table.report_types)), table.source, table.fields)
-    return _table_columns(latest_by(checked.where("fault IS NULL"), ["record_key"], RECENCY), table)
+    rows = _table_columns(latest_by(checked.where("fault IS NULL"), ["record_key"], RECENCY), table)
+    return rows.select(*columns) if columns else rows
 
 
 def triage(envelopes: DataFrame, source: str, run: str = ONE_RUN) -> DataFrame:
@@ -116,7 +119,7 @@ def triage(envelopes: DataFrame, source: str, run: str = ONE_RUN) -> DataFrame:
 def table_rows(triaged: DataFrame, table: UsageTable, turn: int) -> DataFrame:
     """The records of a :func:`triage` that go to one table in one turn, typed."""
     own = triaged.where(f"bin = {quoted(table.name)} AND turn = {turn}")
-    return _table_columns(extract(own, table.fields) if table.fields else own, table)
+    return _table_columns(extract(own, table.fields), table)
 
 
 def counts(triaged: Mapping[str, DataFrame]) -> DataFrame:
@@ -157,7 +160,7 @@ def quarantine_entries(checked: DataFrame, source: str) -> DataFrame:
     )
 
 
-def quarantine_summary(entries: DataFrame) -> DataFrame:
+def usage_quarantine_summary(entries: DataFrame) -> DataFrame:
     """Quarantined lines, and the files that they are in, per report and reason."""
     return summarize(
         entries, ["report_day", "source", "report_type", "reason"], files="count(*)", records="sum(records)"
@@ -171,9 +174,4 @@ def _with_dates(envelopes: DataFrame) -> DataFrame:
 
 
 def _table_columns(records: DataFrame, table: UsageTable) -> DataFrame:
-    return records.selectExpr(
-        f"record_key AS {table.key}",
-        "report_day",
-        *(column.name if isinstance(column, Field) else column for column in table.columns),
-        *LINEAGE,
-    )
+    return records.selectExpr(f"record_key AS {table.key}", "report_day", *names(table.columns), *LINEAGE)

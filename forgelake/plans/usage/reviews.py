@@ -13,12 +13,9 @@ from forgelake.plans.usage.tables import REPOSITORIES
 
 def repository_pull_request_usage(silver: Silver) -> DataFrame:
     """Each repository's daily pull requests, and the assistant's part in writing and reviewing them."""
-    return silver.usage(REPOSITORIES).select(
-        *("repository_usage_key", "report_day", "repository_full_name"),
-        *("pull_requests_created", "pull_requests_created_by_assistant"),
-        *("pull_requests_reviewed", "pull_requests_reviewed_by_assistant"),
-        *("pull_requests_merged", "median_minutes_to_merge"),
-    )
+    counts = (f"pull_requests_{step}{author}" for step in ("created", "reviewed") for author in ("", "_by_assistant"))
+    columns = ("repository_full_name", *counts, "pull_requests_merged", "median_minutes_to_merge")
+    return silver.usage(REPOSITORIES, REPOSITORIES.key, *columns).select(REPOSITORIES.key, "report_day", *columns)
 
 
 def review_stage_times(silver: Silver) -> DataFrame:
@@ -32,7 +29,8 @@ def review_stage_times(silver: Silver) -> DataFrame:
         double("median_minutes_in_review", "median_minutes_first_to_final_review"),
         double("median_minutes_waiting_to_merge", "median_minutes_final_review_to_merge"),
     )
-    stages = explode_list(silver.usage(REPOSITORIES), parse_list("pull_request_review_times_json"), fields)
+    records = silver.usage(REPOSITORIES, REPOSITORIES.key, "repository_full_name", "pull_request_review_times_json")
+    stages = explode_list(records, parse_list("pull_request_review_times_json"), fields)
     return stages.select("repository_usage_key", "position", "report_day", "repository_full_name", *names(fields))
 
 
@@ -41,15 +39,13 @@ def code_review_outcomes(silver: Silver) -> DataFrame:
 
     Both are ratios of sums. Days that don't report the second outcome stay out of its denominator.
     """
-    evaluated, addressed = (f"sum(assistant_review_comments_{state})" for state in ("evaluated", "addressed"))
-    sufficed = "assistant_review_merged_no_human_change_request"
+    evaluated, addressed = "assistant_review_comments_evaluated", "assistant_review_comments_addressed"
+    reviewed, sufficed = "pull_requests_merged_reviewed_by_assistant", "assistant_review_merged_no_human_change_request"
     return summarize(
-        silver.usage(REPOSITORIES),
+        silver.usage(REPOSITORIES, "repository_full_name", evaluated, addressed, reviewed, sufficed),
         ["repository_full_name"],
-        evaluated_comments=evaluated,
-        addressed_comments=addressed,
-        addressed_percent=percent(addressed, evaluated),
-        no_later_human_change_request_percent=percent(
-            f"sum({sufficed})", f"sum(nvl2({sufficed}, pull_requests_merged_reviewed_by_assistant, NULL))"
-        ),
+        evaluated_comments=f"sum({evaluated})",
+        addressed_comments=f"sum({addressed})",
+        addressed_percent=percent(f"sum({addressed})", f"sum({evaluated})"),
+        no_later_human_change_request_percent=percent(f"sum({sufficed})", f"sum(nvl2({sufficed}, {reviewed}, NULL))"),
     )

@@ -6,7 +6,9 @@ write, and a backfill fills it for earlier days.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 
 from forgelake.functions.measures import money
 from forgelake.functions.payload import (
@@ -15,6 +17,7 @@ from forgelake.functions.payload import (
     boolean,
     decimal,
     double,
+    fields_in,
     integer,
     json_text,
     lower_text,
@@ -42,7 +45,13 @@ class UsageTable:
     @property
     def fields(self) -> tuple[Field, ...]:
         """The columns that come from the payload."""
-        return tuple(column for column in self.columns if isinstance(column, Field))
+        return tuple(fields_in(self.columns))
+
+    def narrowed_to(self, wanted: Collection[str]) -> UsageTable:
+        """The table without the payload fields that neither a reader nor one of its SQL columns needs."""
+        sql = [column for column in self.columns if isinstance(column, str)]
+        needed = {*wanted, *re.findall(r"\w+", " ".join(sql))}
+        return replace(self, columns=(*sql, *(field for field in self.fields if field.name in needed)))
 
 
 # The kinds of customization that reports break interactions down by, with their display names.

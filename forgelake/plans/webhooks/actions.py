@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forgelake.functions.measures import percent, percentiles, ratio
 from forgelake.functions.times import seconds_if_ordered, seconds_unless_negative
@@ -17,17 +16,17 @@ _ATTEMPT = ("workflow_run_id", "run_attempt")
 
 def workflow_runs_current(silver: Silver) -> DataFrame:
     """The latest known state of each run. A rerun in progress follows the attempt before it."""
-    return latest_by(_runs(silver), ["workflow_run_id"], RUN_STATE_ORDER).selectExpr(
-        *("workflow_run_id", "delivery_id", "repository_id", "workflow_id", "workflow_name", "run_attempt"),
-        *("status", "conclusion", "head_branch", "created_at", "run_started_at", "updated_at", "received_at"),
-    )
+    names = ("repository_id", "workflow_id", "workflow_name")
+    state = ("status", "conclusion", "head_branch", "created_at", "run_started_at", "updated_at")
+    latest = latest_by(_runs(silver, *names, *state), ["workflow_run_id"], RUN_STATE_ORDER)
+    return latest.selectExpr("workflow_run_id", "delivery_id", *names, "run_attempt", *state, "received_at")
 
 
 def workflow_job_lifecycle(silver: Silver) -> DataFrame:
     """One row per job, folded from its queued, running and completed deliveries."""
     latest = f"max(struct({', '.join(newest_by('event_at'))}, status, conclusion))"
     return summarize(
-        _jobs(silver),
+        _jobs(silver, "status", "conclusion", "runner_labels"),
         ["workflow_job_id"],
         latest_status=f"{latest}.status",
         latest_conclusion=f"{latest}.conclusion",
@@ -41,7 +40,8 @@ def workflow_job_lifecycle(silver: Silver) -> DataFrame:
 
 def workflow_attempts_daily(silver: Silver) -> DataFrame:
     """Completed attempts per day and conclusion, with the day's success rate. Reruns count apart."""
-    completed = _runs(silver).where("action = 'completed' AND status = 'completed' AND updated_at IS NOT NULL")
+    runs = _runs(silver, "status", "conclusion", "updated_at")
+    completed = runs.where("action = 'completed' AND status = 'completed' AND updated_at IS NOT NULL")
     daily = summarize(
         latest_by(completed, _ATTEMPT, newest_by("updated_at")),
         ["to_date(updated_at) AS completion_day", "coalesce(conclusion, 'unknown') AS conclusion"],
@@ -54,7 +54,8 @@ def workflow_attempts_daily(silver: Silver) -> DataFrame:
 
 def job_timing_daily(silver: Silver) -> DataFrame:
     """Execution minutes per completion day, with the median and p95 of duration and queue wait."""
-    completed = _jobs(silver).where("action = 'completed' AND status = 'completed' AND completed_at IS NOT NULL")
+    jobs = _jobs(silver, "status")
+    completed = jobs.where("action = 'completed' AND status = 'completed' AND completed_at IS NOT NULL")
     timed = latest_by(completed, ["workflow_job_id"], newest_by("completed_at")).selectExpr(
         "to_date(completed_at) AS completion_day",
         f"{seconds_if_ordered('started_at', 'completed_at')} AS duration",
@@ -72,9 +73,11 @@ def job_timing_daily(silver: Silver) -> DataFrame:
 
 def actions_usage_daily(silver: Silver) -> DataFrame:
     """Attempts, outcomes, reruns and job timings per day, repository and workflow."""
-    group = ["to_date(event_at) AS event_day", "organization_id", "repository_id", "workflow_name"]
-    attempts = latest_by(_runs(silver).where("action = 'completed'"), _ATTEMPT, newest_by("event_at"))
-    jobs = latest_by(_jobs(silver).where("action = 'completed'"), ["workflow_job_id"], newest_by("event_at"))
+    workflow = ["organization_id", "repository_id", "workflow_name"]
+    group = ["to_date(event_at) AS event_day", *workflow]
+    completed, newest = "action = 'completed'", newest_by("event_at")
+    attempts = latest_by(_runs(silver, *workflow, "conclusion").where(completed), _ATTEMPT, newest)
+    jobs = latest_by(_jobs(silver, *workflow, "runner_labels").where(completed), ["workflow_job_id"], newest)
     job_facts = jobs.selectExpr(
         *group,
         "workflow_job_id",
@@ -84,7 +87,7 @@ def actions_usage_daily(silver: Silver) -> DataFrame:
     )
     return summarize(
         attempts.selectExpr(*group, "run_attempt", "conclusion").unionByName(job_facts, allowMissingColumns=True),
-        ["event_day", *group[1:]],
+        ["event_day", *workflow],
         attempts="count(run_attempt)",
         succeeded="count_if(conclusion = 'success')",
         failed="count_if(conclusion = 'failure')",
@@ -98,10 +101,11 @@ def actions_usage_daily(silver: Silver) -> DataFrame:
     )
 
 
-def _runs(silver: Silver) -> DataFrame:
-    runs = silver.family(WORKFLOW_RUNS).where("workflow_run_id IS NOT NULL")
-    return runs.withColumn("run_attempt", F.expr("coalesce(run_attempt, 1)"))
+def _runs(silver: Silver, *columns: str) -> DataFrame:
+    runs = silver.family(WORKFLOW_RUNS, *_ATTEMPT, *columns).where("workflow_run_id IS NOT NULL")
+    return runs.fillna(1, "run_attempt")
 
 
-def _jobs(silver: Silver) -> DataFrame:
-    return silver.family(WORKFLOW_JOBS).where("workflow_job_id IS NOT NULL")
+def _jobs(silver: Silver, *columns: str) -> DataFrame:
+    jobs = silver.family(WORKFLOW_JOBS, "workflow_job_id", "created_at", "started_at", "completed_at", *columns)
+    return jobs.where("workflow_job_id IS NOT NULL")

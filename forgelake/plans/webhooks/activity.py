@@ -20,9 +20,10 @@ from forgelake.plans.webhooks.families import (
 
 def push_activity_daily(silver: Silver) -> DataFrame:
     """Pushes, commits and forced pushes per day of the head commit, repository and ref."""
+    branch = ["organization_login", "repository_full_name", "ref"]
     return summarize(
-        silver.family(PUSHES),
-        ["to_date(event_at) AS event_day", "organization_login", "repository_full_name", "ref"],
+        silver.family(PUSHES, *branch, "commit_count", "distinct_commit_count", "forced"),
+        ["to_date(event_at) AS event_day", *branch],
         push_deliveries="count(*)",
         commits="sum(commit_count)",
         distinct_commits="sum(distinct_commit_count)",
@@ -33,7 +34,7 @@ def push_activity_daily(silver: Silver) -> DataFrame:
 def push_volume_daily(silver: Silver) -> DataFrame:
     """Pushes and forced pushes per day of receipt; a head commit's own time may be much older."""
     return summarize(
-        silver.family(PUSHES),
+        silver.family(PUSHES, "forced"),
         ["to_date(received_at) AS received_day"],
         push_deliveries="count(*)",
         force_pushes="count_if(forced)",
@@ -42,16 +43,16 @@ def push_volume_daily(silver: Silver) -> DataFrame:
 
 def security_alert_transitions(silver: Silver) -> DataFrame:
     """Every state change of a code, dependency or secret alert. A withdrawal may have no state."""
-    return silver.family(SECURITY_ALERTS).selectExpr(
-        *("delivery_id", "event_at", "alert_kind", "repository_full_name", "alert_number", "action", "state"),
-        *("severity", "resolution", "dependency_package", "dependency_version_requirement"),
-    )
+    alert = ("alert_kind", "repository_full_name", "alert_number")
+    state = ("state", "severity", "resolution", "dependency_package", "dependency_version_requirement")
+    return silver.family(SECURITY_ALERTS, *alert, *state).select("delivery_id", "event_at", *alert, "action", *state)
 
 
 def security_alert_activity_daily(silver: Silver) -> DataFrame:
     """Alert transitions per day, kind, state and severity. Numbers are unique only in a repository."""
+    alert = ("organization_id", "repository_id", "alert_kind", "alert_number")
     return summarize(
-        silver.family(SECURITY_ALERTS),
+        silver.family(SECURITY_ALERTS, *alert, "state", "severity"),
         ["to_date(event_at) AS event_day", "organization_id", "alert_kind", "action", "state", "severity"],
         transitions="count(*)",
         alerts="count(DISTINCT repository_id, alert_number)",
@@ -89,7 +90,7 @@ def repository_activity_daily(silver: Silver) -> DataFrame:
     tallied = {"pushes": "event_type = 'push'", "security_alert_changes": "event_family = 'security_alerts'"}
     group = ["event_day", "organization_id", "repository_id"]
     facts = (
-        silver.events(fields=fields)
+        silver.events("event_family", "organization_id", "repository_id", "sender_id", *fields)
         .where("repository_id IS NOT NULL")
         .selectExpr("*", "to_date(event_at) AS event_day", f"{first_label(milestones | tallied)} AS marks")
         .selectExpr(

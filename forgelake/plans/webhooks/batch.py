@@ -15,7 +15,7 @@ from forgelake.functions.text import first_label, hash_key, quoted
 from forgelake.functions.times import FOLDER_DAY
 from forgelake.operators.grouping import latest_by, summarize
 from forgelake.operators.joins import possibly_among
-from forgelake.plans.webhooks.deliveries import DELIVERY_ID, EVENT_COLUMNS, collapse, family_rows, validate
+from forgelake.plans.webhooks.deliveries import COMMON_FIELDS, DELIVERY_ID, EVENT_COLUMNS, collapse, family_rows, validate
 from forgelake.plans.webhooks.families import FAMILIES, Family
 
 BATCH_CONFLICT = "conflicting_payload_hash"
@@ -37,12 +37,12 @@ def triage(bronze: DataFrame) -> DataFrame:
     ``reason`` is null for canonical deliveries, else the fault or :data:`BATCH_CONFLICT`. ``bin`` is the
     family table, 'other' or 'rejected'.
     """
-    checked = validate(bronze, carry=["run_month"]).selectExpr(
+    checked = validate(bronze, COMMON_FIELDS, carry=["run_month"]).selectExpr(
         "*", "nvl2(fault, struct(bronze_object_path, row_index), NULL) AS _faulty_row"
     )
     reason = f"coalesce(fault, if(conflicting, '{BATCH_CONFLICT}', NULL))"
     bins = {"rejected": f"{reason} IS NOT NULL", **{family.table: family.selector for family in FAMILIES}}
-    return collapse(checked, [*_CANDIDATE, "_faulty_row"]).selectExpr(
+    return collapse(checked, [*_CANDIDATE, "_faulty_row"], [*EVENT_COLUMNS, "fault"]).selectExpr(
         *("run_month", *EVENT_COLUMNS, "row_index", "copies"),
         f"{reason} AS reason",
         f"{first_label(bins, 'other')} AS bin",
@@ -55,7 +55,8 @@ def rejections(bronze: DataFrame, refused: DataFrame) -> DataFrame:
     Those copies were collapsed, so they are fetched from bronze again; other rows are not parsed.
     """
     disputed = refused.where(f"reason = '{BATCH_CONFLICT}'").select(*_CANDIDATE, "reason")
-    copies = validate(possibly_among(bronze, DELIVERY_ID, disputed.select("delivery_id")), carry=["run_month"])
+    suspects = possibly_among(bronze, DELIVERY_ID, disputed.select("delivery_id"))
+    copies = validate(suspects, carry=["run_month"], timed=())
     conflicts = copies.where("fault IS NULL").join(disputed, _CANDIDATE).select(*REJECTION_COLUMNS)
     return refused.where(f"reason != '{BATCH_CONFLICT}'").select(*REJECTION_COLUMNS).union(conflicts)
 
@@ -66,6 +67,12 @@ def quarantine_entries(rejected: DataFrame) -> DataFrame:
     return latest_by(entries, ["quarantine_id"], ["row_index"]).drop("row_index")
 
 
+def webhook_quarantine_summary(entries: DataFrame, events: DataFrame) -> DataFrame:
+    """Quarantine entries per reason, beside the number of canonical deliveries to weigh them against."""
+    canonical_rows = events.selectExpr("count(*)").scalar()
+    return summarize(entries, ["reason"], quarantined_rows="count(*)").withColumn("canonical_rows", canonical_rows)
+
+
 def judge(candidates: DataFrame, events: DataFrame) -> DataFrame:
     """The canonical deliveries of a batch that are anything but a plain insert into ``events``.
 

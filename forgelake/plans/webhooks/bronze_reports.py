@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from forgelake.functions.measures import percentiles
-from forgelake.functions.payload import any_list, extract, names, nested, text
+from forgelake.functions.payload import extract, list_length, names, nested, text
 from forgelake.operators.grouping import summarize
 from forgelake.plans.webhooks.families import PULL_REQUESTS, WORKFLOW_JOBS, family_fields
 
@@ -78,14 +78,14 @@ def top_repositories(bronze: DataFrame, count: int = 25) -> DataFrame:
 
 def largest_pushes(bronze: DataFrame, count: int = 100) -> DataFrame:
     """The push rows that list the most commits; ties go to the earlier file and row."""
-    fields = (any_list("commits"), text("git_ref", "ref"), text("compare_url", "compare"))
+    fields = (list_length("commits"), text("git_ref", "ref"), text("compare_url", "compare"))
     pushes = extract(bronze.where("event_type = 'push'"), fields).selectExpr(
         "object_path",
         "row_index",
         "repository.full_name AS repository",
         "sender.login AS sender",
         "git_ref",
-        "coalesce(array_size(commits), 0L) AS commit_count",
+        "coalesce(commits, 0L) AS commit_count",
         "compare_url",
     )
     order = ["commit_count", "object_path", "row_index"]

@@ -12,7 +12,7 @@ from forgelake.plans.webhooks.families import ISSUES, PULL_REQUESTS, PUSHES, WOR
 
 def push_commits(silver: Silver) -> DataFrame:
     """The commits of each push. Where a push lists a commit twice, the first entry counts."""
-    pushes = silver.events(PUSHES.event_types, [*family_fields(PUSHES, "ref"), any_list("commits")])
+    pushes = _with_list(silver, PUSHES, "ref", "commits")
     fields = (
         text("commit_sha", "id"),
         text("message"),
@@ -20,7 +20,7 @@ def push_commits(silver: Silver) -> DataFrame:
         boolean("is_distinct", "distinct"),
         text("author_login", "author.username"),
     )
-    commits = explode_list(pushes, "commits", fields).where("commit_sha IS NOT NULL")
+    commits = explode_list(pushes, "elements", fields).where("commit_sha IS NOT NULL")
     return earliest_by(commits, ["delivery_id", "commit_sha"], ["position"]).selectExpr(
         *("delivery_id", "commit_sha", "position", "repository_id", "ref"),
         *("message", "committed_at", "is_distinct", "author_login", "event_at"),
@@ -29,18 +29,17 @@ def push_commits(silver: Silver) -> DataFrame:
 
 def workflow_job_labels(silver: Silver) -> DataFrame:
     """The distinct runner labels of each workflow job delivery, spelled as they came."""
-    return silver.family(WORKFLOW_JOBS).selectExpr(
-        "delivery_id",
-        "explode(array_distinct(array_compact(runner_labels))) AS label",
-        *("workflow_job_id", "repository_id", "status", "event_at"),
+    job = ("workflow_job_id", "repository_id", "status")
+    return silver.family(WORKFLOW_JOBS, "runner_labels", *job).selectExpr(
+        "delivery_id", "explode(array_distinct(array_compact(runner_labels))) AS label", *job, "event_at"
     )
 
 
 def issue_labels(silver: Silver) -> DataFrame:
     """The distinct labels that an issue carried at each of its deliveries."""
-    issues = silver.events(ISSUES.event_types, [*family_fields(ISSUES, "issue_id"), any_list("labels", "issue.labels")])
+    issues = _with_list(silver, ISSUES, "issue_id", "issue.labels")
     return (
-        explode_list(issues, "labels", [bigint("label_id", "id"), text("label_name", "name")])
+        explode_list(issues, "elements", [bigint("label_id", "id"), text("label_name", "name")])
         .where("label_id IS NOT NULL OR label_name IS NOT NULL")
         .selectExpr("delivery_id", "label_id", "label_name", "issue_id", "repository_id", "event_at")
         .distinct()
@@ -49,12 +48,15 @@ def issue_labels(silver: Silver) -> DataFrame:
 
 def pull_request_reviewers(silver: Silver) -> DataFrame:
     """Whose review was requested at each delivery of a pull request."""
-    pulls = silver.events(
-        PULL_REQUESTS.event_types,
-        [*family_fields(PULL_REQUESTS, "pull_request_id"), any_list("requested", "pull_request.requested_reviewers")],
-    )
+    pulls = _with_list(silver, PULL_REQUESTS, "pull_request_id", "pull_request.requested_reviewers")
     fields = (bigint("reviewer_id", "id"), text("reviewer_login", "login"), text("reviewer_type", "type"))
-    requested = explode_list(pulls, "requested", fields).where("reviewer_id IS NOT NULL")
+    requested = explode_list(pulls, "elements", fields).where("reviewer_id IS NOT NULL")
     return earliest_by(requested, ["delivery_id", "reviewer_id"], ["position"]).selectExpr(
         "delivery_id", "reviewer_id", "reviewer_login", "reviewer_type", "pull_request_id", "repository_id", "event_at"
     )
+
+
+def _with_list(silver: Silver, family: Family, parent: str, path: str) -> DataFrame:
+    """A family's deliveries with their column ``parent``, and the list at ``path`` as ``elements``."""
+    fields = (*family_fields(family, parent), any_list("elements", path))
+    return silver.events("repository_id", *fields, types=family.event_types)

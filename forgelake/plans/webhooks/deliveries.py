@@ -10,14 +10,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from forgelake.functions.payload import Field, bigint, extract, names, text, verbatim
+from forgelake.functions.payload import Field, bigint, extract, fields_in, names, text, timestamp
 from forgelake.functions.text import first_label, one_of, trimmed
-from forgelake.functions.times import FOLDER_DAY, from_epoch_millis, from_iso_or_epoch
+from forgelake.functions.times import FOLDER_DAY, from_epoch_millis
 from forgelake.operators.grouping import summarize
 from forgelake.operators.joins import with_rivals
+from forgelake.operators.spreading import on_all_cores
 from forgelake.plans.webhooks.families import (
     EVENT_FAMILIES,
     FAMILIES,
+    HAS_FAMILY_TABLE,
     OTHER_FAMILY,
     OTHER_TIME_PATHS,
     TIME_PATHS,
@@ -27,7 +29,7 @@ from forgelake.plans.webhooks.families import (
 PAYLOAD_VERSION = 1
 DELIVERY_ID = trimmed("id")
 
-_COMMON_FIELDS = (
+COMMON_FIELDS = (
     bigint("organization_id", "organization.id"),
     text("organization_login", "organization.login"),
     bigint("enterprise_id", "enterprise.id"),
@@ -38,40 +40,44 @@ _COMMON_FIELDS = (
     bigint("sender_id", "sender.id"),
     text("sender_login", "sender.login"),
 )
+# The columns that every selection of deliveries has.
+CORE_COLUMNS = ("delivery_id", "event_type", "action", "received_at", "event_at")
 EVENT_COLUMNS = (
     *("delivery_id", "event_type", "action", "event_family", "received_at", "received_at_precision", "event_at"),
-    *names(_COMMON_FIELDS),
+    *names(COMMON_FIELDS),
     *("trust_state", "signature_valid", "payload_version", "payload_sha256", "raw_payload", "bronze_object_path"),
 )
-_ONLY_IN_EVENTS = (
-    "event_family",
-    "received_at_precision",
-    "repository_visibility",
-    "trust_state",
-    "signature_valid",
-    "raw_payload",
+_FAMILY_COLUMNS = (
+    *CORE_COLUMNS,
+    *(name for name in names(COMMON_FIELDS) if name != "repository_visibility"),
+    *("payload_version", "payload_sha256", "bronze_object_path"),
 )
 
-# What may differ between copies with one payload. The first three rank the copies.
-_ENVELOPE = (
-    *("received_at", "bronze_object_path", "row_index", "event_type", "action", "event_at"),
-    *("received_at_precision", "trust_state", "signature_valid", "arrival_day"),
-)
+_COPY_ORDER = ("received_at", "bronze_object_path", "row_index")
 _EVENT_TYPE = f"lower({trimmed('event_type')})"
 _EVENT_FAMILY = first_label({name: one_of("event_type", types) for name, types in EVENT_FAMILIES.items()}, OTHER_FAMILY)
-_TIME_FIELDS = {
-    path: verbatim("_time_" + path.replace(".", "_"), path)
-    for paths in (*TIME_PATHS.values(), OTHER_TIME_PATHS)
-    for path in paths
+_DOMAIN_KEY = text.by_case("_domain_key", {family.selector: family.key_paths for family in FAMILIES})
+_FAULTS = {
+    "missing_delivery_id": "delivery_id IS NULL",
+    "missing_event_type": "event_type IS NULL",
+    "missing_raw_payload": "raw_payload IS NULL",
+    "invalid_json": "NOT _is_json",
+    "missing_received_at": "received_at IS NULL",
+    "invalid_signature": "signature_valid IS FALSE",
+    "missing_family_domain_key": f"_domain_key IS NULL AND {HAS_FAMILY_TABLE}",
 }
-_KEY_FIELDS = {family.table: text(f"_key_{family.table}", *family.key_paths) for family in FAMILIES}
 
 
-def validate(bronze: DataFrame, fields: Sequence[Field] = (), carry: Sequence[str] = ()) -> DataFrame:
-    """Give every bronze row its delivery fields, the extra ``fields`` and its first ``fault``, if any."""
+def validate(
+    bronze: DataFrame, fields: Sequence[Field] = (), carry: Sequence[str] = (), timed: Sequence[str] | None = None
+) -> DataFrame:
+    """Give every bronze row its delivery columns, some payload ``fields`` and its first ``fault``, if any.
+
+    With ``timed``, only rows of these event types look for their ``event_at`` in the payload.
+    """
     receipt_time = from_epoch_millis("received_at_epoch_ms")
     precision = {"millisecond": f"{receipt_time} IS NOT NULL", "object_modified": "object_modified_at IS NOT NULL"}
-    envelopes = bronze.selectExpr(
+    envelopes = on_all_cores(bronze).selectExpr(
         *carry,
         f"{DELIVERY_ID} AS delivery_id",
         f"{_EVENT_TYPE} AS event_type",
@@ -83,66 +89,51 @@ def validate(bronze: DataFrame, fields: Sequence[Field] = (), carry: Sequence[st
         "raw_payload",
         "object_path AS bronze_object_path",
         "row_index",
-        f"{FOLDER_DAY} AS arrival_day",
     )
-    helpers = (text("_payload_action", "action"), *_TIME_FIELDS.values(), *_KEY_FIELDS.values())
-    parsed = extract(envelopes, (*_COMMON_FIELDS, *fields, *helpers), valid_as="_is_json")
-
-    lacks_key = (f"({family.selector} AND {_KEY_FIELDS[family.table].name} IS NULL)" for family in FAMILIES)
-    faults = {
-        "missing_delivery_id": "delivery_id IS NULL",
-        "missing_event_type": "event_type IS NULL",
-        "missing_raw_payload": "raw_payload IS NULL",
-        "invalid_json": "NOT _is_json",
-        "missing_received_at": "received_at IS NULL",
-        "invalid_signature": "signature_valid IS FALSE",
-        "missing_family_domain_key": " OR ".join(lacks_key),
-    }
-    times = {f"_time_{rank}": _time_text(rank) for rank in range(max(map(len, TIME_PATHS.values())))}
-    return parsed.selectExpr("*", *(f"{sql} AS {name}" for name, sql in times.items())).selectExpr(
-        *(column for column in envelopes.columns if column != "_action"),
-        "coalesce(_action, _payload_action) AS action",
-        f"coalesce({', '.join(map(from_iso_or_epoch, times))}, received_at) AS event_at",
-        *names((*_COMMON_FIELDS, *fields)),
+    helpers = (text("_stated_action", "action"), _stated_time(timed), _DOMAIN_KEY)
+    return extract(envelopes, (*fields, *helpers), valid_as="_is_json").selectExpr(
+        f"* EXCEPT (_action, _is_json, {', '.join(names(helpers))})",
+        "coalesce(_action, _stated_action) AS action",
+        "coalesce(_stated_time, received_at) AS event_at",
+        f"{_EVENT_FAMILY} AS event_family",
+        f"{PAYLOAD_VERSION} AS payload_version",
         "sha2(raw_payload, 256) AS payload_sha256",
-        f"{first_label(faults)} AS fault",
+        f"{first_label(_FAULTS)} AS fault",
     )
 
 
-def collapse(checked: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Reduce each group of validated rows to its newest one, with ``copies`` and ``conflicting``.
+def collapse(checked: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group of validated rows: ``columns`` of the newest, its ``copies``, and whether they are ``conflicting``.
 
-    This is one partial aggregate, so an id with millions of copies sends one row per task. Columns
-    that come from the payload are equal in all copies that don't conflict; each is taken on its own,
-    which lets Spark prune those that a query doesn't use all the way down to the parser's output.
+    This is one partial aggregate, so an id with millions of copies sends one row per task. Where the
+    SHA-256 isn't wanted, payloads are compared by a 64-bit hash, which halves the shuffle of a report.
     """
-    from_payload = [column for column in checked.columns if column not in (*by, *_ENVELOPE, "payload_sha256")]
+    digest = "payload_sha256" if "payload_sha256" in columns else "xxhash64(raw_payload)"
+    kept = [column for column in dict.fromkeys([*_COPY_ORDER, *columns]) if column not in by]
     groups = summarize(
-        checked,
+        checked.selectExpr(*by, f"struct({', '.join(kept)}) AS copy", f"{digest} AS digest"),
         by,
-        newest=f"max(struct({', '.join(_ENVELOPE)}))",
-        payload_sha256="max(payload_sha256)",
-        conflicting="min(payload_sha256) != max(payload_sha256)",
+        newest=f"max_by(copy, struct({', '.join(f'copy.{column}' for column in _COPY_ORDER)}))",
         copies="count(*)",
-        **{column: f"any_value(`{column}`)" for column in from_payload},
-    )
-    return groups.selectExpr("* EXCEPT (newest)", "newest.*").selectExpr(
-        "*", f"{_EVENT_FAMILY} AS event_family", f"{PAYLOAD_VERSION} AS payload_version"
+        conflicting="min(digest) != max(digest)",
     )
+    return groups.select(*by, "newest.*", "copies", "conflicting")
 
 
-def canonical(bronze: DataFrame, event_types: Sequence[str] = (), fields: Sequence[Field] = ()) -> DataFrame:
-    """One row per trusted delivery id: the columns of the events table plus ``fields``.
+def canonical(
+    bronze: DataFrame, columns: Sequence[Field | str] = EVENT_COLUMNS, event_types: Sequence[str] = ()
+) -> DataFrame:
+    """One row per trusted delivery id, with some columns of the events table and further payload fields.
 
     With ``event_types``, only deliveries of those types are returned, and rows of other types are
     parsed only if they could conflict with one.
     """
     wanted = "true"
     if event_types:
-        bronze = with_possible_rivals(bronze, event_types)
-        wanted = one_of("event_type", event_types)
-    deliveries = collapse(validate(bronze, fields).where("fault IS NULL"), ["delivery_id"])
-    return deliveries.where(f"NOT conflicting AND {wanted}").selectExpr(*EVENT_COLUMNS, *names(fields))
+        bronze, wanted = with_possible_rivals(bronze, event_types), one_of("event_type", event_types)
+    checked = validate(bronze, fields_in(columns, COMMON_FIELDS), timed=event_types or None)
+    deliveries = collapse(checked.where("fault IS NULL"), ["delivery_id"], ["event_type", *names(columns)])
+    return deliveries.where(f"NOT conflicting AND {wanted}").select(*names(columns))
 
 
 def with_possible_rivals(bronze: DataFrame, event_types: Sequence[str]) -> DataFrame:
@@ -152,23 +143,15 @@ def with_possible_rivals(bronze: DataFrame, event_types: Sequence[str]) -> DataF
 
 def family_rows(events: DataFrame, family: Family) -> DataFrame:
     """A family's table, typed from the payloads of canonical deliveries."""
-    return family_columns(extract(events.where(family.selector), family.fields), family)
-
-
-def family_columns(deliveries: DataFrame, family: Family) -> DataFrame:
-    """A family's table, from deliveries of its types that already have its fields."""
-    return deliveries.selectExpr(
-        *(column for column in EVENT_COLUMNS if column not in _ONLY_IN_EVENTS),
-        *(f"{sql} AS {name}" for name, sql in family.derived.items()),
-        *names(family.fields),
+    return extract(events.where(family.selector), family.fields).selectExpr(
+        *_FAMILY_COLUMNS, *(f"{sql} AS {name}" for name, sql in family.derived.items()), *names(family.fields)
     )
 
 
-def _time_text(rank: int) -> str:
-    """The unparsed text of the event type's time field of this rank."""
-
-    def column(paths: Sequence[str]) -> str:
-        return _TIME_FIELDS[paths[rank]].name if rank < len(paths) else "NULL"
-
-    branches = (f"WHEN {one_of('event_type', types)} THEN {column(paths)}" for types, paths in TIME_PATHS.items())
-    return f"CASE {' '.join(branches)} ELSE {column(OTHER_TIME_PATHS)} END"
+def _stated_time(event_types: Sequence[str] | None) -> Field:
+    cases = {
+        one_of("event_type", types): paths
+        for types, paths in TIME_PATHS.items()
+        if event_types is None or set(types) & set(event_types)
+    }
+    return timestamp.by_case("_stated_time", {**cases, "true": OTHER_TIME_PATHS})

@@ -197,6 +197,7 @@ ORGANIZATION_ACTIVITY = Family(
 )
 
 FAMILIES = (WORKFLOW_RUNS, WORKFLOW_JOBS, PUSHES, PULL_REQUESTS, ISSUES, SECURITY_ALERTS, ORGANIZATION_ACTIVITY)
+HAS_FAMILY_TABLE = one_of("event_type", [name for family in FAMILIES for name in family.event_types])
 
 # The event types of each value of event_family. All other types are kept, in OTHER_FAMILY.
 EVENT_FAMILIES = {

@@ -15,7 +15,7 @@ from forgelake.storage.staging import materialize
 def issue_links(silver: Silver) -> DataFrame:
     """The pairs of issues that are related now, as ``low`` and ``high`` id: the last change decides."""
     changes = (
-        silver.events(["issue_relates_to"], [bigint("issue_id"), bigint("related_issue_id")])
+        silver.events(bigint("issue_id"), bigint("related_issue_id"), types=["issue_relates_to"])
         .where("action IN ('relates_to_added', 'relates_to_removed') AND issue_id != related_issue_id")
         .selectExpr("*", "least(issue_id, related_issue_id) AS low", "greatest(issue_id, related_issue_id) AS high")
     )
@@ -35,10 +35,10 @@ def issue_relation_groups(silver: Silver) -> DataFrame:
 
 def issue_field_changes(silver: Silver) -> DataFrame:
     """Relation and custom field changes. A relation across repositories has no ``related_issue_id``."""
-    changes = silver.family(ISSUES).where(
-        "event_type = 'issue_relates_to' OR action IN ('field_added', 'field_removed')"
-    )
-    return changes.selectExpr(
-        *("delivery_id", "event_at", "repository_full_name", "issue_id", "related_issue_id", "action"),
-        *("issue_field_json", "issue_field_value_json", "changes_json"),
+    issue = ("repository_full_name", "issue_id", "related_issue_id")
+    change = ("issue_field_json", "issue_field_value_json", "changes_json")
+    return (
+        silver.family(ISSUES, *issue, *change)
+        .where("event_type = 'issue_relates_to' OR action IN ('field_added', 'field_removed')")
+        .select("delivery_id", "event_at", *issue, "action", *change)
     )

@@ -14,12 +14,19 @@ from forgelake.plans.webhooks.families import PULL_REQUESTS
 STATE_ORDER = newest_by("updated_at")
 
 
+def current_states(silver: Silver, *columns: str) -> DataFrame:
+    """Some columns of each pull request's newest delivery. Nothing is filled in from older ones."""
+    return latest_by(_identified(silver, "updated_at", *columns), ["pull_request_id"], STATE_ORDER)
+
+
 def pull_requests_current(silver: Silver) -> DataFrame:
-    """The latest known state of each pull request. Nothing is filled in from older deliveries."""
-    return latest_by(_identified(silver), ["pull_request_id"], STATE_ORDER).selectExpr(
-        *("pull_request_id", "delivery_id", "action", "repository_id", "pull_request_number", "title", "state"),
-        *("draft", "merged", "author_id", "additions", "deletions", "commits"),
-        *("created_at", "updated_at", "closed_at", "merged_at", "received_at"),
+    """The latest known state of each pull request."""
+    state = (
+        *("repository_id", "pull_request_number", "title", "state", "draft", "merged", "author_id"),
+        *("additions", "deletions", "commits", "created_at"),
+    )
+    return current_states(silver, *state, "closed_at", "merged_at").selectExpr(
+        "pull_request_id", "delivery_id", "action", *state, "updated_at", "closed_at", "merged_at", "received_at"
     )
 
 
@@ -28,7 +35,7 @@ def pull_request_activity_daily(silver: Silver) -> DataFrame:
     activity = first_label({"opened": "action = 'opened'", "merged": "merged", "closed_unmerged": "NOT merged"})
     time = "CASE WHEN action = 'opened' THEN created_at WHEN merged THEN merged_at WHEN NOT merged THEN closed_at END"
     activities = (
-        _state_changes(silver)
+        _state_changes(silver, "pull_request_id", "merged", "created_at", "merged_at", "closed_at")
         .where("action IN ('opened', 'closed')")
         .selectExpr(f"to_date({time}) AS activity_day", f"{activity} AS activity", "pull_request_id")
         .where("activity_day IS NOT NULL")
@@ -42,7 +49,7 @@ def pull_request_activity_daily(silver: Silver) -> DataFrame:
 def pull_request_actions_daily(silver: Silver) -> DataFrame:
     """Opening and closing deliveries per day and repository. A second closing counts again."""
     return summarize(
-        _state_changes(silver),
+        _state_changes(silver, "organization_login", "repository_full_name", "merged"),
         ["to_date(event_at) AS event_day", "organization_login", "repository_full_name"],
         opened="count_if(action = 'opened')",
         merged="count_if(action = 'closed' AND merged)",
@@ -52,7 +59,8 @@ def pull_request_actions_daily(silver: Silver) -> DataFrame:
 
 def pull_request_time_to_close(silver: Silver) -> DataFrame:
     """One row: how many pull requests were closed, and their mean hours until the first closing."""
-    closings = _identified(silver).where("action = 'closed' AND created_at IS NOT NULL AND closed_at IS NOT NULL")
+    changes = _identified(silver, "created_at", "closed_at")
+    closings = changes.where("action = 'closed' AND created_at IS NOT NULL AND closed_at IS NOT NULL")
     spans = summarize(closings, ["pull_request_id"], seconds=seconds_between("min(created_at)", "min(closed_at)"))
     totals = summarize(spans, [], closed="count(*)", seconds="sum(cast(seconds AS decimal(20,0)))")
     # A hundredth of an hour is 36 seconds. Whole numbers round an exact half upwards; doubles may not.
@@ -67,8 +75,9 @@ def pull_request_size_cohorts(silver: Silver) -> DataFrame:
         stated = " AND ".join(f"{column} IS NOT NULL" for column in columns)
         return f"max(struct({', '.join([*STATE_ORDER, 'created_at', *columns])})) FILTER (WHERE {stated})"
 
+    changes = _identified(silver, "created_at", "updated_at", "commits", "additions", "deletions")
     newest = summarize(
-        _identified(silver).where("created_at IS NOT NULL"),
+        changes.where("created_at IS NOT NULL"),
         ["pull_request_id"],
         counted=snapshot("commits"),
         sized=snapshot("additions", "deletions"),
@@ -90,8 +99,9 @@ def pull_request_size_cohorts(silver: Silver) -> DataFrame:
 
 def time_to_merge_daily(silver: Silver) -> DataFrame:
     """The median and p95 of the hours from opening to merge, by merge day."""
+    changes = _identified(silver, "merged", "created_at", "merged_at")
     merges = summarize(
-        _identified(silver).where("action = 'closed' AND merged AND merged_at IS NOT NULL"),
+        changes.where("action = 'closed' AND merged AND merged_at IS NOT NULL"),
         ["pull_request_id"],
         created_at="min(created_at)",
         merged_at="max(merged_at)",
@@ -119,8 +129,9 @@ def pull_request_flow_daily(silver: Silver) -> DataFrame:
         "review_comments": "event_type = 'pull_request_review_comment' AND action = 'created'",
     }
     place = ["organization_id", "repository_id"]
+    deliveries = silver.family(PULL_REQUESTS, *place, "pull_request_id", "merged", "created_at")
     reduced = summarize(
-        silver.family(PULL_REQUESTS).where("pull_request_id IS NOT NULL"),
+        deliveries.where("pull_request_id IS NOT NULL"),
         ["to_date(event_at) AS event_day", *place, "pull_request_id", f"{first_label(steps)} AS step"],
         deliveries="count(*)",
         earliest=f"min(struct(event_at, delivery_id, {seconds_unless_negative('created_at', 'event_at')} AS age))",
@@ -139,9 +150,9 @@ def pull_request_flow_daily(silver: Silver) -> DataFrame:
     )
 
 
-def _state_changes(silver: Silver) -> DataFrame:
-    return silver.family(PULL_REQUESTS, ["pull_request"])
+def _state_changes(silver: Silver, *columns: str) -> DataFrame:
+    return silver.family(PULL_REQUESTS, *columns, types=["pull_request"])
 
 
-def _identified(silver: Silver) -> DataFrame:
-    return _state_changes(silver).where("pull_request_id IS NOT NULL")
+def _identified(silver: Silver, *columns: str) -> DataFrame:
+    return _state_changes(silver, "pull_request_id", *columns).where("pull_request_id IS NOT NULL")

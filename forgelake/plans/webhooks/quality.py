@@ -8,23 +8,17 @@ from pyspark.sql import DataFrame
 
 from forgelake.functions.payload import extract
 from forgelake.functions.text import none_of
+from forgelake.functions.times import FOLDER_DAY
 from forgelake.operators.grouping import summarize
 from forgelake.operators.rules import MAX_AHEAD, MAX_BEHIND, check_parents, check_rows, check_unique, out_of_range
+from forgelake.operators.spreading import on_all_cores
 from forgelake.plans.webhooks.batch import BATCH_CONFLICT
 from forgelake.plans.webhooks.deliveries import validate
 from forgelake.plans.webhooks.families import EVENT_FAMILIES, OTHER_FAMILY
 
 # The share of failures that each rule tolerates by default. Other rules only report.
 THRESHOLDS = {"required_fields": 0.0, "unique_delivery_id": 0.0, "allowed_family": 0.0, "family_reference": 0.0}
-CHECKED_COLUMNS = (
-    "delivery_id",
-    "event_type",
-    "event_family",
-    "received_at",
-    "event_at",
-    "signature_valid",
-    "repository_id",
-)
+CHECKED_COLUMNS = ("event_family", "signature_valid", "repository_id")
 
 
 def quality_results(
@@ -41,8 +35,9 @@ def quality_results(
         "signature": "signature_valid IS NOT TRUE",
         "event_time_range": out_of_range("event_at", "received_at", max_ahead, max_behind),
     }
+    payloads = extract(on_all_cores(bronze), (), valid_as="is_json")
     return (
-        check_rows(extract(bronze.select("raw_payload"), (), valid_as="is_json"), {"json_parse": "NOT is_json"})
+        check_rows(payloads, {"json_parse": "NOT is_json"})
         .union(check_rows(events, event_rules))
         .union(check_rows(events, {"repository_id_present": "repository_id IS NULL"}, scope="event_type"))
         .union(check_unique(events, "unique_delivery_id", "delivery_id"))
@@ -57,11 +52,11 @@ def webhook_count_reconciliation(bronze: DataFrame) -> DataFrame:
     more than one row per day, however many copies the id has.
     """
     per_day = summarize(
-        validate(bronze),
+        validate(bronze, carry=[f"{FOLDER_DAY} AS arrival_day"], timed=()),
         ["if(fault IS NULL, delivery_id, NULL) AS delivery_id", "fault", "arrival_day"],
         copies="count(*)",
-        low="min(unhex(payload_sha256))",
-        high="max(unhex(payload_sha256))",
+        low="min(xxhash64(raw_payload))",
+        high="max(xxhash64(raw_payload))",
         newest="max(struct(received_at, bronze_object_path, row_index))",
     )
     over_id = "OVER (PARTITION BY delivery_id, fault)"

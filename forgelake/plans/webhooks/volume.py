@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from forgelake.functions.payload import fields_in
 from forgelake.operators.grouping import summarize
-from forgelake.plans.webhooks.deliveries import validate
+from forgelake.plans.webhooks.deliveries import COMMON_FIELDS, validate
 
 HOURLY_KEY = ("received_hour", "organization_login", "event_type", "action")
 
 
 def receipt_facts(bronze: DataFrame) -> DataFrame:
     """The little that the hourly figures need of each bronze row with a receipt time, faulty or not."""
+    fields = fields_in(("organization_login", "repository_id", "sender_id"), COMMON_FIELDS)
     return (
-        validate(bronze)
+        validate(bronze, fields, timed=())
         .where("received_at IS NOT NULL")
         .selectExpr(
             "date_trunc('hour', received_at) AS received_hour",

@@ -58,6 +58,11 @@ def audit_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("audit_events").select(*events.CORE_COLUMNS, "copies")
 
 
+def audit_event_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observed copy of each audit event, with its source file and how many bronze rows repeat it."""
+    return events.observed_copies(read_export(spark, data_dir, "audit_records"))
+
+
 def audit_conflict_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream audit events into a table of first copies, flagged where a later payload differs."""
     warehouse = new_warehouse(spark)
@@ -77,7 +82,7 @@ def assistant_exchange_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair assistant requests with their responses as they stream in; each exchange and its latency."""
     warehouse = new_warehouse(spark)
     streams.pair_exchanges(stream_export(spark, data_dir, "audit_records"), warehouse, new_checkpoint(spark))
-    return assistant.describe_exchanges(warehouse.read("assistant_exchanges"))
+    return assistant.exchange_latencies(warehouse.read("assistant_exchanges"))
 
 
 def audit_redacted_export(spark: SparkSession, data_dir: str, secret: str) -> DataFrame:

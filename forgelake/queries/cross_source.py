@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelake.plans import correlation, dimensions
-from forgelake.queries.workspace import silver_of, stored_as
+from forgelake.plans import correlation, dimensions, freshness
+from forgelake.queries.workspace import EXPORTED_AT, silver_of, stored_as
 from forgelake.sources.exports import read_export
 
 
@@ -35,3 +37,8 @@ def dim_repository(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_actor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actor dimension."""
     return stored_as("dim_actor", dimensions.dim_actor(silver_of(spark, data_dir)))
+
+
+def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
+    """When each source last delivered, and whether that meets its freshness objective."""
+    return freshness.source_freshness({name: read_export(spark, data_dir, name) for name in freshness.SOURCES}, as_of)

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.jobs import identity
 from forgelake.plans.identity import roster, seats
-from forgelake.queries.workspace import new_warehouse
+from forgelake.queries.workspace import EXPORTED_AT, new_warehouse
 from forgelake.runs import Run
 from forgelake.sources.exports import read_export
 
-REVIEW_DATE = datetime(2026, 10, 1, tzinfo=timezone.utc)
-
 
 def identity_snapshot_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the complete licence rosters; every entry with its profile and licence."""
@@ -22,12 +20,17 @@ def identity_snapshot_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.licensed_users(warehouse)
 
 
+def license_snapshot_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each roster snapshot can be published, or which kind of page keeps it back."""
+    return roster.snapshot_status(read_export(spark, data_dir, "license_pages")).select(*roster.SNAPSHOT, "status")
+
+
 def license_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seats purchased, consumed and free in each complete snapshot."""
     return roster.license_utilization(read_export(spark, data_dir, "license_pages"))
 
 
-def inactive_licensed_users(spark: SparkSession, data_dir: str, as_of: datetime = REVIEW_DATE) -> DataFrame:
+def inactive_licensed_users(spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
     """Licensed users without audit activity, sign-ins aside, in the 90 days before ``as_of``."""
     pages, records = (read_export(spark, data_dir, table) for table in ("license_pages", "audit_records"))
     return roster.inactive_licensed_users(pages, records, as_of)

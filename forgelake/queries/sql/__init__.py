@@ -1,11 +1,12 @@
 """The results of the queries, stated independently in DuckDB's SQL over views of the input tables.
 
 Each file holds one query and is named after it. A first line ``-- uses: a, b`` names the relations in
-``shared`` that it builds on; these become its ``WITH`` clause.
+``shared`` that it builds on.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from pathlib import Path
 
 _ROOT = Path(__file__).parent
@@ -13,25 +14,30 @@ _SHARED = _ROOT / "shared"
 _USES = "-- uses:"
 
 
-def statements(*more_folders: Path) -> dict[str, str]:
-    """A self-contained statement for each query file, here and in ``more_folders``."""
-    files = (file for folder in (_ROOT, *more_folders) for file in sorted(folder.rglob("*.sql")))
-    return {file.stem: _statement(file) for file in files if file.parent != _SHARED}
+@dataclass(frozen=True)
+class Statement:
+    """A query's ``body`` and the shared ``relations`` that it needs, each after those that it needs itself."""
 
+    body: str
+    relations: dict[str, str]
 
-def _statement(file: Path) -> str:
-    relations = ",\n".join(f"{shared.stem} AS (\n{_text(shared)})" for shared in dict.fromkeys(_needs(file)))
-    return f"WITH {relations}\nSELECT * FROM (\n{_text(file)})" if relations else _text(file)
+    @classmethod
+    def read(cls, file: Path) -> Statement:
+        """Read a file and those that it uses."""
+        body = file.read_text(encoding="utf-8")
+        used = body.partition("\n")[0].removeprefix(_USES).split(",") if body.startswith(_USES) else []
+        relations = {}
+        for name in map(str.strip, used):
+            shared = cls.read(_SHARED / f"{name}.sql")
+            relations |= {**shared.relations, name: shared.body}
+        return cls(body, relations)
 
+    def standalone(self) -> str:
+        """The query with its relations in a ``WITH`` clause."""
+        definitions = ",\n".join(f"{name} AS (\n{body})" for name, body in self.relations.items())
+        return f"WITH {definitions}\nSELECT * FROM (\n{self.body})" if definitions else self.body
 
-def _needs(file: Path) -> list[Path]:
-    """The shared files that a file builds on, each after those that it needs itself."""
-    first_line = _text(file).partition("\n")[0]
-    if not first_line.startswith(_USES):
-        return []
-    used = [_SHARED / f"{name.strip()}.sql" for name in first_line.removeprefix(_USES).split(",")]
-    return [needed for shared in used for needed in (*_needs(shared), shared)]
 
-
-def _text(file: Path) -> str:
-    return file.read_text(encoding="utf-8")
+def statements(folder: Path = _ROOT) -> dict[str, Statement]:
+    """The statement of each query file below a folder."""
+    return {file.stem: Statement.read(file) for file in sorted(folder.rglob("*.sql")) if file.parent != _SHARED}

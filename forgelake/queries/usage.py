@@ -72,7 +72,7 @@ def usage_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined lines and files per report and reason."""
-    return records.quarantine_summary(usage_quarantine(spark, data_dir))
+    return records.usage_quarantine_summary(usage_quarantine(spark, data_dir))
 
 
 def silver_billing_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.jobs import quality as gates
 from forgelake.jobs import webhook_silver
-from forgelake.plans.webhooks import actions, activity, bronze_reports, children, families, issues, pull_requests, quality
+from forgelake.plans.webhooks import (
+    actions,
+    activity,
+    batch,
+    bronze_reports,
+    children,
+    families,
+    issues,
+    pull_requests,
+    quality,
+)
 from forgelake.queries.workspace import RUN_STAMPS, new_checkpoint, new_warehouse, silver_of, stored_as
 from forgelake.runs import Run
 from forgelake.session import work_folder
@@ -59,6 +69,11 @@ def webhook_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("quarantined_events").drop(*RUN_STAMPS)
 
 
+def webhook_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine entries per reason, beside the number of canonical deliveries."""
+    return batch.webhook_quarantine_summary(webhook_quarantine(spark, data_dir), silver_of(spark, data_dir).events())
+
+
 def gold_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain of load, gate and refresh; the gold table of deliveries per event day and family."""
     warehouse = new_warehouse(spark)

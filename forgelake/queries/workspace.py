@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from forgelake.session import work_folder
 from forgelake.sources.exports import read_export
 from forgelake.warehouse import Warehouse
 
+# The moment that reports on recent activity look back from, unless they are given another.
+EXPORTED_AT = datetime(2026, 10, 1, tzinfo=timezone.utc)
 # The columns that say which run wrote a silver row, and so differ from run to run.
 RUN_STAMPS = ("processing_run_id", "normalized_at", "quarantined_at")
 

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from forgelake.operators.spreading import on_all_cores
+
 # The splitters travel with their tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -156,7 +158,7 @@ def _expand(files: DataFrame, split: Callable[[bytes | None], Iterator[tuple]],
             if rows:
                 yield assemble(carried, owners, rows)
 
-    return files.mapInArrow(expand, StructType([*files.drop("content").schema.fields, *added.fields]))
+    return on_all_cores(files).mapInArrow(expand, StructType([*files.drop("content").schema.fields, *added.fields]))
 
 
 def _unzip_text(content: bytes | None, max_bytes: int) -> str:

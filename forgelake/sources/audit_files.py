@@ -11,19 +11,19 @@ from forgelake.storage.files import Folder
 AUDIT_SUFFIX = ".json.log.gz"
 MAX_STORED_BYTES = 20 * 1024 * 1024
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{AUDIT_SUFFIX}"}
 
 
 def read_audit_files(spark: SparkSession, path: str, max_bytes: int = MAX_STORED_BYTES) -> DataFrame:
     """One notice per audit file below ``path``. Files over ``max_bytes`` are listed but not opened."""
-    files = configure(spark).read.load(str(path), "binaryFile", _FILE_SCHEMA, **_OPTIONS)
+    files = configure(spark).read.load(str(path), "binaryFile", FILE_SCHEMA, **_OPTIONS)
     return _as_notices(files, Folder(spark, path).uri(), max_bytes)
 
 
 def stream_audit_files(spark: SparkSession, path: str, max_bytes: int = MAX_STORED_BYTES) -> DataFrame:
     """Like :func:`read_audit_files`, as a stream of the files that are new to a checkpoint."""
-    files = configure(spark).readStream.load(str(path), "binaryFile", _FILE_SCHEMA, maxFileAge="36500d", **_OPTIONS)
+    files = configure(spark).readStream.load(str(path), "binaryFile", FILE_SCHEMA, maxFileAge="36500d", **_OPTIONS)
     return _as_notices(files, Folder(spark, path).uri(), max_bytes)
 
 

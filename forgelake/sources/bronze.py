@@ -57,6 +57,7 @@ WEBHOOKS = BronzeSource(
     "parquet", f"request_id bigint, {schemas.WEBHOOK_BRONZE}", (*_SOURCE_FILE, "_metadata.row_index AS row_index")
 )
 AUDIT = BronzeSource("parquet", schemas.AUDIT_RECORDS)
+SEATS = BronzeSource("parquet", schemas.SEAT_SNAPSHOTS)
 AUDIT_QUARANTINE = BronzeSource("json", schemas.AUDIT_QUARANTINE)
 # The folder ``output`` names the attempt that wrote a line; it is null in folders from other writers.
 ENVELOPES = {

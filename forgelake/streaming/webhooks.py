@@ -9,7 +9,7 @@ from forgelake.operators.joins import join_null_safe
 from forgelake.plans.webhooks import intake, volume
 from forgelake.runs import Run
 from forgelake.session import concurrently
-from forgelake.storage.staging import cached
+from forgelake.storage.staging import staging
 from forgelake.storage.table import days_in, write_in_order
 from forgelake.streaming.runner import drain
 from forgelake.warehouse import Warehouse
@@ -62,15 +62,16 @@ def track_hourly_activity(bronze: DataFrame, warehouse: Warehouse, checkpoint: s
     receipts, hourly = warehouse.table("webhook_receipts"), warehouse.table("event_activity_hourly")
 
     def update(batch: DataFrame, run: Run) -> None:
-        is_stored = receipts.version().marks.get("last_run") == run.id
-        with cached(batch):
-            facts = batch.limit(0) if is_stored else batch
+        with staging(warehouse.spark) as stage:
+            new = stage(volume.receipt_facts(batch))
+            writes, facts = {receipts: lambda: receipts.append(new, {"last_run": run.id})}, new
+            if receipts.version().marks.get("last_run") == run.id:
+                writes, facts = {}, new.limit(0)
             if not receipts.is_empty():
-                same_days = receipts.read_days(days_in(batch, "to_date(received_hour)")).select(batch.columns)
-                groups = batch.select(*volume.HOURLY_KEY).distinct()
+                same_days = receipts.read_days(days_in(new, "to_date(received_hour)")).select(new.columns)
+                groups = new.select(*volume.HOURLY_KEY).distinct()
                 facts = facts.union(join_null_safe(same_days, groups, volume.HOURLY_KEY, "left_semi"))
-            writes = {} if is_stored else {receipts: lambda: receipts.append(batch, {"last_run": run.id})}
             write_in_order(writes | {hourly: lambda: hourly.upsert(volume.event_activity_hourly(facts))})
 
     with warehouse.writer("event_activity_hourly"):
-        drain(volume.receipt_facts(bronze), checkpoint, update)
+        drain(bronze, checkpoint, update)

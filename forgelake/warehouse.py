@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.days import DayRange
-from forgelake.functions.payload import Field, extract, names
+from forgelake.functions.payload import Field, extract, fields_in, names
 from forgelake.functions.text import one_of
 from forgelake.plans.audit.events import COPY_ORDER
 from forgelake.plans.identity.roster import ENTRY, SNAPSHOT
 from forgelake.plans.identity.seats import SEAT_DAY
 from forgelake.plans.usage.collection import TASK
 from forgelake.plans.usage.tables import USAGE_TABLES, UsageTable
+from forgelake.plans.webhooks.deliveries import CORE_COLUMNS
 from forgelake.plans.webhooks.families import FAMILIES, Family
 from forgelake.plans.webhooks.volume import HOURLY_KEY
 from forgelake.runs import Run
@@ -131,22 +132,20 @@ class StoredSilver:
         self._warehouse = warehouse
         self._days = days
 
-    def events(self, event_types: Sequence[str] = (), fields: Sequence[Field] = ()) -> DataFrame:
-        return self._read("events", "event_type", event_types, fields)
+    def events(self, *columns: Field | str, types: Sequence[str] = ()) -> DataFrame:
+        return self._select("events", (*CORE_COLUMNS, *columns), "event_type", types)
 
-    def family(self, family: Family, event_types: Sequence[str] = ()) -> DataFrame:
-        return self._read(family.table, "event_type", event_types)
+    def family(self, family: Family, *columns: str, types: Sequence[str] = ()) -> DataFrame:
+        return self._select(family.table, (*CORE_COLUMNS, *columns), "event_type", types)
 
-    def audit_events(
-        self, columns: Sequence[str], actions: Sequence[str] = (), fields: Sequence[Field] = ()
-    ) -> DataFrame:
-        return self._read("audit_events", "action", actions, fields).select(*columns, *names(fields))
+    def audit_events(self, *columns: Field | str, actions: Sequence[str] = ()) -> DataFrame:
+        return self._select("audit_events", columns, "action", actions)
 
-    def usage(self, table: UsageTable) -> DataFrame:
-        return self._warehouse.read(table.name, self._days)
+    def usage(self, table: UsageTable, *columns: str) -> DataFrame:
+        return self._warehouse.read(table.name, self._days).select("report_day", *columns)
 
-    def _read(self, name: str, column: str, values: Sequence[str], fields: Sequence[Field] = ()) -> DataFrame:
+    def _select(self, name: str, columns: Sequence[Field | str], kind: str, kinds: Sequence[str]) -> DataFrame:
         rows = self._warehouse.read(name, self._days)
-        if values:
-            rows = rows.where(one_of(column, values))
-        return extract(rows, fields) if fields else rows
+        if kinds:
+            rows = rows.where(one_of(kind, kinds))
+        return extract(rows, fields_in(columns)).select(*names(columns))

@@ -11,17 +11,26 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from forgelake.queries.sql import Statement
 from forgelake.sources.schemas import BY_TABLE
 
 Rows = DataFrame | Iterable[Mapping]
 
 
-def duckdb_rows(data_dir: str | Path, statement: str) -> list[dict]:
-    """Run SQL over the tables of an export."""
-    with duckdb.connect() as connection:
+class DuckDB:
+    """SQL over the tables of an export. Shared relations are computed once."""
+
+    def __init__(self, data_dir: str | Path):
+        self._connection = duckdb.connect()
         for table in BY_TABLE:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        result = connection.execute(statement)
+            path = Path(data_dir, f"{table}.parquet")
+            self._connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+
+    def rows(self, statement: Statement) -> list[dict]:
+        """The result of a statement."""
+        for name, body in statement.relations.items():
+            self._connection.execute(f"CREATE TABLE IF NOT EXISTS {name} AS {body}")
+        result = self._connection.execute(statement.body)
         columns = [column[0] for column in result.description]
         return [dict(zip(columns, row)) for row in result.fetchall()]
 
