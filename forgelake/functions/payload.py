@@ -20,21 +20,39 @@ _STRICT_JSON = (
 )
 
 
+@dataclass(frozen=True)
+class Value:
+    """SQL for one value of a document. As text it is ``parsed``, which no longer tells "true" from true.
+
+    ``typed`` is the value as a variant. That parses the document again, so it is for doubtful values only.
+    """
+
+    parsed: str
+    typed: str
+
+    def __str__(self) -> str:
+        return self.parsed
+
+    def has_type(self, json_type: str) -> str:
+        """Whether the value is a STRING or a BOOLEAN, for example. Unless it is null, this reads ``typed``."""
+        return f"({self} IS NOT NULL AND schema_of_variant({self.typed}) = '{json_type}')"
+
+
 @dataclass(frozen=True)
 class Kind:
-    """A way to read a JSON value: the column type, the type to parse it as, and the step between."""
+    """A way to read a JSON value: the column type, the step that leads to it, and the type to parse."""
 
     type: str
-    parsed_as: str
-    convert: Callable[[str], str] = str
+    convert: Callable[[Value], str] = str
+    parsed_as: str = "string"
 
     def __call__(self, name: str, *paths: str) -> Field:
         """A column that takes the first non-null of the dotted ``paths``; by default its own name."""
         return Field(name, self, paths or (name,))
 
-    def first_present(self, name: str, *paths: str) -> Field:
-        """A column that takes the first of ``paths`` that exists, even as null. For kinds parsed as variants."""
-        return Field(name, self, paths, stops_at_null=True)
+    def first_present(self, name: str, path: str, alias: str) -> Field:
+        """A column that takes ``alias`` only where ``path`` is absent, not where it is null."""
+        return Field(name, self, (path, alias), stops_at_null=True)
 
     def by_case(self, name: str, cases: Mapping[str, Sequence[str]]) -> Field:
         """A column whose paths depend on the row: those of the first SQL condition that holds."""
@@ -51,43 +69,69 @@ class Field:
     cases: Mapping[str, Sequence[str]] | None = None
     stops_at_null: bool = False
 
+    def sql(self, value_at: Callable[[str], Value]) -> str:
+        """The column's expression over the values of a document."""
+        convert = self.kind.convert
+        if self.cases:
+            lists = " ".join(
+                f"WHEN {case} THEN array({', '.join(value_at(path).parsed for path in paths)})"
+                for case, paths in self.cases.items()
+            )
+            first_readable = f"(_found, _next) -> coalesce(_found, {convert(Value('_next', 'NULL'))})"
+            return f"aggregate(CASE {lists} END, cast(NULL AS {self.kind.type}), {first_readable})"
+        values = [value_at(path) for path in self.paths]
+        if self.stops_at_null:
+            own, alias = values
+            is_aliased = f"{own} IS NULL AND {alias} IS NOT NULL AND {own.typed} IS NULL"
+            return f"if({is_aliased}, {convert(alias)}, {convert(own)})"
+        return f"coalesce({', '.join(map(convert, values))})"
+
 
 def _whole_number(type_name: str) -> Kind:
-    def convert(value: str) -> str:
+    def convert(value: Value) -> str:
         without_fraction = f"try_cast(try_cast({value} AS decimal(38,18)) AS {type_name})"
         return f"coalesce(try_cast({value} AS {type_name}), {without_fraction})"
 
-    return Kind(type_name, "string", convert)
+    return Kind(type_name, convert)
 
 
-def _finite(value: str) -> str:
+def _finite(value: Value) -> str:
     number = f"try_cast({value} AS double)"
     return f"CASE WHEN abs({number}) < double('infinity') THEN {number} END"
 
 
-def _true_or_false(value: str) -> str:
-    return f"CASE lower(trim({value})) WHEN 'true' THEN true WHEN 'false' THEN false END"
+def _true_or_false(value: Value) -> str:
+    return rf"CASE lower(btrim({value}, ' \t\r\n')) WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
+def _only_strings(value: Value) -> str:
+    return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
 
 
-text = Kind("string", "string", trimmed)
-lower_text = Kind("string", "string", lambda value: f"lower({trimmed(value)})")
-verbatim = Kind("string", "string")
+def _sub_document(value: Value) -> str:
+    """Objects and lists are parsed to their JSON text, but a string needs its quotes back."""
+    is_plain = f"{value} IS NULL OR (left({value}, 1) IN ('[', '{{') AND NOT _has_bracketed_text)"
+    return f"if({is_plain} OR NOT {value.has_type('STRING')}, {value}, to_json({value.typed}))"
+
+
+text = Kind("string", trimmed)
+lower_text = Kind("string", lambda value: f"lower({trimmed(value)})")
+verbatim = Kind("string")
 # Like ``verbatim``, but null for numbers, booleans, lists and objects.
-string_only = Kind("string", "variant", lambda value: f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)")
+string_only = Kind("string", _only_strings, "variant")
 bigint = _whole_number("bigint")
 integer = _whole_number("int")
-double = Kind("double", "string", _finite)
-decimal = Kind(MONEY, "variant", lambda value: f"try_cast(cast({value} AS string) AS {MONEY})")
-boolean = Kind("boolean", "string", _true_or_false)
-timestamp = Kind("timestamp", "string", from_iso_or_epoch)
-text_list = Kind("array<string>", "array<string>")
-# A list for ``explode_list``; null where the value is no list.
-any_list = Kind("array<variant>", "array<variant>")
-list_length = Kind("int", "array<string>", lambda value: f"array_size({value})")
+double = Kind("double", _finite)
+decimal = Kind(MONEY, lambda value: f"try_cast(string({value}) AS {MONEY})", "variant")
+boolean = Kind("boolean", _true_or_false)
+timestamp = Kind("timestamp", from_iso_or_epoch)
+# A list's strings as they are, and its other elements as JSON text. Null where the value is no list.
+text_list = Kind("array<string>", parsed_as="array<string>")
+list_length = Kind("int", lambda value: f"array_size({value})", "array<string>")
 # The value with its JSON type. The column is null only where the key is absent.
-variant = Kind("variant", "variant")
+variant = Kind("variant", parsed_as="variant")
 # A sub-document, kept as JSON text.
-json_text = Kind("string", "string")
+json_text = Kind("string", _sub_document)
 
 
 def nested(parent: str, *fields: Field) -> tuple[Field, ...]:
@@ -120,41 +164,35 @@ def extract(
         return rows
     kept_whole = {path for field in fields if field.kind is json_text for path in field.paths}
 
-    def value_at(path: str) -> str:
-        parent, _, key = path.rpartition(".")
-        if path in kept_whole:
-            return _sub_document(source, path)
-        if parent in kept_whole:
-            return f"get_json_object({_sub_document(source, parent)}, '$.{key}')"
-        return _parsed_value(path)
+    def value_at(path: str) -> Value:
+        *parents, leaf = keys = path.split(".")
+        parsed = "_doc" + "".join(f".`{key}`" for key in keys)
+        if ".".join(parents) in kept_whole:
+            parsed = f"get_json_object({_sub_document(value_at('.'.join(parents)))}, '$.{leaf}')"
+        return Value(parsed, f"try_variant_get(try_parse_json({source}), '$.{path}')")
 
-    columns = _columns(fields, value_at) | ({valid_as: "_doc IS NOT NULL"} if valid_as else {})
+    columns = {field.name: field.sql(value_at) for field in fields}
+    if valid_as:
+        columns[valid_as] = "_doc IS NOT NULL"
     record = "struct(" + ", ".join(f"{sql} AS `{name}`" for name, sql in columns.items()) + ")"
     if kept_whole:
-        record = given("_has_bracketed_text", f"""{source} RLIKE r'"[\\[{{]'""", record)
-    parsed = f"from_json({source}, '{_parse_schema(fields, kept_whole)}', {_STRICT_JSON})"
-    is_json = f"_parsed._misfit IS NULL OR try_parse_json({source}) IS NOT NULL"
-    document = given("_parsed", parsed, f"if({is_json}, _parsed, NULL)")
+        record = given("_has_bracketed_text", f"""contains({source}, '"[') OR contains({source}, '"{{')""", record)
+    attempt = f"from_json({source}, '{_parse_schema(fields, kept_whole)}', {_STRICT_JSON})"
+    is_json = f"_attempt._misfit IS NULL OR try_parse_json({source}) IS NOT NULL"
+    document = given("_attempt", attempt, f"if({is_json}, _attempt, NULL)")
     kept = (f"`{name}`" for name in rows.columns if name not in columns)
     return rows.selectExpr(*kept, f"inline(array({given('_doc', document, record)}))")
 
 
 def explode_list(rows: DataFrame, elements: str, fields: Sequence[Field], position: str = "position") -> DataFrame:
-    """One row per element of an :data:`any_list`, with its ``fields`` and its place, counted from 1."""
-    parsed_as = {path: field.kind.parsed_as for field in fields for path in field.paths}
-    columns = {
-        position: "_index + 1",
-        **_columns(fields, lambda path: f"try_variant_get(_element, '$.{path}', '{parsed_as[path]}')"),
-    }
-    return rows.selectExpr("*", f"posexplode({elements}) AS (_index, _element)").selectExpr(
-        *(f"`{name}`" for name in rows.columns if name not in columns),
-        *(f"{sql} AS `{name}`" for name, sql in columns.items()),
-    )
+    """One row per element of a :data:`text_list`, with its ``fields`` and its place, counted from 1."""
+    exploded = rows.selectExpr("*", f"posexplode({elements}) AS (_index, _element)")
+    return extract(exploded, fields, "_element").selectExpr("* EXCEPT (_index, _element)", f"_index + 1 AS {position}")
 
 
-def parse_list(column: str, path: str = "$", kind: Kind = any_list) -> str:
-    """The list that a column of JSON text holds at ``path``; null if there is none."""
-    return f"try_variant_get(try_parse_json({column}), '{path}', '{kind.type}')"
+def parse_list(column: str) -> str:
+    """The :data:`text_list` that a column of JSON text holds."""
+    return f"from_json({column}, '{text_list.type}')"
 
 
 def is_one_object(column: str) -> str:
@@ -163,33 +201,6 @@ def is_one_object(column: str) -> str:
     return f"({starts_as_object} AND json_array_length(concat('[', {column}, ', 0]')) = 2) IS TRUE"
 
 
-def _columns(fields: Iterable[Field], value_at: Callable[[str], str]) -> dict[str, str]:
-    def column(field: Field) -> str:
-        kind = field.kind
-        if field.stops_at_null:
-            return kind.convert(f"coalesce({', '.join(map(value_at, field.paths))})")
-        if not field.cases:
-            return f"coalesce({', '.join(kind.convert(value_at(path)) for path in field.paths)})"
-        lists = (f"WHEN {case} THEN array({', '.join(map(value_at, paths))})" for case, paths in field.cases.items())
-        first_readable = f"(_found, _value) -> coalesce(_found, {kind.convert('_value')})"
-        return f"aggregate(CASE {' '.join(lists)} END, cast(NULL AS {kind.type}), {first_readable})"
-
-    return {field.name: column(field) for field in fields}
-
-
-def _parsed_value(path: str) -> str:
-    return ".".join(["_doc", *(f"`{key}`" for key in path.split("."))])
-
-
-def _sub_document(source: str, path: str) -> str:
-    """Objects and lists are parsed to their JSON text, but a string needs its quotes back."""
-    value = _parsed_value(path)
-    return (
-        f"CASE WHEN {value} IS NULL OR (left({value}, 1) IN ('[', '{{') AND NOT _has_bracketed_text) THEN {value} "
-        f"ELSE to_json(try_variant_get(try_parse_json({source}), '$.{path}')) END"
-    )
-
-
 def _parse_schema(fields: Iterable[Field], kept_whole: Collection[str]) -> str:
     tree: dict = {"_misfit": "string"}
     for field in fields:

@@ -20,7 +20,7 @@ def from_epoch_millis(column: str) -> str:
 
 def from_iso(text: str) -> str:
     """Read ISO 8601 text, UTC without an offset. A bare cast would read a time of day as today's."""
-    return f"CASE WHEN {_starts_with_date(text)} THEN try_cast({text} AS timestamp) END"
+    return f"CASE WHEN {_starts_with_date(text)} THEN {_iso_time(text)} END"
 
 
 def from_iso_or_epoch(text: str) -> str:
@@ -28,7 +28,7 @@ def from_iso_or_epoch(text: str) -> str:
     number = f"try_cast({text} AS decimal(25,9))"
     millis = f"{number} * if(abs({number}) < {MILLISECONDS_FROM}, 1000, 1)"
     epoch = given("_millis", millis, f"if({_in_calendar('_millis')}, timestamp_micros(bigint(_millis * 1000)), NULL)")
-    return f"if({_starts_with_date(text)}, try_cast({text} AS timestamp), {epoch})"
+    return f"if({_starts_with_date(text)}, {_iso_time(text)}, {epoch})"
 
 
 def seconds_between(start: str, end: str) -> str:
@@ -56,6 +56,12 @@ def _starts_with_date(text: str) -> str:
     return f"substr(ltrim({text}), 5, 1) = '-'"
 
 
+def _iso_time(text: str) -> str:
+    """Spark's cast takes an offset only after seconds, which ISO 8601 lets a writer leave out."""
+    with_seconds = rf"regexp_replace({text}, r'(T\d\d:\d\d)([-+Z])', '$1:00$2')"
+    return f"coalesce(try_cast({text} AS timestamp), try_cast({with_seconds} AS timestamp))"
+
+
 def _in_calendar(epoch_millis: str) -> str:
     """Whether a time lies in the years 1 to 9999."""
     return f"{epoch_millis} >= -62135596800000 AND {epoch_millis} <= 253402300799999"

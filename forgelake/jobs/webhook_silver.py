@@ -96,10 +96,11 @@ def _judged(triaged: DataFrame, warehouse: Warehouse, per_month: bool, stage: St
 def _delivery_writes(
     batch: Batch, warehouse: Warehouse, run: Run, families: Sequence[Family]
 ) -> Mapping[Table, Callable[[], None]]:
+    """Every table drops all the batch's ids, because a new copy may come under another event type."""
     rows_of = {"events": batch.events, **{family.table: partial(batch.family, family) for family in families}}
 
     def write(name: str) -> None:
-        warehouse.table(name).replace_keys(run.stamp(rows_of[name]()), batch.overwritten_ids())
+        warehouse.table(name).replace_keys(run.stamp(rows_of[name]()), batch.events().select("delivery_id"))
 
     return {warehouse.table(name): partial(write, name) for name in rows_of}
 

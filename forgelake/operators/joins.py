@@ -39,6 +39,11 @@ def among(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     return join_null_safe(candidates, keys, key, "left_semi")
 
 
+def repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs more than once. Of the others, only the key is shuffled."""
+    return among(rows, summarize(rows, [key], _copies="count(*)").where("_copies > 1"), [key])
+
+
 def possibly_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """Keep the rows whose ``key`` expressions equal the columns of a row of ``keys``, and perhaps a few more.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forgelake.functions.payload import Kind, extract
+from forgelake.functions.payload import Kind, Value, boolean, extract, json_text, variant
 from forgelake.functions.text import first_label
 from forgelake.functions.times import folder_columns, from_iso_or_epoch
 from forgelake.operators.grouping import latest_by, summarize
@@ -27,40 +27,29 @@ LINEAGE = ("source_bucket", "source_object_key", "source_object_version", "sourc
 IS_AUDIT_OBJECT = f"endswith(object_key, '{AUDIT_SUFFIX}')"
 
 
-def _as_text(value: str) -> str:
-    spellings = f"WHEN 'BOO' THEN initcap(string({value})) WHEN 'OBJ' THEN NULL WHEN 'ARR' THEN NULL"
-    return f"CASE left(schema_of_variant({value}), 3) WHEN 'STR' THEN string({value}) {spellings} ELSE string({value}) END"
+def _as_text(value: Value) -> str:
+    """Strings stay as they are, numbers and booleans are spelled out, and lists and objects are no text."""
+    is_word = f"{value} IN ('true', 'false')"
+    is_no_string = f"({is_word} OR left({value}, 1) IN ('[', '{{')) AND NOT {value.has_type('STRING')}"
+    return f"if({is_no_string}, if({is_word}, initcap({value}), NULL), {value})"
 
 
-def _as_bigint(value: str) -> str:
-    return _unless_boolean(value, f"try_cast({value} AS bigint)")
+def _as_bigint(value: Value) -> str:
+    """A number loses its fraction, but a string must be an integer."""
+    is_number = f"{value} IS NOT NULL AND NOT {value.has_type('STRING')}"
+    without_fraction = f"try_cast(try_cast({value} AS double) AS bigint)"
+    return f"coalesce(try_cast({value} AS bigint), if({is_number}, {without_fraction}, NULL))"
 
 
-def _as_boolean(value: str) -> str:
-    return f"CASE lower({_stripped(value)}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+def _as_time_text(value: Value) -> str:
+    return rf"if({value} IN ('true', 'false') AND {value.has_type('BOOLEAN')}, NULL, btrim({value}, ' \t\r\n'))"
 
 
-def _as_repository_name(value: str) -> str:
-    inner = (f"try_variant_get({value}, '$.{key}')" for key in ("full_name", "name"))
-    candidates = f"transform(array({', '.join(inner)}, {value}), _name -> {_as_text('_name')})"
-    return f"get(array_remove(array_compact({candidates}), ''), 0)"
-
-
-def _stripped(value: str) -> str:
-    return rf"btrim(string({value}), ' \t\r\n')"
-
-
-def _unless_boolean(value: str, converted: str) -> str:
-    return f"CASE WHEN schema_of_variant({value}) != 'BOOLEAN' THEN {converted} END"
-
-
-_text = Kind("string", "variant", _as_text)
-_bigint = Kind("bigint", "variant", _as_bigint)
-_int = Kind("int", "variant", lambda value: f"try_cast({_as_bigint(value)} AS int)")
-_boolean = Kind("boolean", "variant", _as_boolean)
-_repository_name = Kind("string", "variant", _as_repository_name)
-_time_text = Kind("string", "variant", lambda value: _unless_boolean(value, _stripped(value)))
-_presence = Kind("boolean", "variant", lambda value: f"{value} IS NOT NULL")
+_text = Kind("string", _as_text)
+_filled_text = Kind("string", lambda value: f"if({value} != '', {_as_text(value)}, NULL)")
+_bigint = Kind("bigint", _as_bigint)
+_int = Kind("int", lambda value: f"try_cast({_as_bigint(value)} AS int)")
+_time_text = Kind("string", _as_time_text)
 
 # The columns that come straight from an event, with their keys where these have another name.
 _FIELDS = (
@@ -68,19 +57,20 @@ _FIELDS = (
     *map(_text, ("programmatic_access_type", "request_method", "route", "url_path")),
     *map(_text, ("event_id", "platform_request_id", "endpoint")),
     *map(_bigint, ("actor_id", "business_id", "user_id", "pull_request_id", "workflow_run_id", "enterprise_id")),
-    _boolean("actor_is_bot"),
+    boolean("actor_is_bot"),
     _int("status_code"),
     _text("user_login", "user"),
     _text("source_ip", "actor_ip"),
     _text.first_present("organization", "org", "organization"),
     _bigint.first_present("organization_id", "org_id", "organization_id"),
-    _repository_name("repository", "repository", "repo"),
     _bigint.first_present("repository_id", "repository_id", "repo_id"),
     _time_text.first_present("given_time", "@timestamp", "created_at"),
-    _text("given_id", "_document_id"),
+    json_text("given_repository", "repository"),
+    _filled_text("repository", "repository.full_name", "repository.name", "repository", "repo"),
+    _filled_text("given_id", "_document_id", "event_id"),
     _text("given_type", "type"),
-    _boolean("given_truncated", "truncated"),
-    _presence("has_body", "body"),
+    boolean("given_truncated", "truncated"),
+    variant("body"),
 )
 
 
@@ -163,11 +153,11 @@ def outcome_counts(outcomes: DataFrame) -> DataFrame:
 
 
 def _typed(values: DataFrame) -> DataFrame:
-    is_assistant = "given_type IN ('request', 'response') AND event_id != '' AND endpoint != '' AND has_body"
+    is_assistant = "given_type IN ('request', 'response') AND event_id != '' AND endpoint != '' AND body IS NOT NULL"
     return extract(values, _FIELDS).selectExpr(
         "*",
         "sha2(raw_payload, 256) AS payload_sha256",
-        "coalesce(nullif(given_id, ''), nullif(event_id, ''), payload_sha256) AS document_id",
+        "coalesce(given_id, payload_sha256) AS document_id",
         f"timestamp_millis(unix_millis({from_iso_or_epoch('given_time')})) AS event_timestamp",
         "if(action != '', substring_index(action, '.', 1), NULL) AS action_category",
         "if(contains(action, '.'), substr(action, instr(action, '.') + 1), NULL) AS action_name",

@@ -22,7 +22,7 @@ from forgelake.plans.audit.normalize import current_objects
 from forgelake.sources.archives import gzip_lines
 
 _integer_number = Kind(
-    "bigint", "variant", lambda value: f"if(schema_of_variant({value}) = 'BIGINT', bigint({value}), NULL)"
+    "bigint", lambda value: f"if(schema_of_variant({value}) = 'BIGINT', bigint({value}), NULL)", "variant"
 )
 
 # The declared columns of a raw audit line.

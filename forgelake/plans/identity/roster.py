@@ -6,15 +6,17 @@ first short one is there and sound. E-mail addresses are never read.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.payload import Kind, any_list, boolean, explode_list, extract, integer, names, variant, verbatim
+from forgelake.functions.payload import boolean, explode_list, extract, integer, names, text_list, variant, verbatim
 from forgelake.functions.text import first_label, none_of
 from forgelake.functions.times import seconds_between
 from forgelake.operators.grouping import earliest_by, latest_by, summarize
+from forgelake.operators.spreading import on_all_cores
 from forgelake.plans.audit.events import latest_copies
 
 PAGE_SIZE = 100
@@ -30,7 +32,7 @@ SIGN_IN_ACTIONS = (
     "business.saml_sso_response",
 )
 
-_list_or_empty = Kind("array<string>", "array<string>", lambda value: f"coalesce({value}, array())")
+_list_or_empty = replace(text_list, convert=lambda value: f"coalesce({value}, array())")
 _LOGIN = verbatim("login", "cloud_login")
 _ACCOUNTS = (boolean("has_cloud_user", "cloud_user"), boolean("has_server_user", "server_user"))
 _PROFILE = (
@@ -61,11 +63,11 @@ def snapshot_status(pages: DataFrame) -> DataFrame:
     Each total is that of the last page that states it. Pages after the first short one are left over
     from an earlier, longer listing and are ignored.
     """
-    facts = extract(pages, [any_list("users"), *map(variant, _TOTALS)], source="body").selectExpr(
+    facts = extract(pages, [text_list("users"), *map(variant, _TOTALS)], source="body").selectExpr(
         *(*SNAPSHOT, "page_number", "http_status"),
         "array_size(users) AS listed",
         *(
-            f"nvl2({total}, struct(page_number, {integer.convert(f'string({total})')} AS seats), NULL) AS {total}"
+            f"nvl2({total}, struct(page_number, try_cast({total} AS int) AS seats), NULL) AS {total}"
             for total in _TOTALS
         ),
     )
@@ -106,10 +108,10 @@ def license_utilization(pages: DataFrame) -> DataFrame:
 
 def roster_entries(pages: DataFrame, published: DataFrame) -> DataFrame:
     """One row per user listed in some snapshots of a :func:`license_summary`. Repeated and null logins stay."""
-    own_pages = pages.join(published.select(*SNAPSHOT, "page_count"), list(SNAPSHOT))
-    listings = extract(own_pages.where("page_number BETWEEN 1 AND page_count"), [any_list("users")], source="body")
     fields = _PROFILE + _LICENSE
-    return explode_list(listings, "users", fields).select(*ENTRY, "collected_at", *names(fields))
+    listed = explode_list(extract(on_all_cores(pages), [text_list("users")], source="body"), "users", fields)
+    own = listed.join(published.select(*SNAPSHOT, "page_count"), list(SNAPSHOT))
+    return own.where("page_number BETWEEN 1 AND page_count").select(*ENTRY, "collected_at", *names(fields))
 
 
 def inactive_licensed_users(

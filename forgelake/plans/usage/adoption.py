@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from forgelake.functions.measures import percent, ratio
-from forgelake.functions.payload import parse_list, text_list
+from forgelake.functions.payload import extract, text_list
 from forgelake.operators.grouping import summarize
 from forgelake.plans.silver import Silver
 from forgelake.plans.usage.tables import CUSTOMIZATIONS, ENTERPRISES, MEMBERSHIPS, PERIODS, USERS
@@ -65,13 +65,10 @@ def team_usage_daily(silver: Silver) -> DataFrame:
 
 def users_below_minimum_version(silver: Silver) -> DataFrame:
     """User days without client telemetry or with outdated components. No assessment is no finding."""
-    assessed = user_days(silver, "client_telemetry_present", "usage_metrics_requirements_json").selectExpr(
-        *USER_DAY,
-        "client_telemetry_present",
-        f"{parse_list('usage_metrics_requirements_json', '$.unmet', text_list)} AS below_minimum_components",
-        f"{parse_list('usage_metrics_requirements_json', '$.unknown', text_list)} AS unknown_components",
-    )
-    return assessed.where("NOT client_telemetry_present OR array_size(below_minimum_components) > 0")
+    assessment = "usage_metrics_requirements_json"
+    components = (text_list("below_minimum_components", "unmet"), text_list("unknown_components", "unknown"))
+    assessed = extract(user_days(silver, "client_telemetry_present", assessment), components, source=assessment)
+    return assessed.where("NOT client_telemetry_present OR array_size(below_minimum_components) > 0").drop(assessment)
 
 
 def user_customization_breadth(silver: Silver) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.payload import Field, any_list, bigint, double, explode_list, names, parse_list, text
+from forgelake.functions.payload import Field, bigint, double, explode_list, names, parse_list, text, text_list
 from forgelake.functions.text import quoted
 from forgelake.operators.grouping import summarize
 from forgelake.operators.joins import join_null_safe
@@ -31,7 +31,7 @@ def client_traffic_daily(silver: Silver) -> DataFrame:
 
 def client_model_traffic(silver: Silver) -> DataFrame:
     """Each enterprise's daily traffic by client, model and selection mode, entry by entry."""
-    clients = _clients(silver.usage(ENTERPRISES, "enterprise_id", _CLIENT_LIST), any_list("models", "totals_by_model"))
+    clients = _clients(silver.usage(ENTERPRISES, "enterprise_id", _CLIENT_LIST), text_list("models", "totals_by_model"))
     fields = (
         *(text("model"), text("model_selection_mode"), bigint("request_count"), *_TOKENS),
         double("avg_tokens_per_request", "token_usage.avg_tokens_per_request"),

@@ -7,11 +7,12 @@ with a single malformed line, none of its records is published.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from forgelake.days import DayRange
-from forgelake.functions.payload import Kind, bigint, double, extract, verbatim
+from forgelake.functions.payload import Kind, double, extract, json_text, nested, verbatim
 from forgelake.functions.text import first_label, none_of, quoted
 from forgelake.functions.times import folder_columns
 from forgelake.operators.grouping import summarize
@@ -26,17 +27,17 @@ _LATE_DATA_WINDOWS = {"billing": (7, 1), "usage": (10, 4)}
 # The usage interface answers 204 where a day has no data.
 _HTTP_ERROR = "http_status != 200 AND NOT (http_status = 204 AND source = 'usage')"
 
-_non_null = Kind("variant", "variant", lambda value: f"if(is_variant_null({value}), NULL, {value})")
-# Each column of a usage envelope: its kind, its aliases in a record, and its place in a nested object.
+_is_filled = Kind("boolean", lambda value: f"{value} != '' AND ({value} != '0' OR {value.has_type('STRING')})")
+# Each column of a usage envelope: its type, its aliases in a record, and its place in a nested object.
 _USAGE_COLUMNS = {
-    "user_id": (bigint, ("user_id", "userId"), "user.id"),
-    "user_login": (verbatim, ("user_login", "login"), "user.login"),
-    "organization_id": (bigint, ("organization_id", "org_id"), "organization.id"),
-    "organization_login": (verbatim, ("organization_login", "org_login", "org"), "organization.login"),
-    "repository_id": (bigint, ("repository_id", "repo_id"), "repository.id"),
-    "repository_full_name": (verbatim, ("repository_full_name", "repo_full_name"), "repository.full_name"),
-    "team_id": (bigint, ("team_id",), "team.id"),
-    "team_slug": (verbatim, ("team_slug",), "team.slug"),
+    "user_id": ("bigint", ("user_id", "userId"), "user.id"),
+    "user_login": ("string", ("user_login", "login"), "user.login"),
+    "organization_id": ("bigint", ("organization_id", "org_id"), "organization.id"),
+    "organization_login": ("string", ("organization_login", "org_login", "org"), "organization.login"),
+    "repository_id": ("bigint", ("repository_id", "repo_id"), "repository.id"),
+    "repository_full_name": ("string", ("repository_full_name", "repo_full_name"), "repository.full_name"),
+    "team_id": ("bigint", ("team_id",), "team.id"),
+    "team_slug": ("string", ("team_slug",), "team.slug"),
 }
 
 
@@ -163,9 +164,10 @@ def _billing_columns(items: DataFrame) -> tuple[DataFrame, list[str]]:
         *(verbatim(name, camel_case(name)) for name in ("product", "sku", "model", "unit_type")),
         *(double(name, camel_case(name)) for name in BILLED_AMOUNTS),
     ]
-    defaults = [*(verbatim(f"default_{name}", key) for name, key in shared.items()), _non_null("default_center", "costCenter")]
-    described = extract(extract(items, [*own, _non_null("center", "costCenter")]), defaults, source="response")
-    center = "if(to_json(center) != '{}', center, default_center)"
+    center = (json_text("center", "costCenter"), *nested("costCenter", verbatim("id"), verbatim("name")))
+    stated_once = (*(verbatim(name, key) for name, key in shared.items()), *center)
+    defaults = [replace(field, name=f"default_{field.name}") for field in stated_once]
+    described = extract(extract(items, [*own, *center]), defaults, source="response")
     return described, [
         "index_in_file + 1 AS line_number",
         *(
@@ -174,15 +176,14 @@ def _billing_columns(items: DataFrame) -> tuple[DataFrame, list[str]]:
             else field.name
             for field in own
         ),
-        *(f"try_variant_get({center}, '$.{key}', 'string') AS cost_center_{key}" for key in ("id", "name")),
+        *(f"if(center != '{{}}', {key}, default_{key}) AS cost_center_{key}" for key in ("id", "name")),
     ]
 
 
 def _usage_columns(records: DataFrame) -> tuple[DataFrame, list[str]]:
     """Report types spell ids and names differently. An empty or zero value gives way to the nested one."""
     fields, columns = [], ["records_before + index_in_file AS record_index", "sha2(raw_payload, 256) AS record_id"]
-    for name, (kind, aliases, inner) in _USAGE_COLUMNS.items():
-        fields += [_non_null(f"flat_{name}", *aliases), kind(f"inner_{name}", inner)]
-        flat = kind.convert(f"string(flat_{name})")
-        columns.append(f"""if(to_json(flat_{name}) NOT IN ('""', '0'), {flat}, inner_{name}) AS {name}""")
+    for name, (column_type, aliases, inner) in _USAGE_COLUMNS.items():
+        fields += [verbatim(name, *aliases), _is_filled(f"has_{name}", *aliases), verbatim(f"inner_{name}", inner)]
+        columns.append(f"try_cast(if(has_{name}, {name}, inner_{name}) AS {column_type}) AS {name}")
     return extract(records, fields), columns

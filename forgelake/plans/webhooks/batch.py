@@ -110,10 +110,6 @@ class Batch:
         """The rows to store in a family's table."""
         return family_rows(self._accepted(f"bin = {quoted(family.table)}"), family)
 
-    def overwritten_ids(self) -> DataFrame:
-        """The ids whose stored rows give way, in whichever family table they are."""
-        return self.verdicts.where("NOT withheld").select("delivery_id")
-
     def rejections(self, bronze: DataFrame) -> DataFrame:
         """The rows to quarantine: faults, conflicts within a run, and conflicts with a stored payload."""
         newcomers = self.triaged.join(self.verdicts.where("outcome = 'canonical_conflict'"), _CANDIDATE, "left_semi")

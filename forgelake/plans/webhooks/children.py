@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from forgelake.functions.payload import any_list, bigint, boolean, explode_list, text, timestamp
+from forgelake.functions.payload import bigint, boolean, explode_list, text, text_list, timestamp
 from forgelake.operators.grouping import earliest_by
 from forgelake.plans.silver import Silver
-from forgelake.plans.webhooks.families import ISSUES, PULL_REQUESTS, PUSHES, WORKFLOW_JOBS, family_fields
+from forgelake.plans.webhooks.families import ISSUES, PULL_REQUESTS, PUSHES, WORKFLOW_JOBS, Family, family_fields
 
 
 def push_commits(silver: Silver) -> DataFrame:
@@ -58,5 +58,5 @@ def pull_request_reviewers(silver: Silver) -> DataFrame:
 
 def _with_list(silver: Silver, family: Family, parent: str, path: str) -> DataFrame:
     """A family's deliveries with their column ``parent``, and the list at ``path`` as ``elements``."""
-    fields = (*family_fields(family, parent), any_list("elements", path))
+    fields = (*family_fields(family, parent), text_list("elements", path))
     return silver.events("repository_id", *fields, types=family.event_types)

@@ -3,7 +3,7 @@ WITH decoded AS (
         CASE lower(trim(split_part(content_type, ';', 1), ' '))
             WHEN 'application/json' THEN body
             WHEN 'application/x-www-form-urlencoded' THEN CASE
-                WHEN regexp_replace(body[9:], '%[0-9A-Fa-f]{2}', '', 'g') NOT LIKE '%$%%' ESCAPE '$'
+                WHEN NOT contains(regexp_replace(body[9:], '%[0-9A-Fa-f]{2}', '', 'g'), '%')
                     THEN try(url_decode(replace(body[9:], '+', ' ')))
             END
         END AS raw_payload,
@@ -13,9 +13,9 @@ WITH decoded AS (
 )
 SELECT coalesce(delivery_header, '') AS id, request_id, request_time_epoch_ms AS received_at_epoch_ms,
     coalesce(event_header, '') AS event_type, coalesce(payload ->> '$.action', '') AS action,
-    try_cast(payload ->> '$.repository.id' AS BIGINT) AS repository_id,
+    try_cast(split_part(payload ->> '$.repository.id', '.', 1) AS BIGINT) AS repository_id,
     payload ->> '$.repository.full_name' AS repository_full_name,
-    try_cast(payload ->> '$.sender.id' AS BIGINT) AS sender_id,
+    try_cast(split_part(payload ->> '$.sender.id', '.', 1) AS BIGINT) AS sender_id,
     payload ->> '$.sender.login' AS sender_login,
     raw_payload,
     strftime(received_at, '%Y') AS year, strftime(received_at, '%m') AS month, strftime(received_at, '%d') AS day

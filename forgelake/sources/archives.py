@@ -28,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_UNZIPPED_BYTES = 100 * 1024 * 1024
 _GZIP_MAGIC = b"\x1f\x8b"
+_MAX_DEFLATE_RATIO = 1032
 _BATCH_BYTES = 8 * 1024 * 1024
 _BATCH_ROWS = 10_000
 _UNREADABLE = (OSError, EOFError, zlib.error, ValueError, RecursionError)
@@ -162,14 +163,13 @@ def _expand(files: DataFrame, split: Callable[[bytes | None], Iterator[tuple]],
 
 
 def _unzip_text(content: bytes | None, max_bytes: int) -> str:
-    """Unzip all members, but stop at the limit so that a small file cannot fill the memory."""
-    unzipped = bytearray()
-    with gzip.GzipFile(fileobj=io.BytesIO(content or b"")) as stream:
-        while block := stream.read1(1 << 18):
-            unzipped += block
-            if len(unzipped) > max_bytes:
-                raise _TooLarge
-    return unzipped.decode("utf-8-sig")
+    """Unzip all members. A file that could exceed the limit is measured first, so it cannot fill the memory."""
+    content = content or b""
+    with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
+        if len(content) * _MAX_DEFLATE_RATIO > max_bytes and stream.seek(max_bytes + 1) > max_bytes:
+            raise _TooLarge
+        stream.rewind()
+        return stream.read().decode("utf-8-sig")
 
 
 def _consecutive_values(text: str) -> Iterator:

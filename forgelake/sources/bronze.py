@@ -37,7 +37,7 @@ class BronzeSource:
             return rows.where(days.holds(FOLDER_DAY)) if days else rows
         wanted = [f"year={day:%Y}/month={day:%m}/day={day:%d}" for day in days] if days else [""]
         found = [f"{root.path}/{name}" for name in wanted if root.exists(name)]
-        if found:
+        if days and found:
             reader = reader.option("basePath", root.path)
         return reader.load(found).selectExpr("*", *self.lineage)
 

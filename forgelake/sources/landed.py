@@ -1,6 +1,7 @@
 """Answers of the platform's interfaces that a fetcher has saved as files, read as the landing tables.
 
-Folder names say what was asked for, and a file's name ends in its number, such as ``part-3.gz``.
+Folder names say what was asked for, and a file's name ends in its number, such as ``part-3.gz``. A
+request that did not end in 200 is noted by a non-empty file such as ``status-204`` or ``status-502-page-3``.
 """
 
 from __future__ import annotations
@@ -10,16 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.session import configure
 from forgelake.sources.audit_files import FILE_SCHEMA
 
-_NUMBER = r"try_cast(regexp_extract(path, r'(\d+)[^\d/]*$') AS int)"
+_STATUS = r"nvl(try_cast(regexp_extract(path, r'/status-(\d{3})[^/]*$') AS int), 200)"
+_NUMBER = r"try_cast(regexp_extract(regexp_replace(path, r'/status-\d{3}', '/'), r'(\d+)[^\d/]*$') AS int)"
 
 
 def read_report_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Report downloads from ``enterprise_slug=/source=/report_type=/report_day=/collection_date=`` folders.
-
-    Files count from 0, and an empty one stands for a report without data.
-    """
+    """Report downloads from ``enterprise_slug=/source=/report_type=/report_day=/collection_date=`` folders."""
     task = "enterprise_slug string, source string, report_type string, report_day date, collection_date date"
-    return _files(spark, path, task, f"nvl({_NUMBER}, 0) AS file_index", "if(length > 0, content, NULL) AS content")
+    return _files(spark, path, task, f"nvl({_NUMBER}, 0) AS file_index", "if(http_status = 200, content, NULL) AS content")
 
 
 def read_roster_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -33,6 +32,6 @@ def _files(spark: SparkSession, path: str, folders: str, *columns: str) -> DataF
     return files.selectExpr(
         "* EXCEPT (path, modificationTime, length, content)",
         "modificationTime AS collected_at",
-        "200 AS http_status",
+        f"{_STATUS} AS http_status",
         *columns,
     )

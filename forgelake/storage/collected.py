@@ -9,6 +9,7 @@ one at once, also where the new one has no records; no file is overwritten.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from forgelake.runs import Run
 from forgelake.sources.bronze import ENVELOPES
 from forgelake.storage.table import Layout, Table
 
-_FOLDERS = ("year", "month", "day", "report_type", "output")
+_REPORT_FOLDERS = ("year", "month", "day", "report_type")
 
 
 class CollectedFolder:
@@ -33,7 +34,7 @@ class CollectedFolder:
         self._reader = ENVELOPES[source]
         layout = Layout(TASK, "collection_date", key_fixes_day=True)
         self.manifests = Table(spark, f"{self.path}/_manifests", layout)
-        self.archived_files = Table(spark, f"{self.path}/_archived_files", layout)
+        self.archived_files = Table(spark, f"{self.path}/_archived_files", replace(layout, key=(*TASK, "file_index")))
 
     def read(self, days: DayRange | None = None) -> DataFrame:
         """The envelopes of each task's current output. In a folder without manifests, all count."""
@@ -47,8 +48,8 @@ class CollectedFolder:
         """Write the envelopes of some tasks, then point the manifests of those that succeeded at them."""
         attempt = f"{run.at:%Y%m%dT%H%M%S%f}{uuid.uuid4().hex[:8]}"
         output = f"concat_ws('_', enterprise_slug, collection_date, '{attempt}')"
-        named = envelopes.selectExpr("*", f"{output} AS output").hint("rebalance", *_FOLDERS)
-        named.write.partitionBy(*_FOLDERS).json(self.path, mode="append")
+        named = envelopes.selectExpr("*", f"{output} AS output").hint("rebalance", *_REPORT_FOLDERS)
+        named.write.partitionBy(*_REPORT_FOLDERS, "output").json(self.path, mode="append")
         self.note_outcomes(outcomes, run, f"nvl2(record_count, {output}, NULL)")
 
     def note_outcomes(self, outcomes: DataFrame, run: Run, output: str = "string(NULL)") -> None:

@@ -141,13 +141,6 @@ class Table:
         )
         return summarize(moves, columns, _net="sum(_move)").where("_net != 0").drop("_net")
 
-    def ensure(self, declared: DataFrame) -> None:
-        """Create the table with the columns of ``declared``, or add those it lacks. No row is written."""
-        base = self.version()
-        schema = _widened(base.schema, self._with_day(declared).schema)
-        if schema != base.schema:
-            self.publish(base, schema=schema)
-
     def check_schema(self, declared: StructType) -> None:
         """Raise :class:`SchemaMismatchError` unless every declared column is there with its type."""
         stored = self.version().schema
@@ -177,15 +170,21 @@ class Table:
     def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
         """Drop the stored rows that match a row of ``keys`` in all its columns, and add ``rows``."""
         base = self.version()
-        rows = self._conform(rows, base)
+        result = self._conform(rows, base)
         touched = self._segments_holding(base, keys, keys.columns)
         if touched:
-            rows = rows.unionByName(join_null_safe(self.scan(rows.schema, touched), keys, keys.columns, "left_anti"))
-        self._swap(base, touched, rows)
+            stored = self.scan(result.schema, touched)
+            others = join_null_safe(stored, keys, keys.columns, "left_anti")
+            result = others.unionByName(self._with_other_values(result, rows.columns, stored))
+        self._swap(base, touched, result)
 
     def upsert(self, rows: DataFrame, guard: Guard | None = None) -> None:
         """Insert or replace by key, where ``guard`` allows it. ``rows`` has one row per key."""
-        self.combine(rows, lambda stored, incoming: merge(stored, incoming, self.layout.key, guard))
+
+        def resolve(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            return merge(stored, self._with_other_values(incoming, rows.columns, stored), self.layout.key, guard)
+
+        self.combine(rows, resolve)
 
     def combine(self, rows: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the segments that hold a key of ``rows`` as ``resolve(their rows, rows)``.
@@ -294,6 +293,14 @@ class Table:
             )
         )
 
+    def _with_other_values(self, rows: DataFrame, given: Sequence[str], stored: DataFrame) -> DataFrame:
+        """A writer sets only the columns that it knows; a replaced row keeps its values in the others."""
+        key = self.layout.key
+        others = [column for column in stored.columns if column not in (*given, self.layout.day)]
+        if not (key and others):
+            return rows
+        return join_null_safe(rows.drop(*others), stored.select(*key, *others), key, "left")
+
     def _segments_holding(self, base: Version, keys: DataFrame, key: Sequence[str]) -> list[str]:
         """The segments in which any of ``keys`` may be stored. Only folder names are collected."""
         day = self.layout.day

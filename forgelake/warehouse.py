@@ -96,7 +96,7 @@ class Warehouse:
         """The table of a job's counts per run."""
         name = f"runs/{job}"
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.path}/{name}", Layout(("processing_run_id",)))
+            self._tables[name] = Table(self.spark, f"{self.path}/{name}", Layout())
         return self._tables[name]
 
     def record(self, job: str, run: Run, counts: DataFrame) -> None:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -47,6 +49,13 @@ def values_of(frame: DataFrame, *columns: str) -> list:
     return sorted(rows, key=_nulls_first)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as Spark prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Both have the same rows equally often, in any order. Doubles may differ in their last digits."""
     found, wanted = _bag(actual), _bag(expected)
