@@ -16,10 +16,12 @@ from forgelake.session import get_session
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Its result is written to ``--output`` as Parquet, or its first rows are shown."""
     options = vars(build_parser().parse_args(arguments))
-    command, output, shown = options.pop("command"), options.pop("output"), options.pop("show")
+    command, output, order, shown = map(options.pop, ("command", "output", "order_by", "show"))
     result = command(get_session(), **options)
     if result is None:
         return
+    if order:
+        result = result.sparkSession.sql(f"SELECT * FROM {{result}} ORDER BY {order}", result=result)
     if output:
         result.write.parquet(output)
     else:
@@ -51,5 +53,6 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable[..., DataFra
             many = {"nargs": "+"} if get_origin(kind) is Sequence else {}
             parser.add_argument(flag, type=next(iter(get_args(kind)), kind), **many, **presence)
     parser.add_argument("--output", help="a new folder for the result")
+    parser.add_argument("--order-by", help="an SQL ordering of the result, such as 'events DESC NULLS LAST'")
     parser.add_argument("--show", type=int, default=100, help="how many rows to print without --output")
     parser.set_defaults(command=command)

@@ -107,7 +107,8 @@ def replay_audit(
     objects: Sequence[str] = (),
 ) -> DataFrame:
     """Normalize a range of audit keys again, or the --objects named as KEY or KEY@VERSION."""
-    target, notices = AuditBronze(Warehouse(spark, warehouse), bronze, quarantine), read_audit_files(spark, source)
+    target = AuditBronze(Warehouse(spark, warehouse), bronze, quarantine)
+    notices = read_audit_files(spark, source, below=prefix.rpartition("/")[0])
     if objects:
         listed = [(key, version or None) for key, _, version in (name.partition("@") for name in objects)]
         return target.replay_listed(notices, listed, Run.start())
@@ -218,7 +219,14 @@ def stream_usage(
 
 @_command
 def backfill_usage(
-    spark: SparkSession, *, billing: str, usage: str, warehouse: str, start: str, end: str, quarantine: str | None = None
+    spark: SparkSession,
+    *,
+    billing: str,
+    usage: str,
+    warehouse: str,
+    start: str,
+    end: str,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Load some report days again, for example to fill a new column."""
     return usage_silver.backfill(Warehouse(spark, warehouse, quarantine), billing, usage, start, end)

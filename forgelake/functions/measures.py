@@ -28,11 +28,6 @@ def percent(numerator: str, denominator: str) -> str:
     return ratio(f"100D * ({numerator})", denominator)
 
 
-def distinct_where(column: str, condition: str) -> str:
-    """The exact number of distinct non-null values among the rows that meet a condition."""
-    return f"count(DISTINCT CASE WHEN {condition} THEN {column} END)"
-
-
 def percentiles(column: str, **shares: float) -> dict[str, str]:
     """Named percentiles of one column, all from a single mergeable sketch of bounded size.
 

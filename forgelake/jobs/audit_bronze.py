@@ -68,7 +68,7 @@ class AuditBronze:
 
     def _store(self, objects: DataFrame, run: Run, stage: Stage, carry: Sequence[str] = ()) -> DataFrame:
         outcomes = stage(plans.normalize(objects, run.at, ["arrived_at", *carry]))
-        records, entries = plans.sound_records(outcomes), plans.quarantine_entries(outcomes)
+        records, entries = plans.sound_records(outcomes), plans.quarantine_entries(outcomes).hint("rebalance")
         concurrently(
             self.warehouse.spark,
             lambda: append_once(records, self.bronze_path, "parquet", "hour", run, "normalized_at"),

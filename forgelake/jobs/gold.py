@@ -68,9 +68,10 @@ def refresh_family_activity(warehouse: Warehouse, run: Run) -> None:
     if current.retains(last_seen):
         changes = events.changes_since(events.version(last_seen), _COUNTED)
         days = days_in(changes, "to_date(event_at)")
-        checked, counted = among(stored, changes, ["delivery_id"]), stored.where(on_days("event_at", days))
+        checked = among(stored, changes, ["delivery_id"])
     else:
-        days, checked, counted = None, stored, stored
+        days, checked = None, stored
     warehouse.record(GATE, run, check_unique(checked, "unique_delivery_id", "delivery_id"))
     enforce(warehouse.recorded(GATE, run), {"unique_delivery_id": 0.0})
+    counted = stored if days is None else stored.where(on_days("event_at", days))
     gold.replace_days(family_activity_daily(counted), days, {_EVENTS_VERSION: current.number})

@@ -34,7 +34,9 @@ def publish_rosters(pages: DataFrame, warehouse: Warehouse, run: Run, snapshot_d
             "identity_users": entries.select(*roster.USER_COLUMNS),
             "identity_licenses": entries.select(*roster.LICENSE_COLUMNS),
             "license_summary": summary,
-            "identity_manifests": run.stamp(summary.select(*roster.SNAPSHOT, "user_count", "page_count"), "published_at"),
+            "identity_manifests": run.stamp(
+                summary.select(*roster.SNAPSHOT, "user_count", "page_count"), "published_at"
+            ),
         }
         published = summary.select(*roster.SNAPSHOT)
         writes = {warehouse.run_log(JOB): partial(warehouse.record, JOB, run, snapshots)}

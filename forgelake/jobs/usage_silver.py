@@ -12,9 +12,9 @@ from forgelake.plans.usage import records
 from forgelake.plans.usage.tables import USAGE_TABLES, UsageTable
 from forgelake.runs import Run
 from forgelake.session import concurrently
-from forgelake.sources.bronze import ENVELOPES
 from forgelake.sources.exports import no_rows
 from forgelake.sources.schemas import BY_TABLE
+from forgelake.storage.collected import CollectedFolder
 from forgelake.storage.staging import staging
 from forgelake.storage.table import write_in_order
 from forgelake.warehouse import Warehouse
@@ -94,7 +94,7 @@ def quarantine_only(envelopes: Mapping[str, DataFrame], warehouse: Warehouse, ru
 
 def _read(warehouse: Warehouse, billing_path: str, usage_path: str, days: DayRange | None) -> dict[str, DataFrame]:
     paths = {"billing": billing_path, "usage": usage_path}
-    return {source: ENVELOPES[source].read(warehouse.spark, path, days) for source, path in paths.items()}
+    return {source: CollectedFolder(warehouse.spark, path, source).read(days) for source, path in paths.items()}
 
 
 def _upsert(rows: DataFrame, warehouse: Warehouse, run: Run, table: UsageTable) -> None:

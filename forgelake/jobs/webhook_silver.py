@@ -50,7 +50,10 @@ def reload(bronze: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
 
 
 def load_family(bronze: DataFrame, warehouse: Warehouse, run: Run, family: Family) -> None:
-    """Store only one family's deliveries, in its table and in events. Other payloads are hardly parsed."""
+    """Store one family's deliveries ahead of a full load, in its table and in events.
+
+    Payloads of other types are hardly parsed, and nothing is quarantined or counted.
+    """
     own = _in_runs(with_possible_rivals(bronze, family.event_types), per_month=False)
     with warehouse.writer(JOB), staging(warehouse.spark) as stage:
         batch = _judged(plans.triage(own).where(f"bin = '{family.table}'"), warehouse, False, stage)

@@ -2,14 +2,15 @@
 
 The method alternates the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
 (2014), until every component is a star around its smallest node. That takes O(log² n) passes at
-worst, however long a chain is, and never adds edges. The small-star step is widened to everything
-that one Arrow batch can see, which saves most of the passes.
+worst, however long a chain is, and never adds edges. The small-star step is widened to all the edges
+that a task holds at once, which saves most of the passes.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +22,26 @@ from forgelake.storage.staging import materialize, staging
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+EDGES_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For edges of two different bigint ids, each ``node`` with the smallest id of its ``component``."""
     first, second = edges.columns
-    links = edges.selectExpr(f"greatest({first}, {second}) AS node", f"least({first}, {second}) AS parent")
+    tasks = edges.count() // edges_per_task + 1
+
+    def contracted(links: DataFrame) -> DataFrame:
+        return links.mapInArrow(partial(_contract_in_chunks, edges_per_task), "node bigint, parent bigint")
+
+    def small_star(links: DataFrame) -> DataFrame:
+        """Join up each node's parents. Contracting first leaves even a hub one link per chunk to shuffle."""
+        return contracted(contracted(links).repartition(tasks, "node").sortWithinPartitions("node"))
+
     with staging(edges.sparkSession) as stage:
-        links = stage(_small_star(links))
+        oriented = edges.selectExpr(f"greatest({first}, {second}) AS node", f"least({first}, {second}) AS parent")
+        links = stage(small_star(oriented))
         while not _all_stars(links):
-            links = stage(_small_star(_large_star(links)))
+            links = stage(small_star(_large_star(links)))
         centres = links.selectExpr("parent AS node", "parent").distinct()
         return materialize(links.union(centres).toDF("node", "component"))
 
@@ -40,12 +52,6 @@ def _large_star(links: DataFrame) -> DataFrame:
     return links.join(smallest, "parent", "left").selectExpr("node", "coalesce(grandparent, parent) AS parent")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Bring each node's parents together and join them up; a node with very many is spread over tasks."""
-    neighbourhoods = links.hint("rebalance", "node").sortWithinPartitions("node")
-    return neighbourhoods.mapInArrow(_contract_batches, "node bigint, parent bigint")
-
-
 def _all_stars(links: DataFrame) -> bool:
     """Whether no node has two parents, and none is both a child and a parent."""
     ends = links.selectExpr("stack(2, node, true, parent, false) AS (id, is_child)")
@@ -53,16 +59,29 @@ def _all_stars(links: DataFrame) -> bool:
     return roles.where("as_child > 0 AND in_all > 1").isEmpty()
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the links of each batch by stars that connect the same nodes."""
+def _contract_in_chunks(chunk_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold about ``chunk_edges`` links at a time. The last node stays, as its links may go on in the next chunk."""
+    chunk: list[pa.RecordBatch] = []
     for batch in batches:
-        ids, ends = np.unique(np.concatenate([column.to_numpy() for column in batch.columns]), return_inverse=True)
-        left, right = np.split(ends, 2)
-        root = np.arange(len(ids))
-        while not np.array_equal(left, right):
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(root, above := root[root]):
-                root = above
-            left, right = root[left], root[right]
-        children = root != np.arange(len(ids))
-        yield pa.record_batch([ids[children], ids[root[children]]], names=["node", "parent"])
+        chunk.append(batch)
+        if sum(map(len, chunk)) >= chunk_edges:
+            stars = _contract(chunk)
+            yield stars[:-1]
+            chunk = [stars[-1:]]
+    if chunk:
+        yield _contract(chunk)
+
+
+def _contract(links: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Replace links by stars that connect the same nodes."""
+    columns = [batch[end].to_numpy() for end in ("node", "parent") for batch in links]
+    ids, ends = np.unique(np.concatenate(columns), return_inverse=True)
+    left, right = np.split(ends, 2)
+    root = np.arange(len(ids))
+    while not np.array_equal(left, right):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+        left, right = root[left], root[right]
+    children = root != np.arange(len(ids))
+    return pa.record_batch([ids[children], ids[root[children]]], names=["node", "parent"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 # Spark cuts files into splits of at least 4 MiB, so with less than this half the cores would idle.
 _BYTES_PER_CORE = 2 * 1024 * 1024
+_MIN_TASK_BYTES = 32 * 1024
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
@@ -14,4 +15,5 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if estimated_bytes < cores * _BYTES_PER_CORE else rows
+    tasks = min(cores, estimated_bytes // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and estimated_bytes < cores * _BYTES_PER_CORE else rows

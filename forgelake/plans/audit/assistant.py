@@ -34,9 +34,9 @@ _SIDES = ("request", "response")
 def assistant_record_metadata(records: DataFrame) -> DataFrame:
     """The model, sizes and token counters of every request and response row."""
     return _measured(records).selectExpr(
-        *("document_id", "event_id", "platform_request_id", "event_timestamp", "assistant_record_type"),
-        *("user_id", "enterprise_id", "endpoint", "truncated", "model"),
-        *("requested_max_tokens", "request_message_count", "request_tool_count", *TOKEN_COUNTERS, "usage_complete"),
+        "document_id", "event_id", "platform_request_id", "event_timestamp", "assistant_record_type",
+        "user_id", "enterprise_id", "endpoint", "truncated", "model",
+        "requested_max_tokens", "request_message_count", "request_tool_count", *TOKEN_COUNTERS, "usage_complete",
     )
 
 

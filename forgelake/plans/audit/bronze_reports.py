@@ -20,8 +20,8 @@ def recent_audit_records(records: DataFrame, count: int = 100) -> DataFrame:
     """The newest records with their source file, without addresses or payloads."""
     newest = records.orderBy("event_timestamp", *COPY_ORDER, ascending=False).limit(count)
     return newest.selectExpr(
-        *("event_timestamp", "action", "actor", "organization", "repository", "operation_type"),
-        *("normalized_at", "source_object_key"),
+        "event_timestamp", "action", "actor", "organization", "repository", "operation_type",
+        "normalized_at", "source_object_key",
     )
 
 

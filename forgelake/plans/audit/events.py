@@ -28,15 +28,15 @@ _RENAMED = {
     "subject_user_login": "user_login",
 }
 CORE_COLUMNS = (
-    *("event_key", "document_id", "event_at", "action", "action_category", "action_name", "actor_id", "actor_login"),
-    *("organization_id", "organization_login", "repository_id", "repository_full_name"),
-    *("subject_user_id", "subject_user_login", "pull_request_id", "workflow_run_id", "request_id", "source_ip"),
-    *("payload_sha256", "raw_payload", "source_object_key", "schema_version", "normalized_at"),
+    "event_key", "document_id", "event_at", "action", "action_category", "action_name", "actor_id", "actor_login",
+    "organization_id", "organization_login", "repository_id", "repository_full_name",
+    "subject_user_id", "subject_user_login", "pull_request_id", "workflow_run_id", "request_id", "source_ip",
+    "payload_sha256", "raw_payload", "source_object_key", "schema_version", "normalized_at",
 )
 EVENT_COLUMNS = (
     *CORE_COLUMNS,
-    *("operation_type", "actor_is_bot", "business_id", "programmatic_access_type"),
-    *("request_method", "route", "status_code", "source_record_index", "source_object_version"),
+    "operation_type", "actor_is_bot", "business_id", "programmatic_access_type",
+    "request_method", "route", "status_code", "source_record_index", "source_object_version",
 )
 
 _CONFLICTING = "min(payload_sha256) != max(payload_sha256)"
@@ -121,7 +121,7 @@ def quarantine_entries(copies: DataFrame, tallies: DataFrame) -> DataFrame:
     return refused.selectExpr(
         f"{hash_key(*COPY_ORDER)} AS quarantine_id",
         "if(has_action, 'conflicting_payload_hash', 'missing_action') AS reason",
-        *("event_key", "payload_sha256", "source_bucket", *COPY_ORDER),
+        "event_key", "payload_sha256", "source_bucket", *COPY_ORDER,
     )
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from forgelake.plans.silver import Silver
 
 PUBLIC_COLUMNS = (
-    *("event_key", "event_at", "action", "operation_type", "organization_id", "repository_id"),
-    *("actor_is_bot", "request_method", "route", "status_code"),
+    "event_key", "event_at", "action", "operation_type", "organization_id", "repository_id",
+    "actor_is_bot", "request_method", "route", "status_code",
 )
 # Each token's source column and its kind. One kind shares its tokens: a person's is the same in both roles.
 _TOKENS = {

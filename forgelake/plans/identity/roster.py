@@ -64,7 +64,7 @@ def snapshot_status(pages: DataFrame) -> DataFrame:
     from an earlier, longer listing and are ignored.
     """
     facts = extract(pages, [text_list("users"), *map(variant, _TOTALS)], source="body").selectExpr(
-        *(*SNAPSHOT, "page_number", "http_status"),
+        *SNAPSHOT, "page_number", "http_status",
         "array_size(users) AS listed",
         *(
             f"nvl2({total}, struct(page_number, try_cast({total} AS int) AS seats), NULL) AS {total}"
@@ -95,9 +95,9 @@ def snapshot_status(pages: DataFrame) -> DataFrame:
 def license_summary(snapshots: DataFrame) -> DataFrame:
     """Seats purchased, consumed and free in the published rows of :func:`snapshot_status`."""
     return snapshots.where("status = 'published'").selectExpr(
-        *(*SNAPSHOT, *_TOTALS),
+        *SNAPSHOT, *_TOTALS,
         "try_subtract(total_seats_purchased, total_seats_consumed) AS seats_available",
-        *("user_count", "page_count"),
+        "user_count", "page_count",
     )
 
 
@@ -134,7 +134,7 @@ def inactive_licensed_users(
         .where(F.col("last_active_at").isNull() | (F.col("last_active_at") < as_of - inactive_after))
         .withColumn("as_of", F.lit(as_of))
         .selectExpr(
-            *("enterprise_slug", "login", "snapshot_date", "name", "license_type", "member_roles", "enterprise_roles"),
+            "enterprise_slug", "login", "snapshot_date", "name", "license_type", "member_roles", "enterprise_roles",
             "last_active_at",
             f"{seconds_between('last_active_at', 'as_of')} div 86400 AS inactive_days",
         )

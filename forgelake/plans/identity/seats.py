@@ -59,11 +59,13 @@ def seat_changes_daily(seats: DataFrame, idle_after: timedelta = IDLE_AFTER) ->
         newest="max(struct(last_listed, seats))",
     )
     before = "OVER (PARTITION BY organization_id ORDER BY snapshot_day)"
-    compared = days.selectExpr("*", f"lag(snapshot_day) {before} AS previous_day", f"lag(seats) {before} AS seats_before")
+    compared = days.selectExpr(
+        "*", f"lag(snapshot_day) {before} AS previous_day", f"lag(seats) {before} AS seats_before"
+    )
     stayed = "CASE WHEN newest.last_listed = previous_day THEN newest.seats WHEN previous_day IS NOT NULL THEN 0 END"
     return compared.selectExpr(
-        *(*SEAT_DAY, "previous_day", "seats"),
+        *SEAT_DAY, "previous_day", "seats",
         f"seats - {stayed} AS added",
         f"seats_before - {stayed} AS removed",
-        *("inactive", "pending_cancellation"),
+        "inactive", "pending_cancellation",
     )

@@ -25,10 +25,10 @@ def enterprise_adoption_daily(silver: Silver) -> DataFrame:
     totals = _daily_totals(
         silver,
         *(f"{period}_active_users" for period in PERIODS),
-        *("user_initiated_interaction_count", "code_generation_activity_count", "code_acceptance_activity_count"),
-        *("loc_added_sum", "loc_deleted_sum"),
+        "user_initiated_interaction_count", "code_generation_activity_count", "code_acceptance_activity_count",
+        "loc_added_sum", "loc_deleted_sum",
         *(f"daily_active_{surface}_users" for surface in surfaces),
-        *("missing_client_telemetry_user_count", "below_usage_metrics_minimum_user_count"),
+        "missing_client_telemetry_user_count", "below_usage_metrics_minimum_user_count",
         *(f"pull_requests_{step}{author}" for step in ("created", "reviewed") for author in ("", "_by_assistant")),
     )
     return totals.selectExpr(

@@ -33,7 +33,7 @@ def client_model_traffic(silver: Silver) -> DataFrame:
     """Each enterprise's daily traffic by client, model and selection mode, entry by entry."""
     clients = _clients(silver.usage(ENTERPRISES, "enterprise_id", _CLIENT_LIST), text_list("models", "totals_by_model"))
     fields = (
-        *(text("model"), text("model_selection_mode"), bigint("request_count"), *_TOKENS),
+        text("model"), text("model_selection_mode"), bigint("request_count"), *_TOKENS,
         double("avg_tokens_per_request", "token_usage.avg_tokens_per_request"),
     )
     return explode_list(clients, "models", fields, "model_position").select(

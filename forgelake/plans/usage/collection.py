@@ -67,7 +67,7 @@ def task_status(tasks: DataFrame, downloads: DataFrame) -> DataFrame:
     arrived = summarize(downloads, TASK, failed=f"bool_or({_HTTP_ERROR})", stored="count(content)")
     status = first_label({"missing": "stored IS NULL", "failed": "failed", "no_data": "stored = 0"}, "landed")
     return tasks.join(arrived, list(TASK), "left").selectExpr(
-        *("enterprise_slug", "collection_date", "source", "report_type", "report_day"),
+        "enterprise_slug", "collection_date", "source", "report_type", "report_day",
         f"{status} AS status",
         "coalesce(stored, 0) AS files",
     )
@@ -88,7 +88,7 @@ def archived_files(unpacked: DataFrame) -> DataFrame:
 
 
 def manifests(unpacked: DataFrame, source: str) -> DataFrame:
-    """The outcome of each task, with the place of its first malformed line."""
+    """The outcome of each task, with the place of its first malformed line and a fingerprint of its downloads."""
     tasks = summarize(
         unpacked.where("is_file"),
         TASK,
@@ -96,6 +96,7 @@ def manifests(unpacked: DataFrame, source: str) -> DataFrame:
         file_count="count(stored_bytes)",
         stored_bytes="coalesce(sum(stored_bytes), 0)",
         records="sum(record_count)",
+        fingerprint="bit_xor(xxhash64(file_index, sha256, http_status, collected_at))",
         bad="min(struct(file_index, bad_line_number)) FILTER (WHERE stored_bytes IS NOT NULL AND record_count IS NULL)",
     )
     statuses = {
@@ -106,10 +107,11 @@ def manifests(unpacked: DataFrame, source: str) -> DataFrame:
         "invalid_content": "bad IS NOT NULL",
     }
     return tasks.selectExpr("*", f"{first_label(statuses, 'collected')} AS status").selectExpr(
-        *(*TASK, "status", "file_count", "stored_bytes"),
+        *TASK, "status", "file_count", "stored_bytes",
         "CASE status WHEN 'collected' THEN records WHEN 'no_data' THEN 0 END AS record_count",
         "if(status = 'invalid_content', bad.file_index, NULL) AS bad_file_index",
         "if(status = 'invalid_content', bad.bad_line_number, NULL) AS bad_line_number",
+        "fingerprint",
     )
 
 
@@ -133,8 +135,8 @@ def envelopes(unpacked: DataFrame, outcomes: DataFrame, source: str) -> DataFram
     before = f"sum(record_count) OVER (PARTITION BY {', '.join(TASK)} ORDER BY file_index) - record_count"
     offsets = (
         unpacked.where("is_file")
-        .join(outcomes.where("status = 'collected'"), list(TASK), "left_semi")
-        .selectExpr(*TASK, "file_index", f"{before} AS records_before")
+        .join(outcomes.where("status = 'collected'").select(*TASK, "fingerprint"), list(TASK))
+        .selectExpr(*TASK, "fingerprint", "file_index", f"{before} AS records_before")
     )
     records = unpacked.where("NOT is_file").join(offsets, [*TASK, "file_index"])
     described, columns = _billing_columns(records) if source == "billing" else _usage_columns(records)
@@ -147,6 +149,7 @@ def envelopes(unpacked: DataFrame, outcomes: DataFrame, source: str) -> DataFram
         "date_format(collected_at, \"yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX\") AS collected_at",
         *columns,
         "raw_payload",
+        "fingerprint",
         *folder_columns("report_day", "year", "month", "day"),
     )
 

@@ -112,7 +112,10 @@ def triage(envelopes: DataFrame, source: str, run: str = ONE_RUN) -> DataFrame:
     has_two_turns = "untimed IS NOT NULL AND newest.collected_at IS NOT NULL"
     turns = f"if({has_two_turns}, array(untimed, newest), array(nvl(untimed, newest)))"
     return groups.selectExpr("copies", f"posexplode({turns}) AS (turn, record)").selectExpr(
-        "record.*", "turn", "if(turn = 0, copies, 0) AS copies", "nvl2(record.fault, 'rejected', record.table_name) AS bin"
+        "record.*",
+        "turn",
+        "if(turn = 0, copies, 0) AS copies",
+        "nvl2(record.fault, 'rejected', record.table_name) AS bin",
     )
 
 
@@ -124,7 +127,9 @@ def table_rows(triaged: DataFrame, table: UsageTable, turn: int) -> DataFrame:
 
 def counts(triaged: Mapping[str, DataFrame]) -> DataFrame:
     """One row with the envelopes of each source, the faulty ones, and the records of each table."""
-    parts = (rows.selectExpr(f"{quoted(source)} AS source", "bin", "turn", "copies") for source, rows in triaged.items())
+    parts = (
+        rows.selectExpr(f"{quoted(source)} AS source", "bin", "turn", "copies") for source, rows in triaged.items()
+    )
     return summarize(
         reduce(DataFrame.union, parts),
         [],
@@ -155,8 +160,8 @@ def quarantine_entries(checked: DataFrame, source: str) -> DataFrame:
     )
     return entries.selectExpr(
         f"{hash_key(*identity)} AS quarantine_id",
-        *("source", "report_type", "report_day", "collection_date", "reason"),
-        *("raw_payload", "bronze_object_path", "records"),
+        "source", "report_type", "report_day", "collection_date", "reason",
+        "raw_payload", "bronze_object_path", "records",
     )
 
 

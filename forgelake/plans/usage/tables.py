@@ -132,9 +132,9 @@ BILLING = UsageTable(
     key="billing_usage_key",
     key_parts=("enterprise_slug", "report_type", "report_day", *_BILLED_ITEM, "cost_center_id"),
     columns=(
-        *("report_type", "enterprise_slug", *_BILLED_ITEM),
+        "report_type", "enterprise_slug", *_BILLED_ITEM,
         *(f"{money(amount)} AS {amount}" for amount in BILLED_AMOUNTS),
-        *("cost_center_id", "cost_center_name"),
+        "cost_center_id", "cost_center_name",
     ),
 )
 
@@ -145,7 +145,7 @@ ENTERPRISES = UsageTable(
     key="enterprise_usage_key",
     key_parts=("enterprise_id", "report_day"),
     columns=(
-        *("enterprise_slug", "enterprise_id"),
+        "enterprise_slug", "enterprise_id",
         bigint("missing_client_telemetry_user_count"),
         bigint("below_usage_metrics_minimum_user_count"),
         *(bigint(f"{period}_{audience}_users") for audience in _AUDIENCES for period in PERIODS),
@@ -166,7 +166,7 @@ USERS = UsageTable(
     key="user_usage_key",
     key_parts=("enterprise_id", "report_day", "user_id"),
     columns=(
-        *("enterprise_slug", "enterprise_id", "user_id", "user_login"),
+        "enterprise_slug", "enterprise_id", "user_id", "user_login",
         decimal("ai_credits_used"),
         boolean("client_telemetry_present"),
         json_text("usage_metrics_requirements_json", "usage_metrics_requirements"),
@@ -200,7 +200,7 @@ REPOSITORIES = UsageTable(
     key="repository_usage_key",
     key_parts=("enterprise_id", "report_day", "repository_id"),
     columns=(
-        *("enterprise_slug", "enterprise_id", text("organization_id"), "repository_id"),
+        "enterprise_slug", "enterprise_id", text("organization_id"), "repository_id",
         text("repository_owner", "repo_owner_name"),
         text("repository_name", "repo_name"),
         "concat_ws('/', repository_owner, repository_name) AS repository_full_name",
@@ -226,8 +226,8 @@ MEMBERSHIPS = UsageTable(
     key="user_team_membership_key",
     key_parts=("enterprise_id", "report_day", "user_id", "team_id"),
     columns=(
-        *("enterprise_slug", "enterprise_id", text("organization_id")),
-        *("user_id", "user_login", "team_id", "team_slug"),
+        "enterprise_slug", "enterprise_id", text("organization_id"),
+        "user_id", "user_login", "team_id", "team_slug",
     ),
 )
 

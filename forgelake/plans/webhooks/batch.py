@@ -15,7 +15,14 @@ from forgelake.functions.text import first_label, hash_key, quoted
 from forgelake.functions.times import FOLDER_DAY
 from forgelake.operators.grouping import latest_by, summarize
 from forgelake.operators.joins import possibly_among
-from forgelake.plans.webhooks.deliveries import COMMON_FIELDS, DELIVERY_ID, EVENT_COLUMNS, collapse, family_rows, validate
+from forgelake.plans.webhooks.deliveries import (
+    COMMON_FIELDS,
+    DELIVERY_ID,
+    EVENT_COLUMNS,
+    collapse,
+    family_rows,
+    validate,
+)
 from forgelake.plans.webhooks.families import FAMILIES, Family
 
 BATCH_CONFLICT = "conflicting_payload_hash"
@@ -43,7 +50,7 @@ def triage(bronze: DataFrame) -> DataFrame:
     reason = f"coalesce(fault, if(conflicting, '{BATCH_CONFLICT}', NULL))"
     bins = {"rejected": f"{reason} IS NOT NULL", **{family.table: family.selector for family in FAMILIES}}
     return collapse(checked, [*_CANDIDATE, "_faulty_row"], [*EVENT_COLUMNS, "fault"]).selectExpr(
-        *("run_month", *EVENT_COLUMNS, "row_index", "copies"),
+        "run_month", *EVENT_COLUMNS, "row_index", "copies",
         f"{reason} AS reason",
         f"{first_label(bins, 'other')} AS bin",
     )
@@ -78,7 +85,9 @@ def judge(candidates: DataFrame, events: DataFrame) -> DataFrame:
 
     Each has its ``outcome``, and is ``withheld`` if it conflicts or a later run overwrites it.
     """
-    stored = possibly_among(events.select("delivery_id", *_STORED_COPY), "delivery_id", candidates.select("delivery_id"))
+    stored = possibly_among(
+        events.select("delivery_id", *_STORED_COPY), "delivery_id", candidates.select("delivery_id")
+    )
     history = candidates.select(*_CANDIDATE, *_STORED_COPY).unionByName(stored, allowMissingColumns=True)
     in_turn = "ORDER BY run_month != 'none' NULLS FIRST, run_month"
     same_payload = f"OVER (PARTITION BY delivery_id, payload_sha256 {in_turn})"
@@ -134,7 +143,13 @@ class Batch:
             target_conflicts="count_if(outcome = 'canonical_conflict')",
             quarantined_rows="count(quarantine_id)",
             **{family.metric: f"count_if({is_stored} AND bin = {quoted(family.table)})" for family in FAMILIES},
-            **{f"{outcome}_rows": f"count_if(outcome = '{outcome}')" for outcome in ("inserted", "updated", "unchanged")},
+            **{
+                f"{outcome}_rows": f"count_if(outcome = '{outcome}')" for outcome in (
+                    "inserted",
+                    "updated",
+                    "unchanged",
+                )
+            },
         )
 
     def outcomes(self, events: DataFrame) -> DataFrame:
@@ -144,7 +159,9 @@ class Batch:
             .select(*_CANDIDATE, "reason")
             .join(self.verdicts, _CANDIDATE, "left")
             .join(possibly_among(events, "delivery_id", self.triaged.select("delivery_id")), "delivery_id", "left")
-            .selectExpr("delivery_id", "nvl2(reason, 'batch_conflict', nvl(outcome, 'inserted')) AS outcome", *_STORED_COPY)
+            .selectExpr(
+                "delivery_id", "nvl2(reason, 'batch_conflict', nvl(outcome, 'inserted')) AS outcome", *_STORED_COPY
+            )
         )
 
     def _accepted(self, bins: str) -> DataFrame:

@@ -54,7 +54,9 @@ def webhook_bronze_profile(bronze: DataFrame) -> DataFrame:
 
 def duplicate_deliveries(bronze: DataFrame) -> DataFrame:
     """Ids, exactly as written, that occur more than once, with their payload versions and files."""
-    copies = bronze.selectExpr("id AS delivery_id", "nvl2(raw_payload, xxhash64(raw_payload), NULL) AS hash", "object_path")
+    copies = bronze.selectExpr(
+        "id AS delivery_id", "nvl2(raw_payload, xxhash64(raw_payload), NULL) AS hash", "object_path"
+    )
     return summarize(
         repeated(copies, "delivery_id"),
         ["delivery_id"],

@@ -22,8 +22,8 @@ def push_commits(silver: Silver) -> DataFrame:
     )
     commits = explode_list(pushes, "elements", fields).where("commit_sha IS NOT NULL")
     return earliest_by(commits, ["delivery_id", "commit_sha"], ["position"]).selectExpr(
-        *("delivery_id", "commit_sha", "position", "repository_id", "ref"),
-        *("message", "committed_at", "is_distinct", "author_login", "event_at"),
+        "delivery_id", "commit_sha", "position", "repository_id", "ref",
+        "message", "committed_at", "is_distinct", "author_login", "event_at",
     )
 
 

@@ -43,14 +43,14 @@ COMMON_FIELDS = (
 # The columns that every selection of deliveries has.
 CORE_COLUMNS = ("delivery_id", "event_type", "action", "received_at", "event_at")
 EVENT_COLUMNS = (
-    *("delivery_id", "event_type", "action", "event_family", "received_at", "received_at_precision", "event_at"),
+    "delivery_id", "event_type", "action", "event_family", "received_at", "received_at_precision", "event_at",
     *names(COMMON_FIELDS),
-    *("trust_state", "signature_valid", "payload_version", "payload_sha256", "raw_payload", "bronze_object_path"),
+    "trust_state", "signature_valid", "payload_version", "payload_sha256", "raw_payload", "bronze_object_path",
 )
 _FAMILY_COLUMNS = (
     *CORE_COLUMNS,
     *(name for name in names(COMMON_FIELDS) if name != "repository_visibility"),
-    *("payload_version", "payload_sha256", "bronze_object_path"),
+    "payload_version", "payload_sha256", "bronze_object_path",
 )
 
 _COPY_ORDER = ("received_at", "bronze_object_path", "row_index")

@@ -29,7 +29,7 @@ def screen_requests(requests: DataFrame) -> DataFrame:
     # The JVM's decoder lets signed escapes through and repairs broken UTF-8; both are rejected here.
     bad_escape = (
         f"raw_payload IS NULL OR {form_value} RLIKE '%(?![0-9A-Fa-f]{{2}})' "
-        rf"OR regexp_count(raw_payload, '�') > regexp_count({form_value}, '(?i)%EF%BF%BD|�')"
+        rf"OR regexp_count(raw_payload, '\uFFFD') > regexp_count({form_value}, '(?i)%EF%BF%BD|\uFFFD')"
     )
     reasons = {
         "unsupported_media_type": none_of("media_type", (JSON, FORM)),
@@ -61,7 +61,7 @@ def accepted_deliveries(screened: DataFrame) -> DataFrame:
 def rejected_requests(screened: DataFrame) -> DataFrame:
     """Rejected requests as they came, with their reason, so that they can be repaired and sent again."""
     return screened.where("reason IS NOT NULL").selectExpr(
-        *("request_id", "request_time_epoch_ms", "content_type", "delivery_header", "event_header", "body", "reason"),
+        "request_id", "request_time_epoch_ms", "content_type", "delivery_header", "event_header", "body", "reason",
         *_arrival_folders(),
     )
 

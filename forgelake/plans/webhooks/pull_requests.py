@@ -22,8 +22,8 @@ def current_states(silver: Silver, *columns: str) -> DataFrame:
 def pull_requests_current(silver: Silver) -> DataFrame:
     """The latest known state of each pull request."""
     state = (
-        *("repository_id", "pull_request_number", "title", "state", "draft", "merged", "author_id"),
-        *("additions", "deletions", "commits", "created_at"),
+        "repository_id", "pull_request_number", "title", "state", "draft", "merged", "author_id",
+        "additions", "deletions", "commits", "created_at",
     )
     return current_states(silver, *state, "closed_at", "merged_at").selectExpr(
         "pull_request_id", "delivery_id", "action", *state, "updated_at", "closed_at", "merged_at", "received_at"

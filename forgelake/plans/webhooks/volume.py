@@ -19,7 +19,7 @@ def receipt_facts(bronze: DataFrame) -> DataFrame:
         .where("received_at IS NOT NULL")
         .selectExpr(
             "date_trunc('hour', received_at) AS received_hour",
-            *("organization_login", "event_type", "action", "delivery_id", "repository_id", "sender_id"),
+            "organization_login", "event_type", "action", "delivery_id", "repository_id", "sender_id",
             "fault IS NOT NULL AS faulty",
             "bigint(octet_length(raw_payload)) AS payload_bytes",
         )

@@ -67,7 +67,9 @@ def audit_conflict_merge_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Stream audit events into a table of first copies, flagged where a later payload differs."""
     warehouse = new_warehouse(spark)
     streams.merge_first_copies(stream_export(spark, data_dir, "audit_records"), warehouse, new_checkpoint(spark))
-    return warehouse.read("audit_first_copies").drop("source_object_key", "source_record_index", "source_object_version")
+    return warehouse.read("audit_first_copies").drop(
+        "source_object_key", "source_record_index", "source_object_version"
+    )
 
 
 def audit_horizon_dedup_stream(spark: SparkSession, data_dir: str, horizon: timedelta = streams.HORIZON) -> DataFrame:

@@ -199,7 +199,7 @@ def _collected(spark: SparkSession, data_dir: str, source: str, *columns: str) -
     bronze = CollectedFolder(spark, work_folder(spark, "bronze"), source)
     collection.collect(read_export(spark, data_dir, "report_downloads"), bronze, new_warehouse(spark), Run.start())
     return bronze.read().selectExpr(
-        *("enterprise_slug", "collection_id", "report_type"),
+        "enterprise_slug", "collection_id", "report_type",
         *(f"date({day}) AS {day}" for day in ("report_day", "collection_date")),
         "timestamp(collected_at) AS collected_at",
         *columns,
@@ -210,7 +210,7 @@ def _collected(spark: SparkSession, data_dir: str, source: str, *columns: str) -
 def _manifests(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     bronze = CollectedFolder(spark, work_folder(spark, "bronze"), source)
     collection.inspect(read_export(spark, data_dir, "report_downloads"), bronze, Run.start())
-    return bronze.manifests.read().drop("source", "output", "processing_run_id", "noted_at")
+    return bronze.manifests.read().drop("source", "fingerprint", "output", "processing_run_id", "noted_at")
 
 
 def _usage_table(spark: SparkSession, data_dir: str, table: tables.UsageTable) -> DataFrame:

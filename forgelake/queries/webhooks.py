@@ -31,9 +31,9 @@ def webhook_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = stream_export(spark, data_dir, "webhook_requests")
     streams.ingest_requests(requests, f"{lake}/bronze", f"{lake}/errors", new_checkpoint(spark))
     return WEBHOOKS.read(spark, f"{lake}/bronze").selectExpr(
-        *("id", "request_id", "received_at_epoch_ms", "event_type", "action"),
-        *("repository.id AS repository_id", "repository.full_name AS repository_full_name"),
-        *("sender.id AS sender_id", "sender.login AS sender_login", "raw_payload", "year", "month", "day"),
+        "id", "request_id", "received_at_epoch_ms", "event_type", "action",
+        "repository.id AS repository_id", "repository.full_name AS repository_full_name",
+        "sender.id AS sender_id", "sender.login AS sender_login", "raw_payload", "year", "month", "day",
     )
 
 
@@ -49,8 +49,8 @@ def webhook_silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     streams.load_silver(stream_export(spark, data_dir, "webhook_deliveries"), warehouse, new_checkpoint(spark))
     return warehouse.read("events").select(
-        *("delivery_id", "event_type", "action", "event_family", "received_at", "event_at", "repository_id"),
-        *("payload_sha256", "bronze_object_path"),
+        "delivery_id", "event_type", "action", "event_family", "received_at", "event_at", "repository_id",
+        "payload_sha256", "bronze_object_path",
     )
 
 

@@ -15,13 +15,14 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     # The default INT96 timestamps carry no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A few shuffled kilobytes can stand for much work: gzip objects to unpack, day folders to write.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     # Split a hot join key even where an aggregate on the same key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let adaptive execution work below a cached result too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 _SINGLE_MACHINE_DEFAULTS = {
+    # A few shuffled kilobytes can stand for much work: gzip objects to unpack, day folders to write.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     # Listing a local disk is quicker than scheduling one task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
@@ -46,7 +47,10 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare any session for the library. Days and hours are UTC throughout."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    defaults = _DEFAULTS | (_SINGLE_MACHINE_DEFAULTS if _on_one_machine(spark) else {})
+    defaults = _DEFAULTS
+    if _on_one_machine(spark):
+        defaults = defaults | _SINGLE_MACHINE_DEFAULTS
+        _skip_checksum_files(spark)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -80,3 +84,10 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 def _on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
+
+
+def _skip_checksum_files(spark: SparkSession) -> None:
+    """On a local disk Hadoop adds a ``.crc`` file to each file, which nearly doubles the cost of a small one."""
+    context = spark.sparkContext
+    file_systems = getattr(context._jvm, "org.apache.hadoop.fs.FileSystem")
+    file_systems.getLocal(context._jsc.hadoopConfiguration()).setWriteChecksum(False)

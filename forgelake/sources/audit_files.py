@@ -6,33 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.functions.text import quoted
 from forgelake.session import configure
+from forgelake.sources.schemas import BINARY_FILES
 from forgelake.storage.files import Folder
 
 AUDIT_SUFFIX = ".json.log.gz"
 MAX_STORED_BYTES = 20 * 1024 * 1024
 
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{AUDIT_SUFFIX}"}
+# Spark applies filters on this metadata column while listing, but those on ``path`` only after reading.
+_FILE_PATH = "url_decode(replace(regexp_replace(_metadata.file_path, '^[^:]+:(//[^/]*)?', ''), '+', '%2B'))"
 
 
-def read_audit_files(spark: SparkSession, path: str, max_bytes: int = MAX_STORED_BYTES) -> DataFrame:
-    """One notice per audit file below ``path``. Files over ``max_bytes`` are listed but not opened."""
-    files = configure(spark).read.load(str(path), "binaryFile", FILE_SCHEMA, **_OPTIONS)
-    return _as_notices(files, Folder(spark, path).uri(), max_bytes)
+def read_audit_files(spark: SparkSession, path: str, below: str = "", max_bytes: int = MAX_STORED_BYTES) -> DataFrame:
+    """One notice per audit file in ``path``, or only in its subfolder ``below``.
+
+    Files over ``max_bytes`` are listed but not opened.
+    """
+    root = Folder(configure(spark), path)
+    folders = [f"{root.path}/{below}"] if root.exists(below) else []
+    return _as_notices(spark.read.load(folders, "binaryFile", BINARY_FILES, **_OPTIONS), root, max_bytes)
 
 
 def stream_audit_files(spark: SparkSession, path: str, max_bytes: int = MAX_STORED_BYTES) -> DataFrame:
     """Like :func:`read_audit_files`, as a stream of the files that are new to a checkpoint."""
-    files = configure(spark).readStream.load(str(path), "binaryFile", FILE_SCHEMA, maxFileAge="36500d", **_OPTIONS)
-    return _as_notices(files, Folder(spark, path).uri(), max_bytes)
+    root = Folder(configure(spark), path)
+    files = spark.readStream.load(root.path, "binaryFile", BINARY_FILES, maxFileAge="36500d", **_OPTIONS)
+    return _as_notices(files, root, max_bytes)
 
 
-def _as_notices(files: DataFrame, root: str, max_bytes: int) -> DataFrame:
+def _as_notices(files: DataFrame, root: Folder, max_bytes: int) -> DataFrame:
     """The key is the path below the root; a plain file's version is the time it was written."""
     notice = [
-        f"substr(path, {len(root) + 2}) AS object_key",
-        "cast(unix_millis(modificationTime) AS string) AS version_id",
-        f"{quoted(root)} AS bucket",
+        f"substr({_FILE_PATH}, {len(root.absolute_path()) + 2}) AS object_key",
+        "string(unix_millis(modificationTime)) AS version_id",
+        f"{quoted(root.uri())} AS bucket",
         "length AS size_bytes",
         "modificationTime AS arrived_at",
     ]

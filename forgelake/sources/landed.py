@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.session import configure
-from forgelake.sources.audit_files import FILE_SCHEMA
+from forgelake.sources.schemas import BINARY_FILES
 
 _STATUS = r"nvl(try_cast(regexp_extract(path, r'/status-(\d{3})[^/]*$') AS int), 200)"
 _NUMBER = r"try_cast(regexp_extract(regexp_replace(path, r'/status-\d{3}', '/'), r'(\d+)[^\d/]*$') AS int)"
@@ -18,7 +18,9 @@ _NUMBER = r"try_cast(regexp_extract(regexp_replace(path, r'/status-\d{3}', '/'),
 def read_report_archive(spark: SparkSession, path: str) -> DataFrame:
     """Report downloads from ``enterprise_slug=/source=/report_type=/report_day=/collection_date=`` folders."""
     task = "enterprise_slug string, source string, report_type string, report_day date, collection_date date"
-    return _files(spark, path, task, f"nvl({_NUMBER}, 0) AS file_index", "if(http_status = 200, content, NULL) AS content")
+    return _files(
+        spark, path, task, f"nvl({_NUMBER}, 0) AS file_index", "if(http_status = 200, content, NULL) AS content"
+    )
 
 
 def read_roster_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -28,7 +30,7 @@ def read_roster_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, path: str, folders: str, *columns: str) -> DataFrame:
-    files = configure(spark).read.load(str(path), "binaryFile", f"{FILE_SCHEMA}, {folders}")
+    files = configure(spark).read.load(str(path), "binaryFile", f"{BINARY_FILES}, {folders}")
     return files.selectExpr(
         "* EXCEPT (path, modificationTime, length, content)",
         "modificationTime AS collected_at",

@@ -89,6 +89,9 @@ SEAT_SNAPSHOTS = """
     pending_cancellation_date date, last_activity_at timestamp, last_activity_editor string
 """
 
+# A file that is read whole.
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 BY_TABLE = {
     "webhook_requests": WEBHOOK_REQUESTS,
     "webhook_deliveries": WEBHOOK_DELIVERIES,

@@ -1,9 +1,9 @@
 """A bronze folder of collected reports, in which a retried task replaces its own output and no other.
 
-Each attempt at a task writes JSON lines to a folder of its own,
-``year=/month=/day=/report_type=/output=<enterprise>_<collection date>_<attempt>``, and the task's
-manifest row then names it. Replacing that one row switches readers from the old output to the new
-one at once, also where the new one has no records; no file is overwritten.
+Each attempt at a task writes JSON lines to a folder of its own, ``year=/month=/day=/report_type=/
+output=<enterprise>_<collection date>_<attempt>_<fingerprint>``, and the task's manifest row then names
+it. Replacing that one row switches readers from the old output to the new one at once, also where the
+new one has no records; no file is overwritten.
 """
 
 from __future__ import annotations
@@ -44,12 +44,20 @@ class CollectedFolder:
         current = self.manifests.read().selectExpr("report_type", "string(report_day) AS report_day", "output")
         return envelopes.join(current, current.columns, "left_semi").select(envelopes.columns)
 
+    def still_to_publish(self, outcomes: DataFrame) -> DataFrame:
+        """The tasks among ``outcomes`` whose current output was not made from the very same downloads."""
+        if self.manifests.is_empty():
+            return outcomes
+        made_from = self.manifests.read().where("endswith(output, hex(fingerprint))")
+        return join_null_safe(outcomes, made_from, [*TASK, "fingerprint"], "left_anti")
+
     def publish(self, envelopes: DataFrame, outcomes: DataFrame, run: Run) -> None:
         """Write the envelopes of some tasks, then point the manifests of those that succeeded at them."""
-        attempt = f"{run.at:%Y%m%dT%H%M%S%f}{uuid.uuid4().hex[:8]}"
-        output = f"concat_ws('_', enterprise_slug, collection_date, '{attempt}')"
-        named = envelopes.selectExpr("*", f"{output} AS output").hint("rebalance", *_REPORT_FOLDERS)
-        named.write.partitionBy(*_REPORT_FOLDERS, "output").json(self.path, mode="append")
+        attempt = f"{run.at:%Y%m%dT%H%M%S%f}{uuid.uuid4().hex[:4]}"
+        output = f"concat_ws('_', enterprise_slug, collection_date, '{attempt}', hex(fingerprint))"
+        named = envelopes.selectExpr("* EXCEPT (fingerprint)", f"{output} AS output")
+        writer = named.hint("rebalance", *_REPORT_FOLDERS).write.partitionBy(*_REPORT_FOLDERS, "output")
+        writer.json(self.path, mode="append")
         self.note_outcomes(outcomes, run, f"nvl2(record_count, {output}, NULL)")
 
     def note_outcomes(self, outcomes: DataFrame, run: Run, output: str = "string(NULL)") -> None:

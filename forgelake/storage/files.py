@@ -19,9 +19,13 @@ class Folder:
         self._fs = self._at("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
-        """The folder's absolute address, as Spark spells it in file names."""
+        """The folder's absolute address."""
         return self._fs.makeQualified(self._at("")).toString()
 
+    def absolute_path(self) -> str:
+        """The same without its scheme and host."""
+        return self._fs.makeQualified(self._at("")).toUri().getPath().rstrip("/")
+
     def exists(self, name: str = "") -> bool:
         """Whether a file or folder exists; by default this one."""
         return self._fs.exists(self._at(name))

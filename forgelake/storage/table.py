@@ -86,6 +86,7 @@ class Table:
         self.data = Folder(spark, f"{self.path}/data")
         self.own_segments: set[str] = set()
         self._versions = Folder(spark, f"{self.path}/_versions")
+        self._last_seen = 0
         self._held: list[Callable[[], None]] | None = None
 
     @classmethod
@@ -101,10 +102,10 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one. Version 0 is the table before its first write."""
         if number is None:
-            number = max((int(name.removesuffix(".json")) for name in self._versions.children()), default=0)
+            number = self._newest_number()
         if number == 0:
             return Version()
-        entry = self._versions.read_json(f"{number:010d}.json")
+        entry = self._versions.read_json(_version_file(number))
         schema = StructType.fromJson(entry["schema"])
         return Version(number, schema, tuple(entry["segments"]), entry["marks"], entry["published_at"])
 
@@ -241,7 +242,7 @@ class Table:
 
         def announce() -> None:
             try:
-                self._versions.publish_json(f"{base.number + 1:010d}.json", {**entry, "published_at": time.time()})
+                self._versions.publish_json(_version_file(base.number + 1), {**entry, "published_at": time.time()})
             except FileExistsError as error:
                 raise ConcurrentWriteError(f"{self.path} changed while this write was prepared") from error
 
@@ -259,6 +260,14 @@ class Table:
         finally:
             self._held = None
 
+    def _newest_number(self) -> int:
+        """The history is listed only once; after that, it is enough to look for the next version."""
+        number = self._last_seen or max((int(name.partition(".")[0]) for name in self._versions.children()), default=0)
+        while self._versions.exists(_version_file(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
+
     def _existing_version(self) -> Version:
         version = self.version()
         if version.number == 0:
@@ -343,6 +352,10 @@ def segment_day(segment: str) -> str | None:
     return None if day in ("", _NULL_DAY) else day
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _widened(stored: StructType, incoming: StructType) -> StructType:
     types = {column.name: column.dataType.simpleString() for column in stored}
     for column in incoming:

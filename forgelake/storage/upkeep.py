@@ -83,7 +83,9 @@ def expire_versions(table: Table, window: timedelta = ROLLBACK_WINDOW, keep_last
         raise ValueError("the current version cannot expire")
     cutoff = time.time() - window.total_seconds()
     retained = [current := table.version()]
-    while current.retains(retained[-1].number - 1) and (len(retained) < keep_last or retained[-1].published_at > cutoff):
+    while current.retains(retained[-1].number - 1) and (
+        len(retained) < keep_last or retained[-1].published_at > cutoff
+    ):
         retained.append(table.version(retained[-1].number - 1))
     if current.retains(retained[-1].number - 1):
         table.publish(current, marks={OLDEST_VERSION: retained[-1].number})

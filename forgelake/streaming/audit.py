@@ -34,12 +34,16 @@ def load_silver(records: DataFrame, warehouse: Warehouse, checkpoint: str) -> No
 
 def merge_first_copies(records: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
     """Keep each event's first copy for good, and flag the event once another payload turns up."""
-    _fold_into(warehouse.table("audit_first_copies"), events.as_first_copies(records), events.keep_first_copies, checkpoint)
+    _fold_into(
+        warehouse.table("audit_first_copies"), events.as_first_copies(records), events.keep_first_copies, checkpoint
+    )
 
 
 def pair_exchanges(records: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
     """Pair assistant requests with their responses. A lone side waits in the table for as long as it takes."""
-    _fold_into(warehouse.table("assistant_exchanges"), assistant.as_exchanges(records), assistant.pair_sides, checkpoint)
+    _fold_into(
+        warehouse.table("assistant_exchanges"), assistant.as_exchanges(records), assistant.pair_sides, checkpoint
+    )
 
 
 def drop_redeliveries(records: DataFrame, output_path: str, checkpoint: str, horizon: timedelta = HORIZON) -> None:

@@ -26,8 +26,8 @@ from forgelake.storage.table import Layout, Table
 
 QUARANTINES = ("quarantined_events", "quarantined_records", "quarantined_audit_records")
 DAILY_GOLD = (
-    *("repository_activity_daily", "actions_usage_daily", "pull_request_flow_daily", "security_alert_activity_daily"),
-    *("privileged_changes_daily", "repository_governance_daily", "git_activity_daily", "pr_audit_correlation_daily"),
+    "repository_activity_daily", "actions_usage_daily", "pull_request_flow_daily", "security_alert_activity_daily",
+    "privileged_changes_daily", "repository_governance_daily", "git_activity_daily", "pr_audit_correlation_daily",
 )
 
 

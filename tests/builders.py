@@ -105,7 +105,9 @@ def audit_object(name: str, text: str = "[]", **columns) -> dict:
     }
 
 
-def envelope(report_type: str | None, payload, collected: str = "09-05 08:00", report: str = "09-01", **columns) -> dict:
+def envelope(
+    report_type: str | None, payload, collected: str = "09-05 08:00", report: str = "09-01", **columns
+) -> dict:
     """A billing or usage envelope; columns of the other source are ignored."""
     position = next(_serial)
     return {
@@ -173,7 +175,9 @@ def land(root: Path, table: str, *rows: dict, without: Iterable[str] = ()) -> Pa
     folder = root.joinpath(*(f"{name}={first[name]}" for name in _FOLDER_COLUMNS if name in first))
     folder.mkdir(parents=True, exist_ok=True)
     data = arrow_table(table, rows)
-    data = data.drop_columns([name for name in (*_FOLDER_COLUMNS, *_FILE_COLUMNS, *without) if name in data.schema.names])
+    data = data.drop_columns(
+        [name for name in (*_FOLDER_COLUMNS, *_FILE_COLUMNS, *without) if name in data.schema.names]
+    )
     file = folder / f"part-{next(_serial):06d}"
     if table.endswith("_envelopes"):
         file.write_text("".join(json.dumps(row) + "\n" for row in data.to_pylist()))

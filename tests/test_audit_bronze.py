@@ -29,16 +29,25 @@ EVENTS = [
     ({"action": "", "_document_id": 5}, {"action": "", "action_category": None, "document_id": "5"}),
     ({"actor": True, "user": {"id": 1}, "route": 1.5}, {"actor": "True", "user_login": None, "route": "1.5"}),
     ({"actor_id": " 42 ", "user_id": 7.9, "org_id": True}, {"actor_id": 42, "user_id": 7, "organization_id": None}),
-    ({"actor_id": "12.5", "status_code": 2**40, "user_id": 10**30}, dict.fromkeys(("actor_id", "status_code", "user_id"))),
+    (
+        {"actor_id": "12.5", "status_code": 2**40, "user_id": 10**30},
+        dict.fromkeys(("actor_id", "status_code", "user_id")),
+    ),
     ({"actor_is_bot": " False "}, {"actor_is_bot": False}),
     ({"actor_is_bot": "yes", "truncated": True}, {"actor_is_bot": None, "truncated": None}),
     ({"org": None, "organization": "x", "organization_id": 3}, {"organization": None, "organization_id": 3}),
-    ({"repository": {"full_name": "", "name": "n"}, "repo": "r", "repo_id": 4}, {"repository": "n", "repository_id": 4}),
+    (
+        {"repository": {"full_name": "", "name": "n"}, "repo": "r", "repo_id": 4},
+        {"repository": "n", "repository_id": 4},
+    ),
     ({"repository": "", "repo": "r", "repository_id": None, "repo_id": 4}, {"repository": "r", "repository_id": None}),
     ({"repository": {}, "repo": {"name": "n"}}, {"repository": None}),
     ({"@timestamp": f" {NOON // 1000} "}, {"event_timestamp": at("06-01 12:00")}),
     ({"@timestamp": "2026-06-01T14:00:00.123999+02:00"}, {"event_timestamp": at("06-01 12:00:00.123")}),
-    ({"type": "request", "event_id": "e", "endpoint": "/v1"}, {"record_family": "audit", "assistant_record_type": None}),
+    (
+        {"type": "request", "event_id": "e", "endpoint": "/v1"},
+        {"record_family": "audit", "assistant_record_type": None},
+    ),
     (
         {"type": "response", "event_id": "e", "endpoint": "/v1", "body": None},
         {"record_family": "assistant_usage", "assistant_record_type": "response", "truncated": False},
@@ -63,7 +72,9 @@ def write_file(folder: Path, name: str, content: bytes) -> None:
 
 def test_columns_take_what_fits_and_are_null_otherwise(spark, tmp_path):
     text = "".join(event(**fields) for fields, _ in EVENTS) + f'{{ "z": {{"b": "é", "a": 1}}, "created_at": {NOON} }}'
-    records = rows_of(queries.audit_normalize_run(spark, write_export(tmp_path, audit_objects=[audit_object("a", text)])))
+    records = rows_of(
+        queries.audit_normalize_run(spark, write_export(tmp_path, audit_objects=[audit_object("a", text)]))
+    )
     *typed, unnamed = sorted(records, key=lambda record: record["source_record_index"])
     for record, (_, expected) in zip(typed, EVENTS, strict=True):
         assert {name: record[name] for name in expected} == expected
@@ -77,13 +88,15 @@ def test_sample_records_survive_a_round_trip_through_gzip_objects(spark, sample_
     events = [json.loads(payload) for payload in values_of(records, "raw_payload")]
     respelled = [json.dumps(dict(reversed(fields.items())), indent=1) for fields in events]
     objects = [audit_object(str(part), "".join(respelled[part::8])) for part in range(8)]
-    assert_same_rows(queries.audit_normalize_run(spark, write_export(tmp_path, audit_objects=objects)).drop(*lineage), records)
+    assert_same_rows(
+        queries.audit_normalize_run(spark, write_export(tmp_path, audit_objects=objects)).drop(*lineage), records
+    )
 
 
 def test_bad_objects_and_records_are_refused_and_spare_the_others(spark, tmp_path):
     # Deliberately corrupted files, made up for the test.
     times = [{"@timestamp": value, "created_at": NOON} for value in (None, True, "soon", {"ms": 1}, 1e30)]
-    mixed = f'﻿[{event()}, 17, []]\n{" ".join(map(json.dumps, times))}{{}}{event(note="x" * 1_000_000)}{event()}'
+    mixed = f'\ufeff[{event()}, 17, []]\n{" ".join(map(json.dumps, times))}{{}}{event(note="x" * 1_000_000)}{event()}'
     objects = [
         *[audit_object("mixed", mixed)] * 2,
         audit_object("members", content=gzip.compress(event()[:9].encode()) + gzip.compress(event()[9:].encode())),
@@ -102,11 +115,11 @@ def test_bad_objects_and_records_are_refused_and_spare_the_others(spark, tmp_pat
     broken = "invalid_gzip_or_json"
     reasons = [*["record_is_not_an_object"] * 2, *["missing_event_timestamp"] * 2, *["invalid_event_timestamp"] * 3]
     assert values_of(refused, "split(source_object_key, '[.]')[0]", "source_record_index", "reason") == [
-        *(("announced-large", None, "compressed_object_too_large"), ("blank", None, broken)),
+        ("announced-large", None, "compressed_object_too_large"), ("blank", None, broken),
         ("bomb", None, "uncompressed_object_too_large"),
         *((name, None, broken) for name in ("cut-gzip", "cut-json", "latin")),
         *(("mixed", index, reason) for index, reason in enumerate(reasons, 1)),
-        *(("mixed", 8, "missing_event_timestamp"), ("mixed", 9, "normalized_record_too_large")),
+        ("mixed", 8, "missing_event_timestamp"), ("mixed", 9, "normalized_record_too_large"),
         ("unfetched", None, broken),
     ]
     assert values_of(queries.audit_normalize_stream(spark, export)) == [(at("06-01 10:00"), 11, 7, 23, 5, 18, 0)]
@@ -131,10 +144,22 @@ def test_files_are_normalized_once_despite_a_crash(spark, target, tmp_path):
     assert values_of(target.warehouse.run_log(audit_bronze.JOB).read(), "source_records") == [1, 2]
 
 
-def test_oversized_files_are_listed_but_not_read(spark, tmp_path):
-    write_file(tmp_path, "small", b"12")
-    write_file(tmp_path, "large", b"123")
-    assert values_of(read_audit_files(spark, tmp_path, max_bytes=2), "size_bytes", "content") == [(2, b"12"), (3, None)]
+@pytest.fixture
+def reading_three_bytes_fails(spark):
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "2")
+    yield
+    spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
+@pytest.mark.usefixtures("reading_three_bytes_fails")
+def test_oversized_files_and_those_outside_a_key_range_are_not_opened(spark, tmp_path):
+    root = tmp_path / "raw files"
+    write_file(root, "a/sm+all 100%", b"12")
+    write_file(root, "b/large", b"123")
+    assert values_of(read_audit_files(spark, root, max_bytes=2), "size_bytes", "content") == [(2, b"12"), (3, None)]
+    for notices in (KeyRange(end_key="b").select(read_audit_files(spark, root)), read_audit_files(spark, root, "a")):
+        assert values_of(notices, "object_key", "content") == [("a/sm+all 100%.json.log.gz", b"12")]
+    assert read_audit_files(spark, root, "missing").isEmpty()
 
 
 def test_a_replay_takes_each_key_once_and_can_resume(spark, target):
@@ -148,10 +173,16 @@ def test_a_replay_takes_each_key_once_and_can_resume(spark, target):
 
     def replay(start_after: str, calls: int | None) -> list:
         report = target.replay_range(notices, KeyRange("p/", start_after, f"p/f{suffix}"), Run.start(), 2, calls)
-        return [(key[2], version, call, resume[2], *counts) for key, version, call, resume, *counts in values_of(report)]
+        return [
+            (key[2], version, call, resume[2], *counts) for key, version, call, resume, *counts in values_of(report)
+        ]
 
     assert replay(f"p/a{suffix}", calls=1) == [("b", "v1", 1, "c", 1, 0), ("c", "v0", 1, "c", 2, 1)]
-    assert replay(f"p/c{suffix}", None) == [("d", "v2", 1, "e", 0, 1), ("e", "v1", 1, "e", 1, 0), ("f", "v1", 2, "f", 1, 0)]
+    assert replay(f"p/c{suffix}", None) == [
+        ("d", "v2", 1, "e", 0, 1),
+        ("e", "v1", 1, "e", 1, 0),
+        ("f", "v1", 2, "f", 1, 0),
+    ]
     assert AUDIT.read(spark, target.bronze_path).count() == 5
 
     listed = target.replay_listed(notices, [(f"p/c{suffix}", "v1"), (f"p/d{suffix}", None)], Run.start())
@@ -169,11 +200,11 @@ def test_a_replay_refuses_bad_sizes_and_foreign_keys(spark, target):
 
 def test_raw_reports_equal_a_plain_reading_of_the_lines(spark, sample_dir, tmp_path):
     lines = [
-        "﻿" + event(_document_id="x", action="old", actor="a") + "\r",
+        "\ufeff" + event(_document_id="x", action="old", actor="a") + "\r",
         event(_document_id="x", action="new", actor="a"),
         event(_document_id="x", action="timeless", **{"@timestamp": str(NOON + 1)}),
         event(_document_id="y", actor=7, **{"@timestamp": 2.0 * NOON}),
-        *(event(_document_id=""), event(_document_id=1), event(_document_id="z") * 2, f"[{event(_document_id='z')}]", "{"),
+        event(_document_id=""), event(_document_id=1), event(_document_id="z") * 2, f"[{event(_document_id='z')}]", "{",
     ]
     objects = rows_of(spark.read.parquet(f"{sample_dir}/audit_objects.parquet")) + [
         audit_object("odd", "\n".join(lines)),
@@ -181,7 +212,9 @@ def test_raw_reports_equal_a_plain_reading_of_the_lines(spark, sample_dir, tmp_p
     ]
     events = sorted(_plain_events(objects), key=lambda found: found[:3])
     kept = {fields["_document_id"]: fields for *_, fields in events if _string(fields.get("_document_id"))}.values()
-    actors = Counter(action for action, actor in {(f.get("action"), _string(f.get("actor"))) for f in kept} if actor is not None)
+    actors = Counter(
+        action for action, actor in {(f.get("action"), _string(f.get("actor"))) for f in kept} if actor is not None
+    )
     expected = Counter(fields.get("action") for fields in kept)
 
     export = write_export(tmp_path, audit_objects=objects)
@@ -192,7 +225,9 @@ def test_raw_reports_equal_a_plain_reading_of_the_lines(spark, sample_dir, tmp_p
 
 
 def _plain_events(objects: list[dict]):
-    current = {row["object_key"]: row for row in sorted(objects, key=lambda row: (row["arrived_at"], row["version_id"]))}
+    current = {
+        row["object_key"]: row for row in sorted(objects, key=lambda row: (row["arrived_at"], row["version_id"]))
+    }
     for key, row in current.items():
         try:
             text = gzip.decompress(row["content"]).decode("utf-8-sig")

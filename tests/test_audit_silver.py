@@ -48,13 +48,17 @@ def test_batches_crashes_and_reruns_end_like_one_merge(spark, warehouse, tmp_pat
     drain()
     audit_silver.run(warehouse, tmp_path / "bronze", "2026-06-01", "2026-06-01")
 
-    assert values_of(warehouse.read("audit_events"), "event_key", "actor_login", "copies") == [("a", "latest", 3), ("b", None, 1)]
+    assert values_of(warehouse.read("audit_events"), "event_key", "actor_login", "copies") == [
+        ("a", "latest", 3),
+        ("b", None, 1),
+    ]
     assert values_of(warehouse.read("quarantined_audit_records"), "event_key", "reason") == [
-        *(("b", "missing_action"), ("disputed", "conflicting_payload_hash"), ("disputed", "conflicting_payload_hash"))
+        ("b", "missing_action"), ("disputed", "conflicting_payload_hash"), ("disputed", "conflicting_payload_hash")
     ]
     at_once = Warehouse(spark, tmp_path / "at-once")
     counts = audit_silver.load(AUDIT.read(spark, tmp_path / "bronze"), at_once, Run.start())
-    assert values_of(counts, "source_rows", "rows_without_action", "canonical_events", "conflicting_events") == [(7, 1, 2, 1)]
+    measures = ("source_rows", "rows_without_action", "canonical_events", "conflicting_events")
+    assert values_of(counts, *measures) == [(7, 1, 2, 1)]
     stamps = ("processing_run_id", "merged_at", "quarantined_at")
     for table in ("audit_events", "audit_event_copies", "quarantined_audit_records"):
         assert_same_rows(warehouse.read(table).drop(*stamps), at_once.read(table).drop(*stamps))
@@ -70,7 +74,10 @@ def test_the_first_copy_stays_and_a_raised_flag_too(spark, warehouse, tmp_path):
         land(tmp_path / "bronze", BRONZE, *rows)
     streams.merge_first_copies(AUDIT.stream(spark, tmp_path / "bronze", max_files=1), warehouse, tmp_path / "progress")
     stored = warehouse.read("audit_first_copies")
-    assert values_of(stored, "event_key", "actor_id", "integrity_conflict") == [("flagged", 1, True), ("late", None, False)]
+    assert values_of(stored, "event_key", "actor_id", "integrity_conflict") == [
+        ("flagged", 1, True),
+        ("late", None, False),
+    ]
 
 
 def test_sides_pair_up_in_any_order_and_any_time_apart(spark, warehouse, tmp_path):
@@ -83,7 +90,10 @@ def test_sides_pair_up_in_any_order_and_any_time_apart(spark, warehouse, tmp_pat
     answer = side("response", "x", "06-02 00:00:01.500", user_id=2)
     assert drain(answer, side("request", None, "06-01")) == [("x", "response_only", 2, None)]
     later = [answer, side("request", "x", "06-01 23:59:59"), side("request", "x", "08-01", user_id=9)]
-    assert drain(*later, side("request", "y", "06-01", user_id=1)) == [("x", "paired", None, 2500), ("y", "request_only", 1, None)]
+    assert drain(*later, side("request", "y", "06-01", user_id=1)) == [
+        ("x", "paired", None, 2500),
+        ("y", "request_only", 1, None),
+    ]
 
 
 def test_redeliveries_within_the_horizon_are_dropped_and_no_id_is_lost(spark, tmp_path):
@@ -101,7 +111,8 @@ def test_redeliveries_within_the_horizon_are_dropped_and_no_id_is_lost(spark, tm
 def test_token_counters_are_the_last_reported_and_bodies_stay_behind(spark):
     # Made-up assistant traffic.
     question = json.dumps({"model": "m", "max_tokens": "64", "messages": [{"content": "private"}], "tools": {}})
-    answer = 'data: {"model":"", "model" : "m", "output_tokens": 1, "cache_read_input_tokens": 5}\r\n"output_tokens" :9\r\n'
+    answer = 'data: {"model":"", "model" : "m", "output_tokens": 1, "cache_read_input_tokens": 5}\r\n'
+    answer += 'data: {"output_tokens" :9}\r\n'
     rows = [
         side("request", "a", "06-01", question, truncated=False),
         side("response", "b", "06-01", answer + "event: message_stop\r\n", truncated=False),
@@ -109,8 +120,8 @@ def test_token_counters_are_the_last_reported_and_bodies_stay_behind(spark):
         side("response", "d", "06-01", "event: message_stop", truncated=True),
     ]
     metadata = assistant.assistant_record_metadata(frame(spark, BRONZE, rows))
-    sizes = ("requested_max_tokens", "request_message_count", "request_tool_count")
-    assert values_of(metadata, "platform_request_id", "model", *sizes, "input_tokens", "output_tokens", "usage_complete") == [
+    sizes = ("requested_max_tokens", "request_message_count", "request_tool_count", "input_tokens", "output_tokens")
+    assert values_of(metadata, "platform_request_id", "model", *sizes, "usage_complete") == [
         ("a", "m", 64, 1, None, None, None, False),
         ("b", "m", None, None, None, None, 9, True),
         ("c", "m", None, None, None, None, 9, False),

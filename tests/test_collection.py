@@ -40,7 +40,12 @@ def test_billing_items_fall_back_on_their_response(spark, tmp_path):
     # Deliberately corrupted responses, made up for the test.
     own = {"organizationName": "o", "user": " u", "model": "m", "costCenter": {"name": "c"}, "netAmount": -0.1}
     blank = {"organization": "", "organizationName": "unused", "user": "", "costCenter": {}, "netAmount": 3}
-    response = {"organization": "O", "user": "U", "costCenter": {"id": "I", "name": "C"}, "usageItems": [own, blank, blank]}
+    response = {
+        "organization": "O",
+        "user": "U",
+        "costCenter": {"id": "I", "name": "C"},
+        "usageItems": [own, blank, blank],
+    }
     downloads = [
         download("billing", "ai_credit", lines(response)),
         download("billing", "ai_credit", lines(response), file_index=1),
@@ -53,13 +58,13 @@ def test_billing_items_fall_back_on_their_response(spark, tmp_path):
     envelopes = queries.billing_collect_run(spark, export)
     columns = ("organization_login", "user_login", "model", "cost_center_id", "cost_center_name", "net_amount")
     assert values_of(envelopes, "line_number", *columns) == [
-        *((1, "o", " u", "m", None, "c", -0.1), (2, "O", "U", None, "I", "C", 3.0), (3, "O", "U", None, "I", "C", 3.0))
+        (1, "o", " u", "m", None, "c", -0.1), (2, "O", "U", None, "I", "C", 3.0), (3, "O", "U", None, "I", "C", 3.0)
     ]
     task = ("billing:ai_credit:2026-09-01:2026-09-14", at("09-14 08:00:00.250"))
     assert set(values_of(envelopes, "collection_id", "collected_at")) == {task}
     assert values_of(queries.billing_collect_manifests(spark, export), "day(report_day)", "status", "record_count") == [
-        *((1, "collected", 3), (2, "http_error", None), (3, "invalid_content", None)),
-        *((4, "collected", 0), (5, "unsupported", None)),
+        (1, "collected", 3), (2, "http_error", None), (3, "invalid_content", None),
+        (4, "collected", 0), (5, "unsupported", None),
     ]
 
 
@@ -85,7 +90,7 @@ def test_usage_ids_come_from_aliases_or_nested_objects(spark, tmp_path):
     export = write_export(tmp_path, report_downloads=[download("usage", "users", lines(*records))])
     columns = ("record_index", "user_id", "user_login", "organization_login", "team_id")
     assert values_of(queries.usage_collect_run(spark, export), *columns) == [
-        *((0, 7, " a", "o", 3), (1, 8, "b", None, None), (2, None, None, "p", None))
+        (0, 7, " a", "o", 3), (1, 8, "b", None, None), (2, None, None, "p", None)
     ]
 
 
@@ -110,7 +115,9 @@ def test_usage_tasks_equal_a_plain_reading_of_their_files(spark, sample_dir, tmp
     for task, group in groupby(files, key=lambda file: dict(zip(names, file))):
         outcome, records = _plain_task([row for *_, row in group])
         manifests.append(task | outcome)
-        envelopes += [task | {"record_index": n, "raw_payload": text, "record_id": sha256(text)} for n, text in enumerate(records)]
+        envelopes += [
+            task | {"record_index": n, "raw_payload": text, "record_id": sha256(text)} for n, text in enumerate(records)
+        ]
 
     export = write_export(tmp_path, report_downloads=downloads)
     assert_same_rows(queries.usage_collect_manifests(spark, export), manifests)
@@ -122,19 +129,19 @@ def test_a_retry_replaces_only_its_own_output(spark, warehouse, tmp_path):
 
     def collect(contents: dict[int, bytes | None]) -> dict:
         downloads = [download("usage", "users", content, f"09-0{day}") for day, content in contents.items()]
-        return rows_of(collection.collect(frame(spark, "report_downloads", downloads), bronze, warehouse, Run.start()))[0]
+        counts = collection.collect(frame(spark, "report_downloads", downloads), bronze, warehouse, Run.start())
+        return rows_of(counts)[0]
 
     collect({day: lines({"user_id": day}) for day in (1, 2, 3, 4)})
-    retried = {1: lines({"user_id": 10}, {"user_id": 11}), 2: None, 3: b"{"}
+    retried = {1: lines({"user_id": 10}, {"user_id": 11}), 2: None, 3: b"{", 4: lines({"user_id": 4})}
     with crash_before_publishing("_manifests"):
         collect(retried)
     assert values_of(bronze.read(), "user_id") == [1, 2, 3, 4]
 
-    assert collect(retried).items() >= {"reports_collected": 2, "reports_failed": 1, "records_collected": 2}.items()
+    assert collect(retried).items() >= {"reports_collected": 3, "reports_failed": 1, "records_collected": 3}.items()
     assert values_of(bronze.read(), "user_id") == [3, 4, 10, 11]
-    assert dict(values_of(bronze.manifests.read(), "day(report_day)", "status")) == {
-        **{1: "collected", 2: "no_data", 3: "invalid_content", 4: "collected"}
-    }
+    statuses = dict(values_of(bronze.manifests.read(), "day(report_day)", "status"))
+    assert statuses == {1: "collected", 2: "no_data", 3: "invalid_content", 4: "collected"}
     assert dict(values_of(bronze.archived_files.read(), "day(report_day)", "sha256"))[3] == sha256("{")
     assert len(list(Path(bronze.path).glob("year=2026/month=09/day=04/report_type=users/output=acme_*/*.json"))) == 1
 
@@ -149,7 +156,7 @@ def test_the_grid_shows_what_has_not_landed(spark, tmp_path):
     grid = queries.report_task_grid(spark, write_export(tmp_path, report_downloads=downloads))
     assert grid.count() == 42
     assert values_of(grid.where("status != 'missing'"), "report_day", "status", "files") == [
-        *((on("09-04"), "landed", 1), (on("09-05"), "no_data", 0), (on("09-13"), "failed", 0))
+        (on("09-04"), "landed", 1), (on("09-05"), "no_data", 0), (on("09-13"), "failed", 0)
     ]
 
 

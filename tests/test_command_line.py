@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from forgelake.cli import main
-from tests.builders import at, land, millis, on
+from tests.builders import land, millis, on
 from tests.comparing import values_of
 
 
@@ -45,7 +45,8 @@ def test_webhooks_from_request_to_report(run, tmp_path):
     assert values_of(run("report push_activity_daily --warehouse ~/lake"), "event_day", "commits") == [(on("06-01"), 2)]
     assert run("report push_activity_daily --warehouse ~/lake --start 2026-06-02 --end 2026-06-30").isEmpty()
     assert values_of(run("report duplicate_deliveries --inputs webhook_deliveries=~/bronze"), "occurrence_count") == [2]
-    assert values_of(run("gate webhooks --bronze ~/bronze --warehouse ~/lake").where("failed > 0"), "rule") == ["signature"]
+    results = run("gate webhooks --bronze ~/bronze --warehouse ~/lake")
+    assert values_of(results.where("failed > 0"), "rule") == ["signature"]
     fresh = run("freshness --inputs webhook_deliveries=~/bronze --as-of 2026-06-01T00:30:01")
     assert values_of(fresh, "silent_seconds", "is_fresh") == [(1801, False)]
     assert values_of(run("compact --table ~/lake/repository_activity_daily")) == [(on("06-01"), 1, 1)]
@@ -60,7 +61,8 @@ def test_audit_from_gzip_file_to_export(run, tmp_path):
 
     assert values_of(run(f"normalize-audit {folders}"), "records_normalized") == [1]
     assert values_of(run(f"replay-audit {folders} --prefix 2026/06/"), "call_number", "records_normalized") == [(1, 1)]
-    assert values_of(run("merge-audit --bronze ~/bronze --warehouse ~/lake"), "source_rows", "canonical_events") == [(2, 1)]
+    counts = run("merge-audit --bronze ~/bronze --warehouse ~/lake")
+    assert values_of(counts, "source_rows", "canonical_events") == [(2, 1)]
     assert values_of(run("report git_activity_daily --warehouse ~/lake"), "operation", "events") == [("clone", 1)]
     assert values_of(run("report raw_audit_action_counts --inputs audit_objects=~/raw")) == [("git.clone", 1, 0)]
     run("export-audit --warehouse ~/lake --target ~/export --secret-file ~/secret")
@@ -77,7 +79,11 @@ def test_usage_from_download_to_report(run, tmp_path):
 
     assert run("plan-collection --warehouse ~/lake --enterprises 007 --collection-date 2026-09-14").count() == 42
     grid = run("report task_status --warehouse ~/lake --inputs report_downloads=~/archive")
-    assert values_of(grid.where("status != 'missing'"), "status", "files") == [("landed", 1), ("landed", 2), ("no_data", 0)]
+    assert values_of(grid.where("status != 'missing'"), "status", "files") == [
+        ("landed", 1),
+        ("landed", 2),
+        ("no_data", 0),
+    ]
     for source in ("billing", "usage"):
         run(f"collect {source} --archive ~/archive --bronze ~/{source} --warehouse ~/lake --collection-date 2026-09-14")
     run("stream-usage --billing ~/billing --usage ~/usage --warehouse ~/lake --checkpoint ~/load")
@@ -91,13 +97,15 @@ def test_rosters_from_saved_pages(run, tmp_path):
     page = json.dumps({"users": [{"cloud_login": "ada"}], "total_seats_purchased": 3, "total_seats_consumed": 1})
     save(tmp_path / "pages/enterprise_slug=acme/snapshot_date=2026-09-01/page-1.json", page.encode())
     save(tmp_path / "pages/enterprise_slug=acme/snapshot_date=2026-09-02/page-2.json", page.encode())
-    assert values_of(run("publish-rosters --pages ~/pages --warehouse ~/lake")) == [("acme", on("09-02"), "missing_page")]
+    assert values_of(run("publish-rosters --pages ~/pages --warehouse ~/lake")) == [
+        ("acme", on("09-02"), "missing_page")
+    ]
     assert values_of(run("report license_utilization --inputs license_pages=~/pages"), "seats_available") == [2]
 
 
 @pytest.mark.usefixtures("spark")
 def test_a_query_over_an_export_prints_its_first_rows(sample_dir, capsys):
-    main(["query", "top_repositories", "--data", sample_dir, "--show", "2"])
+    main(["query", "top_repositories", "--data", sample_dir, "--show", "2", "--order-by", "push_events DESC"])
     assert "only showing top 2 rows" in capsys.readouterr().out
     with pytest.raises(ValueError, match="none of"):
         main(["query", "no_such_query", "--data", sample_dir])

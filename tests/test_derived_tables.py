@@ -17,7 +17,7 @@ from forgelake.queries.sql import statements
 from forgelake.reports import REPORTS, Inputs
 from forgelake.runs import Run
 from forgelake.sources.exports import read_export
-from forgelake.warehouse import StoredSilver, Warehouse
+from forgelake.warehouse import StoredSilver
 from tests.builders import at, audit_record, delivery, frame, on, push, silver
 from tests.comparing import DuckDB, assert_same_rows, rows_of, values_of
 

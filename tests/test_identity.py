@@ -38,10 +38,10 @@ def test_only_complete_rosters_are_published_and_a_rerun_replaces_only_its_own(s
 
     assert publish(
         page("two", 1, FULL, total_seats_purchased=5, total_seats_consumed=9),
-        *(page("two", 2, [None], total_seats_consumed=None), page("two", 3, ["left over"], status=500)),
-        *(page("exact", 1, FULL, total_seats_purchased=5), page("exact", 2, [], total_seats_consumed=9)),
-        *(page("gap", 1, FULL), page("gap", 3, ["a"]), page("endless", 1, FULL)),
-        *(page("failed", 1, ["a"], status=502), page("cut", 1, ["a"]) | {"body": '{"users": ['}),
+        page("two", 2, [None], total_seats_consumed=None), page("two", 3, ["left over"], status=500),
+        page("exact", 1, FULL, total_seats_purchased=5), page("exact", 2, [], total_seats_consumed=9),
+        page("gap", 1, FULL), page("gap", 3, ["a"]), page("endless", 1, FULL),
+        page("failed", 1, ["a"], status=502), page("cut", 1, ["a"]) | {"body": '{"users": ['},
     ) == {"gap": "missing_page", "endless": "missing_page", "failed": "failed_page", "cut": "malformed_page"}
     summary = warehouse.read("license_summary").drop("snapshot_date")
     assert values_of(summary) == [("exact", 5, 9, -4, 100, 2), ("two", 5, None, None, 101, 2)]
@@ -52,7 +52,10 @@ def test_only_complete_rosters_are_published_and_a_rerun_replaces_only_its_own(s
         publish(*again, day="2026-09-01")
     assert values_of(warehouse.read("identity_manifests"), "user_count") == [100, 101]
     assert publish(*again, day="2026-09-01") == {"exact": "missing_page"}
-    assert values_of(identity.licensed_users(warehouse).groupBy("enterprise_slug").count()) == [("exact", 100), ("two", 1)]
+    assert values_of(identity.licensed_users(warehouse).groupBy("enterprise_slug").count()) == [
+        ("exact", 100),
+        ("two", 1),
+    ]
 
 
 def test_sign_ins_and_bots_are_no_activity(spark):
@@ -62,21 +65,37 @@ def test_sign_ins_and_bots_are_no_activity(spark):
     logins = ["Active", "edge", "idle", "idle", "signs-in", "bot", "future", None]
     pages = [page("acme", 1, ["gone"], "08-01"), page("acme", 1, logins), page("acme", 1, FULL, "09-02")]
     records = [
-        *(seen("aCTIVE", "09-30", action=None), seen("edge", "07-03"), seen("idle", "07-02 23:59")),
-        *(seen("signs-in", "09-30", action="user.login"), seen("bot", "09-30", actor_is_bot=True), seen("future", "10-01")),
+        seen("aCTIVE", "09-30", action=None),
+        seen("edge", "07-03"),
+        seen("idle", "07-02 23:59"),
+        seen("signs-in", "09-30", action="user.login"),
+        seen("bot", "09-30", actor_is_bot=True),
+        seen("future", "10-01"),
+    ]
+    tables = frame(spark, "license_pages", pages), frame(spark, "audit_records", records)
+    inactive = roster.inactive_licensed_users(*tables, as_of=at("10-01").replace(tzinfo=timezone.utc))
+    assert values_of(inactive, "login", "inactive_days") == [
+        ("bot", None),
+        ("future", None),
+        ("idle", 90),
+        ("signs-in", None),
     ]
-    inactive = roster.inactive_licensed_users(
-        frame(spark, "license_pages", pages), frame(spark, "audit_records", records), at("10-01").replace(tzinfo=timezone.utc)
-    )
-    assert values_of(inactive, "login", "inactive_days") == [("bot", None), ("future", None), ("idle", 90), ("signs-in", None)]
 
 
 def test_seat_changes_skip_partial_listings_and_keep_earlier_days(spark, warehouse):
     def publish(*listings: list[dict]) -> None:
         identity.publish_seats(frame(spark, "seat_snapshots", sum(listings, [])), warehouse)
 
-    publish(listing("09-01", [1, 2, 2], last_activity_at=at("08-02")), listing("09-02", [1], total=2), listing("09-03 12:00", [2, 3]))
-    publish(listing("09-03 06:00", [9]), listing("09-03 12:00", [2, 3]), listing("09-04", [1], pending_cancellation_date=on("10-01")))
+    publish(
+        listing("09-01", [1, 2, 2], last_activity_at=at("08-02")),
+        listing("09-02", [1], total=2),
+        listing("09-03 12:00", [2, 3]),
+    )
+    publish(
+        listing("09-03 06:00", [9]),
+        listing("09-03 12:00", [2, 3]),
+        listing("09-04", [1], pending_cancellation_date=on("10-01")),
+    )
     assert values_of(seats.seat_changes_daily(warehouse.read("assistant_seats")).drop("organization_id")) == [
         (on("09-01"), None, 2, None, None, 0, 0),
         (on("09-03"), on("09-01"), 2, 1, 1, 2, 0),

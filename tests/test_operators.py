@@ -55,25 +55,40 @@ def test_rows_are_numbered_consecutively_across_partitions(spark):
 
 
 def test_only_small_inputs_are_spread(spark):
-    small, large = spark.range(100, numPartitions=1), spark.range(10**10)
-    assert on_all_cores(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    small, large = spark.range(10**5 * cores, numPartitions=1), spark.range(10**10)
+    assert on_all_cores(small).rdd.getNumPartitions() == cores
     assert on_all_cores(large) is large
 
 
-def test_components_equal_those_of_a_plain_search(spark):
+@pytest.fixture
+def small_arrow_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.usefixtures("small_arrow_batches")
+def test_a_node_whose_links_span_chunks_still_joins_them(spark):
+    edges = table_of(spark, "a bigint, b bigint", (9, 1), (9, 2), (9, 3))
+    assert values_of(connected_components(edges, edges_per_task=1)) == [(1, 1), (2, 1), (3, 1), (9, 1)]
+
+
+@pytest.mark.parametrize("edges_per_task", [25, 10_000])
+def test_components_equal_those_of_a_plain_search(spark, edges_per_task):
     chance = random.Random(7)
     chain = chance.sample(range(10_000, 20_000), 600)
     edges = [
         *zip(chain, chain[1:]),
         *((-5, leaf) for leaf in range(-900, -400)),
         *(tuple(chance.sample(range(800), 2)) for _ in range(450)),
-        *((30_001, 30_002), (30_002, 30_003), (30_003, 30_001), (30_002, 30_001)),
+        (30_001, 30_002), (30_002, 30_003), (30_003, 30_001), (30_002, 30_001),
     ]
     groups = {node: {node} for edge in edges for node in edge}
     for first, second in edges:
         joined = groups[first] | groups[second]
         groups.update(dict.fromkeys(joined, joined))
-    found = values_of(connected_components(table_of(spark, "a bigint, b bigint", *edges)))
+    found = values_of(connected_components(table_of(spark, "a bigint, b bigint", *edges), edges_per_task))
     assert found == sorted((node, min(group)) for node, group in groups.items())
 
 
@@ -96,7 +111,9 @@ def test_a_gate_fails_only_above_its_threshold(spark):
         rules.enforce(results, {"r": 0.2})
 
 
-@pytest.mark.parametrize("start, end", [("2026-06-01", None), ("2026-06-02", "2026-06-01"), ("2026-06-01", "2026-06-04")])
+@pytest.mark.parametrize(
+    "start, end", [("2026-06-01", None), ("2026-06-02", "2026-06-01"), ("2026-06-01", "2026-06-04")]
+)
 def test_lone_reversed_and_overlong_ranges_are_refused(start, end):
     with pytest.raises(ValueError):
         DayRange.optional(start, end, max_days=3)

@@ -18,7 +18,15 @@ NOON = at("06-01 12:00")
 CONVERSIONS = {
     "text": {'" a b "': "a b", '"  "': None, '"\\tü"': "\tü", "12": "12", "false": "false", "null": None},
     "string_only": {'" a "': " a ", "12": None, '{"a":1}': None},
-    "bigint": {"0": 0, '" 42 "': 42, "12.9": 12, '"-12.9"': -12, "9007199254740993": 2**53 + 1, "1e40": None, "[1]": None},
+    "bigint": {
+        "0": 0,
+        '" 42 "': 42,
+        "12.9": 12,
+        '"-12.9"': -12,
+        "9007199254740993": 2**53 + 1,
+        "1e40": None,
+        "[1]": None,
+    },
     "integer": {"7": 7, "3000000000": None, "true": None, '"n/a"': None},
     "double": {"0": 0.0, '"1.5"': 1.5, '"NaN"': None, '"Infinity"': None},
     "decimal": {"123456789.0000000000005": Decimal("123456789.000000000001"), '"2"': 2, "1e30": None, "true": None},
@@ -102,7 +110,15 @@ def test_a_path_cannot_be_parsed_in_two_ways(spark):
 
 
 def test_only_a_single_object_is_one_object(spark):
-    expected = {' {"a": 1}\r': True, "{}{}": False, "{},{}": False, "{}]": False, "[{}]": False, "{": False, None: False}
+    expected = {
+        ' {"a": 1}\r': True,
+        "{}{}": False,
+        "{},{}": False,
+        "{}]": False,
+        "[{}]": False,
+        "{": False,
+        None: False,
+    }
     found = documents(spark, *expected).selectExpr("raw_payload", is_one_object("raw_payload"))
     assert dict(values_of(found)) == expected
 

@@ -28,7 +28,9 @@ def without_automatic_broadcasts(spark):
 @pytest.mark.parametrize("name", OVER_INPUT_TABLES)
 def test_no_report_pairs_all_rows_gathers_groups_or_shuffles_payloads(spark, sample_dir, name):
     report, inputs = REPORTS[name]
-    tables = (silver_of(spark, sample_dir) if table == "silver" else read_export(spark, sample_dir, table) for table in inputs)
+    tables = (
+        silver_of(spark, sample_dir) if table == "silver" else read_export(spark, sample_dir, table) for table in inputs
+    )
     plan = plan_of(report(*tables, **PARAMETERS.get(name, {})))
     assert not re.search("Cartesian|BroadcastNestedLoop|BatchEvalPython|collect_list|collect_set", plan)
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning", plan)

@@ -40,7 +40,7 @@ def test_upsert_moves_keys_between_days_and_leaves_other_days_alone(spark, table
     untouched, before = files_of(table, "06-02"), table.read()
     table.upsert(table_of(spark, SCHEMA, (1, at("06-03"), "moved"), (3, at("06-03"), "dated"), (4, None, "new")))
     assert values_of(table.read(), "id", "day", "value") == [
-        *((1, on("06-03"), "moved"), (2, on("06-02"), "b"), (3, on("06-03"), "dated"), (4, None, "new"))
+        (1, on("06-03"), "moved"), (2, on("06-02"), "b"), (3, on("06-03"), "dated"), (4, None, "new")
     ]
     assert files_of(table, "06-02") == untouched
     assert values_of(before, "value") == values_of(table.read(1), "value") == ["a", "b", "c"]
@@ -53,7 +53,7 @@ def test_columns_are_added_but_never_dropped_or_retyped(spark, table):
         table.check_schema(newer.schema)
     table.upsert(newer)
     table.check_schema(newer.schema)
-    assert values_of(table.read(), "id", "value", "extra") == [(1, None, 7), (2, "b", None), (3, "c", None)]
+    assert values_of(table.read(), "id", "value", "extra") == [(1, "a", 7), (2, "b", None), (3, "c", None)]
     with pytest.raises(SchemaMismatchError, match="value is stored as string"):
         table.append(newer.withColumnRenamed("extra", "value"))
 

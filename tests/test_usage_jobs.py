@@ -50,9 +50,11 @@ def test_missing_null_empty_and_zero_stay_apart(spark):
         user(3, totals_by_client=[], distinct_mcp_use_count=0),
         user(4, totals_by_client=[{"client": "c", "new_key": True}], distinct_mcp_use_count="40"),
     ]
-    users = silver(spark, usage_envelopes=rows).usage(USERS, "user_id", "totals_by_client_json", "distinct_mcp_use_count")
+    users = silver(spark, usage_envelopes=rows).usage(
+        USERS, "user_id", "totals_by_client_json", "distinct_mcp_use_count"
+    )
     assert values_of(users.drop("report_day")) == [
-        *((1, None, None), (2, None, None), (3, "[]", 0), (4, '[{"client":"c","new_key":true}]', 40))
+        (1, None, None), (2, None, None), (3, "[]", 0), (4, '[{"client":"c","new_key":true}]', 40)
     ]
 
 
@@ -61,12 +63,26 @@ def test_a_run_keeps_the_newest_collection_and_a_second_changes_nothing(warehous
         return envelope("ai_credit", {}, collected, net_amount=amount, **columns)
 
     land(tmp_path / "billing", BILLING, item("09-02", 1, model=None), item("09-02", 0.1, sku="omitted later"))
-    land(tmp_path / "billing", BILLING, item("09-03", 2, model=""), item("09-03", 5, sku=None), item("09-03", 6, sku=None))
+    land(
+        tmp_path / "billing",
+        BILLING,
+        item("09-03", 2, model=""),
+        item("09-03", 5, sku=None),
+        item("09-03", 6, sku=None),
+    )
     for _ in range(2):
         (counts,) = rows_of(usage_silver.run(warehouse, tmp_path / "billing", tmp_path / "no usage"))
-        expected = {"billing_source_rows": 5, "usage_source_rows": 0, "quarantined_rows": 2, "billing_usage_daily_rows": 2}
+        expected = {
+            "billing_source_rows": 5,
+            "usage_source_rows": 0,
+            "quarantined_rows": 2,
+            "billing_usage_daily_rows": 2,
+        }
         assert counts.items() >= expected.items()
-        assert values_of(warehouse.read("billing_usage_daily"), "net_amount", "model") == [(Decimal("0.1"), None), (2, "")]
+        assert values_of(warehouse.read("billing_usage_daily"), "net_amount", "model") == [
+            (Decimal("0.1"), None),
+            (2, ""),
+        ]
         assert values_of(warehouse.read("quarantined_records"), "reason", "records") == [("missing_sku", 2)]
     assert all(warehouse.read(table.name).isEmpty() for table in USAGE_TABLES if table.source == "usage")
 
@@ -92,7 +108,9 @@ def test_a_backlog_ends_like_weekly_runs_taken_one_by_one(spark, warehouse):
     backlog = [row for row in rows if row["object_modified_at"] != weeks[0]]
     for batch in (first_week, backlog, backlog):
         usage_silver.load({"usage": frame(spark, USAGE, batch)}, warehouse, Run.start(), per_week=True)
-    assert values_of(warehouse.read(USERS.name), "raw_payload") == sorted(row["raw_payload"] for row in expected.values())
+    assert values_of(warehouse.read(USERS.name), "raw_payload") == sorted(
+        row["raw_payload"] for row in expected.values()
+    )
 
 
 def test_an_old_collection_that_lands_late_replaces_nothing(spark, warehouse, tmp_path):
@@ -122,7 +140,7 @@ def test_a_backfill_fills_a_new_column_for_its_days_only(spark, warehouse, tmp_p
 
     usage_silver.backfill(warehouse, tmp_path / "billing", tmp_path / "usage", "2026-09-02", "2026-09-03")
     assert values_of(warehouse.read(USERS.name), "day(report_day)", "totals_by_client_json", "unknown_column") == [
-        *((1, None, "kept"), (2, "[]", "kept"))
+        (1, None, "kept"), (2, "[]", "kept")
     ]
     with pytest.raises(ValueError, match="366"):
         usage_silver.backfill(warehouse, tmp_path / "billing", tmp_path / "usage", "2025-01-01", "2026-01-02")

@@ -40,7 +40,11 @@ def test_the_first_fault_wins(spark):
 
 
 def test_times_fall_back_in_order_and_say_how_precise_they_are(spark):
-    unreadable_commit = {"ref": "x", "head_commit": {"timestamp": "?"}, "repository": {"pushed_at": "2026-05-01T00:00Z"}}
+    unreadable_commit = {
+        "ref": "x",
+        "head_commit": {"timestamp": "?"},
+        "repository": {"pushed_at": "2026-05-01T00:00Z"},
+    }
     rows = [
         delivery(" a ", " PUSH ", unreadable_commit, "06-01 10:00:00.123", signature_valid=True),
         push("b", received_at_epoch_ms=None, object_modified_at=at("06-01 11:00"), trust_state=" imported "),
@@ -56,9 +60,9 @@ def test_times_fall_back_in_order_and_say_how_precise_they_are(spark):
 
 def test_a_copy_under_another_type_still_competes(spark):
     rows = [
-        *(push("conflict"), delivery("conflict", "ping", {})),
-        *(push("relabelled"), {**push("relabelled", received="06-02"), "event_type": "ping"}),
-        *(push("kept"), delivery("kept", "issues", {})),
+        push("conflict"), delivery("conflict", "ping", {}),
+        push("relabelled"), {**push("relabelled", received="06-02"), "event_type": "ping"},
+        push("kept"), delivery("kept", "issues", {}),
     ]
     assert values_of(silver(spark, webhook_deliveries=rows).family(PUSHES), "delivery_id") == ["kept"]
 
@@ -76,11 +80,11 @@ def test_a_run_accounts_for_every_row_and_a_second_changes_nothing(warehouse, tm
         assert counts.items() >= {**expected, "push_rows": 3, "inserted_rows": inserted}.items()
         for table in ("events", "push_events"):
             assert values_of(warehouse.read(table), "delivery_id", "received_at", "processing_run_id") == [
-                *(("a", at("06-02"), run_id), ("c", at("06-01 10:00"), run_id), ("d", at("06-03 07:00"), run_id))
+                ("a", at("06-02"), run_id), ("c", at("06-01 10:00"), run_id), ("d", at("06-03 07:00"), run_id)
             ]
         quarantine = warehouse.read("quarantined_events")
         assert values_of(quarantine, "delivery_id", "reason") == [
-            *(("b", "conflicting_payload_hash"), ("b", "conflicting_payload_hash"), ("c", "invalid_signature"))
+            ("b", "conflicting_payload_hash"), ("b", "conflicting_payload_hash"), ("c", "invalid_signature")
         ]
     assert "raw_payload" not in quarantine.columns
     assert all("/quarantine/quarantined_events/" in file for file in quarantine.inputFiles())
@@ -104,8 +108,8 @@ def test_a_backfill_reads_only_its_days_and_reports_each_delivery(spark, warehou
 
     outcomes = values_of(webhook_silver.backfill(warehouse, bronze, "2026-06-02", "2026-06-05"))
     assert [(name, received) for name, outcome, received, *_ in outcomes if name == outcome] == [
-        *(("batch_conflict", at("06-01 10:00")), ("canonical_conflict", at("06-01 10:00"))),
-        *(("inserted", at("06-04")), ("unchanged", at("06-02")), ("updated", at("06-04"))),
+        ("batch_conflict", at("06-01 10:00")), ("canonical_conflict", at("06-01 10:00")),
+        ("inserted", at("06-04")), ("unchanged", at("06-02")), ("updated", at("06-04")),
     ]
     assert warehouse.read("events").count() == 6
     assert "updated" not in values_of(warehouse.read("push_events"), "delivery_id")
@@ -116,8 +120,16 @@ def test_a_backfill_reads_only_its_days_and_reports_each_delivery(spark, warehou
 def test_a_backlog_ends_like_monthly_runs_even_after_a_crash(spark, warehouse, tmp_path):
     months = [
         [push("again"), push("changed"), push("disputed", "one"), push("disputed", "two"), push("stays")],
-        [push("changed", "other", "07-01"), push("disputed", "two", "07-01"), *(push("stays", ref, "07-01") for ref in "xy")],
-        [push("again", received="05-01", month="08"), push("changed", received="08-01"), push("disputed", "one", "08-01")],
+        [
+            push("changed", "other", "07-01"),
+            push("disputed", "two", "07-01"),
+            *(push("stays", ref, "07-01") for ref in "xy"),
+        ],
+        [
+            push("again", received="05-01", month="08"),
+            push("changed", received="08-01"),
+            push("disputed", "one", "08-01"),
+        ],
     ]
     bronze, monthly = tmp_path / "bronze", Warehouse(spark, tmp_path / "monthly")
     for rows in months:
@@ -130,8 +142,8 @@ def test_a_backlog_ends_like_monthly_runs_even_after_a_crash(spark, warehouse, t
         streams.load_silver(WEBHOOKS.stream(spark, bronze), warehouse, tmp_path / "progress")
 
     assert values_of(warehouse.read("push_events"), "delivery_id", "ref", "received_at") == [
-        *(("again", "main", at("05-01")), ("changed", "main", at("08-01"))),
-        *(("disputed", "two", at("07-01")), ("stays", "main", at("06-01 10:00"))),
+        ("again", "main", at("05-01")), ("changed", "main", at("08-01")),
+        ("disputed", "two", at("07-01")), ("stays", "main", at("06-01 10:00")),
     ]
     stamps = ("processing_run_id", "normalized_at", "quarantined_at")
     for table in ("events", "push_events", "quarantined_events"):
@@ -139,7 +151,7 @@ def test_a_backlog_ends_like_monthly_runs_even_after_a_crash(spark, warehouse, t
     for tables in (warehouse, monthly):
         runs = tables.run_log(webhook_silver.JOB).read()
         assert values_of(runs, "run_month", "source_rows", "canonical_rows", "batch_conflicts", "target_conflicts") == [
-            *(("2026-06", 5, 3, 2, 0), ("2026-07", 4, 1, 2, 1), ("2026-08", 3, 2, 0, 1))
+            ("2026-06", 5, 3, 2, 0), ("2026-07", 4, 1, 2, 1), ("2026-08", 3, 2, 0, 1)
         ]
 
 

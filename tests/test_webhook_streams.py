@@ -19,7 +19,9 @@ BRONZE = "webhook_deliveries"
 FORM = "application/x-www-form-urlencoded"
 
 
-def request(request_id: int, body: str | None, content_type: str | None = "application/json", day: str = "06-01") -> dict:
+def request(
+    request_id: int, body: str | None, content_type: str | None = "application/json", day: str = "06-01"
+) -> dict:
     return {"request_id": request_id, "request_time_epoch_ms": millis(day), "content_type": content_type, "body": body}
 
 
@@ -34,13 +36,13 @@ def test_every_request_lands_once_in_bronze_or_the_error_folder(spark, tmp_path)
     ingest(request(1, payload, " Application/JSON; charset=utf-8"), request(2, "{}", "text/plain"), request(3, None))
     ingest(
         request(4, f"payload={quote_plus(payload)}", FORM, "06-02"),
-        *(request(5, 'payload={"a":"%-1"}', FORM), request(6, 'payload={"a":"%FF"}', FORM)),
-        *(request(7, "[{}]"), request(8, "{}{}"), request(9, '{"a":'), request(10, "{}", None)),
+        request(5, 'payload={"a":"%-1"}', FORM), request(6, 'payload={"a":"%FF"}', FORM),
+        request(7, "[{}]"), request(8, "{}{}"), request(9, '{"a":'), request(10, "{}", None),
     )
 
     bronze = WEBHOOKS.read(spark, tmp_path / "bronze")
     assert values_of(bronze, "request_id", "id", "action", "sender.id AS who", "repository", "raw_payload", "day") == [
-        *((1, "", "opened", 7, None, payload, "01"), (4, "", "opened", 7, None, payload, "02"))
+        (1, "", "opened", 7, None, payload, "01"), (4, "", "opened", 7, None, payload, "02")
     ]
     second_day = WEBHOOKS.read(spark, tmp_path / "bronze", DayRange(on("06-02"), on("06-09")))
     assert values_of(second_day, "sender.login") == [" zoë+1 "]
@@ -58,13 +60,15 @@ def test_hourly_volume_stays_exact_across_late_files_and_a_crash(spark, warehous
 
     land(tmp_path / "bronze", BRONZE, delivery("a", "ping", '"é"'), delivery("z", "ping", None, "06-01 11:00"))
     track()
-    land(tmp_path / "bronze", BRONZE, delivery("a", "ping", "{}", "06-01 10:59", month="09"), delivery(None, "ping", ""))
+    land(
+        tmp_path / "bronze", BRONZE, delivery("a", "ping", "{}", "06-01 10:59", month="09"), delivery(None, "ping", "")
+    )
     with crash_before_publishing("event_activity_hourly"):
         track()
     track()
     measures = ("deliveries", "faulty_deliveries", "distinct_deliveries", "avg_payload_bytes", "max_payload_bytes")
     assert values_of(warehouse.read("event_activity_hourly"), "received_hour", *measures) == [
-        *((at("06-01 10:00"), 3, 1, 1, 2.0, 4), (at("06-01 11:00"), 1, 1, 1, None, None))
+        (at("06-01 10:00"), 3, 1, 1, 2.0, 4), (at("06-01 11:00"), 1, 1, 1, None, None)
     ]
 
 
