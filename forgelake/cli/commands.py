@@ -305,6 +305,22 @@ def report(
     return Inputs(spark, _pairs(inputs), tables, DayRange.optional(start, end)).report(name, **parameters.get(name, {}))
 
 
+@_command
+def sql(
+    spark: SparkSession,
+    statement: str,
+    *,
+    warehouse: str | None = None,
+    quarantine: str | None = None,
+    inputs: Sequence[str] = (),
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
+    """Run Spark SQL over the warehouse's tables and over --inputs given as TABLE=FOLDER."""
+    tables = Warehouse(spark, warehouse, quarantine) if warehouse else None
+    return Inputs(spark, _pairs(inputs), tables, DayRange.optional(start, end)).sql(statement)
+
+
 @_command
 def query(spark: SparkSession, name: str, *, data: str) -> DataFrame:
     """Run any job or report over a flat export, which has one TABLE.parquet per input table."""

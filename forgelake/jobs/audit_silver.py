@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from forgelake.days import Day, DayRange
-from forgelake.operators.joins import among, join_null_safe
 from forgelake.plans.audit import events as plans
 from forgelake.plans.audit.redaction import redacted_events
 from forgelake.plans.silver import Silver
@@ -37,22 +36,18 @@ def load(records: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
     quarantine = warehouse.table("quarantined_audit_records")
     with warehouse.writer(JOB), staging(warehouse.spark) as stage:
         new_copies = stage(plans.observed_copies(records))
-        keys = new_copies.select("event_key")
-        copies, versions = new_copies, plans.event_versions(records)
-        if not lineage.is_empty():
-            earlier = among(warehouse.read("audit_event_copies"), keys, ["event_key"])
-            copies = stage(copies.unionByName(join_null_safe(earlier, new_copies, plans.COPY_ORDER, "left_anti")))
+        copies = new_copies if lineage.is_empty() else stage(plans.with_earlier(new_copies, lineage.read(), new_copies))
+        versions = plans.event_versions(records)
         if not events.is_empty():
-            stored = among(events.read(), keys, ["event_key"])
-            versions = versions.unionByName(stored, allowMissingColumns=True).select(versions.columns)
+            versions = plans.with_earlier(versions, events.read(), new_copies)
         tallies = plans.tally_copies(copies)
+        settled = run.stamp(plans.settle(versions, tallies), "merged_at")
+        refused = run.stamp(plans.quarantine_entries(copies, tallies), "quarantined_at")
         write_in_order(
             {
                 lineage: lambda: lineage.upsert(new_copies),
-                quarantine: lambda: quarantine.upsert(
-                    run.stamp(plans.quarantine_entries(copies, tallies), "quarantined_at")
-                ),
-                events: lambda: events.replace_keys(run.stamp(plans.settle(versions, tallies), "merged_at"), keys),
+                quarantine: lambda: quarantine.upsert(refused),
+                events: lambda: events.replace_keys(settled, new_copies.select("event_key")),
                 warehouse.run_log(JOB): lambda: warehouse.record(JOB, run, plans.merge_counts(new_copies, tallies)),
             }
         )

@@ -64,7 +64,7 @@ def quarantine_only(bronze: DataFrame, warehouse: Warehouse, run: Run) -> None:
     """Vet bronze rows ahead of a load: file the faulty and conflicting ones, and store nothing else."""
     bronze = _in_runs(bronze, per_month=False)
     with warehouse.writer(JOB), staging(warehouse.spark) as stage:
-        refused = stage(plans.triage(bronze).where("reason IS NOT NULL").select(*plans.REJECTION_COLUMNS))
+        refused = stage(plans.triage(bronze, plans.VETTED_COLUMNS).where("reason IS NOT NULL"))
         _quarantine(plans.rejections(bronze, refused), warehouse, run)
 
 

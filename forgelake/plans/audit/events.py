@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from forgelake.functions.payload import Field, extract, fields_in, names
 from forgelake.functions.text import hash_key, one_of
 from forgelake.operators.grouping import earliest_by, latest_by, summarize
-from forgelake.operators.joins import join_null_safe, with_rivals
+from forgelake.operators.joins import among, join_null_safe, with_rivals
 
 IS_AUDIT = "record_family = 'audit'"
 HAS_ACTION = "action != ''"
@@ -86,6 +86,12 @@ def observed_copies(records: DataFrame) -> DataFrame:
     return summarize(records.where(IS_AUDIT), [*described, *COPY_ORDER], bronze_rows="count(*)")
 
 
+def with_earlier(rows: DataFrame, stored: DataFrame, new_copies: DataFrame) -> DataFrame:
+    """Add to a batch's rows the ``stored`` ones of its events that come from other copies than its own."""
+    earlier = join_null_safe(among(stored, new_copies, ["event_key"]), new_copies, COPY_ORDER, "left_anti")
+    return rows.unionByName(earlier, allowMissingColumns=True).selectExpr(*rows.columns)
+
+
 def tally_copies(copies: DataFrame) -> DataFrame:
     """Per event, the bronze rows of its :func:`observed_copies` with an action, and whether they disagree."""
     return summarize(copies.where("has_action"), ["event_key"], copies="sum(bronze_rows)", conflicting=_CONFLICTING)

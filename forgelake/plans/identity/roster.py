@@ -12,10 +12,21 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.functions.payload import boolean, explode_list, extract, integer, names, text_list, variant, verbatim
+from forgelake.functions.payload import (
+    boolean,
+    explode_list,
+    extract,
+    integer,
+    list_length,
+    names,
+    text_list,
+    variant,
+    verbatim,
+)
 from forgelake.functions.text import first_label, none_of
 from forgelake.functions.times import seconds_between
 from forgelake.operators.grouping import earliest_by, latest_by, summarize
+from forgelake.operators.joins import possibly_among
 from forgelake.operators.spreading import on_all_cores
 from forgelake.plans.audit.events import latest_copies
 
@@ -63,9 +74,8 @@ def snapshot_status(pages: DataFrame) -> DataFrame:
     Each total is that of the last page that states it. Pages after the first short one are left over
     from an earlier, longer listing and are ignored.
     """
-    facts = extract(pages, [text_list("users"), *map(variant, _TOTALS)], source="body").selectExpr(
-        *SNAPSHOT, "page_number", "http_status",
-        "array_size(users) AS listed",
+    facts = extract(pages, [list_length("listed", "users"), *map(variant, _TOTALS)], source="body").selectExpr(
+        *SNAPSHOT, "page_number", "http_status", "listed",
         *(
             f"nvl2({total}, struct(page_number, try_cast({total} AS int) AS seats), NULL) AS {total}"
             for total in _TOTALS
@@ -123,7 +133,8 @@ def inactive_licensed_users(
     that only reads, has no observed activity: treat the result as candidates to review.
     """
     latest = latest_by(license_utilization(pages), ["enterprise_slug"], ["snapshot_date"])
-    named = roster_entries(pages, latest).where("login IS NOT NULL")
+    likely_pages = possibly_among(pages, ", ".join(SNAPSHOT), latest.select(*SNAPSHOT))
+    named = roster_entries(likely_pages, latest).where("login IS NOT NULL")
     roster = earliest_by(named, ["enterprise_slug", "login"], ["page_number", "position"])
 
     by_people = audit_records.where("actor IS NOT NULL AND actor_is_bot IS NOT TRUE")

@@ -7,10 +7,12 @@ payload for good, so an id's whole history is one small window over its runs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from forgelake.functions.payload import fields_in
 from forgelake.functions.text import first_label, hash_key, quoted
 from forgelake.functions.times import FOLDER_DAY
 from forgelake.operators.grouping import latest_by, summarize
@@ -30,27 +32,30 @@ STORED_CONFLICT = "conflicting_canonical_payload"
 # The two ways to give bronze rows their ``run_month``. Rows without an arrival day run first.
 ONE_RUN = "'all'"
 RUN_PER_MONTH = f"nvl(date_format({FOLDER_DAY}, 'yyyy-MM'), 'none')"
+# All that a triage must keep of a row if it is only to be quarantined.
+VETTED_COLUMNS = ("delivery_id", "event_type", "payload_sha256", "bronze_object_path", "received_at")
 
 _ENTRY = ("delivery_id", "event_type", "reason", "payload_sha256", "bronze_object_path", "received_at")
-REJECTION_COLUMNS = ("run_month", *_ENTRY, "row_index")
+_REJECTION = ("run_month", *_ENTRY, "row_index")
+_STORED_OUTCOMES = ("inserted", "updated", "unchanged")
 _CANDIDATE = ["run_month", "delivery_id"]
 _STORED_COPY = ("received_at", "payload_sha256", "bronze_object_path")
 
 
-def triage(bronze: DataFrame) -> DataFrame:
+def triage(bronze: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """Account for every bronze row in one pass, separately for each ``run_month``.
 
     The result has a row for each id with faultless copies and one for each distinct faulty row.
     ``reason`` is null for canonical deliveries, else the fault or :data:`BATCH_CONFLICT`. ``bin`` is the
     family table, 'other' or 'rejected'.
     """
-    checked = validate(bronze, COMMON_FIELDS, carry=["run_month"]).selectExpr(
+    checked = validate(bronze, fields_in(columns, COMMON_FIELDS), carry=["run_month"]).selectExpr(
         "*", "nvl2(fault, struct(bronze_object_path, row_index), NULL) AS _faulty_row"
     )
     reason = f"coalesce(fault, if(conflicting, '{BATCH_CONFLICT}', NULL))"
     bins = {"rejected": f"{reason} IS NOT NULL", **{family.table: family.selector for family in FAMILIES}}
-    return collapse(checked, [*_CANDIDATE, "_faulty_row"], [*EVENT_COLUMNS, "fault"]).selectExpr(
-        "run_month", *EVENT_COLUMNS, "row_index", "copies",
+    return collapse(checked, [*_CANDIDATE, "_faulty_row"], [*columns, "fault"]).selectExpr(
+        "run_month", *columns, "row_index", "copies",
         f"{reason} AS reason",
         f"{first_label(bins, 'other')} AS bin",
     )
@@ -64,8 +69,8 @@ def rejections(bronze: DataFrame, refused: DataFrame) -> DataFrame:
     disputed = refused.where(f"reason = '{BATCH_CONFLICT}'").select(*_CANDIDATE, "reason")
     suspects = possibly_among(bronze, DELIVERY_ID, disputed.select("delivery_id"))
     copies = validate(suspects, carry=["run_month"], timed=())
-    conflicts = copies.where("fault IS NULL").join(disputed, _CANDIDATE).select(*REJECTION_COLUMNS)
-    return refused.where(f"reason != '{BATCH_CONFLICT}'").select(*REJECTION_COLUMNS).union(conflicts)
+    conflicts = copies.where("fault IS NULL").join(disputed, _CANDIDATE).select(*_REJECTION)
+    return refused.where(f"reason != '{BATCH_CONFLICT}'").select(*_REJECTION).union(conflicts)
 
 
 def quarantine_entries(rejected: DataFrame) -> DataFrame:
@@ -85,9 +90,8 @@ def judge(candidates: DataFrame, events: DataFrame) -> DataFrame:
 
     Each has its ``outcome``, and is ``withheld`` if it conflicts or a later run overwrites it.
     """
-    stored = possibly_among(
-        events.select("delivery_id", *_STORED_COPY), "delivery_id", candidates.select("delivery_id")
-    )
+    ids = candidates.select("delivery_id")
+    stored = possibly_among(events.select("delivery_id", *_STORED_COPY), "delivery_id", ids)
     history = candidates.select(*_CANDIDATE, *_STORED_COPY).unionByName(stored, allowMissingColumns=True)
     in_turn = "ORDER BY run_month != 'none' NULLS FIRST, run_month"
     same_payload = f"OVER (PARTITION BY delivery_id, payload_sha256 {in_turn})"
@@ -122,11 +126,11 @@ class Batch:
     def rejections(self, bronze: DataFrame) -> DataFrame:
         """The rows to quarantine: faults, conflicts within a run, and conflicts with a stored payload."""
         newcomers = self.triaged.join(self.verdicts.where("outcome = 'canonical_conflict'"), _CANDIDATE, "left_semi")
-        conflicts = newcomers.fillna(STORED_CONFLICT, "reason").select(*REJECTION_COLUMNS)
+        conflicts = newcomers.fillna(STORED_CONFLICT, "reason").select(*_REJECTION)
         return rejections(bronze, self.triaged.where("bin = 'rejected'")).union(conflicts)
 
     def counts(self, rejected: DataFrame, per_month: bool) -> DataFrame:
-        """Where the rows went, in all or per run. Each source row is in exactly one of the next five counts."""
+        """Where the rows went, in all or per run: each is canonical, a duplicate, invalid or a conflict."""
         judged = self.triaged.join(self.verdicts, _CANDIDATE, "left").selectExpr(
             "run_month", "copies", "reason", "bin", "if(reason IS NULL, nvl(outcome, 'inserted'), NULL) AS outcome"
         )
@@ -143,13 +147,7 @@ class Batch:
             target_conflicts="count_if(outcome = 'canonical_conflict')",
             quarantined_rows="count(quarantine_id)",
             **{family.metric: f"count_if({is_stored} AND bin = {quoted(family.table)})" for family in FAMILIES},
-            **{
-                f"{outcome}_rows": f"count_if(outcome = '{outcome}')" for outcome in (
-                    "inserted",
-                    "updated",
-                    "unchanged",
-                )
-            },
+            **{f"{outcome}_rows": f"count_if(outcome = '{outcome}')" for outcome in _STORED_OUTCOMES},
         )
 
     def outcomes(self, events: DataFrame) -> DataFrame:

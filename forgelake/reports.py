@@ -136,6 +136,14 @@ class Inputs:
         plan, inputs = REPORTS[name]
         return plan(*(self.silver() if needed == "silver" else self.table(needed) for needed in inputs), **parameters)
 
+    def sql(self, statement: str) -> DataFrame:
+        """Spark SQL in which the input tables and the warehouse's tables go by their names."""
+        stored = [name for name in LAYOUTS if self.warehouse and self.warehouse.table(name).version().number]
+        for name in (*self.paths, *stored):
+            if name in statement.lower():
+                self.table(name).createOrReplaceTempView(name)
+        return self.spark.sql(statement)
+
     def silver(self) -> Silver:
         """The canonical rows."""
         return StoredSilver(self.warehouse, self.days) if self.warehouse else DerivedSilver(self.table)

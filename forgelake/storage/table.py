@@ -45,15 +45,16 @@ class SchemaMismatchError(ValueError):
 class Layout:
     """How a table is keyed and split into folders.
 
-    ``day`` names the date column of the folders; it is derived from the expression ``day_of`` if that
-    is given. ``key_fixes_day`` promises that a key never moves to another day, which spares upserts
-    the search of the other days.
+    ``day`` names the date column of the folders; it is derived from the timestamp ``day_of`` if that is
+    given, as the first of its month if ``monthly``. ``key_fixes_day`` promises that a key never moves to
+    another day, which spares upserts the search of the other days.
     """
 
     key: tuple[str, ...] = ()
     day: str | None = None
     day_of: str | None = None
     key_fixes_day: bool = False
+    monthly: bool = False
 
 
 @dataclass(frozen=True)
@@ -211,10 +212,10 @@ class Table:
         rows = reader.parquet(*(f"{self.data.path}/{segment}" for segment in sorted(segments)))
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def write_segments(self, rows: DataFrame, label: str = "") -> list[str]:
+    def write_segments(self, rows: DataFrame, label: str = "", max_rows_per_file: int = 0) -> list[str]:
         """Write rows, partitioned as they come, to new segments that no reader sees yet."""
         folder = f"{WRITE_ID}={label}{uuid.uuid4().hex}"
-        writer = rows.write.option("compression", "zstd")
+        writer = rows.write.options(compression="zstd", maxRecordsPerFile=max_rows_per_file)
         if self.layout.day:
             writer.partitionBy(self.layout.day).parquet(f"{self.data.path}/{folder}")
             written = [f"{folder}/{day}" for day in self.data.children(folder)]
@@ -284,7 +285,8 @@ class Table:
     def _with_day(self, rows: DataFrame) -> DataFrame:
         if not self.layout.day_of:
             return rows
-        return rows.withColumn(self.layout.day, F.expr(f"to_date({self.layout.day_of})"))
+        day = F.to_date(self.layout.day_of)
+        return rows.withColumn(self.layout.day, F.trunc(day, "month") if self.layout.monthly else day)
 
     def _conform(self, rows: DataFrame, base: Version) -> DataFrame:
         """Put rows in the table's column order, with nulls for stored columns that they lack."""

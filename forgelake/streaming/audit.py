@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from datetime import date, timedelta
 
@@ -14,7 +15,7 @@ from forgelake.plans.audit import assistant, events
 from forgelake.plans.audit.normalize import IS_AUDIT_OBJECT
 from forgelake.runs import Run
 from forgelake.storage.files import Folder
-from forgelake.storage.table import Table, days_in
+from forgelake.storage.table import days_in
 from forgelake.streaming.runner import drain
 from forgelake.warehouse import Warehouse
 
@@ -34,16 +35,12 @@ def load_silver(records: DataFrame, warehouse: Warehouse, checkpoint: str) -> No
 
 def merge_first_copies(records: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
     """Keep each event's first copy for good, and flag the event once another payload turns up."""
-    _fold_into(
-        warehouse.table("audit_first_copies"), events.as_first_copies(records), events.keep_first_copies, checkpoint
-    )
+    _fold_into(warehouse, "audit_first_copies", events.as_first_copies(records), events.keep_first_copies, checkpoint)
 
 
 def pair_exchanges(records: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
     """Pair assistant requests with their responses. A lone side waits in the table for as long as it takes."""
-    _fold_into(
-        warehouse.table("assistant_exchanges"), assistant.as_exchanges(records), assistant.pair_sides, checkpoint
-    )
+    _fold_into(warehouse, "assistant_exchanges", assistant.as_exchanges(records), assistant.pair_sides, checkpoint)
 
 
 def drop_redeliveries(records: DataFrame, output_path: str, checkpoint: str, horizon: timedelta = HORIZON) -> None:
@@ -54,7 +51,7 @@ def drop_redeliveries(records: DataFrame, output_path: str, checkpoint: str, hor
     records unseen and sends all copies of an id to one task.
     """
     output = Folder(records.sparkSession, output_path)
-    reach = timedelta(days=-(-horizon // timedelta(days=1)))
+    reach = timedelta(days=math.ceil(horizon / timedelta(days=1)))
 
     def pass_on(batch: DataFrame, run: Run) -> None:
         fresh = events.first_in_batch(batch)
@@ -70,10 +67,13 @@ def drop_redeliveries(records: DataFrame, output_path: str, checkpoint: str, hor
     drain(records, checkpoint, pass_on)
 
 
-def _fold_into(table: Table, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], checkpoint: str) -> None:
+def _fold_into(
+    warehouse: Warehouse, name: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], checkpoint: str
+) -> None:
     """Merge a stream into a table by a ``fold`` per key that ignores order and repeats."""
 
     def merge(batch: DataFrame, run: Run) -> None:
-        table.combine(fold(batch), lambda stored, incoming: fold(stored.unionByName(incoming)))
+        warehouse.table(name).combine(fold(batch), lambda stored, incoming: fold(stored.unionByName(incoming)))
 
-    drain(rows, checkpoint, merge)
+    with warehouse.writer(name):
+        drain(rows, checkpoint, merge)

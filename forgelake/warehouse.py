@@ -33,7 +33,7 @@ DAILY_GOLD = (
 
 def _by_month(time: str, *key: str) -> Layout:
     """For tables that are a small fraction of the deliveries, day folders would hold only small files."""
-    return Layout(key, "month", f"trunc({time}, 'month')")
+    return Layout(key, "month", time, monthly=True)
 
 
 LAYOUTS = {
@@ -89,7 +89,10 @@ class Warehouse:
     def read(self, name: str, days: DayRange | None = None) -> DataFrame:
         """A table's rows, or those in the folders of ``days``, without a column that only names folders."""
         table = self.table(name)
-        rows = table.read_days(days) if days else table.read()
+        if days and table.layout.day:
+            rows = table.read_days(day.replace(day=1) if table.layout.monthly else day for day in days)
+        else:
+            rows = table.read()
         return rows.drop(table.layout.day) if table.layout.day_of else rows
 
     def run_log(self, job: str) -> Table:

@@ -47,6 +47,9 @@ def test_webhooks_from_request_to_report(run, tmp_path):
     assert values_of(run("report duplicate_deliveries --inputs webhook_deliveries=~/bronze"), "occurrence_count") == [2]
     results = run("gate webhooks --bronze ~/bronze --warehouse ~/lake")
     assert values_of(results.where("failed > 0"), "rule") == ["signature"]
+    run("refresh pull_requests_current --warehouse ~/lake")
+    statement = "SELECT ref, pushes FROM push_events JOIN repository_activity_daily USING (repository_id)"
+    assert values_of(run(f"sql '{statement}' --warehouse ~/lake")) == [("main", 1)]
     fresh = run("freshness --inputs webhook_deliveries=~/bronze --as-of 2026-06-01T00:30:01")
     assert values_of(fresh, "silent_seconds", "is_fresh") == [(1801, False)]
     assert values_of(run("compact --table ~/lake/repository_activity_daily")) == [(on("06-01"), 1, 1)]

@@ -76,10 +76,11 @@ def test_an_older_state_that_arrives_late_replaces_nothing(spark, warehouse):
 
 def test_a_rerun_adds_no_child_rows_even_with_nulls_in_their_key(spark, warehouse):
     labels = [{"name": " bug "}, {"name": "bug"}, {"id": 1}, {"name": ""}]
-    rows = [delivery("a", "issues", {"issue": {"id": 5, "labels": labels}})]
+    rows = [delivery("a", "issues", {"issue": {"id": 5, "labels": labels}}, "06-15")]
     for _ in range(2):
         gold.store(warehouse, "issue_labels", children.issue_labels(silver(spark, webhook_deliveries=rows)))
     assert values_of(warehouse.read("issue_labels"), "label_id", "label_name") == [(None, "bug"), (1, None)]
+    assert warehouse.read("issue_labels", DayRange(on("06-15"), on("06-15"))).count() == 2
 
 
 def test_nearness_to_a_merge_includes_both_ends_of_the_day(spark):

@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives the same rows as DuckDB on the sample tables."""
+"""Every query that SQL can state gives the same rows as DuckDB, on sample tables with odd rows mixed in."""
 
 from __future__ import annotations
 
@@ -9,22 +9,28 @@ import pytest
 from forgelake.queries.catalog import QUERIES
 from forgelake.queries.sql import statements
 from tests.comparing import DuckDB, assert_same_rows, rows_of
+from tests.distorting import write_distorted
 
 STATEMENTS = statements()
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, sample_dir):
+def data_dir(sample_dir, tmp_path_factory):
+    return write_distorted(sample_dir, tmp_path_factory.mktemp("distorted"))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
     """The selected queries, started a few at a time because each alone leaves most cores idle."""
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(lambda query: rows_of(query(spark, sample_dir)), QUERIES[name]) for name in selected}
+        yield {name: pool.submit(lambda query: rows_of(query(spark, data_dir)), QUERIES[name]) for name in selected}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")
-def duckdb(sample_dir):
-    return DuckDB(sample_dir)
+def duckdb(data_dir):
+    return DuckDB(data_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
