@@ -36,10 +36,12 @@ def load(records: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
     quarantine = warehouse.table("quarantined_audit_records")
     with warehouse.writer(JOB), staging(warehouse.spark) as stage:
         new_copies = stage(plans.observed_copies(records))
-        copies = new_copies if lineage.is_empty() else stage(plans.with_earlier(new_copies, lineage.read(), new_copies))
-        versions = plans.event_versions(records)
+        keys, copies, versions = new_copies.select("event_key"), new_copies, plans.event_versions(records)
+        if not lineage.is_empty():
+            copies = stage(plans.with_earlier(copies, lineage.find(keys), new_copies))
         if not events.is_empty():
-            versions = plans.with_earlier(versions, events.read(), new_copies)
+            stored = stage(events.find(keys))
+            versions, keys = plans.with_earlier(versions, stored, new_copies), stored.select("event_key", "event_day")
         tallies = plans.tally_copies(copies)
         settled = run.stamp(plans.settle(versions, tallies), "merged_at")
         refused = run.stamp(plans.quarantine_entries(copies, tallies), "quarantined_at")
@@ -47,7 +49,7 @@ def load(records: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
             {
                 lineage: lambda: lineage.upsert(new_copies),
                 quarantine: lambda: quarantine.upsert(refused),
-                events: lambda: events.replace_keys(settled, new_copies.select("event_key")),
+                events: lambda: events.replace_keys(settled, keys),
                 warehouse.run_log(JOB): lambda: warehouse.record(JOB, run, plans.merge_counts(new_copies, tallies)),
             }
         )

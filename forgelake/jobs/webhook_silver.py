@@ -90,22 +90,30 @@ def _in_runs(bronze: DataFrame, per_month: bool) -> DataFrame:
 def _judged(triaged: DataFrame, warehouse: Warehouse, per_month: bool, stage: Stage) -> Batch:
     triaged = stage(triaged, "bin")
     candidates = triaged.where("bin != 'rejected'")
-    is_first_load = warehouse.table("events").is_empty()
-    verdicts = plans.judge(candidates, candidates.limit(0) if is_first_load else warehouse.read("events"))
-    all_are_inserts = is_first_load and not per_month
+    events = warehouse.table("events")
+    stored = candidates.limit(0) if events.is_empty() else events.find(candidates.select("delivery_id"))
+    verdicts = plans.judge(candidates, stored)
+    all_are_inserts = events.is_empty() and not per_month
     return Batch(triaged, verdicts.limit(0) if all_are_inserts else stage(verdicts))
 
 
 def _delivery_writes(
     batch: Batch, warehouse: Warehouse, run: Run, families: Sequence[Family]
 ) -> Mapping[Table, Callable[[], None]]:
-    """Every table drops all the batch's ids, because a new copy may come under another event type."""
-    rows_of = {"events": batch.events, **{family.table: partial(batch.family, family) for family in families}}
+    """The writes of events and of some family tables.
 
-    def write(name: str) -> None:
-        warehouse.table(name).replace_keys(run.stamp(rows_of[name]()), batch.events().select("delivery_id"))
+    Each family drops all the batch's ids, whatever events holds: a new copy may come under another
+    event type, and a crash or a rollback may have left the tables out of step.
+    """
+    events, ids = warehouse.table("events"), batch.events().select("delivery_id")
+
+    def write_family(family: Family) -> None:
+        warehouse.table(family.table).replace_keys(run.stamp(batch.family(family)), ids)
 
-    return {warehouse.table(name): partial(write, name) for name in rows_of}
+    return {
+        events: lambda: events.replace_keys(run.stamp(batch.events()), batch.displaced()),
+        **{warehouse.table(family.table): partial(write_family, family) for family in families},
+    }
 
 
 def _quarantine(rejected: DataFrame, warehouse: Warehouse, run: Run) -> None:

@@ -39,11 +39,6 @@ def among(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     return join_null_safe(candidates, keys, key, "left_semi")
 
 
-def repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs more than once. Of the others, only the key is shuffled."""
-    return among(rows, summarize(rows, [key], _copies="count(*)").where("_copies > 1"), [key])
-
-
 def possibly_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """Keep the rows whose ``key`` expressions equal the columns of a row of ``keys``, and perhaps a few more.
 
@@ -53,6 +48,12 @@ def possibly_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     return _pass_bitmap(rows, key, keys.selectExpr("xxhash64(*) AS _hash"), or_else="false")
 
 
+def possibly_repeated(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose ``key`` occurs more than once, and perhaps a few more. Only hashes are shuffled."""
+    hashes = summarize(rows, [f"xxhash64({key}) AS _hash"], copies="count(*)")
+    return _pass_bitmap(rows, key, hashes.where("copies > 1"), or_else="false")
+
+
 def with_rivals(rows: DataFrame, key: str, wanted: str) -> DataFrame:
     """Keep the ``wanted`` rows, all others that share a key with one, and perhaps a few more.
 
@@ -65,16 +66,18 @@ def with_rivals(rows: DataFrame, key: str, wanted: str) -> DataFrame:
 
 
 def _pass_bitmap(rows: DataFrame, key: str, hashes: DataFrame, or_else: str) -> DataFrame:
+    """A blocked Bloom filter as a table: a hash picks one word, and three bits in it."""
+
     def word(hashed: str) -> str:
-        return f"pmod(shiftright({hashed}, 6), {BITMAP_WORDS})"
+        return f"pmod(shiftright({hashed}, 18), {BITMAP_WORDS})"
 
-    def bit(hashed: str) -> str:
-        return f"shiftleft(1L, cast({hashed} & 63 AS int))"
+    def bits(hashed: str) -> str:
+        return " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
 
-    bitmap = summarize(hashes, [f"{word('_hash')} AS _word"], _bits=f"bit_or({bit('_hash')})")
+    bitmap = summarize(hashes, [f"{word('_hash')} AS _word"], _bits=f"bit_or({bits('_hash')})")
     hashed = f"xxhash64({key})"
     return (
         rows.join(F.broadcast(bitmap), F.expr(f"{word(hashed)} = _word"), "left")
-        .where(f"({or_else}) OR (_bits & {bit(hashed)}) != 0")
+        .where(f"({or_else}) OR (~_bits & ({bits(hashed)})) = 0")
         .drop("_word", "_bits")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgelake.functions.measures import percentiles
 from forgelake.functions.times import seconds_between, seconds_if_ordered
 from forgelake.operators.grouping import summarize
-from forgelake.operators.joins import repeated
+from forgelake.operators.joins import possibly_repeated
 from forgelake.plans.audit.events import COPY_ORDER, HAS_ACTION, IS_AUDIT, collapse_copies, latest_copies
 
 _LATENCY = seconds_between("event_timestamp", "normalized_at")
@@ -61,7 +61,7 @@ def api_request_outcomes(records: DataFrame) -> DataFrame:
 def audit_duplicate_documents(records: DataFrame) -> DataFrame:
     """Documents with more than one row, and whether their payloads disagree."""
     return summarize(
-        repeated(records, "document_id"),
+        possibly_repeated(records, "document_id"),
         ["document_id"],
         occurrence_count="count(*)",
         source_object_count="count(DISTINCT source_object_key)",
@@ -69,7 +69,7 @@ def audit_duplicate_documents(records: DataFrame) -> DataFrame:
         integrity_conflict="count(DISTINCT payload_sha256) > 1",
         first_normalized_at="min(normalized_at)",
         last_normalized_at="max(normalized_at)",
-    )
+    ).where("occurrence_count > 1")
 
 
 def audit_source_objects(records: DataFrame) -> DataFrame:

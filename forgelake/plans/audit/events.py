@@ -88,7 +88,7 @@ def observed_copies(records: DataFrame) -> DataFrame:
 
 def with_earlier(rows: DataFrame, stored: DataFrame, new_copies: DataFrame) -> DataFrame:
     """Add to a batch's rows the ``stored`` ones of its events that come from other copies than its own."""
-    earlier = join_null_safe(among(stored, new_copies, ["event_key"]), new_copies, COPY_ORDER, "left_anti")
+    earlier = join_null_safe(stored, new_copies, COPY_ORDER, "left_anti")
     return rows.unionByName(earlier, allowMissingColumns=True).selectExpr(*rows.columns)
 
 
@@ -163,4 +163,4 @@ def not_seen_within(records: DataFrame, seen: DataFrame, horizon: timedelta) ->
     """The records whose document has no ``seen`` copy normalized within ``horizon`` of them, either way."""
     apart = "abs(unix_micros(l.normalized_at) - unix_micros(r.normalized_at))"
     is_near = f"{apart} <= {horizon // timedelta(microseconds=1)}"
-    return join_null_safe(records, seen, ["document_id"], "left_anti", is_near)
+    return join_null_safe(records, among(seen, records, ["document_id"]), ["document_id"], "left_anti", is_near)

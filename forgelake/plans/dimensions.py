@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from forgelake.functions.measures import latest_known
-from forgelake.functions.payload import boolean, nested, text
 from forgelake.operators.grouping import summarize
 from forgelake.plans.silver import Silver
 
@@ -15,7 +14,9 @@ _OBSERVED = {"first_observed_at": "min(event_at)", "last_observed_at": "max(even
 def dim_repository(silver: Silver) -> DataFrame:
     """Each repository's last known name, owner, visibility and archive flag, and how many names it had."""
     shared = ["repository_id", "repository_full_name", "organization_id"]
-    deliveries = silver.events(*shared, *nested("repository", text("visibility"), boolean("archived")))
+    deliveries = silver.events(*shared, "repository_visibility", "repository_archived").selectExpr(
+        "event_at", *shared, "repository_visibility AS visibility", "repository_archived AS archived"
+    )
     observations = deliveries.unionByName(silver.audit_events("event_at", *shared), allowMissingColumns=True)
     attributes = ("repository_full_name", "organization_id", "visibility", "archived")
     return summarize(
@@ -29,8 +30,8 @@ def dim_repository(silver: Silver) -> DataFrame:
 
 def dim_actor(silver: Silver) -> DataFrame:
     """Each sender's or actor's last known login and type, and whether either source ever saw a bot."""
-    senders = silver.events("sender_id", "sender_login", text("actor_type", "sender.type")).selectExpr(
-        "sender_id AS actor_id", "event_at", "sender_login AS login", "actor_type", "actor_type = 'Bot' AS is_bot"
+    senders = silver.events("sender_id", "sender_login", "sender_type").selectExpr(
+        "sender_id AS actor_id", "event_at", "sender_login AS login", "sender_type", "sender_type = 'Bot' AS is_bot"
     )
     actors = silver.audit_events("actor_id", "event_at", "actor_login", "actor_is_bot").selectExpr(
         "actor_id", "event_at", "actor_login AS login", "actor_is_bot AS is_bot"
@@ -39,7 +40,7 @@ def dim_actor(silver: Silver) -> DataFrame:
         senders.unionByName(actors, allowMissingColumns=True).where("actor_id IS NOT NULL"),
         ["actor_id"],
         login=latest_known("login", "event_at"),
-        actor_type=latest_known("actor_type", "event_at"),
+        actor_type=latest_known("sender_type", "event_at"),
         is_bot="bool_or(is_bot IS TRUE)",
         **_OBSERVED,
     )

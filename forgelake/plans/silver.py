@@ -17,7 +17,7 @@ from forgelake.plans.usage import records
 from forgelake.plans.usage.tables import UsageTable
 from forgelake.plans.webhooks import deliveries
 from forgelake.plans.webhooks.deliveries import CORE_COLUMNS
-from forgelake.plans.webhooks.families import Family
+from forgelake.plans.webhooks.families import Family, family_wide
 
 
 class Silver(Protocol):
@@ -29,6 +29,9 @@ class Silver(Protocol):
     def family(self, family: Family, *columns: str, types: Sequence[str] = ()) -> DataFrame:
         """Like :meth:`events`, from a family's typed table."""
 
+    def all_families(self, *columns: str) -> DataFrame:
+        """Every canonical delivery with columns of the family tables, null where its own table lacks one."""
+
     def audit_events(self, *columns: Field | str, actions: Sequence[str] = ()) -> DataFrame:
         """Some columns of the canonical audit events, all or of some actions."""
 
@@ -52,6 +55,9 @@ class DerivedSilver:
             *CORE_COLUMNS, *(f"{family.derived.get(column, column)} AS {column}" for column in columns)
         )
 
+    def all_families(self, *columns: str) -> DataFrame:
+        return self.events(*(family_wide(column) or column for column in columns))
+
     def audit_events(self, *columns: Field | str, actions: Sequence[str] = ()) -> DataFrame:
         return audit.canonical(self._read("audit_records"), columns, actions)
 

@@ -7,15 +7,7 @@ from pyspark.sql import DataFrame
 from forgelake.functions.text import first_label
 from forgelake.operators.grouping import summarize
 from forgelake.plans.silver import Silver
-from forgelake.plans.webhooks.families import (
-    ISSUES,
-    PULL_REQUESTS,
-    PUSHES,
-    SECURITY_ALERTS,
-    WORKFLOW_JOBS,
-    WORKFLOW_RUNS,
-    family_fields,
-)
+from forgelake.plans.webhooks.families import ISSUES, PULL_REQUESTS, PUSHES, SECURITY_ALERTS
 
 
 def push_activity_daily(silver: Silver) -> DataFrame:
@@ -66,13 +58,12 @@ def repository_activity_daily(silver: Silver) -> DataFrame:
     A delivery marks at most one milestone of one thing and has one sender. Grouping these two facts
     first gives eight exact distinct counts without Spark's nine copies of every row.
     """
-    fields = (
-        *family_fields(PUSHES, "commit_count"),
-        *family_fields(PULL_REQUESTS, "pull_request_id", "merged"),
-        *family_fields(ISSUES, "issue_id"),
-        *family_fields(WORKFLOW_RUNS, "workflow_run_id"),
-        *family_fields(WORKFLOW_JOBS, "workflow_job_id"),
-    )
+    subjects = {
+        "pull_request": "pull_request_id",
+        "issues": "issue_id",
+        "workflow_run": "workflow_run_id",
+        "workflow_job": "workflow_job_id",
+    }
     milestones = {
         "pull_requests_opened": "event_type = 'pull_request' AND action = 'opened'",
         "pull_requests_merged": "event_type = 'pull_request' AND action = 'closed' AND merged",
@@ -82,15 +73,13 @@ def repository_activity_daily(silver: Silver) -> DataFrame:
         "workflow_runs": "event_type = 'workflow_run' AND action = 'completed'",
         "workflow_jobs": "event_type = 'workflow_job' AND action = 'completed'",
     }
-    subject = (
-        "CASE event_type WHEN 'pull_request' THEN pull_request_id WHEN 'issues' THEN issue_id "
-        "WHEN 'workflow_run' THEN workflow_run_id WHEN 'workflow_job' THEN workflow_job_id END"
-    )
-    contributor = "if(event_family IN ('pushes', 'pull_requests', 'issues'), sender_id, NULL)"
-    tallied = {"pushes": "event_type = 'push'", "security_alert_changes": "event_family = 'security_alerts'"}
+    tallied = {"pushes": PUSHES.selector, "security_alert_changes": SECURITY_ALERTS.selector}
+    cases = " ".join(f"WHEN '{event_type}' THEN {column}" for event_type, column in subjects.items())
+    subject = f"CASE event_type {cases} END"
+    contributor = f"if({PUSHES.selector} OR {PULL_REQUESTS.selector} OR {ISSUES.selector}, sender_id, NULL)"
     group = ["event_day", "organization_id", "repository_id"]
     facts = (
-        silver.events("event_family", "organization_id", "repository_id", "sender_id", *fields)
+        silver.all_families(*group[1:], "sender_id", "commit_count", "merged", *subjects.values())
         .where("repository_id IS NOT NULL")
         .selectExpr("*", "to_date(event_at) AS event_day", f"{first_label(milestones | tallied)} AS marks")
         .selectExpr(

@@ -85,25 +85,27 @@ def webhook_quarantine_summary(entries: DataFrame, events: DataFrame) -> DataFra
     return summarize(entries, ["reason"], quarantined_rows="count(*)").withColumn("canonical_rows", canonical_rows)
 
 
-def judge(candidates: DataFrame, events: DataFrame) -> DataFrame:
-    """The canonical deliveries of a batch that are anything but a plain insert into ``events``.
+def judge(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The canonical deliveries of a batch that are anything but a plain insert, given the ``stored`` rows of its ids.
 
-    Each has its ``outcome``, and is ``withheld`` if it conflicts or a later run overwrites it.
+    Each has its ``outcome`` and the ``stored_day`` of its id, if any. It is ``withheld`` if it conflicts or a
+    later run overwrites it.
     """
-    ids = candidates.select("delivery_id")
-    stored = possibly_among(events.select("delivery_id", *_STORED_COPY), "delivery_id", ids)
+    stored = stored.selectExpr("delivery_id", *_STORED_COPY, "to_date(received_at) AS stored_day")
     history = candidates.select(*_CANDIDATE, *_STORED_COPY).unionByName(stored, allowMissingColumns=True)
     in_turn = "ORDER BY run_month != 'none' NULLS FIRST, run_month"
+    same_id = f"OVER (PARTITION BY delivery_id {in_turn})"
     same_payload = f"OVER (PARTITION BY delivery_id, payload_sha256 {in_turn})"
     copy = "struct(received_at, bronze_object_path)"
     outcomes = {
-        "canonical_conflict": f"payload_sha256 != first(payload_sha256) OVER (PARTITION BY delivery_id {in_turn})",
+        "canonical_conflict": f"payload_sha256 != first(payload_sha256) {same_id}",
         "inserted": f"lag({copy}) {same_payload} IS NULL",
         "unchanged": f"lag({copy}) {same_payload} = {copy}",
     }
     return history.selectExpr(
         *_CANDIDATE,
         f"{first_label(outcomes, 'updated')} AS outcome",
+        f"first(stored_day) {same_id} AS stored_day",
         f"{outcomes['canonical_conflict']} OR lead(run_month) {same_payload} IS NOT NULL AS withheld",
     ).where("run_month IS NOT NULL AND (outcome != 'inserted' OR withheld)")
 
@@ -123,6 +125,11 @@ class Batch:
         """The rows to store in a family's table."""
         return family_rows(self._accepted(f"bin = {quoted(family.table)}"), family)
 
+    def displaced(self) -> DataFrame:
+        """The ``delivery_id`` and ``received_day`` of the stored events that give way to a new copy."""
+        overwriting = self.verdicts.where("NOT withheld AND stored_day IS NOT NULL")
+        return overwriting.selectExpr("delivery_id", "stored_day AS received_day")
+
     def rejections(self, bronze: DataFrame) -> DataFrame:
         """The rows to quarantine: faults, conflicts within a run, and conflicts with a stored payload."""
         newcomers = self.triaged.join(self.verdicts.where("outcome = 'canonical_conflict'"), _CANDIDATE, "left_semi")
@@ -151,7 +158,7 @@ class Batch:
         )
 
     def outcomes(self, events: DataFrame) -> DataFrame:
-        """What happened to each id with a faultless row, and the copy that ``events`` holds for it."""
+        """What happened to each id with a faultless row, and the copy that ``events`` now holds for it."""
         return (
             self.triaged.where(f"reason IS NULL OR reason = '{BATCH_CONFLICT}'")
             .select(*_CANDIDATE, "reason")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from forgelake.functions.measures import percentiles
 from forgelake.functions.payload import extract, list_length, names, nested, text
 from forgelake.operators.grouping import summarize
-from forgelake.operators.joins import repeated
+from forgelake.operators.joins import possibly_repeated
 from forgelake.plans.webhooks.families import PULL_REQUESTS, WORKFLOW_JOBS, family_fields
 
 # Payloads beyond this size come close to the 1 MB that delivery streams commonly accept.
@@ -54,16 +54,14 @@ def webhook_bronze_profile(bronze: DataFrame) -> DataFrame:
 
 def duplicate_deliveries(bronze: DataFrame) -> DataFrame:
     """Ids, exactly as written, that occur more than once, with their payload versions and files."""
-    copies = bronze.selectExpr(
-        "id AS delivery_id", "nvl2(raw_payload, xxhash64(raw_payload), NULL) AS hash", "object_path"
-    )
+    copies = possibly_repeated(bronze, "id").selectExpr("id", "unhex(sha2(raw_payload, 256)) AS digest", "object_path")
     return summarize(
-        repeated(copies, "delivery_id"),
-        ["delivery_id"],
+        copies,
+        ["id AS delivery_id"],
         occurrence_count="count(*)",
-        payload_versions="count(DISTINCT hash)",
+        payload_versions="count(DISTINCT digest)",
         files="count(DISTINCT object_path)",
-    )
+    ).where("occurrence_count > 1")
 
 
 def top_repositories(bronze: DataFrame, count: int = 25) -> DataFrame:

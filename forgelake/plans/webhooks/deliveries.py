@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from forgelake.functions.payload import Field, bigint, extract, fields_in, names, text, timestamp
+from forgelake.functions.payload import Field, bigint, boolean, extract, fields_in, names, text, timestamp
 from forgelake.functions.text import first_label, one_of, trimmed
 from forgelake.functions.times import FOLDER_DAY, from_epoch_millis
 from forgelake.operators.grouping import summarize
@@ -37,8 +37,10 @@ COMMON_FIELDS = (
     bigint("repository_id", "repository.id"),
     text("repository_full_name", "repository.full_name"),
     text("repository_visibility", "repository.visibility"),
+    boolean("repository_archived", "repository.archived"),
     bigint("sender_id", "sender.id"),
     text("sender_login", "sender.login"),
+    text("sender_type", "sender.type"),
 )
 # The columns that every selection of deliveries has.
 CORE_COLUMNS = ("delivery_id", "event_type", "action", "received_at", "event_at")
@@ -47,9 +49,10 @@ EVENT_COLUMNS = (
     *names(COMMON_FIELDS),
     "trust_state", "signature_valid", "payload_version", "payload_sha256", "raw_payload", "bronze_object_path",
 )
+_ONLY_IN_EVENTS = ("repository_visibility", "repository_archived", "sender_type")
 _FAMILY_COLUMNS = (
     *CORE_COLUMNS,
-    *(name for name in names(COMMON_FIELDS) if name != "repository_visibility"),
+    *(name for name in names(COMMON_FIELDS) if name not in _ONLY_IN_EVENTS),
     "payload_version", "payload_sha256", "bronze_object_path",
 )
 

@@ -232,3 +232,12 @@ def family_fields(family: Family, *names: str) -> tuple[Field, ...]:
     """Some of a family's fields, for reading them from the events table."""
     by_name = {promoted.name: promoted for promoted in family.fields}
     return tuple(by_name[name] for name in names)
+
+
+def family_wide(name: str) -> Field | None:
+    """A column as each family that has it reads it, and null for other event types. None if no family has it."""
+    owners = {family.selector: own for family in FAMILIES for own in family.fields if own.name == name}
+    if not owners:
+        return None
+    (kind,) = {own.kind for own in owners.values()}
+    return kind.by_case(name, {selector: own.paths for selector, own in owners.items()})

@@ -40,7 +40,7 @@ def audit_normalize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize audit objects as a stream of notices; where objects and records went, per hour of arrival."""
     target = _new_bronze(spark)
     streams.normalize_objects(stream_export(spark, data_dir, "audit_objects"), target, new_checkpoint(spark))
-    runs = target.warehouse.run_log(audit_bronze.JOB).read().drop("processing_run_id", "started_at")
+    runs = target.warehouse.recorded(audit_bronze.JOB).drop("processing_run_id", "started_at")
     return summarize(runs, ["arrival_hour"], **{count: f"sum({count})" for count in runs.columns[1:]})
 
 

@@ -41,7 +41,7 @@ def webhook_silver_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole webhook job once; the events table, one row per canonical delivery."""
     warehouse = new_warehouse(spark)
     webhook_silver.load(read_export(spark, data_dir, "webhook_deliveries"), warehouse, Run.start())
-    return warehouse.read("events").drop(*RUN_STAMPS)
+    return warehouse.read("events").drop("repository_archived", "sender_type", *RUN_STAMPS)
 
 
 def webhook_silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def webhook_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the webhook job incrementally; where the rows of each monthly run went."""
     warehouse = new_warehouse(spark)
     streams.load_silver(stream_export(spark, data_dir, "webhook_deliveries"), warehouse, new_checkpoint(spark))
-    runs = warehouse.run_log(webhook_silver.JOB).read()
+    runs = warehouse.recorded(webhook_silver.JOB)
     return runs.drop("inserted_rows", "updated_rows", "unchanged_rows", "processing_run_id", "started_at")
 
 

@@ -20,6 +20,10 @@ _DEFAULTS = {
     # Let adaptive execution work below a cached result too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+_CLUSTER_DEFAULTS = {
+    # This much of a shuffle goes into one task, and so into one data file.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+}
 _SINGLE_MACHINE_DEFAULTS = {
     # A few shuffled kilobytes can stand for much work: gzip objects to unpack, day folders to write.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -47,13 +51,12 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare any session for the library. Days and hours are UTC throughout."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    defaults = _DEFAULTS
-    if _on_one_machine(spark):
-        defaults = defaults | _SINGLE_MACHINE_DEFAULTS
-        _skip_checksum_files(spark)
+    defaults = _DEFAULTS | (_SINGLE_MACHINE_DEFAULTS if _on_one_machine(spark) else _CLUSTER_DEFAULTS)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    if _on_one_machine(spark):
+        _skip_checksum_files(spark)
     return spark
 
 

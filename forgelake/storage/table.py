@@ -32,6 +32,10 @@ WRITE_ID = "write_id"
 OLDEST_VERSION = "oldest_version"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# Values that a job publishes together with its data, such as how far it has come.
+Marks = Mapping[str, int | str]
+Days = Iterable[date | str | None]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published a version first. Nothing was changed; the write can be repeated."""
@@ -47,7 +51,8 @@ class Layout:
 
     ``day`` names the date column of the folders; it is derived from the timestamp ``day_of`` if that is
     given, as the first of its month if ``monthly``. ``key_fixes_day`` promises that a key never moves to
-    another day, which spares upserts the search of the other days.
+    another day, which spares upserts the search of the other days. A day's files may be ``sorted_by`` a
+    column, so that filters on it skip most of their pages.
     """
 
     key: tuple[str, ...] = ()
@@ -55,23 +60,24 @@ class Layout:
     day_of: str | None = None
     key_fixes_day: bool = False
     monthly: bool = False
+    sorted_by: str | None = None
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``marks`` are values that a job publishes together with the data."""
+    """One state of a table."""
 
     number: int = 0
     schema: StructType = field(default_factory=StructType)
     segments: tuple[str, ...] = ()
-    marks: Mapping[str, int | str] = field(default_factory=dict)
+    marks: Marks = field(default_factory=dict)
     published_at: float = 0.0
 
     def retains(self, number: int) -> bool:
         """Whether the version ``number`` can still be read."""
         return self.marks.get(OLDEST_VERSION, 1) <= number <= self.number
 
-    def segments_of(self, days: Iterable[date | str | None]) -> list[str]:
+    def segments_of(self, days: Days) -> list[str]:
         """The segments that hold some days."""
         wanted = {None if day is None else str(day) for day in days}
         return [segment for segment in self.segments if segment_day(segment) in wanted]
@@ -123,11 +129,20 @@ class Table:
             version = self.version(number)
         return self.scan(version.schema, version.segments)
 
-    def read_days(self, days: Iterable[date | str | None]) -> DataFrame:
+    def read_days(self, days: Days) -> DataFrame:
         """The current rows of some days. The folders of other days are not even listed."""
         version = self._existing_version()
         return self.scan(version.schema, version.segments_of(days))
 
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``keys`` in all its columns.
+
+        Only those columns are searched; the others are read just in the segments that hold a match.
+        """
+        version = self._existing_version()
+        segments = self._segments_holding(version, keys, keys.columns)
+        return among(self.scan(version.schema, segments), keys, keys.columns)
+
     def changes_since(self, earlier: Version, columns: Sequence[str]) -> DataFrame:
         """The values of ``columns`` that came or went since a retained version.
 
@@ -150,18 +165,12 @@ class Table:
         if missing:
             raise SchemaMismatchError(f"{self.path} lacks the columns {', '.join(missing)}")
 
-    def append(self, rows: DataFrame, marks: Mapping[str, int | str] | None = None) -> None:
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows without looking at the stored ones."""
         base = self.version()
-        rows = self._conform(rows, base)
-        self.publish(base, rows.schema, self.write_segments(self._clustered(rows)), marks=marks)
+        self._swap(base, (), self._conform(rows, base), marks)
 
-    def replace_days(
-        self,
-        rows: DataFrame,
-        days: Iterable[date | str | None] | None = None,
-        marks: Mapping[str, int | str] | None = None,
-    ) -> None:
+    def replace_days(self, rows: DataFrame, days: Days | None = None, marks: Marks | None = None) -> None:
         """Make ``rows`` the content of ``days`` and of its own days; without ``days``, of the table."""
         base = self.version()
         rows = self._conform(rows, base)
@@ -170,7 +179,10 @@ class Table:
         self.publish(base, rows.schema, written, replaced, marks)
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Drop the stored rows that match a row of ``keys`` in all its columns, and add ``rows``."""
+        """Drop the stored rows that match a row of ``keys`` in all its columns, and add ``rows``.
+
+        If the day is among these columns, no other day is searched.
+        """
         base = self.version()
         result = self._conform(rows, base)
         touched = self._segments_holding(base, keys, keys.columns)
@@ -212,10 +224,12 @@ class Table:
         rows = reader.parquet(*(f"{self.data.path}/{segment}" for segment in sorted(segments)))
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def write_segments(self, rows: DataFrame, label: str = "", max_rows_per_file: int = 0) -> list[str]:
+    def write_segments(self, rows: DataFrame, label: str = "", **options) -> list[str]:
         """Write rows, partitioned as they come, to new segments that no reader sees yet."""
         folder = f"{WRITE_ID}={label}{uuid.uuid4().hex}"
-        writer = rows.write.options(compression="zstd", maxRecordsPerFile=max_rows_per_file)
+        if self.layout.sorted_by:
+            rows = rows.sortWithinPartitions(self.layout.day, self.layout.sorted_by)
+        writer = rows.write.options(compression="zstd", **options)
         if self.layout.day:
             writer.partitionBy(self.layout.day).parquet(f"{self.data.path}/{folder}")
             written = [f"{folder}/{day}" for day in self.data.children(folder)]
@@ -231,7 +245,7 @@ class Table:
         schema: StructType | None = None,
         added: Iterable[str] = (),
         dropped: Iterable[str] = (),
-        marks: Mapping[str, int | str] | None = None,
+        marks: Marks | None = None,
     ) -> None:
         """Publish the version that follows ``base``, unless another writer already has."""
         entry = {
@@ -275,8 +289,8 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return version
 
-    def _swap(self, base: Version, dropped: Iterable[str], rows: DataFrame) -> None:
-        self.publish(base, rows.schema, self.write_segments(self._clustered(rows)), dropped)
+    def _swap(self, base: Version, dropped: Iterable[str], rows: DataFrame, marks: Marks | None = None) -> None:
+        self.publish(base, rows.schema, self.write_segments(self._clustered(rows)), dropped, marks)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per day: adaptive execution joins small days and splits large ones over tasks."""
@@ -314,15 +328,15 @@ class Table:
 
     def _segments_holding(self, base: Version, keys: DataFrame, key: Sequence[str]) -> list[str]:
         """The segments in which any of ``keys`` may be stored. Only folder names are collected."""
-        day = self.layout.day
-        if not base.segments:
+        day, segments = self.layout.day, base.segments
+        if segments and day in keys.columns and (self.layout.key_fixes_day or day in key):
+            segments = base.segments_of(days_in(keys, day))
+        if not segments:
             return []
-        if self.layout.key_fixes_day and day in keys.columns:
-            return base.segments_of(days_in(keys, day))
-        stored = self.scan(StructType([*base.schema, StructField(WRITE_ID, StringType())]), base.segments)
+        stored = self.scan(StructType([*base.schema, StructField(WRITE_ID, StringType())]), segments)
         places = among(stored, keys, key).selectExpr(WRITE_ID, f"string({day or 'NULL'})").distinct()
         found = {tuple(row) for row in places.collect()}
-        return [segment for segment in base.segments if (segment_write_id(segment), segment_day(segment)) in found]
+        return [segment for segment in segments if (segment_write_id(segment), segment_day(segment)) in found]
 
 
 def write_in_order(writes: Mapping[Table, Callable[[], None]]) -> None:

@@ -1,38 +1,33 @@
-"""Table maintenance: compaction of small files, and expiry of old versions."""
+"""Table maintenance: compaction of small files, expiry of old versions, and rollback."""
 
 from __future__ import annotations
 
 import time
-from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forgelake.functions.text import first_label, quoted
 from forgelake.operators.grouping import summarize
 from forgelake.sources.exports import no_rows
 from forgelake.storage.staging import materialize
-from forgelake.storage.table import OLDEST_VERSION, WRITE_ID, Table, Version, segment_day, segment_write_id
+from forgelake.storage.table import OLDEST_VERSION, WRITE_ID, Table, Version, segment_day
 
 MAX_SMALL_FILES = 4
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 ROLLBACK_WINDOW = timedelta(days=7)
+# No job takes longer than this from writing a file to publishing it.
+LONGEST_WRITE = timedelta(days=1)
 _COMPACTED = "compacted-"
 
 
-def data_files(table: Table, segments: Collection[str] | None = None) -> DataFrame:
-    """The ``segment``, ``day``, ``bytes`` and ``written_at`` of each current file, or of some segments' files.
-
-    Folders are listed, but no file is opened.
-    """
-    segments = table.version().segments if segments is None else segments
-    if not segments:
+def data_files(table: Table, folders: Collection[str]) -> DataFrame:
+    """The ``segment``, ``day``, ``bytes`` and ``written_at`` of the files in some data folders. None is opened."""
+    if not folders:
         return no_rows(table.spark, "segment string, day date, bytes bigint, written_at timestamp")
-    folders = [f"{table.data.path}/{segment}" for segment in segments]
-    files = table.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
-    return files.selectExpr(
+    paths = [f"{table.data.path}/{folder}" for folder in folders]
+    return table.spark.read.load(paths, "binaryFile", recursiveFileLookup=True).selectExpr(
         f"regexp_extract(path, '.*/({WRITE_ID}=.*)/') AS segment",
         "try_cast(substring_index(segment, '=', -1) AS date) AS day",
         "length AS bytes",
@@ -41,54 +36,56 @@ def data_files(table: Table, segments: Collection[str] | None = None) -> DataFra
 
 
 def compact(table: Table, max_small_files: int = MAX_SMALL_FILES, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite each day that has more than ``max_small_files`` files below the target size.
+    """Merge the files of each day that has more than ``max_small_files`` below the target size.
 
-    All chosen days change in one version, so a stop midway changes nothing. One task writes each new
-    file. Returns every ``day`` with its ``files_before`` and ``files_after``.
+    Segments of large files stay, as do those that an earlier compaction cut into several. All days
+    change in one version, so a stop midway changes nothing. Returns every ``day`` with its
+    ``files_before`` and ``files_after``.
     """
     base = table.version()
     before = summarize(
         data_files(table, base.segments),
-        ["day"],
-        files_before="count(*)",
+        ["segment", "day"],
+        files="count(*)",
         small_files=f"count_if(bytes < {target_bytes})",
-        files_needed=f"greatest(sum(bytes) div {target_bytes}, 1)",
+        bytes="sum(bytes)",
+    )
+    day = "OVER (PARTITION BY day)"
+    loose = before.where(f"small_files > 0 AND NOT (files > 1 AND startswith(segment, '{WRITE_ID}={_COMPACTED}'))")
+    sized = loose.selectExpr(
+        "segment",
+        f"greatest(sum(bytes) {day} div {target_bytes}, 1) AS needed",
+        f"sum(files) {day} AS present",
+        f"sum(small_files) {day} AS small",
     )
-    crowded = before.where(f"small_files > {max_small_files} AND files_needed < files_before")
-    settled = _settled_days(base)
-    chosen = {
-        day: files for day, files in crowded.selectExpr("string(day)", "files_needed").collect() if day not in settled
-    }
+    chosen = dict(sized.where(f"small > {max_small_files} AND needed < present").select("segment", "needed").collect())
     if chosen:
-        segments = base.segments_of(chosen)
-        rows = _one_task_per_file(table, table.scan(base.schema, segments), chosen)
-        table.publish(base, added=table.write_segments(rows, _COMPACTED), dropped=segments)
-    after = summarize(data_files(table), ["day"], files_after="count(*)")
-    counts = before.selectExpr("day", "files_before").unionByName(after, allowMissingColumns=True)
-    return summarize(counts, ["day"], files_before="sum(files_before)", files_after="sum(files_after)")
+        files_per_day = {segment_day(segment): needed for segment, needed in chosen.items()}
+        rows = _one_task_per_file(table, table.scan(base.schema, chosen), files_per_day)
+        table.publish(base, added=table.write_segments(rows, _COMPACTED), dropped=chosen)
+    after = data_files(table, table.version().segments)
+    counts = before.selectExpr("day", "files", "0 AS files_now").union(after.selectExpr("day", "0", "1"))
+    return summarize(counts, ["day"], files_before="sum(files)", files_after="sum(files_now)")
 
 
-def expire_versions(table: Table, window: timedelta = ROLLBACK_WINDOW, keep_last: int = 1) -> DataFrame:
+def expire_versions(
+    table: Table, window: timedelta = ROLLBACK_WINDOW, keep_last: int = 1, longest_write: timedelta = LONGEST_WRITE
+) -> DataFrame:
     """Expire the versions that were replaced before the rollback window, apart from the last few.
 
     Returns each segment on disk with its ``files``, ``bytes`` and ``state``:
 
     - ``current``: part of the table.
     - ``rollback``: needed only by a retained earlier version.
-    - ``recent``: in no version, but so new that its writer may be about to publish it.
+    - ``recent``: in no retained version, but so new that its writer may be about to publish it.
     - ``removed``: an orphan that this :class:`Table` object wrote itself, and has now deleted.
     - ``orphan``: left by another run. The library deletes nothing of theirs; it is safe to delete.
     """
-    if keep_last < 1:
-        raise ValueError("the current version cannot expire")
-    cutoff = time.time() - window.total_seconds()
-    retained = [current := table.version()]
-    while current.retains(retained[-1].number - 1) and (
-        len(retained) < keep_last or retained[-1].published_at > cutoff
-    ):
-        retained.append(table.version(retained[-1].number - 1))
-    if current.retains(retained[-1].number - 1):
-        table.publish(current, marks={OLDEST_VERSION: retained[-1].number})
+    now = time.time()
+    retained = _retained_versions(table, now - window.total_seconds(), keep_last)
+    current, oldest = retained[0], retained[-1]
+    if current.retains(oldest.number - 1):
+        table.publish(current, marks={OLDEST_VERSION: oldest.number})
 
     states = dict.fromkeys(table.own_segments, "removed")
     states.update((segment, "rollback") for version in retained for segment in version.segments)
@@ -99,9 +96,9 @@ def expire_versions(table: Table, window: timedelta = ROLLBACK_WINDOW, keep_last
         ["segment", "day"],
         files="count(*)",
         bytes="sum(bytes)",
-        written_at="max(written_at)",
+        written_at="unix_millis(max(written_at)) / 1000",
     )
-    unlisted = first_label({"recent": f"written_at > timestamp_seconds({cutoff:.3f})"}, "orphan")
+    unlisted = first_label({"recent": f"written_at > {now - longest_write.total_seconds()}"}, "orphan")
     report = materialize(
         on_disk.join(known, "segment", "left").selectExpr(
             "segment", "day", "files", "bytes", f"coalesce(known_state, {unlisted}) AS state"
@@ -123,14 +120,19 @@ def roll_back(table: Table, number: int) -> None:
     table.publish(current, added=earlier.segments, dropped=current.segments, marks=marks)
 
 
-def _settled_days(version: Version) -> set[str | None]:
-    """The days that nothing was added to since their last compaction."""
-    segments_per_day = Counter(map(segment_day, version.segments))
-    compacted = (segment for segment in version.segments if segment_write_id(segment).startswith(_COMPACTED))
-    return {day for day in map(segment_day, compacted) if segments_per_day[day] == 1}
+def _retained_versions(table: Table, cutoff: float, keep_last: int) -> list[Version]:
+    """The newest versions, back to the one that was current at ``cutoff``, and at least ``keep_last``."""
+    current = table.version()
+    retained = [current]
+    while len(retained) < keep_last or retained[-1].published_at > cutoff:
+        previous = retained[-1].number - 1
+        if not current.retains(previous):
+            break
+        retained.append(table.version(previous))
+    return retained
 
 
-def _one_task_per_file(table: Table, rows: DataFrame, files_per_day: dict[str | None, int]) -> DataFrame:
+def _one_task_per_file(table: Table, rows: DataFrame, files_per_day: Mapping[str | None, int]) -> DataFrame:
     """Give each day as many partitions as it needs files, and deal its rows out to them by key."""
     slots, total = [], 0
     for day, files in files_per_day.items():
@@ -139,4 +141,4 @@ def _one_task_per_file(table: Table, rows: DataFrame, files_per_day: dict[str |
     slot = f"map({', '.join(slots)})[nvl(string({table.layout.day or 'NULL'}), '')]"
     spread = f"xxhash64({', '.join(table.layout.key or ['*'])})"
     placed = rows.selectExpr("*", f"int({slot}[0] + pmod({spread}, {slot}[1])) AS _task")
-    return placed.repartitionById(total, F.col("_task")).drop("_task")
+    return placed.repartitionById(total, "_task").drop("_task")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from forgelake.plans.identity.seats import SEAT_DAY
 from forgelake.plans.usage.collection import TASK
 from forgelake.plans.usage.tables import USAGE_TABLES, UsageTable
 from forgelake.plans.webhooks.deliveries import CORE_COLUMNS
-from forgelake.plans.webhooks.families import FAMILIES, Family
+from forgelake.plans.webhooks.families import FAMILIES, HAS_FAMILY_TABLE, Family, family_wide
 from forgelake.plans.webhooks.volume import HOURLY_KEY
 from forgelake.runs import Run
 from forgelake.session import configure
@@ -29,6 +30,8 @@ DAILY_GOLD = (
     "repository_activity_daily", "actions_usage_daily", "pull_request_flow_daily", "security_alert_activity_daily",
     "privileged_changes_daily", "repository_governance_daily", "git_activity_daily", "pr_audit_correlation_daily",
 )
+_RUN_LOG = Layout(day="started_day", day_of="started_at")
+_BY_DELIVERY = Layout(("delivery_id",), "received_day", "received_at")
 
 
 def _by_month(time: str, *key: str) -> Layout:
@@ -38,11 +41,10 @@ def _by_month(time: str, *key: str) -> Layout:
 
 LAYOUTS = {
     # Silver
-    **dict.fromkeys(
-        ("events", *(family.table for family in FAMILIES)), Layout(("delivery_id",), "received_day", "received_at")
-    ),
+    "events": replace(_BY_DELIVERY, sorted_by="event_type"),
+    **{family.table: _BY_DELIVERY for family in FAMILIES},
     **{table.name: Layout((table.key,), "report_day", key_fixes_day=True) for table in USAGE_TABLES},
-    "audit_events": Layout(("event_key",), "event_day", "event_at"),
+    "audit_events": Layout(("event_key",), "event_day", "event_at", sorted_by="action"),
     "audit_event_copies": Layout(COPY_ORDER, "normalized_day", "normalized_at", key_fixes_day=True),
     "audit_first_copies": Layout(("event_key",), "event_day", "event_at"),
     "assistant_exchanges": Layout(("platform_request_id",), "first_seen_day", "first_seen_at"),
@@ -99,17 +101,22 @@ class Warehouse:
         """The table of a job's counts per run."""
         name = f"runs/{job}"
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.path}/{name}", Layout())
+            self._tables[name] = Table(self.spark, f"{self.path}/{name}", _RUN_LOG)
         return self._tables[name]
 
     def record(self, job: str, run: Run, counts: DataFrame) -> None:
         """Store the counts of a run, in place of any that an earlier attempt left."""
-        this_run = self.spark.range(1, numPartitions=1).select(F.lit(run.id).alias("processing_run_id"))
-        self.run_log(job).replace_keys(run.stamp(counts, "started_at"), this_run)
-
-    def recorded(self, job: str, run: Run) -> DataFrame:
-        """The counts that a run has stored."""
-        return self.run_log(job).read().where(F.col("processing_run_id") == run.id)
+        this_run = run.stamp(self.spark.range(1, numPartitions=1).drop("id"), "started_at")
+        keys = this_run.selectExpr("*", "to_date(started_at) AS started_day")
+        self.run_log(job).replace_keys(run.stamp(counts, "started_at"), keys)
+
+    def recorded(self, job: str, run: Run | None = None) -> DataFrame:
+        """The counts that a job has stored, of all its runs or of one."""
+        log = self.run_log(job)
+        if run is None:
+            return log.read().drop(_RUN_LOG.day)
+        is_this_run = (F.col("processing_run_id") == run.id) & (F.col("started_at") == run.at)
+        return log.read_days([run.at.date()]).where(is_this_run).drop(_RUN_LOG.day)
 
     @contextmanager
     def writer(self, group: str) -> Iterator[None]:
@@ -141,6 +148,14 @@ class StoredSilver:
     def family(self, family: Family, *columns: str, types: Sequence[str] = ()) -> DataFrame:
         return self._select(family.table, (*CORE_COLUMNS, *columns), "event_type", types)
 
+    def all_families(self, *columns: str) -> DataFrame:
+        shared = [column for column in columns if not family_wide(column)]
+        rows = self.events(*shared).where(f"NOT {HAS_FAMILY_TABLE}")
+        for family in FAMILIES:
+            own = names(fields_in(columns, family.fields))
+            rows = rows.unionByName(self.family(family, *shared, *own), allowMissingColumns=True)
+        return rows
+
     def audit_events(self, *columns: Field | str, actions: Sequence[str] = ()) -> DataFrame:
         return self._select("audit_events", columns, "action", actions)
 

@@ -141,7 +141,7 @@ def test_files_are_normalized_once_despite_a_crash(spark, target, tmp_path):
     assert records.where("concat(year, month, day, hour) != date_format(normalized_at, 'yyyyMMddHH')").isEmpty()
     assert values_of(AUDIT_QUARANTINE.read(spark, target.quarantine_path), "reason") == ["record_is_not_an_object"]
     assert not any("private" in file.read_text() for file in Path(target.quarantine_path).rglob("*.json"))
-    assert values_of(target.warehouse.run_log(audit_bronze.JOB).read(), "source_records") == [1, 2]
+    assert values_of(target.warehouse.recorded(audit_bronze.JOB), "source_records") == [1, 2]
 
 
 @pytest.fixture

@@ -19,7 +19,7 @@ from forgelake.runs import Run
 from forgelake.sources.exports import read_export
 from forgelake.warehouse import StoredSilver
 from tests.builders import at, audit_record, delivery, frame, on, push, silver
-from tests.comparing import DuckDB, assert_same_rows, rows_of, values_of
+from tests.comparing import DuckDB, assert_same_rows, plan_of, rows_of, values_of
 
 
 def pull_request(delivery_id: str, number: int, updated: str | None, **fields) -> dict:
@@ -44,6 +44,8 @@ def test_reports_over_stored_silver_match_their_sql(spark, warehouse, sample_dir
         for name, actual in zip(names, pool.map(run, names)):
             expected = duckdb.rows(sql[name])
             assert_same_rows(({column: row[column] for column in expected[0]} for row in actual), expected)
+    for name in ("repository_activity_daily", "dim_repository", "dim_actor"):
+        assert "raw_payload" not in plan_of(Inputs(spark, paths, warehouse).report(name))
 
 
 def test_a_refresh_replaces_only_its_days_but_sees_the_days_before(spark, warehouse):

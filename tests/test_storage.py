@@ -122,7 +122,7 @@ def test_expiry_keeps_the_rollback_window_and_removes_only_its_own_orphans(spark
     assert set(values_of(upkeep.expire_versions(later_run), "state")) == {"current", "rollback"}
     assert files_on_disk(table) == on_disk
 
-    report = upkeep.expire_versions(later_run, timedelta(0), keep_last=2)
+    report = upkeep.expire_versions(later_run, timedelta(0), keep_last=2, longest_write=timedelta(0))
     assert values_of(report.where("day = '2026-06-01'"), "state") == ["current", "orphan", "removed", "rollback"]
     assert len(on_disk - files_on_disk(table)) == 1
     with pytest.raises(ValueError, match="expired"):
@@ -133,7 +133,7 @@ def test_expiry_keeps_the_rollback_window_and_removes_only_its_own_orphans(spark
 
 def test_files_of_a_write_in_progress_are_no_orphans(spark, table):
     Table(spark, table.path, LAYOUT).write_segments(table.read())
-    assert set(values_of(upkeep.expire_versions(table), "state")) == {"current", "recent"}
+    assert set(values_of(upkeep.expire_versions(table, timedelta(0)), "state")) == {"current", "recent"}
 
 
 def test_a_lease_is_renewed_while_held_and_free_afterwards(spark, tmp_path):

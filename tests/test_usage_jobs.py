@@ -126,7 +126,7 @@ def test_an_old_collection_that_lands_late_replaces_nothing(spark, warehouse, tm
         drain()
     drain()
     assert values_of(warehouse.read(USERS.name), "user_id", "loc_added_sum") == [(1, 8), (2, 5)]
-    runs = warehouse.run_log(usage_silver.JOB).read()
+    runs = warehouse.recorded(usage_silver.JOB)
     assert values_of(runs, "sum(billing_source_rows)", "sum(usage_source_rows)") == [(1, 3)]
 
 

@@ -149,7 +149,7 @@ def test_a_backlog_ends_like_monthly_runs_even_after_a_crash(spark, warehouse, t
     for table in ("events", "push_events", "quarantined_events"):
         assert_same_rows(warehouse.read(table).drop(*stamps), monthly.read(table).drop(*stamps))
     for tables in (warehouse, monthly):
-        runs = tables.run_log(webhook_silver.JOB).read()
+        runs = tables.recorded(webhook_silver.JOB)
         assert values_of(runs, "run_month", "source_rows", "canonical_rows", "batch_conflicts", "target_conflicts") == [
             ("2026-06", 5, 3, 2, 0), ("2026-07", 4, 1, 2, 1), ("2026-08", 3, 2, 0, 1)
         ]
