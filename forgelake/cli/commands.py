@@ -131,15 +131,33 @@ def merge_audit(
 
 @_command
 def stream_audit(
-    spark: SparkSession, table: str, *, bronze: str, warehouse: str, checkpoint: str, quarantine: str | None = None
+    spark: SparkSession,
+    *,
+    bronze: str,
+    warehouse: str,
+    checkpoint: str,
+    quarantine: str | None = None,
+    max_files: int | None = None,
+    action_classes: str | None = None,
 ) -> None:
-    """Merge new audit bronze into the table audit_events, audit_first_copies or assistant_exchanges."""
-    jobs = {
-        "audit_events": audit_streams.load_silver,
-        "audit_first_copies": audit_streams.merge_first_copies,
-        "assistant_exchanges": audit_streams.pair_exchanges,
-    }
-    _one_of(jobs, table)(AUDIT.stream(spark, bronze), Warehouse(spark, warehouse, quarantine), checkpoint)
+    """Merge only new audit bronze; given --action-classes, also refresh the gold days that it touches."""
+    records, tables = AUDIT.stream(spark, bronze, max_files), Warehouse(spark, warehouse, quarantine)
+    if action_classes:
+        audit_streams.load_and_refresh_gold(records, tables, checkpoint, action_classes)
+    else:
+        audit_streams.load_silver(records, tables, checkpoint)
+
+
+@_command
+def flag_audit_conflicts(spark: SparkSession, *, bronze: str, warehouse: str, checkpoint: str) -> None:
+    """Keep the first copy of each new audit event, and flag those that come again with another payload."""
+    audit_streams.merge_first_copies(AUDIT.stream(spark, bronze), Warehouse(spark, warehouse), checkpoint)
+
+
+@_command
+def pair_exchanges(spark: SparkSession, *, bronze: str, warehouse: str, checkpoint: str) -> None:
+    """Pair the assistant requests in new audit bronze with their responses."""
+    audit_streams.pair_exchanges(AUDIT.stream(spark, bronze), Warehouse(spark, warehouse), checkpoint)
 
 
 @_command

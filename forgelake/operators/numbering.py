@@ -1,11 +1,14 @@
-"""Consecutive row numbers over a whole table, without sorting it in one task."""
+"""Row numbers and running totals, without sorting a whole table or group in one task."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.operators.grouping import summarize
+from forgelake.operators.joins import join_null_safe
 from forgelake.storage.staging import Stage
 
 
@@ -25,3 +28,25 @@ def number_rows(rows: DataFrame, order: str, name: str, stage: Stage) -> DataFra
         "_range", "sum(size) OVER (ORDER BY _range) - size - start AS _offset"
     )
     return ranges.join(F.broadcast(offsets), "_range").selectExpr(*rows.columns, f"_serial + _offset AS {name}")
+
+
+def total_before(
+    rows: DataFrame, key: Sequence[str], index: str, value: str, name: str, block: int = 4096
+) -> DataFrame:
+    """Add the sum of ``value`` over the rows of the same ``key`` with a smaller ``index``, a unique integer.
+
+    Sums run inside blocks of indexes, and each block then adds the totals of those before it.
+    """
+
+    def preceding(column: str, group: Sequence[str], order: str) -> str:
+        frame = f"PARTITION BY {', '.join(group)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"nvl(sum({column}) OVER ({frame}), 0)"
+
+    block_key = [*key, "_block"]
+    blocked = rows.selectExpr("*", f"{index} div {block} AS _block")
+    offsets = summarize(blocked, block_key, total=f"sum({value})").selectExpr(
+        *block_key, f"{preceding('total', key, '_block')} AS _offset"
+    )
+    return join_null_safe(blocked, offsets, block_key).selectExpr(
+        *rows.columns, f"_offset + {preceding(value, block_key, index)} AS {name}"
+    )

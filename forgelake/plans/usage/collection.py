@@ -16,6 +16,7 @@ from forgelake.functions.payload import Kind, double, extract, json_text, nested
 from forgelake.functions.text import first_label, none_of, quoted
 from forgelake.functions.times import folder_columns
 from forgelake.operators.grouping import summarize
+from forgelake.operators.numbering import total_before
 from forgelake.plans.usage.tables import BILLED_AMOUNTS, SOURCES, report_types
 from forgelake.sources.archives import billing_items, report_records
 
@@ -132,13 +133,10 @@ def envelopes(unpacked: DataFrame, outcomes: DataFrame, source: str) -> DataFram
     Records are numbered across a task's files by adding each file's offset, so a task never has to
     fit into one partition.
     """
-    before = f"sum(record_count) OVER (PARTITION BY {', '.join(TASK)} ORDER BY file_index) - record_count"
-    offsets = (
-        unpacked.where("is_file")
-        .join(outcomes.where("status = 'collected'").select(*TASK, "fingerprint"), list(TASK))
-        .selectExpr(*TASK, "fingerprint", "file_index", f"{before} AS records_before")
-    )
-    records = unpacked.where("NOT is_file").join(offsets, [*TASK, "file_index"])
+    files = unpacked.where("is_file").select(*TASK, "file_index", "record_count")
+    collected = outcomes.where("status = 'collected'").select(*TASK, "fingerprint")
+    offsets = total_before(files, TASK, "file_index", "record_count", "records_before").join(collected, list(TASK))
+    records = unpacked.where("NOT is_file").join(offsets.drop("record_count"), [*TASK, "file_index"])
     described, columns = _billing_columns(records) if source == "billing" else _usage_columns(records)
     return described.selectExpr(
         "enterprise_slug",

@@ -99,10 +99,10 @@ def repository_activity_daily(silver: Silver) -> DataFrame:
     )
 
 
-def family_activity_daily(events: DataFrame) -> DataFrame:
+def family_activity_daily(silver: Silver) -> DataFrame:
     """Deliveries, repositories and senders per event day and family."""
     return summarize(
-        events,
+        silver.events("event_family", "repository_id", "sender_id"),
         ["to_date(event_at) AS event_day", "event_family"],
         deliveries="count(*)",
         repositories="count(DISTINCT repository_id)",

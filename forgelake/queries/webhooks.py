@@ -78,7 +78,7 @@ def gold_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain of load, gate and refresh; the gold table of deliveries per event day and family."""
     warehouse = new_warehouse(spark)
     bronze = stream_export(spark, data_dir, "webhook_deliveries")
-    streams.load_and_refresh_gold(bronze, warehouse, new_checkpoint(spark))
+    streams.load_and_refresh_gold(bronze, warehouse, new_checkpoint(spark), ["family_activity_daily"])
     return warehouse.read("family_activity_daily")
 
 
@@ -161,6 +161,11 @@ def event_activity_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("event_activity_hourly")
 
 
+def family_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries, repositories and senders per event day and family, with all of bronze as one run."""
+    return activity.family_activity_daily(silver_of(spark, data_dir))
+
+
 def repository_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of everything that happened in a repository on a day."""
     rows = activity.repository_activity_daily(silver_of(spark, data_dir))

@@ -31,6 +31,7 @@ _BY_INPUTS = {
         actions.workflow_attempts_daily,
         actions.workflow_job_lifecycle,
         actions.workflow_runs_current,
+        activity.family_activity_daily,
         activity.push_activity_daily,
         activity.push_volume_daily,
         activity.repository_activity_daily,

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from forgelake.days import DayRange
-from forgelake.jobs import audit_silver
+from forgelake.jobs import audit_silver, gold
 from forgelake.jobs.audit_bronze import AuditBronze
 from forgelake.plans.audit import assistant, events
 from forgelake.plans.audit.normalize import IS_AUDIT_OBJECT
@@ -33,6 +33,21 @@ def load_silver(records: DataFrame, warehouse: Warehouse, checkpoint: str) -> No
         drain(records.where(events.IS_AUDIT), checkpoint, lambda batch, run: audit_silver.load(batch, warehouse, run))
 
 
+def load_and_refresh_gold(records: DataFrame, warehouse: Warehouse, checkpoint: str, classes_path: str) -> None:
+    """:func:`load_silver`, the key gate, then the changed days of the audit gold tables.
+
+    After a change to the action classes at ``classes_path``, refresh those tables whole.
+    """
+    tables = tuple(gold.FOLLOWERS["audit_events"])
+
+    def chain(batch: DataFrame, run: Run) -> None:
+        audit_silver.load(batch, warehouse, run)
+        gold.follow_changes(warehouse, "audit_events", tables, run, {"action_classes": classes_path})
+
+    with warehouse.writer(audit_silver.JOB):
+        drain(records.where(events.IS_AUDIT), checkpoint, chain)
+
+
 def merge_first_copies(records: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
     """Keep each event's first copy for good, and flag the event once another payload turns up."""
     _fold_into(warehouse, "audit_first_copies", events.as_first_copies(records), events.keep_first_copies, checkpoint)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from forgelake.jobs import gold, webhook_silver
-from forgelake.operators.joins import join_null_safe
 from forgelake.plans.webhooks import intake, volume
 from forgelake.runs import Run
 from forgelake.session import concurrently
-from forgelake.storage.staging import staging
-from forgelake.storage.table import days_in, write_in_order
 from forgelake.streaming.runner import drain
 from forgelake.warehouse import Warehouse
 
@@ -39,15 +38,17 @@ def load_silver(bronze: DataFrame, warehouse: Warehouse, checkpoint: str) -> Non
         drain(bronze, checkpoint, lambda batch, run: webhook_silver.load(batch, warehouse, run, per_month=True))
 
 
-def load_and_refresh_gold(bronze: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
-    """The scheduled chain: :func:`load_silver`, the key gate, then the gold days that changed.
+def load_and_refresh_gold(
+    bronze: DataFrame, warehouse: Warehouse, checkpoint: str, tables: Sequence[str] = tuple(gold.FOLLOWERS["events"])
+) -> None:
+    """The scheduled chain: :func:`load_silver`, the key gate, then the changed days of some gold ``tables``.
 
     If the gate fails, gold stays as it was and the files stay pending.
     """
 
     def chain(batch: DataFrame, run: Run) -> None:
         webhook_silver.load(batch, warehouse, run, per_month=True)
-        gold.refresh_family_activity(warehouse, run)
+        gold.follow_changes(warehouse, "events", tables, run)
 
     with warehouse.writer(webhook_silver.JOB):
         drain(bronze, checkpoint, chain)
@@ -62,16 +63,15 @@ def track_hourly_activity(bronze: DataFrame, warehouse: Warehouse, checkpoint: s
     receipts, hourly = warehouse.table("webhook_receipts"), warehouse.table("event_activity_hourly")
 
     def update(batch: DataFrame, run: Run) -> None:
-        with staging(warehouse.spark) as stage:
-            new = stage(volume.receipt_facts(batch))
-            writes, facts = {receipts: lambda: receipts.append(new, {"last_run": run.id})}, new
-            if receipts.version().marks.get("last_run") == run.id:
-                writes, facts = {}, new.limit(0)
-            if not receipts.is_empty():
-                same_days = receipts.read_days(days_in(new, "to_date(received_hour)")).select(new.columns)
-                groups = new.select(*volume.HOURLY_KEY).distinct()
-                facts = facts.union(join_null_safe(same_days, groups, volume.HOURLY_KEY, "left_semi"))
-            write_in_order(writes | {hourly: lambda: hourly.upsert(volume.event_activity_hourly(facts))})
+        stored = receipts.version()
+        if stored.marks.get("last_run") != run.id:
+            receipts.append(volume.receipt_facts(batch), {"last_run": run.id, "version_before": stored.number})
+        before = receipts.version(receipts.version().marks["version_before"])
+        if before.segments:
+            facts = receipts.find(receipts.changes_since(before, [*volume.HOURLY_KEY, "received_day"]).distinct())
+        else:
+            facts = receipts.read()
+        hourly.upsert(volume.event_activity_hourly(facts))
 
     with warehouse.writer("event_activity_hourly"):
         drain(bronze, checkpoint, update)

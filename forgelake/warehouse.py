@@ -27,8 +27,15 @@ from forgelake.storage.table import Layout, Table
 
 QUARANTINES = ("quarantined_events", "quarantined_records", "quarantined_audit_records")
 DAILY_GOLD = (
-    "repository_activity_daily", "actions_usage_daily", "pull_request_flow_daily", "security_alert_activity_daily",
-    "privileged_changes_daily", "repository_governance_daily", "git_activity_daily", "pr_audit_correlation_daily",
+    "family_activity_daily",
+    "repository_activity_daily",
+    "actions_usage_daily",
+    "pull_request_flow_daily",
+    "security_alert_activity_daily",
+    "privileged_changes_daily",
+    "repository_governance_daily",
+    "git_activity_daily",
+    "pr_audit_correlation_daily",
 )
 _RUN_LOG = Layout(day="started_day", day_of="started_at")
 _BY_DELIVERY = Layout(("delivery_id",), "received_day", "received_at")
@@ -65,7 +72,7 @@ LAYOUTS = {
     "dim_repository": Layout(("repository_id",)),
     "dim_actor": Layout(("actor_id",)),
     # Gold
-    **dict.fromkeys((*DAILY_GOLD, "family_activity_daily"), Layout(day="event_day")),
+    **dict.fromkeys(DAILY_GOLD, Layout(day="event_day")),
     "audit_activity_hourly": Layout(day="event_day", day_of="event_hour"),
     "event_activity_hourly": Layout(HOURLY_KEY, "received_day", "received_hour", key_fixes_day=True),
 }

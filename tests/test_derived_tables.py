@@ -16,9 +16,11 @@ from forgelake.plans.webhooks import children, pull_requests
 from forgelake.queries.sql import statements
 from forgelake.reports import REPORTS, Inputs
 from forgelake.runs import Run
+from forgelake.sources.bronze import AUDIT
 from forgelake.sources.exports import read_export
+from forgelake.streaming import audit as streams
 from forgelake.warehouse import StoredSilver
-from tests.builders import at, audit_record, delivery, frame, on, push, silver
+from tests.builders import at, audit_record, delivery, frame, land, on, push, silver
 from tests.comparing import DuckDB, assert_same_rows, plan_of, rows_of, values_of
 
 
@@ -65,6 +67,29 @@ def test_a_refresh_replaces_only_its_days_but_sees_the_days_before(spark, wareho
     ]
 
 
+def test_gold_that_follows_changes_equals_a_full_rebuild(spark, warehouse, tmp_path):
+    def drain(*events: tuple[str, str, str, str]) -> None:
+        rows = [
+            audit_record(name, payload=payload, action=action, event_timestamp=at(day), repository_id=1)
+            for name, action, day, payload in events
+        ]
+        land(tmp_path / "bronze", "audit_records", *rows)
+        records = AUDIT.stream(spark, tmp_path / "bronze")
+        streams.load_and_refresh_gold(records, warehouse, tmp_path / "progress", tmp_path / "classes")
+
+    access = {"classification_version": 1, "action": "repo.access", "risk_category": "r", "governance_class": "access"}
+    land(tmp_path / "classes", "action_classes", access)
+    drain(("a", "git.push", "06-29", "{}"), ("b", "git.push", "08-01", "{}"), ("c", "repo.access", "06-01", "{}"))
+    (unaffected,) = warehouse.table("git_activity_daily").version().segments_of([on("08-01")])
+    drain(("late", "git.push", "06-01", "{}"), ("c", "repo.access", "06-01", "[]"), ("d", "repo.access", "06-02", "{}"))
+
+    assert unaffected in warehouse.table("git_activity_daily").version().segments
+    assert values_of(warehouse.read("privileged_changes_daily"), "event_day") == [on("06-02")]
+    for name in gold.FOLLOWERS["audit_events"]:
+        rebuilt = Inputs(spark, {"action_classes": tmp_path / "classes"}, warehouse).report(name)
+        assert_same_rows(warehouse.read(name), rebuilt)
+
+
 def test_an_older_state_that_arrives_late_replaces_nothing(spark, warehouse):
     batches = [
         [pull_request("reopened", 1, "06-03"), pull_request("undated", 2, None)],

@@ -11,7 +11,7 @@ from forgelake.operators import joins, rules
 from forgelake.operators.components import connected_components
 from forgelake.operators.grouping import earliest_by, latest_by
 from forgelake.operators.merge import merge, not_older
-from forgelake.operators.numbering import number_rows
+from forgelake.operators.numbering import number_rows, total_before
 from forgelake.operators.spreading import on_all_cores
 from forgelake.storage.staging import staging
 from tests.builders import at, table_of
@@ -54,6 +54,14 @@ def test_rows_are_numbered_consecutively_across_partitions(spark):
         assert values_of(numbered, "place", "key") == list(enumerate(range(-3 * 19_999, 1, 3)))
 
 
+def test_running_totals_carry_over_from_block_to_block(spark):
+    sizes = [("a", 0, 1), ("a", 1, None), ("a", 2, 10), ("a", 3, 100), ("a", 9, 1000), (None, 4, 7), (None, 7, 7)]
+    rows = total_before(
+        table_of(spark, "key string, index int, size int", *sizes), ["key"], "index", "size", "before", 2
+    )
+    assert dict(values_of(rows, "index", "before")) == {0: 0, 1: 1, 2: 1, 3: 11, 9: 111, 4: 0, 7: 7}
+
+
 def test_only_small_inputs_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     small, large = spark.range(10**5 * cores, numPartitions=1), spark.range(10**10)

@@ -94,5 +94,6 @@ def test_the_chain_refreshes_only_changed_days_and_stops_at_the_gate(spark, ware
     upkeep.roll_back(events, sound)
     chain()
     assert gold_rows() == [(on("06-02"), 1, 1), (on("07-01"), 2, 1)]
+    assert values_of(warehouse.read("repository_activity_daily"), "day(event_day)", "pushes") == [(1, 2), (2, 1)]
     assert unchanged in gold.version().segments
     assert values_of(warehouse.read("push_events"), "delivery_id") == ["moves", "new", "stays"]
