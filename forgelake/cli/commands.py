@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -179,7 +180,7 @@ def export_audit(
     end: str | None = None,
 ) -> None:
     """Export the canonical audit events with tokens in place of identities."""
-    days, secret = DayRange.optional(start, end), Path(secret_file).read_text(encoding="utf-8").strip()
+    days, secret = DayRange.optional(start, end), _secret_in(secret_file)
     audit_silver.export_redacted(StoredSilver(Warehouse(spark, warehouse), days), target, secret, days)
 
 
@@ -317,10 +318,9 @@ def report(
     as_of: str | None = None,
 ) -> DataFrame:
     """Run a report over the warehouse and over --inputs given as TABLE=FOLDER."""
-    _one_of(REPORTS, name)
-    parameters = {"user_client_usage": {"client": client}, "inactive_licensed_users": {"as_of": _moment(as_of)}}
-    tables = Warehouse(spark, warehouse, quarantine) if warehouse else None
-    return Inputs(spark, _pairs(inputs), tables, DayRange.optional(start, end)).report(name, **parameters.get(name, {}))
+    plan, _ = _one_of(REPORTS, name)
+    parameters = _needed_by(plan, client=client, as_of=_moment(as_of))
+    return _inputs(spark, inputs, warehouse, quarantine, start, end).report(name, **parameters)
 
 
 @_command
@@ -335,14 +335,14 @@ def sql(
     end: str | None = None,
 ) -> DataFrame:
     """Run Spark SQL over the warehouse's tables and over --inputs given as TABLE=FOLDER."""
-    tables = Warehouse(spark, warehouse, quarantine) if warehouse else None
-    return Inputs(spark, _pairs(inputs), tables, DayRange.optional(start, end)).sql(statement)
+    return _inputs(spark, inputs, warehouse, quarantine, start, end).sql(statement)
 
 
 @_command
-def query(spark: SparkSession, name: str, *, data: str) -> DataFrame:
+def query(spark: SparkSession, name: str, *, data: str, secret_file: str | None = None) -> DataFrame:
     """Run any job or report over a flat export, which has one TABLE.parquet per input table."""
-    return _one_of(QUERIES, name)(spark, data)
+    function = _one_of(QUERIES, name)
+    return function(spark, data, **_needed_by(function, secret=secret_file and _secret_in(secret_file)))
 
 
 @_command
@@ -377,6 +377,26 @@ def _one_of[Choice](choices: dict[str, Choice], name: str) -> Choice:
     return choices[name]
 
 
+def _needed_by(function: Callable, **offered) -> dict:
+    """Those of some options that a function takes. It must be given all of these."""
+    needed = {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}
+    if missing := [name for name, value in needed.items() if value is None]:
+        raise ValueError(f"{function.__name__} needs a {missing[0]}")
+    return needed
+
+
+def _inputs(
+    spark: SparkSession, paths: Sequence[str], warehouse: str | None, quarantine: str | None, *days: str | None
+) -> Inputs:
+    tables = Warehouse(spark, warehouse, quarantine) if warehouse else None
+    return Inputs(spark, _pairs(paths), tables, DayRange.optional(*days))
+
+
+def _secret_in(file: str) -> str:
+    """Secrets come from files, because a command line shows in process lists and logs."""
+    return Path(file).read_text(encoding="utf-8").strip()
+
+
 def _pairs(texts: Sequence[str]) -> dict[str, str]:
     if malformed := [text for text in texts if "=" not in text]:
         raise ValueError(f"expected NAME=VALUE, not {malformed[0]}")

@@ -31,11 +31,13 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     tasks = edges.count() // edges_per_task + 1
 
     def contracted(links: DataFrame) -> DataFrame:
-        return links.mapInArrow(partial(_contract_in_chunks, edges_per_task), "node bigint, parent bigint")
+        """Sorting fixes the chunks, so a task that runs again after a lost executor gives the same links."""
+        in_order = links.sortWithinPartitions("node", "parent")
+        return in_order.mapInArrow(partial(_contract_in_chunks, edges_per_task), "node bigint, parent bigint")
 
     def small_star(links: DataFrame) -> DataFrame:
         """Join up each node's parents. Contracting first leaves even a hub one link per chunk to shuffle."""
-        return contracted(contracted(links).repartition(tasks, "node").sortWithinPartitions("node"))
+        return contracted(contracted(links).repartition(tasks, "node"))
 
     with staging(edges.sparkSession) as stage:
         oriented = edges.selectExpr(f"greatest({first}, {second}) AS node", f"least({first}, {second}) AS parent")

@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 
 from forgelake.cli import main
+from forgelake.operators.rules import QualityGateError
 from tests.builders import land, millis, on
 from tests.comparing import values_of
 
@@ -72,6 +73,29 @@ def test_audit_from_gzip_file_to_export(run, tmp_path):
     assert len(list((tmp_path / "export").rglob("*.parquet"))) == 1
 
 
+def test_audit_streams_share_one_bronze_folder(spark, run, tmp_path):
+    # Made-up assistant traffic.
+    exchange = {"endpoint": "/v1", "body": "", "platform_request_id": "x"}
+    sides = [
+        {"@timestamp": millis(time), "type": side, "event_id": side, **exchange}
+        for side, time in (("request", "06-01 10:00:00"), ("response", "06-01 10:00:02"))
+    ]
+    repeated = [{"@timestamp": millis("06-01"), "_document_id": "a", "action": "repo.create"}] * 2
+    save(tmp_path / "raw/a.json.log.gz", gzip.compress(json.dumps(sides + repeated).encode()))
+
+    run("normalize-audit --source ~/raw --bronze ~/bronze --quarantine ~/bad --warehouse ~/lake --checkpoint ~/files")
+    for command in ("stream-audit", "flag-audit-conflicts", "pair-exchanges"):
+        run(f"{command} --bronze ~/bronze --warehouse ~/lake --checkpoint ~/{command}")
+    run("drop-audit-redeliveries --bronze ~/bronze --target ~/passed --checkpoint ~/passing")
+
+    assert spark.read.parquet(str(tmp_path / "passed")).count() == 3
+    assert values_of(run("report exchange_latencies --warehouse ~/lake"), "latency_ms") == [2000]
+    statement = "SELECT copies, integrity_conflict FROM audit_events JOIN audit_first_copies USING (event_key)"
+    assert values_of(run(f"sql '{statement}' --warehouse ~/lake")) == [(2, False)]
+    with pytest.raises(QualityGateError):
+        run("gate audit --bronze ~/bronze --warehouse ~/lake --thresholds repository_id_present=0.5")
+
+
 def test_usage_from_download_to_report(run, tmp_path):
     task = "archive/enterprise_slug=007/source={}/report_type={}/report_day=2026-09-0{}/collection_date=2026-09-14/{}"
     users = [{"enterprise_id": "1", "user_id": number, "ai_credits_used": 0.1} for number in (1, 2)]
@@ -112,3 +136,5 @@ def test_a_query_over_an_export_prints_its_first_rows(sample_dir, capsys):
     assert "only showing top 2 rows" in capsys.readouterr().out
     with pytest.raises(ValueError, match="none of"):
         main(["query", "no_such_query", "--data", sample_dir])
+    with pytest.raises(ValueError, match="needs a secret"):
+        main(["query", "audit_redacted_export", "--data", sample_dir])
