@@ -127,16 +127,20 @@ def collection_counts(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def envelopes(unpacked: DataFrame, outcomes: DataFrame, source: str) -> DataFrame:
-    """The bronze rows of the tasks that were collected whole, by their :func:`manifests`.
+def file_offsets(unpacked: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The files of the tasks that were collected whole, each with the number of its task's records before it."""
+    files = unpacked.where("is_file").select(*TASK, "file_index", "record_count")
+    offsets = total_before(files, TASK, "file_index", "record_count", "records_before").drop("record_count")
+    return offsets.join(outcomes.where("status = 'collected'").select(*TASK, "fingerprint"), list(TASK))
+
+
+def envelopes(unpacked: DataFrame, offsets: DataFrame, source: str) -> DataFrame:
+    """The bronze rows of the files in :func:`file_offsets`.
 
     Records are numbered across a task's files by adding each file's offset, so a task never has to
     fit into one partition.
     """
-    files = unpacked.where("is_file").select(*TASK, "file_index", "record_count")
-    collected = outcomes.where("status = 'collected'").select(*TASK, "fingerprint")
-    offsets = total_before(files, TASK, "file_index", "record_count", "records_before").join(collected, list(TASK))
-    records = unpacked.where("NOT is_file").join(offsets.drop("record_count"), [*TASK, "file_index"])
+    records = unpacked.where("NOT is_file").join(offsets, [*TASK, "file_index"])
     described, columns = _billing_columns(records) if source == "billing" else _usage_columns(records)
     return described.selectExpr(
         "enterprise_slug",

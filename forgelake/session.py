@@ -27,6 +27,9 @@ _CLUSTER_DEFAULTS = {
 _SINGLE_MACHINE_DEFAULTS = {
     # A few shuffled kilobytes can stand for much work: gzip objects to unpack, day folders to write.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # With so few cores, a hot day or key is worth splitting much sooner than on a cluster.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     # Listing a local disk is quicker than scheduling one task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
