@@ -34,15 +34,17 @@ def gate_webhooks(
     max_behind: timedelta = MAX_BEHIND,
 ) -> DataFrame:
     """Check webhook bronze and silver. ``thresholds`` gives rules the share of failures that they tolerate."""
+    limits = _overridden(webhook_rules.THRESHOLDS, thresholds)
     with staging(warehouse.spark) as stage:
         events = silver.events(*webhook_rules.CHECKED_COLUMNS)
         if isinstance(silver, StoredSilver):
             children = reduce(DataFrame.union, map(silver.family, FAMILIES))
         else:
+            # Without stored tables the family rows are the events of their types; bronze is parsed only once.
             events = stage(events)
             children = events.where(HAS_FAMILY_TABLE)
         results = webhook_rules.quality_results(bronze, events, children, max_ahead, max_behind)
-        return _gate(results, warehouse, WEBHOOK_GATE, run, {**webhook_rules.THRESHOLDS, **(thresholds or {})})
+        return _gate(results, warehouse, WEBHOOK_GATE, run, limits)
 
 
 def gate_audit(
@@ -57,7 +59,14 @@ def gate_audit(
     """Check audit bronze and the canonical events, like :func:`gate_webhooks`."""
     events = silver.audit_events(*audit_rules.CHECKED_COLUMNS)
     results = audit_rules.quality_results(records, events, max_ahead, max_behind)
-    return _gate(results, warehouse, AUDIT_GATE, run, {**audit_rules.THRESHOLDS, **(thresholds or {})})
+    return _gate(results, warehouse, AUDIT_GATE, run, _overridden(audit_rules.THRESHOLDS, thresholds))
+
+
+def _overridden(defaults: Mapping[str, float], given: Mapping[str, float] | None) -> dict[str, float]:
+    """A misspelled rule must not pass for a gate that holds."""
+    if unknown := set(given or ()) - set(defaults):
+        raise ValueError(f"there is no rule {min(unknown)}; the rules are {', '.join(defaults)}")
+    return {**defaults, **(given or {})}
 
 
 def _gate(results: DataFrame, warehouse: Warehouse, gate: str, run: Run, thresholds: Mapping[str, float]) -> DataFrame:

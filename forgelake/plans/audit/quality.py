@@ -10,8 +10,12 @@ from forgelake.functions.payload import extract
 from forgelake.operators.rules import MAX_AHEAD, MAX_BEHIND, check_rows, check_unique, out_of_range
 from forgelake.plans.audit.events import HAS_ACTION, IS_AUDIT, collapse_copies
 
-# The share of failures that each rule tolerates by default. Other rules only report.
-THRESHOLDS = {"unique_event_key": 0.0}
+# The share of failures that each rule tolerates by default. At 1 a rule only reports.
+THRESHOLDS = {
+    "unique_event_key": 0.0,
+    **dict.fromkeys(("action_present", "json_parse", "payload_conflict"), 1.0),
+    **dict.fromkeys(("event_time_range", "repository_id_present"), 1.0),
+}
 CHECKED_COLUMNS = ("event_key", "event_at", "normalized_at", "action_category", "repository_id")
 
 

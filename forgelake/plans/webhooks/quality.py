@@ -16,8 +16,11 @@ from forgelake.plans.webhooks.batch import BATCH_CONFLICT
 from forgelake.plans.webhooks.deliveries import validate
 from forgelake.plans.webhooks.families import EVENT_FAMILIES, OTHER_FAMILY
 
-# The share of failures that each rule tolerates by default. Other rules only report.
-THRESHOLDS = {"required_fields": 0.0, "unique_delivery_id": 0.0, "allowed_family": 0.0, "family_reference": 0.0}
+# The share of failures that each rule tolerates by default. At 1 a rule only reports.
+THRESHOLDS = {
+    **dict.fromkeys(("required_fields", "unique_delivery_id", "allowed_family", "family_reference"), 0.0),
+    **dict.fromkeys(("json_parse", "signature", "event_time_range", "repository_id_present"), 1.0),
+}
 CHECKED_COLUMNS = ("event_family", "signature_valid", "repository_id")
 
 

@@ -93,7 +93,7 @@ def _on_one_machine(spark: SparkSession) -> bool:
 
 
 def _skip_checksum_files(spark: SparkSession) -> None:
-    """On a local disk Hadoop adds a ``.crc`` file to each file, which nearly doubles the cost of a small one."""
+    """On a local disk Hadoop adds a ``.crc`` file to each file, a third of the cost of writing a small one."""
     context = spark.sparkContext
     file_systems = getattr(context._jvm, "org.apache.hadoop.fs.FileSystem")
     file_systems.getLocal(context._jsc.hadoopConfiguration()).setWriteChecksum(False)

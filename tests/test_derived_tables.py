@@ -150,3 +150,5 @@ def test_the_audit_gate_enforces_a_configured_threshold(spark, warehouse):
     inputs = frame(spark, "audit_records", rows), silver(spark, audit_records=rows)
     with pytest.raises(QualityGateError, match="payload_conflict"):
         quality.gate_audit(*inputs, warehouse, Run.start(), {"payload_conflict": 0.0})
+    with pytest.raises(ValueError, match="no rule payload_conflicts"):
+        quality.gate_audit(*inputs, warehouse, Run.start(), {"payload_conflicts": 0.0})
