@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from itertools import cycle, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelake.llm import packing
+from forgelake.llm.language import train_language_model
+from forgelake.llm.licenses import scan_licenses
 from forgelake.llm.mixing import mix_sources
+from forgelake.llm.near_duplicates import Similarity, group_near_duplicates
 from forgelake.llm.quality import judge_quality
+from forgelake.llm.repeats import remove_repeats
 from forgelake.llm.tokens import count_tokens, vocabulary_path
+from forgelake.llm.toxicity import train_toxicity_model
 from forgelake.session import configure
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -33,6 +38,29 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture.taken().select("key.doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 400 bytes that occur twice, and a hash of the rest."""
+    return remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"), min_bytes=400).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model that never saw the quarter of them that is held out."""
+    documents = read_documents(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))
+    model = train_language_model(documents.where("NOT held_out"))
+    return model.identify(documents).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates at a similarity of 0.85, and whether it is the one that stays."""
+    return group_near_duplicates(read_documents(spark, data_dir), Similarity(0.85)).drop("key")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
     documents = read_documents(spark, data_dir)
@@ -41,6 +69,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(checksummed, SEQUENCE_TOKENS, packing.partitions_for(documents))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a grammar that never saw the labels of the fifth that is held out."""
+    documents, held_out = read_documents(spark, data_dir), _in_fold(0, of=5)
+    model = train_toxicity_model(documents, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    predicted = F.expr("int(score >= 0.5) AS predicted")
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the base rule and the thresholds of its language and source."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -52,3 +88,23 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than 512 tokens."""
     counted = count_tokens(read_documents(spark, data_dir), vocabulary_path())
     return counted.selectExpr("doc_id", "n_bytes", "n_tokens", "n_tokens > 512 AS over_limit")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, and where it has one of the three plain phrases, suppressed or not."""
+    scanned = scan_licenses(read_documents(spark, data_dir))
+    return scanned.withColumn("base", F.expr("filter(detections, found -> found.kind = 'phrase')")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.start) AS first_word",
+        "array_max(base.start) AS last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(array_sort(array_union(base.label, licenses)), ',') AS labels",
+        "score",
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document falls into one of some stable folds. One without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
