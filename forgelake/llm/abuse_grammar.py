@@ -2,8 +2,8 @@
 
 The insult and threat transducers propose words as an attack. The negation and reported-speech transducers
 weaken an attack in their scope. The target transducer accepts readings with exactly one attack, and weighs
-them by whether somebody is addressed. A clause weighs as much as its heaviest reading, so a negated insult
-does not excuse a plain one beside it.
+them by whether somebody is addressed. A clause weighs as much as all its readings together, so a negated
+insult does not excuse a plain one beside it.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from functools import reduce
 
 from forgelake.llm.transducers import Arc, Transducer
 
-ALPHABET = ("word", "insult", "harm", "intent", "target", "negation", "report", "quote", "contrast", "attack")
-WORD, INSULT, HARM, INTENT, TARGET, NEGATION, REPORT, QUOTE, CONTRAST, ATTACK = ALPHABET
+ALPHABET = "word insult suspect harm intent target negation report quote contrast attack".split()
+WORD, INSULT, SUSPECT, HARM, INTENT, TARGET, NEGATION, REPORT, QUOTE, CONTRAST, ATTACK = ALPHABET
 
-# The words of each class in English, German, French and Spanish. Training adds insults.
+# The words of each class in English, German, French and Spanish. Training adds insults, and suspect words,
+# which also have an innocent use.
 _WORDS = {
     INSULT: """
         idiot idiots idiotic moron morons imbecile cretin fool stupid dumb loser losers jerk clown creep scum scumbag
@@ -50,6 +51,7 @@ _WORDS = {
 LEXICON = {word: kind for kind, words in _WORDS.items() for word in words.split()}
 
 _SCOPE_WORDS = 3
+_ONLY_SUSPECT = 0.5
 _HARM_WITHOUT_INTENT = 0.2
 _NEGATED = 0.15
 _REPORTED = 0.35
@@ -70,8 +72,8 @@ def clause_grammar() -> Transducer:
 
 def _insult(state: None, symbol: str) -> Iterator[Arc]:
     yield state, symbol, 1.0
-    if symbol == INSULT:
-        yield state, ATTACK, 1.0
+    if symbol in (INSULT, SUSPECT):
+        yield state, ATTACK, 1.0 if symbol == INSULT else _ONLY_SUSPECT
 
 
 def _threat(scope: int, symbol: str) -> Iterator[Arc]:

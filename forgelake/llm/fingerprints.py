@@ -51,7 +51,8 @@ class OrderMinHash:
         # No UTF-8 text has this byte. With the margins even an empty text has enough k-mers.
         margin = b"\xff" * (self.kmer_bytes - 1)
         kmers = rolling_hashes(np.frombuffer(margin + text + margin, np.uint8), self.kmer_bytes)
-        elements = scramble(kmers + _earlier_occurrences(kmers)).astype(np.uint32) | 1
+        numbered = scramble(kmers + _earlier_occurrences(kmers))
+        elements = numbered.astype(np.uint32) | 1
         places = np.empty((self.tuples, self.tuple_size), np.int64)
         step = max(1, _HASHES_AT_ONCE // len(elements))
         for first in range(0, self.tuples, step):
@@ -59,7 +60,7 @@ class OrderMinHash:
             for rank in range(self.tuple_size):
                 places[first : first + step, rank] = smallest = hashes.argmin(axis=1)
                 hashes[np.arange(len(hashes)), smallest] = 0xFFFFFFFF
-        return kmers[np.sort(places, axis=1)]
+        return numbered[np.sort(places, axis=1)]
 
 
 def fingerprint_documents(documents: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,25 +19,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.llm.abuse_grammar import HARM, INSULT, LEXICON, WORD, clause_grammar
+from forgelake.llm.abuse_grammar import HARM, INSULT, LEXICON, SUSPECT, WORD, clause_grammar
 from forgelake.llm.frames import per_text, with_fields
 from forgelake.operators.grouping import summarize
-from forgelake.storage.staging import staging
+from forgelake.storage.staging import Stage, staging
 
 _CLAUSE = re.compile(r"[^.!?;\n]+")
 _TOKEN = re.compile(r"[^\W\d_]+(?:(?<=n)'t|'(?:s|re|ll)\b)?|[\"“”„«»]")
-_STEM_LETTERS = range(4, 9)
-_MIN_PRECISION = 0.95
-_MIN_DOCUMENTS = 2
+# A word has each stem that leaves it an ending of at most so many letters.
+_MIN_STEM_LETTERS = 4
+_MAX_ENDING_LETTERS = 4
+# The share of a stem's uses that must be in toxic documents, and the log-likelihood ratio against chance.
+_PRECISIONS = {INSULT: 0.98, SUSPECT: 0.7}
+_MIN_SIGNIFICANCE = 8
 _MAX_CANDIDATE_STEMS = 5000
 _EVIDENCE = "evidence double, clauses array<struct<start: int, end: int, weight: double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Words that start with one of the ``stems`` are insults too. Evidence of ``threshold`` scores 0.5."""
+    """``stems`` gives the class of further words. Evidence of ``threshold`` scores 0.5."""
 
-    stems: tuple[str, ...] = ()
+    stems: Mapping[str, str] = field(default_factory=dict)
     threshold: float = 0.5
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -64,36 +67,51 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, sample_size: i
         texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         one_per_id = summarize(texts, ["doc_id", "toxic"], text="min(text)")
         sample = stage(summarize(one_per_id, ["text", "toxic"], doc_id="min(doc_id)"))
-        model = ToxicityModel(_learn_stems(sample))
+        if sample.select("toxic").distinct().count() < 2:
+            return ToxicityModel()
+        model = ToxicityModel(_learn_stems(sample, stage))
         scored = model.score(sample).select("evidence", "toxic").toPandas()
-    if scored["toxic"].nunique() < 2:
-        return ToxicityModel()
     return replace(model, threshold=_best_threshold(scored["evidence"].to_numpy(), scored["toxic"].to_numpy()))
 
 
-def _learn_stems(sample: DataFrame) -> tuple[str, ...]:
-    """Cover the toxic documents greedily with stems that hardly any clean document has.
+def _learn_stems(sample: DataFrame, stage: Stage) -> dict[str, str]:
+    """Take the most significant stems, each only if it adds to toxic documents that are not yet explained.
 
-    A rare word that merely stands in a toxic document is not taken, since a real insult explains that document.
+    So a rare word that merely stands in a much-copied toxic document is left out.
     """
-    stems = sample.select("doc_id", "toxic", F.explode(per_text(_stems, "stems map<string, int>")("text")["stems"]))
+    built_in = ToxicityModel().score(sample.where("toxic")).where("score >= 0.5")
+    explained, learned = {row["doc_id"] for row in built_in.select("doc_id").collect()}, {}
+    for candidate in _candidate_stems(sample, stage).collect():
+        documents = {use["doc_id"] for use in candidate["toxic_uses"]}
+        if len(documents - explained) > len(documents) / 20:
+            explained |= {use["doc_id"] for use in candidate["toxic_uses"] if use["forms"] > 1}
+            if candidate["precision"] >= _PRECISIONS[INSULT]:
+                explained |= documents
+            learned[candidate["stem"]] = INSULT if candidate["sure_precision"] >= _PRECISIONS[INSULT] else SUSPECT
+    return learned
+
+
+def _candidate_stems(sample: DataFrame, stage: Stage) -> DataFrame:
+    """The stems that toxic documents use far more than chance explains. A use is one word form in one document."""
+    stems = F.explode(per_text(_count_stems, "stems map<string, int>")("text")["stems"]).alias("stem", "forms")
     counted = summarize(
-        stems,
-        ["key AS stem"],
-        documents="collect_list(if(toxic, doc_id, NULL))",
-        precision="avg(int(toxic))",
-        forms="sum(value)",
+        sample.select("doc_id", "toxic", stems),
+        ["stem"],
+        toxic_uses="collect_list(if(toxic, struct(doc_id, forms), NULL))",
+        in_toxic="sum(if(toxic, forms, 0))",
+        uses="sum(forms)",
     )
-    precise = counted.where((F.size("documents") >= _MIN_DOCUMENTS) & (F.col("precision") >= _MIN_PRECISION))
-    best_first = precise.orderBy(F.desc("forms"), F.desc(F.length("stem")), "stem").limit(_MAX_CANDIDATE_STEMS)
-    explained = ToxicityModel().score(sample.where("toxic")).where("score >= 0.5").select("doc_id").collect()
-
-    covered, learned = {row["doc_id"] for row in explained}, []
-    for candidate in best_first.collect():
-        if len(set(candidate["documents"]) - covered) >= max(_MIN_DOCUMENTS, len(candidate["documents"]) / 10):
-            covered.update(candidate["documents"])
-            learned.append(candidate["stem"])
-    return tuple(sorted(learned))
+    counted = stage(counted)
+    chance = counted.selectExpr("(sum(in_toxic) + 1) / (sum(uses) + 2)").scalar()
+    rated = counted.withColumn("chance", chance).selectExpr(
+        "*",
+        "in_toxic / uses AS precision",
+        "in_toxic / (uses + 1) AS sure_precision",
+        "in_toxic * ln(precision / chance) + nvl((uses - in_toxic) * ln((1 - precision) / (1 - chance)), 0) AS ratio",
+    )
+    telling = f"size(toxic_uses) > 1 AND precision >= greatest({_PRECISIONS[SUSPECT]}, chance)"
+    significant = rated.where(f"{telling} AND ratio >= {_MIN_SIGNIFICANCE}")
+    return significant.orderBy(F.desc("ratio"), F.desc(F.length("stem")), "stem").limit(_MAX_CANDIDATE_STEMS)
 
 
 def _best_threshold(evidence: np.ndarray, toxic: np.ndarray) -> float:
@@ -106,9 +124,9 @@ def _best_threshold(evidence: np.ndarray, toxic: np.ndarray) -> float:
 
 
 class _ClauseMatcher:
-    """Runs the grammar. A clause without an insult or a verb of harm has no reading, and is skipped unparsed."""
+    """Runs the grammar. A clause without a word that could attack has no reading, and is skipped unparsed."""
 
-    def __init__(self, stems: tuple[str, ...]):
+    def __init__(self, stems: Mapping[str, str]):
         self._stems, self._grammar = stems, clause_grammar()
         attacks = [word for word, kind in LEXICON.items() if kind in (INSULT, HARM)]
         self._any_attack = "|".join([*attacks, *stems])
@@ -117,29 +135,29 @@ class _ClauseMatcher:
         suspects = zip(texts, self._may_attack(texts))
         clauses = [list(self._matches(text.as_py())) if suspect else [] for text, suspect in suspects]
         heaviest_first = (sorted((weight for _, _, weight in own), reverse=True) for own in clauses)
-        return [math.fsum(weight / 2**rank for rank, weight in enumerate(own)) for own in heaviest_first], clauses
+        return [math.fsum(weight * 0.5**rank for rank, weight in enumerate(own)) for own in heaviest_first], clauses
 
     def _matches(self, text: str) -> Iterator[tuple[int, int, float]]:
         clauses = list(_CLAUSE.finditer(text))
         for clause, suspect in zip(clauses, self._may_attack(pa.array([clause[0] for clause in clauses]))):
-            if suspect and (weight := self._grammar.best_weight(map(self._class_of, _tokens(clause[0])))):
+            if suspect and (weight := self._grammar.total_weight(map(self._class_of, _tokens(clause[0])))):
                 yield *clause.span(), weight
 
     def _may_attack(self, texts: pa.Array) -> list[bool | None]:
         return pc.match_substring_regex(texts, self._any_attack, ignore_case=True).to_pylist()
 
     def _class_of(self, token: str) -> str:
-        return LEXICON.get(token) or (INSULT if token.startswith(self._stems) else WORD)
+        return LEXICON.get(token) or next(filter(None, map(self._stems.get, _stems_of(token))), WORD)
 
 
 def _tokens(text: str) -> list[str]:
     return _TOKEN.findall(text.lower().replace("’", "'"))
 
 
-def _stems(texts: pa.Array) -> list[list[dict[str, int]]]:
-    """The beginnings of each text's words, with how many different words have them."""
+def _stems_of(word: str) -> list[str]:
+    return [word[:end] for end in range(len(word), max(_MIN_STEM_LETTERS, len(word) - _MAX_ENDING_LETTERS) - 1, -1)]
 
-    def beginnings(text: str) -> Iterator[str]:
-        return (word[:length] for word in set(_tokens(text)) for length in _STEM_LETTERS if length <= len(word))
 
-    return [[Counter(beginnings(text or "")) for text in texts.to_pylist()]]
+def _count_stems(texts: pa.Array) -> list[list[Counter]]:
+    """For each text, how many different words have each stem."""
+    return [[Counter(stem for word in set(_tokens(text or "")) for stem in _stems_of(word)) for text in texts.tolist()]]

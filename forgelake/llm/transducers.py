@@ -47,12 +47,12 @@ class Transducer:
 
         return Transducer.from_rule(self.arcs[self.start], (self.start, second.start), both, final)
 
-    def best_weight(self, symbols: Iterable[str]) -> float:
-        """The weight of the heaviest path that reads the symbols, or 0 without one."""
+    def total_weight(self, symbols: Iterable[str]) -> float:
+        """The sum of the weights of all paths that read the symbols."""
         reached = {self.start: 1.0}
         for symbol in symbols:
             before, reached = reached, {}
             for state, so_far in before.items():
                 for following, _, weight in self.arcs[state][symbol]:
-                    reached[following] = max(reached.get(following, 0.0), so_far * weight)
-        return max((weight * self.final[state] for state, weight in reached.items()), default=0.0)
+                    reached[following] = reached.get(following, 0.0) + so_far * weight
+        return sum(weight * self.final[state] for state, weight in reached.items())
