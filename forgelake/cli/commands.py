@@ -9,16 +9,18 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgelake.dashboards import dashboard_series
 from forgelake.days import DayRange
-from forgelake.jobs import audit_silver, collection, gold, identity, quality, usage_silver, webhook_silver
+from forgelake.jobs import audit_silver, collection, gold, identity, monitoring, quality, usage_silver, webhook_silver
 from forgelake.jobs.audit_bronze import AuditBronze
+from forgelake.plans.audit.normalize import distinct_objects
 from forgelake.plans.audit.replay import DEFAULT_CALL_SIZE, KeyRange
 from forgelake.plans.freshness import source_freshness
 from forgelake.queries.catalog import QUERIES
 from forgelake.reports import REPORTS, Inputs
 from forgelake.runs import Run
 from forgelake.sources.audit_files import read_audit_files, stream_audit_files
-from forgelake.sources.bronze import AUDIT, ENVELOPES, SEATS, WEBHOOK_REQUESTS, WEBHOOKS
+from forgelake.sources.bronze import AUDIT, SEATS, WEBHOOK_REQUESTS, WEBHOOKS
 from forgelake.sources.landed import read_report_archive, read_roster_archive
 from forgelake.storage import upkeep
 from forgelake.storage.collected import CollectedFolder
@@ -26,6 +28,7 @@ from forgelake.storage.table import Table
 from forgelake.streaming import audit as audit_streams
 from forgelake.streaming import usage as usage_streams
 from forgelake.streaming import webhooks as webhook_streams
+from forgelake.streaming.lakehouse import ALL_TABLES, refresh_lakehouse
 from forgelake.warehouse import StoredSilver, Warehouse
 
 COMMANDS: list[Callable[..., DataFrame | None]] = []
@@ -87,9 +90,10 @@ def normalize_audit(
 ) -> DataFrame | None:
     """Normalize gzip audit files into bronze: all of them, or with --checkpoint only new ones."""
     target = AuditBronze(Warehouse(spark, warehouse), bronze, quarantine)
-    if checkpoint:
-        return audit_streams.normalize_objects(stream_audit_files(spark, source), target, checkpoint)
-    return target.run(source)
+    if not checkpoint:
+        return target.run(source)
+    audit_streams.normalize_objects(stream_audit_files(spark, source), target, checkpoint)
+    return target.refuse_empty_files(source)
 
 
 @_command
@@ -140,13 +144,33 @@ def stream_audit(
     quarantine: str | None = None,
     max_files: int | None = None,
     action_classes: str | None = None,
+    keep_stored: bool = False,
 ) -> None:
-    """Merge only new audit bronze; given --action-classes, also refresh the gold days that it touches."""
+    """Merge only new audit bronze; given --action-classes, also refresh the gold days that it touches.
+
+    With --keep-stored, a conflicting copy flags a stored event rather than withdrawing it.
+    """
     records, tables = AUDIT.stream(spark, bronze, max_files), Warehouse(spark, warehouse, quarantine)
-    if action_classes:
-        audit_streams.load_and_refresh_gold(records, tables, checkpoint, action_classes)
-    else:
-        audit_streams.load_silver(records, tables, checkpoint)
+    audit_streams.load_silver(records, tables, checkpoint, keep_stored, action_classes)
+
+
+@_command
+def stream_lakehouse(
+    spark: SparkSession,
+    *,
+    webhooks: str,
+    audit: str,
+    action_classes: str,
+    warehouse: str,
+    checkpoint: str,
+    quarantine: str | None = None,
+    max_files: int | None = None,
+    tables: Sequence[str] = ALL_TABLES,
+) -> None:
+    """Merge new webhook and audit files, pass the gates, update all derived --tables and compact crowded days."""
+    streams = WEBHOOKS.stream(spark, webhooks, max_files), AUDIT.stream(spark, audit, max_files)
+    lake = Warehouse(spark, warehouse, quarantine)
+    refresh_lakehouse(*streams, lake, checkpoint, {"action_classes": action_classes}, tables)
 
 
 @_command
@@ -206,9 +230,7 @@ def collect(
     spark: SparkSession, source: str, *, archive: str, bronze: str, warehouse: str, collection_date: str | None = None
 ) -> DataFrame:
     """Turn the archived billing or usage downloads, all or of one collection date, into bronze envelopes."""
-    downloads = read_report_archive(spark, archive)
-    if collection_date:
-        downloads = downloads.where(DayRange.of(collection_date, collection_date).holds("collection_date"))
+    downloads = read_report_archive(spark, archive, collection_date)
     folder = CollectedFolder(spark, bronze, source)
     return collection.collect(downloads, folder, Warehouse(spark, warehouse), Run.start())
 
@@ -231,9 +253,8 @@ def load_usage(
 def stream_usage(
     spark: SparkSession, *, billing: str, usage: str, warehouse: str, checkpoint: str, quarantine: str | None = None
 ) -> None:
-    """Load only newly landed billing and usage files."""
-    streams = ENVELOPES["billing"].stream(spark, billing), ENVELOPES["usage"].stream(spark, usage)
-    usage_streams.load_silver(*streams, Warehouse(spark, warehouse, quarantine), checkpoint)
+    """Load only newly published billing and usage files."""
+    usage_streams.load_folders(billing, usage, Warehouse(spark, warehouse, quarantine), checkpoint)
 
 
 @_command
@@ -304,6 +325,62 @@ def freshness(spark: SparkSession, *, inputs: Sequence[str], as_of: str | None =
     return source_freshness({name: locations.table(name) for name in locations.paths}, _moment(as_of))
 
 
+@_command
+def check_layers(
+    spark: SparkSession, *, webhooks: str, audit: str, warehouse: str, as_of: str | None = None
+) -> DataFrame:
+    """Say how far silver and gold lag behind the bronze folders of both sources."""
+    bronze = WEBHOOKS.read(spark, webhooks), AUDIT.read(spark, audit)
+    return monitoring.check_layers(*bronze, Warehouse(spark, warehouse), Run(Run.start().id, _moment(as_of)))
+
+
+@_command
+def check_backlog(
+    spark: SparkSession,
+    *,
+    warehouse: str,
+    refused_audit: str,
+    quarantine: str | None = None,
+    as_of: str | None = None,
+    overdue_hours: float = 24,
+) -> DataFrame:
+    """List what is open in all quarantines, and what has waited for more than a business day."""
+    tables, run = Warehouse(spark, warehouse, quarantine), Run(Run.start().id, _moment(as_of))
+    return monitoring.check_backlog(tables, refused_audit, run, timedelta(hours=overdue_hours))
+
+
+@_command
+def reconcile_webhooks(
+    spark: SparkSession, *, requests: str, errors: str, bronze: str, warehouse: str, quarantine: str | None = None
+) -> DataFrame:
+    """Count each day's requests at every stage from the receiver to silver, and say whether that adds up."""
+    received, tables = WEBHOOK_REQUESTS.read(spark, requests), Warehouse(spark, warehouse, quarantine)
+    return monitoring.reconcile_webhooks(received, errors, bronze, tables, Run.start())
+
+
+@_command
+def reconcile_audit(
+    spark: SparkSession, *, source: str, bronze: str, refused_audit: str, warehouse: str, quarantine: str | None = None
+) -> DataFrame:
+    """Count each audit file's records at every stage to silver, and fail unless that adds up."""
+    target = AuditBronze(Warehouse(spark, warehouse, quarantine), bronze, refused_audit)
+    return monitoring.reconcile_audit(distinct_objects(read_audit_files(spark, source)), target, Run.start())
+
+
+@_command
+def dashboards(
+    spark: SparkSession,
+    *,
+    names: Sequence[str] = (),
+    warehouse: str | None = None,
+    inputs: Sequence[str] = (),
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
+    """Give the time series of the audit, workflows, code and assistant dashboards, by default for the last 90 days."""
+    return dashboard_series(_inputs(spark, inputs, warehouse), DayRange.optional(start, end), names)
+
+
 @_command
 def report(
     spark: SparkSession,
@@ -317,10 +394,11 @@ def report(
     client: str | None = None,
     as_of: str | None = None,
 ) -> DataFrame:
-    """Run a report over the warehouse and over --inputs given as TABLE=FOLDER."""
+    """Run a report over the warehouse and over --inputs given as TABLE=FOLDER. Dates are the report's own days."""
     plan, _ = _one_of(REPORTS, name)
     parameters = _needed_by(plan, client=client, as_of=_moment(as_of))
-    return _inputs(spark, inputs, warehouse, quarantine, start, end).report(name, **parameters)
+    tables, days = _inputs(spark, inputs, warehouse, quarantine), DayRange.optional(start, end)
+    return tables.report_for(name, days, **parameters) if days else tables.report(name, **parameters)
 
 
 @_command
@@ -334,8 +412,8 @@ def sql(
     start: str | None = None,
     end: str | None = None,
 ) -> DataFrame:
-    """Run Spark SQL over the warehouse's tables and over --inputs given as TABLE=FOLDER."""
-    return _inputs(spark, inputs, warehouse, quarantine, start, end).sql(statement)
+    """Run Spark SQL over the warehouse's tables and over --inputs given as TABLE=FOLDER. Dates choose folders."""
+    return _inputs(spark, inputs, warehouse, quarantine, DayRange.optional(start, end)).sql(statement)
 
 
 @_command
@@ -358,17 +436,9 @@ def compact(
 
 
 @_command
-def expire(
-    spark: SparkSession, *, table: str, keep_days: float = upkeep.ROLLBACK_WINDOW.days, keep_last: int = 1
-) -> DataFrame:
-    """Expire a table's old versions, and list its segments; those in state 'orphan' are safe to delete."""
-    return upkeep.expire_versions(Table.open(spark, table), timedelta(days=keep_days), keep_last)
-
-
-@_command
-def roll_back(spark: SparkSession, *, table: str, version: int) -> None:
-    """Make a retained version of a table current again."""
-    upkeep.roll_back(Table.open(spark, table), version)
+def expire(spark: SparkSession, *, table: str, keep_days: float = upkeep.RETENTION.days) -> DataFrame:
+    """List the data folders of a table; those in state 'expired' are safe to delete."""
+    return upkeep.expired_files(Table.open(spark, table), timedelta(days=keep_days))
 
 
 def _one_of[Choice](choices: dict[str, Choice], name: str) -> Choice:
@@ -386,10 +456,14 @@ def _needed_by(function: Callable, **offered) -> dict:
 
 
 def _inputs(
-    spark: SparkSession, paths: Sequence[str], warehouse: str | None, quarantine: str | None, *days: str | None
+    spark: SparkSession,
+    paths: Sequence[str],
+    warehouse: str | None,
+    quarantine: str | None = None,
+    folders: DayRange | None = None,
 ) -> Inputs:
     tables = Warehouse(spark, warehouse, quarantine) if warehouse else None
-    return Inputs(spark, _pairs(paths), tables, DayRange.optional(*days))
+    return Inputs(spark, _pairs(paths), tables, folders)
 
 
 def _secret_in(file: str) -> str:

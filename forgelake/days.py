@@ -6,6 +6,8 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from pyspark.sql import DataFrame
+
 Day = date | str
 
 
@@ -49,11 +51,27 @@ class DayRange:
         return f"({column} >= DATE '{self.start}' AND {column} < date_add(DATE '{self.end}', 1))"
 
 
+def within(rows: DataFrame, time: str, days: DayRange | None) -> DataFrame:
+    """The rows whose ``time`` falls on one of ``days``; all rows without a range."""
+    return rows.where(days.holds(time)) if days else rows
+
+
+def days_in(rows: DataFrame, day: str) -> list[str | None]:
+    """The distinct values of a date expression, as folder names. The calendar bounds their number."""
+    return [row[0] for row in rows.selectExpr(f"string({day})").distinct().collect()]
+
+
+def around(days: Iterable[Day], before: int = 0, after: int = 0) -> list[date]:
+    """Some days, and those up to so many days before and after each."""
+    reached = {as_date(day).toordinal() + shift for day in days for shift in range(-before, after + 1)}
+    return [date.fromordinal(number) for number in sorted(reached) if 1 <= number <= date.max.toordinal()]
+
+
 def on_days(column: str, days: Iterable[Day]) -> str:
     """A predicate for scattered days. Their overall range comes first, because only it can skip row groups."""
     days = sorted(map(str, days))
     if not days:
         return "false"
     listed = ", ".join(f"DATE '{day}'" for day in days)
-    within = f"{column} >= array_min(array({listed})) AND {column} < date_add(array_max(array({listed})), 1)"
-    return f"({within} AND to_date({column}) IN ({listed}))"
+    bounds = f"{column} >= array_min(array({listed})) AND {column} < date_add(array_max(array({listed})), 1)"
+    return f"({bounds} AND to_date({column}) IN ({listed}))"

@@ -18,17 +18,24 @@ from forgelake.functions.times import from_iso_or_epoch
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_misfit')"
 )
+# The parser passes a fraction through a double, and then spells it so.
+_RESPELLED_NUMBER = r"r'^-?\d+\.\d+(E-?\d+)?$'"
+_STRING_OR_NUMBER = r"""r'"((?:[^"\\]++|\\.)*+)"|(-?\d[-+.\deE]*)'"""
+# What a sub-document's parsed text may get wrong: a string that starts like JSON, and more digits than a double has.
+_DOUBTFUL = r"""r'"[\[{]|\d[.\d]{16}'"""
 
 
 @dataclass(frozen=True)
 class Value:
     """SQL for one value of a document. As text it is ``parsed``, which no longer tells "true" from true.
 
-    ``typed`` is the value as a variant. That parses the document again, so it is for doubtful values only.
+    ``typed`` is the value as a variant, and ``written`` a number or string with just the digits that it has there.
+    Both parse the document again, so they are for doubtful values only.
     """
 
     parsed: str
     typed: str
+    written: str
 
     def __str__(self) -> str:
         return self.parsed
@@ -77,7 +84,7 @@ class Field:
                 f"WHEN {case} THEN array({', '.join(value_at(path).parsed for path in paths)})"
                 for case, paths in self.cases.items()
             )
-            first_readable = f"(_found, _next) -> coalesce(_found, {convert(Value('_next', 'NULL'))})"
+            first_readable = f"(_found, _next) -> coalesce(_found, {convert(Value('_next', 'NULL', '_next'))})"
             return f"aggregate(CASE {lists} END, cast(NULL AS {self.kind.type}), {first_readable})"
         values = [value_at(path) for path in self.paths]
         if self.stops_at_null:
@@ -108,14 +115,22 @@ def _only_strings(value: Value) -> str:
     return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
 
 
+def _trimmed_text(value: Value) -> str:
+    return f"if({value} RLIKE {_RESPELLED_NUMBER}, {value.written}, {trimmed(value)})"
+
+
+def _strings_among(value: Value) -> str:
+    return f"cast(filter({value}, _element -> schema_of_variant(_element) = 'STRING') AS array<string>)"
+
+
 def _sub_document(value: Value) -> str:
-    """Objects and lists are parsed to their JSON text, but a string needs its quotes back."""
-    is_plain = f"{value} IS NULL OR (left({value}, 1) IN ('[', '{{') AND NOT _has_bracketed_text)"
-    return f"if({is_plain} OR NOT {value.has_type('STRING')}, {value}, to_json({value.typed}))"
+    """Objects and lists are parsed to their JSON text, but a string needs its quotes back and a number its digits."""
+    is_plain = f"{value} IS NULL OR (left({value}, 1) IN ('[', '{{') AND NOT _is_doubtful)"
+    return f"if({is_plain}, {value}, coalesce(to_json({value.typed}), {value}))"
 
 
-text = Kind("string", trimmed)
-lower_text = Kind("string", lambda value: f"lower({trimmed(value)})")
+text = Kind("string", _trimmed_text)
+lower_text = Kind("string", lambda value: f"lower({_trimmed_text(value)})")
 verbatim = Kind("string")
 # Like ``verbatim``, but null for numbers, booleans, lists and objects.
 string_only = Kind("string", _only_strings, "variant")
@@ -127,6 +142,8 @@ boolean = Kind("boolean", _true_or_false)
 timestamp = Kind("timestamp", from_iso_or_epoch)
 # A list's strings as they are, and its other elements as JSON text. Null where the value is no list.
 text_list = Kind("array<string>", parsed_as="array<string>")
+# Only the strings of a list.
+string_list = Kind("array<string>", _strings_among, "array<variant>")
 list_length = Kind("int", lambda value: f"array_size({value})", "array<string>")
 # The value with its JSON type. The column is null only where the key is absent.
 variant = Kind("variant", parsed_as="variant")
@@ -169,14 +186,16 @@ def extract(
         parsed = "_doc" + "".join(f".`{key}`" for key in keys)
         if ".".join(parents) in kept_whole:
             parsed = f"get_json_object({_sub_document(value_at('.'.join(parents)))}, '$.{leaf}')"
-        return Value(parsed, f"try_variant_get(try_parse_json({source}), '$.{path}')")
+        typed = f"try_variant_get(try_parse_json({source}), '$.{path}')"
+        with_quoted_numbers = f"""regexp_replace({source}, {_STRING_OR_NUMBER}, '"$1$2"')"""
+        return Value(parsed, typed, f"get_json_object({with_quoted_numbers}, '$.{path}')")
 
     columns = {field.name: field.sql(value_at) for field in fields}
     if valid_as:
         columns[valid_as] = "_doc IS NOT NULL"
     record = "struct(" + ", ".join(f"{sql} AS `{name}`" for name, sql in columns.items()) + ")"
     if kept_whole:
-        record = given("_has_bracketed_text", f"""contains({source}, '"[') OR contains({source}, '"{{')""", record)
+        record = given("_is_doubtful", f"{source} RLIKE {_DOUBTFUL}", record)
     attempt = f"from_json({source}, '{_parse_schema(fields, kept_whole)}', {_STRICT_JSON})"
     is_json = f"_attempt._misfit IS NULL OR try_parse_json({source}) IS NOT NULL"
     document = given("_attempt", attempt, f"if({is_json}, _attempt, NULL)")

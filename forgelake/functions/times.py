@@ -11,6 +11,13 @@ MILLISECONDS_FROM = 100_000_000_000
 FOLDER_DAY = "try_cast(concat(year, '-', month, '-', day) AS date)"
 
 _FOLDER_FORMATS = {"year": "yyyy", "month": "MM", "day": "dd", "hour": "HH"}
+# The usual form of ISO 8601, which a cast reads as it is. A cast alone would also take zone names and bare times.
+_USUAL_ISO = r"r'^\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[-+]\d\d:\d\d)?)?$'"
+# All forms, with or without separators and seconds: year, month, day, hour, minute, second, fraction and offset.
+_ANY_ISO = (
+    r"r'^\s*(?!\d+\s*$)(\d{4})-?(\d\d)-?(\d\d)"
+    r"(?:[Tt ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?([Zz]|[-+]\d\d(?::?\d\d)?)?)?\s*$'"
+)
 
 
 def from_epoch_millis(column: str) -> str:
@@ -19,8 +26,8 @@ def from_epoch_millis(column: str) -> str:
 
 
 def from_iso(text: str) -> str:
-    """Read ISO 8601 text, UTC without an offset. A bare cast would read a time of day as today's."""
-    return f"CASE WHEN {_starts_with_date(text)} THEN {_iso_time(text)} END"
+    """Read ISO 8601 text, UTC without an offset."""
+    return f"CASE {_iso_cases(text)} END"
 
 
 def from_iso_or_epoch(text: str) -> str:
@@ -28,7 +35,7 @@ def from_iso_or_epoch(text: str) -> str:
     number = f"try_cast({text} AS decimal(25,9))"
     millis = f"{number} * if(abs({number}) < {MILLISECONDS_FROM}, 1000, 1)"
     epoch = given("_millis", millis, f"if({_in_calendar('_millis')}, timestamp_micros(bigint(_millis * 1000)), NULL)")
-    return f"if({_starts_with_date(text)}, {_iso_time(text)}, {epoch})"
+    return f"CASE {_iso_cases(text)} ELSE {epoch} END"
 
 
 def seconds_between(start: str, end: str) -> str:
@@ -47,19 +54,31 @@ def seconds_unless_negative(start: str, end: str) -> str:
     return f"CASE WHEN {seconds} >= 0 THEN {seconds} END"
 
 
+def business_micros_between(start: str, end: str) -> str:
+    """Elapsed microseconds, not counting those on Saturdays and Sundays."""
+    day = 86_400_000_000
+
+    def on_weekdays(time: str) -> str:
+        since_a_monday = f"(unix_micros({time}) + {3 * day})"
+        into_week = f"pmod({since_a_monday}, {7 * day})"
+        return f"(({since_a_monday} - {into_week}) div 7 * 5 + least({into_week}, {5 * day}))"
+
+    return f"({on_weekdays(end)} - {on_weekdays(start)})"
+
+
 def folder_columns(time: str, *levels: str) -> list[str]:
     """The zero-padded folder names of a date or timestamp, such as year, month and day."""
     return [f"date_format({time}, '{_FOLDER_FORMATS[level]}') AS {level}" for level in levels]
 
 
-def _starts_with_date(text: str) -> str:
-    return f"substr(ltrim({text}), 5, 1) = '-'"
-
-
-def _iso_time(text: str) -> str:
-    """Spark's cast takes an offset only after seconds, which ISO 8601 lets a writer leave out."""
-    with_seconds = rf"regexp_replace({text}, r'(T\d\d:\d\d)([-+Z])', '$1:00$2')"
-    return f"coalesce(try_cast({text} AS timestamp), try_cast({with_seconds} AS timestamp))"
+def _iso_cases(text: str) -> str:
+    """The branches that read the usual form, and the others after filling in their separators and zeros."""
+    separated = f"upper(regexp_replace({text}, {_ANY_ISO}, '$1-$2-$3T$4:$5:$6.$7$8'))"
+    filled = rf"regexp_replace({separated}, r'(?<=[T:.])(?!\d)', '00')"
+    return (
+        f"WHEN {text} RLIKE {_USUAL_ISO} THEN try_cast({text} AS timestamp) "
+        f"WHEN {text} RLIKE {_ANY_ISO} THEN try_cast({filled} AS timestamp)"
+    )
 
 
 def _in_calendar(epoch_millis: str) -> str:

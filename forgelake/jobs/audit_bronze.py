@@ -16,7 +16,8 @@ from forgelake.plans.audit import replay as choice
 from forgelake.plans.audit.replay import DEFAULT_CALL_SIZE, KeyRange
 from forgelake.runs import Run
 from forgelake.session import concurrently
-from forgelake.sources.audit_files import read_audit_files
+from forgelake.sources.audit_files import read_audit_files, read_empty_audit_files
+from forgelake.sources.bronze import AUDIT_QUARANTINE
 from forgelake.storage.folders import append_once
 from forgelake.storage.staging import Stage, materialize, staging
 from forgelake.warehouse import Warehouse
@@ -43,6 +44,15 @@ class AuditBronze:
             self._store(objects, run, stage)
         return self.warehouse.recorded(JOB, run)
 
+    def refuse_empty_files(self, source_path: str) -> None:
+        """Quarantine the files of zero bytes that are not there yet. A stream of files never shows them."""
+        spark = self.warehouse.spark
+        refused = AUDIT_QUARANTINE.read(spark, self.quarantine_path)
+        known = refused.selectExpr("source_object_key AS object_key", "source_object_version AS version_id")
+        unknown = read_empty_audit_files(spark, source_path).join(known, known.columns, "left_anti")
+        if not unknown.isEmpty():
+            self.load(unknown, Run.start())
+
     def replay_range(
         self, notices: DataFrame, keys: KeyRange, run: Run, call_size: int = DEFAULT_CALL_SIZE, calls: int | None = None
     ) -> DataFrame:

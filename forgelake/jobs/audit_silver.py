@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from forgelake.days import Day, DayRange
+from forgelake.operators.joins import among
 from forgelake.plans.audit import events as plans
 from forgelake.plans.audit.redaction import redacted_events
 from forgelake.plans.silver import Silver
@@ -12,7 +13,7 @@ from forgelake.runs import Run
 from forgelake.sources.bronze import AUDIT
 from forgelake.storage.staging import staging
 from forgelake.storage.table import Table, write_in_order
-from forgelake.warehouse import LAYOUTS, Warehouse
+from forgelake.warehouse import LAYOUTS, Warehouse, as_next_load
 
 JOB = "audit_silver"
 
@@ -25,31 +26,40 @@ def run(
     return load(records, warehouse, Run.start(run_id))
 
 
-def load(records: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
+def load(records: DataFrame, warehouse: Warehouse, run: Run, keep_stored: bool = False) -> DataFrame:
     """Merge a batch of bronze records, and return the run's counts.
 
     Each event in the batch is judged on all its copies so far, which the lineage table remembers. So
     any split into batches, with any repeats, ends in the same tables, and an event is withdrawn to
-    quarantine when another payload turns up under its id.
+    quarantine when another payload turns up under its id. With ``keep_stored``, an event that readers may
+    have seen is never withdrawn or replaced: the newcomer is quarantined and the event flagged.
+
+    Ids are looked up once, in the lineage. Of the events table, only the days that it names are opened.
     """
     lineage, events = warehouse.table("audit_event_copies"), warehouse.table("audit_events")
     quarantine = warehouse.table("quarantined_audit_records")
     with warehouse.writer(JOB), staging(warehouse.spark) as stage:
-        new_copies = stage(plans.observed_copies(records))
-        keys, copies, versions = new_copies.select("event_key"), new_copies, plans.event_versions(records)
+        new_copies = stage(as_next_load(plans.observed_copies(records, *plans.COPY_FACTS), lineage, run))
+        versions = as_next_load(plans.event_versions(records), lineage, run).drop("loaded_at")
+        copies, stored = new_copies, versions.limit(0)
         if not lineage.is_empty():
-            copies = stage(plans.with_earlier(copies, lineage.find(keys), new_copies))
-        if not events.is_empty():
-            stored = stage(events.find(keys))
-            versions, keys = plans.with_earlier(versions, stored, new_copies), stored.select("event_key", "event_day")
+            known = stage(among(lineage.read(), new_copies, ["event_key"]))
+            copies = stage(plans.with_earlier(new_copies, known, new_copies))
+            if not events.is_empty():
+                stored = stage(events.find(known.selectExpr("event_key", "to_date(event_timestamp) AS event_day")))
         tallies = plans.tally_copies(copies)
-        settled = run.stamp(plans.settle(versions, tallies), "merged_at")
-        refused = run.stamp(plans.quarantine_entries(copies, tallies), "quarantined_at")
+        if keep_stored:
+            settled = plans.keep_and_flag(stored, versions, new_copies, tallies)
+            refused = plans.quarantine_entries(new_copies, stored)
+        else:
+            settled = plans.settle(plans.with_earlier(versions, stored, new_copies), tallies)
+            refused = plans.quarantine_entries(copies, stored.limit(0))
+        replaced = stored.selectExpr("event_key", "to_date(event_at) AS event_day")
         write_in_order(
             {
                 lineage: lambda: lineage.upsert(new_copies),
-                quarantine: lambda: quarantine.upsert(refused),
-                events: lambda: events.replace_keys(settled, keys),
+                quarantine: lambda: quarantine.upsert(run.stamp(refused, "quarantined_at")),
+                events: lambda: events.replace_keys(run.stamp(settled, "merged_at"), replaced),
                 warehouse.run_log(JOB): lambda: warehouse.record(JOB, run, plans.merge_counts(new_copies, tallies)),
             }
         )

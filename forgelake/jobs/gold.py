@@ -1,20 +1,16 @@
-"""Upkeep of the tables that derive from silver: gold aggregates, dimensions, current state and child rows."""
+"""Rebuilds of the tables that derive from silver: gold aggregates, dimensions, current state and child rows."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from forgelake.days import DayRange, on_days
+from forgelake.days import DayRange, within
 from forgelake.operators.merge import not_older
-from forgelake.operators.rules import check_unique, enforce
-from forgelake.plans.audit.governance import BASELINE_DAYS
 from forgelake.plans.webhooks.actions import RUN_STATE_ORDER
 from forgelake.plans.webhooks.pull_requests import STATE_ORDER
 from forgelake.reports import Inputs
-from forgelake.runs import Run
-from forgelake.storage.table import days_in
 from forgelake.warehouse import DAILY_GOLD, Warehouse
 
 AGGREGATES = (*DAILY_GOLD, "audit_activity_hourly")
@@ -24,19 +20,6 @@ CHILD_TABLES = ("push_commits", "workflow_job_labels", "issue_labels", "pull_req
 STATE_TABLES = {"pull_requests_current": not_older(STATE_ORDER), "workflow_runs_current": not_older(RUN_STATE_ORDER)}
 DERIVED_TABLES = (*AGGREGATES, *DIMENSIONS, *CHILD_TABLES, *STATE_TABLES)
 
-# The aggregates that can follow a silver table's changes, and for how many more days an event counts in each.
-FOLLOWERS = {
-    "events": {"family_activity_daily": 0, "repository_activity_daily": 0, "security_alert_activity_daily": 0},
-    "audit_events": {
-        "privileged_changes_daily": 0,
-        "repository_governance_daily": 0,
-        "git_activity_daily": BASELINE_DAYS,
-    },
-}
-# A key's payload never changes, so a new copy can differ from the stored one only in these.
-_COPY_COLUMNS = {"events": ("event_at", "event_type", "action"), "audit_events": ("event_at", "normalized_at")}
-_SILVER_VERSION = "silver_version"
-
 
 def refresh(warehouse: Warehouse, name: str, paths: Mapping[str, str], days: DayRange | None = None) -> None:
     """Rebuild a derived table from stored silver and the folders in ``paths``: all of it, or for some days.
@@ -58,39 +41,6 @@ def store(warehouse: Warehouse, name: str, rows: DataFrame, days: DayRange | Non
     """
     table = warehouse.table(name)
     if name in AGGREGATES:
-        table.replace_days(rows.where(days.holds(table.layout.day_of or table.layout.day)) if days else rows, days)
+        table.replace_days(within(rows, table.layout.day_of or table.layout.day, days), days)
     else:
         table.upsert(rows, STATE_TABLES.get(name))
-
-
-def follow_changes(
-    warehouse: Warehouse, source: str, names: Sequence[str], run: Run, paths: Mapping[str, str] | None = None
-) -> None:
-    """Pass the key gate, then rebuild the days of some :data:`FOLLOWERS` that changes to ``source`` affect.
-
-    Changes are read from the table's versions, not from a batch. So a day that an overwrite moved an
-    event out of is rebuilt too, and so are the days of a load that stopped before its refresh. If a
-    changed key is missing or repeated, the gate raises ``QualityGateError`` and gold stays as it is.
-    """
-    silver = warehouse.table(source)
-    (key,), current = silver.layout.key, silver.version()
-    last_seen = min(warehouse.table(name).version().marks.get(_SILVER_VERSION, 0) for name in names)
-    changes = None
-    if current.retains(last_seen):
-        changes = silver.changes_since(silver.version(last_seen), [key, *_COPY_COLUMNS[source]])
-
-    checked = silver.read() if changes is None else silver.find(changes.select(key))
-    warehouse.record(f"{source}_gate", run, check_unique(checked, f"unique_{key}", key))
-    enforce(warehouse.recorded(f"{source}_gate", run), {f"unique_{key}": 0.0})
-
-    for name in names:
-        rows, days = Inputs(warehouse.spark, paths or {}, warehouse).report(name), None
-        if changes is not None:
-            days = _days_reached(changes, FOLLOWERS[source][name])
-            rows = rows.where(on_days("event_day", days))
-        warehouse.table(name).replace_days(rows, days, {_SILVER_VERSION: current.number})
-
-
-def _days_reached(changes: DataFrame, more_days: int) -> list[str]:
-    changed = changes.selectExpr("to_date(event_at) AS day").distinct()
-    return days_in(changed.selectExpr(f"explode(sequence(day, date_add(day, {more_days}))) AS day"), "day")

@@ -48,35 +48,26 @@ def check_columns(warehouse: Warehouse, table: UsageTable) -> None:
     warehouse.table(table.name).check_schema(declared.schema)
 
 
-def load(envelopes: Mapping[str, DataFrame], warehouse: Warehouse, run: Run, per_week: bool = False) -> DataFrame:
-    """Store the envelopes of one or both sources, and return the run's counts.
-
-    With ``per_week`` the result is that of one run for each week in which files landed.
-    """
-    runs = records.RUN_PER_WEEK if per_week else records.ONE_RUN
+def load(envelopes: Mapping[str, DataFrame], warehouse: Warehouse, run: Run) -> DataFrame:
+    """Store the envelopes of one or both sources, and return the run's counts."""
     tables = [table for table in USAGE_TABLES if table.source in envelopes]
     with warehouse.writer(JOB), staging(warehouse.spark) as stage:
 
         def screen(source: str) -> DataFrame:
-            return stage(records.triage(envelopes[source], source, runs), "bin")
+            return stage(records.triage(envelopes[source], source), "bin")
 
         triaged = dict(zip(envelopes, concurrently(warehouse.spark, *(partial(screen, name) for name in envelopes))))
 
-        def take_turn(table: UsageTable, turn: int) -> None:
-            _upsert(records.table_rows(triaged[table.source], table, turn), warehouse, run, table)
+        def write(table: UsageTable) -> None:
+            _upsert(records.table_rows(triaged[table.source], table), warehouse, run, table)
 
-        had_rows = [table for table in tables if not warehouse.table(table.name).is_empty()]
         write_in_order(
             {
                 warehouse.table("quarantined_records"): partial(_quarantine, triaged, warehouse, run),
-                **{warehouse.table(table.name): partial(take_turn, table, 0) for table in tables},
+                **{warehouse.table(table.name): partial(write, table) for table in tables},
+                warehouse.run_log(JOB): lambda: warehouse.record(JOB, run, records.counts(triaged)),
             }
         )
-        # A record of the second turn can only ever replace one from before this run.
-        for table in had_rows if per_week else ():
-            if not records.table_rows(triaged[table.source], table, 1).isEmpty():
-                take_turn(table, 1)
-        warehouse.record(JOB, run, records.counts(triaged))
     return warehouse.recorded(JOB, run)
 
 

@@ -6,17 +6,18 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forgelake.days import Day, DayRange
 from forgelake.plans.webhooks import batch as plans
 from forgelake.plans.webhooks.batch import Batch
-from forgelake.plans.webhooks.deliveries import with_possible_rivals
+from forgelake.plans.webhooks.deliveries import ids_of_types, with_ids
 from forgelake.plans.webhooks.families import FAMILIES, Family
 from forgelake.runs import Run
 from forgelake.sources.bronze import WEBHOOKS
 from forgelake.storage.staging import Stage, materialize, staging
 from forgelake.storage.table import Table, write_in_order
-from forgelake.warehouse import Warehouse
+from forgelake.warehouse import Warehouse, as_next_load
 
 JOB = "webhook_silver"
 
@@ -35,18 +36,17 @@ def backfill(warehouse: Warehouse, bronze_path: str, start: Day, end: Day, run_i
     return reload(bronze, warehouse, Run.start(run_id))
 
 
-def load(bronze: DataFrame, warehouse: Warehouse, run: Run, per_month: bool = False) -> DataFrame:
-    """Store a batch of bronze rows, as one run or as one per month of arrival, and return the counts."""
+def load(bronze: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
+    """Store a batch of bronze rows as one run, and return its counts."""
     with warehouse.writer(JOB), staging(warehouse.spark) as stage:
-        _store(bronze, warehouse, run, per_month, stage)
+        _store(bronze, warehouse, run, stage)
     return warehouse.recorded(JOB, run)
 
 
 def reload(bronze: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
     """Like :func:`load`, but return each delivery's outcome and the copy that is stored afterwards."""
     with warehouse.writer(JOB), staging(warehouse.spark) as stage:
-        batch = _store(bronze, warehouse, run, False, stage)
-        return materialize(batch.outcomes(warehouse.read("events")))
+        return materialize(_store(bronze, warehouse, run, stage).outcomes())
 
 
 def load_family(bronze: DataFrame, warehouse: Warehouse, run: Run, family: Family) -> None:
@@ -54,64 +54,66 @@ def load_family(bronze: DataFrame, warehouse: Warehouse, run: Run, family: Famil
 
     Payloads of other types are hardly parsed, and nothing is quarantined or counted.
     """
-    own = _in_runs(with_possible_rivals(bronze, family.event_types), per_month=False)
     with warehouse.writer(JOB), staging(warehouse.spark) as stage:
-        batch = _judged(plans.triage(own).where(f"bin = '{family.table}'"), warehouse, False, stage)
-        write_in_order(_delivery_writes(batch, warehouse, run, [family]))
+        own = with_ids(bronze, stage(ids_of_types(bronze, family.event_types)))
+        triaged = plans.triage(own, stage(plans.repeated_ids(own))).where(f"bin = '{family.table}'")
+        write_in_order(_delivery_writes(_judged(triaged, warehouse, run, stage), warehouse, run, [family]))
 
 
 def quarantine_only(bronze: DataFrame, warehouse: Warehouse, run: Run) -> None:
     """Vet bronze rows ahead of a load: file the faulty and conflicting ones, and store nothing else."""
-    bronze = _in_runs(bronze, per_month=False)
     with warehouse.writer(JOB), staging(warehouse.spark) as stage:
-        refused = stage(plans.triage(bronze, plans.VETTED_COLUMNS).where("reason IS NOT NULL"))
+        triaged = plans.triage(bronze, stage(plans.repeated_ids(bronze)), plans.VETTED_COLUMNS)
+        refused = stage(triaged.where("reason IS NOT NULL"))
         _quarantine(plans.rejections(bronze, refused), warehouse, run)
 
 
-def _store(bronze: DataFrame, warehouse: Warehouse, run: Run, per_month: bool, stage: Stage) -> Batch:
+def _store(bronze: DataFrame, warehouse: Warehouse, run: Run, stage: Stage) -> Batch:
     """Quarantine is published first, and events before their children; the counts say that all went well."""
-    bronze = _in_runs(bronze, per_month)
-    batch = _judged(plans.triage(bronze), warehouse, per_month, stage)
+    batch = _judged(plans.triage(bronze, stage(plans.repeated_ids(bronze))), warehouse, run, stage)
     rejected = stage(batch.rejections(bronze))
+
+    def record() -> None:
+        month = F.lit(run.period and run.period[:7]).cast("string").alias("run_month")
+        warehouse.record(JOB, run, batch.counts(rejected).select(month, "*"))
+
     write_in_order(
         {
             warehouse.table("quarantined_events"): lambda: _quarantine(rejected, warehouse, run),
             **_delivery_writes(batch, warehouse, run, FAMILIES),
-            warehouse.run_log(JOB): lambda: warehouse.record(JOB, run, batch.counts(rejected, per_month)),
+            warehouse.run_log(JOB): record,
         }
     )
     return batch
 
 
-def _in_runs(bronze: DataFrame, per_month: bool) -> DataFrame:
-    return bronze.selectExpr("*", f"{plans.RUN_PER_MONTH if per_month else plans.ONE_RUN} AS run_month")
-
-
-def _judged(triaged: DataFrame, warehouse: Warehouse, per_month: bool, stage: Stage) -> Batch:
+def _judged(triaged: DataFrame, warehouse: Warehouse, run: Run, stage: Stage) -> Batch:
+    """Look the batch's ids up once, in the index. An events table that has no index yet gets one first."""
     triaged = stage(triaged, "bin")
-    candidates = triaged.where("bin != 'rejected'")
-    events = warehouse.table("events")
-    stored = candidates.limit(0) if events.is_empty() else events.find(candidates.select("delivery_id"))
-    verdicts = plans.judge(candidates, stored)
-    all_are_inserts = events.is_empty() and not per_month
-    return Batch(triaged, verdicts.limit(0) if all_are_inserts else stage(verdicts))
+    index, events = warehouse.table("delivery_index"), warehouse.table("events")
+    if index.is_empty() and not events.is_empty():
+        index.append(as_next_load(plans.index_of(events.read()), index, run))
+    if index.is_empty():
+        return Batch(triaged, plans.judge(triaged, as_next_load(triaged.drop("reason"), index, run)).limit(0))
+    return Batch(triaged, stage(plans.judge(triaged, index.read())))
 
 
 def _delivery_writes(
     batch: Batch, warehouse: Warehouse, run: Run, families: Sequence[Family]
 ) -> Mapping[Table, Callable[[], None]]:
-    """The writes of events and of some family tables.
+    """The writes of the index, of events and of some family tables, in that order.
 
-    Each family drops all the batch's ids, whatever events holds: a new copy may come under another
-    event type, and a crash or a rollback may have left the tables out of step.
+    Each table opens only the days in which the index has a copy to displace, so new ids open no stored file.
     """
-    events, ids = warehouse.table("events"), batch.events().select("delivery_id")
+    index, events = warehouse.table("delivery_index"), warehouse.table("events")
 
     def write_family(family: Family) -> None:
-        warehouse.table(family.table).replace_keys(run.stamp(batch.family(family)), ids)
+        displaced = batch.displaced().where(f"bin = '{family.table}'").drop("bin")
+        warehouse.table(family.table).replace_keys(run.stamp(batch.family(family)), displaced)
 
     return {
-        events: lambda: events.replace_keys(run.stamp(batch.events()), batch.displaced()),
+        index: lambda: index.append(as_next_load(batch.index(), index, run)),
+        events: lambda: events.replace_keys(run.stamp(batch.events()), batch.displaced().drop("bin")),
         **{warehouse.table(family.table): partial(write_family, family) for family in families},
     }
 

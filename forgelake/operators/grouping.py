@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 def summarize(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
@@ -13,6 +14,12 @@ def summarize(rows: DataFrame, by: Sequence[str], **measures: str) -> DataFrame:
     return rows.groupBy(*map(F.expr, by)).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()))
 
 
+def measures_as_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row with the ``key``, a ``measure`` and its ``value`` as a double for each other numeric column."""
+    numeric = [column.name for column in rows.drop(*key).schema if isinstance(column.dataType, NumericType)]
+    return rows.unpivot(list(key), [F.col(name).cast("double").alias(name) for name in numeric], "measure", "value")
+
+
 def latest_by(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest ``order``, nulls last.
 

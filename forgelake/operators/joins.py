@@ -1,4 +1,4 @@
-"""Joins on nullable keys, and filters that spare a large table its shuffle."""
+"""Joins on nullable keys."""
 
 from __future__ import annotations
 
@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from forgelake.operators.grouping import summarize
 
-# A key bitmap has at most this many 64-bit words, however many keys go into it.
-BITMAP_WORDS = 1 << 20
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner", where: str = "true"
@@ -34,50 +31,8 @@ def with_greatest(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame
 
 
 def among(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose ``key`` is in ``keys``. Only likely matches are shuffled."""
-    candidates = possibly_among(rows, ", ".join(key), keys.select(*key))
-    return join_null_safe(candidates, keys, key, "left_semi")
-
-
-def possibly_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """Keep the rows whose ``key`` expressions equal the columns of a row of ``keys``, and perhaps a few more.
-
-    The keys travel as a bitmap of bounded size, so ``rows`` is never shuffled. More keys only let
-    more other rows through; an exact step must follow.
-    """
-    return _pass_bitmap(rows, key, keys.selectExpr("xxhash64(*) AS _hash"), or_else="false")
-
-
-def possibly_repeated(rows: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose ``key`` occurs more than once, and perhaps a few more. Only hashes are shuffled."""
-    hashes = summarize(rows, [f"xxhash64({key}) AS _hash"], copies="count(*)")
-    return _pass_bitmap(rows, key, hashes.where("copies > 1"), or_else="false")
+    """The rows whose ``key`` is in ``keys``.
 
-
-def with_rivals(rows: DataFrame, key: str, wanted: str) -> DataFrame:
-    """Keep the ``wanted`` rows, all others that share a key with one, and perhaps a few more.
-
-    De-duplicating this and filtering again gives the same as de-duplicating the whole table first,
-    but only a hash of each other row is shuffled.
+    Stage the keys where ``rows`` is large: Spark then knows their size, and spares ``rows`` its shuffle if it can.
     """
-    marked = rows.selectExpr(f"xxhash64({key}) AS _hash", f"({wanted}) IS TRUE AS _wanted")
-    shared = summarize(marked, ["_hash"], mixed="min(_wanted) != max(_wanted)").where("mixed")
-    return _pass_bitmap(rows, key, shared, or_else=wanted)
-
-
-def _pass_bitmap(rows: DataFrame, key: str, hashes: DataFrame, or_else: str) -> DataFrame:
-    """A blocked Bloom filter as a table: a hash picks one word, and three bits in it."""
-
-    def word(hashed: str) -> str:
-        return f"pmod(shiftright({hashed}, 18), {BITMAP_WORDS})"
-
-    def bits(hashed: str) -> str:
-        return " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
-
-    bitmap = summarize(hashes, [f"{word('_hash')} AS _word"], _bits=f"bit_or({bits('_hash')})")
-    hashed = f"xxhash64({key})"
-    return (
-        rows.join(F.broadcast(bitmap), F.expr(f"{word(hashed)} = _word"), "left")
-        .where(f"({or_else}) OR (~_bits & ({bits(hashed)})) = 0")
-        .drop("_word", "_bits")
-    )
+    return join_null_safe(rows, keys.select(*key), key, "left_semi")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from forgelake.functions.payload import bigint, extract, list_length, string_only, text
 from forgelake.functions.text import first_label
 from forgelake.operators.grouping import summarize
-from forgelake.operators.spreading import on_all_cores
 from forgelake.plans.audit.events import collapse_copies
 
 IS_ASSISTANT = "record_family = 'assistant_usage'"
@@ -89,7 +88,7 @@ def exchange_latencies(exchanges: DataFrame) -> DataFrame:
 
 
 def _measured(records: DataFrame) -> DataFrame:
-    bodies = extract(on_all_cores(records.where(IS_ASSISTANT)), [string_only("body")]).selectExpr(
+    bodies = extract(records.where(IS_ASSISTANT), [string_only("body")]).selectExpr(
         "*", *(f"if(assistant_record_type = '{side}', body, NULL) AS {side}" for side in _SIDES)
     )
     asked = (

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.days import DayRange, within
 from forgelake.functions.measures import percentiles
 from forgelake.functions.times import seconds_between, seconds_if_ordered
 from forgelake.operators.grouping import summarize
-from forgelake.operators.joins import possibly_repeated
 from forgelake.plans.audit.events import COPY_ORDER, HAS_ACTION, IS_AUDIT, collapse_copies, latest_copies
 
 _LATENCY = seconds_between("event_timestamp", "normalized_at")
@@ -61,7 +61,7 @@ def api_request_outcomes(records: DataFrame) -> DataFrame:
 def audit_duplicate_documents(records: DataFrame) -> DataFrame:
     """Documents with more than one row, and whether their payloads disagree."""
     return summarize(
-        possibly_repeated(records, "document_id"),
+        records,
         ["document_id"],
         occurrence_count="count(*)",
         source_object_count="count(DISTINCT source_object_key)",
@@ -87,9 +87,10 @@ def audit_source_objects(records: DataFrame) -> DataFrame:
     )
 
 
-def audit_volume_daily(records: DataFrame) -> DataFrame:
+def audit_volume_daily(records: DataFrame, days: DayRange | None = None) -> DataFrame:
     """Events per day of their last normalization and operation type, with the day's totals."""
-    events = latest_copies(records).selectExpr(_INGEST_DAY, "nvl(operation_type, 'Unspecified') AS operation", "actor")
+    operation = "nvl(operation_type, 'Unspecified') AS operation"
+    events = _ingested(records, days).selectExpr(_INGEST_DAY, operation, "actor")
     totals = events.groupingSets([["ingest_day", "operation"], ["ingest_day"]], "ingest_day", "operation").agg(
         F.expr("count(*) AS events"), F.expr("count(DISTINCT actor) AS actors")
     )
@@ -100,20 +101,20 @@ def audit_volume_daily(records: DataFrame) -> DataFrame:
     ).where("operation IS NOT NULL")
 
 
-def audit_top_categories_daily(records: DataFrame, count: int = 10) -> DataFrame:
-    """Daily events of the categories that are most frequent overall; ties go to the smaller name."""
+def audit_top_categories_daily(records: DataFrame, days: DayRange | None = None, count: int = 10) -> DataFrame:
+    """Daily events of the categories that are most frequent over all the days; ties go to the smaller name."""
     daily = summarize(
-        latest_copies(records), [_INGEST_DAY, "nvl(action_category, 'Uncategorized') AS category"], events="count(*)"
+        _ingested(records, days), [_INGEST_DAY, "nvl(action_category, 'Uncategorized') AS category"], events="count(*)"
     )
     overall = summarize(daily, ["category"], total="sum(events)")
     top = overall.orderBy(["total", "category"], ascending=[False, True]).limit(count)
     return daily.join(F.broadcast(top), "category", "left_semi").select(daily.columns)
 
 
-def audit_delay_daily(records: DataFrame) -> DataFrame:
+def audit_delay_daily(records: DataFrame, days: DayRange | None = None) -> DataFrame:
     """The daily median and p95 of the minutes from an event to its last normalization."""
     return summarize(
-        latest_copies(records).where("normalized_at >= event_timestamp"),
+        _ingested(records, days).where("normalized_at >= event_timestamp"),
         [_INGEST_DAY],
         events="count(*)",
         **percentiles(f"{_LATENCY} / 60", median_minutes=0.5, p95_minutes=0.95),
@@ -125,6 +126,19 @@ def audit_activity_hourly(records: DataFrame) -> DataFrame:
 
     A document whose copies disagree counts as a conflict and in nothing else.
     """
+    return _hourly_activity(records.where(IS_AUDIT), "document_id", "count(*)")
+
+
+def hourly_activity_of_lineage(lineage: DataFrame) -> DataFrame:
+    """:func:`audit_activity_hourly` from all the stored lineage rows of some events."""
+    return _hourly_activity(lineage, "event_key", "sum(bronze_rows)")
+
+
+def _ingested(records: DataFrame, days: DayRange | None) -> DataFrame:
+    return latest_copies(within(records, "normalized_at", days))
+
+
+def _hourly_activity(records: DataFrame, key: str, bronze_rows: str) -> DataFrame:
     group = ["business_id", "organization_id", "action"]
     facts = {
         "actor": "actor_id",
@@ -134,10 +148,10 @@ def audit_activity_hourly(records: DataFrame) -> DataFrame:
         "programmatic": "programmatic_access_type IS NOT NULL",
         "lag": seconds_if_ordered("event_timestamp", "normalized_at"),
     }
-    copies = records.where(f"{IS_AUDIT} AND {HAS_ACTION}").selectExpr(
+    copies = records.where(HAS_ACTION).selectExpr(
         "*", _EVENT_HOUR, f"struct({', '.join(f'{sql} AS {name}' for name, sql in facts.items())}) AS facts"
     )
-    documents = collapse_copies(copies, "document_id", ["event_hour", *group, "facts"])
+    documents = collapse_copies(copies, key, ["event_hour", *group, "facts"], bronze_rows)
     return summarize(
         documents.selectExpr("*", "if(conflicting, NULL, facts) AS sound"),
         ["event_hour", *group],

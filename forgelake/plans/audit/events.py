@@ -8,9 +8,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from forgelake.functions.payload import Field, extract, fields_in, names
-from forgelake.functions.text import hash_key, one_of
+from forgelake.functions.text import first_label, hash_key, one_of
 from forgelake.operators.grouping import earliest_by, latest_by, summarize
-from forgelake.operators.joins import among, join_null_safe, with_rivals
+from forgelake.operators.joins import among, join_null_safe
 
 IS_AUDIT = "record_family = 'audit'"
 HAS_ACTION = "action != ''"
@@ -38,12 +38,17 @@ EVENT_COLUMNS = (
     "operation_type", "actor_is_bot", "business_id", "programmatic_access_type",
     "request_method", "route", "status_code", "source_record_index", "source_object_version",
 )
+# What the lineage table keeps of a copy's content: enough to find its event, and for the hourly figures.
+COPY_FACTS = (
+    "event_timestamp", "action", "business_id", "organization_id", "repository_id", "pull_request_id",
+    "actor_id", "actor_is_bot", "source_ip", "programmatic_access_type",
+)
 
 _CONFLICTING = "min(payload_sha256) != max(payload_sha256)"
 _FIRST_COPY = ("event_at", "action", "actor_id", "repository_id", "payload_sha256")
 
 
-def collapse_copies(records: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def collapse_copies(records: DataFrame, key: str, columns: Sequence[str], copies: str = "count(*)") -> DataFrame:
     """Per ``key``: ``columns`` of its latest copy, its ``copies``, and whether they are ``conflicting``.
 
     This is one partial aggregate, so a key with millions of copies sends one row per task.
@@ -53,7 +58,7 @@ def collapse_copies(records: DataFrame, key: str, columns: Sequence[str]) -> Dat
         records,
         [key],
         latest=f"max(struct({', '.join(dict.fromkeys([*COPY_ORDER, *columns]))}))",
-        copies="count(*)",
+        copies=copies,
         conflicting=_CONFLICTING,
     )
     return groups.selectExpr(key, *(f"latest.{column}" for column in columns), "copies", "conflicting")
@@ -66,11 +71,9 @@ def with_event_names(records: DataFrame) -> DataFrame:
 
 def canonical(records: DataFrame, columns: Sequence[Field | str], actions: Sequence[str] = ()) -> DataFrame:
     """Some columns and payload fields of each event that has an action and only one payload."""
-    copies, wanted = records.where(f"{IS_AUDIT} AND {HAS_ACTION}"), "true"
-    if actions:
-        wanted = one_of("action", actions)
-        copies = with_rivals(copies, "document_id", wanted)
-    described = with_event_names(extract(copies, fields_in(columns)))
+    wanted = one_of("action", actions) if actions else "true"
+    copies = records.where(f"{IS_AUDIT} AND {HAS_ACTION}").selectExpr("*", f"if({wanted}, raw_payload, NULL) AS _own")
+    described = with_event_names(extract(copies, fields_in(columns), "_own"))
     events = collapse_copies(described, "event_key", list(dict.fromkeys([*names(columns), "action"])))
     return events.where(f"NOT conflicting AND {wanted}").selectExpr(*names(columns))
 
@@ -80,10 +83,10 @@ def latest_copies(records: DataFrame) -> DataFrame:
     return latest_by(records.where(IS_AUDIT), ["document_id"], COPY_ORDER)
 
 
-def observed_copies(records: DataFrame) -> DataFrame:
+def observed_copies(records: DataFrame, *facts: str) -> DataFrame:
     """The lineage of audit events: a row per copy, with the number of ``bronze_rows`` that repeat it."""
     described = ["document_id AS event_key", "payload_sha256", f"({HAS_ACTION}) IS TRUE AS has_action", "source_bucket"]
-    return summarize(records.where(IS_AUDIT), [*described, *COPY_ORDER], bronze_rows="count(*)")
+    return summarize(records.where(IS_AUDIT), [*described, *COPY_ORDER, *facts], bronze_rows="count(*)")
 
 
 def with_earlier(rows: DataFrame, stored: DataFrame, new_copies: DataFrame) -> DataFrame:
@@ -104,10 +107,17 @@ def event_versions(records: DataFrame) -> DataFrame:
 
 def settle(versions: DataFrame, tallies: DataFrame) -> DataFrame:
     """The latest of each event's versions with the number of its copies, unless these disagree."""
-    sound = tallies.where("NOT conflicting").drop("conflicting")
+    sound = tallies.where("NOT conflicting").withColumnRenamed("conflicting", "integrity_conflict")
     return latest_by(versions, ["event_key"], COPY_ORDER).join(sound, "event_key")
 
 
+def keep_and_flag(stored: DataFrame, versions: DataFrame, new_copies: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The ``stored`` events as they are and the batch's sound new ones, with the tallies of all their copies."""
+    unstored = versions.join(stored, "event_key", "left_anti")
+    events = settle(unstored, tally_copies(new_copies)).select(versions.columns).union(stored.select(versions.columns))
+    return events.join(tallies.withColumnRenamed("conflicting", "integrity_conflict"), "event_key")
+
+
 def merge_counts(copies: DataFrame, tallies: DataFrame) -> DataFrame:
     """One row that says what became of a batch's :func:`observed_copies` and of their events."""
     return summarize(
@@ -120,15 +130,21 @@ def merge_counts(copies: DataFrame, tallies: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_entries(copies: DataFrame, tallies: DataFrame) -> DataFrame:
-    """The :func:`observed_copies` that have no action, and all those of events whose copies disagree."""
-    conflicts = copies.where("has_action").join(tallies.where("conflicting"), "event_key", "left_semi")
-    refused = conflicts.unionByName(copies.where("NOT has_action"))
-    return refused.selectExpr(
+def quarantine_entries(copies: DataFrame, kept: DataFrame) -> DataFrame:
+    """The :func:`observed_copies` without an action, or that disagree with a ``kept`` event or else each other."""
+    reasons = {
+        "missing_action": "NOT has_action",
+        "conflicting_canonical_payload": "payload_sha256 != kept_sha256",
+        "conflicting_payload_hash": "conflicting AND kept_sha256 IS NULL",
+    }
+    compared = copies.join(tally_copies(copies).where("conflicting"), "event_key", "left").join(
+        kept.selectExpr("event_key", "payload_sha256 AS kept_sha256"), "event_key", "left"
+    )
+    return compared.selectExpr(
         f"{hash_key(*COPY_ORDER)} AS quarantine_id",
-        "if(has_action, 'conflicting_payload_hash', 'missing_action') AS reason",
+        f"{first_label(reasons)} AS reason",
         "event_key", "payload_sha256", "source_bucket", *COPY_ORDER,
-    )
+    ).where("reason IS NOT NULL")
 
 
 def as_first_copies(records: DataFrame) -> DataFrame:

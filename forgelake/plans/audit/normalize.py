@@ -84,18 +84,13 @@ def current_objects(notices: DataFrame) -> DataFrame:
     return latest_by(notices.where(IS_AUDIT_OBJECT), ["object_key"], ["arrived_at", "version_id"])
 
 
-def normalize(
+def unpack(
     objects: DataFrame,
-    normalized_at: datetime,
     carry: Sequence[str] = (),
     max_stored_bytes: int = MAX_STORED_BYTES,
     max_unzipped_bytes: int = MAX_UNZIPPED_BYTES,
 ) -> DataFrame:
-    """Unpack and type all objects: a row for each object and a row for each of its records.
-
-    Object rows have no ``source_record_index``. ``reason`` says why an object or record is refused.
-    Use :func:`sound_records`, :func:`quarantine_entries` and :func:`outcome_counts` on the result.
-    """
+    """A row for each object and one for each of its JSON values, with their lineage. Oversized ones stay shut."""
     notices = objects.selectExpr(
         *carry,
         "bucket AS source_bucket",
@@ -104,7 +99,22 @@ def normalize(
         f"size_bytes > {max_stored_bytes} AS oversized",
         f"if(size_bytes > {max_stored_bytes}, NULL, content) AS content",
     )
-    values = audit_values(notices, max_unzipped_bytes).withColumn("normalized_at", F.lit(normalized_at))
+    return audit_values(notices, max_unzipped_bytes)
+
+
+def normalize(
+    objects: DataFrame,
+    normalized_at: datetime,
+    carry: Sequence[str] = (),
+    max_stored_bytes: int = MAX_STORED_BYTES,
+    max_unzipped_bytes: int = MAX_UNZIPPED_BYTES,
+) -> DataFrame:
+    """Unpack and type all objects: a row for each object and a row for each of its records.
+
+    Object rows have no ``source_record_index``. ``reason`` says why an object or record is refused.
+    Use :func:`sound_records`, :func:`quarantine_entries` and :func:`outcome_counts` on the result.
+    """
+    values = unpack(objects, carry, max_stored_bytes, max_unzipped_bytes)
     columns = StructType.fromDDL(AUDIT_RECORDS).names
     # No value is in more than three columns and escapes at most double it, so small payloads need no measuring.
     record_bytes = f"octet_length(to_json(struct({', '.join(columns)}), map('ignoreNullFields', 'false')))"
@@ -116,7 +126,7 @@ def normalize(
             f"octet_length(raw_payload) > {MAX_RECORD_BYTES // 8} AND {record_bytes} > {MAX_RECORD_BYTES}"
         ),
     }
-    return _typed(values).selectExpr(
+    return _typed(values.withColumn("normalized_at", F.lit(normalized_at))).selectExpr(
         *carry,
         *columns,
         "CASE WHEN oversized THEN 'compressed_object_too_large' WHEN record_index IS NULL THEN object_fault "
@@ -133,7 +143,7 @@ def sound_records(outcomes: DataFrame) -> DataFrame:
 def quarantine_entries(outcomes: DataFrame) -> DataFrame:
     """Where each refused object or record is, and why it was refused. Its content is not copied."""
     return outcomes.where("reason IS NOT NULL").selectExpr(
-        *LINEAGE, "normalized_at AS quarantined_at", "year", "month", "day", "reason"
+        *LINEAGE, "arrived_at", "normalized_at AS quarantined_at", "year", "month", "day", "reason"
     )
 
 

@@ -19,7 +19,7 @@ from forgelake.functions.payload import (
 from forgelake.functions.times import from_epoch_millis
 from forgelake.operators.grouping import latest_by, summarize
 from forgelake.plans.audit.normalize import current_objects
-from forgelake.sources.archives import gzip_lines
+from forgelake.sources.archives import MAX_UNZIPPED_BYTES, gzip_lines
 
 _integer_number = Kind(
     "bigint", lambda value: f"if(schema_of_variant({value}) = 'BIGINT', bigint({value}), NULL)", "variant"
@@ -55,16 +55,17 @@ _FIELDS = (
 _RECENCY = ("event_timestamp", "object_key", "line_number")
 
 
-def raw_events(notices: DataFrame, *columns: str) -> DataFrame:
+def raw_events(notices: DataFrame, *columns: str, max_bytes: int | None = None) -> DataFrame:
     """The lines of each object's current version that are one JSON object, in all or some declared columns."""
     fields = fields_in(columns, _FIELDS) or _FIELDS
-    lines = gzip_lines(current_objects(notices).select("object_key", "content")).where(is_one_object("line"))
-    return extract(lines, fields, source="line").select(*names(fields), "object_key", "line_number")
+    lines = gzip_lines(current_objects(notices).select("object_key", "content"), max_bytes)
+    events = extract(lines.where(is_one_object("line")), fields, source="line")
+    return events.select(*names(fields), "object_key", "line_number")
 
 
 def raw_audit_action_counts(notices: DataFrame) -> DataFrame:
-    """Events and distinct actors per action, counting each document id once."""
-    events = raw_events(notices, "document_id", "event_timestamp", "action", "actor")
+    """Events and distinct actors per action, counting each id once, in the files that are small enough to normalize."""
+    events = raw_events(notices, "document_id", "event_timestamp", "action", "actor", max_bytes=MAX_UNZIPPED_BYTES)
     return summarize(
         latest_by(events.where("document_id != ''"), ["document_id"], _RECENCY),
         ["action"],
@@ -74,7 +75,7 @@ def raw_audit_action_counts(notices: DataFrame) -> DataFrame:
 
 
 def recent_raw_audit_events(notices: DataFrame, count: int = 100) -> DataFrame:
-    """The newest raw events with their source file: a first look at whether the stream is alive."""
+    """The newest raw events in files of any size: a first look at whether the stream is alive."""
     events = raw_events(notices, "event_timestamp", "action", "actor", "org", "repository", "repo", "operation_type")
     newest = events.orderBy(*_RECENCY, ascending=False).limit(count)
     return newest.selectExpr(

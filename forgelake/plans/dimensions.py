@@ -1,4 +1,8 @@
-"""Dimensions that webhooks and audit events observe together, keyed by ids that survive renames."""
+"""Dimensions that webhooks and audit events observe together, keyed by ids that survive renames.
+
+A dimension is folded from sightings: what was seen of an id, from when to when. An event is one sighting, and
+those of a day fold into a few. Keeping the daily ones lets a refresh leave the events of other days unread.
+"""
 
 from __future__ import annotations
 
@@ -8,39 +12,69 @@ from forgelake.functions.measures import latest_known
 from forgelake.operators.grouping import summarize
 from forgelake.plans.silver import Silver
 
-_OBSERVED = {"first_observed_at": "min(event_at)", "last_observed_at": "max(event_at)"}
+_OBSERVED = {"first_observed_at": "min(first_observed_at)", "last_observed_at": "max(last_observed_at)"}
 
 
 def dim_repository(silver: Silver) -> DataFrame:
     """Each repository's last known name, owner, visibility and archive flag, and how many names it had."""
+    return fold_repositories(repository_sightings(silver))
+
+
+def dim_actor(silver: Silver) -> DataFrame:
+    """Each sender's or actor's last known login and type, and whether either source ever saw a bot."""
+    return fold_actors(actor_sightings(silver))
+
+
+def repository_sightings(silver: Silver) -> DataFrame:
+    """What each delivery and audit event shows of its repository."""
     shared = ["repository_id", "repository_full_name", "organization_id"]
     deliveries = silver.events(*shared, "repository_visibility", "repository_archived").selectExpr(
         "event_at", *shared, "repository_visibility AS visibility", "repository_archived AS archived"
     )
-    observations = deliveries.unionByName(silver.audit_events("event_at", *shared), allowMissingColumns=True)
-    attributes = ("repository_full_name", "organization_id", "visibility", "archived")
-    return summarize(
-        observations.where("repository_id IS NOT NULL"),
-        ["repository_id"],
-        **{attribute: latest_known(attribute, "event_at") for attribute in attributes},
-        **_OBSERVED,
-        names="count(DISTINCT repository_full_name)",
-    )
+    return _as_sightings(deliveries, silver.audit_events("event_at", *shared), "repository_id")
 
 
-def dim_actor(silver: Silver) -> DataFrame:
-    """Each sender's or actor's last known login and type, and whether either source ever saw a bot."""
+def actor_sightings(silver: Silver) -> DataFrame:
+    """What each delivery shows of its sender, and each audit event of its actor."""
     senders = silver.events("sender_id", "sender_login", "sender_type").selectExpr(
         "sender_id AS actor_id", "event_at", "sender_login AS login", "sender_type", "sender_type = 'Bot' AS is_bot"
     )
     actors = silver.audit_events("actor_id", "event_at", "actor_login", "actor_is_bot").selectExpr(
         "actor_id", "event_at", "actor_login AS login", "actor_is_bot AS is_bot"
     )
+    return _as_sightings(senders, actors, "actor_id")
+
+
+def daily(sightings: DataFrame) -> DataFrame:
+    """One row for the sightings of an ``event_day`` that show the same."""
+    shown = [column for column in sightings.columns if column not in _OBSERVED]
+    return summarize(sightings, ["to_date(first_observed_at) AS event_day", *shown], **_OBSERVED)
+
+
+def fold_repositories(sightings: DataFrame) -> DataFrame:
+    """:func:`dim_repository` from all the sightings of some repositories."""
+    attributes = ("repository_full_name", "organization_id", "visibility", "archived")
+    return summarize(
+        sightings,
+        ["repository_id"],
+        **{attribute: latest_known(attribute, "last_observed_at") for attribute in attributes},
+        **_OBSERVED,
+        names="count(DISTINCT repository_full_name)",
+    )
+
+
+def fold_actors(sightings: DataFrame) -> DataFrame:
+    """:func:`dim_actor` from all the sightings of some actors."""
     return summarize(
-        senders.unionByName(actors, allowMissingColumns=True).where("actor_id IS NOT NULL"),
+        sightings,
         ["actor_id"],
-        login=latest_known("login", "event_at"),
-        actor_type=latest_known("sender_type", "event_at"),
+        login=latest_known("login", "last_observed_at"),
+        actor_type=latest_known("sender_type", "last_observed_at"),
         is_bot="bool_or(is_bot IS TRUE)",
         **_OBSERVED,
     )
+
+
+def _as_sightings(deliveries: DataFrame, audit_events: DataFrame, key: str) -> DataFrame:
+    seen = deliveries.unionByName(audit_events, allowMissingColumns=True).where(f"{key} IS NOT NULL")
+    return seen.selectExpr("* EXCEPT (event_at)", *(f"event_at AS {name}" for name in _OBSERVED))

@@ -1,15 +1,18 @@
-"""Whether every source still delivers. A stream that has stopped breaks no rule about its rows."""
+"""Whether every source still delivers and every layer keeps up. A job that has stopped breaks no rule about rows."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.functions.measures import percentiles
 from forgelake.functions.times import from_epoch_millis, seconds_between
+from forgelake.operators.grouping import summarize
 
 _STREAMED = timedelta(minutes=30)
 _DAILY = timedelta(hours=26)
@@ -22,6 +25,26 @@ SOURCES = {
     "license_pages": ("collected_at", _DAILY),
     "seat_snapshots": ("snapshot_at", _DAILY),
 }
+# How old each layer's newest event may be.
+LAYER_OBJECTIVES = {"silver": timedelta(minutes=30), "gold": timedelta(minutes=45)}
+_LAG_WINDOW = timedelta(days=1)
+
+
+@dataclass(frozen=True)
+class Layers:
+    """What is stored and recorded of one source.
+
+    ``landings`` has one column, the time at which each bronze row landed. ``loads`` has each stored copy's time of
+    arrival, then ``loaded_at`` and ``load_number``. Runs have ``started_at``, and those of gold the ``load_number``
+    that they caught up with. Events have ``event_at``.
+    """
+
+    landings: DataFrame
+    loads: DataFrame
+    silver_runs: DataFrame
+    silver_events: DataFrame
+    gold_runs: DataFrame
+    gold_events: DataFrame
 
 
 def source_freshness(tables: Mapping[str, DataFrame], as_of: datetime) -> DataFrame:
@@ -45,3 +68,46 @@ def source_freshness(tables: Mapping[str, DataFrame], as_of: datetime) -> DataFr
             "(silent_seconds <= objective_seconds) IS TRUE AS is_fresh",
         )
     )
+
+
+def layer_freshness(sources: Mapping[str, Layers], as_of: datetime) -> DataFrame:
+    """For silver and gold of each source: its events, the age of the newest, and the bronze rows that still wait.
+
+    ``p99_lag_seconds`` is how long the copies loaded in the last day took to get there from the layer before.
+    """
+    now = F.lit(as_of)
+
+    def facts(source: str, layer: str, events: DataFrame, runs: DataFrame, lags: DataFrame) -> list[DataFrame]:
+        last_run = runs.where(F.col("started_at") <= now).selectExpr("max(started_at)").scalar()
+        landed = sources[source].landings.toDF("landed_at").where(F.col("landed_at") <= now)
+        pending = landed.where(~(F.col("landed_at") <= last_run).eqNullSafe(True))
+        objective = events.sparkSession.sql(f"SELECT {LAYER_OBJECTIVES[layer].seconds}L AS objective")
+        parts = (objective, events.select("event_at"), pending, lags.toDF("lag_from", "lag_until"))
+        return [part.selectExpr("*", f"'{source}' AS source", f"'{layer}' AS layer") for part in parts]
+
+    parts = []
+    for source, own in sources.items():
+        loads = own.loads.where(F.col("loaded_at").between(as_of - _LAG_WINDOW, as_of))
+        to_gold = loads.join(_refresh_times(loads, own.gold_runs), "load_number")
+        parts += facts(source, "silver", own.silver_events, own.silver_runs, loads.drop("load_number"))
+        parts += facts(source, "gold", own.gold_events, own.gold_runs, to_gold.select("loaded_at", F.nvl("at", now)))
+    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts).withColumn("as_of", now)
+    return summarize(
+        rows,
+        ["source", "layer"],
+        events="count(event_at)",
+        newest_event_at="max(event_at)",
+        age_seconds=f"min({seconds_between('event_at', 'as_of')})",
+        pending_rows="count(landed_at)",
+        oldest_pending_seconds=f"max({seconds_between('landed_at', 'as_of')})",
+        objective_seconds="max(objective)",
+        **percentiles(seconds_between("lag_from", "lag_until"), p99_lag_seconds=0.99),
+    ).selectExpr("*", "(age_seconds <= objective_seconds) IS TRUE AS fresh")
+
+
+def _refresh_times(loads: DataFrame, refreshes: DataFrame) -> DataFrame:
+    """The time ``at`` which a refresh first covered each load. The window has one row per recent run."""
+    first_load = loads.selectExpr("min(load_number)").scalar()
+    later = refreshes.where(F.col("load_number") >= first_load).select("load_number", "started_at")
+    runs = summarize(later.union(loads.selectExpr("load_number", "NULL")), ["load_number"], first="min(started_at)")
+    return runs.selectExpr("load_number", "min(first) OVER (ORDER BY load_number DESC) AS at")

@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelake.days import days_in, on_days
 from forgelake.functions.payload import (
     boolean,
     explode_list,
@@ -26,9 +27,8 @@ from forgelake.functions.payload import (
 from forgelake.functions.text import first_label, none_of
 from forgelake.functions.times import seconds_between
 from forgelake.operators.grouping import earliest_by, latest_by, summarize
-from forgelake.operators.joins import possibly_among
-from forgelake.operators.spreading import on_all_cores
 from forgelake.plans.audit.events import latest_copies
+from forgelake.storage.staging import materialize
 
 PAGE_SIZE = 100
 SNAPSHOT = ("enterprise_slug", "snapshot_date")
@@ -72,7 +72,7 @@ def snapshot_status(pages: DataFrame) -> DataFrame:
     """One row per snapshot: its ``status`` and, if that is 'published', its size and seat totals.
 
     Each total is that of the last page that states it. Pages after the first short one are left over
-    from an earlier, longer listing and are ignored.
+    from an earlier, longer listing and are ignored. Bodies are parsed once, and only a few facts per page are kept.
     """
     facts = extract(pages, [list_length("listed", "users"), *map(variant, _TOTALS)], source="body").selectExpr(
         *SNAPSHOT, "page_number", "http_status", "listed",
@@ -81,7 +81,7 @@ def snapshot_status(pages: DataFrame) -> DataFrame:
             for total in _TOTALS
         ),
     )
-    numbered = facts.where("page_number >= 1")
+    numbered = materialize(facts.where("page_number >= 1"))
     ends = summarize(numbered.where(f"listed < {PAGE_SIZE}"), SNAPSHOT, last_page="min(page_number)")
     faults = {
         "failed_page": "bool_or(http_status != 200)",
@@ -119,7 +119,7 @@ def license_utilization(pages: DataFrame) -> DataFrame:
 def roster_entries(pages: DataFrame, published: DataFrame) -> DataFrame:
     """One row per user listed in some snapshots of a :func:`license_summary`. Repeated and null logins stay."""
     fields = _PROFILE + _LICENSE
-    listed = explode_list(extract(on_all_cores(pages), [text_list("users")], source="body"), "users", fields)
+    listed = explode_list(extract(pages, [text_list("users")], source="body"), "users", fields)
     own = listed.join(published.select(*SNAPSHOT, "page_count"), list(SNAPSHOT))
     return own.where("page_number BETWEEN 1 AND page_count").select(*ENTRY, "collected_at", *names(fields))
 
@@ -132,9 +132,9 @@ def inactive_licensed_users(
     Rosters carry no user id, so logins are matched without regard to case. A renamed account, like one
     that only reads, has no observed activity: treat the result as candidates to review.
     """
-    latest = latest_by(license_utilization(pages), ["enterprise_slug"], ["snapshot_date"])
-    likely_pages = possibly_among(pages, ", ".join(SNAPSHOT), latest.select(*SNAPSHOT))
-    named = roster_entries(likely_pages, latest).where("login IS NOT NULL")
+    latest = materialize(latest_by(license_utilization(pages), ["enterprise_slug"], ["snapshot_date"]))
+    own_pages = pages.where(on_days("snapshot_date", days_in(latest, "snapshot_date")))
+    named = roster_entries(own_pages, latest).where("login IS NOT NULL")
     roster = earliest_by(named, ["enterprise_slug", "login"], ["page_number", "position"])
 
     by_people = audit_records.where("actor IS NOT NULL AND actor_is_bot IS NOT TRUE")

@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from forgelake.days import DayRange
-from forgelake.functions.payload import Kind, double, extract, json_text, nested, verbatim
+from forgelake.functions.payload import Kind, bigint, double, extract, json_text, nested, verbatim
 from forgelake.functions.text import first_label, none_of, quoted
 from forgelake.functions.times import folder_columns
 from forgelake.operators.grouping import summarize
@@ -27,18 +27,21 @@ MAX_WINDOW_DAYS = 31
 _LATE_DATA_WINDOWS = {"billing": (7, 1), "usage": (10, 4)}
 # The usage interface answers 204 where a day has no data.
 _HTTP_ERROR = "http_status != 200 AND NOT (http_status = 204 AND source = 'usage')"
+_GIVES_RECORDS = "(source = 'usage' OR file_index = 0)"
 
-_is_filled = Kind("boolean", lambda value: f"{value} != '' AND ({value} != '0' OR {value.has_type('STRING')})")
-# Each column of a usage envelope: its type, its aliases in a record, and its place in a nested object.
+_is_filled = Kind(
+    "boolean", lambda value: f"{value} != '' AND ({value} NOT IN ('0', '0.0', '-0.0') OR {value.has_type('STRING')})"
+)
+# Each column of a usage envelope: its kind, its aliases in a record, and its place in a nested object.
 _USAGE_COLUMNS = {
-    "user_id": ("bigint", ("user_id", "userId"), "user.id"),
-    "user_login": ("string", ("user_login", "login"), "user.login"),
-    "organization_id": ("bigint", ("organization_id", "org_id"), "organization.id"),
-    "organization_login": ("string", ("organization_login", "org_login", "org"), "organization.login"),
-    "repository_id": ("bigint", ("repository_id", "repo_id"), "repository.id"),
-    "repository_full_name": ("string", ("repository_full_name", "repo_full_name"), "repository.full_name"),
-    "team_id": ("bigint", ("team_id",), "team.id"),
-    "team_slug": ("string", ("team_slug",), "team.slug"),
+    "user_id": (bigint, ("user_id", "userId"), "user.id"),
+    "user_login": (verbatim, ("user_login", "login"), "user.login"),
+    "organization_id": (bigint, ("organization_id", "org_id"), "organization.id"),
+    "organization_login": (verbatim, ("organization_login", "org_login", "org"), "organization.login"),
+    "repository_id": (bigint, ("repository_id", "repo_id"), "repository.id"),
+    "repository_full_name": (verbatim, ("repository_full_name", "repo_full_name"), "repository.full_name"),
+    "team_id": (bigint, ("team_id",), "team.id"),
+    "team_slug": (verbatim, ("team_slug",), "team.slug"),
 }
 
 
@@ -79,7 +82,7 @@ def unpack(downloads: DataFrame, source: str) -> DataFrame:
     files = downloads.where(f"source = {quoted(source)}").selectExpr(
         "*", "bigint(octet_length(content)) AS stored_bytes", "sha2(content, 256) AS sha256"
     )
-    rows = billing_items(files.where("file_index = 0")) if source == "billing" else report_records(files)
+    rows = billing_items(files) if source == "billing" else report_records(files)
     return rows.selectExpr("*", "index_in_file IS NULL AS is_file")
 
 
@@ -89,14 +92,18 @@ def archived_files(unpacked: DataFrame) -> DataFrame:
 
 
 def manifests(unpacked: DataFrame, source: str) -> DataFrame:
-    """The outcome of each task, with the place of its first malformed line and a fingerprint of its downloads."""
+    """The outcome of each task, with the place of its first malformed line and a fingerprint of its downloads.
+
+    All its downloads count. A billing task has one response, so only its first file gives records.
+    """
     tasks = summarize(
         unpacked.where("is_file"),
         TASK,
         refused=f"bool_or({_HTTP_ERROR})",
         file_count="count(stored_bytes)",
         stored_bytes="coalesce(sum(stored_bytes), 0)",
-        records="sum(record_count)",
+        records=f"sum(record_count) FILTER (WHERE {_GIVES_RECORDS})",
+        indexes_repeat="count(DISTINCT file_index) < count(*)",
         fingerprint="bit_xor(xxhash64(file_index, sha256, http_status, collected_at))",
         bad="min(struct(file_index, bad_line_number)) FILTER (WHERE stored_bytes IS NOT NULL AND record_count IS NULL)",
     )
@@ -106,6 +113,7 @@ def manifests(unpacked: DataFrame, source: str) -> DataFrame:
         "http_error": "refused",
         "no_data": "file_count = 0",
         "invalid_content": "bad IS NOT NULL",
+        "misnumbered_files": "indexes_repeat OR records IS NULL",
     }
     return tasks.selectExpr("*", f"{first_label(statuses, 'collected')} AS status").selectExpr(
         *TASK, "status", "file_count", "stored_bytes",
@@ -129,7 +137,7 @@ def collection_counts(outcomes: DataFrame) -> DataFrame:
 
 def file_offsets(unpacked: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The files of the tasks that were collected whole, each with the number of its task's records before it."""
-    files = unpacked.where("is_file").select(*TASK, "file_index", "record_count")
+    files = unpacked.where(f"is_file AND {_GIVES_RECORDS}").select(*TASK, "file_index", "record_count")
     offsets = total_before(files, TASK, "file_index", "record_count", "records_before").drop("record_count")
     return offsets.join(outcomes.where("status = 'collected'").select(*TASK, "fingerprint"), list(TASK))
 
@@ -188,7 +196,7 @@ def _billing_columns(items: DataFrame) -> tuple[DataFrame, list[str]]:
 def _usage_columns(records: DataFrame) -> tuple[DataFrame, list[str]]:
     """Report types spell ids and names differently. An empty or zero value gives way to the nested one."""
     fields, columns = [], ["records_before + index_in_file AS record_index", "sha2(raw_payload, 256) AS record_id"]
-    for name, (column_type, aliases, inner) in _USAGE_COLUMNS.items():
+    for name, (kind, aliases, inner) in _USAGE_COLUMNS.items():
         fields += [verbatim(name, *aliases), _is_filled(f"has_{name}", *aliases), verbatim(f"inner_{name}", inner)]
-        columns.append(f"try_cast(if(has_{name}, {name}, inner_{name}) AS {column_type}) AS {name}")
+        columns.append(f"{kind.convert(f'if(has_{name}, {name}, inner_{name})')} AS {name}")
     return extract(records, fields), columns

@@ -15,14 +15,10 @@ from forgelake.functions.payload import Field, bigint, extract, names, text
 from forgelake.functions.text import first_label, hash_key, none_of, one_of, quoted
 from forgelake.functions.times import from_iso
 from forgelake.operators.grouping import latest_by, summarize
-from forgelake.operators.spreading import on_all_cores
 from forgelake.plans.usage.tables import SOURCES, USAGE_TABLES, UsageTable, report_types, tables_of
 
 RECENCY = ("collection_date", "collected_at", "bronze_object_path", "position")
 LINEAGE = ("collection_date", "collected_at", "raw_payload", "bronze_object_path")
-# The two ways to number the runs of a batch. Weeks start on Monday.
-ONE_RUN = "0"
-RUN_PER_WEEK = "unix_date(trunc(object_modified_at, 'week'))"
 
 _POSITION = {"billing": "line_number", "usage": "record_index"}
 # The payload fields that stand in for empty columns of a usage envelope.
@@ -52,7 +48,7 @@ def dated(envelopes: DataFrame, source: str) -> DataFrame:
 
 def validate(envelopes: DataFrame, source: str, fields: Sequence[Field] = ()) -> DataFrame:
     """Give every envelope its ``table_name``, ``record_key``, extra ``fields`` and first ``fault``, if any."""
-    typed = _with_dates(on_all_cores(envelopes)).selectExpr(
+    typed = _with_dates(envelopes).selectExpr(
         "* EXCEPT (collected_at, object_path, collection_id, year, month, day)",
         f"{from_iso('collected_at')} AS collected_at",
         "object_path AS bronze_object_path",
@@ -91,51 +87,35 @@ def current(envelopes: DataFrame, table: UsageTable, columns: Sequence[str] = ()
     return rows.select(*columns) if columns else rows
 
 
-def triage(envelopes: DataFrame, source: str, run: str = ONE_RUN) -> DataFrame:
-    """Reduce envelopes, in one shuffle, to the distinct faulty lines and the records to upsert.
+def triage(envelopes: DataFrame, source: str) -> DataFrame:
+    """Reduce envelopes, in one shuffle, to the distinct faulty lines and the current records.
 
-    ``run`` numbers the runs that a backlog stands for. Upserting each run's current records in turn
-    ends on a key's newest record, unless the first run to bring its last collection date had no
-    collection time: :func:`is_fresher` lets nothing of that date replace such a record. Only then
-    does a key keep two records, with ``turn`` 0 and 1. ``bin`` is the table's name or 'rejected'.
+    ``bin`` is the table's name or 'rejected'.
     """
     checked = validate(envelopes, source)
-    record = f"struct({', '.join(checked.columns)})"
-    place = "bronze_object_path, position"
     groups = summarize(
-        checked.selectExpr("*", f"{run} AS _run"),
-        ["table_name", "record_key", f"nvl2(fault, struct({place}), NULL) AS faulty_line"],
-        newest=f"max_by({record}, struct(collection_date, collected_at, _run, {place}))",
-        untimed=f"max_by(nvl2(collected_at, NULL, {record}), struct(collection_date, -_run, collected_at, {place}))",
+        checked,
+        ["table_name", "record_key", "nvl2(fault, struct(bronze_object_path, position), NULL) AS faulty_line"],
+        record=f"max_by(struct({', '.join(checked.columns)}), struct({', '.join(RECENCY)}))",
         copies="count(*)",
     )
-    has_two_turns = "untimed IS NOT NULL AND newest.collected_at IS NOT NULL"
-    turns = f"if({has_two_turns}, array(untimed, newest), array(nvl(untimed, newest)))"
-    return groups.selectExpr("copies", f"posexplode({turns}) AS (turn, record)").selectExpr(
-        "record.*",
-        "turn",
-        "if(turn = 0, copies, 0) AS copies",
-        "nvl2(record.fault, 'rejected', record.table_name) AS bin",
-    )
+    return groups.selectExpr("record.*", "copies", "nvl2(record.fault, 'rejected', record.table_name) AS bin")
 
 
-def table_rows(triaged: DataFrame, table: UsageTable, turn: int) -> DataFrame:
-    """The records of a :func:`triage` that go to one table in one turn, typed."""
-    own = triaged.where(f"bin = {quoted(table.name)} AND turn = {turn}")
-    return _table_columns(extract(own, table.fields), table)
+def table_rows(triaged: DataFrame, table: UsageTable) -> DataFrame:
+    """The records of a :func:`triage` that go to one table, typed."""
+    return _table_columns(extract(triaged.where(f"bin = {quoted(table.name)}"), table.fields), table)
 
 
 def counts(triaged: Mapping[str, DataFrame]) -> DataFrame:
     """One row with the envelopes of each source, the faulty ones, and the records of each table."""
-    parts = (
-        rows.selectExpr(f"{quoted(source)} AS source", "bin", "turn", "copies") for source, rows in triaged.items()
-    )
+    parts = (rows.selectExpr(f"{quoted(source)} AS source", "bin", "copies") for source, rows in triaged.items())
     return summarize(
         reduce(DataFrame.union, parts),
         [],
         **{f"{source}_source_rows": f"nvl(sum(copies) FILTER (WHERE source = '{source}'), 0)" for source in SOURCES},
         quarantined_rows="count_if(bin = 'rejected')",
-        **{f"{table.name}_rows": f"count_if(bin = '{table.name}' AND turn = 0)" for table in USAGE_TABLES},
+        **{f"{table.name}_rows": f"count_if(bin = '{table.name}')" for table in USAGE_TABLES},
     )
 
 
@@ -157,11 +137,12 @@ def quarantine_entries(checked: DataFrame, source: str) -> DataFrame:
         collection_date=f"{first}.collection_date",
         raw_payload=f"{first}.raw_payload",
         records="count(DISTINCT struct(position))",
+        landed_at="min(object_modified_at)",
     )
     return entries.selectExpr(
         f"{hash_key(*identity)} AS quarantine_id",
         "source", "report_type", "report_day", "collection_date", "reason",
-        "raw_payload", "bronze_object_path", "records",
+        "raw_payload", "bronze_object_path", "records", "landed_at",
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from forgelake.days import DayRange, within
 from forgelake.functions.measures import percent, percentiles, ratio
 from forgelake.functions.times import seconds_if_ordered, seconds_unless_negative
 from forgelake.operators.grouping import latest_by, summarize
@@ -38,9 +39,9 @@ def workflow_job_lifecycle(silver: Silver) -> DataFrame:
     )
 
 
-def workflow_attempts_daily(silver: Silver) -> DataFrame:
+def workflow_attempts_daily(silver: Silver, days: DayRange | None = None) -> DataFrame:
     """Completed attempts per day and conclusion, with the day's success rate. Reruns count apart."""
-    runs = _runs(silver, "status", "conclusion", "updated_at")
+    runs = within(_runs(silver, "status", "conclusion", "updated_at"), "updated_at", days)
     completed = runs.where("action = 'completed' AND status = 'completed' AND updated_at IS NOT NULL")
     daily = summarize(
         latest_by(completed, _ATTEMPT, newest_by("updated_at")),
@@ -52,9 +53,9 @@ def workflow_attempts_daily(silver: Silver) -> DataFrame:
     return daily.selectExpr("*", f"{rate} AS day_success_rate")
 
 
-def job_timing_daily(silver: Silver) -> DataFrame:
+def job_timing_daily(silver: Silver, days: DayRange | None = None) -> DataFrame:
     """Execution minutes per completion day, with the median and p95 of duration and queue wait."""
-    jobs = _jobs(silver, "status")
+    jobs = within(_jobs(silver, "status"), "completed_at", days)
     completed = jobs.where("action = 'completed' AND status = 'completed' AND completed_at IS NOT NULL")
     timed = latest_by(completed, ["workflow_job_id"], newest_by("completed_at")).selectExpr(
         "to_date(completed_at) AS completion_day",

@@ -1,8 +1,8 @@
 """What becomes of each row in a batch of webhook bronze, given what is already stored.
 
-A backlog may stand for several runs, one per month of arrival. It is judged as if these had been
-loaded one after the other, yet read and written only once: the first payload stored for an id is its
-payload for good, so an id's whole history is one small window over its runs.
+What is stored is known from the delivery index, a narrow table to which every load appends where it put each
+delivery. Rows of earlier loads stay there, so the index names every folder in which an id can be, even after a
+load that stopped between two tables.
 """
 
 from __future__ import annotations
@@ -12,11 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from forgelake.functions.payload import fields_in
+from forgelake.functions.payload import Field, bigint, extract, fields_in, names, timestamp
 from forgelake.functions.text import first_label, hash_key, quoted
-from forgelake.functions.times import FOLDER_DAY
 from forgelake.operators.grouping import latest_by, summarize
-from forgelake.operators.joins import possibly_among
 from forgelake.plans.webhooks.deliveries import (
     COMMON_FIELDS,
     DELIVERY_ID,
@@ -24,58 +22,76 @@ from forgelake.plans.webhooks.deliveries import (
     collapse,
     family_rows,
     validate,
+    with_ids,
 )
-from forgelake.plans.webhooks.families import FAMILIES, Family
+from forgelake.plans.webhooks.families import FAMILIES, PULL_REQUESTS, WORKFLOW_JOBS, WORKFLOW_RUNS, Family
 
 BATCH_CONFLICT = "conflicting_payload_hash"
 STORED_CONFLICT = "conflicting_canonical_payload"
-# The two ways to give bronze rows their ``run_month``. Rows without an arrival day run first.
-ONE_RUN = "'all'"
-RUN_PER_MONTH = f"nvl(date_format({FOLDER_DAY}, 'yyyy-MM'), 'none')"
 # All that a triage must keep of a row if it is only to be quarantined.
 VETTED_COLUMNS = ("delivery_id", "event_type", "payload_sha256", "bronze_object_path", "received_at")
 
+_QUARANTINE_ID = hash_key("delivery_id", "payload_sha256", "bronze_object_path", "reason")
 _ENTRY = ("delivery_id", "event_type", "reason", "payload_sha256", "bronze_object_path", "received_at")
-_REJECTION = ("run_month", *_ENTRY, "row_index")
+_REJECTION = (*_ENTRY, "row_index")
 _STORED_OUTCOMES = ("inserted", "updated", "unchanged")
-_CANDIDATE = ["run_month", "delivery_id"]
 _STORED_COPY = ("received_at", "payload_sha256", "bronze_object_path")
+_COPY = f"struct({', '.join(_STORED_COPY)})"
+_IS_FAULTLESS = f"reason IS NULL OR reason = '{BATCH_CONFLICT}'"
+_FAMILY_BINS = {family.table: family.selector for family in FAMILIES}
+# The pull request, run or job that a delivery is about. Derived tables look up its other deliveries by this.
+_SUBJECTS = {family.selector: family.key_paths for family in (PULL_REQUESTS, WORKFLOW_RUNS, WORKFLOW_JOBS)}
+_INDEX_FIELDS = (bigint.by_case("subject_id", _SUBJECTS), timestamp("merged_at", "pull_request.merged_at"))
+_INDEX_COLUMNS = ("delivery_id", *_STORED_COPY, "bin", "event_at", "repository_id", "sender_id", *names(_INDEX_FIELDS))
 
 
-def triage(bronze: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
-    """Account for every bronze row in one pass, separately for each ``run_month``.
+def repeated_ids(bronze: DataFrame) -> DataFrame:
+    """Each ``delivery_id`` that more than one bronze row has. No payload is read."""
+    return summarize(bronze, [f"{DELIVERY_ID} AS delivery_id"], copies="count(*)").where("copies > 1").drop("copies")
+
+
+def triage(
+    bronze: DataFrame, repeated: DataFrame, columns: Sequence[Field | str] = (*EVENT_COLUMNS, *_INDEX_FIELDS)
+) -> DataFrame:
+    """Account for every bronze row. Only the rows of the staged :func:`repeated_ids` are sorted and grouped.
 
     The result has a row for each id with faultless copies and one for each distinct faulty row.
     ``reason`` is null for canonical deliveries, else the fault or :data:`BATCH_CONFLICT`. ``bin`` is the
     family table, 'other' or 'rejected'.
     """
-    checked = validate(bronze, fields_in(columns, COMMON_FIELDS), carry=["run_month"]).selectExpr(
+    fields, kept = fields_in(columns, COMMON_FIELDS), [*names(columns), "row_index", "fault"]
+    singles = validate(with_ids(bronze, repeated, "left_anti"), fields)
+    others = validate(with_ids(bronze, repeated), fields).selectExpr(
         "*", "nvl2(fault, struct(bronze_object_path, row_index), NULL) AS _faulty_row"
     )
+    groups = collapse(others, ["delivery_id", "_faulty_row"], kept).select(*kept, "copies", "conflicting")
     reason = f"coalesce(fault, if(conflicting, '{BATCH_CONFLICT}', NULL))"
-    bins = {"rejected": f"{reason} IS NOT NULL", **{family.table: family.selector for family in FAMILIES}}
-    return collapse(checked, [*_CANDIDATE, "_faulty_row"], [*columns, "fault"]).selectExpr(
-        "run_month", *columns, "row_index", "copies",
+    return groups.union(singles.selectExpr(*kept, "1L", "false")).selectExpr(
+        "* EXCEPT (fault, conflicting)",
         f"{reason} AS reason",
-        f"{first_label(bins, 'other')} AS bin",
+        f"{first_label({'rejected': f'{reason} IS NOT NULL', **_FAMILY_BINS}, 'other')} AS bin",
     )
 
 
+def index_of(events: DataFrame) -> DataFrame:
+    """The index rows of events that were stored without them."""
+    binned = extract(events, _INDEX_FIELDS).selectExpr("*", f"{first_label(_FAMILY_BINS, 'other')} AS bin")
+    return binned.select(*_INDEX_COLUMNS)
+
+
 def rejections(bronze: DataFrame, refused: DataFrame) -> DataFrame:
     """The faulty rows among the ``refused`` ones of a :func:`triage`, and every copy of its conflicting ids.
 
     Those copies were collapsed, so they are fetched from bronze again; other rows are not parsed.
     """
-    disputed = refused.where(f"reason = '{BATCH_CONFLICT}'").select(*_CANDIDATE, "reason")
-    suspects = possibly_among(bronze, DELIVERY_ID, disputed.select("delivery_id"))
-    copies = validate(suspects, carry=["run_month"], timed=())
-    conflicts = copies.where("fault IS NULL").join(disputed, _CANDIDATE).select(*_REJECTION)
+    copies = validate(with_ids(bronze, refused.where(f"reason = '{BATCH_CONFLICT}'")), timed=())
+    conflicts = copies.where("fault IS NULL").selectExpr("*", f"'{BATCH_CONFLICT}' AS reason").select(*_REJECTION)
     return refused.where(f"reason != '{BATCH_CONFLICT}'").select(*_REJECTION).union(conflicts)
 
 
 def quarantine_entries(rejected: DataFrame) -> DataFrame:
     """One entry per id, payload hash, file and reason. The payload itself is never copied."""
-    entries = rejected.selectExpr(f"{_quarantine_id()} AS quarantine_id", *_ENTRY, "row_index")
+    entries = rejected.selectExpr(f"{_QUARANTINE_ID} AS quarantine_id", *_REJECTION)
     return latest_by(entries, ["quarantine_id"], ["row_index"]).drop("row_index")
 
 
@@ -85,29 +101,20 @@ def webhook_quarantine_summary(entries: DataFrame, events: DataFrame) -> DataFra
     return summarize(entries, ["reason"], quarantined_rows="count(*)").withColumn("canonical_rows", canonical_rows)
 
 
-def judge(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The canonical deliveries of a batch that are anything but a plain insert, given the ``stored`` rows of its ids.
-
-    Each has its ``outcome`` and the ``stored_day`` of its id, if any. It is ``withheld`` if it conflicts or a
-    later run overwrites it.
-    """
-    stored = stored.selectExpr("delivery_id", *_STORED_COPY, "to_date(received_at) AS stored_day")
-    history = candidates.select(*_CANDIDATE, *_STORED_COPY).unionByName(stored, allowMissingColumns=True)
-    in_turn = "ORDER BY run_month != 'none' NULLS FIRST, run_month"
-    same_id = f"OVER (PARTITION BY delivery_id {in_turn})"
-    same_payload = f"OVER (PARTITION BY delivery_id, payload_sha256 {in_turn})"
-    copy = "struct(received_at, bronze_object_path)"
+def judge(triaged: DataFrame, index: DataFrame) -> DataFrame:
+    """The ``index`` rows of the ids with faultless copies. An id's latest row has the batch's ``outcome`` for it."""
+    offered = triaged.where(_IS_FAULTLESS).selectExpr("delivery_id", "reason", f"{_COPY} AS offered")
     outcomes = {
-        "canonical_conflict": f"payload_sha256 != first(payload_sha256) {same_id}",
-        "inserted": f"lag({copy}) {same_payload} IS NULL",
-        "unchanged": f"lag({copy}) {same_payload} = {copy}",
+        "batch_conflict": "reason IS NOT NULL",
+        "canonical_conflict": "offered.payload_sha256 != payload_sha256",
+        "unchanged": f"offered = {_COPY}",
     }
-    return history.selectExpr(
-        *_CANDIDATE,
-        f"{first_label(outcomes, 'updated')} AS outcome",
-        f"first(stored_day) {same_id} AS stored_day",
-        f"{outcomes['canonical_conflict']} OR lead(run_month) {same_payload} IS NOT NULL AS withheld",
-    ).where("run_month IS NOT NULL AND (outcome != 'inserted' OR withheld)")
+    is_latest = "row_number() OVER (PARTITION BY delivery_id ORDER BY load_number DESC) = 1"
+    return index.join(offered, "delivery_id").selectExpr(
+        "delivery_id", *_STORED_COPY, "bin",
+        f"{outcomes['batch_conflict']} OR {outcomes['canonical_conflict']} AS withheld",
+        f"if({is_latest}, {first_label(outcomes, 'updated')}, NULL) AS outcome",
+    )
 
 
 @dataclass(frozen=True)
@@ -119,33 +126,37 @@ class Batch:
 
     def events(self) -> DataFrame:
         """The rows to store in the events table."""
-        return self._accepted("bin != 'rejected'")
+        return self._accepted("bin != 'rejected'").select(*EVENT_COLUMNS)
 
     def family(self, family: Family) -> DataFrame:
         """The rows to store in a family's table."""
-        return family_rows(self._accepted(f"bin = {quoted(family.table)}"), family)
+        return family_rows(self._accepted(f"bin = {quoted(family.table)}").select(*EVENT_COLUMNS), family)
+
+    def index(self) -> DataFrame:
+        """The rows to append to the delivery index."""
+        return self._accepted("bin != 'rejected'").select(*_INDEX_COLUMNS)
 
     def displaced(self) -> DataFrame:
-        """The ``delivery_id`` and ``received_day`` of the stored events that give way to a new copy."""
-        overwriting = self.verdicts.where("NOT withheld AND stored_day IS NOT NULL")
-        return overwriting.selectExpr("delivery_id", "stored_day AS received_day")
+        """The ``delivery_id``, ``received_day`` and ``bin`` of the stored copies that give way to a new one."""
+        overwritten = self.verdicts.where("NOT withheld")
+        return overwritten.selectExpr("delivery_id", "to_date(received_at) AS received_day", "bin")
 
     def rejections(self, bronze: DataFrame) -> DataFrame:
-        """The rows to quarantine: faults, conflicts within a run, and conflicts with a stored payload."""
-        newcomers = self.triaged.join(self.verdicts.where("outcome = 'canonical_conflict'"), _CANDIDATE, "left_semi")
+        """The rows to quarantine: faults, conflicts within the batch, and conflicts with a stored payload."""
+        newcomers = self.triaged.where("reason IS NULL").join(self.verdicts.where("withheld"), "delivery_id", "semi")
         conflicts = newcomers.fillna(STORED_CONFLICT, "reason").select(*_REJECTION)
         return rejections(bronze, self.triaged.where("bin = 'rejected'")).union(conflicts)
 
-    def counts(self, rejected: DataFrame, per_month: bool) -> DataFrame:
-        """Where the rows went, in all or per run: each is canonical, a duplicate, invalid or a conflict."""
-        judged = self.triaged.join(self.verdicts, _CANDIDATE, "left").selectExpr(
-            "run_month", "copies", "reason", "bin", "if(reason IS NULL, nvl(outcome, 'inserted'), NULL) AS outcome"
+    def counts(self, rejected: DataFrame) -> DataFrame:
+        """Where the rows went: each is canonical, a duplicate, invalid or a conflict."""
+        judged = self.triaged.join(self._latest().select("delivery_id", "outcome"), "delivery_id", "left").selectExpr(
+            "copies", "reason", "bin", "if(reason IS NULL, nvl(outcome, 'inserted'), NULL) AS outcome"
         )
-        entries = rejected.selectExpr("run_month", f"{_quarantine_id()} AS quarantine_id").distinct()
+        entries = rejected.selectExpr(f"{_QUARANTINE_ID} AS quarantine_id").distinct()
         is_stored = "outcome != 'canonical_conflict'"
         return summarize(
             judged.unionByName(entries, allowMissingColumns=True),
-            ["run_month"] if per_month else [],
+            [],
             source_rows="nvl(sum(copies), 0)",
             canonical_rows=f"count_if({is_stored})",
             duplicate_rows="nvl(sum(copies - 1) FILTER (WHERE reason IS NULL), 0)",
@@ -157,22 +168,17 @@ class Batch:
             **{f"{outcome}_rows": f"count_if(outcome = '{outcome}')" for outcome in _STORED_OUTCOMES},
         )
 
-    def outcomes(self, events: DataFrame) -> DataFrame:
-        """What happened to each id with a faultless row, and the copy that ``events`` now holds for it."""
-        return (
-            self.triaged.where(f"reason IS NULL OR reason = '{BATCH_CONFLICT}'")
-            .select(*_CANDIDATE, "reason")
-            .join(self.verdicts, _CANDIDATE, "left")
-            .join(possibly_among(events, "delivery_id", self.triaged.select("delivery_id")), "delivery_id", "left")
-            .selectExpr(
-                "delivery_id", "nvl2(reason, 'batch_conflict', nvl(outcome, 'inserted')) AS outcome", *_STORED_COPY
-            )
+    def outcomes(self) -> DataFrame:
+        """What happened to each id with a faultless row, and the copy that is stored for it afterwards."""
+        offered = self.triaged.where(_IS_FAULTLESS).selectExpr("delivery_id", "reason", f"{_COPY} AS new")
+        return offered.join(self._latest(), "delivery_id", "left").selectExpr(
+            "delivery_id",
+            "nvl2(reason, 'batch_conflict', nvl(outcome, 'inserted')) AS outcome",
+            f"inline(array(if(reason IS NOT NULL OR withheld, {_COPY}, new)))",
         )
 
-    def _accepted(self, bins: str) -> DataFrame:
-        withheld = self.verdicts.where("withheld")
-        return self.triaged.where(bins).join(withheld, _CANDIDATE, "left_anti").select(*EVENT_COLUMNS)
+    def _latest(self) -> DataFrame:
+        return self.verdicts.where("outcome IS NOT NULL")
 
-
-def _quarantine_id() -> str:
-    return hash_key("delivery_id", "payload_sha256", "bronze_object_path", "reason")
+    def _accepted(self, bins: str) -> DataFrame:
+        return self.triaged.where(bins).join(self.verdicts.where("withheld"), "delivery_id", "left_anti")

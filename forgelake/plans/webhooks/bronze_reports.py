@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from forgelake.functions.measures import percentiles
 from forgelake.functions.payload import extract, list_length, names, nested, text
 from forgelake.operators.grouping import summarize
-from forgelake.operators.joins import possibly_repeated
 from forgelake.plans.webhooks.families import PULL_REQUESTS, WORKFLOW_JOBS, family_fields
 
 # Payloads beyond this size come close to the 1 MB that delivery streams commonly accept.
@@ -54,7 +53,7 @@ def webhook_bronze_profile(bronze: DataFrame) -> DataFrame:
 
 def duplicate_deliveries(bronze: DataFrame) -> DataFrame:
     """Ids, exactly as written, that occur more than once, with their payload versions and files."""
-    copies = possibly_repeated(bronze, "id").selectExpr("id", "unhex(sha2(raw_payload, 256)) AS digest", "object_path")
+    copies = bronze.selectExpr("id", "unhex(sha2(raw_payload, 256)) AS digest", "object_path")
     return summarize(
         copies,
         ["id AS delivery_id"],

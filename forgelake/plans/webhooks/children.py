@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from forgelake.functions.payload import bigint, boolean, explode_list, text, text_list, timestamp
+from forgelake.functions.payload import bigint, boolean, explode_list, string_list, text, text_list, timestamp
 from forgelake.operators.grouping import earliest_by
 from forgelake.plans.silver import Silver
 from forgelake.plans.webhooks.families import ISSUES, PULL_REQUESTS, PUSHES, WORKFLOW_JOBS, Family, family_fields
@@ -29,9 +29,10 @@ def push_commits(silver: Silver) -> DataFrame:
 
 def workflow_job_labels(silver: Silver) -> DataFrame:
     """The distinct runner labels of each workflow job delivery, spelled as they came."""
-    job = ("workflow_job_id", "repository_id", "status")
-    return silver.family(WORKFLOW_JOBS, "runner_labels", *job).selectExpr(
-        "delivery_id", "explode(array_distinct(array_compact(runner_labels))) AS label", *job, "event_at"
+    fields = (*family_fields(WORKFLOW_JOBS, "workflow_job_id", "status"), string_list("labels", "workflow_job.labels"))
+    return silver.events("repository_id", *fields, types=WORKFLOW_JOBS.event_types).selectExpr(
+        "delivery_id", "explode(array_distinct(labels)) AS label",
+        "workflow_job_id", "repository_id", "status", "event_at",
     )
 
 

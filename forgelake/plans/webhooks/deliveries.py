@@ -14,8 +14,7 @@ from forgelake.functions.payload import Field, bigint, boolean, extract, fields_
 from forgelake.functions.text import first_label, one_of, trimmed
 from forgelake.functions.times import FOLDER_DAY, from_epoch_millis
 from forgelake.operators.grouping import summarize
-from forgelake.operators.joins import with_rivals
-from forgelake.operators.spreading import on_all_cores
+from forgelake.operators.joins import join_null_safe
 from forgelake.plans.webhooks.families import (
     EVENT_FAMILIES,
     FAMILIES,
@@ -28,6 +27,8 @@ from forgelake.plans.webhooks.families import (
 
 PAYLOAD_VERSION = 1
 DELIVERY_ID = trimmed("id")
+EVENT_TYPE = f"lower({trimmed('event_type')})"
+RECEIVED_AT = f"coalesce({from_epoch_millis('received_at_epoch_ms')}, object_modified_at, timestamp({FOLDER_DAY}))"
 
 COMMON_FIELDS = (
     bigint("organization_id", "organization.id"),
@@ -57,7 +58,6 @@ _FAMILY_COLUMNS = (
 )
 
 _COPY_ORDER = ("received_at", "bronze_object_path", "row_index")
-_EVENT_TYPE = f"lower({trimmed('event_type')})"
 _EVENT_FAMILY = first_label({name: one_of("event_type", types) for name, types in EVENT_FAMILIES.items()}, OTHER_FAMILY)
 _DOMAIN_KEY = text.by_case("_domain_key", {family.selector: family.key_paths for family in FAMILIES})
 _FAULTS = {
@@ -80,12 +80,12 @@ def validate(
     """
     receipt_time = from_epoch_millis("received_at_epoch_ms")
     precision = {"millisecond": f"{receipt_time} IS NOT NULL", "object_modified": "object_modified_at IS NOT NULL"}
-    envelopes = on_all_cores(bronze).selectExpr(
+    envelopes = bronze.selectExpr(
         *carry,
         f"{DELIVERY_ID} AS delivery_id",
-        f"{_EVENT_TYPE} AS event_type",
+        f"{EVENT_TYPE} AS event_type",
         f"{trimmed('action')} AS _action",
-        f"coalesce({receipt_time}, object_modified_at, timestamp({FOLDER_DAY})) AS received_at",
+        f"{RECEIVED_AT} AS received_at",
         f"{first_label(precision, 'day')} AS received_at_precision",
         f"if(signature_valid, 'signature_valid', nvl({trimmed('trust_state')}, 'legacy_unverified')) AS trust_state",
         "signature_valid",
@@ -108,13 +108,12 @@ def validate(
 def collapse(checked: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group of validated rows: ``columns`` of the newest, its ``copies``, and whether they are ``conflicting``.
 
-    This is one partial aggregate, so an id with millions of copies sends one row per task. Where the
-    SHA-256 isn't wanted, payloads are compared by a 64-bit hash, which halves the shuffle of a report.
+    This is one partial aggregate, so an id with millions of copies sends one row per task. Payloads are
+    compared by SHA-256, because a sender could forge the collision of a shorter hash.
     """
-    digest = "payload_sha256" if "payload_sha256" in columns else "xxhash64(raw_payload)"
     kept = [column for column in dict.fromkeys([*_COPY_ORDER, *columns]) if column not in by]
     groups = summarize(
-        checked.selectExpr(*by, f"struct({', '.join(kept)}) AS copy", f"{digest} AS digest"),
+        checked.selectExpr(*by, f"struct({', '.join(kept)}) AS copy", "unhex(payload_sha256) AS digest"),
         by,
         newest=f"max_by(copy, struct({', '.join(f'copy.{column}' for column in _COPY_ORDER)}))",
         copies="count(*)",
@@ -128,20 +127,24 @@ def canonical(
 ) -> DataFrame:
     """One row per trusted delivery id, with some columns of the events table and further payload fields.
 
-    With ``event_types``, only deliveries of those types are returned, and rows of other types are
-    parsed only if they could conflict with one.
+    With ``event_types``, only deliveries of those types are returned. Rows of other types still take part,
+    since a copy may come under any type.
     """
-    wanted = "true"
-    if event_types:
-        bronze, wanted = with_possible_rivals(bronze, event_types), one_of("event_type", event_types)
+    wanted = one_of("event_type", event_types) if event_types else "true"
     checked = validate(bronze, fields_in(columns, COMMON_FIELDS), timed=event_types or None)
     deliveries = collapse(checked.where("fault IS NULL"), ["delivery_id"], ["event_type", *names(columns)])
     return deliveries.where(f"NOT conflicting AND {wanted}").select(*names(columns))
 
 
-def with_possible_rivals(bronze: DataFrame, event_types: Sequence[str]) -> DataFrame:
-    """The bronze rows of some event types, and the few of other types that may share an id with one."""
-    return with_rivals(bronze, DELIVERY_ID, one_of(_EVENT_TYPE, event_types))
+def ids_of_types(bronze: DataFrame, event_types: Sequence[str]) -> DataFrame:
+    """The ``delivery_id`` of the bronze rows of some event types. No payload is read."""
+    return bronze.where(one_of(EVENT_TYPE, event_types)).selectExpr(f"{DELIVERY_ID} AS delivery_id").distinct()
+
+
+def with_ids(bronze: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The bronze rows whose ``delivery_id`` is among ``ids``, or with ``left_anti`` the others."""
+    keyed = bronze.selectExpr("*", f"{DELIVERY_ID} AS delivery_id")
+    return join_null_safe(keyed, ids.select("delivery_id"), ["delivery_id"], how).drop("delivery_id")
 
 
 def family_rows(events: DataFrame, family: Family) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from forgelake.days import DayRange, within
 from forgelake.functions.measures import percentiles
 from forgelake.functions.text import first_label
 from forgelake.functions.times import seconds_between, seconds_unless_negative
@@ -68,7 +69,7 @@ def pull_request_time_to_close(silver: Silver) -> DataFrame:
     return totals.selectExpr("closed AS pull_requests_closed", f"{hundredths} / 100 AS average_hours_open")
 
 
-def pull_request_size_cohorts(silver: Silver) -> DataFrame:
+def pull_request_size_cohorts(silver: Silver, days: DayRange | None = None) -> DataFrame:
     """Mean commits and changed lines by creation day, from the newest delivery that states each."""
 
     def snapshot(*columns: str) -> str:
@@ -77,7 +78,7 @@ def pull_request_size_cohorts(silver: Silver) -> DataFrame:
 
     changes = _identified(silver, "created_at", "updated_at", "commits", "additions", "deletions")
     newest = summarize(
-        changes.where("created_at IS NOT NULL"),
+        within(changes, "created_at", days).where("created_at IS NOT NULL"),
         ["pull_request_id"],
         counted=snapshot("commits"),
         sized=snapshot("additions", "deletions"),
@@ -97,9 +98,9 @@ def pull_request_size_cohorts(silver: Silver) -> DataFrame:
     )
 
 
-def time_to_merge_daily(silver: Silver) -> DataFrame:
+def time_to_merge_daily(silver: Silver, days: DayRange | None = None) -> DataFrame:
     """The median and p95 of the hours from opening to merge, by merge day."""
-    changes = _identified(silver, "merged", "created_at", "merged_at")
+    changes = within(_identified(silver, "merged", "created_at", "merged_at"), "merged_at", days)
     merges = summarize(
         changes.where("action = 'closed' AND merged AND merged_at IS NOT NULL"),
         ["pull_request_id"],

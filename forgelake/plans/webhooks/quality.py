@@ -11,7 +11,6 @@ from forgelake.functions.text import none_of
 from forgelake.functions.times import FOLDER_DAY
 from forgelake.operators.grouping import summarize
 from forgelake.operators.rules import MAX_AHEAD, MAX_BEHIND, check_parents, check_rows, check_unique, out_of_range
-from forgelake.operators.spreading import on_all_cores
 from forgelake.plans.webhooks.batch import BATCH_CONFLICT
 from forgelake.plans.webhooks.deliveries import validate
 from forgelake.plans.webhooks.families import EVENT_FAMILIES, OTHER_FAMILY
@@ -38,7 +37,7 @@ def quality_results(
         "signature": "signature_valid IS NOT TRUE",
         "event_time_range": out_of_range("event_at", "received_at", max_ahead, max_behind),
     }
-    payloads = extract(on_all_cores(bronze), (), valid_as="is_json")
+    payloads = extract(bronze, (), valid_as="is_json")
     return (
         check_rows(payloads, {"json_parse": "NOT is_json"})
         .union(check_rows(events, event_rules))
@@ -58,8 +57,8 @@ def webhook_count_reconciliation(bronze: DataFrame) -> DataFrame:
         validate(bronze, carry=[f"{FOLDER_DAY} AS arrival_day"], timed=()),
         ["if(fault IS NULL, delivery_id, NULL) AS delivery_id", "fault", "arrival_day"],
         copies="count(*)",
-        low="min(xxhash64(raw_payload))",
-        high="max(xxhash64(raw_payload))",
+        low="min(unhex(payload_sha256))",
+        high="max(unhex(payload_sha256))",
         newest="max(struct(received_at, bronze_object_path, row_index))",
     )
     over_id = "OVER (PARTITION BY delivery_id, fault)"

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelake.jobs import audit_bronze, audit_silver, quality
+from forgelake.jobs import audit_bronze, audit_silver, monitoring, quality
 from forgelake.jobs.audit_bronze import AuditBronze
 from forgelake.operators.grouping import summarize
 from forgelake.plans.audit import assistant, bronze_reports, events, governance, raw
@@ -33,7 +33,8 @@ def audit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize each version of each audit object once; the objects and records that were refused."""
     target = _new_bronze(spark)
     target.load(distinct_objects(read_export(spark, data_dir, "audit_objects")), Run.start())
-    return AUDIT_QUARANTINE.read(spark, target.quarantine_path).drop("quarantined_at", "year", "month", "day")
+    entries = AUDIT_QUARANTINE.read(spark, target.quarantine_path)
+    return entries.drop("arrived_at", "quarantined_at", "year", "month", "day")
 
 
 def audit_normalize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +59,21 @@ def audit_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("audit_events").select(*events.CORE_COLUMNS, "copies")
 
 
+def audit_silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge audit bronze week by week; each event as it was first stored, flagged if any copy has another payload."""
+    records, warehouse = stream_export(spark, data_dir, "audit_records"), new_warehouse(spark)
+    streams.load_silver(records, warehouse, new_checkpoint(spark), keep_stored=True)
+    return warehouse.read("audit_events").select(*events.CORE_COLUMNS, "copies", "integrity_conflict")
+
+
+def audit_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the audit files through bronze into silver; what became of each file's records, and whether that adds up."""
+    objects, target = distinct_objects(read_export(spark, data_dir, "audit_objects")), _new_bronze(spark)
+    target.load(objects, Run.start())
+    audit_silver.run(target.warehouse, target.bronze_path)
+    return monitoring.reconcile_audit(objects, target, Run.start())
+
+
 def audit_event_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observed copy of each audit event, with its source file and how many bronze rows repeat it."""
     return events.observed_copies(read_export(spark, data_dir, "audit_records"))
@@ -191,5 +207,4 @@ def assistant_token_usage_hourly(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _new_bronze(spark: SparkSession) -> AuditBronze:
-    warehouse = new_warehouse(spark)
-    return AuditBronze(warehouse, work_folder(spark, "bronze"), warehouse.quarantine_path)
+    return AuditBronze(new_warehouse(spark), work_folder(spark, "bronze"), work_folder(spark, "refused"))

@@ -3,12 +3,43 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgelake.dashboards import dashboard_series
+from forgelake.days import DayRange
+from forgelake.jobs import monitoring, usage_silver, webhook_silver
+from forgelake.jobs.audit_bronze import AuditBronze
+from forgelake.operators.grouping import measures_as_rows, summarize
 from forgelake.plans import correlation, dimensions, freshness
-from forgelake.queries.workspace import EXPORTED_AT, silver_of, stored_as
-from forgelake.sources.exports import read_export
+from forgelake.plans.audit.normalize import distinct_objects
+from forgelake.plans.usage.tables import SOURCES
+from forgelake.queries.workspace import EXPORTED_AT, inputs_of, new_checkpoint, new_warehouse, silver_of, stored_as
+from forgelake.runs import Run
+from forgelake.session import concurrently, work_folder
+from forgelake.sources.exports import read_export, stream_export
+from forgelake.streaming.lakehouse import refresh_lakehouse
+from forgelake.warehouse import Warehouse
+
+CHARTED_DAYS = DayRange.of("2026-06-26", "2026-09-23")
+
+_GOLD_TABLES = (
+    "event_activity_hourly", "repository_activity_daily", "actions_usage_daily", "pull_request_flow_daily",
+    "security_alert_activity_daily", "audit_activity_hourly", "privileged_changes_daily",
+    "repository_governance_daily", "git_activity_daily", "pr_audit_correlation_daily",
+)
+# A telling text column and a time column of each entity table.
+_ENTITY_COLUMNS = {
+    "pull_requests_current": ("state", "updated_at"),
+    "workflow_runs_current": ("status", "updated_at"),
+    "dim_repository": ("repository_full_name", "last_observed_at"),
+    "dim_actor": ("login", "last_observed_at"),
+    "push_commits": ("message", "committed_at"),
+    "workflow_job_labels": ("status", "event_at"),
+    "issue_labels": ("label_name", "event_at"),
+    "pull_request_reviewers": ("reviewer_login", "event_at"),
+}
 
 
 def audit_webhook_repository_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +73,66 @@ def dim_actor(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
     """When each source last delivered, and whether that meets its freshness objective."""
     return freshness.source_freshness({name: read_export(spark, data_dir, name) for name in freshness.SOURCES}, as_of)
+
+
+def lakehouse_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole chain month by month; the rows, values and total of each gold table's measures per day."""
+    warehouse = _refreshed(spark, data_dir, _GOLD_TABLES)
+
+    def values(name: str) -> DataFrame:
+        table = warehouse.table(name)
+        rows = table.read().drop("business_id", "organization_id", "repository_id")
+        named = rows.selectExpr("*", f"'{name}' AS table_name", f"{table.layout.day} AS gold_day")
+        return measures_as_rows(named, ["table_name", "gold_day"])
+
+    return summarize(
+        reduce(DataFrame.union, map(values, _GOLD_TABLES)),
+        ["table_name", "gold_day", "measure"],
+        gold_rows="count(*)",
+        filled_rows="count(value)",
+        total="sum(value)",
+    )
+
+
+def entity_tables_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the state, dimension and child tables up to date month by month; the key and a few columns of each row."""
+    warehouse = _refreshed(spark, data_dir, tuple(_ENTITY_COLUMNS))
+
+    def described(name: str) -> DataFrame:
+        rows, (detail, time) = warehouse.read(name), _ENTITY_COLUMNS[name]
+        key = ", ".join(f"nvl(string({column}), '')" for column in warehouse.table(name).layout.key)
+        delivery, repository, first_seen = (
+            f"{column if column in rows.columns else 'NULL'} AS {column}"
+            for column in ("delivery_id", "repository_id", "first_observed_at")
+        )
+        return rows.selectExpr(
+            f"'{name}' AS table_name", f"concat_ws('|', {key}) AS row_key",
+            delivery, repository, f"{detail} AS detail", f"{time} AS row_time", first_seen,
+        )
+
+    return reduce(DataFrame.union, map(described, _ENTITY_COLUMNS))
+
+
+def dashboard_range_run(spark: SparkSession, data_dir: str, days: DayRange = CHARTED_DAYS) -> DataFrame:
+    """Every time series of the four dashboards for some days, each report by its own clock."""
+    return dashboard_series(inputs_of(spark, data_dir), days)
+
+
+def quarantine_backlog(spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
+    """Load all sources; their resolved, open and overdue quarantine entries per reason and day."""
+    warehouse, run, read = new_warehouse(spark), Run.start(), inputs_of(spark, data_dir).table
+    audit = AuditBronze(warehouse, work_folder(spark, "bronze"), work_folder(spark, "refused"))
+    concurrently(
+        spark,
+        lambda: webhook_silver.load(read("webhook_deliveries"), warehouse, run),
+        lambda: audit.load(distinct_objects(read("audit_objects")), run),
+        lambda: usage_silver.load({source: read(f"{source}_envelopes") for source in SOURCES}, warehouse, run),
+    )
+    return monitoring.check_backlog(warehouse, audit.quarantine_path, Run(run.id, as_of))
+
+
+def _refreshed(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> Warehouse:
+    warehouse = new_warehouse(spark)
+    streams = (stream_export(spark, data_dir, table) for table in ("webhook_deliveries", "audit_records"))
+    refresh_lakehouse(*streams, warehouse, new_checkpoint(spark), inputs_of(spark, data_dir).paths, tables)
+    return warehouse

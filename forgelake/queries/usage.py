@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.jobs import collection, usage_silver
-from forgelake.plans.usage import adoption, billing, breakdowns, coverage, records, reviews, tables
+from forgelake.plans.usage import adoption, billing, breakdowns, coverage, records, reviews, revisions, tables
 from forgelake.plans.usage.collection import task_status
 from forgelake.queries.workspace import RUN_STAMPS, new_checkpoint, new_warehouse, silver_of
 from forgelake.runs import Run
@@ -67,7 +67,7 @@ def usage_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: faulty billing and usage envelopes by file and reason."""
     warehouse = new_warehouse(spark)
     usage_silver.quarantine_only(_envelopes(spark, data_dir), warehouse, Run.start())
-    return warehouse.read("quarantined_records").drop(*RUN_STAMPS)
+    return warehouse.read("quarantined_records").drop("landed_at", *RUN_STAMPS)
 
 
 def usage_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +115,11 @@ def usage_report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.usage_report_coverage(read_export(spark, data_dir, "usage_envelopes"))
 
 
+def report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each collection of a billing or usage report added, omitted and changed."""
+    return revisions.report_revisions(**_envelopes(spark, data_dir))
+
+
 def usage_window_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily user usage beside the platform's rolling 28-day totals."""
     windows = read_export(spark, data_dir, "usage_windows")

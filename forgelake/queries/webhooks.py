@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgelake.jobs import monitoring, webhook_silver
 from forgelake.jobs import quality as gates
-from forgelake.jobs import webhook_silver
 from forgelake.plans.webhooks import (
     actions,
     activity,
     batch,
     bronze_reports,
     children,
+    discovery,
     families,
     issues,
     pull_requests,
@@ -23,6 +24,7 @@ from forgelake.session import work_folder
 from forgelake.sources.bronze import WEBHOOKS
 from forgelake.sources.exports import read_export, stream_export
 from forgelake.streaming import webhooks as streams
+from forgelake.warehouse import StoredSilver
 
 
 def webhook_intake_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def webhook_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the webhook job incrementally; where the rows of each monthly run went."""
     warehouse = new_warehouse(spark)
     streams.load_silver(stream_export(spark, data_dir, "webhook_deliveries"), warehouse, new_checkpoint(spark))
-    runs = warehouse.recorded(webhook_silver.JOB)
+    runs = warehouse.recorded(webhook_silver.JOB).where("source_rows > 0")
     return runs.drop("inserted_rows", "updated_rows", "unchanged_rows", "processing_run_id", "started_at")
 
 
@@ -305,10 +307,26 @@ def webhook_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return quality.webhook_count_reconciliation(read_export(spark, data_dir, "webhook_deliveries"))
 
 
+def webhook_receiver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the requests through intake and silver; each day's counts at every stage, and whether they add up."""
+    lake, warehouse = work_folder(spark, "lake"), new_warehouse(spark)
+    bronze, errors = f"{lake}/bronze", f"{lake}/errors"
+    streams.ingest_requests(stream_export(spark, data_dir, "webhook_requests"), bronze, errors, new_checkpoint(spark))
+    webhook_silver.run(warehouse, bronze)
+    requests = read_export(spark, data_dir, "webhook_requests")
+    return monitoring.reconcile_webhooks(requests, errors, bronze, warehouse, Run.start())
+
+
+def webhook_payload_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON path of each event type, with its value types and null rate."""
+    return discovery.webhook_payload_paths(read_export(spark, data_dir, "webhook_deliveries"))
+
+
 def webhook_quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the webhook quality gate; checked and failed rows per rule and scope."""
-    bronze = read_export(spark, data_dir, "webhook_deliveries")
-    return gates.gate_webhooks(bronze, silver_of(spark, data_dir), new_warehouse(spark), Run.start())
+    """Load the webhook tables and run their quality gate; checked and failed rows per rule and scope."""
+    bronze, warehouse = read_export(spark, data_dir, "webhook_deliveries"), new_warehouse(spark)
+    webhook_silver.load(bronze, warehouse, Run.start())
+    return gates.gate_webhooks(bronze, StoredSilver(warehouse), warehouse, Run.start())
 
 
 def _family_table(spark: SparkSession, data_dir: str, family: families.Family) -> DataFrame:

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.jobs import gold
 from forgelake.plans.silver import DerivedSilver
-from forgelake.session import work_folder
+from forgelake.reports import Inputs
+from forgelake.session import configure, work_folder
 from forgelake.sources.exports import read_export
+from forgelake.sources.schemas import BY_TABLE
 from forgelake.warehouse import Warehouse
 
 # The moment that reports on recent activity look back from, unless they are given another.
@@ -19,6 +21,16 @@ EXPORTED_AT = datetime(2026, 10, 1, tzinfo=timezone.utc)
 RUN_STAMPS = ("processing_run_id", "normalized_at", "quarantined_at")
 
 
+class _ExportInputs(Inputs):
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(BY_TABLE[name]).parquet(self.paths[name])
+
+
+def inputs_of(spark: SparkSession, data_dir: str) -> Inputs:
+    """The tables of an export as the inputs of reports."""
+    return _ExportInputs(configure(spark), {name: f"{data_dir}/{name}.parquet" for name in BY_TABLE})
+
+
 def silver_of(spark: SparkSession, data_dir: str) -> DerivedSilver:
     """The canonical rows of an export, computed on the fly."""
     return DerivedSilver(partial(read_export, spark, data_dir))

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelake.days import DayRange
+from forgelake.days import DayRange, within
 from forgelake.plans import correlation, dimensions
 from forgelake.plans.audit import assistant, governance, raw
 from forgelake.plans.audit import bronze_reports as audit
 from forgelake.plans.identity import roster, seats
 from forgelake.plans.silver import DerivedSilver, Silver
-from forgelake.plans.usage import adoption, billing, breakdowns, collection, coverage, records, reviews
-from forgelake.plans.webhooks import actions, activity, batch, children, issues, pull_requests, quality
+from forgelake.plans.usage import adoption, billing, breakdowns, collection, coverage, records, reviews, revisions
+from forgelake.plans.webhooks import actions, activity, batch, children, discovery, issues, pull_requests, quality
 from forgelake.plans.webhooks import bronze_reports as webhooks
 from forgelake.sources.audit_files import read_audit_files
 from forgelake.sources.bronze import AUDIT, WEBHOOKS, BronzeSource
@@ -77,6 +78,7 @@ _BY_INPUTS = {
     ),
     ("silver", "usage_windows"): (coverage.usage_window_reconciliation,),
     ("webhook_deliveries",): (
+        discovery.webhook_payload_paths,
         quality.webhook_count_reconciliation,
         webhooks.deliveries_by_action,
         webhooks.delivery_listing,
@@ -106,6 +108,7 @@ _BY_INPUTS = {
     ("audit_records", "webhook_deliveries"): (correlation.audit_webhook_repository_activity,),
     ("billing_envelopes",): (billing.billing_latest_collection,),
     ("usage_envelopes",): (coverage.usage_report_coverage,),
+    ("billing_envelopes", "usage_envelopes"): (revisions.report_revisions,),
     ("license_pages",): (roster.license_utilization,),
     ("license_pages", "audit_records"): (roster.inactive_licensed_users,),
     ("assistant_seats",): (seats.seat_changes_daily,),
@@ -115,6 +118,13 @@ _BY_INPUTS = {
     ("quarantined_records",): (records.usage_quarantine_summary,),
 }
 REPORTS = {plan.__name__: (plan, inputs) for inputs, plans in _BY_INPUTS.items() for plan in plans}
+# The columns that date a report's rows. The first that a report has is its clock.
+_CLOCKS = (
+    "event_day", "report_day", "usage_day", "activity_day", "received_day", "arrival_day", "snapshot_date",
+    "snapshot_day", "report_end_day", "event_hour", "event_at",
+)
+# The inputs whose folders are the days on which their rows arrived.
+_BY_ARRIVAL = {"webhook_deliveries", "audit_records"}
 
 
 @dataclass(frozen=True)
@@ -130,12 +140,30 @@ class Inputs:
     warehouse: Warehouse | None = None
     days: DayRange | None = None
 
-    def report(self, name: str, **parameters) -> DataFrame:
-        """One of the :data:`REPORTS`, with the further ``parameters`` of its function."""
+    def report(self, name: str, silver: Silver | None = None, **parameters) -> DataFrame:
+        """One of the :data:`REPORTS`, perhaps over another ``silver``, with further ``parameters`` of its function."""
         if name not in REPORTS:
             raise ValueError(f"there is no report {name}")
         plan, inputs = REPORTS[name]
-        return plan(*(self.silver() if needed == "silver" else self.table(needed) for needed in inputs), **parameters)
+        tables = ((silver or self.silver()) if needed == "silver" else self.table(needed) for needed in inputs)
+        return plan(*tables, **parameters)
+
+    def report_for(self, name: str, days: DayRange, **parameters) -> DataFrame:
+        """A report for some days of its own clock, with all that belongs to them however late it arrived.
+
+        A report that picks a latest state or a top ten picks among the rows of these days. A report over bronze
+        that has no day column covers the rows that arrived on them.
+        """
+        plan, inputs = REPORTS[name]
+        arrived = replace(self, days=days) if set(inputs) <= _BY_ARRIVAL else None
+        if "days" in inspect.signature(plan).parameters:
+            return (arrived or self).report(name, days=days, **parameters)
+        rows = self.report(name, **parameters)
+        if clock := next((column for column in _CLOCKS if column in rows.columns), None):
+            return within(rows, clock, days)
+        if not arrived:
+            raise ValueError(f"{name} has no days to choose from")
+        return arrived.report(name, **parameters)
 
     def sql(self, statement: str) -> DataFrame:
         """Spark SQL in which the input tables and the warehouse's tables go by their names."""

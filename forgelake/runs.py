@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Run:
-    """A run's id and processing time. ``is_retry`` says that an earlier attempt may have written."""
+    """A run's id and processing time. ``is_retry`` says that an earlier attempt may have written.
+
+    A run that takes one month or week of a backlog has its first day as ``period``, or 'none' for undated rows.
+    """
 
     id: str
     at: datetime
     is_retry: bool = False
+    period: str | None = None
 
     @classmethod
     def start(cls, run_id: str | None = None) -> Run:

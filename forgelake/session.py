@@ -19,19 +19,12 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution work below a cached result too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
-_CLUSTER_DEFAULTS = {
-    # This much of a shuffle goes into one task, and so into one data file.
+    # At most this much of a shuffle goes into one task, and so into one data file.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-}
-_SINGLE_MACHINE_DEFAULTS = {
     # A few shuffled kilobytes can stand for much work: gzip objects to unpack, day folders to write.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    # With so few cores, a hot day or key is worth splitting much sooner than on a cluster.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
-    # Listing a local disk is quicker than scheduling one task per folder.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    # Listing a few hundred day folders is quicker than scheduling a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
 }
 
 
@@ -54,12 +47,9 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare any session for the library. Days and hours are UTC throughout."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    defaults = _DEFAULTS | (_SINGLE_MACHINE_DEFAULTS if _on_one_machine(spark) else _CLUSTER_DEFAULTS)
-    for name, value in defaults.items():
+    for name, value in _DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    if _on_one_machine(spark):
-        _skip_checksum_files(spark)
     return spark
 
 
@@ -71,7 +61,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not _on_one_machine(spark):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="forgelake-"))
         shared = context.getCheckpointDir()
@@ -86,14 +76,3 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
-
-
-def _on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
-def _skip_checksum_files(spark: SparkSession) -> None:
-    """On a local disk Hadoop adds a ``.crc`` file to each file, a third of the cost of writing a small one."""
-    context = spark.sparkContext
-    file_systems = getattr(context._jvm, "org.apache.hadoop.fs.FileSystem")
-    file_systems.getLocal(context._jsc.hadoopConfiguration()).setWriteChecksum(False)

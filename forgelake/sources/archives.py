@@ -1,4 +1,4 @@
-"""Unpacking of archived files: the only per-row Python in the library.
+"""Unpacking of archived files.
 
 Spark has no function to gunzip a column, to split JSON values that follow each other without a
 separator, or to sort keys without respelling numbers. The splitters here do just that, one file at
@@ -10,10 +10,12 @@ from __future__ import annotations
 import gzip
 import io
 import json
+import math
 import re
 import sys
 import zlib
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,8 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forgelake.operators.spreading import on_all_cores
-
 # The splitters travel with their tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,6 +40,13 @@ class _TooLarge(ValueError):
     """A file unzips to more than its limit."""
 
 
+@dataclass(frozen=True)
+class _HugeNumber:
+    """A valid JSON number that Python cannot hold, as it was written."""
+
+    text: str
+
+
 def audit_values(objects: DataFrame, max_bytes: int = MAX_UNZIPPED_BYTES) -> DataFrame:
     """Split gzip objects into their JSON values, top-level arrays into their elements.
 
@@ -62,15 +69,20 @@ def audit_values(objects: DataFrame, max_bytes: int = MAX_UNZIPPED_BYTES) -> Dat
     return _expand(objects, split, "raw_payload string, record_index int, object_fault string")
 
 
-def gzip_lines(objects: DataFrame, max_bytes: int = MAX_UNZIPPED_BYTES) -> DataFrame:
-    """Split gzip objects into numbered lines. Broken and oversized objects have none."""
+def gzip_lines(objects: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Stream gzip objects as numbered lines. Broken objects have none, nor have those over ``max_bytes``, if given."""
 
     def split(content: bytes | None) -> Iterator[tuple]:
+        unzipped = gzip.GzipFile(fileobj=io.BytesIO(content or b""))
+        text = io.TextIOWrapper(unzipped, encoding="utf-8-sig", newline="\n")
         try:
-            lines = _unzip_text(content, max_bytes).split("\n")
+            while text.read(_BATCH_BYTES):
+                if max_bytes is not None and unzipped.tell() > max_bytes:
+                    return
         except _UNREADABLE:
             return
-        yield from ((line, number) for number, line in enumerate(lines, 1) if line)
+        text.seek(0)
+        yield from ((line.removesuffix("\n"), number) for number, line in enumerate(text, 1) if not line.isspace())
 
     return _expand(objects, split, "line string, line_number bigint")
 
@@ -159,7 +171,7 @@ def _expand(files: DataFrame, split: Callable[[bytes | None], Iterator[tuple]],
             if rows:
                 yield assemble(carried, owners, rows)
 
-    return on_all_cores(files).mapInArrow(expand, StructType([*files.drop("content").schema.fields, *added.fields]))
+    return files.mapInArrow(expand, StructType([*files.drop("content").schema.fields, *added.fields]))
 
 
 def _unzip_text(content: bytes | None, max_bytes: int) -> str:
@@ -187,7 +199,13 @@ def _decoder() -> json.JSONDecoder:
     def refuse(word: str) -> None:
         raise ValueError(f"{word} is not JSON")
 
-    return json.JSONDecoder(parse_constant=refuse)
+    def fraction(text: str) -> float | _HugeNumber:
+        return number if math.isfinite(number := float(text)) else _HugeNumber(text)
+
+    def integer(text: str) -> int | _HugeNumber:
+        return int(text) if len(text) <= sys.int_info.str_digits_check_threshold else _HugeNumber(text)
+
+    return json.JSONDecoder(parse_constant=refuse, parse_float=fraction, parse_int=integer)
 
 
 def _json_object(decoder: json.JSONDecoder, text: str) -> dict:
@@ -202,4 +220,13 @@ def _canonical_json(ascii_only: bool) -> Callable[[object], bytes]:
     encoder = json.JSONEncoder(
         ensure_ascii=ascii_only, check_circular=False, allow_nan=False, sort_keys=True, separators=(",", ":")
     )
-    return lambda value: encoder.encode(value).encode("utf-8", "backslashreplace")
+
+    def spell(value) -> str:
+        try:
+            return encoder.encode(value)
+        except TypeError:
+            if isinstance(value, dict):
+                return "{" + ",".join(f"{spell(key)}:{spell(value[key])}" for key in sorted(value)) + "}"
+            return value.text if isinstance(value, _HugeNumber) else "[" + ",".join(map(spell, value)) + "]"
+
+    return lambda value: spell(value).encode("utf-8", "backslashreplace")

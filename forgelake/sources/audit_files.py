@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelake.functions.text import quoted
 from forgelake.session import configure
-from forgelake.sources.schemas import BINARY_FILES
+from forgelake.sources.schemas import AUDIT_OBJECTS, BINARY_FILES
 from forgelake.storage.files import Folder
 
 AUDIT_SUFFIX = ".json.log.gz"
 MAX_STORED_BYTES = 20 * 1024 * 1024
 
 _OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{AUDIT_SUFFIX}"}
-# Spark applies filters on this metadata column while listing, but those on ``path`` only after reading.
-_FILE_PATH = "url_decode(replace(regexp_replace(_metadata.file_path, '^[^:]+:(//[^/]*)?', ''), '+', '%2B'))"
 
 
 def read_audit_files(spark: SparkSession, path: str, below: str = "", max_bytes: int = MAX_STORED_BYTES) -> DataFrame:
@@ -23,21 +22,48 @@ def read_audit_files(spark: SparkSession, path: str, below: str = "", max_bytes:
     Files over ``max_bytes`` are listed but not opened.
     """
     root = Folder(configure(spark), path)
-    folders = [f"{root.path}/{below}"] if root.exists(below) else []
-    return _as_notices(spark.read.load(folders, "binaryFile", BINARY_FILES, **_OPTIONS), root, max_bytes)
+    files = _files(spark, root, below)
+    return _as_notices(files, root, max_bytes).unionByName(_empty_notices(files, root))
+
+
+def read_empty_audit_files(spark: SparkSession, path: str) -> DataFrame:
+    """One notice per audit file of zero bytes."""
+    root = Folder(configure(spark), path)
+    return _empty_notices(_files(spark, root, ""), root)
 
 
 def stream_audit_files(spark: SparkSession, path: str, max_bytes: int = MAX_STORED_BYTES) -> DataFrame:
-    """Like :func:`read_audit_files`, as a stream of the files that are new to a checkpoint."""
+    """Like :func:`read_audit_files`, as a stream of the files that are new to a checkpoint, but for empty ones."""
     root = Folder(configure(spark), path)
     files = spark.readStream.load(root.path, "binaryFile", BINARY_FILES, maxFileAge="36500d", **_OPTIONS)
     return _as_notices(files, root, max_bytes)
 
 
+def _files(spark: SparkSession, root: Folder, below: str) -> DataFrame:
+    folders = [f"{root.path}/{below}"] if root.exists(below) else []
+    return spark.read.load(folders, "binaryFile", BINARY_FILES, **_OPTIONS)
+
+
+def _key(uri: str, root: Folder) -> str:
+    path = f"url_decode(replace(regexp_replace({uri}, '^[^:]+:(//[^/]*)?', ''), '+', '%2B'))"
+    return f"substr({path}, {len(root.absolute_path()) + 2}) AS object_key"
+
+
+def _empty_notices(files: DataFrame, root: Folder) -> DataFrame:
+    """Spark lists a file of zero bytes but scans no row for it. Only these are asked for their time, one by one."""
+    spark = files.sparkSession
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    unscanned = listed.selectExpr(_key("uri", root)).subtract(files.selectExpr(_key("_metadata.file_path", root)))
+    written = {key: root.modified_at(key) for (key,) in unscanned.toLocalIterator()}
+    notices = [(key, str(round(time.timestamp() * 1000)), root.uri(), 0, time, b"") for key, time in written.items()]
+    return spark.createDataFrame(notices, AUDIT_OBJECTS).limit(len(notices))
+
+
 def _as_notices(files: DataFrame, root: Folder, max_bytes: int) -> DataFrame:
     """The key is the path below the root; a plain file's version is the time it was written."""
     notice = [
-        f"substr({_FILE_PATH}, {len(root.absolute_path()) + 2}) AS object_key",
+        # Spark applies filters on this metadata column while listing, but those on ``path`` only after reading.
+        _key("_metadata.file_path", root),
         "string(unix_millis(modificationTime)) AS version_id",
         f"{quoted(root.uri())} AS bucket",
         "length AS size_bytes",

@@ -1,6 +1,6 @@
 """Answers of the platform's interfaces that a fetcher has saved as files, read as the landing tables.
 
-Folder names say what was asked for, and a file's name ends in its number, such as ``part-3.gz``. A
+Folder names say what was asked for, and a file's name ends in its number, such as ``page-3.json``. A
 request that did not end in 200 is noted by a non-empty file such as ``status-204`` or ``status-502-page-3``.
 """
 
@@ -8,29 +8,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgelake.days import Day, as_date
 from forgelake.session import configure
 from forgelake.sources.schemas import BINARY_FILES
+from forgelake.storage.staging import materialize
 
 _STATUS = r"nvl(try_cast(regexp_extract(path, r'/status-(\d{3})[^/]*$') AS int), 200)"
 _NUMBER = r"try_cast(regexp_extract(regexp_replace(path, r'/status-\d{3}', '/'), r'(\d+)[^\d/]*$') AS int)"
 
 
-def read_report_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Report downloads from ``enterprise_slug=/source=/report_type=/report_day=/collection_date=`` folders."""
+def read_report_archive(spark: SparkSession, path: str, collection_date: Day | None = None) -> DataFrame:
+    """Report downloads from ``enterprise_slug=/source=/report_type=/report_day=/collection_date=`` folders.
+
+    The files of a task are indexed from 0 in the order of their numbers, then names. Only the listing is
+    sorted for that, one folder at a time.
+    """
     task = "enterprise_slug string, source string, report_type string, report_day date, collection_date date"
-    return _files(
-        spark, path, task, f"nvl({_NUMBER}, 0) AS file_index", "if(http_status = 200, content, NULL) AS content"
-    )
+    files = _files(spark, path, task)
+    if collection_date:
+        files = files.where(files["collection_date"] == as_date(collection_date))
+    place = f"row_number() OVER (PARTITION BY regexp_replace(path, '[^/]*$', '') ORDER BY {_NUMBER}, path) - 1"
+    indexes = materialize(files.selectExpr("path", f"{place} AS file_index"))
+    return _landed(files.join(indexes, "path"), "if(http_status = 200, content, NULL) AS content")
 
 
 def read_roster_archive(spark: SparkSession, path: str) -> DataFrame:
     """Licence pages from ``enterprise_slug=/snapshot_date=`` folders. Pages count from 1."""
-    snapshot = "enterprise_slug string, snapshot_date date"
-    return _files(spark, path, snapshot, f"{_NUMBER} AS page_number", "try_validate_utf8(string(content)) AS body")
+    files = _files(spark, path, "enterprise_slug string, snapshot_date date")
+    return _landed(files, f"{_NUMBER} AS page_number", "try_validate_utf8(string(content)) AS body")
+
+
+def _files(spark: SparkSession, path: str, folders: str) -> DataFrame:
+    return configure(spark).read.load(str(path), "binaryFile", f"{BINARY_FILES}, {folders}")
 
 
-def _files(spark: SparkSession, path: str, folders: str, *columns: str) -> DataFrame:
-    files = configure(spark).read.load(str(path), "binaryFile", f"{BINARY_FILES}, {folders}")
+def _landed(files: DataFrame, *columns: str) -> DataFrame:
     return files.selectExpr(
         "* EXCEPT (path, modificationTime, length, content)",
         "modificationTime AS collected_at",

@@ -37,7 +37,7 @@ AUDIT_RECORDS = """
 # An audit object or record that was refused, in the folder of its day and reason.
 AUDIT_QUARANTINE = """
     source_bucket string, source_object_key string, source_object_version string, source_record_index int,
-    quarantined_at timestamp, year string, month string, day string, reason string
+    arrived_at timestamp, quarantined_at timestamp, year string, month string, day string, reason string
 """
 
 # The versioned, hand-kept classification of privileged audit actions.

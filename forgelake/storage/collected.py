@@ -13,7 +13,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelake.days import DayRange
+from forgelake.days import DayRange, days_in
 from forgelake.operators.joins import join_null_safe
 from forgelake.operators.merge import merge
 from forgelake.plans.usage.collection import TASK
@@ -37,12 +37,19 @@ class CollectedFolder:
         self.archived_files = Table(spark, f"{self.path}/_archived_files", replace(layout, key=(*TASK, "file_index")))
 
     def read(self, days: DayRange | None = None) -> DataFrame:
-        """The envelopes of each task's current output. In a folder without manifests, all count."""
-        envelopes = self._reader.read(self.spark, self.path, days)
+        """The envelopes of each task's current output. In a folder that another tool wrote, all count."""
         if self.manifests.is_empty():
-            return envelopes
-        current = self.manifests.read().selectExpr("report_type", "string(report_day) AS report_day", "output")
-        return envelopes.join(current, current.columns, "left_semi").select(envelopes.columns)
+            return self._reader.read(self.spark, self.path, days).where("output IS NULL")
+        return self._of_outputs(self.current_outputs(), days)
+
+    def current_outputs(self) -> DataFrame:
+        """The ``report_type``, ``report_day`` and ``output`` of each task that has one."""
+        return self.manifests.read().where("output IS NOT NULL").select("report_type", "report_day", "output")
+
+    def read_outputs(self, outputs: DataFrame) -> DataFrame:
+        """The envelopes of one or more of the :meth:`current_outputs`. Only the span of their days is listed."""
+        days = days_in(outputs, "report_day")
+        return self._of_outputs(outputs, DayRange.of(min(days), max(days)))
 
     def still_to_publish(self, outcomes: DataFrame) -> DataFrame:
         """The tasks among ``outcomes`` whose current output was not made from the very same downloads."""
@@ -72,3 +79,8 @@ class CollectedFolder:
     def note_files(self, files: DataFrame, outcomes: DataFrame) -> None:
         """Replace the file sizes and hashes of the tasks in ``outcomes``."""
         self.archived_files.replace_keys(files, outcomes.select(*TASK))
+
+    def _of_outputs(self, outputs: DataFrame, days: DayRange | None) -> DataFrame:
+        envelopes = self._reader.read(self.spark, self.path, days)
+        wanted = outputs.selectExpr("report_type", "string(report_day) AS report_day", "output")
+        return envelopes.join(wanted, wanted.columns, "left_semi").select(envelopes.columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,10 @@ class Folder:
         found = (paths[index].getName() for index in range(len(paths)))
         return sorted(child for child in found if not child.startswith((".", "_")))
 
+    def modified_at(self, name: str) -> datetime:
+        """When a file was last written."""
+        return datetime.fromtimestamp(self._fs.getFileStatus(self._at(name)).getModificationTime() / 1000, timezone.utc)
+
     def read_json(self, name: str) -> Any:
         """The value that a JSON file holds."""
         stream = self._fs.open(self._at(name))

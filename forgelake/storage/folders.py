@@ -20,4 +20,5 @@ def append_once(rows: DataFrame, path: str, file_format: str, subfolder: str, ru
     if run.is_retry and Folder(spark, path).exists(day):
         stored = spark.read.schema(rows.schema).option("basePath", path).load(f"{path}/{day}", file_format)
         rows = rows.exceptAll(stored.where(F.col(stamped_in) == run.at).select(rows.columns))
-    rows.write.partitionBy("year", "month", "day", subfolder).save(path, file_format, mode="append")
+    writer = rows.write.partitionBy("year", "month", "day", subfolder)
+    writer.save(path, file_format, mode="append", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

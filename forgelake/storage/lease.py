@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -19,13 +19,19 @@ class WriterActiveError(RuntimeError):
     """Another job holds the lease."""
 
 
+class LeaseLostError(RuntimeError):
+    """The lease could not be renewed in time, so another job may have taken it."""
+
+
 @contextmanager
-def single_writer(spark: SparkSession, location: str, name: str, seconds: float = LEASE_SECONDS) -> Iterator[None]:
+def single_writer(
+    spark: SparkSession, location: str, name: str, seconds: float = LEASE_SECONDS
+) -> Iterator[Callable[[], None]]:
     """Hold the lease ``name`` at ``location``, or raise :class:`WriterActiveError`.
 
     A writer files its claim first and looks for others second, so two that start together never
     both go on. A claim is named after its expiry and renewed while the block runs; that of a killed
-    process lapses by itself.
+    process lapses by itself. The block gets a check that raises :class:`LeaseLostError` once its own has lapsed.
     """
     claims = Folder(spark, f"{location}/_writers/{name}")
     owner = uuid.uuid4().hex
@@ -36,11 +42,20 @@ def single_writer(spark: SparkSession, location: str, name: str, seconds: float
         filed.append(f"{time.time() + seconds:.3f}-{owner}")
         claims.publish_json(filed[-1], {"application": spark.sparkContext.applicationId})
 
+    def has_lapsed() -> bool:
+        return float(filed[0].partition("-")[0]) <= time.time()
+
     def renew() -> None:
         while not released.wait(seconds / 4):
             file_claim()
+            if has_lapsed():
+                return
             claims.discard(filed.pop(0))
 
+    def check() -> None:
+        if has_lapsed():
+            raise LeaseLostError(f"the lease on the {name} tables at {location} has lapsed")
+
     file_claim()
     renewer = threading.Thread(target=renew, daemon=True)
     renewer.start()
@@ -49,7 +64,7 @@ def single_writer(spark: SparkSession, location: str, name: str, seconds: float
             expiry, _, holder = claim.partition("-")
             if holder != owner and float(expiry) > time.time():
                 raise WriterActiveError(f"another job is writing the {name} tables at {location}")
-        yield
+        yield check
     finally:
         released.set()
         renewer.join()

@@ -20,16 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from forgelake.operators.grouping import summarize
+from forgelake.days import days_in
 from forgelake.operators.joins import among, join_null_safe
 from forgelake.operators.merge import Guard, merge
 from forgelake.session import concurrently
 from forgelake.sources.exports import no_rows
 from forgelake.storage.files import Folder
+from forgelake.storage.lease import WriterActiveError, single_writer
 from forgelake.storage.staging import cached
 
 WRITE_ID = "write_id"
-OLDEST_VERSION = "oldest_version"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 # Values that a job publishes together with its data, such as how far it has come.
@@ -73,10 +73,6 @@ class Version:
     marks: Marks = field(default_factory=dict)
     published_at: float = 0.0
 
-    def retains(self, number: int) -> bool:
-        """Whether the version ``number`` can still be read."""
-        return self.marks.get(OLDEST_VERSION, 1) <= number <= self.number
-
     def segments_of(self, days: Days) -> list[str]:
         """The segments that hold some days."""
         wanted = {None if day is None else str(day) for day in days}
@@ -84,14 +80,17 @@ class Version:
 
 
 class Table:
-    """The table at ``path``. The first write creates it; later ones may add columns but drop none."""
+    """The table at ``path``. The first write creates it; later ones may add columns but drop none.
+
+    ``may_publish`` is called just before a write becomes visible, and stops it by raising.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, may_publish: Callable[[], None] = lambda: None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.layout = layout
         self.data = Folder(spark, f"{self.path}/data")
-        self.own_segments: set[str] = set()
+        self._may_publish = may_publish
         self._versions = Folder(spark, f"{self.path}/_versions")
         self._last_seen = 0
         self._held: list[Callable[[], None]] | None = None
@@ -120,13 +119,9 @@ class Table:
         """Whether the table has no data files. None is opened."""
         return not self.version().segments
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of the current version, or of a retained earlier one. Later writes don't show."""
+    def read(self) -> DataFrame:
+        """The current rows. Later writes don't show."""
         version = self._existing_version()
-        if number is not None:
-            if not version.retains(number):
-                raise ValueError(f"version {number} of {self.path} has expired or never existed")
-            version = self.version(number)
         return self.scan(version.schema, version.segments)
 
     def read_days(self, days: Days) -> DataFrame:
@@ -143,21 +138,6 @@ class Table:
         segments = self._segments_holding(version, keys, keys.columns)
         return among(self.scan(version.schema, segments), keys, keys.columns)
 
-    def changes_since(self, earlier: Version, columns: Sequence[str]) -> DataFrame:
-        """The values of ``columns`` that came or went since a retained version.
-
-        Only segments that differ are read, and rows that were merely rewritten cancel out.
-        """
-        current = self._existing_version()
-        added = self.scan(current.schema, set(current.segments) - set(earlier.segments))
-        dropped = set(earlier.segments) - set(current.segments)
-        if not dropped:
-            return added.selectExpr(*columns)
-        moves = added.selectExpr(*columns, "1 AS _move").union(
-            self.scan(current.schema, dropped).selectExpr(*columns, "-1")
-        )
-        return summarize(moves, columns, _net="sum(_move)").where("_net != 0").drop("_net")
-
     def check_schema(self, declared: StructType) -> None:
         """Raise :class:`SchemaMismatchError` unless every declared column is there with its type."""
         stored = self.version().schema
@@ -178,7 +158,7 @@ class Table:
         replaced = base.segments if days is None else base.segments_of([*days, *map(segment_day, written)])
         self.publish(base, rows.schema, written, replaced, marks)
 
-    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
+    def replace_keys(self, rows: DataFrame, keys: DataFrame, marks: Marks | None = None) -> None:
         """Drop the stored rows that match a row of ``keys`` in all its columns, and add ``rows``.
 
         If the day is among these columns, no other day is searched.
@@ -190,7 +170,7 @@ class Table:
             stored = self.scan(result.schema, touched)
             others = join_null_safe(stored, keys, keys.columns, "left_anti")
             result = others.unionByName(self._with_other_values(result, rows.columns, stored))
-        self._swap(base, touched, result)
+        self._swap(base, touched, result, marks)
 
     def upsert(self, rows: DataFrame, guard: Guard | None = None) -> None:
         """Insert or replace by key, where ``guard`` allows it. ``rows`` has one row per key."""
@@ -230,14 +210,11 @@ class Table:
         if self.layout.sorted_by:
             rows = rows.sortWithinPartitions(self.layout.day, self.layout.sorted_by)
         writer = rows.write.options(compression="zstd", **options)
-        if self.layout.day:
-            writer.partitionBy(self.layout.day).parquet(f"{self.data.path}/{folder}")
-            written = [f"{folder}/{day}" for day in self.data.children(folder)]
-        else:
+        if not self.layout.day:
             writer.parquet(f"{self.data.path}/{folder}")
-            written = [folder]
-        self.own_segments.update(written)
-        return written
+            return [folder]
+        writer.partitionBy(self.layout.day).parquet(f"{self.data.path}/{folder}")
+        return [f"{folder}/{day}" for day in self.data.children(folder)]
 
     def publish(
         self,
@@ -247,7 +224,10 @@ class Table:
         dropped: Iterable[str] = (),
         marks: Marks | None = None,
     ) -> None:
-        """Publish the version that follows ``base``, unless another writer already has."""
+        """Publish the version that follows ``base``, unless another writer already has.
+
+        Few file systems can create a file only if it is absent, so every writer does that under the table's lease.
+        """
         entry = {
             "schema": (schema or base.schema).jsonValue(),
             "segments": sorted(set(base.segments).difference(dropped).union(added)),
@@ -257,8 +237,10 @@ class Table:
 
         def announce() -> None:
             try:
-                self._versions.publish_json(_version_file(base.number + 1), {**entry, "published_at": time.time()})
-            except FileExistsError as error:
+                with single_writer(self.spark, self.path, "versions"):
+                    self._may_publish()
+                    self._versions.publish_json(_version_file(base.number + 1), {**entry, "published_at": time.time()})
+            except (FileExistsError, WriterActiveError) as error:
                 raise ConcurrentWriteError(f"{self.path} changed while this write was prepared") from error
 
         if self._held is None:
@@ -352,11 +334,6 @@ def write_in_order(writes: Mapping[Table, Callable[[], None]]) -> None:
         announce()
 
 
-def days_in(rows: DataFrame, day: str) -> list[str | None]:
-    """The distinct values of a date expression, as folder names. The calendar bounds their number."""
-    return [row[0] for row in rows.selectExpr(f"string({day})").distinct().collect()]
-
-
 def segment_write_id(segment: str) -> str:
     """The id of the write that made a segment."""
     return segment.partition("/")[0].partition("=")[2]

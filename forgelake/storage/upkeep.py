@@ -1,8 +1,9 @@
-"""Table maintenance: compaction of small files, expiry of old versions, and rollback."""
+"""Table maintenance: compaction of small files, and the search for files that are no longer needed."""
 
 from __future__ import annotations
 
 import time
+from collections import Counter
 from collections.abc import Collection, Mapping
 from datetime import timedelta
 
@@ -11,12 +12,11 @@ from pyspark.sql import DataFrame
 from forgelake.functions.text import first_label, quoted
 from forgelake.operators.grouping import summarize
 from forgelake.sources.exports import no_rows
-from forgelake.storage.staging import materialize
-from forgelake.storage.table import OLDEST_VERSION, WRITE_ID, Table, Version, segment_day
+from forgelake.storage.table import WRITE_ID, Table, segment_day
 
 MAX_SMALL_FILES = 4
 TARGET_FILE_BYTES = 256 * 1024 * 1024
-ROLLBACK_WINDOW = timedelta(days=7)
+RETENTION = timedelta(days=7)
 # No job takes longer than this from writing a file to publishing it.
 LONGEST_WRITE = timedelta(days=1)
 _COMPACTED = "compacted-"
@@ -35,8 +35,19 @@ def data_files(table: Table, folders: Collection[str]) -> DataFrame:
     )
 
 
-def compact(table: Table, max_small_files: int = MAX_SMALL_FILES, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Merge the files of each day that has more than ``max_small_files`` below the target size.
+def crowded_days(table: Table, max_small_files: int = MAX_SMALL_FILES) -> list[str | None]:
+    """The days that more than ``max_small_files`` writes have added to. No folder is listed."""
+    writes = Counter(map(segment_day, table.version().segments))
+    return [day for day in writes if writes[day] > max_small_files]
+
+
+def compact(
+    table: Table,
+    max_small_files: int = MAX_SMALL_FILES,
+    target_bytes: int = TARGET_FILE_BYTES,
+    days: Collection[str | None] | None = None,
+) -> DataFrame:
+    """Merge the files of each day, or each of ``days``, that has more than ``max_small_files`` below the target size.
 
     Segments of large files stay, as do those that an earlier compaction cut into several. All days
     change in one version, so a stop midway changes nothing. Returns every ``day`` with its
@@ -44,7 +55,7 @@ def compact(table: Table, max_small_files: int = MAX_SMALL_FILES, target_bytes:
     """
     base = table.version()
     before = summarize(
-        data_files(table, base.segments),
+        data_files(table, base.segments if days is None else base.segments_of(days)),
         ["segment", "day"],
         files="count(*)",
         small_files=f"count_if(bytes < {target_bytes})",
@@ -63,33 +74,26 @@ def compact(table: Table, max_small_files: int = MAX_SMALL_FILES, target_bytes:
         files_per_day = {segment_day(segment): needed for segment, needed in chosen.items()}
         rows = _one_task_per_file(table, table.scan(base.schema, chosen), files_per_day)
         table.publish(base, added=table.write_segments(rows, _COMPACTED), dropped=chosen)
-    after = data_files(table, table.version().segments)
+    after = data_files(table, table.version().segments if days is None else table.version().segments_of(days))
     counts = before.selectExpr("day", "files", "0 AS files_now").union(after.selectExpr("day", "0", "1"))
     return summarize(counts, ["day"], files_before="sum(files)", files_after="sum(files_now)")
 
 
-def expire_versions(
-    table: Table, window: timedelta = ROLLBACK_WINDOW, keep_last: int = 1, longest_write: timedelta = LONGEST_WRITE
+def expired_files(
+    table: Table, retention: timedelta = RETENTION, longest_write: timedelta = LONGEST_WRITE
 ) -> DataFrame:
-    """Expire the versions that were replaced before the rollback window, apart from the last few.
-
-    Returns each segment on disk with its ``files``, ``bytes`` and ``state``:
+    """Each segment on disk with its ``files``, ``bytes`` and ``state``. Deleting is left to the storage's own tools.
 
     - ``current``: part of the table.
-    - ``rollback``: needed only by a retained earlier version.
+    - ``retained``: replaced within the retention period, so a reader or a restore may still need it.
     - ``recent``: in no retained version, but so new that its writer may be about to publish it.
-    - ``removed``: an orphan that this :class:`Table` object wrote itself, and has now deleted.
-    - ``orphan``: left by another run. The library deletes nothing of theirs; it is safe to delete.
+    - ``expired``: safe to delete.
     """
-    now = time.time()
-    retained = _retained_versions(table, now - window.total_seconds(), keep_last)
-    current, oldest = retained[0], retained[-1]
-    if current.retains(oldest.number - 1):
-        table.publish(current, marks={OLDEST_VERSION: oldest.number})
-
-    states = dict.fromkeys(table.own_segments, "removed")
-    states.update((segment, "rollback") for version in retained for segment in version.segments)
-    states.update(dict.fromkeys(current.segments, "current"))
+    now, version = time.time(), table.version()
+    states = dict.fromkeys(version.segments, "current")
+    while version.published_at > now - retention.total_seconds():
+        version = table.version(version.number - 1)
+        states = dict.fromkeys(version.segments, "retained") | states
     known = table.spark.createDataFrame(list(states.items()), "segment string, known_state string")
     on_disk = summarize(
         data_files(table, table.data.children()),
@@ -98,38 +102,10 @@ def expire_versions(
         bytes="sum(bytes)",
         written_at="unix_millis(max(written_at)) / 1000",
     )
-    unlisted = first_label({"recent": f"written_at > {now - longest_write.total_seconds()}"}, "orphan")
-    report = materialize(
-        on_disk.join(known, "segment", "left").selectExpr(
-            "segment", "day", "files", "bytes", f"coalesce(known_state, {unlisted}) AS state"
-        )
+    unlisted = first_label({"recent": f"written_at > {now - longest_write.total_seconds()}"}, "expired")
+    return on_disk.join(known, "segment", "left").selectExpr(
+        "segment", "day", "files", "bytes", f"coalesce(known_state, {unlisted}) AS state"
     )
-    for segment in [segment for segment in table.own_segments if states[segment] == "removed"]:
-        table.data.discard(segment)
-        table.own_segments.remove(segment)
-    return report
-
-
-def roll_back(table: Table, number: int) -> None:
-    """Make the rows of a retained version current again, as a new version. Added columns stay."""
-    current = table.version()
-    if not current.retains(number):
-        raise ValueError(f"version {number} of {table.path} has expired or never existed")
-    earlier = table.version(number)
-    marks = {**earlier.marks, OLDEST_VERSION: current.marks.get(OLDEST_VERSION, 1)}
-    table.publish(current, added=earlier.segments, dropped=current.segments, marks=marks)
-
-
-def _retained_versions(table: Table, cutoff: float, keep_last: int) -> list[Version]:
-    """The newest versions, back to the one that was current at ``cutoff``, and at least ``keep_last``."""
-    current = table.version()
-    retained = [current]
-    while len(retained) < keep_last or retained[-1].published_at > cutoff:
-        previous = retained[-1].number - 1
-        if not current.retains(previous):
-            break
-        retained.append(table.version(previous))
-    return retained
 
 
 def _one_task_per_file(table: Table, rows: DataFrame, files_per_day: Mapping[str | None, int]) -> DataFrame:

@@ -8,44 +8,47 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from forgelake.days import DayRange
-from forgelake.jobs import audit_silver, gold
+from forgelake.days import DayRange, days_in
+from forgelake.jobs import audit_silver, following
 from forgelake.jobs.audit_bronze import AuditBronze
 from forgelake.plans.audit import assistant, events
 from forgelake.plans.audit.normalize import IS_AUDIT_OBJECT
 from forgelake.runs import Run
 from forgelake.storage.files import Folder
-from forgelake.storage.table import days_in
 from forgelake.streaming.runner import drain
 from forgelake.warehouse import Warehouse
 
 HORIZON = timedelta(hours=24)
 
+_WEEK = "trunc(normalized_at, 'week')"
+
 
 def normalize_objects(notices: DataFrame, target: AuditBronze, checkpoint: str) -> None:
     """Normalize audit objects as they are announced. A repeated notice is processed again; a repeated batch is not."""
     drain(notices.where(IS_AUDIT_OBJECT), checkpoint, target.load)
 
 
-def load_silver(records: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
-    """Merge new bronze records into the canonical audit events."""
-    with warehouse.writer(audit_silver.JOB):
-        drain(records.where(events.IS_AUDIT), checkpoint, lambda batch, run: audit_silver.load(batch, warehouse, run))
-
-
-def load_and_refresh_gold(records: DataFrame, warehouse: Warehouse, checkpoint: str, classes_path: str) -> None:
-    """:func:`load_silver`, the key gate, then the changed days of the audit gold tables.
+def load_silver(
+    records: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    keep_stored: bool = False,
+    classes_path: str | None = None,
+) -> None:
+    """Merge new bronze records into the canonical audit events, with one run per week of normalization.
 
-    After a change to the action classes at ``classes_path``, refresh those tables whole.
+    With ``keep_stored``, a conflict flags a stored event rather than withdrawing it. Given the action classes at
+    ``classes_path``, each run also passes the key gate and refreshes the changed days of the audit gold tables.
+    After a change to the classes, refresh those tables whole.
     """
-    tables = tuple(gold.FOLLOWERS["audit_events"])
 
     def chain(batch: DataFrame, run: Run) -> None:
-        audit_silver.load(batch, warehouse, run)
-        gold.follow_changes(warehouse, "audit_events", tables, run, {"action_classes": classes_path})
+        audit_silver.load(batch, warehouse, run, keep_stored)
+        if classes_path:
+            following.follow_changes(warehouse, following.AUDIT_GOLD, run, {"action_classes": classes_path})
 
     with warehouse.writer(audit_silver.JOB):
-        drain(records.where(events.IS_AUDIT), checkpoint, chain)
+        drain(records.where(events.IS_AUDIT), checkpoint, chain, _WEEK)
 
 
 def merge_first_copies(records: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:

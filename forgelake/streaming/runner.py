@@ -3,27 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from forgelake.days import days_in
 from forgelake.runs import Run
 from forgelake.storage.files import Folder
+from forgelake.storage.staging import staging
 
+Handler = Callable[[DataFrame, Run], object]
 
-def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, Run], object]) -> None:
+
+def drain(stream: DataFrame, checkpoint: str, handle: Handler, period: str | None = None) -> None:
     """Hand every pending micro-batch to ``handle``, then stop.
 
     Spark marks a batch's files as done only after ``handle`` returns. If it raises, so does this
     function, and the next call starts with the same rows under the same run id and time.
+
+    With ``period``, a date expression, a batch is worked off as one run for each of its values, undated rows first.
+    So a backlog ends as if it had been loaded in time, and a restart goes on with the first unfinished run.
     """
     runs = Folder(stream.sparkSession, f"{checkpoint}/runs")
     failures: list[Exception] = []
 
     def each_batch(batch: DataFrame, number: int) -> None:
         try:
-            handle(batch, _run_of(runs, number))
+            if period:
+                _run_by_run(batch.selectExpr("*", f"{period} AS _period"), number, handle, runs)
+            else:
+                handle(batch, _run_of(runs, str(number)))
         except Exception as error:
             failures.append(error)
             raise
@@ -41,11 +52,21 @@ def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, Run],
         raise failures[0]
 
 
-def _run_of(runs: Folder, batch_number: int) -> Run:
-    name = f"{batch_number}.json"
-    if runs.exists(name):
-        noted = runs.read_json(name)
+def _run_by_run(batch: DataFrame, number: int, handle: Handler, runs: Folder) -> None:
+    with staging(batch.sparkSession) as stage:
+        rows = stage(batch, "_period")
+        for day in sorted(days_in(rows, "_period"), key=lambda day: day or "") or [None]:
+            name = f"{number}-{day or 'none'}"
+            if not runs.exists(f"{name}.done"):
+                run = replace(_run_of(runs, name), period=day or "none")
+                handle(rows.where(rows["_period"].eqNullSafe(day)).drop("_period"), run)
+                runs.publish_json(f"{name}.done", {})
+
+
+def _run_of(runs: Folder, name: str) -> Run:
+    if runs.exists(f"{name}.json"):
+        noted = runs.read_json(f"{name}.json")
         return Run(noted["id"], datetime.fromisoformat(noted["at"]), is_retry=True)
     run = Run.start()
-    runs.publish_json(name, {"id": run.id, "at": run.at.isoformat()})
+    runs.publish_json(f"{name}.json", {"id": run.id, "at": run.at.isoformat()})
     return run

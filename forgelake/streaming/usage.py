@@ -1,4 +1,7 @@
-"""The incremental load of billing and usage envelopes."""
+"""The incremental load of billing and usage envelopes.
+
+Each source has its own checkpoint, so one can be reset and read again without the other.
+"""
 
 from __future__ import annotations
 
@@ -6,22 +9,51 @@ from pyspark.sql import DataFrame
 
 from forgelake.jobs import usage_silver
 from forgelake.runs import Run
+from forgelake.sources.bronze import ENVELOPES
+from forgelake.storage.collected import CollectedFolder
+from forgelake.storage.staging import staging
+from forgelake.storage.table import Layout, Table
 from forgelake.streaming.runner import drain
 from forgelake.warehouse import Warehouse
 
+_WEEK_OF_LANDING = "trunc(object_modified_at, 'week')"
+
 
 def load_silver(billing: DataFrame, usage: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
-    """Run the usage job on newly landed files. A backlog counts as one run per week of landing.
+    """Run the usage job on streams of newly landed files, with one run per week of landing."""
+    with warehouse.writer(usage_silver.JOB):
+        _load_stream("billing", billing, warehouse, checkpoint)
+        _load_stream("usage", usage, warehouse, checkpoint)
+
 
-    Each source has its own checkpoint, so one can be reset and read again without the other.
+def load_folders(billing_path: str, usage_path: str, warehouse: Warehouse, checkpoint: str) -> None:
+    """Load what is new in both bronze folders.
+
+    Where the collection job wrote a folder, its manifests say what is new, not its files: an output that was
+    replaced or never published is not loaded, and one whose manifest comes late is loaded then.
     """
     with warehouse.writer(usage_silver.JOB):
-        _load_source("billing", billing, warehouse, checkpoint)
-        _load_source("usage", usage, warehouse, checkpoint)
+        for source, path in (("billing", billing_path), ("usage", usage_path)):
+            folder = CollectedFolder(warehouse.spark, path, source)
+            if folder.manifests.is_empty():
+                foreign = ENVELOPES[source].stream(warehouse.spark, path).where("output IS NULL")
+                _load_stream(source, foreign, warehouse, checkpoint)
+            else:
+                _load_published(folder, warehouse, checkpoint)
 
 
-def _load_source(source: str, envelopes: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
+def _load_stream(source: str, envelopes: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
     def load(batch: DataFrame, run: Run) -> None:
-        usage_silver.load({source: batch}, warehouse, run, per_week=True)
+        usage_silver.load({source: batch}, warehouse, run)
+
+    drain(envelopes, f"{checkpoint}/{source}", load, _WEEK_OF_LANDING)
+
 
-    drain(envelopes, f"{checkpoint}/{source}", load)
+def _load_published(folder: CollectedFolder, warehouse: Warehouse, checkpoint: str) -> None:
+    loaded = Table(warehouse.spark, f"{checkpoint}/{folder.source}/outputs", Layout())
+    current = folder.current_outputs()
+    with staging(warehouse.spark) as stage:
+        pending = stage(current if loaded.is_empty() else current.subtract(loaded.read()))
+        if not pending.isEmpty():
+            usage_silver.load({folder.source: folder.read_outputs(pending)}, warehouse, Run.start())
+            loaded.replace_days(current)

@@ -6,13 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from forgelake.jobs import gold, webhook_silver
-from forgelake.plans.webhooks import intake, volume
+from forgelake.functions.times import FOLDER_DAY
+from forgelake.jobs import following, webhook_silver
+from forgelake.plans.webhooks import intake
 from forgelake.runs import Run
 from forgelake.session import concurrently
 from forgelake.streaming.runner import drain
 from forgelake.warehouse import Warehouse
 
+MONTH_OF_ARRIVAL = f"trunc({FOLDER_DAY}, 'month')"
+
 _ARRIVAL_FOLDERS = ("year", "month", "day")
 
 
@@ -33,13 +36,13 @@ def ingest_requests(requests: DataFrame, bronze_path: str, errors_path: str, che
 
 
 def load_silver(bronze: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
-    """Run the webhook job on new bronze files. A backlog counts as one run per month of arrival."""
+    """Run the webhook job on new bronze files, with one run per month of arrival."""
     with warehouse.writer(webhook_silver.JOB):
-        drain(bronze, checkpoint, lambda batch, run: webhook_silver.load(batch, warehouse, run, per_month=True))
+        drain(bronze, checkpoint, lambda batch, run: webhook_silver.load(batch, warehouse, run), MONTH_OF_ARRIVAL)
 
 
 def load_and_refresh_gold(
-    bronze: DataFrame, warehouse: Warehouse, checkpoint: str, tables: Sequence[str] = tuple(gold.FOLLOWERS["events"])
+    bronze: DataFrame, warehouse: Warehouse, checkpoint: str, tables: Sequence[str] = following.WEBHOOK_GOLD
 ) -> None:
     """The scheduled chain: :func:`load_silver`, the key gate, then the changed days of some gold ``tables``.
 
@@ -47,31 +50,14 @@ def load_and_refresh_gold(
     """
 
     def chain(batch: DataFrame, run: Run) -> None:
-        webhook_silver.load(batch, warehouse, run, per_month=True)
-        gold.follow_changes(warehouse, "events", tables, run)
+        webhook_silver.load(batch, warehouse, run)
+        following.follow_changes(warehouse, tables, run)
 
     with warehouse.writer(webhook_silver.JOB):
-        drain(bronze, checkpoint, chain)
+        drain(bronze, checkpoint, chain, MONTH_OF_ARRIVAL)
 
 
 def track_hourly_activity(bronze: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
-    """Keep the hourly volume table up to date, with exact distinct counts however late a row is.
-
-    A few columns of every row are kept as its receipt. Each batch recounts only the groups that it
-    adds to, from their receipts.
-    """
-    receipts, hourly = warehouse.table("webhook_receipts"), warehouse.table("event_activity_hourly")
-
-    def update(batch: DataFrame, run: Run) -> None:
-        stored = receipts.version()
-        if stored.marks.get("last_run") != run.id:
-            receipts.append(volume.receipt_facts(batch), {"last_run": run.id, "version_before": stored.number})
-        before = receipts.version(receipts.version().marks["version_before"])
-        if before.segments:
-            facts = receipts.find(receipts.changes_since(before, [*volume.HOURLY_KEY, "received_day"]).distinct())
-        else:
-            facts = receipts.read()
-        hourly.upsert(volume.event_activity_hourly(facts))
-
-    with warehouse.writer("event_activity_hourly"):
-        drain(bronze, checkpoint, update)
+    """Keep the hourly volume table up to date, with exact distinct counts however late a row is."""
+    with warehouse.writer(following.HOURLY_VOLUME):
+        drain(bronze, checkpoint, lambda batch, run: following.count_receipts(batch, warehouse, run))

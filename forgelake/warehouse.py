@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelake.days import DayRange
+from forgelake.days import Day, DayRange, as_date
 from forgelake.functions.payload import Field, extract, fields_in, names
 from forgelake.functions.text import one_of
 from forgelake.plans.audit.events import COPY_ORDER
@@ -39,6 +39,9 @@ DAILY_GOLD = (
 )
 _RUN_LOG = Layout(day="started_day", day_of="started_at")
 _BY_DELIVERY = Layout(("delivery_id",), "received_day", "received_at")
+_BY_QUARANTINE_DAY = Layout(("quarantine_id",), "quarantine_day", "quarantined_at")
+
+Folders = DayRange | Collection[Day] | None
 
 
 def _by_month(time: str, *key: str) -> Layout:
@@ -50,13 +53,16 @@ LAYOUTS = {
     # Silver
     "events": replace(_BY_DELIVERY, sorted_by="event_type"),
     **{family.table: _BY_DELIVERY for family in FAMILIES},
+    "delivery_index": _by_month("event_at"),
     **{table.name: Layout((table.key,), "report_day", key_fixes_day=True) for table in USAGE_TABLES},
     "audit_events": Layout(("event_key",), "event_day", "event_at", sorted_by="action"),
     "audit_event_copies": Layout(COPY_ORDER, "normalized_day", "normalized_at", key_fixes_day=True),
     "audit_first_copies": Layout(("event_key",), "event_day", "event_at"),
     "assistant_exchanges": Layout(("platform_request_id",), "first_seen_day", "first_seen_at"),
     "webhook_receipts": Layout((), "received_day", "received_hour"),
-    **dict.fromkeys(QUARANTINES, Layout(("quarantine_id",), "quarantine_day", "quarantined_at")),
+    "quarantined_events": _BY_QUARANTINE_DAY,
+    "quarantined_records": _BY_QUARANTINE_DAY,
+    "quarantined_audit_records": Layout(("quarantine_id",), "normalized_day", "normalized_at", key_fixes_day=True),
     # Collections and snapshots
     "report_tasks": Layout(TASK, "collection_date", key_fixes_day=True),
     **dict.fromkeys(("identity_users", "identity_licenses"), Layout(ENTRY, "snapshot_date", key_fixes_day=True)),
@@ -71,6 +77,7 @@ LAYOUTS = {
     "workflow_runs_current": _by_month("created_at", "workflow_run_id"),
     "dim_repository": Layout(("repository_id",)),
     "dim_actor": Layout(("actor_id",)),
+    **dict.fromkeys(("repository_sightings", "actor_sightings"), Layout(day="event_day")),
     # Gold
     **dict.fromkeys(DAILY_GOLD, Layout(day="event_day")),
     "audit_activity_hourly": Layout(day="event_day", day_of="event_hour"),
@@ -86,20 +93,20 @@ class Warehouse:
         self.path = str(path).rstrip("/")
         self.quarantine_path = str(quarantine_path or f"{self.path}/quarantine").rstrip("/")
         self._tables: dict[str, Table] = {}
-        self._leases: set[str] = set()
+        self._leases: dict[str, Callable[[], None]] = {}
 
     def table(self, name: str) -> Table:
         """One of the tables in :data:`LAYOUTS`, whether or not it has been written yet."""
         if name not in self._tables:
             location = self.quarantine_path if name in QUARANTINES else self.path
-            self._tables[name] = Table(self.spark, f"{location}/{name}", LAYOUTS[name])
+            self._tables[name] = Table(self.spark, f"{location}/{name}", LAYOUTS[name], self._check_leases)
         return self._tables[name]
 
-    def read(self, name: str, days: DayRange | None = None) -> DataFrame:
+    def read(self, name: str, days: Folders = None) -> DataFrame:
         """A table's rows, or those in the folders of ``days``, without a column that only names folders."""
         table = self.table(name)
-        if days and table.layout.day:
-            rows = table.read_days(day.replace(day=1) if table.layout.monthly else day for day in days)
+        if days is not None and table.layout.day:
+            rows = table.read_days(as_date(day).replace(day=1) if table.layout.monthly else day for day in days)
         else:
             rows = table.read()
         return rows.drop(table.layout.day) if table.layout.day_of else rows
@@ -108,7 +115,7 @@ class Warehouse:
         """The table of a job's counts per run."""
         name = f"runs/{job}"
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.path}/{name}", _RUN_LOG)
+            self._tables[name] = Table(self.spark, f"{self.path}/{name}", _RUN_LOG, self._check_leases)
         return self._tables[name]
 
     def record(self, job: str, run: Run, counts: DataFrame) -> None:
@@ -131,23 +138,34 @@ class Warehouse:
         if group in self._leases:
             yield
             return
-        with single_writer(self.spark, self.path, group):
-            self._leases.add(group)
+        with single_writer(self.spark, self.path, group) as check:
+            self._leases[group] = check
             try:
                 yield
             finally:
-                self._leases.remove(group)
+                del self._leases[group]
+
+    def _check_leases(self) -> None:
+        for check in list(self._leases.values()):
+            check()
+
+
+def as_next_load(rows: DataFrame, index: Table, run: Run) -> DataFrame:
+    """Number rows after the version of ``index`` that their load publishes. Derived tables note how far they are."""
+    return rows.withColumns({"load_number": F.lit(index.version().number + 1), "loaded_at": F.lit(run.at)})
 
 
 class StoredSilver:
     """Silver as the jobs have stored it. With ``days``, only the folders of those days are read.
 
-    These are days of receipt for webhooks, of the event for audit, and of the report for usage.
+    These are days of receipt for webhooks, of the event for audit, and of the report for usage. Audit events may
+    have ``audit_days`` of their own.
     """
 
-    def __init__(self, warehouse: Warehouse, days: DayRange | None = None):
+    def __init__(self, warehouse: Warehouse, days: Folders = None, audit_days: Folders = None):
         self._warehouse = warehouse
         self._days = days
+        self._audit_days = days if audit_days is None else audit_days
 
     def events(self, *columns: Field | str, types: Sequence[str] = ()) -> DataFrame:
         return self._select("events", (*CORE_COLUMNS, *columns), "event_type", types)
@@ -170,7 +188,7 @@ class StoredSilver:
         return self._warehouse.read(table.name, self._days).select("report_day", *columns)
 
     def _select(self, name: str, columns: Sequence[Field | str], kind: str, kinds: Sequence[str]) -> DataFrame:
-        rows = self._warehouse.read(name, self._days)
+        rows = self._warehouse.read(name, self._audit_days if name == "audit_events" else self._days)
         if kinds:
             rows = rows.where(one_of(kind, kinds))
         return extract(rows, fields_in(columns)).select(*names(columns))

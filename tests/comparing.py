@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -77,10 +78,14 @@ def _comparable(name: str, value):
     if isinstance(value, (list, dict)):
         return json.dumps(value, sort_keys=True)
     if isinstance(value, str) and name.endswith("_json"):
-        return json.dumps(json.loads(value, parse_int=float), sort_keys=True)
+        return json.dumps(json.loads(value, parse_int=_exact, parse_float=_exact), sort_keys=True)
     return _naive(value)
 
 
+def _exact(number: str) -> dict:
+    return {"ratio": Decimal(number).as_integer_ratio()}
+
+
 def _naive(value):
     is_aware = isinstance(value, datetime) and value.tzinfo
     return value.astimezone(timezone.utc).replace(tzinfo=None) if is_aware else value

@@ -246,3 +246,32 @@ def _plain_events(objects: list[dict]):
 
 def _string(value) -> str | None:
     return value if isinstance(value, str) else None
+
+
+def test_an_empty_file_is_quarantined_once(spark, warehouse, tmp_path):
+    (tmp_path / "raw" / "a b+c").mkdir(parents=True)
+    (tmp_path / "raw" / "a b+c" / "empty.json.log.gz").touch()
+    (tmp_path / "raw" / "a b+c" / "sound.json.log.gz").write_bytes(gzip.compress(b"[]"))
+    bronze = AuditBronze(warehouse, str(tmp_path / "bronze"), str(tmp_path / "refused"))
+    assert values_of(bronze.run(tmp_path / "raw"), "sum(objects_processed)", "sum(objects_quarantined)") == [(2, 1)]
+
+    (tmp_path / "raw" / "later.json.log.gz").touch()
+    bronze.refuse_empty_files(tmp_path / "raw")
+    assert values_of(AUDIT_QUARANTINE.read(spark, bronze.quarantine_path), "source_object_key", "reason") == [
+        ("a b+c/empty.json.log.gz", "invalid_gzip_or_json"), ("later.json.log.gz", "invalid_gzip_or_json")
+    ]
+
+
+def test_a_huge_number_stays_as_written_and_spares_its_siblings(spark):
+    events = [f'{{"@timestamp":{NOON},"size":[{size}]}}' for size in ("1e999", "9" * 900, "1", "9" * 5000)]
+    outcomes = normalize.normalize(frame(spark, "audit_objects", [audit_object("a", " ".join(events))]), Run.start().at)
+    assert values_of(normalize.sound_records(outcomes), "raw_payload") == sorted(events[:3])
+    # Spark parses no number of over 1000 digits, so that record alone is refused.
+    assert values_of(outcomes.where("reason IS NOT NULL"), "source_record_index") == [3]
+
+
+def test_the_newest_raw_event_is_listed_however_large_its_file(spark, tmp_path):
+    event = json.dumps({"@timestamp": NOON, "_document_id": "a", "action": "repo.create"})
+    export = write_export(tmp_path, audit_objects=[audit_object("large", (" " * 2**20 + "\n") * 101 + event)])
+    assert values_of(queries.recent_raw_audit_events(spark, export), "action", "line_number") == [("repo.create", 102)]
+    assert queries.raw_audit_action_counts(spark, export).isEmpty()

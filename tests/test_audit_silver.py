@@ -59,11 +59,37 @@ def test_batches_crashes_and_reruns_end_like_one_merge(spark, warehouse, tmp_pat
     counts = audit_silver.load(AUDIT.read(spark, tmp_path / "bronze"), at_once, Run.start())
     measures = ("source_rows", "rows_without_action", "canonical_events", "conflicting_events")
     assert values_of(counts, *measures) == [(7, 1, 2, 1)]
-    stamps = ("processing_run_id", "merged_at", "quarantined_at")
+    stamps = ("processing_run_id", "merged_at", "quarantined_at", "load_number", "loaded_at")
     for table in ("audit_events", "audit_event_copies", "quarantined_audit_records"):
         assert_same_rows(warehouse.read(table).drop(*stamps), at_once.read(table).drop(*stamps))
 
 
+def test_a_kept_event_is_flagged_but_never_withdrawn_or_replaced(spark, warehouse, tmp_path):
+    def drain() -> None:
+        records = AUDIT.stream(spark, tmp_path / "bronze")
+        streams.load_silver(records, warehouse, tmp_path / "progress", keep_stored=True)
+
+    sunday, monday = "06-07 23:59", "06-08 00:00"
+    first = [audit_record(name, sunday, actor="first") for name in ("again", "changed", "disputed")]
+    land(tmp_path / "bronze", BRONZE, *first, audit_record("disputed", sunday, "[]"))
+    later = [audit_record(name, monday, "[]", actor="later") for name in ("changed", "disputed")]
+    land(tmp_path / "bronze", BRONZE, *later, *(audit_record("again", monday, action=name) for name in ("a", "")))
+    with crash_before_publishing("audit_silver"):
+        drain()
+    drain()
+
+    assert values_of(warehouse.read("audit_events"), "event_key", "actor_login", "copies", "integrity_conflict") == [
+        ("again", "first", 2, False), ("changed", "first", 2, True), ("disputed", "later", 3, True)
+    ]
+    assert values_of(warehouse.read("quarantined_audit_records"), "event_key", "reason") == [
+        ("again", "missing_action"), ("changed", "conflicting_canonical_payload"),
+        ("disputed", "conflicting_payload_hash"), ("disputed", "conflicting_payload_hash"),
+    ]
+    assert list(dict(values_of(warehouse.recorded(audit_silver.JOB), "processing_run_id", "source_rows")).values()) == [
+        4, 4
+    ]
+
+
 def test_the_first_copy_stays_and_a_raised_flag_too(spark, warehouse, tmp_path):
     batches = [
         [audit_record("flagged", actor_id=1), audit_record("late", "06-02 10:00", actor_id=2)],

@@ -14,7 +14,9 @@ import pytest
 from forgelake.jobs import collection
 from forgelake.queries import usage as queries
 from forgelake.runs import Run
+from forgelake.sources.landed import read_report_archive
 from forgelake.storage.collected import CollectedFolder
+from forgelake.streaming.usage import load_folders
 from tests.builders import at, crash_before_publishing, download, frame, on, sha256, write_export
 from tests.comparing import assert_same_rows, rows_of, values_of
 
@@ -53,6 +55,9 @@ def test_billing_items_fall_back_on_their_response(spark, tmp_path):
         download("billing", "ai_credit", lines(response)[:-3], "09-03"),
         download("billing", "ai_credit", lines({}), "09-04"),
         download("billing", "users", lines(response), "09-05"),
+        download("billing", "ai_credit", lines(response), "09-06", file_index=1),
+        download("billing", "ai_credit", lines({}), "09-07"),
+        download("billing", "ai_credit", None, "09-07", file_index=1, http_status=500),
     ]
     export = write_export(tmp_path, report_downloads=downloads)
     envelopes = queries.billing_collect_run(spark, export)
@@ -64,7 +69,7 @@ def test_billing_items_fall_back_on_their_response(spark, tmp_path):
     assert set(values_of(envelopes, "collection_id", "collected_at")) == {task}
     assert values_of(queries.billing_collect_manifests(spark, export), "day(report_day)", "status", "record_count") == [
         (1, "collected", 3), (2, "http_error", None), (3, "invalid_content", None),
-        (4, "collected", 0), (5, "unsupported", None),
+        (4, "collected", 0), (5, "unsupported", None), (6, "misnumbered_files", None), (7, "http_error", None),
     ]
 
 
@@ -86,11 +91,12 @@ def test_usage_ids_come_from_aliases_or_nested_objects(spark, tmp_path):
         {"user_id": None, "userId": "7", "login": " a", "org": "o", "team_id": 3, "team": {"id": 9}},
         {"user_id": 0, "userId": 7, "user_login": "", "user": {"id": "8", "login": "b"}, "team_id": 0, "team": "t"},
         {"user_id": "none", "user": {"id": 8}, "organization": {"login": "p"}},
+        {"user_id": 42.0, "team_id": 0.0, "team": {"id": 5}},
     ]
     export = write_export(tmp_path, report_downloads=[download("usage", "users", lines(*records))])
     columns = ("record_index", "user_id", "user_login", "organization_login", "team_id")
     assert values_of(queries.usage_collect_run(spark, export), *columns) == [
-        (0, 7, " a", "o", 3), (1, 8, "b", None, None), (2, None, None, "p", None)
+        (0, 7, " a", "o", 3), (1, 8, "b", None, None), (2, None, None, "p", None), (3, 42, None, None, 5)
     ]
 
 
@@ -146,6 +152,40 @@ def test_a_retry_replaces_only_its_own_output(spark, warehouse, tmp_path):
     assert len(list(Path(bronze.path).glob("year=2026/month=09/day=04/report_type=users/output=acme_*/*.json"))) == 1
 
 
+def test_the_incremental_load_takes_only_published_outputs(spark, warehouse, tmp_path):
+    def collect(report: str, *users: int) -> None:
+        content = lines(*({"user_id": user} for user in users))
+        downloads = frame(spark, "report_downloads", [download("usage", "users", content, report)])
+        collection.collect(downloads, CollectedFolder(spark, tmp_path / "usage", "usage"), warehouse, Run.start())
+
+    def loaded() -> list[int]:
+        load_folders(tmp_path / "billing", tmp_path / "usage", warehouse, tmp_path / "progress")
+        return values_of(warehouse.read("user_usage_daily"), "user_id")
+
+    collect("09-01", 1, 2)
+    collect("09-01", 1)
+    with crash_before_publishing("_manifests"):
+        collect("09-02", 3, 4)
+    assert loaded() == [1]
+    collect("09-02", 3)
+    assert loaded() == loaded() == [1, 3]
+    assert values_of(warehouse.recorded("usage_silver"), "usage_source_rows") == [1, 1]
+
+
+def test_files_without_distinct_numbers_never_double_a_line(spark, warehouse, tmp_path):
+    task = "enterprise_slug=acme/source=usage/report_type=users/report_day=2026-09-02/collection_date=2026-09-14"
+    (tmp_path / "archive" / task).mkdir(parents=True)
+    for user, name in enumerate(["part-a.json", "part-b.json", "part-2.json", "part-10.json"]):
+        (tmp_path / "archive" / task / name).write_bytes(lines({"user_id": 10 + user}))
+    twins = frame(spark, "report_downloads", [download("usage", "users", lines({"user_id": n})) for n in (1, 2)])
+
+    bronze = CollectedFolder(spark, tmp_path / "bronze", "usage")
+    downloads = read_report_archive(spark, tmp_path / "archive").unionByName(twins)
+    collection.collect(downloads, bronze, warehouse, Run.start())
+    assert values_of(bronze.read(), "record_index", "user_id") == list(enumerate(range(10, 14)))
+    assert values_of(bronze.manifests.read(), "status") == ["collected", "misnumbered_files"]
+
+
 def test_the_grid_shows_what_has_not_landed(spark, tmp_path):
     downloads = [
         download("usage", "users", b"x", "09-04"),

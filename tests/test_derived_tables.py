@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 
 from forgelake.days import DayRange
-from forgelake.jobs import audit_silver, gold, quality, usage_silver, webhook_silver
+from forgelake.jobs import audit_silver, following, gold, quality, usage_silver, webhook_silver
 from forgelake.operators.rules import QualityGateError
 from forgelake.plans import correlation
 from forgelake.plans.usage.tables import SOURCES
@@ -75,7 +75,7 @@ def test_gold_that_follows_changes_equals_a_full_rebuild(spark, warehouse, tmp_p
         ]
         land(tmp_path / "bronze", "audit_records", *rows)
         records = AUDIT.stream(spark, tmp_path / "bronze")
-        streams.load_and_refresh_gold(records, warehouse, tmp_path / "progress", tmp_path / "classes")
+        streams.load_silver(records, warehouse, tmp_path / "progress", classes_path=tmp_path / "classes")
 
     access = {"classification_version": 1, "action": "repo.access", "risk_category": "r", "governance_class": "access"}
     land(tmp_path / "classes", "action_classes", access)
@@ -85,9 +85,9 @@ def test_gold_that_follows_changes_equals_a_full_rebuild(spark, warehouse, tmp_p
 
     assert unaffected in warehouse.table("git_activity_daily").version().segments
     assert values_of(warehouse.read("privileged_changes_daily"), "event_day") == [on("06-02")]
-    for name in gold.FOLLOWERS["audit_events"]:
-        rebuilt = Inputs(spark, {"action_classes": tmp_path / "classes"}, warehouse).report(name)
-        assert_same_rows(warehouse.read(name), rebuilt)
+    for name in following.AUDIT_GOLD:
+        paths = {"action_classes": tmp_path / "classes", "audit_records": tmp_path / "bronze"}
+        assert_same_rows(warehouse.read(name), Inputs(spark, paths, warehouse).report(name))
 
 
 def test_an_older_state_that_arrives_late_replaces_nothing(spark, warehouse):

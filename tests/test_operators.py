@@ -12,7 +12,6 @@ from forgelake.operators.components import connected_components
 from forgelake.operators.grouping import earliest_by, latest_by
 from forgelake.operators.merge import merge, not_older
 from forgelake.operators.numbering import number_rows, total_before
-from forgelake.operators.spreading import on_all_cores
 from forgelake.storage.staging import staging
 from tests.builders import at, table_of
 from tests.comparing import values_of
@@ -34,18 +33,9 @@ def test_merge_inserts_and_replaces_where_the_guard_allows(spark):
     assert guarded == {None: "new", 1: "old", 2: "new", 3: "old", 4: "old", 9: "new"}
 
 
-@pytest.mark.parametrize("words", [1, joins.BITMAP_WORDS])
-def test_key_bitmaps_lose_no_match_even_when_full(spark, monkeypatch, words):
-    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
-    rows, keys = spark.range(3000), spark.range(0, 6000, 7)
-    assert values_of(joins.among(rows, keys, ["id"])) == list(range(0, 3000, 7))
-    passed = joins.possibly_among(rows, "id", keys).count()
-    assert passed == 3000 if words == 1 else passed < 450
-
-
-def test_rivals_of_wanted_rows_stay_and_unrelated_rows_go(spark):
-    rows = table_of(spark, "id int, kind string", (1, "a"), (1, "b"), (1, None), (2, "a"), (3, "b"), (3, "b"))
-    assert values_of(joins.with_rivals(rows, "id", "kind = 'a'")) == [(1, None), (1, "a"), (1, "b"), (2, "a")]
+def test_rows_are_found_once_among_repeated_and_null_keys(spark):
+    rows, keys = table_of(spark, "id int", 1, 1, 2, None), table_of(spark, "id int", 1, 1, 3, None)
+    assert values_of(joins.among(rows, keys, ["id"])) == [None, 1, 1]
 
 
 def test_rows_are_numbered_consecutively_across_partitions(spark):
@@ -62,13 +52,6 @@ def test_running_totals_carry_over_from_block_to_block(spark):
     assert dict(values_of(rows, "index", "before")) == {0: 0, 1: 1, 2: 1, 3: 11, 9: 111, 4: 0, 7: 7}
 
 
-def test_only_small_inputs_are_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    small, large = spark.range(10**5 * cores, numPartitions=1), spark.range(10**10)
-    assert on_all_cores(small).rdd.getNumPartitions() == cores
-    assert on_all_cores(large) is large
-
-
 @pytest.fixture
 def small_arrow_batches(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")

@@ -17,6 +17,7 @@ from tests.comparing import rows_of, values_of
 NOON = at("06-01 12:00")
 CONVERSIONS = {
     "text": {'" a b "': "a b", '"  "': None, '"\\tü"': "\tü", "12": "12", "false": "false", "null": None},
+    "lower_text": {"12345678.50": "12345678.50", "-1E+5": "-1e+5", '"1.50"': "1.50", '"A \\" 2.0"': 'a " 2.0'},
     "string_only": {'" a "': " a ", "12": None, '{"a":1}': None},
     "bigint": {
         "0": 0,
@@ -38,11 +39,18 @@ CONVERSIONS = {
         str(millis("06-01 12:00") // 1000): NOON,
         f'"{millis("06-01 12:00") + 123}"': at("06-01 12:00:00.123"),
         f"{millis('06-01 12:00') // 1000}.125": at("06-01 12:00:00.125"),
+        '"20260601T120000Z"': NOON,
+        '"20260601T1400+0200"': NOON,
+        '"2026-06-01T14+02"': NOON,
+        '"2026-06-01T12:00:00,5Z"': at("06-01 12:00:00.500"),
+        '"2026-06-01T12:00:00 PST"': None,
+        '"2026-02-30T12:00:00Z"': None,
         '"soon"': None,
         '"12:00"': None,
         "1e18": None,
     },
     "text_list": {'[" a", null, "a"]': [" a", None, "a"], "[]": [], '"a"': None, "{}": None},
+    "string_list": {'["a", 7, true, {"x": 1}, null, "7"]': ["a", "7"], '"a"': None},
     "list_length": {'[{"a": [1, 2]}, null]': 2, "[]": 0, "3": None},
     "json_text": {'{"b": 0, "a": []}': '{"b":0,"a":[]}', "0": "0", "false": "false", '"[x]"': '"[x]"', "null": None},
 }
@@ -98,6 +106,11 @@ def test_a_sub_document_can_be_kept_and_read_at_once(spark):
     assert values_of(found, "total", "review") == [(None, '"{\\"total\\":1}"'), (0, '{"total":0}')]
 
 
+def test_a_sub_document_keeps_the_digits_of_long_numbers(spark):
+    found = extract(documents(spark, '{"own": {"n": [1234567890.123456789012]}}'), [kinds.json_text("own")])
+    assert values_of(found, "own") == ['{"n":[1234567890.123456789012]}']
+
+
 def test_lists_explode_with_positions_and_non_lists_give_nothing(spark):
     rows = documents(spark, '{"l": [{"id": "1"}, null, 5, {"id": 1}]}', '{"l": []}', '{"l": {"id": 1}}', "{}")
     elements = explode_list(extract(rows, [kinds.text_list("l")]), "l", [kinds.bigint("id")])

@@ -11,7 +11,8 @@ import pytest
 
 from forgelake.session import work_folder
 from forgelake.storage import upkeep
-from forgelake.storage.lease import WriterActiveError, single_writer
+from forgelake.storage.files import Folder
+from forgelake.storage.lease import LeaseLostError, WriterActiveError, single_writer
 from forgelake.storage.staging import staging
 from forgelake.storage.table import ConcurrentWriteError, Layout, SchemaMismatchError, Table, write_in_order
 from tests.builders import Crash, at, crash_before_publishing, on, table_of
@@ -43,7 +44,7 @@ def test_upsert_moves_keys_between_days_and_leaves_other_days_alone(spark, table
         (1, on("06-03"), "moved"), (2, on("06-02"), "b"), (3, on("06-03"), "dated"), (4, None, "new")
     ]
     assert files_of(table, "06-02") == untouched
-    assert values_of(before, "value") == values_of(table.read(1), "value") == ["a", "b", "c"]
+    assert values_of(before, "value") == ["a", "b", "c"]
     assert Table.open(spark, table.path).layout == LAYOUT
 
 
@@ -65,12 +66,6 @@ def test_replacing_days_empties_those_without_rows(spark, table):
     assert table.read().isEmpty()
 
 
-def test_changes_leave_out_rows_that_were_only_rewritten(spark, table):
-    earlier = table.version()
-    table.upsert(table_of(spark, SCHEMA, (1, at("06-01"), "a"), (2, at("06-05"), "b")))
-    assert values_of(table.changes_since(earlier, ["id", "day"])) == [(2, on("06-02")), (2, on("06-05"))]
-
-
 def test_the_slower_of_two_writers_fails_and_changes_nothing(spark, table):
     base = table.version()
     table.append(table_of(spark, SCHEMA, (4, None, "d")))
@@ -114,26 +109,34 @@ def test_a_large_day_is_compacted_into_several_files(spark, tmp_path):
     assert values_of(upkeep.compact(table, target_bytes=128 * 1024)) == [(None, after, after)]
 
 
-def test_expiry_keeps_the_rollback_window_and_removes_only_its_own_orphans(spark, table):
-    later_run = Table(spark, table.path, LAYOUT)
-    for value in ("second", "third", "fourth"):
-        later_run.upsert(table_of(spark, SCHEMA, (1, at("06-01"), value)))
+def test_a_compaction_beside_a_load_loses_no_row(spark, table):
+    for number in range(10, 15):
+        table.append(table_of(spark, SCHEMA, (number, at("06-01"), "small")))
+    with table.unpublished() as held:
+        upkeep.compact(table)
+    Table(spark, table.path, LAYOUT).upsert(table_of(spark, SCHEMA, (1, at("06-01"), "loaded"), (4, None, "loaded")))
+    with pytest.raises(ConcurrentWriteError):
+        held[0]()
+    with single_writer(spark, table.path, "versions"), pytest.raises(ConcurrentWriteError):
+        upkeep.compact(table)
+
+    assert values_of(upkeep.compact(table, days=upkeep.crowded_days(table))) == [(on("06-01"), 6, 1)]
+    assert values_of(table.read(), "value") == ["b", "c", "loaded", "loaded", *["small"] * 5]
+
+
+def test_replaced_files_expire_after_the_retention_and_none_is_deleted(spark, table):
+    for value in ("second", "third"):
+        table.upsert(table_of(spark, SCHEMA, (1, at("06-01"), value)))
     on_disk = files_on_disk(table)
-    assert set(values_of(upkeep.expire_versions(later_run), "state")) == {"current", "rollback"}
+    for retention, state in ((timedelta(days=7), "retained"), (timedelta(0), "expired")):
+        report = upkeep.expired_files(table, retention, longest_write=timedelta(0))
+        assert values_of(report.where("day = '2026-06-01'"), "state") == ["current", state, state]
     assert files_on_disk(table) == on_disk
 
-    report = upkeep.expire_versions(later_run, timedelta(0), keep_last=2, longest_write=timedelta(0))
-    assert values_of(report.where("day = '2026-06-01'"), "state") == ["current", "orphan", "removed", "rollback"]
-    assert len(on_disk - files_on_disk(table)) == 1
-    with pytest.raises(ValueError, match="expired"):
-        table.read(2)
-    upkeep.roll_back(table, 3)
-    assert values_of(table.read(), "value") == ["b", "c", "third"]
-
 
 def test_files_of_a_write_in_progress_are_no_orphans(spark, table):
     Table(spark, table.path, LAYOUT).write_segments(table.read())
-    assert set(values_of(upkeep.expire_versions(table, timedelta(0)), "state")) == {"current", "recent"}
+    assert set(values_of(upkeep.expired_files(table, timedelta(0)), "state")) == {"current", "recent"}
 
 
 def test_a_lease_is_renewed_while_held_and_free_afterwards(spark, tmp_path):
@@ -146,6 +149,16 @@ def test_a_lease_is_renewed_while_held_and_free_afterwards(spark, tmp_path):
         pass
 
 
+def test_a_writer_whose_lease_has_lapsed_publishes_nothing(spark, table, monkeypatch):
+    with single_writer(spark, table.path, "job", seconds=0.5) as check:
+        with monkeypatch.context() as stalled:
+            stalled.setattr(Folder, "publish_json", lambda *_: time.sleep(0.6))
+            time.sleep(1)
+        with pytest.raises(LeaseLostError):
+            Table(spark, table.path, LAYOUT, check).append(table.read())
+    assert table.read().count() == 3
+
+
 def test_staged_tables_live_in_the_shared_folder_until_the_block_ends(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())

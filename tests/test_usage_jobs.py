@@ -11,11 +11,11 @@ import pytest
 from forgelake.jobs import usage_silver
 from forgelake.plans.usage import records
 from forgelake.plans.usage.tables import USAGE_TABLES, USERS
-from forgelake.runs import Run
+from forgelake.queries.usage import usage_silver_incremental
 from forgelake.sources.bronze import ENVELOPES
 from forgelake.storage.table import SchemaMismatchError
 from forgelake.streaming import usage as streams
-from tests.builders import at, crash_before_publishing, envelope, frame, land, silver
+from tests.builders import at, crash_before_publishing, envelope, frame, land, silver, write_export
 from tests.comparing import rows_of, values_of
 
 BILLING, USAGE = "billing_envelopes", "usage_envelopes"
@@ -87,7 +87,7 @@ def test_a_run_keeps_the_newest_collection_and_a_second_changes_nothing(warehous
     assert all(warehouse.read(table.name).isEmpty() for table in USAGE_TABLES if table.source == "usage")
 
 
-def test_a_backlog_ends_like_weekly_runs_taken_one_by_one(spark, warehouse):
+def test_a_backlog_ends_like_weekly_runs_taken_one_by_one(spark, tmp_path):
     chance, weeks = random.Random(3), [at("09-06 23:00"), at("09-07"), at("09-14"), at("09-27")]
     rows = [
         user(user_id, chance.choice(["09-05", "09-06"]), copy=copy)
@@ -104,11 +104,8 @@ def test_a_backlog_ends_like_weekly_runs_taken_one_by_one(spark, warehouse):
             if user_id not in expected or _is_fresher(row, expected[user_id]):
                 expected[user_id] = row
 
-    first_week = [row for row in rows if row["object_modified_at"] == weeks[0]]
-    backlog = [row for row in rows if row["object_modified_at"] != weeks[0]]
-    for batch in (first_week, backlog, backlog):
-        usage_silver.load({"usage": frame(spark, USAGE, batch)}, warehouse, Run.start(), per_week=True)
-    assert values_of(warehouse.read(USERS.name), "raw_payload") == sorted(
+    stored = usage_silver_incremental(spark, write_export(tmp_path, usage_envelopes=rows))
+    assert values_of(stored, "raw_payload") == sorted(
         row["raw_payload"] for row in expected.values()
     )
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from forgelake.jobs import webhook_silver
-from forgelake.plans.webhooks import deliveries
+from forgelake.plans.webhooks import activity, deliveries, quality
 from forgelake.plans.webhooks.families import FAMILIES, PUSHES
 from forgelake.runs import Run
 from forgelake.sources.bronze import WEBHOOKS
@@ -155,6 +157,30 @@ def test_a_backlog_ends_like_monthly_runs_even_after_a_crash(spark, warehouse, t
         ]
 
 
+def test_payloads_with_the_same_short_hash_still_conflict(spark, warehouse):
+    # Two payloads forged for the test so that their xxhash64 is equal.
+    rows = [
+        delivery("a", "push", f'{{"ref":"{ref}","size":1,"nonce":"xxxx{nonce}","pad":"zzzzzzzzzzzz"}}')
+        for ref, nonce in (("mainmain", "yyyyyyyy"), ("vvsvqolm", "Hf?:^m^="))
+    ]
+    bronze = frame(spark, BRONZE, rows)
+    assert len(set(values_of(bronze, "xxhash64(raw_payload)"))) == 1
+    assert activity.push_activity_daily(silver(spark, webhook_deliveries=rows)).isEmpty()
+    assert values_of(quality.webhook_count_reconciliation(bronze), "outcome") == ["conflicting_payload_hash"]
+    counts = webhook_silver.load(bronze, warehouse, Run.start())
+    assert values_of(counts, "canonical_rows", "batch_conflicts") == [(0, 2)]
+
+
+def test_a_load_opens_only_the_stored_days_of_the_ids_that_come_again(spark, warehouse):
+    webhook_silver.load(frame(spark, BRONZE, [push("old"), push("again", received="06-02")]), warehouse, Run.start())
+    unneeded = list(Path(warehouse.path).glob("*/data/*/received_day=2026-06-01/*.parquet"))
+    assert len(unneeded) == 2
+    for file in unneeded:
+        file.write_text("made unreadable by the test")
+    webhook_silver.load(frame(spark, BRONZE, [push("new"), push("again", received="06-03")]), warehouse, Run.start())
+    assert values_of(warehouse.read("push_events", ["2026-06-02", "2026-06-03"]), "received_at") == [at("06-03")]
+
+
 def test_only_one_job_writes_at_a_time(spark, warehouse):
     with warehouse.writer(webhook_silver.JOB), pytest.raises(WriterActiveError):
         webhook_silver.load(frame(spark, BRONZE, []), Warehouse(spark, warehouse.path), Run.start())

@@ -10,7 +10,6 @@ import pytest
 from forgelake.days import DayRange
 from forgelake.operators.rules import QualityGateError
 from forgelake.sources.bronze import WEBHOOK_REQUESTS, WEBHOOKS
-from forgelake.storage import upkeep
 from forgelake.streaming import webhooks as streams
 from tests.builders import at, crash_before_publishing, delivery, land, millis, on, push
 from tests.comparing import values_of
@@ -84,14 +83,15 @@ def test_the_chain_refreshes_only_changed_days_and_stops_at_the_gate(spark, ware
     chain()
     (unchanged,) = gold.version().segments_of([on("06-02")])
 
-    sound = events.version().number
+    sound = set(events.version().segments)
     events.append(events.read().where("delivery_id = 'stays'"))
+    doubled = set(events.version().segments) - sound
     land(tmp_path / "bronze", BRONZE, push("moves", received="07-01"), push("new", received="07-01"))
     with pytest.raises(QualityGateError):
         chain()
     assert gold_rows() == [(on("06-01"), 1, 1), (on("06-02"), 1, 1)]
 
-    upkeep.roll_back(events, sound)
+    events.publish(events.version(), dropped=doubled)
     chain()
     assert gold_rows() == [(on("06-02"), 1, 1), (on("07-01"), 2, 1)]
     assert values_of(warehouse.read("repository_activity_daily"), "day(event_day)", "pushes") == [(1, 2), (2, 1)]
