@@ -64,65 +64,89 @@ CUSTOMIZATIONS = {
 }
 PERIODS = ("daily", "weekly", "monthly")
 
-# The groups of users that an enterprise report counts for each period.
-_AUDIENCES = (
-    "active",
-    "active_assistant_cloud_agent",
-    "active_assistant_code_review",
-    "passive_assistant_code_review",
-    "active_cli",
-    "active_assistant_app",
-    "active_vscode_agent",
+_ACTIVE_USERS = (
+    "daily_active_users", "weekly_active_users", "monthly_active_users",
+    "daily_active_assistant_cloud_agent_users",
+    "weekly_active_assistant_cloud_agent_users",
+    "monthly_active_assistant_cloud_agent_users",
+    "daily_active_assistant_code_review_users",
+    "weekly_active_assistant_code_review_users",
+    "monthly_active_assistant_code_review_users",
+    "daily_passive_assistant_code_review_users",
+    "weekly_passive_assistant_code_review_users",
+    "monthly_passive_assistant_code_review_users",
+    "daily_active_cli_users", "weekly_active_cli_users", "monthly_active_cli_users",
+    "daily_active_assistant_app_users", "weekly_active_assistant_app_users", "monthly_active_assistant_app_users",
+    "daily_active_vscode_agent_users", "weekly_active_vscode_agent_users", "monthly_active_vscode_agent_users",
+    "monthly_active_chat_users",
+    "monthly_active_agent_users",
 )
 _ACTIVITY = (
     bigint("user_initiated_interaction_count"),
     bigint("code_generation_activity_count"),
     bigint("code_acceptance_activity_count"),
-    *(bigint(f"loc_{change}_sum") for change in ("suggested_to_add", "suggested_to_delete", "added", "deleted")),
+    *map(bigint, ("loc_suggested_to_add_sum", "loc_suggested_to_delete_sum", "loc_added_sum", "loc_deleted_sum")),
 )
-
-
-def _surface(name: str) -> tuple[Field, ...]:
-    return nested(
-        f"totals_by_{name}",
-        *(bigint(f"{name}_{count}", count) for count in ("session_count", "request_count", "prompt_count")),
-        *(bigint(f"{name}_{total}", f"token_usage.{total}") for total in ("output_tokens_sum", "prompt_tokens_sum")),
-        double(f"{name}_avg_tokens_per_request", "token_usage.avg_tokens_per_request"),
-    )
-
-
 _SURFACES = (
-    *_surface("cli"),
-    *_surface("assistant_app"),
+    *nested(
+        "totals_by_cli",
+        bigint("cli_session_count", "session_count"),
+        bigint("cli_request_count", "request_count"),
+        bigint("cli_prompt_count", "prompt_count"),
+        bigint("cli_output_tokens_sum", "token_usage.output_tokens_sum"),
+        bigint("cli_prompt_tokens_sum", "token_usage.prompt_tokens_sum"),
+        double("cli_avg_tokens_per_request", "token_usage.avg_tokens_per_request"),
+    ),
+    *nested(
+        "totals_by_assistant_app",
+        bigint("assistant_app_session_count", "session_count"),
+        bigint("assistant_app_request_count", "request_count"),
+        bigint("assistant_app_prompt_count", "prompt_count"),
+        bigint("assistant_app_output_tokens_sum", "token_usage.output_tokens_sum"),
+        bigint("assistant_app_prompt_tokens_sum", "token_usage.prompt_tokens_sum"),
+        double("assistant_app_avg_tokens_per_request", "token_usage.avg_tokens_per_request"),
+    ),
     bigint("vscode_agent_session_count", "totals_by_vscode_agent.session_count"),
     bigint("vscode_agent_total_user_messages", "totals_by_vscode_agent.total_user_messages"),
 )
 _PULL_REQUESTS = nested(
     "pull_requests",
-    *(bigint(f"pull_requests_{step}", f"total_{step}") for step in ("created", "reviewed", "merged")),
+    bigint("pull_requests_created", "total_created"),
+    bigint("pull_requests_reviewed", "total_reviewed"),
+    bigint("pull_requests_merged", "total_merged"),
     double("median_minutes_to_merge"),
-    *(bigint(f"pull_request_{count}", f"total_{count}") for count in ("suggestions", "applied_suggestions")),
-    *(
-        bigint(f"pull_requests_{step}_by_assistant", f"total_{step}_by_assistant")
-        for step in ("created", "reviewed", "merged_created", "merged_reviewed")
-    ),
-    *(double(f"median_minutes_to_merge_assistant_{role}") for role in ("authored", "reviewed")),
-    *(bigint(count, f"total_{count}") for count in ("assistant_suggestions", "assistant_applied_suggestions")),
+    bigint("pull_request_suggestions", "total_suggestions"),
+    bigint("pull_request_applied_suggestions", "total_applied_suggestions"),
+    bigint("pull_requests_created_by_assistant", "total_created_by_assistant"),
+    bigint("pull_requests_reviewed_by_assistant", "total_reviewed_by_assistant"),
+    bigint("pull_requests_merged_created_by_assistant", "total_merged_created_by_assistant"),
+    bigint("pull_requests_merged_reviewed_by_assistant", "total_merged_reviewed_by_assistant"),
+    double("median_minutes_to_merge_assistant_authored"),
+    double("median_minutes_to_merge_assistant_reviewed"),
+    bigint("assistant_suggestions", "total_assistant_suggestions"),
+    bigint("assistant_applied_suggestions", "total_assistant_applied_suggestions"),
     json_text("assistant_suggestions_by_comment_type_json", "assistant_suggestions_by_comment_type"),
 )
 # Open-ended lists stay JSON, so that new clients, models and keys need no change of schema.
 _BREAKDOWNS = (
-    *(
-        json_text(f"totals_by_{name}_json", f"totals_by_{name}")
-        for name in ("client", *CUSTOMIZATIONS, "feature", "ide", "language_feature", "language_model", "model_feature")
-    ),
+    json_text("totals_by_client_json", "totals_by_client"),
+    json_text("totals_by_skill_json", "totals_by_skill"),
+    json_text("totals_by_custom_agent_json", "totals_by_custom_agent"),
+    json_text("totals_by_mcp_json", "totals_by_mcp"),
+    json_text("totals_by_slash_cmd_json", "totals_by_slash_cmd"),
+    json_text("totals_by_plugin_json", "totals_by_plugin"),
+    json_text("totals_by_feature_json", "totals_by_feature"),
+    json_text("totals_by_ide_json", "totals_by_ide"),
+    json_text("totals_by_language_feature_json", "totals_by_language_feature"),
+    json_text("totals_by_language_model_json", "totals_by_language_model"),
+    json_text("totals_by_model_feature_json", "totals_by_model_feature"),
     json_text("totals_by_third_party_agent_json", "totals_by_3rd_party_agent"),
 )
 
 _BILLED_ITEM = ("organization_login", "user_login", "product", "sku", "model", "unit_type")
 BILLED_AMOUNTS = (
     "price_per_unit",
-    *(f"{stage}_{measure}" for stage in ("gross", "discount", "net") for measure in ("quantity", "amount")),
+    "gross_quantity", "gross_amount", "discount_quantity", "discount_amount", "net_quantity", "net_amount",
 )
 
 BILLING = UsageTable(
@@ -148,9 +172,7 @@ ENTERPRISES = UsageTable(
         "enterprise_slug", "enterprise_id",
         bigint("missing_client_telemetry_user_count"),
         bigint("below_usage_metrics_minimum_user_count"),
-        *(bigint(f"{period}_{audience}_users") for audience in _AUDIENCES for period in PERIODS),
-        bigint("monthly_active_chat_users"),
-        bigint("monthly_active_agent_users"),
+        *map(bigint, _ACTIVE_USERS),
         *_ACTIVITY,
         *_SURFACES,
         *_PULL_REQUESTS,
@@ -170,13 +192,12 @@ USERS = UsageTable(
         decimal("ai_credits_used"),
         boolean("client_telemetry_present"),
         json_text("usage_metrics_requirements_json", "usage_metrics_requirements"),
-        *(bigint(f"distinct_{name}_use_count") for name in CUSTOMIZATIONS),
+        *map(bigint, ("distinct_skill_use_count", "distinct_custom_agent_use_count", "distinct_mcp_use_count")),
+        *map(bigint, ("distinct_slash_cmd_use_count", "distinct_plugin_use_count")),
         *_ACTIVITY,
-        *(boolean(f"used_{surface}") for surface in ("agent", "chat", "cli", "vscode_agent")),
-        *(
-            boolean(f"used_assistant_{surface}")
-            for surface in ("app", "cloud_agent", "coding_agent", "code_review_active", "code_review_passive")
-        ),
+        *map(boolean, ("used_agent", "used_chat", "used_cli", "used_vscode_agent")),
+        *map(boolean, ("used_assistant_app", "used_assistant_cloud_agent", "used_assistant_coding_agent")),
+        *map(boolean, ("used_assistant_code_review_active", "used_assistant_code_review_passive")),
         *nested(
             "ai_adoption_phase",
             integer("ai_adoption_phase_number", "phase_number"),
