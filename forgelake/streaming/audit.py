@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from forgelake.days import DayRange, days_in
 from forgelake.jobs import audit_silver, following
 from forgelake.jobs.audit_bronze import AuditBronze
+from forgelake.operators.joins import among
 from forgelake.plans.audit import assistant, events
 from forgelake.plans.audit.normalize import IS_AUDIT_OBJECT
 from forgelake.runs import Run
 from forgelake.storage.files import Folder
+from forgelake.storage.staging import staging
+from forgelake.storage.table import write_in_order
 from forgelake.streaming.runner import drain
 from forgelake.warehouse import Warehouse
 
@@ -88,10 +91,26 @@ def drop_redeliveries(records: DataFrame, output_path: str, checkpoint: str, hor
 def _fold_into(
     warehouse: Warehouse, name: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], checkpoint: str
 ) -> None:
-    """Merge a stream into a table by a ``fold`` per key that ignores order and repeats."""
+    """Merge a stream into a table by a ``fold`` per key that ignores order and repeats.
+
+    The table's index is published first and keeps every day that a key was ever in. Only those days are opened.
+    """
+    table, index = warehouse.table(name), warehouse.table(f"{name}_index")
+    key, day, time = table.layout.key, table.layout.day, table.layout.day_of
 
     def merge(batch: DataFrame, run: Run) -> None:
-        warehouse.table(name).combine(fold(batch), lambda stored, incoming: fold(stored.unionByName(incoming)))
+        with staging(warehouse.spark) as stage:
+            folded = stage(fold(batch))
+            known = folded.limit(0) if table.is_empty() else stage(among(index.read(), folded, key))
+            places = known.selectExpr(*key, f"to_date({time}) AS {day}")
+            if not table.is_empty():
+                folded = stage(fold(table.find(places).drop(day).unionByName(folded)))
+            write_in_order(
+                {
+                    index: lambda: index.append(folded.select(*key, time).subtract(known.select(*key, time))),
+                    table: lambda: table.replace_keys(folded, places),
+                }
+            )
 
     with warehouse.writer(name):
         drain(rows, checkpoint, merge)

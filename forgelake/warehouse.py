@@ -58,7 +58,9 @@ LAYOUTS = {
     "audit_events": Layout(("event_key",), "event_day", "event_at", sorted_by="action"),
     "audit_event_copies": Layout(COPY_ORDER, "normalized_day", "normalized_at", key_fixes_day=True),
     "audit_first_copies": Layout(("event_key",), "event_day", "event_at"),
+    "audit_first_copies_index": _by_month("event_at"),
     "assistant_exchanges": Layout(("platform_request_id",), "first_seen_day", "first_seen_at"),
+    "assistant_exchanges_index": _by_month("first_seen_at"),
     "webhook_receipts": Layout((), "received_day", "received_hour"),
     "quarantined_events": _BY_QUARANTINE_DAY,
     "quarantined_records": _BY_QUARANTINE_DAY,
