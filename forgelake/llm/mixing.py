@@ -171,7 +171,8 @@ def _spans(lined_up: DataFrame, selected: DataFrame, block: int, max_epochs: int
     laps = f"sequence(0, least({max_epochs}, ceil(target / source_size) + 1))"
     copies = lined_up.selectExpr("*", f"explode(transform({laps}, lap -> position + lap * source_size)) AS begin")
     touched = copies.selectExpr("*", f"explode(sequence(begin div {block}, (begin + size - 1) div {block})) AS block")
-    overlaps = touched.join(selected, ["party", "block"]).selectExpr(
+    # Spark takes the exploded seats for as few as their shards, and would broadcast them at any size.
+    overlaps = touched.join(selected.hint("merge"), ["party", "block"]).selectExpr(
         "shard",
         "key",
         "source",
