@@ -57,6 +57,30 @@ def test_webhooks_from_request_to_report(run, tmp_path):
     assert values_of(run("expire --table ~/lake/events"), "state") == ["current"]
 
 
+def test_the_whole_chain_and_its_checks(run, tmp_path):
+    headers = {"content_type": "application/json", "delivery_header": "a", "event_header": "push"}
+    request = {"request_id": 1, "request_time_epoch_ms": millis("06-01"), "body": '{"ref": "main"}', **headers}
+    land(tmp_path / "requests", "webhook_requests", request)
+    event = {"@timestamp": millis("06-01"), "action": "git.clone", "actor_id": 1}
+    save(tmp_path / "raw/a.json.log.gz", gzip.compress(json.dumps(event).encode()))
+    save(tmp_path / "raw/empty.json.log.gz", b"")
+    intake, bronze = "--requests ~/requests --bronze ~/hooks --errors ~/errors", "--webhooks ~/hooks --audit ~/audit"
+
+    run(f"ingest-webhooks {intake} --checkpoint ~/intake")
+    run("normalize-audit --source ~/raw --bronze ~/audit --quarantine ~/bad --warehouse ~/lake --checkpoint ~/files")
+    run(f"stream-lakehouse {bronze} --action-classes ~/none --warehouse ~/lake --checkpoint ~/all --tables dim_actor")
+    run("load-usage --billing ~/none --usage ~/none --warehouse ~/lake")
+
+    assert values_of(run(f"reconcile-webhooks {intake} --warehouse ~/lake"), "silver_rows", "balanced") == [(1, True)]
+    files = run("reconcile-audit --source ~/raw --bronze ~/audit --refused-audit ~/bad --warehouse ~/lake")
+    assert values_of(files, "object_fault", "silver_events") == [(None, 1), ("invalid_gzip_or_json", 0)]
+    assert values_of(run("check-backlog --warehouse ~/lake --refused-audit ~/bad"), "source") == ["audit"]
+    layers = run(f"check-layers {bronze} --warehouse ~/lake")
+    assert values_of(layers, "events", "pending_rows", "p99_lag_seconds >= 0") == [(1, 0, True)] * 4
+    series = run("dashboards --names code --warehouse ~/lake --start 2026-06-01 --end 2026-06-01")
+    assert values_of(series, "measure", "value") == [("force_pushes", 0), ("push_deliveries", 1)]
+
+
 def test_audit_from_gzip_file_to_export(run, tmp_path):
     event = {"@timestamp": millis("06-01"), "_document_id": "a", "action": "git.clone", "actor_id": 1}
     save(tmp_path / "raw/2026/06/01/a.json.log.gz", gzip.compress(json.dumps(event).encode()))
@@ -90,7 +114,7 @@ def test_audit_streams_share_one_bronze_folder(spark, run, tmp_path):
 
     assert spark.read.parquet(str(tmp_path / "passed")).count() == 3
     assert values_of(run("report exchange_latencies --warehouse ~/lake"), "latency_ms") == [2000]
-    statement = "SELECT copies, integrity_conflict FROM audit_events JOIN audit_first_copies USING (event_key)"
+    statement = "SELECT copies, f.integrity_conflict FROM audit_events JOIN audit_first_copies f USING (event_key)"
     assert values_of(run(f"sql '{statement}' --warehouse ~/lake")) == [(2, False)]
     with pytest.raises(QualityGateError):
         run("gate audit --bronze ~/bronze --warehouse ~/lake --thresholds repository_id_present=0.5")

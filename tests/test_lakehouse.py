@@ -17,7 +17,10 @@ from tests.comparing import DuckDB, assert_same_rows, values_of
 
 # With these in place, the SQL of each table runs over the events that a run per month leaves stored.
 STORED_BY_MONTH = """
-CREATE TABLE deliveries AS SELECT *, NULL AS delivery FROM monthly_events;
+CREATE TABLE deliveries AS
+SELECT *,
+    struct_pack(delivery_id, event_type, action, received_at, event_at, organization_id, repository_id) AS delivery
+FROM monthly_events;
 CREATE TABLE audit_events AS
 SELECT *, event_timestamp::DATE AS event_day
 FROM (
@@ -30,16 +33,18 @@ QUALIFY row_number() OVER (PARTITION BY document_id ORDER BY run, recency DESC)
 
 
 def test_monthly_runs_with_a_crash_and_compactions_end_like_a_rebuild(spark, warehouse, sample_dir, tmp_path):
+    data_dir = Path(sample_dir).with_name("sf0.001")
+
     def chain() -> None:
-        streams = (stream_export(spark, sample_dir, table) for table in ("webhook_deliveries", "audit_records"))
-        paths = inputs_of(spark, sample_dir).paths
+        streams = (stream_export(spark, data_dir, table) for table in ("webhook_deliveries", "audit_records"))
+        paths = inputs_of(spark, data_dir).paths
         refresh_lakehouse(*streams, warehouse, tmp_path / "progress", paths, max_small_files=3)
 
     with crash_before_publishing("pull_request_flow_daily"):
         chain()
     chain()
 
-    duckdb, sql = DuckDB(sample_dir), statements()
+    duckdb, sql = DuckDB(data_dir), statements()
     duckdb.rows(Statement(STORED_BY_MONTH, sql["gold_refresh_run"].relations | sql["audit_event_lineage"].relations))
     for name in ALL_TABLES:
         expected = duckdb.rows(sql[name])
