@@ -97,7 +97,7 @@ def train_language_model(
 
 
 def _sample_excerpts(documents: DataFrame, sample_size: int, seed: int) -> pa.Table:
-    labelled = documents.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    labelled = documents.select("doc_id", "text", "lang").where("lang IS NOT NULL").where(F.col("text").rlike(_LETTER))
     counts = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"cannot learn more than {MAX_LANGUAGES} languages")

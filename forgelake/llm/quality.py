@@ -102,8 +102,11 @@ def quartiles(sketch: DataFrame, by: Sequence[str] = GROUP) -> DataFrame:
         f"sum(documents) OVER (PARTITION BY {', '.join(key)} ORDER BY bucket) AS so_far",
         f"sum(documents) OVER (PARTITION BY {', '.join(key)}) AS total",
     )
-    bounds = {f"q{n}": f"{_SMALLEST}D * pow({_GROWTH}D, min(if(4 * so_far >= {n} * total, bucket, NULL)))" for n in (1, 3)}
-    return summarize(ranked, key, documents="sum(documents)", **bounds)
+
+    def quantile(share: float) -> str:
+        return f"{_SMALLEST}D * pow({_GROWTH}D, min(if(so_far >= {share} * total, bucket, NULL)))"
+
+    return summarize(ranked, key, documents="sum(documents)", q1=quantile(0.25), q3=quantile(0.75))
 
 
 def fit_thresholds(

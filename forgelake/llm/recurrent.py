@@ -33,7 +33,8 @@ class ByteNetwork:
 
         inputs = normal(0.1, 2, 3, PADDING + 1, hidden)
         inputs[:, :, PADDING] = 0
-        return cls(inputs, normal(hidden**-0.5, 2, 3, hidden, hidden), normal(0.3, 2, labels, hidden), normal(0, labels))
+        recurrent = normal(hidden**-0.5, 2, 3, hidden, hidden)
+        return cls(inputs, recurrent, normal(0.3, 2, labels, hidden), normal(0, labels))
 
     @property
     def weights(self) -> tuple[np.ndarray, ...]:

@@ -32,7 +32,9 @@ PHRASES = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["
 
 def plain_findings(row: dict) -> dict:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (row["text"] or "").encode().lower().decode())
-    places = [(at, name) for at in range(len(words)) for name, own in PHRASES.items() if words[at : at + len(own)] == own]
+    places = [
+        (at, name) for at in range(len(words)) for name, own in PHRASES.items() if words[at : at + len(own)] == own
+    ]
     return {
         "doc_id": row["doc_id"],
         "n_words": len(words),
@@ -67,7 +69,8 @@ def test_containment_beats_priority_and_priority_settles_other_overlaps(spark):
     rules = [Rule(label, "test", 0.5, (pattern,), pattern) for label, pattern in patterns.items()]
     scanned = scan_licenses(corpus(spark, numbered(["é, A b_c d e"])), rules).selectExpr("inline(detections)")
     assert values_of(scanned, "label", "start", "end", "suppressed") == [
-        ("apart", 5, 6, False), ("early", 3, 5, False), ("inner", 2, 3, True), ("late", 1, 4, True), ("twin", 3, 5, True)
+        ("apart", 5, 6, False), ("early", 3, 5, False), ("inner", 2, 3, True),
+        ("late", 1, 4, True), ("twin", 3, 5, True)
     ]
 
 

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from forgelake.llm.tokens import vocabulary_path
 from tests.comparing import values_of
-from tests.llm.corpus import document, numbered, odd_rows, prose, write_corpus
+from tests.llm.corpus import numbered, odd_rows, prose, write_corpus
 
 
 def test_the_sequences_hold_the_clean_documents_and_nothing_else(spark, tmp_path, monkeypatch):
@@ -22,9 +22,9 @@ def test_the_sequences_hold_the_clean_documents_and_nothing_else(spark, tmp_path
 
     stages = [(name, with_checked_input(step)) for name, step in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
-    clean, passage = [prose(seed, 300) for seed in range(4)], prose(9, 90)
-    texts = [clean[0], clean[1], f"{clean[1]} edited", clean[1], f"{clean[2]}<{passage}", f"{clean[3]}>{passage}", "1 2"]
-    rows = [*numbered(texts, source="scarce"), *odd_rows(), document(7, passage, source="scarce")]
+    clean, passage = [prose(seed, 300) + end for seed, end in enumerate(".!?;")], prose(9, 90)
+    texts = [clean[0], clean[1], f"{clean[1]} edited", clean[1], clean[2] + passage, clean[3] + passage]
+    rows = numbered([*texts, "1 2", passage], source="scarce") + odd_rows()
 
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, rows)).where("doc_id BETWEEN 0 AND 7")
     tokenizer, ids = Tokenizer.from_file(str(vocabulary_path())), {}
