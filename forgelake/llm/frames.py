@@ -18,16 +18,15 @@ from forgelake.storage.staging import Stage, materialize
 
 # Arrays over this much text stay in the processor's cache.
 BATCH_BYTES = 1 << 19
+DOCUMENT_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def document_key() -> Column:
     """A join key that is never null, and that tells different texts apart even under a null or repeated id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-
-
-DOCUMENT_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+    # With the very type that a stored key has, a join needs no cast and its partitioning can be reused.
+    return F.struct("doc_id", F.xxhash64("text")).cast(DOCUMENT_KEY_TYPE)
 
 
 def wrapped(documents: DataFrame) -> DataFrame:
