@@ -8,13 +8,13 @@ task can order a whole corpus, so the windows are first divided such that equal
 2. The other segments are shuffled by anchor. Text that shares anchors is highly repetitive, which is where a
    prefix-free parse is small. Tasks put its windows into suffix order and flag those that equal a neighbour.
 3. The segments of a very common anchor are split over many tasks. Each of these also reports a digest of each of
-   its distinct windows, and a second shuffle finds those that several tasks saw.
+   its distinct windows, and a tree of shuffles with bounded fan-in finds those that several tasks saw.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,7 @@ from forgelake.llm.arrays import (
     rolling_hashes,
     row_sums,
     runs,
+    scramble,
 )
 from forgelake.llm.frames import (
     DOCUMENT_KEY_TYPE,
@@ -53,22 +54,27 @@ _ANCHOR_BATCH_BYTES = 1 << 17
 _SEGMENT_WINDOWS = 1 << 13
 _DIGESTS_PER_BUCKET = 1 << 13
 
-# Spans that are known to repeat have no bucket. Those with one are single windows, to be compared by digest.
-_FINDINGS = f"bucket long, spans array<struct<key: {DOCUMENT_KEY_TYPE}, start: int, end: int, digest: binary>>"
+# Spans that are known to repeat have no bucket. Those with one are single windows of one part of a split anchor.
+_SPAN = f"struct<key: {DOCUMENT_KEY_TYPE}, start: int, end: int, digest: binary, part: bigint>"
+_FINDINGS = f"bucket long, spans array<{_SPAN}>"
 _CUT = "n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = 400, group_bytes: int = 1 << 18) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_bytes: int = 400, group_bytes: int = 1 << 18, fan_in: int = 1024
+) -> DataFrame:
     """Cut every byte that a string of ``min_bytes`` covers which also starts elsewhere, in any document.
 
     Adds the text's ``n_bytes``, the maximal ``removed`` byte ranges, and the ``kept`` bytes, which may end inside a
     character. All occurrences go, the first too, so there are no ties to break. Matches may overlap but never cross
-    documents. About ``group_bytes`` of the text around one anchor are ordered together.
+    documents. About ``group_bytes`` of the text around one anchor are ordered together, and ``fan_in`` such parts
+    are compared at a time.
 
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. A long one is spread over many tasks.
     Repeated rows are copies of each other, and a null or repeated id changes nothing. No documents give no rows.
     """
-    spans = summarize(find_repeats(documents, min_bytes, group_bytes), ["key"], spans="collect_set(struct(start, end))")
+    found = _find_repeats(documents, min_bytes, group_bytes, fan_in)
+    spans = summarize(found, ["key"], spans="collect_set(struct(start, end))")
     joined = wrapped(documents).join(spans.hint("shuffle_hash"), "key", "left")
     cut = joined.select("row", F.inline(F.array(per_text(_cut, _CUT)("row.text", "spans"))))
     added = cut.columns[1:]
@@ -83,10 +89,10 @@ def without_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
     return rewritten.where((F.size("removed") == 0) | F.col("row.text").rlike(r"\S")).select("row.*")
 
 
-def find_repeats(documents: DataFrame, min_bytes: int = 400, group_bytes: int = 1 << 18) -> DataFrame:
+def _find_repeats(documents: DataFrame, min_bytes: int, group_bytes: int, fan_in: int) -> DataFrame:
     """Byte ranges from ``start`` to before ``end``, by document ``key``, that together cover all repeated windows."""
-    if min_bytes < 2:
-        raise ValueError("a repeat has at least two bytes")
+    if min(min_bytes, fan_in) < 2:
+        raise ValueError("min_bytes and fan_in must be at least 2")
     texts = documents.select(document_key().alias("key"), F.col("text").cast("binary"))
     fields = f"key {DOCUMENT_KEY_TYPE}, start int, length int, anchor long, occurrences int"
 
@@ -94,31 +100,31 @@ def find_repeats(documents: DataFrame, min_bytes: int = 400, group_bytes: int =
         segments = stage(map_batches(texts, partial(_segments, min_bytes), fields))
         anchors = summarize(segments, ["anchor"], seen="sum(occurrences)", parts=f"sum(length) div {group_bytes} + 1")
         shared = segments.join(anchors.where("seen > 1"), "anchor").selectExpr(
-            "key",
-            "start",
-            "length",
-            "xxhash64(anchor, pmod(xxhash64(key, start), parts)) AS group",
-            "parts > 1 AS split",
+            "key", "start", "length", "anchor", "if(parts > 1, pmod(xxhash64(key, start), parts), -1) AS part"
         )
         # Rows that are repeated whole would all be salted alike, and two of them show as much as many.
         counted = settle(summarize(shared, shared.columns, copies="int(least(count(*), 2))"), stage)
-        split_windows = counted.where("split").agg(F.sum(F.col("length") - min_bytes + 1)).first()[0] or 0
-        order = partial(_order_windows, min_bytes, split_windows // _DIGESTS_PER_BUCKET + 1)
-        findings = settle(map_groups(_with_text(counted, texts), ["group"], order, _FINDINGS), stage)
-
-        across = map_groups(findings.where("bucket IS NOT NULL"), ["bucket"], _match_digests, _FINDINGS)
-        spans = findings.where("bucket IS NULL").unionByName(across).selectExpr("inline(spans)")
-        return settle(spans.drop("digest"))
+        split = counted.where("part >= 0").selectExpr("nvl(max(part), 0)", f"nvl(sum(length - {min_bytes} + 1), 0)")
+        last_part, split_windows = split.first()
+        pass_up = partial(_pass_up, fan_in, split_windows // _DIGESTS_PER_BUCKET + 1)
+        order = partial(_order_windows, min_bytes, pass_up)
+        levels = [settle(map_groups(_with_text(counted, texts), ["group"], order, _FINDINGS), stage)]
+        while last_part:
+            last_part //= fan_in
+            match = partial(_match_digests, pass_up if last_part else None)
+            undecided = levels[-1].where("bucket IS NOT NULL")
+            levels.append(settle(map_groups(undecided, ["bucket"], match, _FINDINGS), stage))
+        spans = reduce(DataFrame.union, levels).where("bucket IS NULL").selectExpr("inline(spans)")
+        return settle(spans.select("key", "start", "end"))
 
 
 def _with_text(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """Cut segments from their documents. A document meets one list, so its text is not copied per segment."""
-    wanted = summarize(segments, ["key"], segments="collect_list(struct(start, length, group, split, copies))")
-    return (
-        texts.join(wanted.hint("shuffle_hash"), "key")
-        .dropDuplicates(["key"])
-        .selectExpr("key", "inline(transform(segments, s -> struct(s, substring(text, s.start + 1, s.length) AS text)))")
-        .selectExpr("s.group", "s.split", "key", "s.start", "explode(array_repeat(text, s.copies)) AS text")
+    wanted = summarize(segments, ["key"], segments="collect_list(struct(start, length, anchor, part, copies))")
+    cut = "transform(segments, s -> struct(s, substring(text, s.start + 1, s.length) AS text))"
+    found = texts.join(wanted.hint("shuffle_hash"), "key").dropDuplicates(["key"]).selectExpr("key", f"inline({cut})")
+    return found.selectExpr(
+        "xxhash64(s.anchor, s.part) AS group", "s.part", "key", "s.start", "explode(array_repeat(text, s.copies)) text"
     )
 
 
@@ -149,7 +155,7 @@ def _places_of_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return (minima & 0xFFFFFFFF).view(np.int64)
 
 
-def _order_windows(min_bytes: int, buckets: int, segments: pa.RecordBatch) -> Iterator[Sequence]:
+def _order_windows(min_bytes: int, pass_up: Callable, segments: pa.RecordBatch) -> Iterator[Sequence]:
     """Find the repeated windows of some segments, and pass on the distinct windows of split anchors."""
     data, offsets = bytes_of(segments["text"])
     windows = ranges(offsets[:-1], np.diff(offsets) - min_bytes + 1)
@@ -163,8 +169,9 @@ def _order_windows(min_bytes: int, buckets: int, segments: pa.RecordBatch) -> It
     def spans(starts: np.ndarray, lengths: np.ndarray | int, digests: list) -> pa.Array:
         owners = np.searchsorted(offsets, starts, "right") - 1
         starts = starts - offsets[owners] + segments["start"].to_numpy()[owners]
-        fields = [segments["key"].take(owners), starts, starts + lengths, pa.array(digests, pa.binary())]
-        return pa.StructArray.from_arrays(fields, ["key", "start", "end", "digest"])
+        places = [segments["key"].take(owners), starts, starts + lengths]
+        fields = [*places, pa.array(digests, pa.binary()), segments["part"].take(owners)]
+        return pa.StructArray.from_arrays(fields, ["key", "start", "end", "digest", "part"])
 
     repeated = np.zeros(len(data), bool)
     repeated[copies] = repeated[before[copies]] = True
@@ -172,21 +179,33 @@ def _order_windows(min_bytes: int, buckets: int, segments: pa.RecordBatch) -> It
     heads, counts = heads[repeated[heads]], counts[repeated[heads]]
     yield [None], as_lists(spans(heads, counts + min_bytes - 1, [None] * len(heads)), offsets_of([len(heads)]))
 
-    passed_on = np.repeat(segments["split"].to_numpy(zero_copy_only=False), np.diff(offsets))
+    passed_on = np.repeat(segments["part"].to_numpy() >= 0, np.diff(offsets))
     passed_on[copies] = False
     distinct, raw = windows[passed_on[windows]], data.tobytes()
     digests = [xxh3_128_digest(raw[start : start + min_bytes]) for start in distinct.tolist()]
-    homes = np.frombuffer(b"".join(digests), np.int64)[::2] % buckets
+    yield pass_up(spans(distinct, min_bytes, digests))
+
+
+def _pass_up(fan_in: int, buckets: int, windows: pa.StructArray) -> Sequence:
+    """Put windows into lists by bucket, such that the equal ones of ``fan_in`` neighbouring parts meet."""
+    *others, digests, parts = windows.flatten()
+    parents = parts.to_numpy() // fan_in
+    homes = (bytes_of(digests)[0].view(np.uint64)[::2] ^ scramble(parents)) % buckets
     by_home = np.argsort(homes)
     heads, counts = runs(changes(homes[by_home]))
-    yield homes[by_home[heads]], as_lists(spans(distinct, min_bytes, digests).take(by_home), offsets_of(counts))
+    merged = pa.StructArray.from_arrays([*others, digests, parents], fields=list(windows.type))
+    return homes[by_home[heads]], as_lists(merged.take(by_home), offsets_of(counts))
 
 
-def _match_digests(findings: pa.RecordBatch) -> Iterator[Sequence]:
+def _match_digests(pass_up: Callable | None, findings: pa.RecordBatch) -> Iterator[Sequence]:
+    """Find the windows that several parts have. Below the root, one of each kind goes on."""
     windows = findings["spans"].flatten()
     kinds = windows.field("digest").dictionary_encode().indices.to_numpy()
-    repeated = windows.filter(np.bincount(kinds)[kinds] > 1)
+    _, firsts, counts = np.unique(kinds, return_index=True, return_counts=True)
+    repeated = windows.filter(counts[kinds] > 1)
     yield [None], as_lists(repeated, offsets_of([len(repeated)]))
+    if pass_up:
+        yield pass_up(windows.take(firsts))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> Sequence:

@@ -72,7 +72,7 @@ def test_dense_overlapping_repeats_are_all_found(spark, length, group_bytes):
 def test_a_passage_that_is_split_over_tasks_still_extends_into_rare_surroundings(spark):
     passage = prose(0, 50)
     texts = [f"{prose(1 + number % 140, 30)} {passage} {prose(500 + number % 130, 30)}" for number in range(150)]
-    assert_plain_removal(spark, numbered(texts), 400, group_bytes=4000)
+    assert_plain_removal(spark, numbered(texts), 400, group_bytes=4000, fan_in=3)
 
 
 def test_cut_texts_stay_valid_and_emptied_documents_go(spark):
