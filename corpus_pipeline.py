@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences: identify, de-duplicate, cut repeats, mix and pack.
 
-Each stage takes the documents that the one before it kept, and all but the last return the same columns.
+Each stage takes the documents that the one before it kept, and all but the last return the same columns, extra
+ones included. Long texts are processed whole, and no documents give no rows.
+
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``, where ``DATA_DIR`` holds ``documents.parquet``.
 """
 
@@ -24,27 +26,43 @@ from forgelake.storage.staging import staging
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are mostly in one of the languages which the corpus is labelled with."""
+    """Keep the documents that are mostly in one of the languages which the corpus is labelled with.
+
+    Null and empty texts go. A document with a null in any other column is judged like the rest, and so is each of
+    some repeated rows.
+    """
     return train_language_model(docs).keep_identified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles have a similarity of 0.8 or more."""
+    """Keep one document of each group whose five-word shingles have a similarity of 0.8 or more.
+
+    The smallest id stays, and a null id loses to any other. A repeated row stays once. Texts without words all stay.
+    """
     return without_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes that still occur twice, and drop the documents that consist of them."""
+    """Cut passages of 400 bytes that still occur twice, and drop the documents that consist of them.
+
+    Every occurrence goes, so repeated rows cut each other. Null, empty and short texts stay as they are.
+    """
     return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents, so that the sources reach their weights."""
+    """Repeat or leave out whole documents, so that the sources reach their weights.
+
+    Null is a source of its own. Texts without words go, and a repeated row counts as one document.
+    """
     return mix_sources(docs, repeating_weights).resample(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its token ids and its place in a sequence."""
+    """Give each piece of each document its token ids and its place in a sequence.
+
+    Every copy of a repeated document is packed. A null or empty text gives only the end token.
+    """
     return pack_documents(docs, vocabulary_path(), SEQUENCE_TOKENS)
 
 
