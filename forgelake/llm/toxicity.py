@@ -59,7 +59,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, sample_size: i
     """Learn from the documents of at most ``sample_size`` rows of ``labels``, which have ``doc_id`` and ``toxic``.
 
     Null labels and null ids teach nothing, and of contradicting labels 1 wins. Without examples of both kinds the
-    result is the built-in model.
+    result is the built-in model. It learns at most 5000 stems, from the most significant on.
     """
     known = summarize(labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)"), ["doc_id"], toxic="max(toxic) = 1")
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(sample_size)
