@@ -55,9 +55,10 @@ class Mixture:
 
     def resample(self, documents: DataFrame) -> DataFrame:
         """Repeat each document as often as the mix takes it. A cut document is rounded to whole copies."""
-        copies = self.taken().where("taken > 0").selectExpr("key", "source", "int(round(taken / size)) AS copies")
-        rows = wrapped(documents).withColumn("source", F.col("row.source"))
-        chosen = join_null_safe(rows, copies, ["key", "source"]).dropDuplicates(["key", "source"])
+        same = ["key", "origin"]
+        taken = self.taken().where("taken > 0")
+        copies = taken.selectExpr("key", "array(source) AS origin", "int(round(taken / size)) AS copies")
+        chosen = wrapped(documents).withColumn("origin", F.array("row.source")).join(copies, same).dropDuplicates(same)
         return chosen.selectExpr("inline(array_repeat(row, copies))")
 
 
