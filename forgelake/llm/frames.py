@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forgelake.llm.arrays import changes, offsets_of
+from forgelake.session import configure
 from forgelake.storage.staging import Stage, materialize
 
 # Arrays over this much text stay in the processor's cache.
@@ -36,7 +37,7 @@ def wrapped(documents: DataFrame) -> DataFrame:
 
 def settle(rows: DataFrame, stage: Stage = materialize) -> DataFrame:
     """Write rows to the shared folder, and have Spark free the shuffle files that led to them at once."""
-    settings = rows.sparkSession.conf
+    settings = configure(rows.sparkSession).conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
