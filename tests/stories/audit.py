@@ -16,7 +16,8 @@ def _event(name: str, action: str | None, normalized: str = "06-01 10:00", **col
 def _response(tokens: int, normalized: str) -> dict:
     body = f'data: {{"model":"m","output_tokens":{tokens}}}\nevent: message_stop\n'
     exchange = {"record_family": "assistant_usage", "assistant_record_type": "response", "event_id": "e"}
-    return audit_record("answer", normalized, json.dumps({"body": body}), action=None, truncated=False, **exchange)
+    exchange |= {"platform_request_id": "x", "action": None, "truncated": False}
+    return audit_record("answer", normalized, json.dumps({"body": body}), **exchange)
 
 
 def _class(version: int, action: str, governance: str | None) -> dict:
@@ -47,6 +48,9 @@ EXPECTED = {
     "audit_silver_merge": (
         "event_key, copies, day(normalized_at)", [("access", 2, 2), ("ahead", 1, 1), ("clone", 1, 1)]
     ),
+    "audit_silver_incremental": ("count(*), sum(copies), count_if(integrity_conflict)", [(3, 4, 0)]),
+    "audit_conflict_merge_stream": ("count(*), max(normalized_at), count_if(integrity_conflict)", [(5, TEN, 1)]),
+    "assistant_exchange_stream": ("platform_request_id, status, latency_ms", [("x", "response_only", None)]),
     "audit_event_lineage": ("count(*), count_if(has_action), count(DISTINCT event_key)", [(7, 6, 5)]),
     "audit_horizon_dedup_stream": ("count(*), sum(emitted), max(first_normalized_at)", [(6, 6, TEN)]),
     "audit_replay_range": (

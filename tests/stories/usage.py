@@ -32,6 +32,11 @@ def _window(user: int, interactions: int | None, retrieved: str = "09-30") -> di
     return {"enterprise_id": "e", "user_id": user, "user_initiated_interaction_count": interactions, **days}
 
 
+def _page(day: str, number: int) -> dict:
+    answer = {"http_status": 200, "body": '{"users": [{"cloud_login": "ada"}, {}]}'}
+    return {"enterprise_slug": "acme", "snapshot_date": on(day), "page_number": number, **answer}
+
+
 _DETAIL = {"token_usage": {"prompt_tokens_sum": 10}, "totals_by_model": [{"model": "m", "request_count": 2}]}
 _CLIENT = {"client": "termpal", "request_count": 3, **_DETAIL}
 _ACTIVE = {
@@ -65,11 +70,13 @@ TABLES = {
         _repository("09-02", 50, total_comments_evaluated=30, total_comments_addressed=8),
     ],
     "usage_windows": [_window(1, 0, "09-29"), _window(1, 7), _window(2, None), _window(4, 1)],
+    "license_pages": [_page("09-01", 1), _page("09-02", 2)],
 }
 
 FIRST, SECOND = on("09-01"), on("09-02")
 _CURRENT_AMOUNTS = [("omitted", 5), ("refund", -2), ("revised", Decimal("0.3")), ("same", 1)]
 EXPECTED = {
+    "usage_silver_run": ("count(*), count(DISTINCT table_name)", [(17, 5)]),
     "silver_billing_daily": ("sku, net_amount", _CURRENT_AMOUNTS),
     "billing_consumption_daily": ("sku, net_amount", _CURRENT_AMOUNTS),
     "billing_latest_collection": ("sku, net_amount", _CURRENT_AMOUNTS[1:]),
@@ -108,4 +115,6 @@ EXPECTED = {
     "repository_pull_request_usage": ("pull_requests_created, pull_requests_merged", [(4, None)] * 2),
     "review_stage_times": ("report_day, authored_by, qualifying_merges", [(FIRST, "human", 4), (SECOND, "human", 50)]),
     "code_review_outcomes": ("*", [("o/r", 40, 8, 20.0, 75.0)]),
+    "license_snapshot_status": ("snapshot_date, status", [(FIRST, "published"), (SECOND, "missing_page")]),
+    "identity_snapshot_run": ("snapshot_date, position, login", [(FIRST, 1, "ada"), (FIRST, 2, None)]),
 }

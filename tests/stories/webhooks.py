@@ -75,7 +75,11 @@ TABLES = {
         *(_event(name, "dependabot_alert", "created", alert=_ALERT) for name in ("a1", "a2")),
         _event("a3", "code_scanning_alert", "fixed", alert={"number": 1, "rule": {"severity": "note"}}),
         _event("m1", "member", "added", member={"id": 9, "login": "cy"}),
-    ]
+    ],
+    "webhook_requests": [
+        {"request_id": number, "request_time_epoch_ms": 0, "content_type": "application/json", "body": body}
+        for number, body in enumerate(['{"action": "opened"}', "[]"])
+    ],
 }
 
 MAY_31, JUNE_1, JUNE_2 = on("05-31"), on("06-01"), on("06-02")
@@ -150,6 +154,15 @@ EXPECTED = {
     "event_activity_hourly": (
         "count(*), sum(deliveries), sum(faulty_deliveries), sum(distinct_deliveries)", [(15, 29, 1, 26)]
     ),
+    "webhook_intake_stream": ("request_id, id, action, year", [(0, "", "opened", "1970")]),
+    "webhook_silver_incremental": ("count(*), count_if(delivery_id = 'disputed')", [(25, 0)]),
+    "webhook_run_metrics": ("*", [("2026-06", 29, 25, 1, 1, 2, 0, 3, 5, 3, 2, 6, 5, 3, 1)]),
+    "webhook_payload_paths": (
+        "max(if(path = '$.commits[].id', array(occurrences, deliveries, type_deliveries), NULL)), "
+        "max(if(path = '$.workflow_job.labels[]', array(string_values, number_values, boolean_values), NULL)), "
+        "max(if(path = '$.workflow_run.conclusion', null_rate, NULL))",
+        [([6, 2, 6], [3, 1, 1], 0.4)],
+    ),
     "top_repositories": ("*", [("o/r", 29, 1, 4, 6)]),
     "delivery_listing": ("count(*), count(delivery_id), count(action), max(sender)", [(29, 28, 23, "ada")]),
     "deliveries_by_action": ("count(*), max_by(action, delivery_count), max(delivery_count)", [(14, "(none)", 6)]),
