@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forgelake.functions.payload import Field, bigint, boolean, extract, fields_in, names, text, timestamp
 from forgelake.functions.text import first_label, one_of, trimmed
@@ -24,6 +25,7 @@ from forgelake.plans.webhooks.families import (
     TIME_PATHS,
     Family,
 )
+from forgelake.storage.staging import materialize
 
 PAYLOAD_VERSION = 1
 DELIVERY_ID = trimmed("id")
@@ -57,6 +59,7 @@ _FAMILY_COLUMNS = (
     "payload_version", "payload_sha256", "bronze_object_path",
 )
 
+_MAX_BROADCAST_IDS = 1_000_000
 _COPY_ORDER = ("received_at", "bronze_object_path", "row_index")
 _EVENT_FAMILY = first_label({name: one_of("event_type", types) for name, types in EVENT_FAMILIES.items()}, OTHER_FAMILY)
 _DOMAIN_KEY = text.by_case("_domain_key", {family.selector: family.key_paths for family in FAMILIES})
@@ -130,7 +133,9 @@ def canonical(
     With ``event_types``, only deliveries of those types are returned. Rows of other types still take part,
     since a copy may come under any type.
     """
-    wanted = one_of("event_type", event_types) if event_types else "true"
+    wanted = "true"
+    if event_types:
+        bronze, wanted = _without_bystanders(bronze, event_types), one_of("event_type", event_types)
     checked = validate(bronze, fields_in(columns, COMMON_FIELDS), timed=event_types or None)
     deliveries = collapse(checked.where("fault IS NULL"), ["delivery_id"], ["event_type", *names(columns)])
     return deliveries.where(f"NOT conflicting AND {wanted}").select(*names(columns))
@@ -154,6 +159,21 @@ def family_rows(events: DataFrame, family: Family) -> DataFrame:
     )
 
 
+def _without_bystanders(bronze: DataFrame, event_types: Sequence[str]) -> DataFrame:
+    """Spare the parser the rows of other types that share no id with a row of these. No result depends on that.
+
+    Ids that come under several types are rare. If they are too many to broadcast, parsing all rows costs less than
+    shuffling their payloads for a join.
+    """
+    is_wanted = f"({one_of(EVENT_TYPE, event_types)}) IS TRUE"
+    kinds = summarize(bronze, [f"xxhash64({DELIVERY_ID}) AS _mixed_id"], mixed=f"min({is_wanted}) != max({is_wanted})")
+    mixed = materialize(kinds.where("mixed").drop("mixed").hint("rebalance"))
+    if mixed.count() > _MAX_BROADCAST_IDS:
+        return bronze
+    marked = bronze.join(F.broadcast(mixed), F.expr(f"xxhash64({DELIVERY_ID}) = _mixed_id"), "left")
+    return marked.where(f"{is_wanted} OR _mixed_id IS NOT NULL").drop("_mixed_id")
+
+
 def _stated_time(event_types: Sequence[str] | None) -> Field:
     cases = {
         one_of("event_type", types): paths

@@ -60,7 +60,9 @@ def test_times_fall_back_in_order_and_say_how_precise_they_are(spark):
     ]
 
 
-def test_a_copy_under_another_type_still_competes(spark):
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_a_copy_under_another_type_still_competes(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(deliveries, "_MAX_BROADCAST_IDS", broadcast_ids)
     rows = [
         push("conflict"), delivery("conflict", "ping", {}),
         push("relabelled"), {**push("relabelled", received="06-02"), "event_type": "ping"},
