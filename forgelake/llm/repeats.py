@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from forgelake.functions.text import given
 from forgelake.llm.arrays import (
     as_binary,
     as_lists,
@@ -35,16 +36,7 @@ from forgelake.llm.arrays import (
     runs,
     scramble,
 )
-from forgelake.llm.frames import (
-    DOCUMENT_KEY_TYPE,
-    document_key,
-    map_batches,
-    map_groups,
-    per_text,
-    settle,
-    text_slices,
-    wrapped,
-)
+from forgelake.llm.frames import DOCUMENT_KEY_TYPE, document_key, map_batches, map_groups, per_text, settle, wrapped
 from forgelake.llm.prefix_free import PrefixFreeParse
 from forgelake.operators.grouping import summarize
 from forgelake.storage.staging import staging
@@ -121,7 +113,8 @@ def _find_repeats(documents: DataFrame, min_bytes: int, group_bytes: int, fan_in
 def _with_text(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """Cut segments from their documents. A document meets one list, so its text is not copied per segment."""
     wanted = summarize(segments, ["key"], segments="collect_list(struct(start, length, anchor, part, copies))")
-    cut = "transform(segments, s -> struct(s, substring(text, s.start + 1, s.length) AS text))"
+    # Spark copies a binary column at each mention, but not a variable that stands for it.
+    cut = given("whole", "text", "transform(segments, s -> struct(s, substring(whole, s.start + 1, s.length) AS text))")
     found = texts.join(wanted.hint("shuffle_hash"), "key").dropDuplicates(["key"]).selectExpr("key", f"inline({cut})")
     return found.selectExpr(
         "xxhash64(s.anchor, s.part) AS group", "s.part", "key", "s.start", "explode(array_repeat(text, s.copies)) text"
@@ -131,19 +124,28 @@ def _with_text(segments: DataFrame, texts: DataFrame) -> DataFrame:
 def _segments(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     """Each segment with its anchor, and at how many places in it a window finds that anchor first."""
     anchor_bytes = min(_ANCHOR_BYTES, min_bytes // 2)
-    for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"], _ANCHOR_BATCH_BYTES)):
-        data, offsets = bytes_of(part["text"])
-        counts = np.maximum(np.diff(offsets) - min_bytes + 1, 0)
-        if not counts.any():
-            continue
-        hashes = rolling_hashes(data, anchor_bytes)
-        owners, starts = owners_of(counts), ranges(0, counts)
-        places = _places_of_minima(hashes, min_bytes - anchor_bytes + 1)[offsets[owners] + starts]
-        anchors = hashes[places].view(np.int64)
-        opens = changes(anchors, owners, starts // _SEGMENT_WINDOWS)
-        heads, windows = runs(opens)
-        occurrences = row_sums(opens | changes(places), offsets_of(windows))
-        yield part["key"].take(owners[heads]), starts[heads], windows + min_bytes - 1, anchors[heads], occurrences
+    for batch in batches:
+        keys, (data, offsets) = batch["key"], bytes_of(batch["text"])
+        for owners, starts in _windows(offsets, min_bytes):
+            in_data = offsets[owners] + starts
+            hashes = rolling_hashes(data[in_data[0] : in_data[-1] + min_bytes], anchor_bytes)
+            places = _places_of_minima(hashes, min_bytes - anchor_bytes + 1)[in_data - in_data[0]]
+            anchors = hashes[places].view(np.int64)
+            opens = changes(anchors, owners, starts // _SEGMENT_WINDOWS)
+            heads, windows = runs(opens)
+            occurrences = row_sums(opens | changes(places), offsets_of(windows))
+            yield keys.take(owners[heads]), starts[heads], windows + min_bytes - 1, anchors[heads], occurrences
+
+
+def _windows(offsets: np.ndarray, min_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The text and the start of every window, a bounded number at a time. Long texts are cut between segments."""
+    in_text = np.maximum(np.diff(offsets) - min_bytes + 1, 0)
+    stretches = -(-in_text // _SEGMENT_WINDOWS)
+    owners, starts = owners_of(stretches), ranges(0, stretches) * _SEGMENT_WINDOWS
+    counts = np.minimum(in_text[owners] - starts, _SEGMENT_WINDOWS)
+    for first, length in zip(*runs(changes((offsets[owners] + starts) // _ANCHOR_BATCH_BYTES))):
+        some = slice(first, first + length)
+        yield np.repeat(owners[some], counts[some]), ranges(starts[some], counts[some])
 
 
 def _places_of_minima(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -75,6 +75,13 @@ def test_a_passage_that_is_split_over_tasks_still_extends_into_rare_surroundings
     assert_plain_removal(spark, numbered(texts), 400, group_bytes=4000, fan_in=3)
 
 
+def test_a_passage_is_found_wherever_a_long_text_is_cut_for_scanning(spark):
+    long = prose(0, 50_000, "abcdefgh")
+    starts = [border + shift for border in (1 << 13, 1 << 17, 1 << 18) for shift in (-399, 402)] + [len(long) - 400]
+    excerpts = [long[start : start + 400] for start in starts]
+    assert_plain_removal(spark, numbered([long, *excerpts, long[140_000:260_000]]), 400)
+
+
 def test_cut_texts_stay_valid_and_emptied_documents_go(spark):
     passage = prose(0, 99)
     documents = corpus(spark, numbered([f"one {passage}é", f"two-{passage}è", passage, "", None, "clean"]))
