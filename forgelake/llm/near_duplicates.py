@@ -46,7 +46,8 @@ class Similarity:
     """Documents are linked if their sets of ``shingle_words`` words have a Jaccard similarity of ``threshold``.
 
     A pair right at the threshold escapes the bands with a chance of ``miss_rate``, and the likelihood test with
-    about the same. More similar pairs escape far more rarely, and no link is ever false.
+    about the same. More similar pairs escape far more rarely. Every link is confirmed on the full sets, in which a
+    64-bit hash stands for each shingle.
     """
 
     threshold: float = 0.8
@@ -72,7 +73,8 @@ def group_near_duplicates(
     The component's id is the smallest id among the documents that links reach, and that document is kept.
     Words are lower-cased in A to Z. A text with too few words has their sequence as its one shingle. A null
     text or one without words has none and links with nothing. A long text is compared whole. A pair exactly at the
-    threshold is linked. Repeated rows each get a row. A null id loses to any other. No documents give no rows.
+    threshold is linked. Repeated rows each get a row. A null id loses to any other, and of several texts under the
+    smallest id, that with the smallest hash is kept. No documents give no rows.
     """
     sketch = per_text(partial(_sketch, similarity), "n_shingles long, digest binary, registers binary")
     texts = documents.select(document_key().alias("key"), "text")
@@ -82,17 +84,17 @@ def group_near_duplicates(
             sketches.where("n_shingles > 0"),
             ["digest", "n_shingles", "registers"],
             key="min(key)",
-            first_id="min(key.doc_id)",
+            leader="min(struct(key.doc_id IS NULL AS has_no_id, key))",
         )
         # Numbered only after they are written, so that a task which runs again gives the same numbers.
         nodes = stage(settle(distinct, stage).withColumn("node", F.monotonically_increasing_id()))
         members = nodes.join(_components(nodes, texts, similarity, tile_size, stage), "node", "left").selectExpr(
-            "digest", "first_id", "coalesce(component, node) AS component"
+            "digest", "leader", "coalesce(component, node) AS component"
         )
-        named = members.join(summarize(members, ["component"], smallest="min(first_id)"), "component")
+        named = members.join(summarize(members, ["component"], smallest="min(leader).key"), "component")
         with_words = sketches.where("n_shingles > 0").join(named, "digest").select("key", "n_shingles", "smallest")
-        without = sketches.where("n_shingles = 0").select("key", "n_shingles", "key.doc_id")
-        columns = ("key", "key.doc_id", "n_shingles", "smallest AS component_id", "key.doc_id <=> smallest AS kept")
+        without = sketches.where("n_shingles = 0").selectExpr("key", "n_shingles", "key AS smallest")
+        columns = ("key", "key.doc_id", "n_shingles", "smallest.doc_id AS component_id", "key = smallest AS kept")
         return settle(with_words.union(without).selectExpr(*columns))
 
 

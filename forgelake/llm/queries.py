@@ -57,8 +57,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates at a similarity of 0.85, and whether it is the one that stays."""
-    return group_near_duplicates(read_documents(spark, data_dir), Similarity(0.85)).drop("key")
+    """Each document's group of near duplicates at a similarity of 0.85, and whether its id is the one that stays."""
+    groups = group_near_duplicates(read_documents(spark, data_dir), Similarity(0.85))
+    return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,6 +97,12 @@ def test_odd_rows_keep_one_document_per_group(spark):
     assert values_of(kept, "doc_id") == [None, -9, -9, -8, -7, -5, -4, -3, -2, -1, 6, 2**62]
 
 
+def test_a_group_keeps_one_document_even_if_its_ids_are_null_or_equal(spark):
+    ids = {1: None, 2: 7}
+    rows = [document(ids[seed], f"{prose(seed, 200)} {end}", source=str(seed)) for seed in ids for end in "abcc"]
+    assert values_of(without_near_duplicates(corpus(spark, rows)), "source", "doc_id") == [("1", None), ("2", 7)]
+
+
 def test_no_documents_have_no_groups(spark):
     assert group_near_duplicates(corpus(spark, [])).isEmpty()
 
