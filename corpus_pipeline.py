@@ -53,7 +53,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents, so that the sources reach their weights.
 
-    Null is a source of its own. Texts without words go, and a repeated row counts as one document.
+    Null is a source of its own. Texts without words go, and each of some repeated rows counts as a document.
     """
     return mix_sources(docs, repeating_weights).resample(docs)
 

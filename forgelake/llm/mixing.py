@@ -26,11 +26,16 @@ from forgelake.llm.words import word_bounds
 from forgelake.operators.grouping import summarize
 from forgelake.operators.joins import join_null_safe
 from forgelake.operators.numbering import total_before
+from forgelake.storage.staging import staging
 
 # Weights are settled in one place and broadcast, so more sources than this are refused.
 MAX_SOURCES = 100_000
 _DOCUMENTS_PER_SLICE = 256
 _MAX_SLICES = 1 << 20
+# The ids that Spark gives to the rows of one task differ only in their low bits.
+_SERIALS_PER_TASK = 1 << 33
+# What tells the rows of a corpus apart.
+_ROW = ("key", "source", "copy")
 
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
 
@@ -40,8 +45,9 @@ class Mixture:
     """A planned mix.
 
     ``documents``: each one's ``key``, ``source`` and ``size``, with the ``source_size`` and the source's ``target``.
+    Rows that agree in key and source are numbered from 0 as ``copy``.
     ``quotas``: how many ``blocks`` each ``shard`` takes of each ``source``.
-    ``spans``: what the shards hold, as ``n_tokens`` from the token ``start`` on of a ``key`` and ``source``.
+    ``spans``: what the shards hold, as ``n_tokens`` from the token ``start`` on of a ``key``, ``source`` and ``copy``.
     """
 
     documents: DataFrame
@@ -50,16 +56,19 @@ class Mixture:
 
     def taken(self) -> DataFrame:
         """The documents with the number of their tokens that are ``taken``, repeats counted."""
-        totals = summarize(self.spans, ["key", "source"], taken="sum(n_tokens)")
-        return join_null_safe(self.documents, totals, ["key", "source"], "left").fillna({"taken": 0})
+        totals = summarize(self.spans, _ROW, taken="sum(n_tokens)")
+        return join_null_safe(self.documents, totals, _ROW, "left").fillna({"taken": 0})
 
     def resample(self, documents: DataFrame) -> DataFrame:
-        """Repeat each document as often as the mix takes it. A cut document is rounded to whole copies."""
+        """Repeat each document as often as the mix takes it. A cut document is rounded to whole copies.
+
+        Of rows that agree in id, text and source, one gives the other columns for all.
+        """
         same = ["key", "origin"]
         taken = self.taken().where("taken > 0")
-        copies = taken.selectExpr("key", "array(source) AS origin", "int(round(taken / size)) AS copies")
-        chosen = wrapped(documents).withColumn("origin", F.array("row.source")).join(copies, same).dropDuplicates(same)
-        return chosen.selectExpr("inline(array_repeat(row, copies))")
+        counted = taken.selectExpr("key", "array(source) AS origin", "int(round(taken / size)) AS times")
+        distinct = wrapped(documents).withColumn("origin", F.array("row.source")).dropDuplicates(same)
+        return distinct.join(counted, same).selectExpr("inline(array_repeat(row, times))")
 
 
 def mix_sources(
@@ -79,13 +88,13 @@ def mix_sources(
     target where that is less than ``block_tokens``. The same seed gives the same mix under any partitioning.
 
     A null source is a source of its own and comes last. A null or empty text has size 0 and is never taken; a long
-    one spans many blocks. Rows that agree in id, text and source are one document. Equal quotients favour the
-    earlier source. No documents give an empty mix.
+    one spans many blocks. Each of some repeated rows counts as a document. Equal quotients favour the earlier
+    source. No documents give an empty mix.
     """
     spark = documents.sparkSession
     size = per_text(_count_words, "words long")("text")["words"] if size is None else size
     measured = documents.select(document_key().alias("key"), "source", F.coalesce(size, F.lit(0)).alias("size"))
-    sized = settle(measured.distinct())
+    sized = _number_copies(measured)
 
     totals = summarize(sized, ["source"], size="sum(size)", documents="count(*)")
     found = totals.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect()
@@ -107,7 +116,7 @@ def mix_sources(
 
     listed = join_null_safe(sized, sources, ["source"])
     slices = min(sum(row["documents"] for row in found) // _DOCUMENTS_PER_SLICE + 1, _MAX_SLICES)
-    drawn = listed.where("size > 0").selectExpr("*", f"shiftrightunsigned(xxhash64(key, {seed}), 2) AS draw")
+    drawn = listed.where("size > 0").selectExpr("*", f"shiftrightunsigned(xxhash64(key, copy, {seed}), 2) AS draw")
     lined_up = total_before(drawn, ["party"], "draw", "size", "position", block=(1 << 62) // slices)
     spans = _spans(lined_up, _select_blocks(quotas, block, max_epochs, seed), block, max_epochs)
     return Mixture(listed.drop("party"), quotas.select("shard", "source", "blocks"), spans)
@@ -141,6 +150,13 @@ def apportion(votes: Sequence[float], seats: int) -> np.ndarray:
     return np.array(won)
 
 
+def _number_copies(measured: DataFrame) -> DataFrame:
+    """Number equal rows from 0 as ``copy``. They are counted task by task, so very many never meet in one."""
+    with staging(measured.sparkSession) as stage:
+        unique = stage(measured.withColumn("serial", F.monotonically_increasing_id()))
+        return settle(total_before(unique, ["key", "source"], "serial", "1", "copy", _SERIALS_PER_TASK).drop("serial"))
+
+
 def _shard_quotas(
     votes: Sequence[float], seats: int, shard_blocks: int, shards: Iterator[pa.RecordBatch]
 ) -> Iterator[Sequence]:
@@ -175,8 +191,7 @@ def _spans(lined_up: DataFrame, selected: DataFrame, block: int, max_epochs: int
     # Spark takes the exploded seats for as few as their shards, and would broadcast them at any size.
     overlaps = touched.join(selected.hint("merge"), ["party", "block"]).selectExpr(
         "shard",
-        "key",
-        "source",
+        *_ROW,
         f"greatest(block * {block} - begin, 0) AS start",
         f"least(begin + size, block_end) - greatest(begin, block * {block}) AS n_tokens",
     )

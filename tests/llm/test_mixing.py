@@ -63,8 +63,7 @@ def test_only_the_seed_changes_the_selection(spark):
 def test_odd_rows_are_mixed_and_resampled_whole(spark):
     documents = corpus(spark, odd_rows())
     mixture = mix_sources(documents, repeating_weights)
-    distinct = {(row["doc_id"], row["text"], row["source"]) for row in odd_rows()}
-    expected = [{"doc_id": doc_id, "size": len(words_of(text))} for doc_id, text, _ in distinct]
+    expected = [{"doc_id": row["doc_id"], "size": len(words_of(row["text"]))} for row in odd_rows()]
     assert_same_rows(mixture.taken().select("key.doc_id", "size"), expected)
 
     resampled = mixture.resample(documents)
@@ -74,6 +73,16 @@ def test_odd_rows_are_mixed_and_resampled_whole(spark):
     assert mix_sources(corpus(spark, []), repeating_weights).taken().isEmpty()
 
 
+def test_every_repeated_row_counts_towards_its_source(spark):
+    documents = corpus(spark, [document(1, "a", source="hot")] * 90 + [document(None, "b", source=None)] * 30)
+    mixture = mix_sources(documents, {"hot": 1, None: 1})
+    assert Counter(values_of(mixture.taken(), "source", "source_size", "target", "taken")) == {
+        ("hot", 90, 60, 1): 60, ("hot", 90, 60, 0): 30, (None, 30, 60, 2): 30
+    }
+    assert Counter(values_of(mixture.resample(documents), "text")) == {"a": 60, "b": 60}
+    assert_same_rows(mix_sources(documents.repartition(7), {"hot": 1, None: 1}).spans, rows_of(mixture.spans))
+
+
 def test_the_sample_mix_is_as_large_as_the_corpus(spark, sample_dir):
     mixed = source_mix(spark, sample_dir).toPandas()
     sizes = {row["doc_id"]: len(words_of(row["text"])) for row in read_rows(sample_dir)}
