@@ -18,7 +18,7 @@ from forgelake.functions.times import folder_columns
 from forgelake.operators.grouping import summarize
 from forgelake.operators.numbering import total_before
 from forgelake.plans.usage.tables import BILLED_AMOUNTS, SOURCES, report_types
-from forgelake.sources.archives import billing_items, report_records
+from forgelake.sources.archives import PART_BYTES, billing_items, report_records
 
 TASK = ("enterprise_slug", "source", "report_type", "report_day", "collection_date")
 MAX_WINDOW_DAYS = 31
@@ -28,6 +28,10 @@ _LATE_DATA_WINDOWS = {"billing": (7, 1), "usage": (10, 4)}
 # The usage interface answers 204 where a day has no data.
 _HTTP_ERROR = "http_status != 200 AND NOT (http_status = 204 AND source = 'usage')"
 _GIVES_RECORDS = "(source = 'usage' OR file_index = 0)"
+# Every file has a first part, which stands for it.
+_PER_FILE = "FILTER (WHERE part = 0)"
+_MAX_PARTS = 1 << 31
+_FILES_PER_BLOCK = 4096
 
 _is_filled = Kind(
     "boolean", lambda value: f"{value} != '' AND ({value} NOT IN ('0', '0.0', '-0.0') OR {value.has_type('STRING')})"
@@ -77,18 +81,19 @@ def task_status(tasks: DataFrame, downloads: DataFrame) -> DataFrame:
     )
 
 
-def unpack(downloads: DataFrame, source: str) -> DataFrame:
-    """A row for each record of a source's downloads, and one with ``is_file`` true for each download."""
+def unpack(downloads: DataFrame, source: str, part_bytes: int = PART_BYTES) -> DataFrame:
+    """A row for each record of a source's downloads, and one with ``is_summary`` true for each part of a download."""
     files = downloads.where(f"source = {quoted(source)}").selectExpr(
         "*", "bigint(octet_length(content)) AS stored_bytes", "sha2(content, 256) AS sha256"
     )
-    rows = billing_items(files) if source == "billing" else report_records(files)
-    return rows.selectExpr("*", "index_in_file IS NULL AS is_file")
+    rows = billing_items(files) if source == "billing" else report_records(files, part_bytes)
+    return rows.selectExpr("*", "index_in_part IS NULL AS is_summary")
 
 
 def archived_files(unpacked: DataFrame) -> DataFrame:
     """The size and SHA-256 of each archived file, as stored."""
-    return unpacked.where("is_file AND sha256 IS NOT NULL").select(*TASK, "file_index", "stored_bytes", "sha256")
+    files = unpacked.where("is_summary AND part = 0 AND sha256 IS NOT NULL")
+    return files.select(*TASK, "file_index", "stored_bytes", "sha256")
 
 
 def manifests(unpacked: DataFrame, source: str) -> DataFrame:
@@ -97,14 +102,14 @@ def manifests(unpacked: DataFrame, source: str) -> DataFrame:
     All its downloads count. A billing task has one response, so only its first file gives records.
     """
     tasks = summarize(
-        unpacked.where("is_file"),
+        unpacked.where("is_summary"),
         TASK,
         refused=f"bool_or({_HTTP_ERROR})",
-        file_count="count(stored_bytes)",
-        stored_bytes="coalesce(sum(stored_bytes), 0)",
+        file_count=f"count(stored_bytes) {_PER_FILE}",
+        stored_bytes=f"coalesce(sum(stored_bytes) {_PER_FILE}, 0)",
         records=f"sum(record_count) FILTER (WHERE {_GIVES_RECORDS})",
-        indexes_repeat="count(DISTINCT file_index) < count(*)",
-        fingerprint="bit_xor(xxhash64(file_index, sha256, http_status, collected_at))",
+        indexes_repeat=f"count(DISTINCT file_index) < count(*) {_PER_FILE}",
+        fingerprint=f"bit_xor(xxhash64(file_index, sha256, http_status, collected_at)) {_PER_FILE}",
         bad="min(struct(file_index, bad_line_number)) FILTER (WHERE stored_bytes IS NOT NULL AND record_count IS NULL)",
     )
     statuses = {
@@ -135,20 +140,23 @@ def collection_counts(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def file_offsets(unpacked: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The files of the tasks that were collected whole, each with the number of its task's records before it."""
-    files = unpacked.where(f"is_file AND {_GIVES_RECORDS}").select(*TASK, "file_index", "record_count")
-    offsets = total_before(files, TASK, "file_index", "record_count", "records_before").drop("record_count")
+def part_offsets(unpacked: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The parts of the tasks that were collected whole, each with the number of its task's records before it."""
+    parts = unpacked.where(f"is_summary AND {_GIVES_RECORDS}").selectExpr(
+        *TASK, "file_index", "part", "record_count", f"file_index * {_MAX_PARTS} + part AS place"
+    )
+    offsets = total_before(parts, TASK, "place", "record_count", "records_before", _FILES_PER_BLOCK * _MAX_PARTS)
+    offsets = offsets.drop("place", "record_count")
     return offsets.join(outcomes.where("status = 'collected'").select(*TASK, "fingerprint"), list(TASK))
 
 
 def envelopes(unpacked: DataFrame, offsets: DataFrame, source: str) -> DataFrame:
-    """The bronze rows of the files in :func:`file_offsets`.
+    """The bronze rows of the parts in :func:`part_offsets`.
 
-    Records are numbered across a task's files by adding each file's offset, so a task never has to
-    fit into one partition.
+    Records are numbered across a task's files by adding each part's offset, so the records of a task or a file
+    never have to fit into one partition.
     """
-    records = unpacked.where("NOT is_file").join(offsets, [*TASK, "file_index"])
+    records = unpacked.where("NOT is_summary").join(offsets, [*TASK, "file_index", "part"])
     described, columns = _billing_columns(records) if source == "billing" else _usage_columns(records)
     return described.selectExpr(
         "enterprise_slug",
@@ -182,7 +190,7 @@ def _billing_columns(items: DataFrame) -> tuple[DataFrame, list[str]]:
     defaults = [replace(field, name=f"default_{field.name}") for field in stated_once]
     described = extract(extract(items, [*own, *center]), defaults, source="response")
     return described, [
-        "index_in_file + 1 AS line_number",
+        "index_in_part + 1 AS line_number",
         *(
             f"coalesce(nullif({field.name}, ''), default_{field.name}) AS {field.name}"
             if field.name in shared
@@ -195,7 +203,7 @@ def _billing_columns(items: DataFrame) -> tuple[DataFrame, list[str]]:
 
 def _usage_columns(records: DataFrame) -> tuple[DataFrame, list[str]]:
     """Report types spell ids and names differently. An empty or zero value gives way to the nested one."""
-    fields, columns = [], ["records_before + index_in_file AS record_index", "sha2(raw_payload, 256) AS record_id"]
+    fields, columns = [], ["records_before + index_in_part AS record_index", "sha2(raw_payload, 256) AS record_id"]
     for name, (kind, aliases, inner) in _USAGE_COLUMNS.items():
         fields += [verbatim(name, *aliases), _is_filled(f"has_{name}", *aliases), verbatim(f"inner_{name}", inner)]
         columns.append(f"{kind.convert(f'if(has_{name}, {name}, inner_{name})')} AS {name}")

@@ -1,8 +1,8 @@
 """Unpacking of archived files.
 
 Spark has no function to gunzip a column, to split JSON values that follow each other without a
-separator, or to sort keys without respelling numbers. The splitters here do just that, one file at
-a time inside Spark tasks; typing, validation and all grouping happen in Spark SQL afterwards.
+separator, or to sort keys without respelling numbers. The splitters here do just that, one file or
+part of a file at a time inside Spark tasks; typing, validation and all grouping happen in Spark SQL afterwards.
 """
 
 from __future__ import annotations
@@ -27,13 +27,14 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_UNZIPPED_BYTES = 100 * 1024 * 1024
+PART_BYTES = 4 * 1024 * 1024
 _GZIP_MAGIC = b"\x1f\x8b"
 _MAX_DEFLATE_RATIO = 1032
 _BATCH_BYTES = 8 * 1024 * 1024
 _BATCH_ROWS = 10_000
 _UNREADABLE = (OSError, EOFError, zlib.error, ValueError, RecursionError)
 _VALUE_START = re.compile(r"\S")
-_REPORT_COLUMNS = "raw_payload string, index_in_file bigint, record_count bigint, bad_line_number bigint"
+_REPORT_COLUMNS = "raw_payload string, index_in_part bigint, record_count bigint, bad_line_number bigint"
 
 
 class _TooLarge(ValueError):
@@ -90,7 +91,7 @@ def gzip_lines(objects: DataFrame, max_bytes: int | None = None) -> DataFrame:
 def billing_items(downloads: DataFrame) -> DataFrame:
     """Split billing responses into their usage items, in the shape of :func:`report_records`.
 
-    Each item also comes with the rest of its ``response``.
+    A response is one JSON value, and so one part. Each item also comes with the rest of its ``response``.
     """
 
     def split(content: bytes | None) -> Iterator[tuple]:
@@ -107,24 +108,25 @@ def billing_items(downloads: DataFrame) -> DataFrame:
             yield from ((item, index, None, None, rest) for index, item in enumerate(items))
             yield None, None, len(items), None, None
 
-    return _expand(downloads, split, f"{_REPORT_COLUMNS}, response string")
+    return _expand(downloads.selectExpr("*", "0 AS part"), split, f"{_REPORT_COLUMNS}, response string")
 
 
-def report_records(downloads: DataFrame) -> DataFrame:
-    """Stream JSON-lines files, plain or gzip by their first bytes, into canonical JSON records.
+def report_records(downloads: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Turn JSON-lines files, plain or gzip by their first bytes, into canonical JSON records.
 
-    Records are numbered from 0 within their file. Every download ends with one row without
-    ``index_in_file`` that holds its ``record_count``. That count is null if the file is unreadable
-    or has a line that is no JSON object; ``bad_line_number`` then names the first such line.
+    Parsing costs far more than unzipping, so files are first cut into parts of about ``part_bytes``, and these are
+    spread over tasks. Records are numbered from 0 within their ``part``. Every part ends with one row without
+    ``index_in_part`` that holds its ``record_count``. That count is null if the part is unreadable or has a line that
+    is no JSON object; ``bad_line_number`` then gives the first such line's number in the file.
     """
 
     def split(content: bytes | None) -> Iterator[tuple]:
         canonical, decoder = _canonical_json(ascii_only=True), _decoder()
-        stored = io.BytesIO(content or b"")
-        stream = gzip.GzipFile(fileobj=stored) if content and content.startswith(_GZIP_MAGIC) else stored
         count, bad_line = 0, None
         try:
-            for number, line in enumerate(io.TextIOWrapper(stream, encoding="utf-8", newline="\n"), 1):
+            if content is None:
+                raise ValueError("the part could not be unzipped")
+            for number, line in enumerate(io.TextIOWrapper(io.BytesIO(content), encoding="utf-8", newline="\n"), 1):
                 if bad_line or line.isspace():
                     continue
                 try:
@@ -139,7 +141,29 @@ def report_records(downloads: DataFrame) -> DataFrame:
         else:
             yield None, None, None if bad_line else count, bad_line
 
-    return _expand(downloads, split, _REPORT_COLUMNS)
+    parts = _parts_of_lines(downloads, part_bytes)
+    records = _expand(parts.hint("rebalance", *parts.drop("content").columns), split, _REPORT_COLUMNS)
+    in_file = "lines_before + bad_line_number AS bad_line_number"
+    return records.selectExpr("* EXCEPT (lines_before, bad_line_number)", in_file)
+
+
+def _parts_of_lines(downloads: DataFrame, part_bytes: int) -> DataFrame:
+    """Unzip files and cut them at line ends. Each has a ``part`` 0. Where unzipping fails, a part has no content."""
+    if part_bytes < 1:
+        raise ValueError("a part must hold at least one byte")
+
+    def split(content: bytes | None) -> Iterator[tuple]:
+        stored = io.BytesIO(content or b"")
+        stream = gzip.GzipFile(fileobj=stored) if content and content.startswith(_GZIP_MAGIC) else stored
+        part = lines_before = 0
+        try:
+            while (lines := stream.read(part_bytes) + stream.readline()) or part == 0:
+                yield lines, part, lines_before
+                part, lines_before = part + 1, lines_before + lines.count(b"\n")
+        except _UNREADABLE:
+            yield None, part, lines_before
+
+    return _expand(downloads, split, "content binary, part int, lines_before bigint")
 
 
 def _expand(files: DataFrame, split: Callable[[bytes | None], Iterator[tuple]], columns: str) -> DataFrame:

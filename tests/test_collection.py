@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from forgelake.jobs import collection
+from forgelake.plans.usage import collection as plans
 from forgelake.queries import usage as queries
 from forgelake.runs import Run
 from forgelake.sources.landed import read_report_archive
@@ -130,6 +131,36 @@ def test_usage_tasks_equal_a_plain_reading_of_their_files(spark, sample_dir, tmp
     assert_same_rows(queries.usage_collect_run(spark, export).select(*envelopes[0]), envelopes)
 
 
+@pytest.mark.parametrize("stored_as", [bytes, gzip.compress])
+def test_one_file_is_parsed_by_several_tasks_and_keeps_its_order(spark, stored_as):
+    contents = [stored_as(lines(*({"user_id": user} for user in users))) for users in (range(1, 901), range(901, 921))]
+    downloads = [download("usage", "users", content, file_index=index) for index, content in enumerate(contents)]
+    unpacked = plans.unpack(frame(spark, "report_downloads", downloads).coalesce(1), "usage", part_bytes=100)
+    assert len(set(values_of(unpacked.where("file_index = 0"), "spark_partition_id()"))) > 1
+
+    outcomes = plans.manifests(unpacked, "usage")
+    assert values_of(outcomes, "file_count", "stored_bytes", "record_count") == [(2, sum(map(len, contents)), 920)]
+    assert values_of(plans.archived_files(unpacked), "file_index") == [0, 1]
+    envelopes = plans.envelopes(unpacked, plans.part_offsets(unpacked, outcomes), "usage")
+    assert values_of(envelopes, "record_index", "user_id") == list(enumerate(range(1, 921)))
+
+
+def test_a_fault_in_a_later_part_is_named_by_its_line_in_the_file(spark):
+    # Deliberately corrupted files, made up for the test.
+    sound = '{"name": "é"}\r\n\n'.encode() * 50
+    contents = [sound, sound + b"[]\n" + sound + b"{", b"{\n" + sound + b"\xff", gzip.compress(b"{\n" + sound)[:-6]]
+    downloads = [download("usage", "users", content, f"09-0{day}") for day, content in enumerate(contents, 1)]
+    whole, cut = (
+        plans.manifests(plans.unpack(frame(spark, "report_downloads", downloads), "usage", size), "usage")
+        for size in (1 << 20, 11)
+    )
+    assert values_of(cut, "day(report_day)", "status", "record_count", "bad_line_number") == [
+        (1, "collected", 50, None), (2, "invalid_content", None, 101),
+        (3, "invalid_content", None, None), (4, "invalid_content", None, None),
+    ]
+    assert_same_rows(cut, rows_of(whole))
+
+
 def test_a_retry_replaces_only_its_own_output(spark, warehouse, tmp_path):
     bronze = CollectedFolder(spark, tmp_path / "bronze", "usage")
 
