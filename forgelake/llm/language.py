@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelake.llm.arrays import as_lists, bytes_of, owners_of, ranges
+from forgelake.llm.arrays import as_lists, bytes_of, changes, offsets_of, owners_of, ranges
 from forgelake.llm.frames import per_text, with_fields
 from forgelake.llm.recurrent import PADDING, ByteNetwork
 
@@ -58,21 +58,47 @@ class LanguageModel:
         judged = self.identify(documents.select("text", F.struct("*").alias("row")))
         return judged.where((F.col("score") > 0) & (F.col("score") >= min_score)).select("row.*")
 
-    def _predict(self, texts: pa.Array) -> Sequence:
+    def label_bytes(self, documents: DataFrame) -> DataFrame:
+        """Add ``lang_spans``, the labels before pooling, which show where a text changes its language.
+
+        A span is a maximal run of bytes, from ``start`` to before ``end``, with the same likeliest ``lang``. The spans
+        cover the whole text. A text that :meth:`identify` calls undetermined has none.
+        """
+        fields = "lang_spans array<struct<start: int, end: int, lang: string>>"
+        return with_fields(documents, per_text(self._spans, fields, _BATCH_BYTES)("text"))
+
+    def _run_network(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For some windows at a time: their texts, and the probabilities by position, language and window."""
         data, offsets = bytes_of(texts)
         judged = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
         counts = -(-np.diff(offsets) // _WINDOW_BYTES) * (judged & bool(self.languages))
         owners = owners_of(counts)
         starts = offsets[owners] + _WINDOW_BYTES * ranges(0, counts)
-
-        sums = np.zeros((len(texts), len(self.languages)))
         for first in range(0, len(owners), _WINDOWS_AT_ONCE):
             some = slice(first, first + _WINDOWS_AT_ONCE)
             symbols = _windows(data, starts[some], offsets[owners[some] + 1], _WINDOW_BYTES)
             by_byte = self.network.probabilities(symbols)
             by_byte *= (symbols != PADDING)[:, None]
-            np.add.at(sums, owners[some], by_byte.sum(axis=0).T)
+            yield owners[some], by_byte
+
+    def _spans(self, texts: pa.Array) -> Sequence:
+        labelled, lengths = [np.empty(0, np.int16)], np.zeros(len(texts), np.int64)
+        for owners, by_byte in self._run_network(texts):
+            in_text = by_byte.any(axis=1).T
+            labelled.append(by_byte.argmax(axis=1).T[in_text].astype(np.int16))
+            np.add.at(lengths, owners, in_text.sum(axis=1))
+        labels, offsets = np.concatenate(labelled), offsets_of(lengths)
+        borders = np.union1d(np.flatnonzero(changes(labels)), offsets)
+        span_offsets = np.searchsorted(borders, offsets)
+        shifts = np.repeat(offsets[:-1], np.diff(span_offsets))
+        names = pa.array(self.languages, pa.string()).take(labels[borders[:-1]])
+        columns = [borders[:-1] - shifts, borders[1:] - shifts, names]
+        return [as_lists(pa.StructArray.from_arrays(columns, ["start", "end", "lang"]), span_offsets)]
 
+    def _predict(self, texts: pa.Array) -> Sequence:
+        sums = np.zeros((len(texts), len(self.languages)))
+        for owners, by_byte in self._run_network(texts):
+            np.add.at(sums, owners, by_byte.sum(axis=0).T)
         pooled = sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)
         with_none = np.column_stack((np.zeros(len(texts)), pooled))
         predicted = pa.array([UNDETERMINED, *self.languages]).take(with_none.argmax(axis=1))

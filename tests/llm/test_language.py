@@ -66,6 +66,18 @@ def test_the_whole_text_decides_and_mixed_or_letterless_ones_are_dropped(spark,
     assert kept.columns == documents.columns and values_of(kept, "doc_id") == [0, 1, 2]
 
 
+def test_spans_cover_a_text_and_show_where_its_language_changes(spark, model):
+    first, second = FORWARD * 20_000, BACKWARD * 40
+    labelled = model.label_bytes(corpus(spark, numbered(["12 + 3!", first + second, "", BACKWARD + "é", None])))
+    spans = {row["doc_id"]: row["lang_spans"] for row in rows_of(labelled.select("doc_id", "lang_spans"))}
+    assert spans[0] == spans[2] == spans[4] == [] and spans[3][-1]["end"] == len(BACKWARD) + 2
+    assert [span["start"] for span in spans[1]] == [0, *(span["end"] for span in spans[1][:-1])]
+    labels = [span["lang"] for span in spans[1] for _ in range(span["start"], span["end"])]
+    assert len(labels) == len(first + second)
+    assert labels[: len(first)].count("up") > 0.98 * len(first)
+    assert labels[len(first) :].count("down") > 0.85 * len(second)
+
+
 def test_training_does_not_depend_on_partitioning(spark, lessons, model):
     again = train_language_model(corpus(spark, lessons[::-1]).repartition(5), steps=60)
     assert again.languages == ("down", "up")
@@ -80,6 +92,7 @@ def test_odd_rows_train_and_get_results(spark):
     untaught = train_language_model(corpus(spark, []))
     assert set(values_of(untaught.identify(documents), "lang_pred", "score")) == {("und", 0.0)}
     assert untaught.keep_identified(documents).count() == 9
+    assert values_of(untaught.label_bytes(documents), "size(lang_spans)") == [0] * len(odd_rows())
     assert untaught.identify(corpus(spark, [])).isEmpty()
 
 
