@@ -63,7 +63,7 @@ def per_text(compute: Callable[..., Sequence], fields: str, batch_bytes: int = B
 
     def measure(*columns):
         parts = (compute(*(column[part] for column in columns)) for part in text_slices(columns[0], batch_bytes))
-        return pa.concat_batches([_batch(part, arrow_schema) for part in parts]).to_struct_array()
+        return pa.concat_batches(list(_batches(parts, arrow_schema))).to_struct_array()
 
     return F.arrow_udf(measure, schema)
 
@@ -78,7 +78,7 @@ def map_batches(rows: DataFrame, compute: Callable[[Iterator], Iterable[Sequence
     """Like ``mapInArrow``, for a function that yields one array or list per field."""
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (_batch(columns, arrow_schema) for columns in compute(batches)), schema)
+    return rows.mapInArrow(lambda batches: _batches(compute(batches), arrow_schema), schema)
 
 
 def map_groups(
@@ -112,6 +112,14 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], group: str, batch_bytes: in
     yield from waiting
 
 
+def _batches(results: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Type the results, then give freed memory back. Workers outlive their tasks, and would each keep their peak."""
+    yield from (_batch(columns, schema) for columns in results)
+    pa.default_memory_pool().release_unused()
+    # Numpy allocates from the system's pool.
+    pa.system_memory_pool().release_unused()
+
+
 def _batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     typed = [
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
