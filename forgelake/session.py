@@ -26,7 +26,7 @@ _DEFAULTS = {
     # Listing a few hundred day folders is quicker than scheduling a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Whole texts and files go to Python, where a batch is held several times over.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
