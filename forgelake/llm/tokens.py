@@ -3,6 +3,9 @@
 A batch of texts is cut into pre-tokens. The distinct ones form a ragged array of symbols. In each step
 every pre-token merges its own lowest-ranked pair, all of them at once, and those without a pair to merge
 leave the array. The symbols that survive are the tokens.
+
+A row takes one step per rank that it uses, so a very long word would take thousands over its whole length. Rows
+are therefore also cut between bytes that no merge of the vocabulary joins, which changes no token.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from forgelake.llm.frames import per_text, with_fields
 
 # The larger a batch, the more of its pre-tokens are repeats, which are merged only once.
 TOKEN_BATCH_BYTES = 1 << 22
-_PRETOKENS_PER_MERGE = 1 << 14
+_ROWS_PER_MERGE = 1 << 14
 
 _UNSEEN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
@@ -55,6 +58,7 @@ class BytePairEncoder:
         ids = settings["model"]["vocab"]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in settings["model"]["merges"]]
         self._byte_ids = np.array([ids[character] for character in _byte_alphabet()], np.int32)
+        self._joinable = _joinable_bytes(merges)
         self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], dtype=np.int64)
         self._merged_ids = np.array([ids[left + right] for left, right in merges], np.int32)
         self._special_ids = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
@@ -78,8 +82,9 @@ class BytePairEncoder:
         pretokens = as_binary(data, bounds).dictionary_encode()
         spelling, starts = bytes_of(pretokens.dictionary)
         symbols = self._byte_ids[spelling]
-        for first in range(0, len(starts) - 1, _PRETOKENS_PER_MERGE):
-            part = starts[first : first + _PRETOKENS_PER_MERGE + 1]
+        rows = np.union1d(starts, np.flatnonzero(~self._joinable[spelling[:-1], spelling[1:]]) + 1)
+        for first in range(0, len(rows) - 1, _ROWS_PER_MERGE):
+            part = rows[first : first + _ROWS_PER_MERGE + 1]
             self._merge(symbols[part[0] : part[-1]], np.diff(part))
         for special, special_id in self._special_ids.items():
             if (found := pretokens.dictionary.index(special).as_py()) >= 0:
@@ -192,6 +197,15 @@ def _byte_alphabet() -> list[str]:
     return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
 
 
+def _joinable_bytes(merges: list[list[str]]) -> np.ndarray:
+    """For each byte and each byte after it, whether some merge closes the gap between the two."""
+    byte_of = {character: byte for byte, character in enumerate(_byte_alphabet())}
+    joinable = np.zeros((256, 256), bool)
+    for left, right in merges:
+        joinable[byte_of[left[-1]], byte_of[right[0]]] = True
+    return joinable
+
+
 def _is_plain_byte_level(settings: dict) -> bool:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     extras = [settings["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]

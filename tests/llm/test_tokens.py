@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from forgelake.llm.queries import token_counts
 from forgelake.llm.tokens import BytePairEncoder, count_tokens, vocabulary_path
 from tests.comparing import assert_same_rows, plan_of
-from tests.llm.corpus import corpus, numbered, odd_rows, read_rows
+from tests.llm.corpus import corpus, numbered, odd_rows, prose, read_rows
 
 FRAGMENTS = [
     *("'", "'s", "'ll", "'S", "l", "re", "t", "a", "aaa", "é", "中", "1", "²", "!", "==", "😀", "\x00"),
@@ -51,6 +51,12 @@ def test_odd_rows_and_very_long_words_are_counted(spark, library):
     assert count_tokens(corpus(spark, []), vocabulary_path()).isEmpty()
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "ACGT", "aeiouXZéß中文"])
+def test_a_very_long_word_of_varied_letters_has_the_librarys_ids(encoder, library, letters):
+    word = "".join(prose(0, 40_000, letters).split())
+    assert encoder.encode(pa.array([word]))[0].tolist() == library.encode(word, add_special_tokens=False).ids
+
+
 def test_the_sample_is_counted_in_one_pass_without_a_shuffle(spark, library, sample_dir):
     found, expected = token_counts(spark, sample_dir), [counted(library, row) for row in read_rows(sample_dir)]
     assert "Exchange" not in plan_of(found) and plan_of(found).count(") ArrowEvalPython") == 1
