@@ -13,8 +13,8 @@ from functools import reduce
 
 from forgelake.llm.transducers import Arc, Transducer
 
-ALPHABET = "word insult suspect harm intent target negation report quote contrast attack".split()
-WORD, INSULT, SUSPECT, HARM, INTENT, TARGET, NEGATION, REPORT, QUOTE, CONTRAST, ATTACK = ALPHABET
+ALPHABET = "word insult suspect harm intent target self negation report quote contrast pause or attack".split()
+WORD, INSULT, SUSPECT, HARM, INTENT, TARGET, SELF, NEGATION, REPORT, QUOTE, CONTRAST, PAUSE, OR, ATTACK = ALPHABET
 
 # The words of each class in English, German, French and Spanish. Training adds insults, and suspect words,
 # which also have an innocent use.
@@ -34,9 +34,10 @@ _WORDS = {
     """,
     INTENT: "will i'll we'll gonna going shall should werde werden vais allons voy vamos",
     TARGET: """
-        you you're your yourself yourselves he he's him she she's her they they're them
+        you you're your he he's him she she's her they they're them
         du dich dir ihr euch tu toi te vous tú eres usted ustedes vosotros
     """,
+    SELF: "yourself yourselves",
     NEGATION: """
         not no never nobody hardly isn't aren't wasn't weren't don't doesn't didn't won't wouldn't shouldn't
         nicht kein keine nie niemals pas jamais aucun nunca jamás
@@ -47,6 +48,8 @@ _WORDS = {
     """,
     QUOTE: '" “ ” „ « »',
     CONTRAST: "but however yet aber sondern doch mais pourtant pero sino",
+    PAUSE: ", : – —",
+    OR: "or nor oder ou ni",
 }
 LEXICON = {word: kind for kind, words in _WORDS.items() for word in words.split()}
 
@@ -62,8 +65,8 @@ def clause_grammar() -> Transducer:
     """The composition of all five transducers."""
     parts = (
         Transducer.from_rule(ALPHABET, None, _insult),
-        Transducer.from_rule(ALPHABET, 0, _threat),
-        Transducer.from_rule(ALPHABET, 0, _negation),
+        Transducer.from_rule(ALPHABET, (0, "opening"), _threat, lambda state: float(state[1] != "order")),
+        Transducer.from_rule(ALPHABET, (0, False), _negation),
         Transducer.from_rule(ALPHABET, "own", _reported_speech),
         Transducer.from_rule(ALPHABET, (False, False), _target, _accept),
     )
@@ -76,16 +79,28 @@ def _insult(state: None, symbol: str) -> Iterator[Arc]:
         yield state, ATTACK, 1.0 if symbol == INSULT else _ONLY_SUSPECT
 
 
-def _threat(scope: int, symbol: str) -> Iterator[Arc]:
-    """A verb of harm is a threat shortly after a word of intent."""
-    following = _SCOPE_WORDS if symbol == INTENT else max(scope - 1, 0)
-    yield following, symbol, 1.0
+def _threat(state: tuple[int, str], symbol: str) -> Iterator[Arc]:
+    """A verb of harm is a threat shortly after a word of intent, or where it opens an order to harm oneself."""
+    scope, place = state
+    if place == "order" and symbol != SELF:
+        return
+    left = {INTENT: _SCOPE_WORDS, PAUSE: scope}.get(symbol, max(scope - 1, 0))
+    following = left, "opening" if symbol in (PAUSE, QUOTE) else "inside"
+    yield following, TARGET if symbol == SELF else symbol, 1.0
     if symbol == HARM:
         yield following, ATTACK, 1.0 if scope else _HARM_WITHOUT_INTENT
+        if place == "opening" and not scope:
+            yield (0, "order"), ATTACK, 1 - _HARM_WITHOUT_INTENT
 
 
-def _negation(scope: int, symbol: str) -> Iterator[Arc]:
-    following = {NEGATION: _SCOPE_WORDS, CONTRAST: 0}.get(symbol, max(scope - 1, 0))
+def _negation(state: tuple[int, bool], symbol: str) -> Iterator[Arc]:
+    """A negation covers a few words up to a pause or a contrast, and all of a list of attacks that starts there."""
+    scope, in_list = state
+    if in_list and symbol in (PAUSE, OR):
+        following = 1, True
+    else:
+        left = {NEGATION: _SCOPE_WORDS, CONTRAST: 0, PAUSE: 0}.get(symbol, max(scope - 1, 0))
+        following = left, scope > 0 and symbol in (ATTACK, INSULT, SUSPECT, HARM)
     yield following, symbol, _NEGATED if symbol == ATTACK and scope else 1.0
 
 

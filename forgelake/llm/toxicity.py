@@ -25,7 +25,7 @@ from forgelake.operators.grouping import summarize
 from forgelake.storage.staging import Stage, staging
 
 _CLAUSE = re.compile(r"[^.!?;\n]+")
-_TOKEN = re.compile(r"[^\W\d_]+(?:(?<=n)'t|'(?:s|re|ll)\b)?|[\"“”„«»]")
+_TOKEN = re.compile(r"[^\W\d_]+(?:(?<=n)'t|'(?:s|re|ll)\b)?|[\"“”„«»,:–—]")
 # A word has each stem that leaves it an ending of at most so many letters.
 _MIN_STEM_LETTERS = 4
 _MAX_ENDING_LETTERS = 4

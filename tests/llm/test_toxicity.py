@@ -20,11 +20,20 @@ EVIDENCE = {
     "You aren’t stupid": 0.15,
     "You are not stupid but pathetic": 1.15,
     "Not today. You idiot": 1.0,
+    "No, you idiot": 1.0,
+    "You are not stupid, you are pathetic": 1.15,
+    "You are not very stupid, dumb, or pathetic": 0.45,
     "Somebody said you are an idiot": 0.35,
     'The word "moron" is rude': 0.21,
     "I will hurt you": 1.0,
     "I'll hurt you": 1.0,
     "I will never hurt you": 0.15,
+    "I will, one day, hurt you": 1.0,
+    "Kill yourself": 1.0,
+    "Seriously, kill yourself": 1.0,
+    "You could hurt yourself": 0.2,
+    "Don't hurt yourself": 0.03,
+    "Kill": 0.12,
     "Kill the process": 0.12,
     "The skillful clownfish": 0.0,
     "Du bist ein Trottel": 1.0,
