@@ -36,6 +36,19 @@ def pack_documents(documents: DataFrame, vocabulary: str | Path, capacity: int =
     return pack(cut_pieces(documents, vocabulary, capacity, end_id), capacity, partitions_for(documents))
 
 
+def assemble_sequences(pieces: DataFrame) -> DataFrame:
+    """Turn the rows of :func:`pack_documents` into what a trainer reads, with one row per ``sequence_id``.
+
+    A sequence has its ``length``, its ``ids`` without padding, and its ``pieces`` in order. Their ``offset`` and
+    ``length`` say where attention must stop. No sequence has more pieces than tokens. No pieces give no rows.
+    """
+    fields = ("offset", "length", "doc_id", "piece")
+    in_order = f"sort_array(collect_list(struct(struct({', '.join(fields)}) AS place, ids)))"
+    return summarize(pieces, ["sequence_id"], length="sum(length)", parts=in_order).selectExpr(
+        "sequence_id", "length", "aggregate(parts.ids, X'', (head, ids) -> head || ids) AS ids", "parts.place AS pieces"
+    )
+
+
 def partitions_for(documents: DataFrame) -> int:
     """How many partitions to pack these documents in. Each document has at most one piece that needs fitting."""
     return documents.count() // DOCUMENTS_PER_PARTITION + 1

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from forgelake.llm.packing import pack, pack_documents
+from forgelake.llm.packing import assemble_sequences, pack, pack_documents
 from forgelake.llm.queries import packed_sequences
 from forgelake.llm.tokens import vocabulary_path
 from tests.builders import table_of
@@ -47,6 +47,20 @@ def test_pieces_hold_exactly_the_documents_ids(spark):
     assert pack_documents(corpus(spark, []), vocabulary_path()).isEmpty()
 
 
+def test_assembled_sequences_can_be_cut_back_into_the_pieces(spark):
+    packed, pieces = pack_documents(corpus(spark, odd_rows()), vocabulary_path()), []
+    for sequence in rows_of(assemble_sequences(packed)):
+        ids, end = np.frombuffer(sequence["ids"], "<u4"), 0
+        for place in sequence["pieces"]:
+            assert place["offset"] == end
+            end += place["length"]
+            own = ids[place["offset"] : end].tobytes()
+            pieces.append({"doc_id": place["doc_id"], "piece": place["piece"], "ids": own})
+        assert end == len(ids) == sequence["length"] <= 1024
+    assert_same_rows(pieces, [{name: piece[name] for name in pieces[0]} for piece in plain_pieces(odd_rows())])
+    assert assemble_sequences(packed.limit(0)).isEmpty()
+
+
 def test_the_sample_needs_under_one_percent_more_than_the_least_possible(spark, sample_dir):
     pieces, expected = rows_of(packed_sequences(spark, sample_dir)), plain_pieces(read_rows(sample_dir))
     fills = sequence_fills(pieces)
