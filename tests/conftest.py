@@ -6,7 +6,7 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from forgelake.session import get_session
 from forgelake.warehouse import Warehouse
@@ -36,3 +36,24 @@ def sample_dir() -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse", tmp_path / "quarantine")
+
+
+@pytest.fixture
+def losses(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """Forget all shuffle outputs and cached blocks before and after every write, as if the executors had gone."""
+    context = spark.sparkContext._jsc
+    environment, write, count = context.sc().env(), DataFrameWriter.parquet, []
+
+    def lose_everything() -> None:
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        count.append(1)
+
+    def write_between_losses(*arguments, **options) -> None:
+        lose_everything()
+        write(*arguments, **options)
+        lose_everything()
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_between_losses)
+    return count

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-from pyspark.sql import DataFrameWriter
-
 from forgelake.jobs import usage_silver
 from forgelake.operators.components import connected_components
 from forgelake.plans.usage.tables import USERS
@@ -13,34 +10,13 @@ from tests.builders import envelope, frame
 from tests.comparing import values_of
 
 
-@pytest.fixture(autouse=True)
-def losses(spark, monkeypatch):
-    """Forget all shuffle outputs and cached blocks before and after every write, as if the executors had gone."""
-    context = spark.sparkContext._jsc
-    environment, write, count = context.sc().env(), DataFrameWriter.parquet, []
-
-    def lose_everything() -> None:
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for rdd_id in context.getPersistentRDDs():
-            environment.blockManager().master().removeRdd(rdd_id, True)
-        count.append(1)
-
-    def write_between_losses(*arguments, **options) -> None:
-        lose_everything()
-        write(*arguments, **options)
-        lose_everything()
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", write_between_losses)
-    return count
-
-
 def test_an_iteration_goes_on_from_its_staged_pass(spark, losses):
     chain = spark.range(60).selectExpr("id AS a", "id + 1 AS b")
     assert values_of(connected_components(chain, edges_per_task=20)) == [(node, 0) for node in range(61)]
     assert len(losses) > 6
 
 
-def test_an_upsert_computes_its_cached_rows_again(spark, warehouse):
+def test_an_upsert_computes_its_cached_rows_again(spark, warehouse, losses):
     for collected, users in (("09-05", (1, 2)), ("09-06", (2, 3))):
         rows = [envelope("users", {"user_id": user}, collected) for user in users]
         usage_silver.load_table(frame(spark, "usage_envelopes", rows), warehouse, Run.start(), USERS)
