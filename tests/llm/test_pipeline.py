@@ -1,4 +1,4 @@
-"""Every stage's decisions reach the packed sequences."""
+"""Every stage's decisions reach the packed sequences, even if executors are lost on the way."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from tests.comparing import values_of
 from tests.llm.corpus import numbered, odd_rows, prose, write_corpus
 
 
-def test_the_sequences_hold_the_clean_documents_and_nothing_else(spark, tmp_path, monkeypatch):
+def test_the_sequences_hold_the_clean_documents_and_nothing_else(spark, tmp_path, monkeypatch, losses):
     def with_checked_input(step):
         def checked(spark, docs, sf_dir):
             assert docs.dtypes == spark.read.parquet(f"{sf_dir}/documents.parquet").dtypes
@@ -32,6 +32,7 @@ def test_the_sequences_hold_the_clean_documents_and_nothing_else(spark, tmp_path
         assert copies == 3
         ids.setdefault(doc_id, []).extend(np.frombuffer(piece, "<u4").tolist())
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == dict(zip((0, 1, 4, 5), clean))
+    assert len(losses) > 2 * len(stages)
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
