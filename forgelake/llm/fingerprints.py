@@ -7,6 +7,7 @@ Unlike plain MinHash, two fingerprints therefore differ where passages are moved
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,12 +24,16 @@ _HASHES_AT_ONCE = 1 << 17
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """``tuples`` hash functions, each of which picks ``tuple_size`` k-mers of ``kmer_bytes`` bytes."""
+    """``tuples`` hash functions, each of which picks ``tuple_size`` k-mers of ``kmer_bytes`` bytes.
+
+    A text is worked off ``stretch_bytes`` at a time. That saves memory and does not change its fingerprint.
+    """
 
     kmer_bytes: int = 8
     tuple_size: int = 2
     tuples: int = 64
     seed: int = 0
+    stretch_bytes: int = 1 << 20
 
     def __post_init__(self):
         if not 0 < self.tuple_size < self.kmer_bytes:
@@ -50,8 +55,22 @@ class OrderMinHash:
         """Each hash function's smallest numbered k-mers, in text order."""
         # No UTF-8 text has this byte. With the margins even an empty text has enough k-mers.
         margin = b"\xff" * (self.kmer_bytes - 1)
-        kmers = rolling_hashes(np.frombuffer(margin + text + margin, np.uint8), self.kmer_bytes)
-        numbered = scramble(kmers + _earlier_occurrences(kmers))
+        winners = np.empty(0, np.uint64)
+        for numbered in self._numbered_kmers(np.frombuffer(margin + text + margin, np.uint8)):
+            rivals = np.concatenate((winners, numbered))
+            places = self._places_of_smallest(rivals, multipliers)
+            winners = rivals[np.unique(places)]
+        return rivals[np.sort(places, axis=1)]
+
+    def _numbered_kmers(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        """The hashes of each stretch's k-mers, numbered from the start of the whole text."""
+        starts, tally = range(0, len(text) - self.kmer_bytes + 1, self.stretch_bytes), _Tally()
+        for start in starts:
+            kmers = rolling_hashes(text[start : start + self.stretch_bytes + self.kmer_bytes - 1], self.kmer_bytes)
+            in_earlier_stretches = tally.add(kmers) if len(starts) > 1 else 0
+            yield scramble(kmers + _earlier_occurrences(kmers) + in_earlier_stretches)
+
+    def _places_of_smallest(self, numbered: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
         elements = numbered.astype(np.uint32) | 1
         places = np.empty((self.tuples, self.tuple_size), np.int64)
         step = max(1, _HASHES_AT_ONCE // len(elements))
@@ -60,7 +79,26 @@ class OrderMinHash:
             for rank in range(self.tuple_size):
                 places[first : first + step, rank] = smallest = hashes.argmin(axis=1)
                 hashes[np.arange(len(hashes)), smallest] = 0xFFFFFFFF
-        return numbered[np.sort(places, axis=1)]
+        return places
+
+
+class _Tally:
+    """How often each k-mer has come so far."""
+
+    def __init__(self):
+        self._kmers, self._counts = np.empty(0, np.uint64), np.empty(0, np.uint32)
+
+    def add(self, kmers: np.ndarray) -> np.ndarray:
+        """Count more k-mers, and return the count that each had before this call."""
+        distinct, which, added = np.unique(kmers, return_inverse=True, return_counts=True)
+        places = self._kmers.searchsorted(distinct)
+        new = places == self._kmers.searchsorted(distinct, "right")
+        self._kmers = np.insert(self._kmers, places[new], distinct[new])
+        self._counts = np.insert(self._counts, places[new], 0)
+        places = self._kmers.searchsorted(distinct)
+        before = self._counts[places]
+        self._counts[places] = before + added
+        return before[which]
 
 
 def fingerprint_documents(documents: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:

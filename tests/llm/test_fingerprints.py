@@ -51,6 +51,13 @@ def test_likeness_falls_as_edits_add_up_anywhere_in_the_text(spark):
     assert 1 > falling[0] > falling[1] > falling[2] and 0.3 < new_end < 0.8
 
 
+@pytest.mark.parametrize("stretch_bytes", [2, 7, 1000])
+def test_the_size_of_the_stretches_changes_no_fingerprint(spark, stretch_bytes):
+    texts = table_of(spark, "text string", "", "a", "a" * 3000, prose(1, 400, "ab"), prose(2, 150) * 3)
+    whole, in_stretches = OrderMinHash().of("text"), OrderMinHash(stretch_bytes=stretch_bytes).of("text")
+    assert texts.where(whole == in_stretches).count() == 5
+
+
 def test_exactly_the_equal_texts_among_odd_rows_have_equal_fingerprints(spark):
     pairs = values_of(fingerprint_documents(corpus(spark, odd_rows())), "nvl(text, '')", "fingerprint")
     assert len(pairs) == len(odd_rows()) and {len(fingerprint) for _, fingerprint in pairs} == {512}
