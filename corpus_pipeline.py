@@ -24,6 +24,8 @@ from forgelake.llm.tokens import vocabulary_path
 from forgelake.session import get_session
 from forgelake.storage.staging import staging
 
+PASSAGE_WORDS = 51
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mostly in one of the languages which the corpus is labelled with.
@@ -43,11 +45,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes that still occur twice, and drop the documents that consist of them.
+    """Cut passages of over 50 words, or of 400 bytes, that still occur twice. Documents that consist of them go.
 
     Every occurrence goes, so repeated rows cut each other. Null, empty and short texts stay as they are.
     """
-    return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return without_repeats(docs, min_words=PASSAGE_WORDS).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

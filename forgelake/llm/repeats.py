@@ -1,7 +1,7 @@
 """Removal of long passages that occur more than once in a corpus, by suffix arrays over prefix-free parses.
 
-A window is ``min_bytes`` consecutive bytes of one text. Equal windows are neighbours in suffix order, but no
-task can order a whole corpus, so the windows are first divided such that equal ones stay together:
+A window is a fixed number of consecutive bytes, or words, of one text. Equal windows are neighbours in suffix order,
+but no task can order a whole corpus, so the windows are first divided such that equal ones stay together:
 
 1. A window's anchor is the smallest hash among its short substrings. Consecutive windows with one anchor form a
    segment. Segments whose anchor occurs once in the corpus cannot repeat, and their text is never moved.
@@ -14,7 +14,7 @@ task can order a whole corpus, so the windows are first divided such that equal
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +36,22 @@ from forgelake.llm.arrays import (
     runs,
     scramble,
 )
-from forgelake.llm.frames import DOCUMENT_KEY_TYPE, document_key, map_batches, map_groups, per_text, settle, wrapped
+from forgelake.llm.frames import (
+    DOCUMENT_KEY_TYPE,
+    document_key,
+    map_batches,
+    map_groups,
+    per_text,
+    settle,
+    text_slices,
+    wrapped,
+)
 from forgelake.llm.prefix_free import PrefixFreeParse
+from forgelake.llm.words import in_words, word_bounds, word_hashes
 from forgelake.operators.grouping import summarize
 from forgelake.storage.staging import staging
 
-_ANCHOR_BYTES = 64
-_ANCHOR_BATCH_BYTES = 1 << 17
+_ANCHOR_BATCH_UNITS = 1 << 17
 _SEGMENT_WINDOWS = 1 << 13
 _DIGESTS_PER_BUCKET = 1 << 13
 
@@ -52,20 +61,92 @@ _FINDINGS = f"bucket long, spans array<{_SPAN}>"
 _CUT = "n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
 
 
+class _Bytes:
+    """Some texts as a ragged array of the units that a window is counted in, here bytes."""
+
+    anchor_units, code_bytes = 64, 1
+
+    def __init__(self, texts: pa.Array):
+        self._data, self.offsets = bytes_of(texts)
+
+    def values(self) -> np.ndarray:
+        """A number for each unit, the same in every task."""
+        return self._data
+
+    def codes(self) -> np.ndarray:
+        """``code_bytes`` for each unit, which only equal units of these texts share."""
+        return self._data
+
+    def bounds(self, owners: np.ndarray, firsts: np.ndarray, counts: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """Where some runs of units start and end among the bytes of their own texts."""
+        starts = firsts - self.offsets[owners]
+        return starts, starts + counts
+
+    def digests(self, firsts: np.ndarray, width: int) -> list[bytes]:
+        """A digest of each of some windows, the same in every task."""
+        raw = self._data.tobytes()
+        return [xxh3_128_digest(raw[first : first + width]) for first in firsts.tolist()]
+
+
+class _Words:
+    """Like :class:`_Bytes`, with whole words as units. The white space between them is not compared."""
+
+    anchor_units, code_bytes = 10, 4
+
+    def __init__(self, texts: pa.Array):
+        self._data, self._text_offsets = bytes_of(texts)
+        self._starts, self._ends = word_bounds(self._data, self._text_offsets)
+        self.offsets = np.searchsorted(self._starts, self._text_offsets)
+
+    def values(self) -> np.ndarray:
+        return word_hashes(self._data, self._text_offsets)[0]
+
+    def codes(self) -> np.ndarray:
+        return as_binary(*self._spaced).dictionary_encode().indices.to_numpy().astype("<u4").view(np.uint8)
+
+    def bounds(self, owners: np.ndarray, firsts: np.ndarray, counts: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        shifts = self._text_offsets[owners]
+        return self._starts[firsts] - shifts, self._ends[firsts + counts - 1] - shifts
+
+    def digests(self, firsts: np.ndarray, width: int) -> list[bytes]:
+        data, offsets = self._spaced
+        raw, starts, ends = data.tobytes(), offsets[firsts].tolist(), offsets[firsts + width].tolist()
+        return [xxh3_128_digest(raw[start:end]) for start, end in zip(starts, ends)]
+
+    @cached_property
+    def _spaced(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each word with one space after it, as a ragged array of bytes."""
+        lengths = self._ends - self._starts
+        return np.insert(self._data[in_words(self._data)], np.cumsum(lengths), 0x20), offsets_of(lengths + 1)
+
+
+_Unit = type[_Bytes] | type[_Words]
+
+
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = 400, group_bytes: int = 1 << 18, fan_in: int = 1024
+    documents: DataFrame,
+    min_bytes: int = 400,
+    group_bytes: int = 1 << 18,
+    fan_in: int = 1024,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Cut every byte that a string of ``min_bytes`` covers which also starts elsewhere, in any document.
 
+    With ``min_words``, so many consecutive words that also stand elsewhere go too, however few bytes they take and
+    whatever white space parts them. They are cut from the start of the first word to the end of the last.
+
     Adds the text's ``n_bytes``, the maximal ``removed`` byte ranges, and the ``kept`` bytes, which may end inside a
     character. All occurrences go, the first too, so there are no ties to break. Matches may overlap but never cross
     documents. About ``group_bytes`` of the text around one anchor are ordered together, and ``fan_in`` such parts
     are compared at a time.
 
-    A null text is empty, and a text shorter than ``min_bytes`` stays whole. A long one is spread over many tasks.
+    A null text is empty, and a text too short for a match stays whole. A long one is spread over many tasks.
     Repeated rows are copies of each other, and a null or repeated id changes nothing. No documents give no rows.
     """
-    found = _find_repeats(documents, min_bytes, group_bytes, fan_in)
+    widths = {_Bytes: min_bytes} if min_words is None else {_Words: min_words, _Bytes: min_bytes}
+    if min(*widths.values(), fan_in) < 2:
+        raise ValueError("min_words, min_bytes and fan_in must be at least 2")
+    found = reduce(DataFrame.union, (_find_repeats(documents, *kind, group_bytes, fan_in) for kind in widths.items()))
     spans = summarize(found, ["key"], spans="collect_set(struct(start, end))")
     joined = wrapped(documents).join(spans.hint("shuffle_hash"), "key", "left")
     cut = joined.select("row", F.inline(F.array(per_text(_cut, _CUT)("row.text", "spans"))))
@@ -73,33 +154,33 @@ def remove_repeats(
     return cut.select(*(F.col("row")[name].alias(name) for name in documents.drop(*added).columns), *added)
 
 
-def without_repeats(documents: DataFrame, min_bytes: int = 400) -> DataFrame:
+def without_repeats(documents: DataFrame, min_bytes: int = 400, min_words: int | None = None) -> DataFrame:
     """The documents with repeats cut from their ``text``. Parts of characters go too, as do texts with no word left."""
-    cut = remove_repeats(documents.select("doc_id", "text", F.struct("*").alias("original")), min_bytes)
+    originals = documents.select("doc_id", "text", F.struct("*").alias("original"))
+    cut = remove_repeats(originals, min_bytes, min_words=min_words)
     text = F.when(F.size("removed") > 0, per_text(_decode, "text string")("kept")["text"]).otherwise(F.col("text"))
     rewritten = cut.select("removed", F.explode(F.array(F.col("original").withField("text", text))).alias("row"))
     return rewritten.where((F.size("removed") == 0) | F.col("row.text").rlike(r"\S")).select("row.*")
 
 
-def _find_repeats(documents: DataFrame, min_bytes: int, group_bytes: int, fan_in: int) -> DataFrame:
+def _find_repeats(documents: DataFrame, unit: _Unit, width: int, group_bytes: int, fan_in: int) -> DataFrame:
     """Byte ranges from ``start`` to before ``end``, by document ``key``, that together cover all repeated windows."""
-    if min(min_bytes, fan_in) < 2:
-        raise ValueError("min_bytes and fan_in must be at least 2")
     texts = documents.select(document_key().alias("key"), F.col("text").cast("binary"))
     fields = f"key {DOCUMENT_KEY_TYPE}, start int, length int, anchor long, occurrences int"
 
     with staging(documents.sparkSession) as stage:
-        segments = stage(map_batches(texts, partial(_segments, min_bytes), fields))
+        segments = stage(map_batches(texts, partial(_segments, unit, width), fields))
         anchors = summarize(segments, ["anchor"], seen="sum(occurrences)", parts=f"sum(length) div {group_bytes} + 1")
         shared = segments.join(anchors.where("seen > 1"), "anchor").selectExpr(
             "key", "start", "length", "anchor", "if(parts > 1, pmod(xxhash64(key, start), parts), -1) AS part"
         )
         # Rows that are repeated whole would all be salted alike, and two of them show as much as many.
         counted = settle(summarize(shared, shared.columns, copies="int(least(count(*), 2))"), stage)
-        split = counted.where("part >= 0").selectExpr("nvl(max(part), 0)", f"nvl(sum(length - {min_bytes} + 1), 0)")
+        # Lengths are in bytes, so windows of words are overcounted, which only makes their buckets smaller.
+        split = counted.where("part >= 0").selectExpr("nvl(max(part), 0)", f"nvl(sum(length - {width} + 1), 0)")
         last_part, split_windows = split.first()
         pass_up = partial(_pass_up, fan_in, split_windows // _DIGESTS_PER_BUCKET + 1)
-        order = partial(_order_windows, min_bytes, pass_up)
+        order = partial(_order_windows, unit, width, pass_up)
         levels = [settle(map_groups(_with_text(counted, texts), ["group"], order, _FINDINGS), stage)]
         while last_part:
             last_part //= fan_in
@@ -121,29 +202,31 @@ def _with_text(segments: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _segments(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+def _segments(unit: _Unit, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     """Each segment with its anchor, and at how many places in it a window finds that anchor first."""
-    anchor_bytes = min(_ANCHOR_BYTES, min_bytes // 2)
-    for batch in batches:
-        keys, (data, offsets) = batch["key"], bytes_of(batch["text"])
-        for owners, starts in _windows(offsets, min_bytes):
-            in_data = offsets[owners] + starts
-            hashes = rolling_hashes(data[in_data[0] : in_data[-1] + min_bytes], anchor_bytes)
-            places = _places_of_minima(hashes, min_bytes - anchor_bytes + 1)[in_data - in_data[0]]
+    anchor_units = min(unit.anchor_units, width // 2)
+    for part in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+        keys, units = part["key"], unit(part["text"])
+        values = units.values()
+        for owners, starts in _windows(units.offsets, width):
+            firsts = units.offsets[owners] + starts
+            hashes = rolling_hashes(values[firsts[0] : firsts[-1] + width], anchor_units)
+            places = _places_of_minima(hashes, width - anchor_units + 1)[firsts - firsts[0]]
             anchors = hashes[places].view(np.int64)
             opens = changes(anchors, owners, starts // _SEGMENT_WINDOWS)
             heads, windows = runs(opens)
             occurrences = row_sums(opens | changes(places), offsets_of(windows))
-            yield keys.take(owners[heads]), starts[heads], windows + min_bytes - 1, anchors[heads], occurrences
+            begins, ends = units.bounds(owners[heads], firsts[heads], windows + width - 1)
+            yield keys.take(owners[heads]), begins, ends - begins, anchors[heads], occurrences
 
 
-def _windows(offsets: np.ndarray, min_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _windows(offsets: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The text and the start of every window, a bounded number at a time. Long texts are cut between segments."""
-    in_text = np.maximum(np.diff(offsets) - min_bytes + 1, 0)
+    in_text = np.maximum(np.diff(offsets) - width + 1, 0)
     stretches = -(-in_text // _SEGMENT_WINDOWS)
     owners, starts = owners_of(stretches), ranges(0, stretches) * _SEGMENT_WINDOWS
     counts = np.minimum(in_text[owners] - starts, _SEGMENT_WINDOWS)
-    for first, length in zip(*runs(changes((offsets[owners] + starts) // _ANCHOR_BATCH_BYTES))):
+    for first, length in zip(*runs(changes((offsets[owners] + starts) // _ANCHOR_BATCH_UNITS))):
         some = slice(first, first + length)
         yield np.repeat(owners[some], counts[some]), ranges(starts[some], counts[some])
 
@@ -157,35 +240,35 @@ def _places_of_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return (minima & 0xFFFFFFFF).view(np.int64)
 
 
-def _order_windows(min_bytes: int, pass_up: Callable, segments: pa.RecordBatch) -> Iterator[Sequence]:
+def _order_windows(unit: _Unit, width: int, pass_up: Callable, segments: pa.RecordBatch) -> Iterator[Sequence]:
     """Find the repeated windows of some segments, and pass on the distinct windows of split anchors."""
-    data, offsets = bytes_of(segments["text"])
-    windows = ranges(offsets[:-1], np.diff(offsets) - min_bytes + 1)
-    parse = PrefixFreeParse(data)
-    in_order = parse.sort(windows)
-    before = np.empty(len(data), np.int64)
+    units = unit(segments["text"])
+    offsets, step = units.offsets, unit.code_bytes
+    windows = ranges(offsets[:-1], np.diff(offsets) - width + 1)
+    parse = PrefixFreeParse(units.codes())
+    in_order = parse.sort(windows * step) // step
+    before = np.empty(offsets[-1], np.int64)
     before[in_order[1:]] = in_order[:-1]
     later = windows[windows != in_order[0]]
-    copies = later[parse.agree(later, before[later], min_bytes)]
+    copies = later[parse.agree(later * step, before[later] * step, width * step)]
 
-    def spans(starts: np.ndarray, lengths: np.ndarray | int, digests: list) -> pa.Array:
-        owners = np.searchsorted(offsets, starts, "right") - 1
-        starts = starts - offsets[owners] + segments["start"].to_numpy()[owners]
-        places = [segments["key"].take(owners), starts, starts + lengths]
+    def spans(firsts: np.ndarray, counts: np.ndarray | int, digests: list) -> pa.Array:
+        owners = np.searchsorted(offsets, firsts, "right") - 1
+        shifts = segments["start"].to_numpy()[owners]
+        places = [segments["key"].take(owners), *(ends + shifts for ends in units.bounds(owners, firsts, counts))]
         fields = [*places, pa.array(digests, pa.binary()), segments["part"].take(owners)]
         return pa.StructArray.from_arrays(fields, ["key", "start", "end", "digest", "part"])
 
-    repeated = np.zeros(len(data), bool)
+    repeated = np.zeros(offsets[-1], bool)
     repeated[copies] = repeated[before[copies]] = True
     heads, counts = runs(changes(repeated))
     heads, counts = heads[repeated[heads]], counts[repeated[heads]]
-    yield [None], as_lists(spans(heads, counts + min_bytes - 1, [None] * len(heads)), offsets_of([len(heads)]))
+    yield [None], as_lists(spans(heads, counts + width - 1, [None] * len(heads)), offsets_of([len(heads)]))
 
     passed_on = np.repeat(segments["part"].to_numpy() >= 0, np.diff(offsets))
     passed_on[copies] = False
-    distinct, raw = windows[passed_on[windows]], data.tobytes()
-    digests = [xxh3_128_digest(raw[start : start + min_bytes]) for start in distinct.tolist()]
-    yield pass_up(spans(distinct, min_bytes, digests))
+    distinct = windows[passed_on[windows]]
+    yield pass_up(spans(distinct, width, units.digests(distinct, width)))
 
 
 def _pass_up(fan_in: int, buckets: int, windows: pa.StructArray) -> Sequence:

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from forgelake.llm.tokens import vocabulary_path
 from tests.comparing import values_of
-from tests.llm.corpus import numbered, odd_rows, prose, write_corpus
+from tests.llm.corpus import corpus, numbered, odd_rows, prose, write_corpus
 
 
 def test_the_sequences_hold_the_clean_documents_and_nothing_else(spark, tmp_path, monkeypatch, losses):
@@ -35,5 +35,14 @@ def test_the_sequences_hold_the_clean_documents_and_nothing_else(spark, tmp_path
     assert len(losses) > 2 * len(stages)
 
 
+def test_a_shared_passage_of_over_fifty_words_goes_however_few_bytes_it_has(spark, tmp_path):
+    passage, fifty, unspaced = prose(1, 51, "abcdefgh"), prose(2, 50, "abcdefgh"), "".join(prose(3, 99).split())
+    assert len(fifty) < 350 and len(passage) < 350 and len(unspaced) > 400
+    texts = [f"one {passage} two", f"three {passage} four", f"one {fifty} two", f"three {fifty} ten"]
+    documents = corpus(spark, numbered([*texts, f"<{unspaced}>", f"[{unspaced}]", passage]))
+    cut = corpus_pipeline.cut_repeats(spark, documents, str(tmp_path))
+    assert values_of(cut, "doc_id", "text") == list(enumerate(["one  two", "three  four", *texts[2:], "<>", "[]"]))
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()

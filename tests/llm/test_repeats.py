@@ -21,12 +21,25 @@ from tests.llm.corpus import corpus, numbered, odd_rows, prose, read_rows
 REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"\x00", b"\xff", b"abab", b"a" * 20]), min_size=1).map(b"".join)
 
 
-def plain_removal(rows: list[dict], length: int) -> list[dict]:
+def plain_word_repeats(texts: list[bytes], count: int) -> list[list[tuple[int, int]]]:
+    windows = []
+    for text in texts:
+        words = list(re.finditer(rb"\S+", text))
+        bounds = [(first.start(), last.end()) for first, last in zip(words, words[count - 1 :])]
+        windows.append({(start, end): b" ".join(text[start:end].split()) for start, end in bounds})
+    seen = Counter(window for own in windows for window in own.values())
+    return [[bounds for bounds, window in own.items() if seen[window] > 1] for own in windows]
+
+
+def plain_removal(rows: list[dict], length: int, min_words: int | None = None) -> list[dict]:
     texts = [(row["text"] or "").encode() for row in rows]
     windows = [[hash(text[at : at + length]) for at in range(len(text) - length + 1)] for text in texts]
     seen, results = Counter(window for own in windows for window in own), []
-    for row, text, own in zip(rows, texts, windows):
+    by_words = plain_word_repeats(texts, min_words) if min_words else [[]] * len(texts)
+    for row, text, own, passages in zip(rows, texts, windows, by_words):
         covered = bytearray(len(text))
+        for start, end in passages:
+            covered[start:end] = b"\1" * (end - start)
         for at in (at for at, window in enumerate(own) if seen[window] > 1):
             covered[at : at + length] = b"\1" * length
         spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\1+", covered)]
@@ -36,7 +49,7 @@ def plain_removal(rows: list[dict], length: int) -> list[dict]:
 
 
 def assert_plain_removal(spark, rows: list[dict], length: int, **options) -> None:
-    expected = plain_removal(rows, length)
+    expected = plain_removal(rows, length, options.get("min_words"))
     assert_same_rows(remove_repeats(corpus(spark, rows), length, **options).select(*expected[0]), expected)
 
 
@@ -82,6 +95,19 @@ def test_a_passage_is_found_wherever_a_long_text_is_cut_for_scanning(spark):
     assert_plain_removal(spark, numbered([long, *excerpts, long[140_000:260_000]]), 400)
 
 
+@pytest.mark.parametrize("group_bytes", [1 << 18, 100])
+def test_repeated_words_are_found_whatever_white_space_parts_them(spark, group_bytes):
+    chance, words = random.Random(0), [word + space for word in ("é", "éé") for space in (" ", "\n", " \t")]
+    texts = ["".join(chance.choices(words, k=chance.randint(0, 60))) for _ in range(150)]
+    long = prose(0, 9000)
+    texts += [long, " ".join(long.split()[8185:8200]), None, " ", "a " * 16, "b " * 15]
+    assert_plain_removal(spark, numbered(texts), 400, min_words=15, group_bytes=group_bytes)
+
+
+def test_the_sample_loses_exactly_its_repeated_bytes_and_words(spark, sample_dir):
+    assert_plain_removal(spark, read_rows(sample_dir) + odd_rows(), 400, min_words=51)
+
+
 def test_cut_texts_stay_valid_and_emptied_documents_go(spark):
     passage = prose(0, 99)
     documents = corpus(spark, numbered([f"one {passage}é", f"two-{passage}è", passage, "", None, "clean"]))
