@@ -3,8 +3,8 @@
 The mix is a row of seats, each for one block of tokens, and a shard is a fixed number of consecutive seats.
 Seats go to the sources by highest quotient, so every shard has whole-number quotas and nearly the same
 mixture. Each source's documents are laid end to end in a seeded order, again and again, and cut into blocks.
-Its seats take the blocks from a seeded one on. So no token comes twice before all have come once, and the
-selection cuts only two documents per source.
+Its seats take the blocks from a seeded one on, the last only as far as its target. So no token comes twice before
+all have come once, and the selection cuts only two documents per source.
 """
 
 from __future__ import annotations
@@ -85,7 +85,8 @@ def mix_sources(
 
     ``weights`` maps sources to weights, 0 if left out, or is a function of the list of sources in code point
     order. ``size`` gives a document's tokens and defaults to its words. Blocks shrink to a thousandth of the mean
-    target where that is less than ``block_tokens``. The same seed gives the same mix under any partitioning.
+    target where that is less than ``block_tokens``. Every source gets its target to the nearest token, even if that
+    is less than a block. The same seed gives the same mix under any partitioning.
 
     A null source is a source of its own and comes last. A null or empty text has size 0 and is never taken; a long
     one spans many blocks. Each of some repeated rows counts as a document. Equal quotients favour the earlier
@@ -103,14 +104,18 @@ def mix_sources(
     names, sizes = [row["source"] for row in found], [row["size"] for row in found]
     votes = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
     targets = capped_targets(votes, [max_epochs * tokens for tokens in sizes], Fraction(share) * sum(sizes))
-    plan = pa.table([list(range(len(names))), names, sizes, targets], ["party", "source", "source_size", "target"])
-    sources = F.broadcast(spark.createDataFrame(plan, "party long, source string, source_size long, target double"))
+    goals = [round(target) for target in targets]
+    plan = pa.table(dict(party=list(range(len(names))), source=names, source_size=sizes, target=targets, goal=goals))
+    fields = "party long, source string, source_size long, target double, goal long"
+    sources = F.broadcast(spark.createDataFrame(plan, fields))
 
     block = max(1, min(block_tokens, int(sum(targets)) // (1000 * max(len(names), 1))))
-    seats = round(sum(targets) / block)
+    # With as many seats as votes, each source ends up with just the blocks that it needs.
+    needed = [-(-goal // block) for goal in goals]
+    seats = sum(needed)
     quotas = map_batches(
         spark.range(-(-seats // shard_blocks)),
-        partial(_shard_quotas, targets, seats, shard_blocks),
+        partial(_shard_quotas, needed, seats, shard_blocks),
         "shard long, party long, first_seat long, blocks long",
     ).join(sources, "party")
 
@@ -118,8 +123,8 @@ def mix_sources(
     slices = min(sum(row["documents"] for row in found) // _DOCUMENTS_PER_SLICE + 1, _MAX_SLICES)
     drawn = listed.where("size > 0").selectExpr("*", f"shiftrightunsigned(xxhash64(key, copy, {seed}), 2) AS draw")
     lined_up = total_before(drawn, ["party"], "draw", "size", "position", block=(1 << 62) // slices)
-    spans = _spans(lined_up, _select_blocks(quotas, block, max_epochs, seed), block, max_epochs)
-    return Mixture(listed.drop("party"), quotas.select("shard", "source", "blocks"), spans)
+    spans = _spans(lined_up, _select_blocks(quotas, block, seed), block, max_epochs)
+    return Mixture(listed.drop("party", "goal"), quotas.select("shard", "source", "blocks"), spans)
 
 
 def capped_targets(weights: Sequence[float], caps: Sequence[int], total: Fraction | int) -> list[float]:
@@ -168,8 +173,8 @@ def _shard_quotas(
         yield [shard] * len(parties), parties, before[parties], blocks[parties]
 
 
-def _select_blocks(quotas: DataFrame, block: int, max_epochs: int, seed: int) -> DataFrame:
-    """The block of each seat. Its ``block_end`` comes early where a source would exceed its epochs."""
+def _select_blocks(quotas: DataFrame, block: int, seed: int) -> DataFrame:
+    """The block of each seat. Its ``block_end`` comes early where a source reaches its ``goal`` of tokens."""
     seats = quotas.selectExpr(
         "*",
         f"pmod(xxhash64(source, {seed}), (source_size - 1) div {block} + 1) AS first_block",
@@ -179,7 +184,7 @@ def _select_blocks(quotas: DataFrame, block: int, max_epochs: int, seed: int) ->
         "party",
         "shard",
         "first_block + seat AS block",
-        f"first_block * {block} + least((seat + 1) * {block}, {max_epochs} * source_size) AS block_end",
+        f"first_block * {block} + least((seat + 1) * {block}, goal) AS block_end",
     )
 
 

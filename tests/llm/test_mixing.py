@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from forgelake.llm.mixing import apportion, capped_targets, mix_sources
 from forgelake.llm.queries import repeating_weights, source_mix
@@ -51,6 +52,18 @@ def test_sources_reach_their_targets_in_every_shard(spark):
         assert abs(blocks - 500 * share[source or "~"]) < 2
 
 
+def test_tiny_sources_reach_their_targets_beside_a_very_large_one(spark):
+    sizes = [("large", 100_000)] * 50 + [("small", 250)] * 2 + [("tiny", 100), ("word", 1)]
+    rows = [document(number, "a", source=source) | {"n_chars": size} for number, (source, size) in enumerate(sizes)]
+    documents = corpus(spark, rows)
+    mixture = mix_sources(documents, repeating_weights, size=F.col("n_chars"))
+    assert values_of(mixture.taken().groupBy("source", "target").agg(F.sum("taken").alias("taken"))) == [
+        ("large", 4_998_798, 4_998_798), ("small", 1500, 1500), ("tiny", 300, 300), ("word", 3, 3)
+    ]
+    assert Counter(values_of(mixture.resample(documents), "source")) == {"large": 50, "small": 6, "tiny": 3, "word": 3}
+    assert sum(values_of(mixture.quotas, "blocks")) == 4882 + 2 + 1 + 1
+
+
 def test_only_the_seed_changes_the_selection(spark):
     documents = corpus(spark, skewed_rows())
     first = rows_of(mix_sources(documents, {"hot": 1}, share=0.1).taken())
