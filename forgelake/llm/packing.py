@@ -26,6 +26,7 @@ from forgelake.operators.grouping import summarize
 from forgelake.storage.staging import staging
 
 DOCUMENTS_PER_PARTITION = 1 << 14
+TEXT_BYTES_PER_PARTITION = 1 << 24
 
 # A bin's number starts with that of the partition which opened it.
 _BINS_PER_PARTITION = 1 << 32
@@ -50,8 +51,13 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def partitions_for(documents: DataFrame) -> int:
-    """How many partitions to pack these documents in. Each document has at most one piece that needs fitting."""
-    return documents.count() // DOCUMENTS_PER_PARTITION + 1
+    """How many partitions to pack these documents in, so that neither many nor long ones crowd a task.
+
+    Each document has at most one piece that needs fitting. Its bytes bound its tokens, and are known without
+    tokenizing it.
+    """
+    count, text_bytes = documents.selectExpr("count(*)", "nvl(sum(octet_length(text)), 0)").first()
+    return max(count // DOCUMENTS_PER_PARTITION, text_bytes // TEXT_BYTES_PER_PARTITION) + 1
 
 
 def cut_pieces(documents: DataFrame, vocabulary: str | Path, capacity: int = 1024, end_id: int = 2) -> DataFrame:

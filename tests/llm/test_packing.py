@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -70,6 +70,16 @@ def test_the_sample_needs_under_one_percent_more_than_the_least_possible(spark,
     assert_same_rows(pieces, expected)
 
 
+def test_a_few_long_documents_are_packed_by_several_tasks(spark):
+    books = spark.range(20).selectExpr("id AS doc_id", "repeat(' information', 75000) AS text")
+    pieces = rows_of(pack_documents(books, vocabulary_path()).drop("ids"))
+    by_partition = Counter(piece["sequence_id"] >> 32 for piece in pieces)
+    assert max(by_partition.values()) < 0.6 * len(pieces)
+    assert max(sequence_fills(pieces)) == 1024
+    book = [{name: piece[name] for name in pieces[0]} for piece in plain_pieces(rows_of(books.limit(1)))]
+    assert_same_rows(pieces, [piece | {"doc_id": doc_id} for doc_id in range(20) for piece in book])
+
+
 def test_an_item_goes_to_the_fullest_bin_that_takes_it(spark):
     assert sequence_fills(rows_of(pack(table_of(spark, "length long", 12, 9, 9, 2), 20, partitions=1))) == [12, 20]
 
