@@ -115,6 +115,18 @@ class Table:
         schema = StructType.fromJson(entry["schema"])
         return Version(number, schema, tuple(entry["segments"]), entry["marks"], entry["published_at"])
 
+    def versions(self) -> DataFrame:
+        """The ``number``, ``published_at`` and ``segments`` of each version so far.
+
+        A version whose file is empty or missing has only its number. A malformed file fails the job.
+        """
+        fields, newest = "published_at double, segments array<string>", self._newest_number()
+        if not newest:
+            return no_rows(self.spark, f"number bigint, {fields}")
+        entries = self.spark.read.json(f"{self._versions.path}/*.json", fields, mode="FAILFAST")
+        numbered = entries.selectExpr("bigint(substring_index(_metadata.file_name, '.', 1)) AS number", "*")
+        return self.spark.range(1, newest + 1).toDF("number").join(numbered, "number", "left")
+
     def is_empty(self) -> bool:
         """Whether the table has no data files. None is opened."""
         return not self.version().segments

@@ -8,6 +8,7 @@ from collections.abc import Collection, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forgelake.functions.text import first_label, quoted
 from forgelake.operators.grouping import summarize
@@ -89,12 +90,8 @@ def expired_files(
     - ``recent``: in no retained version, but so new that its writer may be about to publish it.
     - ``expired``: safe to delete.
     """
-    now, version = time.time(), table.version()
-    states = dict.fromkeys(version.segments, "current")
-    while version.published_at > now - retention.total_seconds():
-        version = table.version(version.number - 1)
-        states = dict.fromkeys(version.segments, "retained") | states
-    known = table.spark.createDataFrame(list(states.items()), "segment string, known_state string")
+    now = time.time()
+    known = _needed_segments(table.versions(), now - retention.total_seconds())
     on_disk = summarize(
         data_files(table, table.data.children()),
         ["segment", "day"],
@@ -108,6 +105,17 @@ def expired_files(
     )
 
 
+def _needed_segments(versions: DataFrame, since: float) -> DataFrame:
+    """Each ``segment`` of the version that was current at ``since``, or of a later one, with its ``known_state``."""
+    oldest = versions.selectExpr(f"max(if(published_at <= {since}, number, 0))").scalar()
+    newest = versions.selectExpr("max(number)").scalar()
+    needed = versions.where(F.col("number") >= oldest).withColumn("is_current", F.col("number") == newest)
+    # Passing over such a version would report its segments as safe to delete.
+    segments = "coalesce(segments, raise_error('the file of version ' || number || ' is empty or missing'))"
+    listed = needed.selectExpr(f"explode({segments}) AS segment", "is_current")
+    return summarize(listed, ["segment"], known_state="if(bool_or(is_current), 'current', 'retained')")
+
+
 def _one_task_per_file(table: Table, rows: DataFrame, files_per_day: Mapping[str | None, int]) -> DataFrame:
     """Give each day as many partitions as it needs files, and deal its rows out to them by key."""
     slots, total = [], 0

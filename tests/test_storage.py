@@ -134,6 +134,31 @@ def test_replaced_files_expire_after_the_retention_and_none_is_deleted(spark, ta
     assert files_on_disk(table) == on_disk
 
 
+def test_tasks_read_the_history_and_keep_what_was_current_when_the_retention_began(spark, tmp_path, monkeypatch):
+    table, now, written = Table(spark, tmp_path / "table", LAYOUT), time.time(), []
+    assert upkeep.expired_files(table).isEmpty()
+    for age in (30, 20, 5, 1):
+        with monkeypatch.context() as patch:
+            patch.setattr("forgelake.storage.table.time", SimpleNamespace(time=lambda age=age: now - age * 86_400))
+            table.replace_days(table_of(spark, SCHEMA, (1, at("06-01"), "a")))
+        written += table.version().segments
+
+    opened, read_json = [], Folder.read_json
+    monkeypatch.setattr(Folder, "read_json", lambda folder, name: opened.append(name) or read_json(folder, name))
+    states = dict(values_of(upkeep.expired_files(table, longest_write=timedelta(0)), "segment", "state"))
+    assert [states[segment] for segment in written] == ["expired", "retained", "retained", "current"]
+    assert not opened
+
+
+@pytest.mark.parametrize("kept_bytes", [0, 20])
+def test_a_damaged_version_file_lets_nothing_expire(table, kept_bytes):
+    # The damage is made up for the test.
+    (version,) = Path(table.path, "_versions").glob("*.json")
+    version.write_bytes(version.read_bytes()[:kept_bytes])
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED|empty or missing"):
+        upkeep.expired_files(table, longest_write=timedelta(0)).collect()
+
+
 def test_files_of_a_write_in_progress_are_no_orphans(spark, table):
     Table(spark, table.path, LAYOUT).write_segments(table.read())
     assert set(values_of(upkeep.expired_files(table, timedelta(0)), "state")) == {"current", "recent"}
