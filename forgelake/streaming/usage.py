@@ -11,7 +11,7 @@ from forgelake.jobs import usage_silver
 from forgelake.runs import Run
 from forgelake.sources.bronze import ENVELOPES
 from forgelake.storage.collected import CollectedFolder
-from forgelake.storage.staging import staging
+from forgelake.storage.staging import scratch_folder, staging
 from forgelake.storage.table import Layout, Table
 from forgelake.streaming.runner import drain
 from forgelake.warehouse import Warehouse
@@ -52,8 +52,8 @@ def _load_stream(source: str, envelopes: DataFrame, warehouse: Warehouse, checkp
 def _load_published(folder: CollectedFolder, warehouse: Warehouse, checkpoint: str) -> None:
     loaded = Table(warehouse.spark, f"{checkpoint}/{folder.source}/outputs", Layout())
     current = folder.current_outputs()
-    with staging(warehouse.spark) as stage:
+    with staging(warehouse.spark) as stage, scratch_folder(warehouse.spark) as scratch:
         pending = stage(current if loaded.is_empty() else current.subtract(loaded.read()))
         if not pending.isEmpty():
-            usage_silver.load({folder.source: folder.read_outputs(pending)}, warehouse, Run.start())
+            usage_silver.load({folder.source: folder.read_outputs(pending, scratch)}, warehouse, Run.start())
             loaded.replace_days(current)

@@ -16,10 +16,12 @@ from forgelake.plans.usage import collection as plans
 from forgelake.queries import usage as queries
 from forgelake.runs import Run
 from forgelake.sources.landed import read_report_archive
+from forgelake.storage import collected
 from forgelake.storage.collected import CollectedFolder
 from forgelake.streaming.usage import load_folders
 from tests.builders import at, crash_before_publishing, download, frame, on, sha256, write_export
 from tests.comparing import assert_same_rows, rows_of, values_of
+from tests.measuring import measured
 
 
 def lines(*records) -> bytes:
@@ -231,6 +233,26 @@ def test_the_grid_shows_what_has_not_landed(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(
+    ("source", "report_type"),
+    [
+        ("usage", "users"),
+    ],
+)
+def test_many_outputs_are_read_without_a_task_for_each(spark, warehouse, tmp_path, monkeypatch, source, report_type):
+    bronze, content = CollectedFolder(spark, tmp_path / "bronze", source), lines({"usageItems": [{}]})
+    downloads = [download(source, report_type, content, f"09-0{n % 2 + 1}", enterprise_slug=str(n)) for n in range(80)]
+    for rows in (downloads, [downloads[0] | {"content": lines({"usageItems": [{"sku": "retried"}]})}]):
+        collection.collect(frame(spark, "report_downloads", rows), bronze, warehouse, Run.start())
+    expected = rows_of(bronze.read())
+    assert len(expected) == 80
+
+    monkeypatch.setattr(collected, "_MAX_OUTPUTS_PER_SCAN", 20, raising=False)
+    with measured(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "20"}) as work:
+        assert_same_rows(bronze.read(), expected)
+    assert 0 < work.tasks < 40
+
+
 def _plain_task(files: list[dict]) -> tuple[dict, list[str]]:
     stored = [file for file in files if file["content"] is not None]
     records, faults = [], []
