@@ -16,6 +16,12 @@ from forgelake.sources import schemas
 from forgelake.storage.files import Folder
 
 _SOURCE_FILE = ("_metadata.file_path AS object_path", "_metadata.file_modification_time AS object_modified_at")
+# Lines that were packed into a larger file name the file that they came in, which decides ties between them.
+_ENVELOPE_COLUMNS = (
+    "* EXCEPT (origin_path)",
+    "nvl(origin_path, _metadata.file_path) AS object_path",
+    "_metadata.file_modification_time AS object_modified_at",
+)
 # Where a stream lists the files that it has committed. Others in its folder may be half written.
 _STREAM_LOG = "_spark_metadata"
 
@@ -26,20 +32,20 @@ class BronzeSource:
 
     file_format: str
     schema: str
-    lineage: tuple[str, ...] = ()
+    columns: tuple[str, ...] = ("*",)
 
     def read(self, spark: SparkSession, path: str, days: DayRange | None = None, subfolder: str = "") -> DataFrame:
         """Read the folder, or list and read only ``days``, or a ``subfolder`` of each. Missing ones have no rows."""
         root = Folder(configure(spark), path)
         reader = spark.read.format(self.file_format).schema(self.schema)
         if root.exists(_STREAM_LOG):
-            rows = reader.load(root.path).selectExpr("*", *self.lineage)
+            rows = reader.load(root.path).selectExpr(*self.columns)
             return rows.where(days.holds(FOLDER_DAY)) if days else rows
         wanted = [f"year={day:%Y}/month={day:%m}/day={day:%d}/{subfolder}" for day in days] if days else [""]
         found = [f"{root.path}/{name}" for name in wanted if root.exists(name)]
         if days and found:
             reader = reader.option("basePath", root.path)
-        return reader.load(found).selectExpr("*", *self.lineage)
+        return reader.load(found).selectExpr(*self.columns)
 
     def stream(self, spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
         """Read the files that a checkpoint has not seen yet, oldest first, ``max_files`` per batch."""
@@ -49,18 +55,18 @@ class BronzeSource:
         reader = reader.option("maxFileAge", "36500d")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.load(str(path)).selectExpr("*", *self.lineage)
+        return reader.load(str(path)).selectExpr(*self.columns)
 
 
 WEBHOOK_REQUESTS = BronzeSource("parquet", schemas.WEBHOOK_REQUESTS)
 WEBHOOKS = BronzeSource(
-    "parquet", f"request_id bigint, {schemas.WEBHOOK_BRONZE}", (*_SOURCE_FILE, "_metadata.row_index AS row_index")
+    "parquet", f"request_id bigint, {schemas.WEBHOOK_BRONZE}", ("*", *_SOURCE_FILE, "_metadata.row_index AS row_index")
 )
 AUDIT = BronzeSource("parquet", schemas.AUDIT_RECORDS)
 SEATS = BronzeSource("parquet", schemas.SEAT_SNAPSHOTS)
 AUDIT_QUARANTINE = BronzeSource("json", schemas.AUDIT_QUARANTINE)
 # The folder ``output`` names the attempt that wrote a line; it is null in folders from other writers.
 ENVELOPES = {
-    "billing": BronzeSource("json", f"{schemas.BILLING_BRONZE}, output string", _SOURCE_FILE),
-    "usage": BronzeSource("json", f"{schemas.USAGE_BRONZE}, output string", _SOURCE_FILE),
+    "billing": BronzeSource("json", f"{schemas.BILLING_BRONZE}, output string, origin_path string", _ENVELOPE_COLUMNS),
+    "usage": BronzeSource("json", f"{schemas.USAGE_BRONZE}, output string, origin_path string", _ENVELOPE_COLUMNS),
 }
