@@ -237,6 +237,7 @@ def test_the_grid_shows_what_has_not_landed(spark, tmp_path):
     ("source", "report_type"),
     [
         ("usage", "users"),
+        ("billing", "ai_credit"),
     ],
 )
 def test_many_outputs_are_read_without_a_task_for_each(spark, warehouse, tmp_path, monkeypatch, source, report_type):
