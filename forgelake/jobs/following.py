@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from forgelake.days import Day, around, days_in, on_days
 from forgelake.functions.text import one_of
 from forgelake.operators.joins import among
+from forgelake.operators.recurring import RecurringKeys
 from forgelake.operators.rules import check_unique, enforce
 from forgelake.plans import dimensions
 from forgelake.plans.audit.bronze_reports import hourly_activity_of_lineage
@@ -61,7 +62,7 @@ def follow_changes(
     spark = warehouse.spark
     sources = [source for source in (WEBHOOKS, AUDIT) if any(source in FOLLOWERS[name][0] for name in names)]
     marks = {name: warehouse.table(name).version().number for own in sources for name in (own.table, own.index)}
-    with staging(spark) as stage:
+    with staging(spark, dense=True) as stage:
 
         def gated_changes(source: Source) -> DataFrame:
             seen = [warehouse.table(name).version().marks for name in names if source in FOLLOWERS[name][0]]
@@ -84,7 +85,7 @@ def count_receipts(bronze: DataFrame, warehouse: Warehouse, run: Run) -> None:
     A few columns of every row are kept as its receipt. Only the groups that the run adds to are counted again.
     """
     receipts = warehouse.table("webhook_receipts")
-    with warehouse.writer(HOURLY_VOLUME), staging(warehouse.spark) as stage:
+    with warehouse.writer(HOURLY_VOLUME), staging(warehouse.spark, dense=True) as stage:
         facts = stage(volume.receipt_facts(bronze))
         if receipts.version().marks.get("last_run") != run.id:
             receipts.append(facts, {"last_run": run.id})
@@ -124,9 +125,11 @@ class _Refresh:
 
     def by_audit_copies(self, name: str) -> None:
         """A day depends on all copies of the events that have one on that day."""
-        lineage = self._warehouse.read(AUDIT.index)
-        events = self._stage(lineage.where(on_days("event_timestamp", self._audit_days)).select(AUDIT.key).distinct())
-        self._replace_days(name, hourly_activity_of_lineage(among(lineage, events, [AUDIT.key])), self._audit_days)
+        lineage, is_changed = self._warehouse.read(AUDIT.index), on_days("event_timestamp", self._audit_days)
+        own, elsewhere = lineage.where(is_changed), lineage.where(f"({is_changed}) IS NOT TRUE")
+        events = RecurringKeys(own.select(AUDIT.key), self._stage, elsewhere.select(AUDIT.key))
+        rows = hourly_activity_of_lineage(events.shared(lineage, AUDIT.key), events.lone(own, AUDIT.key))
+        self._replace_days(name, rows, self._audit_days)
 
     def by_merges_nearby(self, name: str) -> None:
         """A day depends on its audit events, on merges within a day of it, and on the pull requests that it names."""

@@ -129,16 +129,19 @@ def audit_activity_hourly(records: DataFrame) -> DataFrame:
     return _hourly_activity(records.where(IS_AUDIT), "document_id", "count(*)")
 
 
-def hourly_activity_of_lineage(lineage: DataFrame) -> DataFrame:
-    """:func:`audit_activity_hourly` from all the stored lineage rows of some events."""
-    return _hourly_activity(lineage, "event_key", "sum(bronze_rows)")
+def hourly_activity_of_lineage(lineage: DataFrame, singles: DataFrame | None = None) -> DataFrame:
+    """:func:`audit_activity_hourly` from all the stored lineage rows of some events.
+
+    Events that have only one such row may come apart, as ``singles``, which spares them a shuffle.
+    """
+    return _hourly_activity(lineage, "event_key", "sum(bronze_rows)", singles)
 
 
 def _ingested(records: DataFrame, days: DayRange | None) -> DataFrame:
     return latest_copies(within(records, "normalized_at", days))
 
 
-def _hourly_activity(records: DataFrame, key: str, bronze_rows: str) -> DataFrame:
+def _hourly_activity(records: DataFrame, key: str, bronze_rows: str, singles: DataFrame | None = None) -> DataFrame:
     group = ["business_id", "organization_id", "action"]
     facts = {
         "actor": "actor_id",
@@ -148,10 +151,12 @@ def _hourly_activity(records: DataFrame, key: str, bronze_rows: str) -> DataFram
         "programmatic": "programmatic_access_type IS NOT NULL",
         "lag": seconds_if_ordered("event_timestamp", "normalized_at"),
     }
-    copies = records.where(HAS_ACTION).selectExpr(
-        "*", _EVENT_HOUR, f"struct({', '.join(f'{sql} AS {name}' for name, sql in facts.items())}) AS facts"
-    )
-    documents = collapse_copies(copies, key, ["event_hour", *group, "facts"], bronze_rows)
+    described = ("*", _EVENT_HOUR, f"struct({', '.join(f'{sql} AS {name}' for name, sql in facts.items())}) AS facts")
+    kept = ["event_hour", *group, "facts"]
+    documents = collapse_copies(records.where(HAS_ACTION).selectExpr(*described), key, kept, bronze_rows)
+    if singles is not None:
+        alone = singles.where(HAS_ACTION).selectExpr(*described)
+        documents = documents.union(alone.selectExpr(key, *kept, "bronze_rows", "nvl2(payload_sha256, false, NULL)"))
     return summarize(
         documents.selectExpr("*", "if(conflicting, NULL, facts) AS sound"),
         ["event_hour", *group],

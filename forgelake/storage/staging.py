@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from forgelake.session import work_folder
 from forgelake.storage.files import Folder
 
+# Small row groups let well-compressed files still be split over many tasks.
+_DENSE = {"compression": "zstd", "parquet.block.size": str(8 * 1024 * 1024)}
+
 
 class Stage(Protocol):
     """A :func:`materialize` whose tables last as long as a :func:`staging` block."""
@@ -19,14 +22,15 @@ class Stage(Protocol):
     def __call__(self, rows: DataFrame, *folders: str) -> DataFrame: ...
 
 
-def materialize(rows: DataFrame, *folders: str, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, *folders: str, path: str | None = None, dense: bool = False) -> DataFrame:
     """Write rows to the shared folder and read them back. This cuts lineage and outlives executors.
 
-    Splitting by the columns ``folders`` lets each later reader open only its own part.
+    Splitting by the columns ``folders`` lets each later reader open only its own part. ``dense`` files
+    take about half the space, and a little more time to write.
     """
     spark = rows.sparkSession
     path = path or work_folder(spark, "result")
-    rows.write.parquet(path, partitionBy=list(folders))
+    rows.write.options(**(_DENSE if dense else {})).parquet(path, partitionBy=list(folders))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -41,11 +45,11 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Stage]:
+def staging(spark: SparkSession, dense: bool = False) -> Iterator[Stage]:
     """Give a :class:`Stage` whose tables live in a new folder that goes when the block ends."""
     numbers = count()
     with scratch_folder(spark) as scratch:
-        yield lambda rows, *folders: materialize(rows, *folders, path=f"{scratch}/{next(numbers)}")
+        yield lambda rows, *folders: materialize(rows, *folders, path=f"{scratch}/{next(numbers)}", dense=dense)
 
 
 @contextmanager
