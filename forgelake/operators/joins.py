@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from forgelake.operators.grouping import summarize
 
 
+def same_key(key: Sequence[str]) -> str:
+    """The condition that the rows ``l`` and ``r`` agree in ``key``, with null equal to null."""
+    return " AND ".join(f"l.{column} <=> r.{column}" for column in key) or "true"
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner", where: str = "true"
 ) -> DataFrame:
@@ -17,8 +22,7 @@ def join_null_safe(
 
     ``where`` is a further condition on the two rows, which it calls ``l`` and ``r``.
     """
-    condition = " AND ".join([*(f"l.{column} <=> r.{column}" for column in key), f"({where})"])
-    joined = left.alias("l").join(right.alias("r"), F.expr(condition), how)
+    joined = left.alias("l").join(right.alias("r"), F.expr(f"{same_key(key)} AND ({where})"), how)
     if how in ("left_semi", "left_anti"):
         return joined
     return joined.selectExpr("l.*", *(f"r.{column}" for column in right.columns if column not in key))

@@ -21,8 +21,12 @@ def merge(stored: DataFrame, incoming: DataFrame, key: Sequence[str], guard: Gua
     if guard is None:
         return join_null_safe(stored, incoming, key, "left_anti").unionByName(incoming)
     kept = join_null_safe(stored, incoming, key, "left_anti", guard("r", "l"))
-    taken = join_null_safe(incoming, stored, key, "left_anti", f"({guard('l', 'r')}) IS NOT TRUE")
-    return kept.unionByName(taken)
+    return kept.unionByName(admitted(stored, incoming, key, guard))
+
+
+def admitted(stored: DataFrame, incoming: DataFrame, key: Sequence[str], guard: Guard) -> DataFrame:
+    """The incoming rows whose key is new, or that ``guard`` lets replace the stored row."""
+    return join_null_safe(incoming, stored, key, "left_anti", f"({guard('l', 'r')}) IS NOT TRUE")
 
 
 def not_older(order: Sequence[str]) -> Guard:

@@ -14,6 +14,7 @@ from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, S
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from forgelake.days import days_in
-from forgelake.operators.joins import among, join_null_safe
-from forgelake.operators.merge import Guard, merge
+from forgelake.operators.grouping import summarize
+from forgelake.operators.joins import among, join_null_safe, same_key
+from forgelake.operators.merge import Guard, admitted
 from forgelake.session import concurrently
 from forgelake.sources.exports import no_rows
 from forgelake.storage.files import Folder
@@ -31,6 +33,12 @@ from forgelake.storage.staging import cached
 
 WRITE_ID = "write_id"
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+# Spark judges keys by their share of a compressed file, and would send far larger batches through the driver.
+_MAX_BROADCAST_KEYS = 5_000
+# The rows that a write drops are marked in masks, each of which covers 64 consecutive rows of a file.
+_MAX_BROADCAST_MASKS = 500_000
+# A rewrite merges smaller files, which takes a shuffle. Larger ones are copied as they lie.
+_LARGE_FILE_BYTES = 1024 * 1024
 
 # Values that a job publishes together with its data, such as how far it has come.
 Marks = Mapping[str, int | str]
@@ -157,10 +165,10 @@ class Table:
         if missing:
             raise SchemaMismatchError(f"{self.path} lacks the columns {', '.join(missing)}")
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows without looking at the stored ones."""
+    def append(self, rows: DataFrame, marks: Marks | None = None, by_day: bool = False) -> None:
+        """Add rows without looking at the stored ones. Rows that already lie together ``by_day`` are not shuffled."""
         base = self.version()
-        self._swap(base, (), self._conform(rows, base), marks)
+        self._swap(base, (), self._conform(rows, base), marks, by_day)
 
     def replace_days(self, rows: DataFrame, days: Days | None = None, marks: Marks | None = None) -> None:
         """Make ``rows`` the content of ``days`` and of its own days; without ``days``, of the table."""
@@ -170,27 +178,45 @@ class Table:
         replaced = base.segments if days is None else base.segments_of([*days, *map(segment_day, written)])
         self.publish(base, rows.schema, written, replaced, marks)
 
-    def replace_keys(self, rows: DataFrame, keys: DataFrame, marks: Marks | None = None) -> None:
-        """Drop the stored rows that match a row of ``keys`` in all its columns, and add ``rows``.
+    def replace_keys(self, rows: DataFrame, keys: DataFrame, marks: Marks | None = None, by_day: bool = False) -> None:
+        """Drop the stored rows that match a row of ``keys`` in all its columns, and :meth:`append` ``rows``.
 
         If the day is among these columns, no other day is searched.
         """
         base = self.version()
-        result = self._conform(rows, base)
-        touched = self._segments_holding(base, keys, keys.columns)
-        if touched:
-            stored = self.scan(result.schema, touched)
-            others = join_null_safe(stored, keys, keys.columns, "left_anti")
-            result = others.unionByName(self._with_other_values(result, rows.columns, stored))
-        self._swap(base, touched, result, marks)
+        incoming = self._conform(rows, base)
+        searched = self._segments_to_search(base, keys, keys.columns)
+        if not searched:
+            self._swap(base, (), incoming, marks, by_day)
+            return
+
+        def additions(stored: DataFrame) -> DataFrame:
+            return self._with_other_values(incoming, rows.columns, stored)
+
+        matches = among(self._placed(incoming.schema, searched), keys, keys.columns)
+        self._rewrite(base, incoming, matches.selectExpr("*", "true AS _gives_way"), additions, marks, by_day)
 
     def upsert(self, rows: DataFrame, guard: Guard | None = None) -> None:
         """Insert or replace by key, where ``guard`` allows it. ``rows`` has one row per key."""
+        base, key = self.version(), self.layout.key
+        incoming = self._conform(rows, base)
+        if not base.segments:
+            self._swap(base, (), incoming)
+            return
 
-        def resolve(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            return merge(stored, self._with_other_values(incoming, rows.columns, stored), self.layout.key, guard)
+        def additions(stored: DataFrame) -> DataFrame:
+            taken = admitted(stored, incoming, key, guard) if guard else incoming
+            return self._with_other_values(taken, rows.columns, stored)
 
-        self.combine(rows, resolve)
+        with cached(incoming):
+            searched = self._segments_to_search(base, incoming, key)
+            if not (searched and (size := incoming.count())):
+                self._swap(base, (), incoming)
+                return
+            offered = incoming.hint("broadcast" if size <= _MAX_BROADCAST_KEYS else "merge").alias("r")
+            pairs = self._placed(incoming.schema, searched).alias("l").join(offered, F.expr(same_key(key)))
+            gives_way = guard("r", "l") if guard else "true"
+            self._rewrite(base, incoming, pairs.selectExpr("l.*", f"({gives_way}) AS _gives_way"), additions)
 
     def combine(self, rows: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the segments that hold a key of ``rows`` as ``resolve(their rows, rows)``.
@@ -283,8 +309,58 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return version
 
-    def _swap(self, base: Version, dropped: Iterable[str], rows: DataFrame, marks: Marks | None = None) -> None:
-        self.publish(base, rows.schema, self.write_segments(self._clustered(rows)), dropped, marks)
+    def _swap(
+        self, base: Version, dropped: Iterable[str], rows: DataFrame, marks: Marks | None = None, by_day: bool = False
+    ) -> None:
+        self.publish(base, rows.schema, self.write_segments(rows if by_day else self._clustered(rows)), dropped, marks)
+
+    def _placed(self, schema: StructType, segments: Collection[str]) -> DataFrame:
+        """A :meth:`scan` in which each row has its ``_file`` below the data folder, and its ``_row`` number there."""
+        return self.scan(schema, segments).selectExpr(
+            "*",
+            f"substring_index(_metadata.file_path, '/', {-3 if self.layout.day else -2}) AS _file",
+            "_metadata.file_size AS _file_bytes",
+            "_metadata.row_index AS _row",
+        )
+
+    def _rewrite(
+        self,
+        base: Version,
+        incoming: DataFrame,
+        matches: DataFrame,
+        additions: Callable[[DataFrame], DataFrame],
+        marks: Marks | None = None,
+        by_day: bool = False,
+    ) -> None:
+        """Replace the segments of some :meth:`_placed` rows by ``additions(their rows)`` and their rows that stay.
+
+        A match goes if it ``_gives_way``. Places take far less room than keys, so they can be broadcast even for a
+        large batch, and the wide rows that stay need no shuffle to meet them.
+        """
+        masks = summarize(
+            matches,
+            ["_file", "_file_bytes", "_row div 64 AS _block"],
+            _mask="bit_or(if(_gives_way, shiftleft(1L, int(_row % 64)), 0))",
+        )
+        with cached(masks):
+            segment = "regexp_extract(_file, '(.*)/') AS segment"
+            found = summarize(masks, [segment], file_bytes="avg(_file_bytes)", masks="count(*)").collect()
+            are_few = sum(row.masks for row in found) <= _MAX_BROADCAST_MASKS
+            touched = {row.segment for row in found}
+            large = {row.segment for row in found if are_few and row.file_bytes >= _LARGE_FILE_BYTES}
+
+            def staying(segments: Collection[str]) -> DataFrame:
+                dropped = masks.hint("broadcast" if are_few else "merge")
+                is_marked = "_row div 64 = _block AND getbit(_mask, int(_row % 64)) = 1"
+                rows = self._placed(incoming.schema, segments)
+                return join_null_safe(rows, dropped, ["_file"], "left_anti", is_marked).drop(*rows.columns[-3:])
+
+            in_place, loose = ([staying(segments)] if segments else [] for segments in (large, touched - large))
+            added = additions(self.scan(incoming.schema, touched).hint("merge")) if touched else incoming
+            (in_place if by_day and added is incoming else loose).append(added)
+            if loose:
+                in_place.append(self._clustered(reduce(DataFrame.unionByName, loose)))
+            self._swap(base, touched, reduce(DataFrame.unionByName, in_place), marks, by_day=True)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per day: adaptive execution joins small days and splits large ones over tasks."""
@@ -320,11 +396,16 @@ class Table:
             return rows
         return join_null_safe(rows.drop(*others), stored.select(*key, *others), key, "left")
 
+    def _segments_to_search(self, base: Version, keys: DataFrame, key: Sequence[str]) -> Sequence[str]:
+        """All segments, or those of the days of ``keys`` where a key can be in no other."""
+        day = self.layout.day
+        if base.segments and day in keys.columns and (self.layout.key_fixes_day or day in key):
+            return base.segments_of(days_in(keys, day))
+        return base.segments
+
     def _segments_holding(self, base: Version, keys: DataFrame, key: Sequence[str]) -> list[str]:
         """The segments in which any of ``keys`` may be stored. Only folder names are collected."""
-        day, segments = self.layout.day, base.segments
-        if segments and day in keys.columns and (self.layout.key_fixes_day or day in key):
-            segments = base.segments_of(days_in(keys, day))
+        day, segments = self.layout.day, self._segments_to_search(base, keys, key)
         if not segments:
             return []
         stored = self.scan(StructType([*base.schema, StructField(WRITE_ID, StringType())]), segments)
