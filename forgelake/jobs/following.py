@@ -66,9 +66,7 @@ def follow_changes(
 
         def gated_changes(source: Source) -> DataFrame:
             seen = [warehouse.table(name).version().marks for name in names if source in FOLLOWERS[name][0]]
-            index = warehouse.read(source.index)
-            loaded = index.where(f"load_number > {min(own.get(source.index, 0) for own in seen)}")
-            changes = stage(among(index, stage(loaded.select(source.key).distinct()), [source.key]))
+            changes = _changes(warehouse, source, min(own.get(source.index, 0) for own in seen), stage)
             _gate(warehouse, source, changes, min(own.get(source.table, 0) for own in seen), run)
             return changes
 
@@ -93,6 +91,15 @@ def count_receipts(bronze: DataFrame, warehouse: Warehouse, run: Run) -> None:
         warehouse.table(HOURLY_VOLUME).replace_keys(volume.event_activity_hourly(receipts.find(groups)), groups)
 
 
+def _changes(warehouse: Warehouse, source: Source, seen_load: int, stage: Stage) -> DataFrame:
+    """The index rows of the ids loaded after ``seen_load``. Only those of ids that came before are joined."""
+    index, key = warehouse.read(source.index).drop("payload_sha256"), source.key
+    loaded = index.where(f"load_number > {seen_load}")
+    earlier = index.where(f"load_number <= {seen_load} OR load_number IS NULL")
+    returning = RecurringKeys(loaded.select(key), stage, earlier.select(key))
+    return stage(loaded.union(among(returning.shared(earlier, key), returning.shared(loaded, key), [key])))
+
+
 def _gate(warehouse: Warehouse, source: Source, changes: DataFrame, gated_version: int, run: Run) -> None:
     table, rule, log = warehouse.table(source.table), f"unique_{source.key}", f"{source.table}_gate"
     written = set(table.version().segments) - set(table.version(gated_version).segments)

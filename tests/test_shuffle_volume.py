@@ -35,6 +35,17 @@ def every_file_counts_as_large(monkeypatch):
     monkeypatch.setattr(batch, "_MIN_ROWS_PER_FILE", 0, raising=False)
 
 
+def test_a_refresh_leaves_the_index_rows_of_other_deliveries_unshuffled(spark, warehouse):
+    earlier = [push(str(n), object_path=noise(n)) for n in range(ROWS)]
+    for rows in (earlier, [push("0", received="07-01")]):
+        webhook_silver.load(frame(spark, BRONZE, rows), warehouse, Run.start())
+        with measured(spark, NO_AUTOMATIC_BROADCASTS) as work:
+            following.follow_changes(warehouse, ["family_activity_daily"], Run.start())
+    expected = [(on("06-01"), ROWS - 1), (on("07-01"), 1)]
+    assert values_of(warehouse.read("family_activity_daily"), "event_day", "deliveries") == expected
+    assert work.shuffled_bytes < 0.1 * ALL_PAYLOADS
+
+
 def test_hourly_audit_figures_group_only_the_events_with_several_copies(spark, warehouse):
     rows = [audit_record(str(n % ROWS), source_object_key=noise(n)) for n in range(ROWS + 1)]
     audit_silver.load(frame(spark, "audit_records", rows), warehouse, Run.start())
