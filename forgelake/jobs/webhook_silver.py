@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelake.days import Day, DayRange
+from forgelake.operators.recurring import RecurringKeys
 from forgelake.plans.webhooks import batch as plans
 from forgelake.plans.webhooks.batch import Batch
-from forgelake.plans.webhooks.deliveries import ids_of_types, with_ids
+from forgelake.plans.webhooks.deliveries import ids_of_types, split_repeats, with_ids
 from forgelake.plans.webhooks.families import FAMILIES, Family
 from forgelake.runs import Run
 from forgelake.sources.bronze import WEBHOOKS
@@ -38,14 +39,14 @@ def backfill(warehouse: Warehouse, bronze_path: str, start: Day, end: Day, run_i
 
 def load(bronze: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
     """Store a batch of bronze rows as one run, and return its counts."""
-    with warehouse.writer(JOB), staging(warehouse.spark) as stage:
+    with warehouse.writer(JOB), staging(warehouse.spark, dense=True) as stage:
         _store(bronze, warehouse, run, stage)
     return warehouse.recorded(JOB, run)
 
 
 def reload(bronze: DataFrame, warehouse: Warehouse, run: Run) -> DataFrame:
     """Like :func:`load`, but return each delivery's outcome and the copy that is stored afterwards."""
-    with warehouse.writer(JOB), staging(warehouse.spark) as stage:
+    with warehouse.writer(JOB), staging(warehouse.spark, dense=True) as stage:
         return materialize(_store(bronze, warehouse, run, stage).outcomes())
 
 
@@ -54,24 +55,25 @@ def load_family(bronze: DataFrame, warehouse: Warehouse, run: Run, family: Famil
 
     Payloads of other types are hardly parsed, and nothing is quarantined or counted.
     """
-    with warehouse.writer(JOB), staging(warehouse.spark) as stage:
+    with warehouse.writer(JOB), staging(warehouse.spark, dense=True) as stage:
         own = with_ids(bronze, stage(ids_of_types(bronze, family.event_types)))
-        triaged = plans.triage(own, stage(plans.repeated_ids(own))).where(f"bin = '{family.table}'")
+        triaged = plans.triage(*split_repeats(own, stage), by_day=True).where(f"bin = '{family.table}'")
         write_in_order(_delivery_writes(_judged(triaged, warehouse, run, stage), warehouse, run, [family]))
 
 
 def quarantine_only(bronze: DataFrame, warehouse: Warehouse, run: Run) -> None:
     """Vet bronze rows ahead of a load: file the faulty and conflicting ones, and store nothing else."""
-    with warehouse.writer(JOB), staging(warehouse.spark) as stage:
-        triaged = plans.triage(bronze, stage(plans.repeated_ids(bronze)), plans.VETTED_COLUMNS)
-        refused = stage(triaged.where("reason IS NOT NULL"))
-        _quarantine(plans.rejections(bronze, refused), warehouse, run)
+    with warehouse.writer(JOB), staging(warehouse.spark, dense=True) as stage:
+        singles, repeats = split_repeats(bronze, stage)
+        refused = stage(plans.triage(singles, repeats, plans.VETTED_COLUMNS).where("reason IS NOT NULL"))
+        _quarantine(plans.rejections(repeats, refused), warehouse, run)
 
 
 def _store(bronze: DataFrame, warehouse: Warehouse, run: Run, stage: Stage) -> Batch:
     """Quarantine is published first, and events before their children; the counts say that all went well."""
-    batch = _judged(plans.triage(bronze, stage(plans.repeated_ids(bronze))), warehouse, run, stage)
-    rejected = stage(batch.rejections(bronze))
+    singles, repeats = split_repeats(bronze, stage)
+    batch = _judged(plans.triage(singles, repeats, by_day=True), warehouse, run, stage)
+    rejected = stage(batch.rejections(repeats))
 
     def record() -> None:
         month = F.lit(run.period and run.period[:7]).cast("string").alias("run_month")
@@ -89,13 +91,15 @@ def _store(bronze: DataFrame, warehouse: Warehouse, run: Run, stage: Stage) -> B
 
 def _judged(triaged: DataFrame, warehouse: Warehouse, run: Run, stage: Stage) -> Batch:
     """Look the batch's ids up once, in the index. An events table that has no index yet gets one first."""
-    triaged = stage(triaged, "bin")
+    triaged = stage(triaged.sortWithinPartitions("bin"))
     index, events = warehouse.table("delivery_index"), warehouse.table("events")
     if index.is_empty() and not events.is_empty():
         index.append(as_next_load(plans.index_of(events.read()), index, run))
     if index.is_empty():
         return Batch(triaged, plans.judge(triaged, as_next_load(triaged.drop("reason"), index, run)).limit(0))
-    return Batch(triaged, stage(plans.judge(triaged, index.read())))
+    stored = index.read()
+    known = RecurringKeys(triaged.select("delivery_id"), stage, stored.select("delivery_id"))
+    return Batch(triaged, stage(plans.judge(*(known.shared(rows, "delivery_id") for rows in (triaged, stored)))))
 
 
 def _delivery_writes(
@@ -104,16 +108,17 @@ def _delivery_writes(
     """The writes of the index, of events and of some family tables, in that order.
 
     Each table opens only the days in which the index has a copy to displace, so new ids open no stored file.
+    The batch was arranged by day once, for all tables.
     """
-    index, events = warehouse.table("delivery_index"), warehouse.table("events")
+    index, events, by_day = warehouse.table("delivery_index"), warehouse.table("events"), batch.keeps_partitions
 
     def write_family(family: Family) -> None:
         displaced = batch.displaced().where(f"bin = '{family.table}'").drop("bin")
-        warehouse.table(family.table).replace_keys(run.stamp(batch.family(family)), displaced)
+        warehouse.table(family.table).replace_keys(run.stamp(batch.family(family)), displaced, by_day=by_day)
 
     return {
-        index: lambda: index.append(as_next_load(batch.index(), index, run)),
-        events: lambda: events.replace_keys(run.stamp(batch.events()), batch.displaced().drop("bin")),
+        index: lambda: index.append(as_next_load(batch.index(), index, run), by_day=by_day),
+        events: lambda: events.replace_keys(run.stamp(batch.events()), batch.displaced().drop("bin"), by_day=by_day),
         **{warehouse.table(family.table): partial(write_family, family) for family in families},
     }
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +18,11 @@ from forgelake.functions.text import first_label, hash_key, quoted
 from forgelake.operators.grouping import latest_by, summarize
 from forgelake.plans.webhooks.deliveries import (
     COMMON_FIELDS,
-    DELIVERY_ID,
     EVENT_COLUMNS,
+    RECEIVED_AT,
     collapse,
     family_rows,
     validate,
-    with_ids,
 )
 from forgelake.plans.webhooks.families import FAMILIES, PULL_REQUESTS, WORKFLOW_JOBS, WORKFLOW_RUNS, Family
 
@@ -31,6 +31,9 @@ STORED_CONFLICT = "conflicting_canonical_payload"
 # All that a triage must keep of a row if it is only to be quarantined.
 VETTED_COLUMNS = ("delivery_id", "event_type", "payload_sha256", "bronze_object_path", "received_at")
 
+_MAX_BROADCAST_CONFLICTS = 1_000_000
+# With fewer rows of a day in a partition, files are so small that a shuffle pays.
+_MIN_ROWS_PER_FILE = 1000
 _QUARANTINE_ID = hash_key("delivery_id", "payload_sha256", "bronze_object_path", "reason")
 _ENTRY = ("delivery_id", "event_type", "reason", "payload_sha256", "bronze_object_path", "received_at")
 _REJECTION = (*_ENTRY, "row_index")
@@ -45,28 +48,29 @@ _INDEX_FIELDS = (bigint.by_case("subject_id", _SUBJECTS), timestamp("merged_at",
 _INDEX_COLUMNS = ("delivery_id", *_STORED_COPY, "bin", "event_at", "repository_id", "sender_id", *names(_INDEX_FIELDS))
 
 
-def repeated_ids(bronze: DataFrame) -> DataFrame:
-    """Each ``delivery_id`` that more than one bronze row has. No payload is read."""
-    return summarize(bronze, [f"{DELIVERY_ID} AS delivery_id"], copies="count(*)").where("copies > 1").drop("copies")
-
-
 def triage(
-    bronze: DataFrame, repeated: DataFrame, columns: Sequence[Field | str] = (*EVENT_COLUMNS, *_INDEX_FIELDS)
+    singles: DataFrame,
+    repeats: DataFrame,
+    columns: Sequence[Field | str] = (*EVENT_COLUMNS, *_INDEX_FIELDS),
+    by_day: bool = False,
 ) -> DataFrame:
-    """Account for every bronze row. Only the rows of the staged :func:`repeated_ids` are sorted and grouped.
+    """Account for every bronze row of both parts of a ``split_repeats``. Only ``repeats`` are sorted and grouped.
 
     The result has a row for each id with faultless copies and one for each distinct faulty row.
     ``reason`` is null for canonical deliveries, else the fault or :data:`BATCH_CONFLICT`. ``bin`` is the
-    family table, 'other' or 'rejected'.
+    family table, 'other' or 'rejected'. With ``by_day``, each day of receipt ends up in few partitions.
     """
     fields, kept = fields_in(columns, COMMON_FIELDS), [*names(columns), "row_index", "fault"]
-    singles = validate(with_ids(bronze, repeated, "left_anti"), fields)
-    others = validate(with_ids(bronze, repeated), fields).selectExpr(
+    alone = validate(singles, fields).selectExpr(*kept, "1L", "false")
+    others = validate(repeats, fields).selectExpr(
         "*", "nvl2(fault, struct(bronze_object_path, row_index), NULL) AS _faulty_row"
     )
     groups = collapse(others, ["delivery_id", "_faulty_row"], kept).select(*kept, "copies", "conflicting")
+    rows = groups.union(alone)
+    if by_day:
+        rows = _shuffled_by_day(groups).union(alone) if _lies_by_day(singles) else _shuffled_by_day(rows)
     reason = f"coalesce(fault, if(conflicting, '{BATCH_CONFLICT}', NULL))"
-    return groups.union(singles.selectExpr(*kept, "1L", "false")).selectExpr(
+    return rows.selectExpr(
         "* EXCEPT (fault, conflicting)",
         f"{reason} AS reason",
         f"{first_label({'rejected': f'{reason} IS NOT NULL', **_FAMILY_BINS}, 'other')} AS bin",
@@ -79,13 +83,14 @@ def index_of(events: DataFrame) -> DataFrame:
     return binned.select(*_INDEX_COLUMNS)
 
 
-def rejections(bronze: DataFrame, refused: DataFrame) -> DataFrame:
+def rejections(repeats: DataFrame, refused: DataFrame) -> DataFrame:
     """The faulty rows among the ``refused`` ones of a :func:`triage`, and every copy of its conflicting ids.
 
-    Those copies were collapsed, so they are fetched from bronze again; other rows are not parsed.
+    Those copies were collapsed, so they are fetched from ``repeats`` again. Their payloads are hashed before the join.
     """
-    copies = validate(with_ids(bronze, refused.where(f"reason = '{BATCH_CONFLICT}'")), timed=())
-    conflicts = copies.where("fault IS NULL").selectExpr("*", f"'{BATCH_CONFLICT}' AS reason").select(*_REJECTION)
+    conflicting = refused.where(f"reason = '{BATCH_CONFLICT}'")
+    copies = validate(repeats, timed=()).where("fault IS NULL").join(conflicting, "delivery_id", "semi")
+    conflicts = copies.selectExpr("*", f"'{BATCH_CONFLICT}' AS reason").select(*_REJECTION)
     return refused.where(f"reason != '{BATCH_CONFLICT}'").select(*_REJECTION).union(conflicts)
 
 
@@ -124,6 +129,11 @@ class Batch:
     triaged: DataFrame
     verdicts: DataFrame
 
+    @cached_property
+    def keeps_partitions(self) -> bool:
+        """Whether the rows to store are partitioned like ``triaged``. Only a flood of conflicts takes a shuffle."""
+        return self.verdicts.where("withheld").count() <= _MAX_BROADCAST_CONFLICTS
+
     def events(self) -> DataFrame:
         """The rows to store in the events table."""
         return self._accepted("bin != 'rejected'").select(*EVENT_COLUMNS)
@@ -141,11 +151,11 @@ class Batch:
         overwritten = self.verdicts.where("NOT withheld")
         return overwritten.selectExpr("delivery_id", "to_date(received_at) AS received_day", "bin")
 
-    def rejections(self, bronze: DataFrame) -> DataFrame:
+    def rejections(self, repeats: DataFrame) -> DataFrame:
         """The rows to quarantine: faults, conflicts within the batch, and conflicts with a stored payload."""
-        newcomers = self.triaged.where("reason IS NULL").join(self.verdicts.where("withheld"), "delivery_id", "semi")
+        newcomers = self.triaged.where("reason IS NULL").join(self._withheld(), "delivery_id", "semi")
         conflicts = newcomers.fillna(STORED_CONFLICT, "reason").select(*_REJECTION)
-        return rejections(bronze, self.triaged.where("bin = 'rejected'")).union(conflicts)
+        return rejections(repeats, self.triaged.where("bin = 'rejected'")).union(conflicts)
 
     def counts(self, rejected: DataFrame) -> DataFrame:
         """Where the rows went: each is canonical, a duplicate, invalid or a conflict."""
@@ -180,5 +190,21 @@ class Batch:
     def _latest(self) -> DataFrame:
         return self.verdicts.where("outcome IS NOT NULL")
 
+    def _withheld(self) -> DataFrame:
+        ids = self.verdicts.where("withheld").select("delivery_id")
+        return ids.hint("broadcast") if self.keeps_partitions else ids
+
     def _accepted(self, bins: str) -> DataFrame:
-        return self.triaged.where(bins).join(self.verdicts.where("withheld"), "delivery_id", "left_anti")
+        return self.triaged.where(bins).join(self._withheld(), "delivery_id", "left_anti")
+
+
+def _lies_by_day(bronze: DataFrame) -> bool:
+    """Whether writing each partition's days as they come would give few and large files. No payload is read."""
+    places = bronze.selectExpr("spark_partition_id() AS part", f"to_date({RECEIVED_AT}) AS received_day")
+    files = summarize(places, places.columns, size="count(*)")
+    are_few = "count(*) <= 2 * (count(DISTINCT part) + count(DISTINCT received_day))"
+    return bool(files.selectExpr(f"{are_few} AND avg(size) >= {_MIN_ROWS_PER_FILE}").first()[0])
+
+
+def _shuffled_by_day(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "to_date(received_at) AS _day").hint("rebalance", "_day").drop("_day")

@@ -16,6 +16,7 @@ from forgelake.functions.text import first_label, one_of, trimmed
 from forgelake.functions.times import FOLDER_DAY, from_epoch_millis
 from forgelake.operators.grouping import summarize
 from forgelake.operators.joins import join_null_safe
+from forgelake.operators.recurring import RecurringKeys
 from forgelake.plans.webhooks.families import (
     EVENT_FAMILIES,
     FAMILIES,
@@ -25,7 +26,7 @@ from forgelake.plans.webhooks.families import (
     TIME_PATHS,
     Family,
 )
-from forgelake.storage.staging import materialize
+from forgelake.storage.staging import Stage, materialize
 
 PAYLOAD_VERSION = 1
 DELIVERY_ID = trimmed("id")
@@ -141,6 +142,12 @@ def canonical(
     return deliveries.where(f"NOT conflicting AND {wanted}").select(*names(columns))
 
 
+def split_repeats(bronze: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """The bronze rows that are sure to be alone with their ``delivery_id``, and the others. No payload is read."""
+    repeated = RecurringKeys(bronze.selectExpr(DELIVERY_ID), stage)
+    return repeated.lone(bronze, DELIVERY_ID), repeated.shared(bronze, DELIVERY_ID)
+
+
 def ids_of_types(bronze: DataFrame, event_types: Sequence[str]) -> DataFrame:
     """The ``delivery_id`` of the bronze rows of some event types. No payload is read."""
     return bronze.where(one_of(EVENT_TYPE, event_types)).selectExpr(f"{DELIVERY_ID} AS delivery_id").distinct()

@@ -35,6 +35,14 @@ def every_file_counts_as_large(monkeypatch):
     monkeypatch.setattr(batch, "_MIN_ROWS_PER_FILE", 0, raising=False)
 
 
+def test_a_backfill_withholds_conflicts_without_shuffling_other_payloads(spark, warehouse):
+    warehouse.table("events").append(Run.start().stamp(deliveries.canonical(frame(spark, BRONZE, pushes([0], salt=1)))))
+    with measured(spark, NO_AUTOMATIC_BROADCASTS) as work:
+        outcomes = webhook_silver.reload(frame(spark, BRONZE, pushes(range(ROWS))), warehouse, Run.start())
+    assert values_of(outcomes, "outcome") == ["canonical_conflict"] + ["inserted"] * (ROWS - 1)
+    assert work.shuffled_bytes < 0.1 * ALL_PAYLOADS
+
+
 def test_a_refresh_leaves_the_index_rows_of_other_deliveries_unshuffled(spark, warehouse):
     earlier = [push(str(n), object_path=noise(n)) for n in range(ROWS)]
     for rows in (earlier, [push("0", received="07-01")]):
