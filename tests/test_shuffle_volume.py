@@ -35,6 +35,14 @@ def every_file_counts_as_large(monkeypatch):
     monkeypatch.setattr(batch, "_MIN_ROWS_PER_FILE", 0, raising=False)
 
 
+def test_a_redelivery_leaves_the_other_stored_payloads_unshuffled(spark, warehouse):
+    webhook_silver.load(frame(spark, BRONZE, pushes(range(ROWS))), warehouse, Run.start())
+    with measured(spark, NO_AUTOMATIC_BROADCASTS) as work:
+        webhook_silver.load(frame(spark, BRONZE, pushes([7], "07-01")), warehouse, Run.start())
+    assert values_of(warehouse.read("events"), "month(received_at)") == [6] * (ROWS - 1) + [7]
+    assert work.shuffled_bytes < 0.1 * ALL_PAYLOADS
+
+
 def test_a_backfill_withholds_conflicts_without_shuffling_other_payloads(spark, warehouse):
     warehouse.table("events").append(Run.start().stamp(deliveries.canonical(frame(spark, BRONZE, pushes([0], salt=1)))))
     with measured(spark, NO_AUTOMATIC_BROADCASTS) as work:
