@@ -43,6 +43,14 @@ def test_a_redelivery_leaves_the_other_stored_payloads_unshuffled(spark, warehou
     assert work.shuffled_bytes < 0.1 * ALL_PAYLOADS
 
 
+def test_repeats_and_conflicts_are_counted_without_shuffling_other_payloads(spark, warehouse):
+    rows = pushes([0, *range(ROWS)]) + pushes([1], salt=ROWS)
+    with measured(spark, NO_AUTOMATIC_BROADCASTS) as work:
+        counts = webhook_silver.load(frame(spark, BRONZE, rows), warehouse, Run.start())
+    assert values_of(counts, "canonical_rows", "duplicate_rows", "batch_conflicts") == [(ROWS - 1, 1, 2)]
+    assert work.shuffled_bytes < 0.1 * ALL_PAYLOADS
+
+
 def test_a_backfill_withholds_conflicts_without_shuffling_other_payloads(spark, warehouse):
     warehouse.table("events").append(Run.start().stamp(deliveries.canonical(frame(spark, BRONZE, pushes([0], salt=1)))))
     with measured(spark, NO_AUTOMATIC_BROADCASTS) as work:
