@@ -132,14 +132,23 @@ def canonical(
     """One row per trusted delivery id, with some columns of the events table and further payload fields.
 
     With ``event_types``, only deliveries of those types are returned. Rows of other types still take part,
-    since a copy may come under any type.
+    since a copy may come under any type. Where payloads are returned, only those of repeated ids are shuffled.
     """
     wanted = "true"
     if event_types:
         bronze, wanted = _without_bystanders(bronze, event_types), one_of("event_type", event_types)
-    checked = validate(bronze, fields_in(columns, COMMON_FIELDS), timed=event_types or None)
-    deliveries = collapse(checked.where("fault IS NULL"), ["delivery_id"], ["event_type", *names(columns)])
-    return deliveries.where(f"NOT conflicting AND {wanted}").select(*names(columns))
+
+    def faultless(rows: DataFrame) -> DataFrame:
+        return validate(rows, fields_in(columns, COMMON_FIELDS), timed=event_types or None).where("fault IS NULL")
+
+    def trusted(rows: DataFrame) -> DataFrame:
+        deliveries = collapse(faultless(rows), ["delivery_id"], ["event_type", *names(columns)])
+        return deliveries.where(f"NOT conflicting AND {wanted}").select(*names(columns))
+
+    if "raw_payload" not in names(columns):
+        return trusted(bronze)
+    singles, repeats = split_repeats(bronze, materialize)
+    return trusted(repeats).union(faultless(singles).where(wanted).select(*names(columns)))
 
 
 def split_repeats(bronze: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:

@@ -35,6 +35,15 @@ def every_file_counts_as_large(monkeypatch):
     monkeypatch.setattr(batch, "_MIN_ROWS_PER_FILE", 0, raising=False)
 
 
+def test_a_load_and_an_upsert_of_some_events_shuffle_payloads_once(spark, warehouse):
+    events = warehouse.table("events")
+    with measured(spark, NO_AUTOMATIC_BROADCASTS) as work:
+        events.append(Run.start("first").stamp(deliveries.canonical(frame(spark, BRONZE, pushes([0, *range(ROWS)])))))
+        events.upsert(Run.start("second").stamp(events.read().where("int(delivery_id) < 5")))
+    assert values_of(events.read(), "processing_run_id") == ["first"] * (ROWS - 5) + ["second"] * 5
+    assert work.shuffled_bytes < 1.2 * ALL_PAYLOADS
+
+
 def test_a_redelivery_leaves_the_other_stored_payloads_unshuffled(spark, warehouse):
     webhook_silver.load(frame(spark, BRONZE, pushes(range(ROWS))), warehouse, Run.start())
     with measured(spark, NO_AUTOMATIC_BROADCASTS) as work:
