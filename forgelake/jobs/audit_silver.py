@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from forgelake.days import Day, DayRange
+from forgelake.days import Day, DayRange, days_in
 from forgelake.operators.joins import among
+from forgelake.operators.recurring import RecurringKeys
 from forgelake.plans.audit import events as plans
 from forgelake.plans.audit.redaction import redacted_events
 from forgelake.plans.silver import Silver
 from forgelake.runs import Run
 from forgelake.sources.bronze import AUDIT
-from forgelake.storage.staging import staging
+from forgelake.storage.staging import Stage, staging
 from forgelake.storage.table import Table, write_in_order
 from forgelake.warehouse import LAYOUTS, Warehouse, as_next_load
 
@@ -35,32 +36,41 @@ def load(records: DataFrame, warehouse: Warehouse, run: Run, keep_stored: bool =
     have seen is never withdrawn or replaced: the newcomer is quarantined and the event flagged.
 
     Ids are looked up once, in the lineage. Of the events table, only the days that it names are opened.
+    Records with a new id of their own, which are most, are neither grouped nor joined.
     """
     lineage, events = warehouse.table("audit_event_copies"), warehouse.table("audit_events")
     quarantine = warehouse.table("quarantined_audit_records")
-    with warehouse.writer(JOB), staging(warehouse.spark) as stage:
-        new_copies = stage(as_next_load(plans.observed_copies(records, *plans.COPY_FACTS), lineage, run))
-        versions = as_next_load(plans.event_versions(records), lineage, run).drop("loaded_at")
-        copies, stored = new_copies, versions.limit(0)
+    with warehouse.writer(JOB), staging(warehouse.spark, dense=True) as stage:
+        singles, others, recurring = _split(records.where(plans.IS_AUDIT), lineage, stage)
+        other_copies = stage(as_next_load(plans.observed_copies(others, *plans.COPY_FACTS), lineage, run))
+        new_copies = other_copies.unionByName(as_next_load(plans.only_copies(singles, *plans.COPY_FACTS), lineage, run))
+        versions, single_versions = (
+            as_next_load(plans.event_versions(rows), lineage, run).drop("loaded_at") for rows in (others, singles)
+        )
+        copies, stored = other_copies, versions.limit(0)
         if not lineage.is_empty():
-            known = stage(among(lineage.read(), new_copies, ["event_key"]))
-            copies = stage(plans.with_earlier(new_copies, known, new_copies))
+            known = stage(among(recurring.shared(lineage.read(), "event_key"), other_copies, ["event_key"]))
+            copies = stage(plans.with_earlier(other_copies, known, new_copies))
             if not events.is_empty():
-                stored = stage(events.find(known.selectExpr("event_key", "to_date(event_timestamp) AS event_day")))
+                places = known.selectExpr("event_key", "to_date(event_timestamp) AS event_day")
+                nearby = recurring.shared(events.read_days(days_in(places, "event_day")), "event_key")
+                stored = stage(among(nearby, places, places.columns))
         tallies = plans.tally_copies(copies)
         if keep_stored:
-            settled = plans.keep_and_flag(stored, versions, new_copies, tallies)
-            refused = plans.quarantine_entries(new_copies, stored)
+            settled = plans.keep_and_flag(stored, versions, other_copies, tallies)
+            refused = plans.quarantine_entries(other_copies, stored)
         else:
             settled = plans.settle(plans.with_earlier(versions, stored, new_copies), tallies)
             refused = plans.quarantine_entries(copies, stored.limit(0))
+        settled = settled.unionByName(single_versions.selectExpr("*", "1L AS copies", "false AS integrity_conflict"))
+        verdicts = tallies.select("conflicting").union(singles.selectExpr("false"))
         replaced = stored.selectExpr("event_key", "to_date(event_at) AS event_day")
         write_in_order(
             {
                 lineage: lambda: lineage.upsert(new_copies),
                 quarantine: lambda: quarantine.upsert(run.stamp(refused, "quarantined_at")),
                 events: lambda: events.replace_keys(run.stamp(settled, "merged_at"), replaced),
-                warehouse.run_log(JOB): lambda: warehouse.record(JOB, run, plans.merge_counts(new_copies, tallies)),
+                warehouse.run_log(JOB): lambda: warehouse.record(JOB, run, plans.merge_counts(new_copies, verdicts)),
             }
         )
     return warehouse.recorded(JOB, run)
@@ -72,3 +82,12 @@ def export_redacted(silver: Silver, path: str, secret: str, days: DayRange | Non
     export = Table(rows.sparkSession, path, LAYOUTS["audit_events"])
     export.replace_days(rows.where(days.holds("event_at")) if days else rows, days)
     return export
+
+
+def _split(records: DataFrame, lineage: Table, stage: Stage) -> tuple[DataFrame, DataFrame, RecurringKeys]:
+    """The complete records with a new id of their own, all others, and the ids that recur in them or the lineage."""
+    earlier = None if lineage.is_empty() else lineage.read().select("event_key")
+    ids = RecurringKeys(records.select("document_id"), stage, earlier)
+    lone = ids.lone(records, "document_id")
+    others = stage(ids.shared(records, "document_id").union(lone.where(f"NOT ({plans.IS_COMPLETE})")))
+    return lone.where(plans.IS_COMPLETE), others, ids

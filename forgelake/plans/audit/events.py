@@ -44,6 +44,10 @@ COPY_FACTS = (
     "actor_id", "actor_is_bot", "source_ip", "programmatic_access_type",
 )
 
+# A record like this is its own event if no other has its id.
+IS_COMPLETE = f"({HAS_ACTION}) IS TRUE AND document_id IS NOT NULL AND payload_sha256 IS NOT NULL"
+
+_COPY = ("document_id AS event_key", "payload_sha256", f"({HAS_ACTION}) IS TRUE AS has_action", "source_bucket")
 _CONFLICTING = "min(payload_sha256) != max(payload_sha256)"
 _FIRST_COPY = ("event_at", "action", "actor_id", "repository_id", "payload_sha256")
 
@@ -85,8 +89,12 @@ def latest_copies(records: DataFrame) -> DataFrame:
 
 def observed_copies(records: DataFrame, *facts: str) -> DataFrame:
     """The lineage of audit events: a row per copy, with the number of ``bronze_rows`` that repeat it."""
-    described = ["document_id AS event_key", "payload_sha256", f"({HAS_ACTION}) IS TRUE AS has_action", "source_bucket"]
-    return summarize(records.where(IS_AUDIT), [*described, *COPY_ORDER, *facts], bronze_rows="count(*)")
+    return summarize(records.where(IS_AUDIT), [*_COPY, *COPY_ORDER, *facts], bronze_rows="count(*)")
+
+
+def only_copies(singles: DataFrame, *facts: str) -> DataFrame:
+    """The :func:`observed_copies` of audit records that are alone with their id, and so need no grouping."""
+    return singles.selectExpr(*_COPY, *COPY_ORDER, *facts, "1L AS bronze_rows")
 
 
 def with_earlier(rows: DataFrame, stored: DataFrame, new_copies: DataFrame) -> DataFrame:

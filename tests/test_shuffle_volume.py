@@ -79,6 +79,15 @@ def test_a_refresh_leaves_the_index_rows_of_other_deliveries_unshuffled(spark, w
     assert work.shuffled_bytes < 0.1 * ALL_PAYLOADS
 
 
+def test_an_audit_merge_leaves_the_lineage_of_other_events_unshuffled(spark, warehouse):
+    earlier = [audit_record(str(n), source_object_key=noise(n)) for n in range(ROWS)]
+    for rows in (earlier, [audit_record("0", "07-01 10:00")]):
+        with measured(spark, NO_AUTOMATIC_BROADCASTS) as work:
+            audit_silver.load(frame(spark, "audit_records", rows), warehouse, Run.start(), keep_stored=True)
+    assert values_of(warehouse.read("audit_events"), "copies") == [1] * (ROWS - 1) + [2]
+    assert work.shuffled_bytes < 0.1 * ALL_PAYLOADS
+
+
 def test_hourly_audit_figures_group_only_the_events_with_several_copies(spark, warehouse):
     rows = [audit_record(str(n % ROWS), source_object_key=noise(n)) for n in range(ROWS + 1)]
     audit_silver.load(frame(spark, "audit_records", rows), warehouse, Run.start())
