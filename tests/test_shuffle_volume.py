@@ -35,6 +35,16 @@ def every_file_counts_as_large(monkeypatch):
     monkeypatch.setattr(batch, "_MIN_ROWS_PER_FILE", 0, raising=False)
 
 
+def test_audit_payloads_with_an_id_of_their_own_are_shuffled_once(spark, warehouse):
+    rows = [audit_record(str(n), payload=noise(n)) for n in range(ROWS)]
+    odd = [rows[0], audit_record("1", payload="another"), audit_record("no action", action=None)]
+    with measured(spark, NO_AUTOMATIC_BROADCASTS) as work:
+        counts = audit_silver.load(frame(spark, "audit_records", rows + odd), warehouse, Run.start(), keep_stored=True)
+    assert values_of(counts, "source_rows", "canonical_events", "conflicting_events") == [(ROWS + 3, ROWS - 1, 1)]
+    assert values_of(warehouse.read("audit_events"), "copies") == [1] * (ROWS - 2) + [2]
+    assert work.shuffled_bytes < 1.2 * ALL_PAYLOADS
+
+
 def test_a_load_and_an_upsert_of_some_events_shuffle_payloads_once(spark, warehouse):
     events = warehouse.table("events")
     with measured(spark, NO_AUTOMATIC_BROADCASTS) as work:
