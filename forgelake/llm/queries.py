@@ -39,13 +39,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that occur twice, and a hash of the rest."""
-    return remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"), min_bytes=400).selectExpr(
+    """How much of each document lies in passages of 400 bytes that occur twice, and a hash of the rest.
+
+    Repeated passages of over 50 words are often shorter than that, so their bytes are counted as well.
+    """
+    texts = read_documents(spark, data_dir).select("doc_id", "text")
+    return remove_repeats(texts, min_bytes=400, passage_words=51).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - octet_length(kept) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "n_passage_bytes",
     )
 
 

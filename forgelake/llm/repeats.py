@@ -129,11 +129,13 @@ def remove_repeats(
     group_bytes: int = 1 << 18,
     fan_in: int = 1024,
     min_words: int | None = None,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Cut every byte that a string of ``min_bytes`` covers which also starts elsewhere, in any document.
 
     With ``min_words``, so many consecutive words that also stand elsewhere go too, however few bytes they take and
     whatever white space parts them. They are cut from the start of the first word to the end of the last.
+    Repeats of ``passage_words`` are found alike, but only measured: ``n_passage_bytes`` counts the bytes they cover.
 
     Adds the text's ``n_bytes``, the maximal ``removed`` byte ranges, and the ``kept`` bytes, which may end inside a
     character. All occurrences go, the first too, so there are no ties to break. Matches may overlap but never cross
@@ -146,10 +148,24 @@ def remove_repeats(
     widths = {_Bytes: min_bytes} if min_words is None else {_Words: min_words, _Bytes: min_bytes}
     if min(*widths.values(), fan_in) < 2:
         raise ValueError("min_words, min_bytes and fan_in must be at least 2")
-    found = reduce(DataFrame.union, (_find_repeats(documents, *kind, group_bytes, fan_in) for kind in widths.items()))
-    spans = summarize(found, ["key"], spans="collect_set(struct(start, end))")
+    searches = [(*kind, True) for kind in widths.items()]
+    if passage_words is not None:
+        if passage_words < 2:
+            raise ValueError("passage_words must be at least 2")
+        searches.insert(0, (_Words, passage_words, False))
+
+    def search(unit: _Unit, width: int, is_cut: bool) -> DataFrame:
+        return _find_repeats(documents, unit, width, group_bytes, fan_in).withColumn("is_cut", F.lit(is_cut))
+
+    spans = summarize(
+        reduce(DataFrame.union, (search(*kind) for kind in searches)),
+        ["key"],
+        spans="collect_set(if(is_cut, struct(start, end), NULL))",
+        covered=_bytes_covered("collect_set(if(is_cut, NULL, struct(start, end)))"),
+    )
     joined = wrapped(documents).join(spans.hint("shuffle_hash"), "key", "left")
-    cut = joined.select("row", F.inline(F.array(per_text(_cut, _CUT)("row.text", "spans"))))
+    measured = [] if passage_words is None else [F.expr("nvl(covered, 0) AS n_passage_bytes")]
+    cut = joined.select("row", F.inline(F.array(per_text(_cut, _CUT)("row.text", "spans"))), *measured)
     added = cut.columns[1:]
     return cut.select(*(F.col("row")[name].alias(name) for name in documents.drop(*added).columns), *added)
 
@@ -191,6 +207,13 @@ def _find_repeats(documents: DataFrame, unit: _Unit, width: int, group_bytes: in
         return settle(spans.select("key", "start", "end"))
 
 
+def _bytes_covered(spans: str) -> str:
+    """The number of bytes in at least one of an array of ranges."""
+    gained = "greatest(span.end - greatest(span.start, seen.reach), 0)"
+    step = f"(seen, span) -> struct(seen.total + {gained} AS total, greatest(seen.reach, span.end) AS reach)"
+    return f"aggregate(sort_array({spans}), struct(0L AS total, 0 AS reach), {step}).total"
+
+
 def _with_text(segments: DataFrame, texts: DataFrame) -> DataFrame:
     """Cut segments from their documents. A document meets one list, so its text is not copied per segment."""
     wanted = summarize(segments, ["key"], segments="collect_list(struct(start, length, anchor, part, copies))")

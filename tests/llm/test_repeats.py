@@ -16,7 +16,7 @@ from forgelake.llm.prefix_free import PrefixFreeParse
 from forgelake.llm.queries import repeated_passages
 from forgelake.llm.repeats import remove_repeats, without_repeats
 from tests.comparing import assert_same_rows, values_of
-from tests.llm.corpus import corpus, numbered, odd_rows, prose, read_rows
+from tests.llm.corpus import corpus, numbered, odd_rows, prose, read_rows, write_corpus
 
 REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"\x00", b"\xff", b"abab", b"a" * 20]), min_size=1).map(b"".join)
 
@@ -117,9 +117,20 @@ def test_cut_texts_stay_valid_and_emptied_documents_go(spark):
 
 
 def test_the_sample_loses_exactly_its_repeats(spark, sample_dir):
+    by_words = plain_word_repeats([(row["text"] or "").encode() for row in read_rows(sample_dir)], 51)
     expected = [
         {"doc_id": row["doc_id"], "n_bytes": row["n_bytes"], "n_removed": row["n_bytes"] - len(row["kept"])}
         | {"n_spans": len(row["removed"]), "kept_sha256": hashlib.sha256(row["kept"]).hexdigest()}
-        for row in plain_removal(read_rows(sample_dir), 400)
+        | {"n_passage_bytes": len({at for start, end in passages for at in range(start, end)})}
+        for row, passages in zip(plain_removal(read_rows(sample_dir), 400), by_words)
     ]
     assert_same_rows(repeated_passages(spark, sample_dir), expected)
+
+
+def test_a_short_passage_of_over_fifty_words_is_reported_but_not_cut(spark, tmp_path):
+    passage, shorter = (" ".join(f"{stem}{n}" for n in range(words)) for stem, words in (("a", 53), ("b", 50)))
+    texts = [f"one {passage} two", f"three {passage}", f"four {shorter}", f"five {shorter}", None]
+    found = repeated_passages(spark, write_corpus(tmp_path, numbered(texts), []))
+    assert values_of(found, "doc_id", "n_removed", "n_passage_bytes") == [
+        (0, 0, len(passage)), (1, 0, len(passage)), (2, 0, 0), (3, 0, 0), (4, 0, 0)
+    ]
