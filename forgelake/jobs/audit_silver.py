@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from forgelake.days import Day, DayRange, days_in
+from forgelake.operators.arranging import lies_by_day, shuffled_by_day
 from forgelake.operators.joins import among
 from forgelake.operators.recurring import RecurringKeys
 from forgelake.plans.audit import events as plans
@@ -18,6 +19,9 @@ from forgelake.warehouse import LAYOUTS, Warehouse, as_next_load
 
 JOB = "audit_silver"
 
+# With fewer rows of a day in a partition, files are so small that a shuffle pays.
+_MIN_ROWS_PER_FILE = 1000
+
 
 def run(
     warehouse: Warehouse, bronze_path: str, start: Day | None = None, end: Day | None = None, run_id: str | None = None
@@ -36,14 +40,16 @@ def load(records: DataFrame, warehouse: Warehouse, run: Run, keep_stored: bool =
     have seen is never withdrawn or replaced: the newcomer is quarantined and the event flagged.
 
     Ids are looked up once, in the lineage. Of the events table, only the days that it names are opened.
-    Records with a new id of their own, which are most, are neither grouped nor joined.
+    Records with a new id of their own, which are most, are neither grouped nor joined. If they already lie by day,
+    they are not shuffled at all.
     """
     lineage, events = warehouse.table("audit_event_copies"), warehouse.table("audit_events")
     quarantine = warehouse.table("quarantined_audit_records")
     with warehouse.writer(JOB), staging(warehouse.spark, dense=True) as stage:
         singles, others, recurring = _split(records.where(plans.IS_AUDIT), lineage, stage)
         other_copies = stage(as_next_load(plans.observed_copies(others, *plans.COPY_FACTS), lineage, run))
-        new_copies = other_copies.unionByName(as_next_load(plans.only_copies(singles, *plans.COPY_FACTS), lineage, run))
+        single_copies = as_next_load(plans.only_copies(singles, *plans.COPY_FACTS), lineage, run)
+        new_copies = other_copies.unionByName(single_copies)
         versions, single_versions = (
             as_next_load(plans.event_versions(rows), lineage, run).drop("loaded_at") for rows in (others, singles)
         )
@@ -62,14 +68,19 @@ def load(records: DataFrame, warehouse: Warehouse, run: Run, keep_stored: bool =
         else:
             settled = plans.settle(plans.with_earlier(versions, stored, new_copies), tallies)
             refused = plans.quarantine_entries(copies, stored.limit(0))
-        settled = settled.unionByName(single_versions.selectExpr("*", "1L AS copies", "false AS integrity_conflict"))
+        single_events = single_versions.selectExpr("*", "1L AS copies", "false AS integrity_conflict")
+        if by_day := lies_by_day(singles, "normalized_at", _MIN_ROWS_PER_FILE):
+            new_lineage = shuffled_by_day(other_copies, "normalized_at").unionByName(single_copies)
+            new_events = _by_event_day(settled, single_events)
+        else:
+            new_lineage, new_events = new_copies, settled.unionByName(single_events)
         verdicts = tallies.select("conflicting").union(singles.selectExpr("false"))
         replaced = stored.selectExpr("event_key", "to_date(event_at) AS event_day")
         write_in_order(
             {
-                lineage: lambda: lineage.upsert(new_copies),
+                lineage: lambda: lineage.upsert(new_lineage, by_day=by_day),
                 quarantine: lambda: quarantine.upsert(run.stamp(refused, "quarantined_at")),
-                events: lambda: events.replace_keys(run.stamp(settled, "merged_at"), replaced),
+                events: lambda: events.replace_keys(run.stamp(new_events, "merged_at"), replaced, by_day=by_day),
                 warehouse.run_log(JOB): lambda: warehouse.record(JOB, run, plans.merge_counts(new_copies, verdicts)),
             }
         )
@@ -91,3 +102,10 @@ def _split(records: DataFrame, lineage: Table, stage: Stage) -> tuple[DataFrame,
     lone = ids.lone(records, "document_id")
     others = stage(ids.shared(records, "document_id").union(lone.where(f"NOT ({plans.IS_COMPLETE})")))
     return lone.where(plans.IS_COMPLETE), others, ids
+
+
+def _by_event_day(settled: DataFrame, singles: DataFrame) -> DataFrame:
+    """All events by their own day. Of ``singles``, which lie by the day of normalization, only the late ones move."""
+    is_prompt = "(to_date(event_at) <=> to_date(normalized_at))"
+    moved = settled.unionByName(singles.where(f"NOT {is_prompt}"))
+    return shuffled_by_day(moved, "event_at").unionByName(singles.where(is_prompt))

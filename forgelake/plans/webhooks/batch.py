@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from forgelake.functions.payload import Field, bigint, extract, fields_in, names, timestamp
 from forgelake.functions.text import first_label, hash_key, quoted
+from forgelake.operators.arranging import lies_by_day, shuffled_by_day
 from forgelake.operators.grouping import latest_by, summarize
 from forgelake.plans.webhooks.deliveries import (
     COMMON_FIELDS,
@@ -67,8 +68,10 @@ def triage(
     )
     groups = collapse(others, ["delivery_id", "_faulty_row"], kept).select(*kept, "copies", "conflicting")
     rows = groups.union(alone)
-    if by_day:
-        rows = _shuffled_by_day(groups).union(alone) if _lies_by_day(singles) else _shuffled_by_day(rows)
+    if by_day and lies_by_day(singles, RECEIVED_AT, _MIN_ROWS_PER_FILE):
+        rows = shuffled_by_day(groups, "received_at").union(alone)
+    elif by_day:
+        rows = shuffled_by_day(rows, "received_at")
     reason = f"coalesce(fault, if(conflicting, '{BATCH_CONFLICT}', NULL))"
     return rows.selectExpr(
         "* EXCEPT (fault, conflicting)",
@@ -196,15 +199,3 @@ class Batch:
 
     def _accepted(self, bins: str) -> DataFrame:
         return self.triaged.where(bins).join(self._withheld(), "delivery_id", "left_anti")
-
-
-def _lies_by_day(bronze: DataFrame) -> bool:
-    """Whether writing each partition's days as they come would give few and large files. No payload is read."""
-    places = bronze.selectExpr("spark_partition_id() AS part", f"to_date({RECEIVED_AT}) AS received_day")
-    files = summarize(places, places.columns, size="count(*)")
-    are_few = "count(*) <= 2 * (count(DISTINCT part) + count(DISTINCT received_day))"
-    return bool(files.selectExpr(f"{are_few} AND avg(size) >= {_MIN_ROWS_PER_FILE}").first()[0])
-
-
-def _shuffled_by_day(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "to_date(received_at) AS _day").hint("rebalance", "_day").drop("_day")

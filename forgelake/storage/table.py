@@ -196,12 +196,12 @@ class Table:
         matches = among(self._placed(incoming.schema, searched), keys, keys.columns)
         self._rewrite(base, incoming, matches.selectExpr("*", "true AS _gives_way"), additions, marks, by_day)
 
-    def upsert(self, rows: DataFrame, guard: Guard | None = None) -> None:
-        """Insert or replace by key, where ``guard`` allows it. ``rows`` has one row per key."""
+    def upsert(self, rows: DataFrame, guard: Guard | None = None, by_day: bool = False) -> None:
+        """Insert or replace by key, where ``guard`` allows it. ``rows`` has one row per key, and may lie ``by_day``."""
         base, key = self.version(), self.layout.key
         incoming = self._conform(rows, base)
         if not base.segments:
-            self._swap(base, (), incoming)
+            self._swap(base, (), incoming, by_day=by_day)
             return
 
         def additions(stored: DataFrame) -> DataFrame:
@@ -211,12 +211,13 @@ class Table:
         with cached(incoming):
             searched = self._segments_to_search(base, incoming, key)
             if not (searched and (size := incoming.count())):
-                self._swap(base, (), incoming)
+                self._swap(base, (), incoming, by_day=by_day)
                 return
             offered = incoming.hint("broadcast" if size <= _MAX_BROADCAST_KEYS else "merge").alias("r")
             pairs = self._placed(incoming.schema, searched).alias("l").join(offered, F.expr(same_key(key)))
             gives_way = guard("r", "l") if guard else "true"
-            self._rewrite(base, incoming, pairs.selectExpr("l.*", f"({gives_way}) AS _gives_way"), additions)
+            matches = pairs.selectExpr("l.*", f"({gives_way}) AS _gives_way")
+            self._rewrite(base, incoming, matches, additions, by_day=by_day)
 
     def combine(self, rows: DataFrame, resolve: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the segments that hold a key of ``rows`` as ``resolve(their rows, rows)``.

@@ -45,6 +45,17 @@ def test_audit_payloads_with_an_id_of_their_own_are_shuffled_once(spark, warehou
     assert work.shuffled_bytes < 1.2 * ALL_PAYLOADS
 
 
+def test_audit_records_that_lie_by_day_are_stored_without_a_shuffle(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(audit_silver, "_MIN_ROWS_PER_FILE", 0, raising=False)
+    for numbers in (range(ROWS), range(ROWS, 2 * ROWS)):
+        rows = [audit_record(str(n), payload=noise(n), source_bucket=noise(n + 2 * ROWS)) for n in (0, *numbers)]
+        with measured(spark, NO_AUTOMATIC_BROADCASTS) as work:
+            audit_silver.load(frame(spark, "audit_records", rows), warehouse, Run.start(), keep_stored=True)
+        assert work.shuffled_bytes < 0.2 * ALL_PAYLOADS
+    assert values_of(warehouse.read("audit_events"), "copies") == [1] * (2 * ROWS - 1) + [3]
+    assert warehouse.read("audit_event_copies").count() == 2 * ROWS + 2
+
+
 def test_a_load_and_an_upsert_of_some_events_shuffle_payloads_once(spark, warehouse):
     events = warehouse.table("events")
     with measured(spark, NO_AUTOMATIC_BROADCASTS) as work:
