@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
@@ -39,6 +40,8 @@ _MAX_BROADCAST_KEYS = 5_000
 _MAX_BROADCAST_MASKS = 500_000
 # A rewrite merges smaller files, which takes a shuffle. Larger ones are copied as they lie.
 _LARGE_FILE_BYTES = 1024 * 1024
+# Where the new rows need no shuffle, a day must have more files than this to be worth one.
+_FEW_FILES_PER_DAY = 8
 
 # Values that a job publishes together with its data, such as how far it has come.
 Marks = Mapping[str, int | str]
@@ -356,9 +359,12 @@ class Table:
                 rows = self._placed(incoming.schema, segments)
                 return join_null_safe(rows, dropped, ["_file"], "left_anti", is_marked).drop(*rows.columns[-3:])
 
-            in_place, loose = ([staying(segments)] if segments else [] for segments in (large, touched - large))
-            added = additions(self.scan(incoming.schema, touched).hint("merge")) if touched else incoming
-            (in_place if by_day and added is incoming else loose).append(added)
+            stored = self.scan(incoming.schema, touched)
+            added = additions(stored.hint("merge")) if touched else incoming
+            is_arranged = by_day and added is incoming
+            copied = large | _in_tidy_days(touched, stored.inputFiles()) if is_arranged and are_few else large
+            in_place, loose = ([staying(segments)] if segments else [] for segments in (copied, touched - copied))
+            (in_place if is_arranged else loose).append(added)
             if loose:
                 in_place.append(self._clustered(reduce(DataFrame.unionByName, loose)))
             self._swap(base, touched, reduce(DataFrame.unionByName, in_place), marks, by_day=True)
@@ -439,6 +445,12 @@ def segment_day(segment: str) -> str | None:
     return None if day in ("", _NULL_DAY) else day
 
 
+def _in_tidy_days(segments: Iterable[str], files: Iterable[str]) -> set[str]:
+    """The segments whose day has only few of their ``files``."""
+    counts = Counter(file.split("/")[-2] for file in files)
+    return {segment for segment in segments if counts[segment.rpartition("/")[2]] <= _FEW_FILES_PER_DAY}
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 

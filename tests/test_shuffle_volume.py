@@ -73,6 +73,26 @@ def test_a_redelivery_leaves_the_other_stored_payloads_unshuffled(spark, warehou
     assert work.shuffled_bytes < 0.1 * ALL_PAYLOADS
 
 
+def test_a_redelivery_copies_a_day_of_few_small_files_without_a_shuffle(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "_LARGE_FILE_BYTES", 10 * ALL_PAYLOADS)
+    webhook_silver.load(frame(spark, BRONZE, pushes(range(ROWS))).coalesce(2), warehouse, Run.start())
+    with measured(spark, NO_AUTOMATIC_BROADCASTS) as work:
+        webhook_silver.load(frame(spark, BRONZE, pushes([7], "07-01")), warehouse, Run.start())
+    assert values_of(warehouse.read("events"), "month(received_at)") == [6] * (ROWS - 1) + [7]
+    assert work.shuffled_bytes < 0.1 * ALL_PAYLOADS
+
+
+def test_a_rewrite_still_merges_a_day_of_many_small_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_LARGE_FILE_BYTES", 10 * ALL_PAYLOADS)
+    table = tables.Table(spark, tmp_path, tables.Layout(("id",), "day"))
+    rows = spark.range(0, 24, numPartitions=12).selectExpr("id", "DATE '2026-06-01' AS day")
+    table.append(rows, by_day=True)
+    moved = spark.range(1, numPartitions=1).selectExpr("id", "DATE '2026-07-01' AS day")
+    table.replace_keys(moved, moved.select("id"), by_day=True)
+    assert values_of(table.read(), "month(day)") == [6] * 23 + [7]
+    assert len(table.read_days(["2026-06-01"]).inputFiles()) == 1
+
+
 def test_repeats_and_conflicts_are_counted_without_shuffling_other_payloads(spark, warehouse):
     rows = pushes([0, *range(ROWS)]) + pushes([1], salt=ROWS)
     with measured(spark, NO_AUTOMATIC_BROADCASTS) as work:
